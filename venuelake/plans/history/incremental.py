@@ -1,0 +1,164 @@
+"""Incremental loads: merge Bronze records into stored tables instead of replacing them.
+
+Each step publishes its data together with the list of days that are done. A stopped load therefore leaves
+readable tables and goes on where it was, and a day given twice changes nothing.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from venuelake.functions.dates import local_date
+from venuelake.operators.days import list_days, split_by_day
+from venuelake.operators.joins import newer_rows, union_all
+from venuelake.operators.ranking import latest_per_key
+from venuelake.plans.lake.silver import daily_records, latest_records, typed, typed_records
+from venuelake.schemas import SERVICE_KINDS, SILVER
+from venuelake.sources.releases import Release
+from venuelake.sources.tables import Datasets
+from venuelake.sources.upserts import KeyedTables
+from venuelake.sources.workspace import materialize
+
+DAY = "ingest_date"
+
+CLUB_COLUMNS = SILVER["clubs"].names
+
+# Which of two rows of a club is the newer one.
+VERSION = ["scraped_at", "record_id"]
+
+# Rows of the starting snapshot carry the greatest record id, so only a strictly later instant replaces them.
+SNAPSHOT_RECORD_ID = 2**63 - 1
+
+BY_CLUB = KeyedTables(["location_id"])
+
+
+def _merge_days(
+    release: Release,
+    records: DataFrame,
+    reason: Column,
+    prepare: Callable[[DataFrame], DataFrame],
+    merge: Callable[[Release, DataFrame], Release],
+) -> Release:
+    """Quarantine the records with a ``reason``, ``prepare`` all new days in one pass, and ``merge`` each."""
+    days = [day for day in list_days(records, DAY) if str(day) not in release.notes.get("days", [])]
+    if not days:
+        return release
+    records = records.where(F.col(DAY).isin(days))
+    rejected = records.withColumn("reason", reason).where(F.isnotnull("reason"))
+    release = release.replace_days({"quarantine": rejected}, DAY, days)
+    with split_by_day(prepare(records), DAY, days) as arrivals:
+        for day, rows in arrivals.items():
+            release = merge(release, rows).publish(days=[*release.notes.get("days", []), str(day)])
+    return release
+
+
+def upsert_clubs(snapshot: DataFrame, records: DataFrame, root: str) -> DataFrame:
+    """Merge each new Bronze day into the clubs table under ``root``, and return the table.
+
+    The table starts as one row per id of the clubs ``snapshot``. Nothing is deleted. ``outcome`` tells
+    whether a club was ``inserted``, ``updated`` or ``kept`` since then. A crawl lists nearly every club, so
+    each day writes the table anew instead of piling up changes.
+    """
+    release = Release.current(records.sparkSession, root)
+    if not release.number:
+        decisive = ["scraped_at", "club_name", "city_state", "sales_available", "price_black"]
+        order = [*decisive, *(column for column in CLUB_COLUMNS[1:] if column not in decisive)]
+        start = latest_per_key(snapshot.where(F.isnotnull("location_id")), ["location_id"], order)
+        start = start.withColumns({"record_id": F.lit(SNAPSHOT_RECORD_ID), "outcome": F.lit("kept")})
+        release = release.replace({"clubs": start}).publish()
+
+    def merge(current: Release, arrivals: DataFrame) -> Release:
+        stored, incoming = (
+            rows.select("location_id", F.struct(*VERSION), F.struct(*CLUB_COLUMNS, "record_id", "outcome"))
+            for rows in (current.read("clubs"), arrivals.withColumn("outcome", F.lit("inserted")))
+        )
+        both = stored.toDF("id", "old_version", "old").join(incoming.toDF("id", "new_version", "new"), "id", "full")
+        outcome = F.when(F.col("old.outcome") != "inserted", "updated").otherwise("inserted")
+        replaces = F.isnull("old") | (F.col("new_version") > F.col("old_version"))
+        row = F.when(replaces, F.col("new").withField("outcome", outcome)).otherwise(F.col("old"))
+        return current.replace({"clubs": both.select(F.inline(F.array(row)))})
+
+    def prepare(new: DataFrame) -> DataFrame:
+        return daily_records(new).select(*CLUB_COLUMNS, "record_id", DAY)
+
+    reason = F.when(typed("location_id").isNull(), "unusable_location_id")
+    return _merge_days(release, records, reason, prepare, merge).read("clubs")
+
+
+def restate_days(records: DataFrame, root: str) -> DataFrame:
+    """File each club's latest record under the local date of its scrape, and return all filed rows.
+
+    An ingest day rewrites only the scrape dates that it brings records for. At equal instants the earlier
+    ingest day stays, so a later replay changes nothing. ``first_ingested`` is when the date first knew the club.
+    """
+
+    def prepare(new: DataFrame) -> DataFrame:
+        dated = typed_records(new).withColumn("scrape_date", local_date(F.col("scraped_at")))
+        latest = latest_per_key(dated.where(F.isnotnull("scraped_at")), ["location_id", "scrape_date", DAY], VERSION)
+        return latest.select(*CLUB_COLUMNS, "record_id", F.col(DAY).alias("first_ingested"), "scrape_date", DAY)
+
+    def merge(current: Release, arrivals: DataFrame) -> Release:
+        touched, club_day = list_days(arrivals, "scrape_date"), ["location_id", "scrape_date"]
+        both = arrivals.unionByName(current.read_days("clubs", "scrape_date", touched))
+        both = both.withColumn("first_ingested", F.min("first_ingested").over(Window.partitionBy(*club_day)))
+        merged = latest_per_key(both, club_day, ["scraped_at", -F.unix_date(DAY), "record_id"])
+        return current.replace_days({"clubs": merged}, "scrape_date", touched)
+
+    reason = F.when(typed("location_id").isNull(), "unusable_location_id")
+    reason = reason.when(typed("scraped_at").isNull(), "unusable_scraped_at")
+    release = Release.current(records.sparkSession, root).declare(clubs=prepare(records).drop("scrape_date").schema)
+    return _merge_days(release, records, reason, prepare, merge).read_days("clubs", "scrape_date")
+
+
+def restatement_summary(filed: DataFrame) -> DataFrame:
+    """For each scrape date: its clubs, those that late records added or replaced, and when it settled."""
+    first_was_late = F.col("first_ingested") > F.col("scrape_date")
+    return filed.groupBy("scrape_date").agg(
+        F.count("*").alias("clubs"),
+        F.count_if(first_was_late).alias("added_clubs"),
+        F.count_if(~first_was_late & (F.col(DAY) > F.col("scrape_date"))).alias("replaced_clubs"),
+        F.max(DAY).alias("settled_on"),
+    )
+
+
+def open_bridges(silver: Datasets, root: str) -> Release:
+    """The three service bridges under ``root``. If there are none yet, they start from a Silver snapshot."""
+    release = Release.current(silver["clubs"].sparkSession, root)
+    if release.number:
+        return release
+    identified = silver["clubs"].where(F.isnotnull("location_id")).groupBy("location_id")
+    versions = identified.agg(F.max("scraped_at").alias("scraped_at"), F.lit(SNAPSHOT_RECORD_ID).alias("record_id"))
+    bridges = {
+        f"bridge_club_{kind}": silver[dataset].select("location_id", f"{kind}_id").dropna().distinct()
+        for kind, dataset in SERVICE_KINDS.items()
+    }
+    return BY_CLUB.upsert(release, versions, bridges | {"versions": versions}).publish()
+
+
+def sync_bridges(release: Release, records: DataFrame) -> Release:
+    """Replace, in all three bridges at once, the services of each club that has a newer record."""
+    ids = {kind: F.array_distinct(F.array_compact(f"{field}.id")) for kind, field in SERVICE_KINDS.items()}
+    latest = latest_records(records.withColumns(ids)).select("location_id", *VERSION, *ids)
+    refreshed = materialize(newer_rows(latest, BY_CLUB.read(release, "versions"), "location_id", VERSION))
+    bridges = {f"bridge_club_{kind}": refreshed.select("location_id", F.explode(kind).alias(f"{kind}_id")) for kind in ids}
+    versions = refreshed.select("location_id", *VERSION)
+    return BY_CLUB.upsert(release, refreshed, bridges | {"versions": versions}).publish()
+
+
+def bridge_rows(release: Release) -> DataFrame:
+    """The rows of the three stored bridges: ``location_id``, ``service_kind`` and ``service_id``."""
+
+    def of_kind(kind: str) -> DataFrame:
+        rows = BY_CLUB.read(release, f"bridge_club_{kind}")
+        return rows.select("location_id", F.lit(kind).alias("service_kind"), F.col(f"{kind}_id").alias("service_id"))
+
+    return union_all(map(of_kind, SERVICE_KINDS))
+
+
+def bridge_changes(before: Release, after: Release) -> DataFrame:
+    """Every bridge row of either release, as ``inserted``, ``deleted`` or ``kept``."""
+    old, new = bridge_rows(before), bridge_rows(after)
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    outcome = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "kept").otherwise("deleted")
+    return both.groupBy(*old.columns).agg(outcome.alias("outcome"))
