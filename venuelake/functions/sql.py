@@ -1,0 +1,52 @@
+"""DuckDB expressions for the column functions of this package, from which the ``sql`` modules are built."""
+
+from venuelake.schemas import LOCAL_ZONE
+
+VALID_POSITION = "(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND (latitude, longitude) <> (0, 0))"
+
+
+def _bare(text: str) -> str:
+    return f"regexp_replace({text}, '^[[:space:]]+|[[:space:]]+$', '', 'g')"
+
+
+def integer(text: str) -> str:
+    return f"TRY_CAST(regexp_extract({_bare(text)}, '^[+-]?[0-9]+$') AS BIGINT)"
+
+
+def number(text: str) -> str:
+    pattern = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+    value = f"TRY_CAST(regexp_extract({_bare(text)}, '{pattern}') AS DOUBLE)"
+    return f"CASE WHEN isfinite({value}) THEN {value} END"
+
+
+def flag(text: str) -> str:
+    word = f"lower({_bare(text)})"
+    return f"""CASE WHEN {word} IN ('true', 't', 'yes', 'y', '1') THEN true
+        WHEN {word} IN ('false', 'f', 'no', 'n', '0') THEN false END"""
+
+
+def instant(text: str) -> str:
+    time = r"((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(?:Z|([+-])(\d\d)(?::?(\d\d))?)?"
+
+    def part(group: int, default: str) -> str:
+        found = rf"regexp_extract({_bare(text)}, '^(\d\d\d\d-\d\d-\d\d)(?:[T ]{time})?$', {group})"
+        return f"coalesce(nullif({found}, ''), '{default}')"
+
+    local = f"TRY_CAST({part(1, '?')} || ' ' || {part(2, '00:00')} || {part(3, ':00')} AS TIMESTAMP)"
+    return f"({local} - to_minutes(({part(4, '+')} || '1')::INT * (60 * {part(5, '0')}::INT + {part(6, '0')}::INT)))"
+
+
+def local_date(utc: str) -> str:
+    return f"timezone('{LOCAL_ZONE}', timezone('UTC', {utc}))::DATE"
+
+
+def json_object(text: str) -> str:
+    """The text as JSON if it is one object, else null."""
+    return f"CASE WHEN json_valid({text}) AND regexp_matches({text}, '^[[:space:]]*[{{]') THEN {text}::JSON END"
+
+
+def distance_km(a: str, b: str) -> str:
+    """The haversine distance between two rows with a latitude and a longitude."""
+    return f"""2 * 6371 * asin(least(1, sqrt(pow(sin(radians({a}.latitude - {b}.latitude) / 2), 2)
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+        * pow(sin(radians({a}.longitude - {b}.longitude) / 2), 2))))"""
