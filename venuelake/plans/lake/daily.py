@@ -21,7 +21,7 @@ from venuelake.plans.lake.warehouse import load_day
 from venuelake.session import in_parallel
 from venuelake.sources.bronze import read_lines
 from venuelake.sources.catalog import ensure_schema, qualified
-from venuelake.sources.files import Folder, fresh_name
+from venuelake.sources.files import Folder
 from venuelake.sources.landing import land_batch
 from venuelake.sources.releases import Release
 from venuelake.sources.topic import FolderTopic
@@ -94,8 +94,8 @@ def build_gold(run: DayRun) -> Figures:
 
 
 def check_gold(run: DayRun) -> Figures:
-    report_path = run.lake.path(fresh_name(f"test_reports/{day_folder(run.run_date)}/run"))
-    report = gold.check_gold(gold.read_gold_views(run.spark, run.schema), report_path)
+    report_root = run.lake.path(f"test_reports/{run.run_date}")
+    report = gold.check_gold(gold.read_gold_views(run.spark, run.schema), report_root)
     return {"failed_tests": report.where(~F.col("passed")).count()}
 
 

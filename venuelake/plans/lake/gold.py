@@ -12,7 +12,6 @@ from venuelake.session import in_parallel
 from venuelake.sources.catalog import qualified, quoted
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
-from venuelake.sources.workspace import store
 
 
 @dataclass(frozen=True)
@@ -110,9 +109,10 @@ def conformed_gold_model(silver: Datasets) -> Datasets:
     return model
 
 
-def check_gold(model: Datasets, report_path: str, gate: bool = False) -> DataFrame:
-    """Run all thirty tests and store the report. With ``gate``, then raise unless all have passed."""
-    report = store(run_tests(model, GOLD_TESTS), report_path)
+def check_gold(model: Datasets, report_root: str, gate: bool = False) -> DataFrame:
+    """Run all thirty tests and publish the ``test_report``. With ``gate``, then raise unless all have passed."""
+    release = Release.current(model["dim_club"].sparkSession, report_root)
+    report = release.replace({"test_report": run_tests(model, GOLD_TESTS)}).publish().read("test_report")
     if gate:
         require_passed(report, "The Gold tests")
     return report

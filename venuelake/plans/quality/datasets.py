@@ -20,10 +20,17 @@ PREVIEWS = {
 }
 
 
+def _keys(silver: Datasets, dataset: str) -> DataFrame:
+    """A dataset's key columns. One that is missing reads as null, so that the schema report can name it."""
+    rows, declared = silver[dataset], SILVER[dataset]
+    missing = {key: F.lit(None).cast(declared[key].dataType) for key in SILVER_KEYS[dataset] if key not in rows.columns}
+    return rows.withColumns(missing).select(*SILVER_KEYS[dataset])
+
+
 def key_report(silver: Datasets) -> DataFrame:
     """Each dataset's rows, columns, duplicate keys and null keys. It passes without duplicate keys."""
     return union_all(
-        key_summary(rows, SILVER_KEYS[dataset]).select(
+        key_summary(_keys(silver, dataset), SILVER_KEYS[dataset]).select(
             F.lit(dataset).alias("dataset"),
             "row_count",
             F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
@@ -38,7 +45,7 @@ def duplicated_keys(silver: Datasets) -> DataFrame:
     """Every key value with several rows. Key columns that a dataset does not have are null."""
 
     def listed(dataset: str) -> DataFrame:
-        repeated = duplicate_keys(silver[dataset], SILVER_KEYS[dataset])
+        repeated = duplicate_keys(_keys(silver, dataset), SILVER_KEYS[dataset])
         ids = {key: "service_id" for key in SILVER_KEYS[dataset][1:] if key.endswith("_id")}
         return repeated.withColumnsRenamed(ids).withColumn("dataset", F.lit(dataset))
 
