@@ -2,20 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from venuelake.functions.expressions import Sql, literal
 from venuelake.schemas import LOCAL_ZONE
 
-# Folder levels, each with the pattern of its zero-padded value.
-FOLDER_LEVELS = {"year": "yyyy", "month": "MM", "day": "dd"}
+# Folder levels, each with the digits of its zero-padded value.
+FOLDER_LEVELS = {"year": 4, "month": 2, "day": 2}
 
 ANY_DAY_FOLDER = "year=*/month=*/day=*"
 
 
-def local_date(instant: Column, zone: str = LOCAL_ZONE) -> Column:
+def local_date(instant: Sql, zone: str = LOCAL_ZONE) -> Sql:
     """The date in ``zone`` of a UTC ``timestamp_ntz``."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), instant).cast("date")
+    return f"date(convert_timezone('UTC', {literal(zone)}, {instant}))"
 
 
 def day_folder(day: date) -> str:
@@ -28,17 +26,17 @@ def folder_day(path: str) -> date:
     return date(*(int(level.partition("=")[2]) for level in path.split("/")[-3:]))
 
 
-def folder_columns(day: Column) -> dict[str, Column]:
+def folder_columns(day: Sql) -> dict[str, Sql]:
     """The partition columns that file a row under its date."""
-    return {level: F.date_format(day, pattern) for level, pattern in FOLDER_LEVELS.items()}
+    return {level: f"lpad(string({level}({day})), {digits}, '0')" for level, digits in FOLDER_LEVELS.items()}
 
 
-def folder_name(day: Column) -> Column:
+def folder_name(day: Sql) -> Sql:
     """``day_folder`` for a column of dates."""
-    return F.date_format(day, "'year='yyyy'/month='MM'/day='dd")
+    return f"format_string('year=%s/month=%s/day=%s', {', '.join(folder_columns(day).values())})"
 
 
-def file_day() -> Column:
+def file_day() -> Sql:
     """The date of the day folder that holds the file being scanned, at any depth."""
-    tail = F.substring_index("_metadata.file_path", "/year=", -1)
-    return F.make_date(*(tail.substr(start, size).cast("int") for start, size in ((1, 4), (12, 2), (19, 2))))
+    tail = "substring_index(_metadata.file_path, '/year=', -1)"
+    return f"make_date(int(substr({tail}, 1, 4)), int(substr({tail}, 12, 2)), int(substr({tail}, 19, 2)))"

@@ -1,0 +1,52 @@
+"""From Python values to Spark SQL text, and from that text to columns."""
+
+from collections.abc import Iterable, Mapping
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# One Spark SQL expression. A column name is the simplest.
+Sql = str
+
+
+def literal(value: object) -> Sql:
+    """None, a flag, a finite number, a text, a date, or a list or dict of them, as a constant."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, (bool, int)):
+        return str(value)
+    if isinstance(value, float):
+        return f"{value!r}D"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
+    if isinstance(value, Mapping):
+        return f"map({', '.join(literal(part) for entry in value.items() for part in entry)})"
+    return array_of(map(literal, value))
+
+
+def identifier(name: str) -> Sql:
+    """Any name, quoted."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def array_of(elements: Iterable[Sql]) -> Sql:
+    """An array of expressions."""
+    return f"array({', '.join(elements)})"
+
+
+def row_of(**fields: Sql) -> Sql:
+    """A struct of named expressions."""
+    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
+
+
+def named(**expressions: Sql) -> list[Column]:
+    """Named columns for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{value} AS {identifier(name)}") for name, value in expressions.items()]
+
+
+def columns(**expressions: Sql) -> dict[str, Column]:
+    """Named columns for ``withColumns``."""
+    return {name: F.expr(value) for name, value in expressions.items()}

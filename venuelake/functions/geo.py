@@ -5,43 +5,42 @@ grows with their great-circle distance, and neither the poles nor the date line
 """
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from venuelake.functions.expressions import Sql, row_of
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 
 AXES = ("x", "y", "z")
 
 
-def is_valid_position(latitude: Column, longitude: Column) -> Column:
+def is_valid_position(latitude: Sql = "latitude", longitude: Sql = "longitude") -> Sql:
     """Within range and not the (0, 0) that stands for an unknown place; never null."""
-    in_range = latitude.between(-90, 90) & longitude.between(-180, 180)
-    return F.coalesce(in_range & ((latitude != 0) | (longitude != 0)), F.lit(False))
+    in_range = f"abs({latitude}) <= 90 AND abs({longitude}) <= 180"
+    return f"coalesce({in_range} AND ({latitude} != 0 OR {longitude} != 0), false)"
 
 
-def point(latitude: Column, longitude: Column) -> Column:
+def point(latitude: Sql = "latitude", longitude: Sql = "longitude") -> Sql:
     """A position in degrees as a struct of x, y and z."""
-    north, east = F.radians(latitude), F.radians(longitude)
-    ring = F.cos(north) * EARTH_RADIUS_KM
-    height = F.sin(north) * EARTH_RADIUS_KM
-    return F.struct((ring * F.cos(east)).alias("x"), (ring * F.sin(east)).alias("y"), height.alias("z"))
+    north, east = f"radians({latitude})", f"radians({longitude})"
+    ring = f"cos({north}) * {EARTH_RADIUS_KM}"
+    return row_of(x=f"{ring} * cos({east})", y=f"{ring} * sin({east})", z=f"sin({north}) * {EARTH_RADIUS_KM}")
 
 
-def length(x: Column, y: Column, z: Column) -> Column:
+def length(vector: Iterable[Sql]) -> Sql:
     """The length of a vector."""
-    return F.sqrt(x * x + y * y + z * z)
+    return f"sqrt({' + '.join(f'({part}) * ({part})' for part in vector)})"
 
 
-def chord(a: Column, b: Column) -> Column:
+def chord(a: Sql, b: Sql) -> Sql:
     """The straight-line distance between two points."""
-    return length(*(a[axis] - b[axis] for axis in AXES))
+    return length(f"{a}.{axis} - {b}.{axis}" for axis in AXES)
 
 
-def arc_km(chord_km: Column) -> Column:
+def arc_km(chord_km: Sql) -> Sql:
     """The great-circle distance that belongs to a straight-line distance."""
-    half = chord_km / (2 * EARTH_RADIUS_KM)
-    return F.asin(F.when(half > 1, 1.0).otherwise(half)) * (2 * EARTH_RADIUS_KM)
+    diameter = 2 * EARTH_RADIUS_KM
+    return f"({diameter} * asin(IF({chord_km} > {diameter}, 1, {chord_km} / {diameter})))"
 
 
 def chord_of_arc(distance_km: float) -> float:
@@ -49,11 +48,11 @@ def chord_of_arc(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(distance_km / (2 * EARTH_RADIUS_KM))
 
 
-def grid_index(coordinate: Column, side_km: Column | float) -> Column:
+def grid_index(coordinate: Sql, side_km: Sql) -> Sql:
     """A coordinate's place in a grid whose first cell holds the whole earth once it is large enough."""
-    return F.floor((coordinate + EARTH_RADIUS_KM) / side_km)
+    return f"floor(({coordinate} + {EARTH_RADIUS_KM}) / ({side_km}))"
 
 
-def grid_cell(place: Column, side_km: Column | float, shift: Column | float = 0.0) -> Column:
+def grid_cell(place: Sql, side_km: Sql, shift: Sql = "0") -> Sql:
     """The cube that holds a point, in a grid moved diagonally by ``shift`` times its side."""
-    return F.struct(*(grid_index(place[axis] + shift * side_km, side_km).alias(axis) for axis in AXES))
+    return row_of(**{axis: grid_index(f"{place}.{axis} + ({shift}) * ({side_km})", side_km) for axis in AXES})

@@ -1,53 +1,79 @@
 """Strict questions about JSON text that Spark's lenient parser does not answer by itself."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuelake.functions.expressions import Sql, literal
 from venuelake.schemas import TEXT, struct_of
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = literal(
+    {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+)
 
-MISFIT = "_misfit"
 
+def parse_json(text: Sql, data_type: T.DataType) -> Sql:
+    """Standard JSON under a type. A top-level field ``misfit`` receives the text if any part of it did not fit."""
+    return f"from_json({text}, {literal(data_type.json())}, {_OPTIONS})"
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object; never null.
 
-    ``from_json`` stops after the first value and ignores what follows. The text is therefore parsed as the
-    first element of an array whose second element, a hash of the text, must arrive in second place.
+def sealed(text: Sql) -> Sql:
+    """The text inside a JSON envelope that shows whether it is exactly one value.
+
+    ``from_json`` stops after the first value and ignores what follows. So the text is placed in a list between
+    two hashes of itself, which it cannot contain. Both arrive in their places only if one whole value lies
+    between them, and a single parse both checks and reads the text.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
-    second = F.get(F.from_json(sealed, "array<struct<_seal:string>>", STRICT), 1)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (second["_seal"] == seal), F.lit(False))
+    seal = f"""'{{"_seal":', xxhash64({text}), '}}'"""
+    return f"""concat('{{"parts":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
 
 
-def utf8_text(value: Column) -> Column:
-    """Bytes as text, null unless they are valid UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
+def parse_sealed(envelope: Sql, object_type: T.StructType | T.MapType) -> Sql:
+    """A ``sealed`` text as its three ``parts``, with the envelope in ``misfit`` if it is broken or did not fit."""
+    if isinstance(object_type, T.StructType):
+        object_type = T.StructType([*object_type.fields, T.StructField("_seal", TEXT)])
+    return parse_json(envelope, struct_of(parts=T.ArrayType(object_type), misfit=TEXT))
 
 
-def on_one_line(text: Column) -> Column:
-    """Turn each line break into a space, which leaves the content of valid JSON as it is."""
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+def holds_one_object(parsed: Sql, text: Sql) -> Sql:
+    """Whether the result of ``parse_sealed`` has an object between both seals of the text; never null."""
+    before, content, after = (f"get({parsed}.parts, {place})" for place in range(3))
+    seal = f"string(xxhash64({text}))"
+    return f"({content} IS NOT NULL AND {before}['_seal'] <=> {seal} AND {after}['_seal'] <=> {seal})"
 
 
-def parse_noting_misfits(text: Column, schema: T.StructType) -> Column:
-    """Parse an object; the further field ``MISFIT`` is not null if any part did not fit the schema."""
-    noting = T.StructType([*schema.fields, T.StructField(MISFIT, TEXT)])
-    return F.from_json(text, noting, {**STRICT, "columnNameOfCorruptRecord": MISFIT})
+def may_have_lookalikes(text: Sql) -> Sql:
+    """False if no string in the JSON text starts with ``{`` or ``[``. Much cheaper than ``pad_lookalikes``."""
+    openings = ('"{', '"[', r'"\u007', r'"\u005')
+    return f"({' OR '.join(f'contains({text}, {literal(opening)})' for opening in openings)})"
 
 
-def fits(text: Column, data_type: T.DataType) -> Column:
-    """Whether a JSON value fits a type at every depth. Null fits every type."""
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    return parse_noting_misfits(wrapped, struct_of(value=data_type))[MISFIT].isNull()
+def pad_lookalikes(text: Sql) -> Sql:
+    """Alter JSON so that a value read as text starts with ``{`` or ``[`` only if it is an object or an array.
 
+    A closing quote is never followed by an opening bracket or a backslash, so only string contents change.
+    """
+    return rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '" ')"""
 
-def pad_lookalike_strings(text: Column) -> Column:
-    """Alter valid JSON so that a value read as text starts with ``{`` or ``[`` only if it is a container.
 
-    A closing quote is never followed by a bracket or a backslash, so only string contents change.
-    """
-    return F.regexp_replace(text, r'"(?=[{\[\\])', '" ')
+def json_kind(padded_value: Sql) -> Sql:
+    """``object``, ``array``, ``scalar`` or ``null``, for a value that was read as text after ``pad_lookalikes``."""
+    return f"""CASE WHEN {padded_value} IS NULL THEN 'null'
+        WHEN startswith({padded_value}, '{{') THEN 'object'
+        WHEN startswith({padded_value}, '[') THEN 'array'
+        ELSE 'scalar' END"""
+
+
+def fits(padded_value: Sql, container_type: T.DataType) -> Sql:
+    """Whether such a value fits a list, map or struct type at every depth. Null fits every type."""
+    wrapped = f"""concat('{{"value":', {padded_value}, '}}')"""
+    parsed = parse_json(wrapped, struct_of(value=container_type, misfit=TEXT))
+    return f"({padded_value} IS NULL OR left({padded_value}, 1) IN ('{{', '[') AND {parsed}.misfit IS NULL)"
+
+
+def utf8_text(value: Sql) -> Sql:
+    """Bytes as text, null unless they are valid UTF-8."""
+    return f"try_validate_utf8(string({value}))"
+
+
+def on_one_line(text: Sql) -> Sql:
+    """Turn each line break into a space, which leaves the content of valid JSON as it is."""
+    return f"replace(replace({text}, chr(13), ' '), chr(10), ' ')"

@@ -1,31 +1,29 @@
-"""Remove repeats inside one row's lists and maps, which needs no shuffle."""
+"""Remove repeats inside one row's lists and maps, which needs no shuffle.
 
-from collections.abc import Callable
+Spark interprets lambdas instead of compiling them, so they run only for the few lists that do have a repeat.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from venuelake.functions.expressions import Sql
 
 
-def first_of_each_run(ordered: Column, key: Callable[[Column], Column]) -> Column:
-    """Of neighbouring elements with equal keys (null equals null), keep the first."""
+def has_repeats(values: Sql) -> Sql:
+    """Whether a list holds a value twice; null equals null."""
+    return f"(array_size({values}) > 1 AND array_size(array_distinct({values})) < array_size({values}))"
 
-    def starts(items: Column) -> Column:
-        return F.filter(items, lambda item, i: (i == 0) | ~key(item).eqNullSafe(key(F.get(items, i - 1))))
 
-    # The one-element array binds the list to a name, so it is computed once and not once per element.
-    return F.transform(F.array(ordered), starts)[0]
+def _firsts(items: Sql, field: str) -> Sql:
+    placed = f"transform({items}, (item, i) -> named_struct('key', item.{field}, 'place', i, 'item', item))"
+    starts = "filter(sorted, (entry, i) -> i = 0 OR NOT entry.key <=> sorted[i - 1].key)"
+    # The one-element array binds the sorted list to a name, so it is computed once and not once per element.
+    return f"transform(array(sort_array({placed})), sorted -> {starts})[0].item"
 
 
-def first_per_field(items: Column, field: str) -> Column:
-    """Keep the first struct for each value of ``field``. Only lists that do repeat one are sorted."""
-    keys = items[field]
-    placed = F.transform(items, lambda item, i: F.struct(item[field].alias("key"), i, item.alias("item")))
-    firsts = first_of_each_run(F.sort_array(placed), lambda entry: entry["key"])["item"]
-    return F.when(F.array_size(F.array_distinct(keys)) < F.array_size(keys), firsts).otherwise(items)
+def first_per_field(items: Sql, field: str, preferred: Sql = "array()") -> Sql:
+    """Keep the first struct for each value of ``field``. ``preferred`` lists some of them to be taken before all."""
+    return f"IF({has_repeats(f'{items}.{field}')}, {_firsts(f'concat({preferred}, {items})', field)}, {items})"
 
 
-def last_per_key(mapping: Column) -> Column:
+def last_per_key(mapping: Sql) -> Sql:
     """Keep the last entry for each key of a map parsed from JSON, where names may repeat."""
-    repeats = F.array_size(F.array_distinct(F.map_keys(mapping))) < F.size(mapping)
-    lasts = F.map_from_entries(first_per_field(F.reverse(F.map_entries(mapping)), "key"))
-    return F.when(repeats, lasts).otherwise(mapping)
+    lasts = _firsts(f"reverse(map_entries({mapping}))", "key")
+    return f"IF({has_repeats(f'map_keys({mapping})')}, map_from_entries({lasts}), {mapping})"

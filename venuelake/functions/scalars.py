@@ -4,67 +4,68 @@ Spark's casts accept more than the source should send (``1d`` as a number, ``202
 cast sits behind a pattern. Surrounding ASCII white space is ignored.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from venuelake.functions.expressions import Sql
 
+_INTEGER = r"[+-]?\d+"
+_NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 _DATE = r"\d{4}-\d\d-\d\d"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
-def _whole(pattern: str) -> str:
-    return rf"\A\s*(?:{pattern})\s*\z"
+def _whole(pattern: str) -> Sql:
+    return rf"r'\A\s*(?:{pattern})\s*\z'"
 
 
-def is_finite(number: Column) -> Column:
+def is_finite(number: Sql) -> Sql:
     """False for NaN and the infinities, null for null."""
-    return F.abs(number) < float("inf")
+    return f"(abs({number}) < double('Infinity'))"
 
 
-def finite_positive(number: Column) -> Column:
+def finite_positive(number: Sql) -> Sql:
     """The number if it is finite and above zero, else null."""
-    return F.when((number > 0) & is_finite(number), number)
+    return f"IF({number} > 0 AND {is_finite(number)}, {number}, NULL)"
 
 
-def as_integer(text: Column) -> Column:
+def as_integer(text: Sql) -> Sql:
     """An optional sign and ASCII digits, within 64 bits."""
-    return F.when(text.rlike(_whole(r"[+-]?\d+")), text.try_cast("bigint"))
+    return f"IF({text} RLIKE {_whole(_INTEGER)}, try_cast({text} AS BIGINT), NULL)"
 
 
-def as_number(text: Column) -> Column:
+def as_number(text: Sql) -> Sql:
     """A finite decimal with optional sign, point and exponent."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_whole(r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?")) & is_finite(number), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    return f"IF({text} RLIKE {_whole(_NUMBER)} AND {is_finite(number)}, {number}, NULL)"
 
 
-def as_flag(text: Column) -> Column:
+def as_flag(text: Sql) -> Sql:
     """``true``, ``t``, ``yes``, ``y``, ``1`` or ``false``, ``f``, ``no``, ``n``, ``0``, in any case."""
     true, false = _whole("(?i)true|t|yes|y|1"), _whole("(?i)false|f|no|n|0")
-    return F.when(text.rlike(true), True).when(text.rlike(false), False)
+    return f"CASE WHEN {text} RLIKE {true} THEN true WHEN {text} RLIKE {false} THEN false END"
 
 
-def as_instant(text: Column) -> Column:
+def as_instant(text: Sql) -> Sql:
     """An ISO-8601 date with optional time, fraction and offset, as a UTC ``timestamp_ntz``."""
     complete = _whole(rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})")
     shortened = _whole(rf"({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET})?)?")
 
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, shortened, group), "^$", default)
+    def part(group: int, default: str) -> Sql:
+        return f"regexp_replace(regexp_extract({text}, {shortened}, {group}), '^$', '{default}')"
 
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    with_offset = F.when(text.rlike(complete), text).when(text.rlike(shortened), completed)
-    return in_utc(with_offset.try_cast("timestamp"))
+    completed = f"concat({part(1, '')}, 'T', {part(2, '00:00')}, {part(3, ':00')}, {part(4, 'Z')})"
+    with_offset = f"CASE WHEN {text} RLIKE {complete} THEN {text} WHEN {text} RLIKE {shortened} THEN {completed} END"
+    return in_utc(f"try_cast({with_offset} AS TIMESTAMP_LTZ)")
 
 
-def in_utc(timestamp: Column) -> Column:
+def in_utc(timestamp: Sql) -> Sql:
     """A ``timestamp`` as the ``timestamp_ntz`` that a UTC clock shows for it."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
 
 
-def instant_text(instant: Column) -> Column:
+def instant_text(instant: Sql) -> Sql:
     """A UTC ``timestamp_ntz`` as ISO-8601 text with offset."""
-    return F.concat(F.translate(instant.cast("string"), " ", "T"), F.lit("+00:00"))
+    return f"concat(replace(string({instant}), ' ', 'T'), '+00:00')"
 
 
-def total(number: Column | str) -> Column:
-    """The sum of a column, 0 where there is nothing to add."""
-    return F.coalesce(F.sum(number), F.lit(0))
+def total(number: Sql, where: Sql = "true") -> Sql:
+    """The sum of a number over the rows that meet a condition, 0 where there is nothing to add."""
+    return f"coalesce(sum(IF({where}, {number}, NULL)), 0)"

@@ -1,8 +1,8 @@
 """Follow next-links of any length by pointer doubling."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from venuelake.functions.expressions import columns
 from venuelake.operators.joins import attach
 from venuelake.sources.workspace import materialize_counting
 
@@ -13,17 +13,16 @@ def follow_links(nodes: DataFrame, chain: str, node: str, link: str, start: int)
     Nodes are unique within a chain. A ``link`` may be null, name a missing node or close a loop. Each pass
     doubles the distance covered, so a chain of a million nodes takes twenty passes and no task walks it.
     """
-    state = nodes.withColumns({"step": F.when(F.col(node) == start, 0).cast("bigint"), "_jump": F.col(link)})
+    state = nodes.selectExpr("*", f"IF({node} = {start}, 0L, NULL) AS step", f"{link} AS _jump")
     covered = 1
     while True:
-        goes_on = (F.col("step") == covered - 1) & F.col(link).isNotNull()
-        state, unfinished = materialize_counting(state, goes_on)
+        state, unfinished = materialize_counting(state, f"step = {covered - 1} AND {link} IS NOT NULL")
         if not unfinished:
             return state.drop("_jump")
-        reached = state.where(F.col("step").isNotNull() & F.col("_jump").isNotNull())
-        arrivals = reached.groupBy(chain, F.col("_jump").alias(node)).agg(F.min("step").alias("_from"))
-        onward = state.select(chain, node, "_jump").toDF(chain, "_jump", "_onward")
+        reached = state.where("step IS NOT NULL AND _jump IS NOT NULL")
+        arrivals = reached.groupBy(chain, "_jump").min("step").toDF(chain, node, "_from")
+        onward = state.selectExpr(chain, f"{node} AS _jump", "_jump AS _onward")
         state = attach(attach(state, arrivals, [chain, node], "left"), onward, [chain, "_jump"], "left")
-        step = F.coalesce("step", F.col("_from") + covered)
-        state = state.withColumns({"step": step, "_jump": F.col("_onward")}).drop("_from", "_onward")
+        state = state.withColumns(columns(step=f"coalesce(step, _from + {covered})", _jump="_onward"))
+        state = state.drop("_from", "_onward")
         covered *= 2

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from venuelake.functions.expressions import Sql, array_of, identifier, literal, named, row_of
 from venuelake.functions.scalars import total
 from venuelake.operators.joins import union_all
 
@@ -41,6 +41,7 @@ class DataTest:
 
     @property
     def subject(self) -> RelationColumn:
+        """The relation and column under test."""
         return self.relation, self.column
 
 
@@ -48,82 +49,102 @@ def run_tests(relations: Mapping[str, DataFrame], tests: Sequence[DataTest]) ->
     """One row per test: ``test_name``, ``relation_name``, ``column_name``, ``failures`` and ``passed``.
 
     A parent column and its children form a family. One aggregation counts, for every value of every family,
-    the rows that each member has, and all tests are read off those counts. So each column is scanned once
+    the rows that each member has, and all tests are read off those counts. So each relation is scanned once
     however many tests it has, nothing is joined, and a hot value is summed up before the shuffle.
     """
+    families = _families(tests)
+    values = _family_values(relations, families, tests)
+    rows_by_member = {f"rows_{member}": f"count_if(member = {member})" for member in range(max(map(len, families)))}
+    counted = values.groupBy(*(name for name in values.columns if name != "member")).agg(*named(**rows_by_member))
+
+    def result(test: DataTest) -> Sql:
+        family = next(f for f in families if test.subject in f and test.parent in (None, f[0]))
+        rows, in_family = f"rows_{family.index(test.subject)}", f"family = {families.index(family)}"
+        failures = {
+            "not_null": total(rows, where=f"{in_family} AND is_null"),
+            "unique": f"count_if({in_family} AND NOT is_null AND {rows} > 1)",
+            "relationships": total(rows, where=f"{in_family} AND NOT is_null AND rows_0 = 0"),
+        }
+        kind, relation, column = map(literal, (test.kind, *test.subject))
+        return row_of(test_name=kind, relation_name=relation, column_name=column, failures=failures[test.kind])
+
+    return counted.selectExpr(f"inline({array_of(map(result, tests))})").selectExpr("*", "failures = 0 AS passed")
+
+
+def _families(tests: Sequence[DataTest]) -> list[list[RelationColumn]]:
+    """Each parent followed by its children. Any other tested column is a family of its own."""
     families: dict[RelationColumn, list[RelationColumn]] = {}
     for test in sorted(tests, key=lambda test: test.parent is None):
         if test.parent:
             families.setdefault(test.parent, [test.parent]).append(test.subject)
         elif not any(test.subject in members for members in families.values()):
             families[test.subject] = [test.subject]
-    heads = list(families)
-    compared = {c for test in tests if test.kind != "not_null" for c in (test.subject, test.parent)}
-
-    def values(head: RelationColumn, member: int) -> DataFrame:
-        relation, column = families[head][member]
-        data_type = relations[head[0]].schema[head[1]].dataType
-        frame = relations[relation]
-        frame = frame if (relation, column) in compared else frame.where(F.isnull(column))
-        return frame.select(
-            F.lit(heads.index(head)).alias("family"),
-            F.lit(member).alias("member"),
-            F.isnull(column).alias("is_null"),
-            F.col(column).try_cast(data_type).alias(f"{data_type.typeName()}_value"),
-        )
-
-    def failures(test: DataTest) -> Column:
-        head = test.parent or next(head for head in heads if test.subject in families[head])
-        rows, is_null = F.col(f"rows_{families[head].index(test.subject)}"), F.col("is_null")
-        in_family = F.col("family") == heads.index(head)
-        if test.kind == "not_null":
-            return total(F.when(in_family & is_null, rows))
-        if test.kind == "unique":
-            return F.count_if(in_family & ~is_null & (rows > 1))
-        return total(F.when(in_family & ~is_null & (F.col("rows_0") == 0), rows))
-
-    stacked = union_all(values(head, member) for head in heads for member in range(len(families[head])))
-    largest = max(map(len, families.values()))
-    counted = stacked.groupBy(*(column for column in stacked.columns if column != "member")).agg(
-        *(F.count_if(F.col("member") == member).alias(f"rows_{member}") for member in range(largest))
-    )
-    results = [F.struct(*map(F.lit, (test.kind, *test.subject)), failures(test)) for test in tests]
-    report = counted.agg(F.array(*results).alias("results")).select(
-        F.inline("results").alias("test_name", "relation_name", "column_name", "failures")
-    )
-    return report.withColumn("passed", F.col("failures") == 0)
-
-
-def require_passed(report: DataFrame, subject: str) -> None:
+    return list(families.values())
+
+
+def _family_values(
+    relations: Mapping[str, DataFrame], families: list[list[RelationColumn]], tests: Sequence[DataTest]
+) -> DataFrame:
+    """One row per tested cell: its ``family``, ``member``, ``is_null``, and its value in the column for its type."""
+    compared = {column for test in tests if test.kind != "not_null" for column in (test.subject, test.parent)}
+    family_types = [relations[relation].schema[column].dataType.simpleString() for (relation, column), *_ in families]
+    value_columns = {data_type: f"value_{number}" for number, data_type in enumerate(family_types)}
+    cells: dict[str, list[Sql]] = {}
+    for family, (members, data_type) in enumerate(zip(families, family_types)):
+        for member, (relation, column) in enumerate(members):
+            values = {name: f"CAST(NULL AS {other_type})" for other_type, name in value_columns.items()}
+            if (relation, column) in compared:
+                values[value_columns[data_type]] = f"try_cast({identifier(column)} AS {data_type})"
+            cell = row_of(family=str(family), member=str(member), is_null=f"{identifier(column)} IS NULL", **values)
+            cells.setdefault(relation, []).append(cell)
+    return union_all(relations[name].selectExpr(f"inline({array_of(listed)})") for name, listed in cells.items())
+
+
+def require_passed(report: DataFrame, subject: str, passed: Sql = "passed") -> None:
     """Raise ``CheckFailed`` unless ``passed`` is true in every row of the report."""
-    failed = report.where(~F.col("passed").eqNullSafe(True)).drop("passed").take(FAILURES_IN_MESSAGE)
+    failed = report.where(f"({passed}) IS NOT TRUE").drop("passed").take(FAILURES_IN_MESSAGE)
     if failed:
         raise CheckFailed(f"{subject} failed: {[row.asDict() for row in failed]}")
 
 
-def duplicate_keys(frame: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """The key values in more than one row (null equals null), with their ``row_count`` and ``details``."""
-    return frame.groupBy(*keys).agg(F.count("*").alias("row_count"), *details).where(F.col("row_count") > 1)
+def duplicate_keys(frame: DataFrame, keys: Sequence[str], **details: Sql) -> DataFrame:
+    """The key values in more than one row (null equals null), with their ``row_count`` and further aggregates."""
+    return frame.groupBy(*keys).agg(*named(row_count="count(*)", **details)).where("row_count > 1")
 
 
-def key_summary(frame: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``row_count``, ``duplicate_keys``, ``surplus_rows`` and ``null_key_rows`` for each value of ``by``."""
-    rows = F.col("count")
-    has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    per_key = frame.groupBy(*keys, *by).count()
-    return per_key.groupBy(*by).agg(
-        total(rows).alias("row_count"),
-        F.count_if(rows > 1).alias("duplicate_keys"),
-        total(rows - 1).alias("surplus_rows"),
-        total(F.when(has_null, rows)).alias("null_key_rows"),
-    )
+def relation_sizes(relations: Mapping[str, DataFrame], key: str | None = None) -> DataFrame:
+    """Each ``relation_name`` with its ``column_names``, its ``row_count`` and its distinct non-null ``key_values``.
 
+    The key is each relation's first column unless one is named. All relations share one aggregation.
+    """
 
-def null_counts(frame: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``field_name``, ``row_count`` and ``nulls`` for each field and value of ``by``, in one pass."""
-    nulls = [F.count_if(F.isnull(field)).alias(field) for field in fields]
-    counted = frame.groupBy(*by).agg(F.count("*").alias("row_count"), *nulls)
-    return counted.unpivot([*by, "row_count"], list(fields), "field_name", "nulls")
+    def keys_of(name: str) -> DataFrame:
+        field = relations[name].schema[key or 0]
+        value = identifier(field.name)
+        typed_key = f"{value} AS {field.dataType.typeName()}_key"
+        return relations[name].selectExpr(f"{literal(name)} AS relation", f"{value} IS NULL AS is_null", typed_key)
+
+    def size(name: str) -> Sql:
+        own = f"relation = {literal(name)}"
+        counts = {"row_count": total("count", where=own), "key_values": f"count_if({own} AND NOT is_null)"}
+        return row_of(relation_name=literal(name), column_names=literal(relations[name].columns), **counts)
+
+    keys = union_all(map(keys_of, relations))
+    return keys.groupBy(*keys.columns).count().selectExpr(f"inline({array_of(map(size, relations))})")
+
+
+def null_counts(frame: DataFrame) -> DataFrame:
+    """Each ``column_name`` with its ``column_index`` from 1, the ``row_count`` and its ``nulls``, in one pass."""
+    counts = (
+        row_of(
+            column_name=literal(name),
+            column_index=str(index),
+            row_count="count(*)",
+            nulls=f"count_if({identifier(name)} IS NULL)",
+        )
+        for index, name in enumerate(frame.columns, start=1)
+    )
+    return frame.selectExpr(f"inline({array_of(counts)})")
 
 
 def schema_differences(actual: T.StructType, declared: T.StructType) -> list[tuple[str, str | None, str | None]]:

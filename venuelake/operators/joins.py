@@ -13,10 +13,10 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. An aggregate
     is already partitioned by its key, so a plain join to it sends all rows of a hot key to one task. The
     null-safe comparison partitions by other expressions, which gives both sides a shuffle of their own.
-    Spark still broadcasts ``per_key`` when its measured size allows. Null keys match each other.
+    Spark still broadcasts ``per_key`` when its size allows. Null keys match each other.
     """
     renamed = {key: f"_attached_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -25,8 +25,9 @@ def newer_rows(incoming: DataFrame, stored: DataFrame, key: str, version: Sequen
 
     Both sides have one row per key.
     """
-    joined = incoming.join(stored.select(key, F.struct(*version).alias("_stored")), key, "left")
-    return joined.where(F.isnull("_stored") | (F.struct(*version) > F.col("_stored"))).drop("_stored")
+    stamp = f"struct({', '.join(version)})"
+    joined = incoming.join(stored.selectExpr(key, f"{stamp} AS _stored"), key, "left")
+    return joined.where(f"_stored IS NULL OR {stamp} > _stored").drop("_stored")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,4 +37,4 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_count(frame: DataFrame) -> Column:
     """The number of rows in ``frame``, as a scalar subquery for use in another frame."""
-    return frame.agg(F.count("*")).scalar()
+    return frame.selectExpr("count(*)").scalar()

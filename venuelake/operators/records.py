@@ -2,51 +2,46 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from venuelake.functions.json_text import MISFIT, STRICT, fits, is_json_object, parse_noting_misfits
+from venuelake.functions.expressions import Sql
+from venuelake.functions.json_text import fits, holds_one_object, pad_lookalikes, parse_sealed, sealed
 from venuelake.functions.nested import last_per_key
 from venuelake.schemas import NESTED_FIELDS, RAW_FIELDS, TEXT, struct_of
 
 
-def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+def with_column_once(frame: DataFrame, name: str, value: Sql) -> DataFrame:
     """Add a costly column so that it is computed once per row.
 
     Catalyst copies a projected expression into every filter on it. It cannot do so with a generated one.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return frame.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
-def with_json_fields(frame: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
-    """Add one column per field of ``schema``, read from text that is a JSON object or null.
+def decode_objects(frame: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """Add ``is_record`` (the column ``text`` is exactly one JSON object) and one column per field of ``schema``.
 
-    Of a repeated name the last counts. A nested raw field that does not fit its type at some depth is null
-    as a whole, and the other fields stand. Only rows with such a misfit are parsed a second time.
+    No row is dropped: where the text is anything else, the fields are null. Of a repeated name the last counts.
+    A nested raw field that does not fit its type at some depth is null as a whole, and the other fields stand.
+    Each text is parsed once. Only one that did not fit is parsed again, to tell broken JSON from odd shapes.
     """
-    nested = [name for name in schema.names if name in NESTED_FIELDS]
-    frame = with_column_once(frame, "_parsed", parse_noting_misfits(text, schema))
-    if nested:
-        as_text = F.from_json(F.col("_parsed")[MISFIT], struct_of(**dict.fromkeys(nested, TEXT)), STRICT)
-        frame = with_column_once(frame, "_suspect", as_text)
-
-    def read(field: T.StructField) -> Column:
-        value = F.col("_parsed")[field.name]
+    containers = struct_of(**{field.name: TEXT for field in schema if field.dataType != TEXT})
+    parsed = with_column_once(frame, "_parsed", parse_sealed(sealed(text), schema))
+    parsed = parsed.selectExpr("*", f"{parse_sealed(pad_lookalikes('_parsed.misfit'), containers)} AS _again")
+    parsed = parsed.selectExpr("*", f"{holds_one_object('_parsed', text)} AND _again.misfit IS NULL AS is_record")
+
+    def read(field: T.StructField) -> Sql:
+        value, usable = f"get(_parsed.parts, 1).{field.name}", "is_record"
         if isinstance(field.dataType, T.MapType):
             value = last_per_key(value)
-        if field.name in nested:
-            value = F.when(fits(F.col("_suspect")[field.name], field.dataType), value)
-        return value
-
-    return frame.withColumns({field.name: read(field) for field in schema}).drop("_parsed", "_suspect")
+        if field.name in NESTED_FIELDS:
+            usable += f" AND {fits(f'get(_again.parts, 1).{field.name}', field.dataType)}"
+        return f"IF({usable}, {value}, NULL) AS {field.name}"
 
+    return parsed.selectExpr("* EXCEPT (_parsed, _again)", *map(read, schema))
 
-def decode_records(frame: DataFrame, text: Column, fields: Iterable[str] = RAW_FIELDS) -> DataFrame:
-    """Add ``is_record`` (the text is one JSON object) and the raw ``fields``, which are null if it is not.
 
-    No row is dropped. Ask only for the fields you need: the parser skips the others.
-    """
-    frame = with_column_once(frame, "is_record", is_json_object(text))
-    schema = struct_of(**{name: RAW_FIELDS[name] for name in fields})
-    return with_json_fields(frame, F.when(F.col("is_record"), text), schema)
+def decode_records(frame: DataFrame, text: str, fields: Iterable[str] = RAW_FIELDS) -> DataFrame:
+    """``decode_objects`` for raw records. Ask only for the fields you need: the parser skips the others."""
+    return decode_objects(frame, text, struct_of(**{name: RAW_FIELDS[name] for name in fields}))

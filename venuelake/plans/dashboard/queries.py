@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.plans.dashboard import hours, maps, network, pricing, services
+from venuelake.plans.lake.snapshot import CLUBS_AND_SERVICES
 from venuelake.sources.tables import read_silver, read_table
 
 
 def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page: total clubs, cities, activities, facilities and features."""
-    return network.overview(read_silver(spark, data_dir))
+    return network.overview(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
 
 
 def dashboard_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,17 +19,17 @@ def dashboard_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_plans_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plans and pricing page: plans, clubs with each price tier and clubs without plans."""
-    return pricing.plans_and_pricing(read_silver(spark, data_dir))
+    return pricing.plans_and_pricing(read_silver(spark, data_dir, "clubs", "club_plans"))
 
 
 def dashboard_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services page: average services per club, and schedule coverage."""
-    return network.service_averages(read_silver(spark, data_dir))
+    return network.service_averages(read_silver(spark, data_dir, *CLUBS_AND_SERVICES, "schedules"))
 
 
 def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Club counts for every combination of the city, franchise and plan filters."""
-    return network.filter_totals(read_silver(spark, data_dir))
+    return network.filter_totals(read_silver(spark, data_dir, "clubs", "club_plans"))
 
 
 def city_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def club_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each membership plan is offered, by clubs and cities."""
-    return pricing.plan_distribution(read_silver(spark, data_dir))
+    return pricing.plan_distribution(read_silver(spark, data_dir, "clubs", "club_plans"))
 
 
 def price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,27 +64,27 @@ def promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clubs offer each activity, facility and feature, with share and rank."""
-    return services.distribution(read_silver(spark, data_dir))
+    return services.distribution(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
 
 
 def service_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each city's clubs that offers each service."""
-    return services.coverage_by_city(read_silver(spark, data_dir))
+    return services.coverage_by_city(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
 
 
 def service_gaps_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services that are common in the network but that no club of a city offers."""
-    return services.gaps_by_city(read_silver(spark, data_dir))
+    return services.gaps_by_city(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
 
 
 def service_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, confidence and lift of every two services that are offered together."""
-    return services.affinity(read_silver(spark, data_dir))
+    return services.affinity(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
 
 
 def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bundles of three to five services that many clubs offer together."""
-    return services.bundles(read_silver(spark, data_dir))
+    return services.bundles(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
 
 
 def weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_clubs_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clubs are open in each city at each full hour of the week."""
-    return hours.open_clubs_by_hour(read_silver(spark, data_dir))
+    return hours.open_clubs_by_hour(read_silver(spark, data_dir, "clubs", "schedules"))
 
 
 def free_text_hours(spark: SparkSession, data_dir: str) -> DataFrame:

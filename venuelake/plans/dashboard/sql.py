@@ -1,6 +1,6 @@
 """The results of ``queries`` in DuckDB SQL, written for clarity: pairs and minutes are simply listed."""
 
-from venuelake.functions.sql import VALID_POSITION, distance_km
+from venuelake.functions.duckdb_sql import VALID_POSITION, distance_km
 from venuelake.plans.lake.sql import SERVICES, tiers
 
 _CLUBS = """clubs AS (SELECT DISTINCT location_id FROM silver_clubs WHERE location_id IS NOT NULL),

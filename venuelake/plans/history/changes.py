@@ -1,46 +1,44 @@
 """How each club changes between its daily snapshots. A club's window holds one row per day."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from venuelake.plans.lake.silver import daily_records
+from venuelake.functions.expressions import Sql, array_of, columns, literal, named, row_of
+from venuelake.plans.lake.silver import PRICE_COLUMNS, daily_records
 from venuelake.schemas import PRICE_TIERS, SERVICE_KINDS
 
 DAY = "ingest_date"
 
-
-def _by_club() -> WindowSpec:
-    return Window.partitionBy("location_id").orderBy(DAY)
+CLUB_DAYS = f"OVER (PARTITION BY location_id ORDER BY {DAY})"
+EARLIER_DAYS = f"OVER (PARTITION BY location_id ORDER BY {DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
 
 def price_changes(records: DataFrame) -> DataFrame:
     """Every readable price that differs from the club's last readable price of that tier."""
-    earlier = _by_club().rowsBetween(Window.unboundedPreceding, -1)
-
-    def step(tier: str) -> Column:
-        price = F.col(f"price_{tier}")
-        return F.struct(
-            F.lit(tier).alias("tier"),
-            DAY,
-            F.max(F.when(price.isNotNull(), F.col(DAY))).over(earlier).alias("previous_date"),
-            F.last(price, ignorenulls=True).over(earlier).alias("old_price"),
-            price.alias("new_price"),
+
+    def step(tier: str) -> Sql:
+        return row_of(
+            tier=literal(tier),
+            ingest_date=DAY,
+            previous_date=f"max(IF(price_{tier} IS NULL, NULL, {DAY})) {EARLIER_DAYS}",
+            old_price=f"last(price_{tier}) IGNORE NULLS {EARLIER_DAYS}",
+            new_price=f"price_{tier}",
         )
 
-    steps = daily_records(records).select("location_id", F.array(*map(step, PRICE_TIERS)).alias("steps"))
-    changed = steps.select("location_id", F.inline("steps")).where(F.col("new_price") != F.col("old_price"))
-    return changed.withColumn("change_ratio", F.try_divide("new_price", "old_price"))
+    steps = daily_records(records, PRICE_COLUMNS).select("location_id", *named(steps=array_of(map(step, PRICE_TIERS))))
+    changed = steps.selectExpr("location_id", "inline(steps)").where("new_price != old_price")
+    return changed.selectExpr("*", "try_divide(new_price, old_price) AS change_ratio")
 
 
 def promotion_runs(records: DataFrame) -> DataFrame:
     """Each unbroken stretch of a club's snapshots with one promotion. Days without a snapshot break nothing."""
-    continues = F.col("promotion_id").eqNullSafe(F.lag("promotion_id").over(_by_club()))
-    marked = daily_records(records).withColumns(
-        {"start": F.when(~continues, F.col(DAY)), "is_last": F.lead(DAY).over(_by_club()).isNull()}
+    marked = daily_records(records, ["promotion_id"]).selectExpr(
+        "*",
+        f"IF(promotion_id <=> lag(promotion_id) {CLUB_DAYS}, NULL, {DAY}) AS starts_on",
+        f"lead({DAY}) {CLUB_DAYS} IS NULL AS is_last",
     )
-    runs = marked.withColumn("first_date", F.max("start").over(_by_club())).where(F.isnotnull("promotion_id"))
+    runs = marked.selectExpr("*", f"max(starts_on) {CLUB_DAYS} AS first_date").where("promotion_id IS NOT NULL")
     return runs.groupBy("location_id", "promotion_id", "first_date").agg(
-        F.max(DAY).alias("last_date"), F.count("*").alias("days_seen"), F.bool_or("is_last").alias("ongoing")
+        *named(last_date=f"max({DAY})", days_seen="count(*)", ongoing="bool_or(is_last)")
     )
 
 
@@ -49,19 +47,20 @@ def service_changes(records: DataFrame) -> DataFrame:
 
     Only the lists of ids are read and shuffled, and only their differences are exploded.
     """
-    ids = {kind: F.coalesce(F.col(f"{field}.id"), F.array()) for kind, field in SERVICE_KINDS.items()}
-    previous = {f"previous_{kind}": F.lag(kind).over(_by_club()) for kind in SERVICE_KINDS}
-    snapshots = daily_records(records.withColumns(ids))
-    compared = snapshots.withColumns({"previous_date": F.lag(DAY).over(_by_club()), **previous})
-    differences = [
-        F.struct(F.lit(kind).alias("service_kind"), F.array_except(*lists).alias("ids"), F.lit(change).alias("change_kind"))
-        for kind in SERVICE_KINDS
-        for change, lists in (("added", (kind, f"previous_{kind}")), ("removed", (f"previous_{kind}", kind)))
-    ]
-    listed = compared.select(DAY, "location_id", "previous_date", F.inline(F.array(*differences)))
-    service = F.explode("ids").alias("service_id")
-    changes = listed.select(DAY, "location_id", "service_kind", service, "change_kind", "previous_date")
-    return changes.where(F.isnotnull("service_id"))
+    ids = {kind: f"coalesce({field}.id, array())" for kind, field in SERVICE_KINDS.items()}
+    compared = daily_records(records.withColumns(columns(**ids)), list(ids)).selectExpr(
+        "*", f"lag({DAY}) {CLUB_DAYS} AS previous_date", *(f"lag({kind}) {CLUB_DAYS} AS old_{kind}" for kind in ids)
+    )
+    differences = array_of(
+        row_of(service_kind=literal(kind), change_kind=literal(change), ids=f"array_except({having}, {lacking})")
+        for kind in ids
+        for change, having, lacking in (("added", kind, f"old_{kind}"), ("removed", f"old_{kind}", kind))
+    )
+    changed = compared.where(" OR ".join(f"{kind} != old_{kind}" for kind in ids))
+    changes = changed.selectExpr("*", f"inline({differences})").selectExpr(
+        DAY, "location_id", "service_kind", "explode(ids) AS service_id", "change_kind", "previous_date"
+    )
+    return changes.where("service_id IS NOT NULL")
 
 
 def snapshots_as_of(records: DataFrame) -> DataFrame:
@@ -69,15 +68,14 @@ def snapshots_as_of(records: DataFrame) -> DataFrame:
 
     A snapshot is repeated for the table's days until the club's next one, which needs no range join.
     """
-    known = F.struct("record_id", "scraped_at", "city_state", "price_black")
-    snapshots = daily_records(records).select(
+    shown = ["record_id", "scraped_at", "city_state", "price_black"]
+    snapshots = daily_records(records, shown).selectExpr(
         "location_id",
         DAY,
-        F.max_by(known, F.struct("scraped_at", "record_id")).over(_by_club()).alias("known"),
-        F.lead(DAY).over(_by_club()).alias("until"),
-    )
-    snapshots = snapshots.withColumn("days", records.agg(F.collect_set(DAY)).scalar())
-    served = F.filter("days", lambda day: (day >= F.col(DAY)) & (F.isnull("until") | (day < F.col("until"))))
-    return snapshots.withColumn("as_of_date", F.explode(served)).select(
-        "as_of_date", "location_id", "known.*", F.datediff("as_of_date", DAY).alias("days_unseen")
+        f"max_by(struct({', '.join(shown)}), (scraped_at, record_id)) {CLUB_DAYS} AS known",
+        f"lead({DAY}) {CLUB_DAYS} AS replaced_on",
     )
+    snapshots = snapshots.withColumn("dates", records.selectExpr(f"sort_array(collect_set({DAY}))").scalar())
+    start, stop = f"array_position(dates, {DAY})", "coalesce(array_position(dates, replaced_on), size(dates) + 1)"
+    served = snapshots.selectExpr("*", f"explode(slice(dates, int({start}), int({stop} - {start}))) AS as_of_date")
+    return served.selectExpr("as_of_date", "location_id", "known.*", f"datediff(as_of_date, {DAY}) AS days_unseen")

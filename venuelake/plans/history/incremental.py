@@ -4,16 +4,16 @@ Each step publishes its data together with the list of days that are done. A sto
 readable tables and goes on where it was, and a day given twice changes nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from venuelake.functions.dates import local_date
-from venuelake.operators.days import list_days, split_by_day
+from venuelake.functions.expressions import columns, named
+from venuelake.operators.days import list_days, only_days, staged_by_day
 from venuelake.operators.joins import newer_rows, union_all
 from venuelake.operators.ranking import latest_per_key
-from venuelake.plans.lake.silver import daily_records, latest_records, typed, typed_records
+from venuelake.plans.lake.silver import daily_records, latest_records, rejection_reason, typed_records
 from venuelake.schemas import SERVICE_KINDS, SILVER
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
@@ -22,13 +22,17 @@ from venuelake.sources.workspace import materialize
 
 DAY = "ingest_date"
 
-CLUB_COLUMNS = SILVER["clubs"].names
+# What is stored of a club: its Silver columns and the record that they came from.
+STORED_COLUMNS = [*SILVER["clubs"].names, "record_id"]
 
 # Which of two rows of a club is the newer one.
 VERSION = ["scraped_at", "record_id"]
 
 # Rows of the starting snapshot carry the greatest record id, so only a strictly later instant replaces them.
-SNAPSHOT_RECORD_ID = 2**63 - 1
+SNAPSHOT_RECORD_ID = str(2**63 - 1)
+
+# Of the snapshot's rows that share an id, the greatest by these columns is kept.
+SNAPSHOT_ORDER = ["scraped_at", "club_name", "city_state", "sales_available", "price_black"]
 
 BY_CLUB = KeyedTables(["location_id"])
 
@@ -36,20 +40,21 @@ BY_CLUB = KeyedTables(["location_id"])
 def _merge_days(
     release: Release,
     records: DataFrame,
-    reason: Column,
+    required: Sequence[str],
     prepare: Callable[[DataFrame], DataFrame],
     merge: Callable[[Release, DataFrame], Release],
 ) -> Release:
-    """Quarantine the records with a ``reason``, ``prepare`` all new days in one pass, and ``merge`` each."""
+    """``prepare`` all new days in one pass and ``merge`` each. Records that lack a ``required`` value are set aside."""
     days = [day for day in list_days(records, DAY) if str(day) not in release.notes.get("days", [])]
     if not days:
         return release
-    records = records.where(F.col(DAY).isin(days))
-    rejected = records.withColumn("reason", reason).where(F.isnotnull("reason"))
+    records = only_days(records, DAY, days)
+    rejected = records.withColumns(columns(reason=rejection_reason(*required))).where("reason IS NOT NULL")
     release = release.replace_days({"quarantine": rejected}, DAY, days)
-    with split_by_day(prepare(records), DAY, days) as arrivals:
-        for day, rows in arrivals.items():
-            release = merge(release, rows).publish(days=[*release.notes.get("days", []), str(day)])
+    with staged_by_day(prepare(records), DAY) as arrivals:
+        for day in days:
+            draft = merge(release, only_days(arrivals, DAY, [day]))
+            release = draft.publish(days=[*release.notes.get("days", []), str(day)])
     return release
 
 
@@ -62,28 +67,24 @@ def upsert_clubs(snapshot: DataFrame, records: DataFrame, root: str) -> DataFram
     """
     release = Release.current(records.sparkSession, root)
     if not release.number:
-        decisive = ["scraped_at", "club_name", "city_state", "sales_available", "price_black"]
-        order = [*decisive, *(column for column in CLUB_COLUMNS[1:] if column not in decisive)]
-        start = latest_per_key(snapshot.where(F.isnotnull("location_id")), ["location_id"], order)
-        start = start.withColumns({"record_id": F.lit(SNAPSHOT_RECORD_ID), "outcome": F.lit("kept")})
+        order = list(dict.fromkeys([*SNAPSHOT_ORDER, *snapshot.columns]))
+        start = latest_per_key(snapshot.where("location_id IS NOT NULL"), ["location_id"], order)
+        start = start.selectExpr("*", f"{SNAPSHOT_RECORD_ID} AS record_id", "'kept' AS outcome")
         release = release.replace({"clubs": start}).publish()
 
     def merge(current: Release, arrivals: DataFrame) -> Release:
-        stored, incoming = (
-            rows.select("location_id", F.struct(*VERSION), F.struct(*CLUB_COLUMNS, "record_id", "outcome"))
-            for rows in (current.read("clubs"), arrivals.withColumn("outcome", F.lit("inserted")))
-        )
-        both = stored.toDF("id", "old_version", "old").join(incoming.toDF("id", "new_version", "new"), "id", "full")
-        outcome = F.when(F.col("old.outcome") != "inserted", "updated").otherwise("inserted")
-        replaces = F.isnull("old") | (F.col("new_version") > F.col("old_version"))
-        row = F.when(replaces, F.col("new").withField("outcome", outcome)).otherwise(F.col("old"))
-        return current.replace({"clubs": both.select(F.inline(F.array(row)))})
+        row = f"struct({', '.join(STORED_COLUMNS)})"
+        stored = current.read("clubs").selectExpr("location_id", f"{row} AS old", "outcome")
+        both = stored.join(arrivals.selectExpr("location_id", f"{row} AS new"), "location_id", "full")
+        is_newer = "new IS NOT NULL AND (new.scraped_at, new.record_id) > (old.scraped_at, old.record_id)"
+        outcome = f"IF({is_newer} AND outcome = 'kept', 'updated', coalesce(outcome, 'inserted'))"
+        merged = both.selectExpr(f"inline(array(IF(old IS NULL OR {is_newer}, new, old)))", f"{outcome} AS outcome")
+        return current.replace({"clubs": merged})
 
     def prepare(new: DataFrame) -> DataFrame:
-        return daily_records(new).select(*CLUB_COLUMNS, "record_id", DAY)
+        return daily_records(new, STORED_COLUMNS)
 
-    reason = F.when(typed("location_id").isNull(), "unusable_location_id")
-    return _merge_days(release, records, reason, prepare, merge).read("clubs")
+    return _merge_days(release, records, ["location_id"], prepare, merge).read("clubs")
 
 
 def restate_days(records: DataFrame, root: str) -> DataFrame:
@@ -92,33 +93,34 @@ def restate_days(records: DataFrame, root: str) -> DataFrame:
     An ingest day rewrites only the scrape dates that it brings records for. At equal instants the earlier
     ingest day stays, so a later replay changes nothing. ``first_ingested`` is when the date first knew the club.
     """
+    club_day = ["location_id", "scrape_date"]
 
     def prepare(new: DataFrame) -> DataFrame:
-        dated = typed_records(new).withColumn("scrape_date", local_date(F.col("scraped_at")))
-        latest = latest_per_key(dated.where(F.isnotnull("scraped_at")), ["location_id", "scrape_date", DAY], VERSION)
-        return latest.select(*CLUB_COLUMNS, "record_id", F.col(DAY).alias("first_ingested"), "scrape_date", DAY)
+        timed = typed_records(new, [*STORED_COLUMNS, DAY]).where("scraped_at IS NOT NULL")
+        return timed.selectExpr("*", f"{DAY} AS first_ingested", f"{local_date('scraped_at')} AS scrape_date")
 
     def merge(current: Release, arrivals: DataFrame) -> Release:
-        touched, club_day = list_days(arrivals, "scrape_date"), ["location_id", "scrape_date"]
+        touched = list_days(arrivals, "scrape_date")
         both = arrivals.unionByName(current.read_days("clubs", "scrape_date", touched))
-        both = both.withColumn("first_ingested", F.min("first_ingested").over(Window.partitionBy(*club_day)))
-        merged = latest_per_key(both, club_day, ["scraped_at", -F.unix_date(DAY), "record_id"])
-        return current.replace_days({"clubs": merged}, "scrape_date", touched)
+        winner = f"max_by(struct({', '.join(STORED_COLUMNS)}, {DAY}), (scraped_at, -unix_date({DAY}), record_id))"
+        merged = both.groupBy(*club_day).agg(*named(winner=winner, first_ingested="min(first_ingested)"))
+        filed = merged.select("winner.*", "first_ingested", "scrape_date")
+        return current.replace_days({"clubs": filed}, "scrape_date", touched)
 
-    reason = F.when(typed("location_id").isNull(), "unusable_location_id")
-    reason = reason.when(typed("scraped_at").isNull(), "unusable_scraped_at")
     release = Release.current(records.sparkSession, root).declare(clubs=prepare(records).drop("scrape_date").schema)
-    return _merge_days(release, records, reason, prepare, merge).read_days("clubs", "scrape_date")
+    release = _merge_days(release, records, ["location_id", "scraped_at"], prepare, merge)
+    return release.read_days("clubs", "scrape_date")
 
 
 def restatement_summary(filed: DataFrame) -> DataFrame:
     """For each scrape date: its clubs, those that late records added or replaced, and when it settled."""
-    first_was_late = F.col("first_ingested") > F.col("scrape_date")
     return filed.groupBy("scrape_date").agg(
-        F.count("*").alias("clubs"),
-        F.count_if(first_was_late).alias("added_clubs"),
-        F.count_if(~first_was_late & (F.col(DAY) > F.col("scrape_date"))).alias("replaced_clubs"),
-        F.max(DAY).alias("settled_on"),
+        *named(
+            clubs="count(*)",
+            added_clubs="count_if(first_ingested > scrape_date)",
+            replaced_clubs=f"count_if(first_ingested <= scrape_date AND {DAY} > scrape_date)",
+            settled_on=f"max({DAY})",
+        )
     )
 
 
@@ -127,8 +129,8 @@ def open_bridges(silver: Datasets, root: str) -> Release:
     release = Release.current(silver["clubs"].sparkSession, root)
     if release.number:
         return release
-    identified = silver["clubs"].where(F.isnotnull("location_id")).groupBy("location_id")
-    versions = identified.agg(F.max("scraped_at").alias("scraped_at"), F.lit(SNAPSHOT_RECORD_ID).alias("record_id"))
+    identified = silver["clubs"].where("location_id IS NOT NULL").groupBy("location_id")
+    versions = identified.agg(*named(scraped_at="max(scraped_at)", record_id=SNAPSHOT_RECORD_ID))
     bridges = {
         f"bridge_club_{kind}": silver[dataset].select("location_id", f"{kind}_id").dropna().distinct()
         for kind, dataset in SERVICE_KINDS.items()
@@ -138,12 +140,14 @@ def open_bridges(silver: Datasets, root: str) -> Release:
 
 def sync_bridges(release: Release, records: DataFrame) -> Release:
     """Replace, in all three bridges at once, the services of each club that has a newer record."""
-    ids = {kind: F.array_distinct(F.array_compact(f"{field}.id")) for kind, field in SERVICE_KINDS.items()}
-    latest = latest_records(records.withColumns(ids)).select("location_id", *VERSION, *ids)
+    ids = {f"{kind}_ids": f"{field}.id" for kind, field in SERVICE_KINDS.items()}
+    latest = latest_records(records.withColumns(columns(**ids)), list(ids))
     refreshed = materialize(newer_rows(latest, BY_CLUB.read(release, "versions"), "location_id", VERSION))
-    bridges = {f"bridge_club_{kind}": refreshed.select("location_id", F.explode(kind).alias(f"{kind}_id")) for kind in ids}
-    versions = refreshed.select("location_id", *VERSION)
-    return BY_CLUB.upsert(release, refreshed, bridges | {"versions": versions}).publish()
+    tables = {"versions": refreshed.select("location_id", *VERSION)}
+    for kind in SERVICE_KINDS:
+        listed = refreshed.selectExpr("location_id", f"explode(array_distinct({kind}_ids)) AS {kind}_id")
+        tables[f"bridge_club_{kind}"] = listed.dropna()
+    return BY_CLUB.upsert(release, refreshed, tables).publish()
 
 
 def bridge_rows(release: Release) -> DataFrame:
@@ -151,7 +155,7 @@ def bridge_rows(release: Release) -> DataFrame:
 
     def of_kind(kind: str) -> DataFrame:
         rows = BY_CLUB.read(release, f"bridge_club_{kind}")
-        return rows.select("location_id", F.lit(kind).alias("service_kind"), F.col(f"{kind}_id").alias("service_id"))
+        return rows.selectExpr("location_id", f"'{kind}' AS service_kind", f"{kind}_id AS service_id")
 
     return union_all(map(of_kind, SERVICE_KINDS))
 
@@ -159,6 +163,6 @@ def bridge_rows(release: Release) -> DataFrame:
 def bridge_changes(before: Release, after: Release) -> DataFrame:
     """Every bridge row of either release, as ``inserted``, ``deleted`` or ``kept``."""
     old, new = bridge_rows(before), bridge_rows(after)
-    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    outcome = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "kept").otherwise("deleted")
-    return both.groupBy(*old.columns).agg(outcome.alias("outcome"))
+    both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
+    outcome = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'kept' ELSE 'deleted' END"
+    return both.groupBy(*old.columns).agg(*named(outcome=outcome))

@@ -1,6 +1,6 @@
 """The results of ``queries`` in DuckDB SQL. Incremental loads are stated as one full rebuild."""
 
-from venuelake.functions.sql import local_date
+from venuelake.functions.duckdb_sql import local_date
 from venuelake.plans.dashboard.sql import GEOGRAPHY_FIGURES
 from venuelake.plans.lake.sql import DAILY, LATEST, SERVICES, TYPED, tiers
 

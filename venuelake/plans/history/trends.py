@@ -4,59 +4,60 @@ Records are reduced to one per club and day first. A club's window then holds on
 without a partition one row per day or per day and tier, however large the network is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.functions.expressions import array_of, columns, literal, named, row_of
 from venuelake.operators.days import calendar, trailing_days
+from venuelake.operators.joins import union_all
 from venuelake.plans.dashboard.network import geography
-from venuelake.plans.lake.silver import daily_records, typed
+from venuelake.plans.lake.silver import PRICE_COLUMNS, daily_records, typed
 from venuelake.schemas import PRICE_TIERS
 
 DAY = "ingest_date"
 
+CLUB_DAYS = f"OVER (PARTITION BY location_id ORDER BY {DAY})"
+
 
 def kpi_trend(records: DataFrame) -> DataFrame:
     """The geography figures of every day with clubs, and the mean club count of the last seven days."""
-    days = geography(daily_records(records), [DAY])
-    return days.withColumn("avg_clubs_7d", F.avg("total_clubs").over(trailing_days(DAY, 7)))
+    days = geography(daily_records(records, ["city_state", "sales_available"]), [DAY])
+    return days.selectExpr("*", f"avg(total_clubs) OVER {trailing_days(DAY, 7)} AS avg_clubs_7d")
 
 
 def network_churn(records: DataFrame) -> DataFrame:
     """Each day's listed, new and returned clubs, and those missing since the day before or gone for good."""
-    by_club = Window.partitionBy("location_id").orderBy(DAY)
-    listed = records.select(DAY, typed("location_id")).distinct().join(F.broadcast(calendar(records, DAY)), DAY)
-    listed = listed.withColumns({"before": F.lag(DAY).over(by_club), "after": F.lead(DAY).over(by_club)})
-
-    def clubs(condition: Column) -> Column:
-        return F.count_if(F.isnotnull("location_id") & condition)
-
-    days = listed.groupBy(DAY).agg(
-        F.count("location_id").alias("clubs"),
-        clubs(F.isnull("before")).alias("new_clubs"),
-        clubs(F.col("before") < F.col("previous_day")).alias("returned_clubs"),
-        clubs(~F.col("after").eqNullSafe(F.col("next_day"))).alias("missing_clubs"),
-        clubs(F.isnull("after")).alias("gone_clubs"),
-    )
+    listed = records.selectExpr(DAY, typed("location_id")).distinct()
+    listed = listed.selectExpr("*", f"lag({DAY}) {CLUB_DAYS} AS seen_before", f"lead({DAY}) {CLUB_DAYS} AS seen_next")
+    kinds = {
+        "clubs": "true",
+        "new_clubs": "seen_before IS NULL",
+        "returned_clubs": "seen_before < previous_day",
+        "missing_clubs": "NOT seen_next <=> next_day",
+        "gone_clubs": "seen_next IS NULL",
+    }
+    counts = {name: f"count_if(location_id IS NOT NULL AND {condition})" for name, condition in kinds.items()}
+    days = listed.join(F.broadcast(calendar(records, DAY)), DAY).groupBy(DAY).agg(*named(**counts))
     # A club that leaves after one day is missed on the next.
-    return days.withColumns({c: F.lag(c, 1, 0).over(Window.orderBy(DAY)) for c in ("missing_clubs", "gone_clubs")})
+    shifted = {name: f"lag({name}, 1, 0) OVER (ORDER BY {DAY})" for name in ("missing_clubs", "gone_clubs")}
+    return days.withColumns(columns(**shifted))
 
 
 def price_index(records: DataFrame) -> DataFrame:
     """A chained Jevons index per tier, from the clubs priced on both a day and the day before. It starts at 100."""
-    by_club, days = Window.partitionBy("location_id").orderBy(DAY), calendar(records, DAY)
-    follows = F.lag(DAY).over(by_club) == F.col("previous_day")
+    days = calendar(records, DAY)
     # The logarithm of a price that is not above zero is null.
-    logs = {tier: F.log(f"price_{tier}") for tier in PRICE_TIERS}
-    steps = daily_records(records).join(F.broadcast(days), DAY).select(
-        DAY, *(F.when(follows, log - F.lag(log).over(by_club)).alias(tier) for tier, log in logs.items())
-    )
-    tiers = [
-        F.struct(F.lit(tier).alias("tier"), F.count(tier).alias("clubs"), F.coalesce(F.avg(tier), F.lit(0.0)).alias("step"))
+    log_ratios = (f"ln(price_{tier}) - ln(lag(price_{tier}) {CLUB_DAYS}) AS {tier}" for tier in PRICE_TIERS)
+    steps = daily_records(records, PRICE_COLUMNS).selectExpr(DAY, f"lag({DAY}) {CLUB_DAYS} AS previous_day", *log_ratios)
+    matched = steps.join(F.broadcast(days), [DAY, "previous_day"], "left_semi")
+
+    tiers = array_of(
+        row_of(tier=literal(tier), matched_clubs=f"count({tier})", log_factor=f"coalesce(avg({tier}), 0)")
         for tier in PRICE_TIERS
-    ]
-    every_day = steps.unionByName(days.select(DAY), allowMissingColumns=True)
-    links = every_day.groupBy(DAY).agg(F.array(*tiers).alias("tiers")).select(DAY, F.inline("tiers"))
-    index = 100 * F.exp(F.sum("step").over(Window.partitionBy("tier").orderBy(DAY)))
-    return links.select(
-        DAY, "tier", F.col("clubs").alias("matched_clubs"), F.exp("step").alias("daily_factor"), index.alias("index_value")
+    )
+    every_day = union_all([matched, days]).groupBy(DAY).agg(*named(tiers=tiers))
+    return every_day.selectExpr(DAY, "inline(tiers)").selectExpr(
+        "* EXCEPT (log_factor)",
+        "exp(log_factor) AS daily_factor",
+        f"100 * exp(sum(log_factor) OVER (PARTITION BY tier ORDER BY {DAY})) AS index_value",
     )

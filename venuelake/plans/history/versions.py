@@ -1,15 +1,13 @@
 """The versioned club dimension: one row for each period in which a club's tracked values stay the same."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from venuelake.operators.days import list_days
-from venuelake.plans.lake.silver import daily_records
-from venuelake.schemas import PRICE_TIERS
+from venuelake.operators.days import list_days, only_days
+from venuelake.plans.lake.silver import PRICE_COLUMNS, daily_records
 from venuelake.sources.releases import Release
 from venuelake.sources.workspace import scratch_folder, store
 
-TRACKED = ["club_name", "city_state", "sales_available", "promotion_id", *(f"price_{t}" for t in PRICE_TIERS)]
+TRACKED = ["club_name", "city_state", "sales_available", "promotion_id", *PRICE_COLUMNS]
 
 
 def club_versions(records: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
@@ -17,15 +15,19 @@ def club_versions(records: DataFrame, open_versions: DataFrame | None = None) ->
 
     ``valid_to`` is the day on which the next version starts, and null for an open version.
     """
-    first_number = F.lit(1).alias("version_number")
-    states = daily_records(records).select("location_id", first_number, F.col("ingest_date").alias("valid_from"), *TRACKED)
+    states = daily_records(records, TRACKED)
+    states = states.selectExpr("location_id", "1 AS version_number", "ingest_date AS valid_from", *TRACKED)
     if open_versions is not None:
-        states = states.unionByName(open_versions.select(*states.columns))
-    in_order, values = Window.partitionBy("location_id").orderBy("valid_from"), F.struct(*TRACKED)
-    starts = states.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(in_order))).where("changed")
-    number = F.first("version_number").over(in_order) + F.row_number().over(in_order) - 1
-    valid_to = F.lead("valid_from").over(in_order).alias("valid_to")
-    return starts.select("location_id", number.alias("version_number"), "valid_from", valid_to, *TRACKED)
+        states = states.unionByName(open_versions.drop("valid_to"))
+    in_order, values = "OVER (PARTITION BY location_id ORDER BY valid_from)", f"struct({', '.join(TRACKED)})"
+    starts = states.selectExpr("*", f"{values} <=> lag({values}) {in_order} AS unchanged").where("NOT unchanged")
+    return starts.selectExpr(
+        "location_id",
+        f"first(version_number) {in_order} + row_number() {in_order} - 1 AS version_number",
+        "valid_from",
+        f"lead(valid_from) {in_order} AS valid_to",
+        *TRACKED,
+    )
 
 
 def load_history(records: DataFrame, root: str) -> DataFrame:
@@ -41,10 +43,10 @@ def load_history(records: DataFrame, root: str) -> DataFrame:
     if loaded and new_days and str(new_days[0]) < loaded[-1]:
         raise ValueError(f"{new_days[0]} lies before the loaded {loaded[-1]}; rebuild the history in a new folder")
     if new_days or not release.number:
-        arrivals = records.where(F.col("ingest_date").isin(new_days))
+        arrivals = only_days(records, "ingest_date", new_days)
         with scratch_folder(spark) as scratch:
             versions = store(club_versions(arrivals, release.read("open") if release.number else None), scratch)
-            draft = release.replace({"open": versions.where(F.isnull("valid_to"))})
-            draft = draft.replace_part({"closed": versions.where(F.isnotnull("valid_to"))}, str(release.number))
+            draft = release.replace({"open": versions.where("valid_to IS NULL")})
+            draft = draft.replace_part({"closed": versions.where("valid_to IS NOT NULL")}, str(release.number))
         release = draft.publish(days=[*loaded, *map(str, new_days)])
     return release.read("closed").unionByName(release.read("open"))

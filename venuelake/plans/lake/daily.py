@@ -1,24 +1,23 @@
 """The daily run: fetched pages to tested and published Gold, one run date after another."""
 
-import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from venuelake.concurrency import in_parallel, staggered
 from venuelake.functions.dates import day_folder, local_date
-from venuelake.functions.scalars import total
-from venuelake.operators.days import list_days, split_by_day
+from venuelake.functions.expressions import literal
+from venuelake.operators.days import list_days, only_days, staged_by_day
 from venuelake.operators.joins import row_count
-from venuelake.operators.ranking import latest_per_key
 from venuelake.plans.lake import gold
 from venuelake.plans.lake.pages import page_records, record_messages, unreadable_pages
+from venuelake.plans.lake.run_log import DayLog, Figures, run_summary
 from venuelake.plans.lake.silver_job import build_silver
 from venuelake.plans.lake.warehouse import load_day
-from venuelake.session import in_parallel
 from venuelake.sources.bronze import read_lines
 from venuelake.sources.catalog import ensure_schema, qualified
 from venuelake.sources.files import Folder
@@ -27,40 +26,38 @@ from venuelake.sources.releases import Release
 from venuelake.sources.topic import FolderTopic
 from venuelake.streaming.drain import drain_to_bronze
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 ATTEMPTS = 2
 
-FIGURES = ("pages", "records", "clubs", "cities", "schedule_rows", "failed_tests")
-
-RUN_LOG = "run_date date, entry int, stage string, outcome string, error string, figures map<string, bigint>"
-
-Figures = dict[str, int]
-
 
 @dataclass
 class DayRun:
-    """One run date on its way through the lake; ``figures`` holds what its stages have counted so far."""
+    """One run date on its way through the lake."""
 
     spark: SparkSession
     lake: Folder
     schema: str
     run_date: date
     pages: DataFrame
-    figures: Figures
+    log: DayLog
+    failed: bool = False
 
 
 def publish_records(run: DayRun) -> Figures:
+    """Publish the records of the date's pages to its topic folder, and report the unreadable pages."""
     outputs = {"topic": record_messages(page_records(run.pages)), "quarantine/pages": unreadable_pages(run.pages)}
 
     def land(name: str) -> None:
-        land_batch(outputs[name].withColumn("day", F.lit(run.run_date)), "day", run.lake.path(name), "pages")
+        dated = outputs[name].selectExpr("*", f"{literal(run.run_date)} AS day")
+        land_batch(dated, "day", run.lake.path(name), "pages")
 
     in_parallel(run.spark, land, outputs)
     return {"pages": run.pages.count()}
 
 
 def drain_topic(run: DayRun) -> Figures:
+    """Drain the date's messages into Bronze."""
     day, bronze = day_folder(run.run_date), run.lake.path("bronze")
     if run.lake.exists(f"topic/{day}/batch=pages"):
         # One batch keeps the order of pages, which decides between records of the same instant.
@@ -71,119 +68,101 @@ def drain_topic(run: DayRun) -> Figures:
 
 
 def write_silver(run: DayRun) -> Figures:
+    """Build, check and publish the date's Silver datasets."""
     build_silver(run.spark, run.lake.path("bronze"), run.lake.path("silver"), [run.run_date])
     return {}
 
 
 def load_tables(run: DayRun) -> Figures:
+    """Replace the warehouse tables with the date's Silver datasets."""
     ensure_schema(run.spark, run.schema, run.lake.path("warehouse"))
     load_day(run.spark, run.run_date, run.lake.path("silver"), run.schema)
     return {}
 
 
 def build_staging(run: DayRun) -> Figures:
+    """Create or replace the staging views."""
     gold.create_staging_views(run.spark, run.schema)
     return {}
 
 
 def build_gold(run: DayRun) -> Figures:
+    """Create or replace the Gold views, and count their clubs, cities and schedule rows."""
     gold.create_gold_views(run.spark, run.schema)
     clubs, hours = (run.spark.table(qualified(run.schema, name)) for name in ("dim_club", "fact_schedule"))
-    counted = clubs.agg(F.count("*").alias("clubs"), F.count_distinct("city_state").alias("cities"))
+    counted = clubs.selectExpr("count(*) AS clubs", "count(DISTINCT city_state) AS cities")
     return counted.withColumn("schedule_rows", row_count(hours)).first().asDict()
 
 
 def check_gold(run: DayRun) -> Figures:
+    """Run the Gold tests and store their report. Failed tests are a finding, not an error to retry."""
     report_root = run.lake.path(f"test_reports/{run.run_date}")
     report = gold.check_gold(gold.read_gold_views(run.spark, run.schema), report_root)
-    return {"failed_tests": report.where(~F.col("passed")).count()}
+    return {"failed_tests": sum(not test.passed for test in report.collect())}
 
 
 def publish_gold(run: DayRun) -> Figures:
     """Publish a date that has clubs and passed all tests, unless a later one is being served already."""
     release, day = Release.current(run.spark, run.lake.path("gold")), str(run.run_date)
-    if run.figures["clubs"] and not run.figures["failed_tests"] and release.notes.get("run_date", "") < day:
+    is_sound = run.log.figures["clubs"] > 0 and run.log.figures["failed_tests"] == 0
+    if is_sound and release.notes.get("run_date", "") < day:
         release = release.replace(gold.read_gold_views(run.spark, run.schema)).publish(run_date=day)
     return {"published": int(release.notes.get("run_date") == day)}
 
 
-Stage = Callable[[DayRun], Figures]
-
-# These keep their output per date, so a resumed run skips the ones that have succeeded.
-LAKE_STAGES: tuple[Stage, ...] = (publish_records, drain_topic, write_silver)
-
-# These work on tables that all dates share, so a resumed run repeats them from the first.
-WAREHOUSE_STAGES: tuple[Stage, ...] = (load_tables, build_staging, build_gold, check_gold, publish_gold)
-
-
 def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[date] | None = None) -> DataFrame:
-    """Take each run date's pages through all stages, in date order, and return ``run_summary``.
+    """Take each run date's pages through all stages, and return ``run_summary``.
 
     A page belongs to the local date of its ``fetched_at``; by default all dates of ``pages`` run. A date is
     taken once, so start it when its crawl is over. A failed stage is tried once more, and then the date's
     later stages are skipped and the next date goes on. Calling this again resumes the unfinished dates.
+
+    Every stage takes the dates in order, one at a time. In a backfill the next dates already go through Bronze
+    and Silver while this one is in the warehouse.
     """
     spark, lake = pages.sparkSession, Folder(pages.sparkSession, lake_root)
-    dated = pages.withColumn("run_date", local_date(F.col("fetched_at")))
-    wanted = list_days(dated, "run_date") if run_dates is None else sorted(run_dates)
-    unfinished = [day for day in wanted if publish_gold.__name__ not in _succeeded(lake, day)]
-    with split_by_day(dated, "run_date", unfinished) as pages_by_day:
-        for day, day_pages in pages_by_day.items():
-            _run_stages(DayRun(spark, lake, schema, day, day_pages, {}))
+    dated = pages.selectExpr("*", f"{local_date('fetched_at')} AS run_date")
+    wanted = list_days(dated, "run_date") if run_dates is None else sorted(set(run_dates))
+    logs = {day: DayLog(lake, day) for day in wanted}
+    unfinished = [day for day in wanted if not logs[day].has_succeeded(publish_gold.__name__)]
+    due = only_days(dated, "run_date", unfinished)
+    with staged_by_day(due, "run_date") if len(unfinished) > 1 else nullcontext(due) as staged:
+        runs = [DayRun(spark, lake, schema, day, only_days(staged, "run_date", [day]), logs[day]) for day in unfinished]
+        staggered(spark, [_to_bronze, _to_silver, _to_gold], runs)
     return run_summary(spark, lake_root)
 
 
-def _run_stages(run: DayRun) -> None:
-    done, healthy = _succeeded(run.lake, run.run_date), True
-    for stage in LAKE_STAGES + WAREHOUSE_STAGES:
-        if stage in LAKE_STAGES and stage.__name__ in done:
-            run.figures |= done[stage.__name__]
-        elif healthy:
-            healthy = any(_attempt(run, stage) for _ in range(ATTEMPTS))
-        else:
-            _record(run, stage, outcome="skipped")
-
-
-def _attempt(run: DayRun, stage: Stage) -> bool:
-    try:
-        figures = stage(run)
-    except Exception as error:
-        log.exception("Stage %s failed for %s", stage.__name__, run.run_date)
-        _record(run, stage, outcome="failed", error=f"{type(error).__name__}: {error}")
-        return False
-    run.figures |= figures
-    _record(run, stage, outcome="succeeded", figures=figures)
-    return True
+def _to_bronze(run: DayRun) -> None:
+    _run_stage_once(run, publish_records)
+    _run_stage_once(run, drain_topic)
 
 
-def _entries(lake: Folder, day: date) -> list[str]:
-    return lake.glob(f"run_log/{day}/*.json")
+def _to_silver(run: DayRun) -> None:
+    _run_stage_once(run, write_silver)
 
 
-def _record(run: DayRun, stage: Stage, **details) -> None:
-    number = len(_entries(run.lake, run.run_date))
-    entry = {"run_date": str(run.run_date), "entry": number, "stage": stage.__name__, **details}
-    run.lake.create_text(f"run_log/{run.run_date}/{number:06d}.json", json.dumps(entry))
+def _to_gold(run: DayRun) -> None:
+    # All dates share the warehouse tables, so a resumed run repeats these stages from the first.
+    for stage in (load_tables, build_staging, build_gold, check_gold, publish_gold):
+        _run_stage(run, stage)
 
 
-def _succeeded(lake: Folder, day: date) -> dict[str, Figures]:
-    entries = [json.loads(lake.read_text(path)) for path in _entries(lake, day)]
-    return {entry["stage"]: entry["figures"] for entry in entries if entry["outcome"] == "succeeded"}
+def _run_stage_once(run: DayRun, stage: Callable[[DayRun], Figures]) -> None:
+    if not run.log.has_succeeded(stage.__name__):
+        _run_stage(run, stage)
 
 
-def read_run_log(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Every attempt of every stage, with its outcome and its figures or error."""
-    lake = Folder(spark, lake_root)
-    paths = [lake.path("run_log")] if lake.exists("run_log") else []
-    return spark.read.schema(RUN_LOG).json(paths, recursiveFileLookup=True)
-
-
-def run_summary(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Each run date's figures, whether it was ``published``, and the date that Gold was then serving."""
-    stages = latest_per_key(read_run_log(spark, lake_root), ["run_date", "stage"], ["entry"])
-    days = stages.groupBy("run_date").agg(
-        *(total(F.try_element_at("figures", F.lit(name))).alias(name) for name in (*FIGURES, "published"))
-    )
-    days = days.withColumn("published", F.col("published") > 0)
-    serving = F.max(F.when(F.col("published"), F.col("run_date"))).over(Window.orderBy("run_date"))
-    return days.withColumn("serving_date", serving)
+def _run_stage(run: DayRun, stage: Callable[[DayRun], Figures]) -> None:
+    if run.failed:
+        run.log.record(stage.__name__, "skipped")
+        return
+    for _ in range(ATTEMPTS):
+        try:
+            figures = stage(run)
+        except Exception as error:
+            logger.exception("Stage %s failed for %s", stage.__name__, run.run_date)
+            run.log.record(stage.__name__, "failed", error=f"{type(error).__name__}: {error}")
+        else:
+            run.log.record(stage.__name__, "succeeded", figures)
+            return
+    run.failed = True

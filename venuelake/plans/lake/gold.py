@@ -5,13 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuelake.concurrency import in_parallel
+from venuelake.functions.expressions import identifier
 from venuelake.operators.checks import DataTest, require_passed, run_tests
 from venuelake.operators.ranking import most_common
 from venuelake.schemas import SERVICE_KINDS, SILVER, service_columns
-from venuelake.session import in_parallel
-from venuelake.sources.catalog import qualified, quoted
+from venuelake.sources.catalog import qualified
 from venuelake.sources.releases import Release
-from venuelake.sources.tables import Datasets
+from venuelake.sources.tables import Datasets, settled
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,8 @@ class Relation:
     distinct: bool = True
 
     def build(self, silver: Datasets) -> DataFrame:
-        rows = silver[self.dataset].select(*self.columns)
+        """The relation's rows for a Silver snapshot."""
+        rows = silver[self.dataset].selectExpr(*self.columns)
         return rows.distinct() if self.distinct else rows
 
 
@@ -39,7 +41,7 @@ DIMENSIONS = {
 }
 
 CHILDREN = {
-    **{f"bridge_club_{kind}": Relation(dataset, ["location_id", c[0]]) for kind, (dataset, c) in MEMBERS.items()},
+    **{f"bridge_club_{kind}": Relation(name, ["location_id", key]) for kind, (name, (key, *_)) in MEMBERS.items()},
     "fact_schedule": Relation("schedules", ["location_id", "day_name", "opening_hours"], distinct=False),
 }
 
@@ -68,7 +70,8 @@ def create_staging_views(spark: SparkSession, schema: str) -> list[str]:
         stored = {column.lower(): column for column in spark.table(source).columns}
         if missing := [name for name in SILVER[dataset].names if name not in stored]:
             raise LookupError(f"source table {source} lacks the columns {missing}")
-        return f"SELECT {', '.join(f'{quoted(stored[name])} AS {name}' for name in SILVER[dataset].names)} FROM {source}"
+        declared = (f"{identifier(stored[name])} AS {name}" for name in SILVER[dataset].names)
+        return f"SELECT {', '.join(declared)} FROM {source}"
 
     selects = in_parallel(spark, select, SILVER)
     return _create_views(spark, schema, {f"stg_{dataset}": text for dataset, text in zip(SILVER, selects)})
@@ -92,7 +95,7 @@ def _create_views(spark: SparkSession, schema: str, selects: Mapping[str, str])
 
 def read_gold_views(spark: SparkSession, schema: str) -> Datasets:
     """The ten Gold views of a schema."""
-    return {name: spark.table(qualified(schema, name)) for name in RELATIONS}
+    return dict(zip(RELATIONS, in_parallel(spark, lambda name: spark.table(qualified(schema, name)), RELATIONS)))
 
 
 def gold_model(silver: Datasets) -> Datasets:
@@ -111,8 +114,8 @@ def conformed_gold_model(silver: Datasets) -> Datasets:
 
 def check_gold(model: Datasets, report_root: str, gate: bool = False) -> DataFrame:
     """Run all thirty tests and publish the ``test_report``. With ``gate``, then raise unless all have passed."""
-    release = Release.current(model["dim_club"].sparkSession, report_root)
-    report = release.replace({"test_report": run_tests(model, GOLD_TESTS)}).publish().read("test_report")
+    report = settled(run_tests(model, GOLD_TESTS))
+    Release.current(report.sparkSession, report_root).replace({"test_report": report.coalesce(1)}).publish()
     if gate:
         require_passed(report, "The Gold tests")
     return report

@@ -1,12 +1,14 @@
 """Fetched API pages to raw records, and raw records to topic messages. Nothing here shuffles."""
 
+import json
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venuelake.functions.json_text import STRICT, is_json_object, pad_lookalike_strings
+from venuelake.functions.expressions import literal
+from venuelake.functions.json_text import may_have_lookalikes, pad_lookalikes, parse_json
 from venuelake.functions.scalars import instant_text
-from venuelake.operators.records import with_column_once, with_json_fields
+from venuelake.operators.records import decode_objects
 from venuelake.schemas import COLLECTION_FIELDS, LOCATION, PAGE, RAW_FIELDS
 from venuelake.sources.topic import Topic
 
@@ -22,22 +24,20 @@ RENAMED_FIELDS = {
     "source_url": "url",
 }
 
+EMPTY_COLLECTIONS = {name: {} if isinstance(kind, T.MapType) else [] for name, kind in COLLECTION_FIELDS.items()}
+
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``page``, the payload under the page schema; it is null unless the payload is one JSON object."""
-    payload = F.col("payload")
-    return with_column_once(pages, "page", F.when(is_json_object(payload), F.from_json(payload, PAGE, STRICT)))
+    """Add ``is_record``, ``next_page`` and ``locations``, the list's elements as JSON text."""
+    return decode_objects(pages, "payload", PAGE)
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The responses that hold no list of locations, each with its ``reason``."""
-    reason = (
-        F.when(F.col("payload").isNull(), "no_payload")
-        .when(F.col("page").isNull(), "not_a_json_object")
-        .otherwise("no_locations_list")
-    )
-    unreadable = parse_pages(pages).where(F.col("page.locations").isNull())
-    return unreadable.select("fetch_id", "crawl_id", "url", "fetched_at", reason.alias("reason"))
+    reason = """CASE WHEN payload IS NULL THEN 'no_payload'
+        WHEN is_record THEN 'no_locations_list'
+        ELSE 'not_a_json_object' END AS reason"""
+    return parse_pages(pages).where("locations IS NULL").selectExpr("fetch_id", "crawl_id", "url", "fetched_at", reason)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -45,23 +45,22 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     A list or map that the location leaves out becomes empty; one that is null or wrongly shaped is null.
     """
-    padded = pad_lookalike_strings(F.col("payload"))
-    listed = F.col("page.locations")
-    shapes = F.when(padded == F.col("payload"), listed).otherwise(F.from_json(padded, PAGE, STRICT)["locations"])
-    objects = F.zip_with(listed, shapes, lambda text, shape: F.when(shape.startswith("{"), text))
-    locations = parse_pages(pages).select(
-        "fetch_id", "url", "fetched_at", F.posexplode(objects).alias("list_index", "location")
-    )
-    locations = locations.where(F.col("location").isNotNull())
-    locations = with_column_once(locations, "names", F.json_object_keys("location"))
-    locations = with_json_fields(locations, F.col("location"), LOCATION)
+    # Of a repeated name the last counts, so members that are put in front of a location's own are its defaults.
+    defaults = literal(json.dumps(EMPTY_COLLECTIONS).removesuffix("}"))
+    completed = f"""concat({defaults}, IF(contains(listing, '"'), ',', ''), substr(listing, 2)) AS completed"""
+    locations = decode_objects(_listed_objects(pages).selectExpr("*", completed), "completed", LOCATION)
+    sources = RENAMED_FIELDS | {"scraped_at": instant_text("fetched_at")}
+    fields = (f"{sources.get(name, name)} AS {name}" for name in RAW_FIELDS)
+    return locations.selectExpr("fetch_id", "list_index", "fetched_at", *fields)
+
 
-    fields = {name: F.col(RENAMED_FIELDS.get(name, name)) for name in RAW_FIELDS}
-    fields["scraped_at"] = instant_text(F.col("fetched_at"))
-    for name, data_type in COLLECTION_FIELDS.items():
-        empty = F.create_map() if isinstance(data_type, T.MapType) else F.array()
-        fields[name] = F.when(F.array_contains("names", name), fields[name]).otherwise(empty.cast(data_type))
-    return locations.select("fetch_id", "list_index", "fetched_at", *(v.alias(k) for k, v in fields.items()))
+def _listed_objects(pages: DataFrame) -> DataFrame:
+    """The elements of each page's list that are objects, as the JSON text ``listing``."""
+    padded = f"{parse_json(pad_lookalikes('payload'), PAGE)}.locations"
+    without_lookalikes = f"zip_with(locations, {padded}, (text, shape) -> IF(startswith(shape, '{{'), text, NULL))"
+    elements = f"IF({may_have_lookalikes('payload')}, {without_lookalikes}, locations)"
+    listed = f"posexplode({elements}) AS (list_index, listing)"
+    return parse_pages(pages).selectExpr("fetch_id", "url", "fetched_at", listed).where("startswith(listing, '{')")
 
 
 def record_messages(records: DataFrame) -> DataFrame:
@@ -69,16 +68,15 @@ def record_messages(records: DataFrame) -> DataFrame:
 
     A page is one partition of a folder topic, so messages keep the order of pages and of their lists.
     """
-    value = F.to_json(F.struct(*RAW_FIELDS), {"ignoreNullFields": "false"})
-    return records.select(
-        F.col("fetch_id").alias("msg_partition"),
-        F.col("list_index").cast("bigint").alias("msg_offset"),
-        F.col("fetched_at").alias("produced_at"),
-        value.cast("binary").alias("msg_value"),
+    return records.selectExpr(
+        "fetch_id AS msg_partition",
+        "bigint(list_index) AS msg_offset",
+        "fetched_at AS produced_at",
+        f"binary(to_json(struct({', '.join(RAW_FIELDS)}), map('ignoreNullFields', 'false'))) AS msg_value",
     )
 
 
 def publish_pages(pages: DataFrame, topic: Topic, report_path: str) -> None:
     """Publish every record of ``pages``, and add the unreadable pages to the report instead of stopping."""
     topic.publish(record_messages(page_records(pages)))
-    unreadable_pages(pages).write.mode("append").parquet(report_path)
+    unreadable_pages(pages).hint("rebalance").write.mode("append").parquet(report_path)

@@ -3,20 +3,21 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from venuelake.operators.checks import null_counts
+from venuelake.concurrency import in_parallel
+from venuelake.functions.expressions import named
+from venuelake.operators.checks import null_counts, relation_sizes
+from venuelake.operators.days import list_days, only_days
 from venuelake.operators.joins import union_all
 from venuelake.plans.lake import daily, gold, pages, quarantine, silver, silver_job, snapshot, warehouse
-from venuelake.schemas import COLLECTION_FIELDS
-from venuelake.session import in_parallel
+from venuelake.schemas import COLLECTION_FIELDS, DATE, INTEGER, SERVICE_KINDS, SILVER, struct_of
 from venuelake.sources import bronze
 from venuelake.sources.catalog import qualified, work_schema
 from venuelake.sources.tables import literal_rows, read_json_table, read_silver, read_table, silver_paths
 from venuelake.sources.topic import FolderTopic, decode_messages
 from venuelake.sources.workspace import work_folder
 
-BY_DAY = ["ingest_date"]
+DAY = "ingest_date"
 
 
 def publish_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,15 +25,14 @@ def publish_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched, root = read_json_table(spark, data_dir, "api_pages"), work_folder(spark, "publish")
     topic = FolderTopic(f"{root}/topic")
     pages.publish_pages(fetched, topic, f"{root}/unreadable_pages")
-    texts = ["location_id", "club_name", "address_first_line", "address_second_line", "city_state"]
-    return decode_messages(topic.read(spark)).select(
-        F.col("msg_partition").alias("fetch_id"),
-        F.col("msg_offset").cast("int").alias("list_index"),
-        *texts,
+    return decode_messages(topic.read(spark)).selectExpr(
+        "msg_partition AS fetch_id",
+        "int(msg_offset) AS list_index",
+        *("location_id", "club_name", "address_first_line", "address_second_line", "city_state"),
         *map(silver.typed, ("latitude", "longitude", "promotion_name")),
         "source_url",
         silver.typed("scraped_at"),
-        *(F.when(F.isnotnull(name), F.size(name)).alias(f"n_{name}") for name in COLLECTION_FIELDS),
+        *(f"IF({name} IS NULL, NULL, size({name})) AS n_{name}" for name in COLLECTION_FIELDS),
     )
 
 
@@ -50,28 +50,30 @@ def _import_bronze(spark: SparkSession, data_dir: str) -> str:
 def read_bronze_day(spark: SparkSession, data_dir: str, run_date: date = date(2026, 9, 5)) -> DataFrame:
     """Lay the Bronze lines out in day folders and read the records of one run date, untyped."""
     records, _ = silver_job.read_bronze(spark, _import_bronze(spark, data_dir), run_date)
-    return records.select(
-        *("ingest_date", "location_id", "club_name", "city_state", "opened", "scraped_at"),
-        F.col("promotion.name").alias("promotion_name"),
-        *(F.array_size(name).alias(f"n_{name}") for name in ("plan_names", "activities")),
+    return records.selectExpr(
+        *(DAY, "location_id", "club_name", "city_state", "opened", "scraped_at"),
+        "promotion.name AS promotion_name",
+        "array_size(plan_names) AS n_plan_names",
+        "array_size(activities) AS n_activities",
     )
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact every day of the Bronze folder, and describe each day as it is afterwards."""
-    root = work_folder(spark, "bronze")
-    bronze.restore_files(read_table(spark, data_dir, "bronze_lines"), root)
-    days = bronze.bronze_days(spark, root)
-    before = in_parallel(spark, lambda day: (day, bronze.compact_day(spark, root, day)), days)
-    lines = bronze.read_lines(spark, root, days)
-    files = lines.groupBy("ingest_date").agg(F.count_distinct("line_place.file_path").alias("files_after"))
-    content = lines.groupBy("ingest_date").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct(F.sha2("line_text", 256)).alias("distinct_lines"),
-        F.sum(F.octet_length("line_text")).alias("text_bytes"),
+    """Rewrite every Bronze day as few large files, and describe each day as it is afterwards."""
+    root, lines = work_folder(spark, "bronze"), bronze.table_lines(read_table(spark, data_dir, "bronze_lines"))
+    days = list_days(lines, DAY)
+    before = in_parallel(spark, lambda day: (day, bronze.write_compacted(only_days(lines, DAY, [day]), root, day)), days)
+    compacted = bronze.read_lines(spark, root, days).groupBy(DAY)
+    after = compacted.agg(
+        *named(
+            files_after="count(DISTINCT line_place.file_path)",
+            line_count="count(*)",
+            # A digest stands for its line, so that the text itself is not shuffled.
+            distinct_lines="count(DISTINCT sha2(line_text, 256))",
+            text_bytes="sum(octet_length(line_text))",
+        )
     )
-    report = literal_rows(spark, before, "ingest_date date, files_before bigint")
-    return report.join(files, BY_DAY).join(content, BY_DAY)
+    return literal_rows(spark, before, struct_of(ingest_date=DATE, files_before=INTEGER)).join(after, DAY)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,31 +81,31 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _import_bronze(spark, data_dir)
     release = silver_job.build_silver(spark, root, work_folder(spark, "silver"), bronze.bronze_days(spark, root))
     columns = ["scraped_at", "city_state", "price_black"]
-    return silver.clubs_with_child_counts(silver_job.read_days(release), columns, BY_DAY)
+    return silver.clubs_with_child_counts(silver_job.read_days(release), columns, [DAY])
 
 
-def _daily_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.daily_records(read_table(spark, data_dir, "bronze_records"))
+def _daily_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return silver.daily_records(read_table(spark, data_dir, "bronze_records"), columns)
 
 
 def daily_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's latest record of each day, trimmed, typed and flattened."""
-    return silver.clubs(_daily_records(spark, data_dir), BY_DAY)
+    return silver.clubs(_daily_records(spark, data_dir, *SILVER["clubs"].names), [DAY])
 
 
 def daily_club_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities, facilities and features in each club's latest record of each day."""
-    return silver.all_services(_daily_records(spark, data_dir), BY_DAY)
+    return silver.all_services(_daily_records(spark, data_dir, *SERVICE_KINDS.values()), [DAY])
 
 
 def daily_club_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan names in each club's latest record of each day."""
-    return silver.club_plans(_daily_records(spark, data_dir), BY_DAY)
+    return silver.club_plans(_daily_records(spark, data_dir, "plan_names"), [DAY])
 
 
 def daily_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening hours in each club's latest record of each day, one row per weekday and hours."""
-    return silver.schedules(_daily_records(spark, data_dir), BY_DAY)
+    return silver.schedules(_daily_records(spark, data_dir, "schedules"), [DAY])
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,18 +125,12 @@ def _attach_silver(spark: SparkSession, data_dir: str) -> str:
 def build_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six staging views, and count the rows and filled values of each column through them."""
     schema = _attach_silver(spark, data_dir)
-
-    def measure(name: str) -> DataFrame:
-        view = spark.table(qualified(schema, name))
-        return null_counts(view, view.columns).select(
-            F.lit(name).alias("view_name"),
-            F.col("field_name").alias("column_name"),
-            F.array_position(F.lit(view.columns), F.col("field_name")).cast("int").alias("column_index"),
-            "row_count",
-            (F.col("row_count") - F.col("nulls")).alias("filled_rows"),
+    return union_all(
+        null_counts(spark.table(qualified(schema, view))).selectExpr(
+            f"'{view}' AS view_name", "column_name", "column_index", "row_count", "row_count - nulls AS filled_rows"
         )
-
-    return union_all(map(measure, gold.create_staging_views(spark, schema)))
+        for view in gold.create_staging_views(spark, schema)
+    )
 
 
 def build_gold_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,53 +138,49 @@ def build_gold_model(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = _attach_silver(spark, data_dir)
     gold.create_staging_views(spark, schema)
     gold.create_gold_views(spark, schema)
-    return union_all(
-        view.agg(
-            F.lit(name).alias("relation_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(view.columns)).cast("bigint").alias("column_count"),
-            F.count_distinct(view.columns[0]).alias("key_values"),
-        )
-        for name, view in gold.read_gold_views(spark, schema).items()
-    )
+    sizes = relation_sizes(gold.read_gold_views(spark, schema))
+    return sizes.selectExpr("relation_name", "row_count", "bigint(size(column_names)) AS column_count", "key_values")
+
+
+def _gold_relation(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    relation = gold.RELATIONS[name]
+    return relation.build(read_silver(spark, data_dir, relation.dataset))
 
 
 def dim_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the club dimension."""
-    return gold.RELATIONS["dim_club"].build(read_silver(spark, data_dir))
+    return _gold_relation(spark, data_dir, "dim_club")
 
 
 def fact_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the schedule fact."""
-    return gold.RELATIONS["fact_schedule"].build(read_silver(spark, data_dir))
+    return _gold_relation(spark, data_dir, "fact_schedule")
 
 
 def gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the activity, facility, feature and plan dimensions, every wording included."""
-    datasets = read_silver(spark, data_dir)
 
     def members(kind: str) -> DataFrame:
-        rows = gold.RELATIONS[f"dim_{kind}"].build(datasets)
-        renamed = [F.col(column).alias(column.replace(kind, "member")) for column in rows.columns]
-        return rows.select(F.lit(kind).alias("member_kind"), *renamed)
+        rows = _gold_relation(spark, data_dir, f"dim_{kind}")
+        renamed = (f"{column} AS {column.replace(kind, 'member')}" for column in rows.columns)
+        return rows.selectExpr(f"'{kind}' AS member_kind", *renamed)
 
     return union_all(map(members, gold.MEMBERS))
 
 
 def gold_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the four bridges from clubs to activities, facilities, features and plans."""
-    datasets = read_silver(spark, data_dir)
 
     def pairs(kind: str) -> DataFrame:
-        rows = gold.RELATIONS[f"bridge_club_{kind}"].build(datasets)
-        return rows.withColumnRenamed(f"{kind}_id", "service_id").select(F.lit(kind).alias("member_kind"), "*")
+        rows = _gold_relation(spark, data_dir, f"bridge_club_{kind}")
+        return rows.withColumnRenamed(f"{kind}_id", "service_id").selectExpr(f"'{kind}' AS member_kind", "*")
 
     return union_all(map(pairs, gold.MEMBERS))
 
 
 def canonical_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service dimensions with one row per id, in its most frequent wording."""
-    return snapshot.canonical_services(read_silver(spark, data_dir))
+    return snapshot.canonical_services(read_silver(spark, data_dir, *SERVICE_KINDS.values()))
 
 
 def gold_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:

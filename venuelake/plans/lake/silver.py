@@ -5,13 +5,11 @@ record before it is exploded, so they cost none.
 """
 
 from collections.abc import Sequence
-from functools import cache
-from itertools import product
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from venuelake.functions.nested import first_of_each_run, first_per_field
+from venuelake.functions.expressions import Sql, array_of, literal, named, row_of
+from venuelake.functions.nested import first_per_field, has_repeats
 from venuelake.functions.scalars import as_flag, as_instant, as_integer, as_number
 from venuelake.operators.joins import union_all
 from venuelake.operators.ranking import latest_per_key
@@ -29,6 +27,31 @@ TRIMMED_FIELDS = (
     "source_url",
 )
 
+# The clubs columns that are not text, each with its raw text and the function that reads it.
+CONVERSIONS = {
+    "location_id": ("location_id", as_integer),
+    **{name: (name, as_number) for name in ("latitude", "longitude")},
+    **{name: (name, as_flag) for name in ("opened", "franchise", "sales_available")},
+    **{f"price_{tier}": (f"prices['{key}'].value", as_number) for tier, key in PRICE_TIERS.items()},
+    "promotion_id": ("promotion.id", as_integer),
+    "scraped_at": ("scraped_at", as_instant),
+}
+
+# How each column of the clubs dataset is read from a raw record. Unreadable values become null.
+CLUB_VALUES = {
+    **{name: read(text) for name, (text, read) in CONVERSIONS.items()},
+    **{name: f"trim({name})" for name in TRIMMED_FIELDS},
+    **{f"promotion_{part}": f"promotion.{part}" for part in ("name", "title", "kind")},
+}
+
+PRICE_COLUMNS = [f"price_{tier}" for tier in PRICE_TIERS]
+
+# The raw fields that the five child datasets come from.
+CHILD_FIELDS = ["plan_names", "schedules", *SERVICE_KINDS.values()]
+
+# Everything that the six datasets need of a record.
+RECORD_COLUMNS = [*SILVER["clubs"].names, *CHILD_FIELDS]
+
 # Child datasets, each with the column that counts a club's rows in it.
 CHILD_COUNTS = {
     "facilities": "facility_rows",
@@ -39,98 +62,98 @@ CHILD_COUNTS = {
 }
 
 
-@cache
-def typed_columns() -> dict[str, Column]:
-    """How each column of the clubs dataset is read from a raw record. Unreadable values become null."""
-    prices = {tier: F.try_element_at("prices", F.lit(key))["value"] for tier, key in PRICE_TIERS.items()}
-    return {
-        "location_id": as_integer(F.col("location_id")),
-        **{name: F.trim(name) for name in TRIMMED_FIELDS},
-        **{name: as_number(F.col(name)) for name in ("latitude", "longitude")},
-        **{name: as_flag(F.col(name)) for name in ("opened", "franchise", "sales_available")},
-        **{f"price_{tier}": as_number(text) for tier, text in prices.items()},
-        "promotion_id": as_integer(F.col("promotion.id")),
-        **{f"promotion_{part}": F.col(f"promotion.{part}") for part in ("name", "title", "kind")},
-        "scraped_at": as_instant(F.col("scraped_at")),
-    }
+def typed(name: str) -> Sql:
+    """For a select list over raw records: a column of the clubs dataset, or any other column as it is."""
+    return f"{CLUB_VALUES.get(name, name)} AS {name}"
 
 
-def typed(name: str) -> Column:
-    """One column of the clubs dataset, read from a raw record."""
-    return typed_columns()[name].alias(name)
+def rejection_reason(*required: str, decoded: bool = False) -> Sql:
+    """Why a raw record cannot be used, or null: the first ``required`` column that is missing or unreadable.
+
+    A ``decoded`` row also has ``is_record``, which is checked first.
+    """
+    checks = ["WHEN NOT is_record THEN 'not_a_json_object'"] if decoded else []
+    checks += [f"WHEN {CLUB_VALUES[name]} IS NULL THEN 'unusable_{name}'" for name in required]
+    return f"CASE {' '.join(checks)} END"
 
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """The records that have a usable id, with the clubs columns typed. Other columns stay as they are."""
-    return records.withColumns(typed_columns()).where(F.col("location_id").isNotNull())
+def typed_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The records that have a usable id, as their ``location_id`` and the given ``typed`` columns."""
+    return records.selectExpr(*map(typed, dict.fromkeys(["location_id", *columns]))).where("location_id IS NOT NULL")
 
 
-def latest_records(records: DataFrame, by: Sequence[str] = (), place: Sequence[str] = ("record_id",)) -> DataFrame:
+def latest_records(
+    records: DataFrame,
+    columns: Sequence[str] = RECORD_COLUMNS,
+    by: Sequence[str] = (),
+    place: Sequence[str] = ("record_id",),
+) -> DataFrame:
     """Each club's latest typed record for every value of ``by``; at equal times the later ``place`` wins.
 
     Typing comes first, so the ids ``7`` and ``07`` are one club.
     """
-    return latest_per_key(typed_records(records), ["location_id", *by], ["scraped_at", *place])
+    order = ["scraped_at", *place]
+    return latest_per_key(typed_records(records, [*columns, *by, *order]), ["location_id", *by], order)
 
 
-def daily_records(records: DataFrame) -> DataFrame:
+def daily_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Each club's latest typed record of each ``ingest_date``."""
-    return latest_records(records, ["ingest_date"])
+    return latest_records(records, columns, by=["ingest_date"])
 
 
 def clubs(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The clubs dataset."""
-    return latest.select(*by, *SILVER["clubs"].names)
+    return latest.selectExpr(*by, *SILVER["clubs"].names)
+
+
+def _service_rows(elements: str, kind: str) -> Sql:
+    return f"inline({first_per_field(elements, 'id')}) AS ({', '.join(service_columns(kind))})"
 
 
 def services(latest: DataFrame, kind: str, by: Sequence[str] = ()) -> DataFrame:
     """The dataset of one kind of service. Of the elements that share an id, the first gives the wording."""
-    elements = F.inline(first_per_field(F.col(SERVICE_KINDS[kind]), "id"))
-    return latest.select(*by, "location_id", elements.alias(*service_columns(kind)))
+    return latest.selectExpr(*by, "location_id", _service_rows(SERVICE_KINDS[kind], kind))
 
 
 def all_services(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The three service datasets in one pass, told apart by ``service_kind``."""
-    lists = {kind: first_per_field(F.col(field), "id") for kind, field in SERVICE_KINDS.items()}
-    by_kind = latest.withColumns(lists).unpivot([*by, "location_id"], list(lists), "service_kind", "elements")
-    elements = F.inline_outer("elements").alias(*service_columns("service"))
-    return by_kind.where(F.array_size("elements") > 0).select(*by, "location_id", "service_kind", elements)
+    lists = ", ".join(f"'{kind}', {field}" for kind, field in SERVICE_KINDS.items())
+    by_kind = latest.selectExpr(*by, "location_id", f"stack({len(SERVICE_KINDS)}, {lists}) AS (service_kind, elements)")
+    return by_kind.selectExpr(*by, "location_id", "service_kind", _service_rows("elements", "service"))
 
 
 def club_plans(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The club plans dataset."""
-    return latest.select(*by, "location_id", F.explode(F.array_distinct("plan_names")).alias("plan_name"))
+    return latest.selectExpr(*by, "location_id", "explode(array_distinct(plan_names)) AS plan_name")
 
 
-def day_name(key: Column) -> Column:
-    """The English name of a schedule key in any case, null for an unknown key."""
-    name = F.lit(None)
-    for known, english in WEEKDAYS.items():
-        spellings = ["".join(letters) for letters in product(*zip(known, known.swapcase()))]
-        name = F.when(key.isin(spellings), english).otherwise(name)
-    return name
-
+def _lower_case_keys(text: Sql) -> Sql:
+    """Lower only the letters that day keys have, which does not depend on the locale as ``lower`` can."""
+    letters = "".join(sorted(set("".join(WEEKDAYS).lower())))
+    return f"translate({text}, '{letters.upper()}', '{letters}')"
 
-@cache
-def _weekly_hours() -> Column:
-    def of_day(entry: Column) -> Column:
-        return F.transform(
-            F.coalesce(entry["value"]["table"], F.array()),
-            lambda hours: F.struct(
-                F.struct(day_name(entry["key"]).alias("day"), hours["time"].alias("time")).alias("slot"),
-                hours["weekday"].isNull(),
-                hours["weekday"].alias("label"),
-            ),
-        )
 
-    week = F.flatten(F.transform(F.map_entries("schedules"), of_day))
-    return first_of_each_run(F.sort_array(week), lambda hours: hours["slot"])
+def day_name(key: Sql) -> Sql:
+    """The English name of a schedule key in any case, null for an unknown key."""
+    in_lower_case = literal({known.lower(): english for known, english in WEEKDAYS.items()})
+    return f"coalesce({literal(WEEKDAYS)}[{key}], {in_lower_case}[{_lower_case_keys(key)}])"
 
 
 def schedules(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The schedules dataset. Repeats of one day and hours keep their smallest non-null label."""
-    hours = latest.select(*by, "location_id", F.inline(_weekly_hours())).where(F.col("slot.day").isNotNull())
-    return hours.select(*by, "location_id", "slot.day", "label", "slot.time").toDF(*by, *SILVER["schedules"].names)
+    club = [*by, "location_id"]
+    # A day that comes under several keys, like ``Lun`` and ``lun``, first gets one list.
+    keys = f"""split({_lower_case_keys("array_join(map_keys(schedules), ',')")}, ',')"""
+    lists_of_day = f"map_values(map_filter(schedules, (key, hours) -> {day_name('key')} = english))"
+    merged = f"transform_values({literal(WEEKDAYS)}, (known, english) -> flatten(array_compact({lists_of_day})))"
+    weeks = latest.selectExpr(*club, f"IF({has_repeats(keys)}, {merged}, schedules) AS week")
+    days = weeks.selectExpr(*club, "explode_outer(week)")
+
+    labelled = "sort_array(filter(hours, entry -> entry.weekday IS NOT NULL))"
+    days = days.selectExpr(*club, f"{day_name('key')} AS day_name", "value.`table` AS hours")
+    days = days.where("day_name IS NOT NULL AND array_size(hours) > 0")
+    days = days.selectExpr(*club, "day_name", f"{first_per_field('hours', '`time`', preferred=labelled)} AS hours")
+    return days.selectExpr(*club, "day_name", "inline_outer(hours) AS (weekday_original, opening_hours)")
 
 
 def datasets(latest: DataFrame, by: Sequence[str] = ()) -> Datasets:
@@ -147,14 +170,13 @@ def datasets(latest: DataFrame, by: Sequence[str] = ()) -> Datasets:
 def clubs_with_child_counts(silver: Datasets, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each club with the given ``columns`` and its number of rows in each of the five child datasets."""
     keys = [*by, "location_id"]
-    children = union_all(silver[name].select(*keys, F.lit(name).alias("dataset")) for name in CHILD_COUNTS)
-    counts = children.groupBy(*keys).agg(
-        *(F.count_if(F.col("dataset") == name).alias(count) for name, count in CHILD_COUNTS.items())
-    )
-    return silver["clubs"].select(*keys, *columns).join(counts, keys, "left").fillna(0, list(CHILD_COUNTS.values()))
+    children = union_all(silver[name].selectExpr(*keys, f"'{name}' AS dataset") for name in CHILD_COUNTS)
+    counts = {count: f"count_if(dataset = '{name}')" for name, count in CHILD_COUNTS.items()}
+    counted = children.groupBy(*keys).agg(*named(**counts))
+    return silver["clubs"].select(*keys, *columns).join(counted, keys, "left").fillna(0, list(counts))
 
 
 def tier_prices(typed_clubs: DataFrame, *keep: str) -> DataFrame:
     """The four price columns as rows of ``tier`` and ``price``, null prices included."""
-    tiers = [F.struct(F.lit(tier).alias("tier"), F.col(f"price_{tier}").alias("price")) for tier in PRICE_TIERS]
-    return typed_clubs.select(*keep, F.inline(F.array(*tiers)))
+    tiers = array_of(row_of(tier=literal(tier), price=f"price_{tier}") for tier in PRICE_TIERS)
+    return typed_clubs.selectExpr(*keep, f"inline({tiers})")

@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuelake.functions.dates import day_folder
-from venuelake.operators.checks import key_summary, null_counts, require_passed
-from venuelake.operators.joins import union_all
-from venuelake.operators.ranking import latest_per_key
+from venuelake.functions.expressions import array_of, literal, named, row_of
+from venuelake.functions.scalars import total
+from venuelake.operators.checks import require_passed
 from venuelake.operators.records import decode_records
 from venuelake.plans.lake import silver
-from venuelake.schemas import RAW_FIELDS, SILVER, SILVER_KEYS
+from venuelake.plans.lake.keys import key_report, key_tally
+from venuelake.schemas import RAW_FIELDS, SILVER
 from venuelake.sources.bronze import read_lines
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
@@ -23,35 +23,27 @@ DAY = "ingest_date"
 
 def read_bronze(spark: SparkSession, bronze_root: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """One Bronze day: its records with all raw fields, and apart from them its bad lines with their text."""
-    decoded = decode_records(read_lines(spark, bronze_root, [run_date]), F.col("line_text"))
-    records = decoded.where("is_record").select(DAY, *RAW_FIELDS)
-    return records, decoded.where(~F.col("is_record")).select(DAY, "line_place.file_path", "line_text")
+    decoded = decode_records(read_lines(spark, bronze_root, [run_date]), "line_text")
+    records = decoded.where("is_record").selectExpr(DAY, *RAW_FIELDS)
+    return records, decoded.where("NOT is_record").select(DAY, "line_place.file_path", "line_text")
 
 
 def build_silver(spark: SparkSession, bronze_root: str, silver_root: str, run_dates: Sequence[date]) -> Release:
     """Replace ``run_dates`` in Silver, all datasets and days together or not at all. Other days stay.
 
-    The release also holds, by day, the ``quarantine`` of rejected lines, the ``profile`` (lines, rejected
-    lines, distinct ids and nulls per field of the kept records) and the ``key_report`` of the datasets.
-    The JSON is parsed once: the chosen records are staged as Parquet, of which each output reads only the
-    columns that it needs.
+    The release also holds each day's ``quarantine`` of rejected lines, and two reports on this run: the
+    ``profile`` (lines, rejected lines, distinct ids, and nulls per field of the kept records) and the
+    ``key_report`` of the datasets. Bronze is read and parsed once: the chosen records are staged as Parquet,
+    of which each output reads only the columns that it needs.
     """
-    lines = read_lines(spark, bronze_root, run_dates)
     with scratch_folder(spark) as scratch:
-        chosen = store(_latest_and_rejected(lines), scratch)
-        kept = chosen.where(F.col("reason").isNull())
-        rejected = chosen.where(F.col("reason").isNotNull()).select(DAY, "reason", "file_path", "line_text")
-        outputs = silver.datasets(silver.typed_records(kept), [DAY])
-        outputs |= {"quarantine": rejected, "profile": _profile(lines, kept, rejected)}
+        chosen = store(_latest_and_rejected(read_lines(spark, bronze_root, run_dates)), scratch)
+        outputs = silver.datasets(silver.typed_records(chosen, [DAY, *silver.RECORD_COLUMNS]), [DAY])
+        outputs["quarantine"] = chosen.where("reason IS NOT NULL").select(DAY, "reason", "file_path", "line_text")
         draft = Release.current(spark, silver_root).replace_days(outputs, DAY, run_dates)
-
-    report = union_all(
-        key_summary(rows, SILVER_KEYS[name], [DAY]).withColumn("dataset", F.lit(name))
-        for name, rows in read_days(draft, run_dates).items()
-    )
-    report = report.withColumn("passed", F.col("duplicate_keys") == 0)
-    draft = draft.replace_days({"key_report": report}, DAY, run_dates)
-    require_passed(draft.read_days("key_report", DAY, run_dates), "The Silver key check")
+        checked = key_report(key_tally(read_days(draft, run_dates), [DAY]), [DAY])
+        draft = draft.replace({"profile": _profile(chosen), "key_report": checked})
+    require_passed(draft.read("key_report"), "The Silver key check")
     return draft.publish()
 
 
@@ -69,24 +61,22 @@ def day_paths(spark: SparkSession, silver_root: str, run_date: date) -> dict[str
 
 
 def _latest_and_rejected(lines: DataFrame) -> DataFrame:
-    decoded = decode_records(lines, F.col("line_text"))
-    decoded = decoded.withColumns({"club": silver.typed("location_id"), "instant": silver.typed("scraped_at")})
-    rejected = F.col("club").isNull()
-    reason = F.when(F.col("is_record"), "unusable_location_id").otherwise("not_a_json_object")
-    marked = decoded.withColumns(
-        {
-            "reason": F.when(rejected, reason),
-            "line_text": F.when(rejected, F.col("line_text")),
-            # Each rejected line is a group of its own, so all of them pass and none forms a hot key.
-            "rejected_at": F.when(rejected, F.col("line_place")),
-        }
+    """Each club's latest raw record of each day with its number of ``lines``, and each rejected line."""
+    decoded = decode_records(lines, "line_text").selectExpr("*", f"{silver.CLUB_VALUES['location_id']} AS club")
+    reason = silver.rejection_reason("location_id", decoded=True)
+    marked = decoded.selectExpr(
+        DAY,
+        "club",
+        # Each rejected line is a group of its own, so all of them pass and none forms a hot key.
+        "IF(club IS NULL, line_place, NULL) AS rejected_at",
+        f"struct({silver.typed('scraped_at')}, line_place) AS recency",
+        f"struct({', '.join(RAW_FIELDS)}, {reason} AS reason, IF(club IS NULL, line_text, NULL) AS line_text) AS line",
     )
-    chosen = latest_per_key(marked, ["club", DAY, "rejected_at"], ["instant", "line_place"])
-    return chosen.select(DAY, *RAW_FIELDS, "reason", "rejected_at.file_path", "line_text")
+    chosen = marked.groupBy("club", DAY, "rejected_at").agg(*named(line="max_by(line, recency)", lines="count(*)"))
+    return chosen.select(DAY, "line.*", "rejected_at.file_path", "lines")
 
 
-def _profile(lines: DataFrame, kept: DataFrame, rejected: DataFrame) -> DataFrame:
-    volume = lines.groupBy(DAY).agg(F.count("*").alias("lines"))
-    lost = rejected.groupBy(DAY).agg(F.count("*").alias("rejected_lines"))
-    nulls = null_counts(kept, list(RAW_FIELDS), [DAY]).withColumnRenamed("row_count", "distinct_ids")
-    return volume.join(lost, DAY, "left").join(nulls, DAY, "left").fillna(0)
+def _profile(chosen: DataFrame) -> DataFrame:
+    nulls = (row_of(field_name=literal(f), nulls=f"count_if(reason IS NULL AND {f} IS NULL)") for f in RAW_FIELDS)
+    counts = {"lines": total("lines"), "rejected_lines": "count(reason)", "distinct_ids": "count_if(reason IS NULL)"}
+    return chosen.groupBy(DAY).agg(*named(**counts, fields=array_of(nulls))).selectExpr(DAY, *counts, "inline(fields)")

@@ -4,55 +4,58 @@ A snapshot may hold null ids, repeated rows and rows of unknown clubs; each view
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from venuelake.functions.geo import is_valid_position
 from venuelake.operators.joins import attach, union_all
-from venuelake.operators.ranking import most_common, top_per_key
+from venuelake.operators.ranking import first_per_key, most_common
 from venuelake.schemas import SERVICE_KINDS, service_columns
 from venuelake.sources.tables import Datasets
 
 SERVICE = ["service_kind", "service_id"]
 
+# The datasets that a report on clubs and their services reads.
+CLUBS_AND_SERVICES = ("clubs", *SERVICE_KINDS.values())
+
+
+def _distinct_without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns)).selectExpr(*columns).distinct()
+
 
 def club_ids(silver: Datasets) -> DataFrame:
     """The distinct non-null ``location_id`` values of the clubs dataset."""
-    return silver["clubs"].select("location_id").where(F.isnotnull("location_id")).distinct()
+    return _distinct_without_nulls(silver["clubs"], "location_id")
 
 
 def club_cities(silver: Datasets) -> DataFrame:
     """The distinct pairs of non-null ``location_id`` and ``city_state``; an id may have several cities."""
-    known = F.isnotnull("location_id") & F.isnotnull("city_state")
-    return silver["clubs"].where(known).select("location_id", "city_state").distinct()
+    return _distinct_without_nulls(silver["clubs"], "location_id", "city_state")
 
 
 def club_positions(clubs: DataFrame) -> DataFrame:
     """One valid position per non-null ``location_id``: the smallest latitude, then longitude."""
-    placed = clubs.where(F.isnotnull("location_id") & is_valid_position(F.col("latitude"), F.col("longitude")))
-    positions = placed.select("location_id", "latitude", "longitude")
-    return top_per_key(positions, ["location_id"], ["latitude", "longitude"], 1).drop("place")
+    placed = clubs.where(f"location_id IS NOT NULL AND {is_valid_position()}")
+    position = ["latitude", "longitude"]
+    return first_per_key(placed.select("location_id", *position), ["location_id"], position)
 
 
 def listed_plans(silver: Datasets) -> DataFrame:
     """The distinct pairs of non-null ``location_id`` and ``plan_name``."""
-    known = F.isnotnull("location_id") & F.isnotnull("plan_name")
-    return silver["club_plans"].where(known).select("location_id", "plan_name").distinct()
+    return _distinct_without_nulls(silver["club_plans"], "location_id", "plan_name")
 
 
 def service_rows(silver: Datasets) -> DataFrame:
-    """All rows of the three service datasets, with ``service_kind`` and ``service_`` column names."""
+    """The rows of the three service datasets that have a service id, with ``service_kind`` and ``service_`` names."""
 
     def of_kind(kind: str) -> DataFrame:
-        rows = silver[SERVICE_KINDS[kind]].select(F.lit(kind), "location_id", *service_columns(kind))
-        return rows.toDF("service_kind", "location_id", *service_columns("service"))
+        renamed = (f"{old} AS {new}" for old, new in zip(service_columns(kind), service_columns("service")))
+        return silver[SERVICE_KINDS[kind]].selectExpr(f"'{kind}' AS service_kind", "location_id", *renamed)
 
-    return union_all(map(of_kind, SERVICE_KINDS))
+    return union_all(map(of_kind, SERVICE_KINDS)).where("service_id IS NOT NULL")
 
 
 def listed_services(silver: Datasets) -> DataFrame:
     """The distinct ``location_id``, ``service_kind`` and ``service_id`` without nulls."""
-    known = F.isnotnull("location_id") & F.isnotnull("service_id")
-    return service_rows(silver).where(known).select("location_id", *SERVICE).distinct()
+    return _distinct_without_nulls(service_rows(silver), "location_id", *SERVICE)
 
 
 def offers(silver: Datasets) -> DataFrame:
@@ -62,16 +65,16 @@ def offers(silver: Datasets) -> DataFrame:
 
 def service_baskets(silver: Datasets) -> DataFrame:
     """``offers`` as a ``basket`` (the club) and an ``item`` written like ``activity:7``."""
-    return offers(silver).select(F.col("location_id").alias("basket"), F.concat_ws(":", *SERVICE).alias("item"))
+    return offers(silver).selectExpr("location_id AS basket", "concat(service_kind, ':', service_id) AS item")
 
 
 def service_names(silver: Datasets) -> DataFrame:
-    """The most frequent non-null ``service_name`` of each service that has one."""
-    named = service_rows(silver).where(F.isnotnull("service_id") & F.isnotnull("service_name"))
-    return most_common(named, SERVICE, ["service_name"]).select(*SERVICE, "service_name")
+    """Every service with its most frequent non-null ``service_name``; ties go to the smallest."""
+    names = service_rows(silver).groupBy(*SERVICE, "service_name").count()
+    return first_per_key(names, SERVICE, ["service_name IS NULL", "count DESC", "service_name"]).drop("count")
 
 
 def canonical_services(silver: Datasets) -> DataFrame:
     """One row per service: its most frequent wording, its number of ``wordings`` and how many rows agree."""
-    rows = service_rows(silver).where(F.isnotnull("service_id"))
-    return most_common(rows, SERVICE, service_columns("service")[1:]).withColumnRenamed("variants", "wordings")
+    _, *wording = service_columns("service")
+    return most_common(service_rows(silver), SERVICE, wording).withColumnRenamed("variants", "wordings")

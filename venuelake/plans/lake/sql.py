@@ -1,6 +1,6 @@
 """The results of ``queries`` in DuckDB SQL, and the common table expressions that other packages share."""
 
-from venuelake.functions.sql import flag, instant, integer, json_object, local_date, number
+from venuelake.functions.duckdb_sql import flag, instant, integer, json_object, local_date, number
 from venuelake.schemas import SERVICE_KINDS, SILVER
 
 UNION = "\nUNION ALL "

@@ -4,15 +4,13 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from venuelake.operators.checks import require_passed
-from venuelake.operators.joins import row_count, union_all
+from venuelake.concurrency import in_parallel
+from venuelake.functions.expressions import literal
+from venuelake.operators.checks import relation_sizes, require_passed
 from venuelake.plans.lake.silver_job import day_paths
-from venuelake.session import in_parallel
 from venuelake.sources.catalog import qualified, replace_table
-from venuelake.sources.tables import read_datasets
-from venuelake.sources.workspace import materialize
+from venuelake.sources.tables import read_datasets, settled
 
 
 def load_day(spark: SparkSession, run_date: date, silver_root: str, schema: str) -> DataFrame:
@@ -21,35 +19,30 @@ def load_day(spark: SparkSession, run_date: date, silver_root: str, schema: str)
 
 
 def load_datasets(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:
-    """Create or replace one table per Parquet dataset, with upper-case column names.
+    """Create or replace one table per Parquet dataset, with upper-case table and column names.
 
     Fails before touching any table if a dataset has no Parquet file, and after loading if a table's count
     differs from its dataset's. Returns the reconciliation, one row per table.
     """
-    sources = read_datasets(spark, paths)
+    sources = {dataset.upper(): rows for dataset, rows in read_datasets(spark, paths).items()}
 
-    def load(dataset: str) -> DataFrame:
-        rows = sources[dataset]
-        replace_table(rows.toDF(*(column.upper() for column in rows.columns)), schema, dataset.upper())
-        return spark.table(qualified(schema, dataset.upper()))
+    def load(table: str) -> tuple[str, int]:
+        rows = sources[table]
+        replace_table(rows.toDF(*(column.upper() for column in rows.columns)), schema, table)
+        return table, rows.count()
 
-    report = materialize(reconcile(sources, dict(zip(sources, in_parallel(spark, load, sources)))))
-    require_passed(report.withColumn("passed", F.col("source_rows") == F.col("loaded_rows")), "The load")
+    report = settled(reconcile(spark, schema, dict(in_parallel(spark, load, sources))))
+    require_passed(report, "The load", passed="source_rows = loaded_rows")
     return report
 
 
-def reconcile(sources: Mapping[str, DataFrame], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each dataset's row count beside the rows and clubs found in its table."""
-
-    def compare(dataset: str) -> DataFrame:
-        loaded = tables[dataset].agg(
-            F.count("*").alias("loaded_rows"), F.count_distinct("LOCATION_ID").alias("loaded_locations")
-        )
-        return loaded.select(
-            F.lit(dataset.upper()).alias("table_name"),
-            F.lit(",".join(tables[dataset].columns)).alias("column_names"),
-            row_count(sources[dataset]).alias("source_rows"),
-            "*",
-        )
-
-    return union_all(map(compare, sources))
+def reconcile(spark: SparkSession, schema: str, source_rows: Mapping[str, int]) -> DataFrame:
+    """The rows and clubs found in each table, beside the number of rows that its source had."""
+    tables = {table: spark.table(qualified(schema, table)) for table in source_rows}
+    return relation_sizes(tables, "LOCATION_ID").selectExpr(
+        "relation_name AS table_name",
+        "array_join(column_names, ',') AS column_names",
+        f"bigint({literal(source_rows)}[relation_name]) AS source_rows",
+        "row_count AS loaded_rows",
+        "key_values AS loaded_locations",
+    )

@@ -1,6 +1,6 @@
 """The results of ``queries`` in DuckDB SQL."""
 
-from venuelake.functions.sql import VALID_POSITION, distance_km, flag, instant, integer, local_date, number
+from venuelake.functions.duckdb_sql import VALID_POSITION, distance_km, flag, instant, integer, local_date, number
 from venuelake.plans.lake.sql import DAILY, DAY_NAMES, GOLD, LINES, PAGES, TYPED, UNION, field, tiers
 from venuelake.schemas import PRICE_TIERS, RAW_FIELDS, SERVICE_KINDS, SILVER, SILVER_KEYS
 

@@ -1,15 +1,9 @@
-"""A Spark session set up for these jobs, and a way to run independent actions side by side."""
+"""A Spark session set up for these jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 # Results do not depend on any of these settings; they only make the jobs faster.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -21,20 +15,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 10
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("venuelake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one Spark action per item at the same time, so that short jobs share the cluster.
-
-    The actions inherit the caller's job group, so cancelling the caller cancels them too.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]

@@ -1,20 +1,16 @@
-"""The Bronze folder: JSON-lines files at any depth below ``year=/month=/day=`` folders."""
+"""The Bronze folder: JSON-lines files at any depth below ``year=/month=/day=`` folders.
+
+A frame of lines has ``ingest_date``, ``line_text`` and ``line_place``: a struct with the line's ``file_path``
+that sorts in the order of arrival.
+"""
 
 import math
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from venuelake.functions.dates import (
-    ANY_DAY_FOLDER,
-    FOLDER_LEVELS,
-    day_folder,
-    file_day,
-    folder_columns,
-    folder_day,
-)
+from venuelake.functions.dates import ANY_DAY_FOLDER, day_folder, file_day, folder_day
 from venuelake.functions.json_text import on_one_line
 from venuelake.functions.scalars import total
 from venuelake.sources.files import Folder, fresh_name
@@ -22,6 +18,13 @@ from venuelake.sources.landing import land_batch, landed_days
 
 COMPACTED_FILE_BYTES = 128 << 20
 
+# What must be equal in a day and its compacted copy.
+_CONTENT = (
+    "count(*) AS lines",
+    f"{total('octet_length(line_text)')} AS text_bytes",
+    "bit_xor(xxhash64(line_text)) AS checksum",
+)
+
 
 def bronze_days(spark: SparkSession, root: str) -> list[date]:
     """The dates that Bronze holds, in order."""
@@ -30,74 +33,68 @@ def bronze_days(spark: SparkSession, root: str) -> list[date]:
 
 
 def read_lines(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
-    """The lines of ``days``: ``ingest_date``, ``line_place`` and ``line_text``. No other day is listed.
-
-    ``line_place`` sorts by file path, then by position in the file.
-    """
+    """The lines of ``days``, placed by file path and then by position in the file. No other day is listed."""
     folder, paths = Folder(spark, root), []
     for day in days:
         paths += [f"{run}/new" for run in _unfinished_switches(folder, day)]
         paths += [day_folder(day)] if folder.exists(day_folder(day)) else []
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial")
-    )
-    return spark.read.text([folder.path(path) for path in paths], recursiveFileLookup=True).select(
-        file_day().alias("ingest_date"), place.alias("line_place"), F.col("value").alias("line_text")
-    )
+    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS serial)"
+    texts = spark.read.text([folder.path(path) for path in paths], recursiveFileLookup=True)
+    return texts.selectExpr(f"{file_day()} AS ingest_date", f"{place} AS line_place", "value AS line_text")
 
 
-def append_lines(lines: DataFrame, order: Iterable[str], root: str, batch: str) -> None:
-    """Land ``line_text`` under its ``ingest_date`` so that ``line_place`` follows ``order``."""
-    ordered = lines.orderBy("ingest_date", *order).select("ingest_date", on_one_line(F.col("line_text")))
-    land_batch(ordered.toDF("ingest_date", "value"), "ingest_date", root, batch, "text")
+def table_lines(table: DataFrame) -> DataFrame:
+    """The lines of a Bronze folder that was exported as a table with ``line_id`` and ``file_name``."""
+    place = "struct(line_id, file_name AS file_path) AS line_place"
+    return table.selectExpr("ingest_date", place, f"{on_one_line('line_text')} AS line_text")
 
 
-def restore_files(lines: DataFrame, root: str) -> None:
-    """Rebuild a Bronze folder from its table of lines, with one file per date and ``file_name``."""
-    filed = lines.repartition("ingest_date", "file_name").select(
-        *(value.alias(level) for level, value in folder_columns(F.col("ingest_date")).items()),
-        F.sha1("file_name").alias("batch"),
-        on_one_line(F.col("line_text")).alias("value"),
-    )
-    filed.write.partitionBy(*FOLDER_LEVELS, "batch").text(root)
+def append_lines(lines: DataFrame, order: Iterable[str], root: str, batch: str) -> None:
+    """Land ``line_text`` under its ``ingest_date`` so that ``line_place`` follows ``order``.
+
+    The sort also gives each day few, large files, and spreads a large day over many tasks.
+    """
+    ordered = lines.orderBy("ingest_date", *order).selectExpr("ingest_date", f"{on_one_line('line_text')} AS value")
+    land_batch(ordered, "ingest_date", root, batch, "text")
 
 
 def compact_day(spark: SparkSession, root: str, day: date, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
-    """Rewrite one day as few large files with the same lines in the same order. Returns the old file count.
+    """Rewrite one day in place unless it is compact already. Returns its number of files before.
 
-    The copy is written aside and compared with the day. One rename then retires the old folder to
-    ``_compaction``, where it is kept; from that moment ``read_lines`` gives the copy, even if the job stops
-    before the copy has been moved into the day folder. Do not compact a day while a drain writes to it.
+    Do not compact a day while a drain writes to it.
     """
-    folder, live = Folder(spark, root), day_folder(day)
+    folder = Folder(spark, root)
     _finish_switches(folder, day)
-    if not folder.exists(live):
-        return 0
-    stored_bytes = folder.size(live)
     lines = read_lines(spark, root, [day])
-    before = _summary(lines, "line_place.file_path", "line_text")
-    files = max(1, math.ceil(before.text_bytes / file_bytes))
-    if before.files <= files:
-        return before.files
+    files = lines.select("line_place.file_path").distinct().count()
+    if files <= max(1, math.ceil(folder.size(day_folder(day)) / file_bytes)):
+        return files
+    return write_compacted(lines, root, day, file_bytes)
 
-    run = fresh_name(f"_compaction/{live}/run")
-    ordered = lines.repartitionByRange(files, "line_place").sortWithinPartitions("line_place")
-    ordered.select("line_text").write.text(folder.path(f"{run}/new"))
-    after = _summary(spark.read.text(folder.path(f"{run}/new")), "_metadata.file_path", "value")
-    if after[1:] != before[1:] or folder.size(live) != stored_bytes:
-        raise RuntimeError(f"{live} differs from its compacted copy and stays as it is: {before}, {after}")
-    folder.move(live, f"{run}/old")
-    _finish_switches(folder, day)
-    return before.files
 
+def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
+    """Make one day consist of these lines, in their order and in few large files. Returns the files they were in.
 
-def _summary(lines: DataFrame, file: str, text: str) -> Row:
-    return lines.agg(
-        F.count_distinct(file).alias("files"),
-        F.count("*").alias("lines"),
-        total(F.octet_length(text)).alias("text_bytes"),
-        F.bit_xor(F.xxhash64(text)).alias("checksum"),
-    ).first()
+    The copy is written aside and compared with the lines. One rename then retires the old folder to
+    ``_compaction``, where it is kept; from that moment ``read_lines`` gives the copy, even if the job stops
+    before the copy has been moved into the day folder.
+    """
+    folder, live = Folder(lines.sparkSession, root), day_folder(day)
+    _finish_switches(folder, day)
+    stored_bytes = folder.size(live)
+    files_before, *content = lines.selectExpr("count(DISTINCT line_place.file_path)", *_CONTENT).first()
+    _, text_bytes, _ = content
+
+    run = fresh_name(f"_compaction/{live}/run")
+    ranges = lines.repartitionByRange(max(1, math.ceil(text_bytes / file_bytes)), "line_place")
+    ranges.sortWithinPartitions("line_place").select("line_text").write.text(folder.path(f"{run}/new"))
+    copied = lines.sparkSession.read.text(folder.path(f"{run}/new")).toDF("line_text").selectExpr(*_CONTENT).first()
+    if list(copied) != content or folder.size(live) != stored_bytes:
+        raise RuntimeError(f"{live} differs from its compacted copy and stays as it is: {content}, {copied}")
+    if folder.exists(live):
+        folder.move(live, f"{run}/old")
+    _move_in(folder, run, day)
+    return files_before
 
 
 def _unfinished_switches(folder: Folder, day: date) -> list[str]:
@@ -108,5 +105,9 @@ def _unfinished_switches(folder: Folder, day: date) -> list[str]:
 
 def _finish_switches(folder: Folder, day: date) -> None:
     for run in _unfinished_switches(folder, day):
-        # The name sorts before those of batches that land later.
-        folder.move(f"{run}/new", f"{day_folder(day)}/batch=0-compacted")
+        _move_in(folder, run, day)
+
+
+def _move_in(folder: Folder, run: str, day: date) -> None:
+    # The name sorts before those of batches that land later.
+    folder.move(f"{run}/new", f"{day_folder(day)}/batch=0-compacted")

@@ -29,14 +29,16 @@ class Folder:
         return f"{self.root}/{relative}"
 
     def exists(self, relative: str = "") -> bool:
+        """Whether there is a file or folder at the path."""
         return self._fs.exists(self._at(relative))
 
     def is_file(self, relative: str = "") -> bool:
+        """Whether there is a file at the path."""
         return self._fs.isFile(self._at(relative))
 
     def size(self, relative: str = "") -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._at(relative)).getLength()
+        """The bytes in a file, or in all files below a folder; 0 if there is neither."""
+        return self._fs.getContentSummary(self._at(relative)).getLength() if self.exists(relative) else 0
 
     def glob(self, pattern: str) -> list[str]:
         """The relative paths that match, in ascending order."""
@@ -70,6 +72,7 @@ class Folder:
             self._fs.delete(self._at(child), True)
 
     def read_text(self, relative: str) -> str:
+        """The content of a small file."""
         stream = self._fs.open(self._at(relative))
         try:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")

@@ -30,9 +30,7 @@ def landed_days(spark: SparkSession, root: str) -> list[date]:
     return [folder_day(path) for path in Folder(spark, root).glob(ANY_DAY_FOLDER)]
 
 
-def read_landed(
-    spark: SparkSession, root: str, schema: T.StructType, days: Iterable[date] | None = None
-) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, schema: T.StructType, days: Iterable[date] | None = None) -> DataFrame:
     """The landed Parquet rows of some or all days. Other days' folders are not even listed."""
     folder = Folder(spark, root)
     wanted = map(day_folder, landed_days(spark, root) if days is None else days)

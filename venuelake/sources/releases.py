@@ -14,11 +14,11 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import FOLDER_LEVELS, day_folder, file_day, folder_columns
-from venuelake.session import in_parallel
+from venuelake.functions.expressions import columns
 from venuelake.sources.files import Folder, fresh_name
 
 
@@ -72,12 +72,16 @@ class Release:
 
     def read_days(self, table: str, day_column: str, days: Iterable[date] | None = None) -> DataFrame:
         """Some or all days of a table written by ``replace_days``, with each folder's date."""
-        return self.read(table, None if days is None else map(str, days)).withColumn(day_column, file_day())
+        rows = self.read(table, None if days is None else map(str, days))
+        return rows.selectExpr("*", f"{file_day()} AS {day_column}")
+
+    def emptied(self, *tables: str) -> Release:
+        """A draft in which the given tables have no rows."""
+        return dataclasses.replace(self, parts={**self.parts, **{table: {} for table in tables}})
 
     def replace(self, tables: Mapping[str, DataFrame]) -> Release:
         """A draft in which the given tables hold these rows only."""
-        emptied = dataclasses.replace(self, parts={**self.parts, **{table: {} for table in tables}})
-        return emptied.replace_part(tables, "base")
+        return self.emptied(*tables).replace_part(tables, "base")
 
     def replace_part(self, tables: Mapping[str, DataFrame], label: str, subfolder: str = "") -> Release:
         """A draft in which the part ``label`` of each given table, new or not, holds these rows."""
@@ -99,7 +103,7 @@ class Release:
 
         def write(table: str) -> None:
             # Rebalancing gives few files per day and still splits a day that is too large for one task.
-            filed = tables[table].hint("rebalance", day_column).withColumns(folder_columns(F.col(day_column)))
+            filed = tables[table].hint("rebalance", day_column).withColumns(columns(**folder_columns(day_column)))
             filed.drop(day_column).write.partitionBy(*FOLDER_LEVELS).parquet(root.path(f"{run}/{table}"))
             for folder in folders[table].values():
                 if not root.exists(folder):

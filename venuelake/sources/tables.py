@@ -1,14 +1,13 @@
 """The input tables: a folder that holds ``<name>.parquet``, as a file or a folder, for each table."""
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuelake.concurrency import in_parallel
+from venuelake.functions.expressions import literal
 from venuelake.schemas import SILVER, TABLES
-from venuelake.session import in_parallel
 from venuelake.sources.files import Folder
 
 Datasets = dict[str, DataFrame]
@@ -17,6 +16,7 @@ FILES_PER_BATCH = 1000
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -27,18 +27,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_json_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of JSON text, spread by its id column so that every core helps to parse it."""
-    return spread(read_table(spark, data_dir, name), TABLES[name].names[0])
+    return spread(read_table(spark, data_dir, name), TABLES[name].names[:1])
 
 
-def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores. A large one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if scan.rdd.getNumPartitions() < cores else scan
+def spread(rows: DataFrame, unique_key: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
+    """Repartition rows whose scan has fewer splits than the cluster has cores. Large inputs are not shuffled.
 
+    JSON compresses so well that a few small files can hold minutes of parsing. For a stream, pass a batch
+    ``scan`` of the same files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *unique_key) if splits < cores else rows
 
-def read_silver(spark: SparkSession, data_dir: str) -> Datasets:
-    """The six Silver datasets under their declared schemas."""
-    return {dataset: read_table(spark, data_dir, f"silver_{dataset}") for dataset in SILVER}
+
+def read_silver(spark: SparkSession, data_dir: str, *datasets: str) -> Datasets:
+    """The named Silver datasets, or all six, under their declared schemas."""
+    return {dataset: read_table(spark, data_dir, f"silver_{dataset}") for dataset in datasets or SILVER}
 
 
 def silver_paths(data_dir: str) -> dict[str, str]:
@@ -58,20 +63,23 @@ def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> Datasets:
     return dict(zip(paths, in_parallel(spark, read, paths.values())))
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
     """A few rows of metadata as a frame. Unlike ``createDataFrame`` this starts no Python workers."""
-    schema = T.StructType.fromDDL(columns)
-    text = json.dumps([dict(zip(schema.names, row)) for row in rows], default=str)
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(schema))))
+    listed = ", ".join(f"({', '.join(map(literal, row))})" for row in rows or [(None,) * len(schema)])
+    typed = (f"CAST(col{n} AS {field.dataType.simpleString()}) AS {field.name}" for n, field in enumerate(schema, 1))
+    return spark.sql(f"SELECT {', '.join(typed)} FROM VALUES {listed} LIMIT {len(rows)}")
+
+
+def settled(report: DataFrame) -> DataFrame:
+    """Compute a report of a fixed, small number of rows now, so that it can be checked and kept without a rerun."""
+    return literal_rows(report.sparkSession, report.collect(), report.schema)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
     """A Parquet file or growing folder as a stream, in batches of at most ``files_per_batch`` files."""
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
-        parent, _, name = str(path).rpartition("/")
-        path = f"{parent}/{{{name}}}"
+        parent, slash, name = str(path).rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     return spark.readStream.schema(schema).options(**limit).parquet(str(path))

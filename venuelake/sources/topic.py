@@ -7,13 +7,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuelake.functions.json_text import utf8_text
 from venuelake.functions.scalars import in_utc
 from venuelake.operators.records import decode_records
 from venuelake.schemas import MESSAGE, RAW_FIELDS
-from venuelake.sources.tables import FILES_PER_BATCH, stream_parquet
+from venuelake.sources.tables import FILES_PER_BATCH, spread, stream_parquet
 
 MESSAGE_PLACE = ("msg_partition", "msg_offset")
 
@@ -26,12 +25,16 @@ class FolderTopic:
     files_per_batch: int | None = FILES_PER_BATCH
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGE, self.files_per_batch).fillna({"msg_partition": 0})
+        """The messages from the earliest on, in batches of at most ``files_per_batch`` files."""
+        messages = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch).fillna({"msg_partition": 0})
+        return spread(messages, MESSAGE_PLACE, scan=self.read(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the topic holds now."""
         return spark.read.schema(MESSAGE).parquet(self.path).fillna({"msg_partition": 0})
 
     def publish(self, messages: DataFrame) -> None:
+        """Append the messages with the places and times that they have."""
         messages.select(*MESSAGE.names).write.mode("append").parquet(self.path)
 
 
@@ -44,15 +47,18 @@ class KafkaTopic:
     messages_per_batch: int = 10_000_000
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        """The messages from the earliest on. Even a topic of one partition is read by all cores."""
         reader = spark.readStream.format("kafka").options(
-            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=self.messages_per_batch
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxOffsetsPerTrigger=self.messages_per_batch,
+            minPartitions=spark.sparkContext.defaultParallelism,
         )
         return from_kafka(reader.options(**self.options).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send the values; the broker assigns places and times."""
-        values = messages.select(F.col("msg_value").alias("value"))
-        values.write.format("kafka").options(topic=self.name, **self.options).save()
+        messages.selectExpr("msg_value AS value").write.format("kafka").options(topic=self.name, **self.options).save()
 
 
 Topic = FolderTopic | KafkaTopic
@@ -60,14 +66,10 @@ Topic = FolderTopic | KafkaTopic
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka connector as messages."""
-    return rows.select(
-        F.col("partition").cast("bigint").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        in_utc(F.col("timestamp")).alias("produced_at"),
-        F.col("value").alias("msg_value"),
-    )
+    return rows.selectExpr("bigint(`partition`)", "`offset`", in_utc("`timestamp`"), "value").toDF(*MESSAGE.names)
 
 
 def decode_messages(messages: DataFrame, fields: Iterable[str] = RAW_FIELDS) -> DataFrame:
     """Add ``is_record`` (valid UTF-8 holding one JSON object) and the raw ``fields`` to every message."""
-    return decode_records(messages, utf8_text(F.col("msg_value")), fields)
+    texts = messages.selectExpr("*", f"{utf8_text('msg_value')} AS _text")
+    return decode_records(texts, "_text", fields).drop("_text")

@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from venuelake.functions.expressions import named
 from venuelake.operators.joins import attach, union_all
 from venuelake.sources.files import fresh_name
 from venuelake.sources.releases import Release
@@ -26,30 +26,30 @@ class KeyedTables:
 
     def read(self, release: Release, table: str) -> DataFrame:
         """The current rows of one table."""
-        labels = list(release.parts.get(table, ()))
-        if len(labels) < 2:
+        parts = list(enumerate(release.parts.get(table, ())))
+        if len(parts) < 2:
             return release.read(table)
 
-        def numbered(name: str, first: int) -> DataFrame:
-            parts = list(enumerate(labels))[first:]
-            return union_all(release.read(name, [label]).withColumn("_part", F.lit(i)) for i, label in parts)
+        def numbered(name: str, wanted: list[tuple[int, str]]) -> DataFrame:
+            return union_all(release.read(name, [label]).selectExpr("*", f"{n} AS _part") for n, label in wanted)
 
-        replaced = numbered(REPLACED_KEYS, 1).groupBy(*self.key).agg(F.max("_part").alias("_last"))
-        rows = attach(numbered(table, 0), replaced, self.key, "left")
-        return rows.where(F.col("_part") == F.coalesce("_last", F.lit(0))).drop("_part", "_last")
+        replaced = numbered(REPLACED_KEYS, parts[1:]).groupBy(*self.key).agg(*named(_last="max(_part)"))
+        rows = attach(numbered(table, parts), replaced, self.key, "left")
+        return rows.where("_part = coalesce(_last, 0)").drop("_part", "_last")
 
     def upsert(self, release: Release, keys: DataFrame, tables: Mapping[str, DataFrame]) -> Release:
         """A draft in which all rows of ``keys`` are gone and the rows of ``tables`` stand in their place.
 
         Pass every table of the group each time. A key without new rows is thereby deleted.
         """
+        parts = max(len(release.parts.get(table, ())) for table in tables)
+        if not parts:
+            return release.replace(tables)
         keys = keys.select(*self.key)
-        parts = len(release.parts.get(REPLACED_KEYS, ()))
-        if 0 < parts < self.max_parts:
+        if parts < self.max_parts:
             return release.replace_part({**tables, REPLACED_KEYS: keys}, fresh_name("change"))
-        if parts:
-            tables = {
-                table: self.read(release, table).join(keys, list(self.key), "left_anti").unionByName(rows)
-                for table, rows in tables.items()
-            }
-        return release.replace({**tables, REPLACED_KEYS: keys.limit(0)})
+        folded = {
+            table: self.read(release, table).join(keys, list(self.key), "left_anti").unionByName(rows)
+            for table, rows in tables.items()
+        }
+        return release.emptied(REPLACED_KEYS).replace(folded)

@@ -4,9 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from venuelake.functions.expressions import Sql, named
 from venuelake.sources.files import Folder, fresh_name
 
 
@@ -31,8 +31,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new path in shared storage for an intermediate table, which is removed on exit."""
-    with Folder(spark, shared_root(spark)).temporary_child("scratch") as child:
-        yield f"{shared_root(spark)}/{child}"
+    shared = Folder(spark, shared_root(spark))
+    with shared.temporary_child("scratch") as child:
+        yield shared.path(child)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -41,11 +42,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def materialize_counting(frame: DataFrame, condition: Sql = "true") -> tuple[DataFrame, int]:
     """``materialize``, and count the rows that meet ``condition`` in the same pass."""
     seen = Observation()
-    stored = materialize(frame.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(frame.observe(seen, *named(matches=f"count_if({condition})")))
+    return stored, seen.get["matches"]
 
 
 def store(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -1,45 +1,44 @@
 """Alert on incoming prices that depart from the published ones."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from venuelake.functions.dates import local_date
+from venuelake.functions.expressions import array_of, literal, named, row_of
 from venuelake.functions.scalars import finite_positive
-from venuelake.operators.joins import attach
-from venuelake.plans.lake.silver import tier_prices, typed
+from venuelake.plans.lake.silver import PRICE_COLUMNS, typed_records
 from venuelake.schemas import PRICE_TIERS
-from venuelake.sources.landing import land_batch, read_landed
+from venuelake.sources.landing import read_landed
 from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
 from venuelake.sources.workspace import scratch_folder, store
-from venuelake.streaming.batches import for_each_batch
+from venuelake.streaming.batches import append_by_day, for_each_batch
 
 # An alert needs a difference of more than one part in this many of the published price.
 TOLERANCE_PARTS = 10
 
 
 def published_prices(clubs: DataFrame) -> DataFrame:
-    """The highest finite price above zero of each club and tier."""
-    prices = tier_prices(clubs.where(F.isnotnull("location_id")), "location_id")
-    prices = prices.where(finite_positive(F.col("price")).isNotNull())
-    return prices.groupBy("location_id", "tier").agg(F.max("price").alias("published_price"))
+    """One row per club, with its highest finite price above zero in each tier."""
+    highest = {f"published_{tier}": f"max({finite_positive(f'price_{tier}')})" for tier in PRICE_TIERS}
+    return clubs.where("location_id IS NOT NULL").groupBy("location_id").agg(*named(**highest))
 
 
 def incoming_prices(messages: DataFrame) -> DataFrame:
-    """Each readable ``new_price`` in the messages, by place, club and tier."""
-    records = decode_messages(messages, ["location_id", "prices"]).select(
-        *MESSAGE_PLACE,
-        local_date(F.col("produced_at")).alias("day"),
-        *map(typed, ["location_id", *(f"price_{tier}" for tier in PRICE_TIERS)]),
-    )
-    prices = tier_prices(records.where(F.isnotnull("location_id")), *MESSAGE_PLACE, "day", "location_id")
-    return prices.where(F.isnotnull("price")).withColumnRenamed("price", "new_price")
+    """The place, time, club and four prices of each message that names a club."""
+    records = decode_messages(messages, ["location_id", "prices"])
+    return typed_records(records, [*MESSAGE_PLACE, "produced_at", *PRICE_COLUMNS])
 
 
 def departures(incoming: DataFrame, published: DataFrame) -> DataFrame:
-    """The incoming prices that differ from the published one by more than a tenth of it."""
-    new, old = F.col("new_price"), F.col("published_price")
-    compared = attach(incoming, published, ["location_id", "tier"])
-    return compared.where(TOLERANCE_PARTS * F.abs(new - old) > old).withColumn("price_ratio", new / old)
+    """One row per message and tier whose price differs from the published one by more than a tenth of it."""
+    tiers = array_of(
+        row_of(tier=literal(tier), published_price=f"published_{tier}", new_price=f"price_{tier}")
+        for tier in PRICE_TIERS
+    )
+    compared = incoming.join(published, "location_id").selectExpr(
+        *MESSAGE_PLACE, f"{local_date('produced_at')} AS day", "location_id", f"inline({tiers})"
+    )
+    departed = compared.where(f"{TOLERANCE_PARTS} * abs(new_price - published_price) > published_price")
+    return departed.selectExpr("*", "new_price / published_price AS price_ratio")
 
 
 def raise_alerts(messages: DataFrame, clubs: DataFrame, output_root: str, checkpoint: str) -> DataFrame:
@@ -52,7 +51,7 @@ def raise_alerts(messages: DataFrame, clubs: DataFrame, output_root: str, checkp
         published = store(published_prices(clubs), scratch)
 
         def append(batch: DataFrame, name: str) -> None:
-            land_batch(departures(batch, published).hint("rebalance", "day"), "day", output_root, name)
+            append_by_day(departures(batch, published), output_root, name)
 
         for_each_batch(incoming, checkpoint, append)
         return read_landed(spark, output_root, departures(incoming, published).drop("day").schema)

@@ -3,12 +3,11 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from venuelake.functions.dates import local_date
 from venuelake.operators.days import list_days
 from venuelake.schemas import MESSAGE
-from venuelake.sources.landing import land_batch, read_landed
+from venuelake.sources.landing import land_batch, landed_days, read_landed
 
 
 def for_each_batch(
@@ -32,19 +31,25 @@ def for_each_batch(
     writer.foreachBatch(run).trigger(availableNow=True).start().awaitTermination()
 
 
-def not_landed_before(rows: DataFrame, keys: Sequence[str], day_column: str, root: str, batch: str) -> DataFrame:
-    """The rows whose keys no other batch has landed under ``root``. The keys must determine the day.
+def append_by_day(rows: DataFrame, root: str, batch: str) -> None:
+    """Land rows under their ``day``, in few files per day. A day that is too large for one task is split."""
+    land_batch(rows.hint("rebalance", "day"), "day", root, batch)
+
+
+def not_landed_before(rows: DataFrame, keys: Sequence[str], root: str, batch: str) -> DataFrame:
+    """The rows whose keys no other batch has landed under ``root``. The keys must determine the ``day``.
 
     The output itself is the memory, so nothing is forgotten and executor state does not grow. Only the key
     columns of the days that this batch touches are read.
     """
-    landed = read_landed(rows.sparkSession, root, rows.select(*keys).schema, list_days(rows, day_column))
-    earlier = landed.where(~F.col("_metadata.file_path").contains(f"/batch={batch}/"))
+    if not landed_days(rows.sparkSession, root):
+        return rows
+    landed = read_landed(rows.sparkSession, root, rows.select(*keys).schema, list_days(rows, "day"))
+    earlier = landed.where(f"NOT contains(_metadata.file_path, '/batch={batch}/')")
     return rows.join(earlier, list(keys), "left_anti")
 
 
 def quarantine_messages(messages: DataFrame, root: str, batch: str) -> None:
     """Land the messages that have a ``reason``, with their place and original bytes, by local date."""
-    rejected = messages.where(F.col("reason").isNotNull())
-    day = local_date(F.col("produced_at")).alias("day")
-    land_batch(rejected.select(*MESSAGE.names, "reason", day).hint("rebalance", "day"), "day", root, batch)
+    rejected = messages.where("reason IS NOT NULL")
+    append_by_day(rejected.selectExpr(*MESSAGE.names, "reason", f"{local_date('produced_at')} AS day"), root, batch)

@@ -1,14 +1,16 @@
 """Drain the topic into Bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuelake.functions.dates import file_day, folder_name, local_date
-from venuelake.functions.json_text import STRICT, is_json_object, utf8_text
-from venuelake.schemas import MESSAGE
+from venuelake.functions.expressions import named
+from venuelake.functions.json_text import parse_json
+from venuelake.operators.joins import union_all
+from venuelake.plans.lake.silver import rejection_reason
+from venuelake.schemas import MESSAGE, TEXT, struct_of
 from venuelake.sources.bronze import append_lines, bronze_days, read_lines
 from venuelake.sources.landing import read_landed
-from venuelake.sources.topic import MESSAGE_PLACE
+from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
 from venuelake.streaming.batches import for_each_batch, quarantine_messages
 
 
@@ -18,33 +20,28 @@ def drain_to_bronze(messages: DataFrame, bronze_root: str, quarantine_root: str,
     A value that is one JSON object in valid UTF-8 becomes a Bronze line with its content unchanged, in
     topic order. Any other goes to quarantine. The topic sets the size of the batches.
     """
-    text = utf8_text(F.col("msg_value"))
-    reason = F.when(~is_json_object(text), "not_a_json_object")
 
     def land(batch: DataFrame, name: str) -> None:
-        lines = batch.where(F.col("reason").isNull()).select(
-            *MESSAGE_PLACE, local_date(F.col("produced_at")).alias("ingest_date"), text.alias("line_text")
+        lines = batch.where("reason IS NULL").selectExpr(
+            *MESSAGE_PLACE, f"{local_date('produced_at')} AS ingest_date", "string(msg_value) AS line_text"
         )
         append_lines(lines, MESSAGE_PLACE, bronze_root, name)
         quarantine_messages(batch, quarantine_root, name)
 
-    for_each_batch(messages.withColumn("reason", reason), checkpoint, land)
+    checked = decode_messages(messages, fields=())
+    for_each_batch(checked.selectExpr(*MESSAGE.names, f"{rejection_reason(decoded=True)} AS reason"), checkpoint, land)
 
 
 def drain_report(spark: SparkSession, bronze_root: str, quarantine_root: str) -> DataFrame:
     """For each day ``folder``: its ``landed`` lines, ``quarantined`` messages and distinct raw ids."""
-    lines = read_lines(spark, bronze_root, bronze_days(spark, bronze_root)).select(
-        "ingest_date",
-        F.lit(True).alias("landed"),
-        F.from_json("line_text", "location_id string", STRICT)["location_id"].alias("location_id"),
-    )
-    rejected = read_landed(spark, quarantine_root, MESSAGE).select(
-        file_day().alias("ingest_date"), F.lit(False).alias("landed")
-    )
-    days = lines.unionByName(rejected, allowMissingColumns=True).groupBy("ingest_date")
-    counted = days.agg(
-        F.count_if("landed").alias("landed"),
-        F.count_if(~F.col("landed")).alias("quarantined"),
-        F.count_distinct("location_id").alias("locations"),
-    )
-    return counted.select(folder_name(F.col("ingest_date")).alias("folder"), "landed", "quarantined", "locations")
+    raw_id = f"{parse_json('line_text', struct_of(location_id=TEXT))}.location_id AS location_id"
+    lines = read_lines(spark, bronze_root, bronze_days(spark, bronze_root))
+    landed = lines.selectExpr("ingest_date", "true AS is_line", raw_id)
+    rejected = read_landed(spark, quarantine_root, MESSAGE).selectExpr(f"{file_day()} AS ingest_date")
+    counts = {
+        "landed": "count(is_line)",
+        "quarantined": "count_if(is_line IS NULL)",
+        "locations": "count(DISTINCT location_id)",
+    }
+    days = union_all([landed, rejected]).groupBy("ingest_date").agg(*named(**counts))
+    return days.selectExpr(f"{folder_name('ingest_date')} AS folder", *counts)

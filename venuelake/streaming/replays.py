@@ -1,13 +1,13 @@
 """Pass each observation of a club on once, however often and however late the topic repeats it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from venuelake.operators.ranking import top_per_key
-from venuelake.plans.lake.silver import typed
-from venuelake.sources.landing import land_batch, read_landed
+from venuelake.operators.ranking import first_per_key
+from venuelake.plans.lake.silver import rejection_reason, typed
+from venuelake.schemas import MESSAGE
+from venuelake.sources.landing import read_landed
 from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
-from venuelake.streaming.batches import for_each_batch, not_landed_before, quarantine_messages
+from venuelake.streaming.batches import append_by_day, for_each_batch, not_landed_before, quarantine_messages
 
 OBSERVATION = ["location_id", "scraped_at"]
 
@@ -18,20 +18,13 @@ def drop_replays(messages: DataFrame, output_root: str, quarantine_root: str, ch
     The output keeps the original value and is filed by the UTC date of the instant, so a batch is compared
     with the days that it touches and no others.
     """
-    fields = [*OBSERVATION, "club_name"]
-    reason = (
-        F.when(~F.col("is_record"), "not_a_json_object")
-        .when(F.col("location_id").isNull(), "unusable_location_id")
-        .when(F.col("scraped_at").isNull(), "unusable_scraped_at")
-    )
-    decoded = decode_messages(messages, fields).withColumns({name: typed(name) for name in fields})
-    decoded = decoded.withColumn("reason", reason).drop("is_record")
+    fields, reason = [*OBSERVATION, "club_name"], rejection_reason(*OBSERVATION, decoded=True)
+    decoded = decode_messages(messages, fields).selectExpr(*MESSAGE.names, *map(typed, fields), f"{reason} AS reason")
 
     def append(batch: DataFrame, name: str) -> None:
-        usable = batch.where(F.col("reason").isNull()).withColumn("day", F.col("scraped_at").cast("date"))
-        firsts = top_per_key(usable, OBSERVATION, MESSAGE_PLACE, 1).drop("place", "reason")
-        new = not_landed_before(firsts, OBSERVATION, "day", output_root, name)
-        land_batch(new.hint("rebalance", "day"), "day", output_root, name)
+        usable = batch.where("reason IS NULL").selectExpr("* EXCEPT (reason)", "date(scraped_at) AS day")
+        firsts = first_per_key(usable, OBSERVATION, MESSAGE_PLACE)
+        append_by_day(not_landed_before(firsts, OBSERVATION, output_root, name), output_root, name)
         quarantine_messages(batch, quarantine_root, name)
 
     for_each_batch(decoded, checkpoint, append)

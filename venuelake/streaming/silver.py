@@ -1,10 +1,10 @@
 """Keep the six Silver tables current straight from the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from venuelake.functions.expressions import columns
 from venuelake.operators.joins import newer_rows
-from venuelake.plans.lake.silver import datasets, latest_records, typed
+from venuelake.plans.lake.silver import datasets, latest_records, rejection_reason
 from venuelake.schemas import INSTANT, INTEGER, SILVER, struct_of
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
@@ -33,10 +33,8 @@ def apply_records(spark: SparkSession, records: DataFrame, root: str) -> None:
 
 def topic_to_silver(messages: DataFrame, root: str, quarantine_root: str, checkpoint: str) -> None:
     """Apply each batch of messages to the tables under ``root`` and quarantine the unusable ones."""
-    reason = F.when(~F.col("is_record"), "not_a_json_object")
-    reason = reason.when(typed("location_id").isNull(), "unusable_location_id")
-    decoded = decode_messages(messages).withColumn("reason", reason)
-    decoded = decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value")))
+    decoded = decode_messages(messages).withColumns(columns(reason=rejection_reason("location_id", decoded=True)))
+    decoded = decoded.withColumns(columns(msg_value="IF(reason IS NULL, NULL, msg_value)"))
 
     def apply(batch: DataFrame, name: str) -> None:
         quarantine_messages(batch, quarantine_root, name)

@@ -1,6 +1,6 @@
 """The final results of ``queries`` in DuckDB SQL, computed over all input at once."""
 
-from venuelake.functions.sql import instant, integer, json_object, local_date, number
+from venuelake.functions.duckdb_sql import instant, integer, json_object, local_date, number
 from venuelake.plans.lake.sql import CHILD_ROWS, LATEST, field, tiers
 from venuelake.schemas import PRICE_TIERS
 

@@ -1,17 +1,17 @@
 """Monitor the topic's traffic by period and by burst. There is no watermark: no message is too late."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.functions.expressions import Sql, named
 from venuelake.functions.scalars import total
 from venuelake.operators.joins import union_all
 from venuelake.plans.lake.silver import typed
 from venuelake.schemas import INSTANT, INTEGER, struct_of
-from venuelake.sources.landing import land_batch
 from venuelake.sources.releases import Release
 from venuelake.sources.topic import decode_messages
 from venuelake.sources.upserts import KeyedTables
-from venuelake.streaming.batches import for_each_batch, not_landed_before
+from venuelake.streaming.batches import append_by_day, for_each_batch, not_landed_before
 
 PERIOD_SECONDS = 300
 
@@ -22,12 +22,21 @@ PERIODS = struct_of(window_start=INSTANT, messages=INTEGER, message_bytes=INTEGE
 
 BY_SLOT = KeyedTables(["slot"])
 
+# How stretches of traffic add up to a longer one.
+_SPAN = {
+    "session_start": "min(session_start)",
+    "session_end": "max(session_end)",
+    "messages": "sum(messages)",
+    "message_bytes": total("message_bytes"),
+    "min_offset": "min(min_offset)",
+    "max_offset": "max(max_offset)",
+}
 
-def _slot_start(instant: Column, seconds: int) -> Column:
+
+def _slot_start(instant: Sql, seconds: int) -> Sql:
     """The start of the slot that holds an instant, with slots counted from each UTC midnight."""
-    midnight = instant.cast("date").cast("timestamp_ntz")
-    elapsed = 3600 * F.hour(instant) + 60 * F.minute(instant) + F.second(instant)
-    return F.timestamp_add("SECOND", elapsed - elapsed % seconds, midnight)
+    midnight = f"CAST(date({instant}) AS TIMESTAMP_NTZ)"
+    return f"timestampadd(SECOND, timestampdiff(SECOND, {midnight}, {instant}) div {seconds} * {seconds}, {midnight})"
 
 
 def track_periods(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
@@ -36,78 +45,67 @@ def track_periods(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
     A batch adds its counts to the stored periods. A club counts for a period the first time that the two
     meet, which the append-only ``sightings`` remember.
     """
-    spark, sighting = messages.sparkSession, ["window_start", "location_id"]
-    observed = decode_messages(messages, ["location_id"]).select(
-        _slot_start(F.col("produced_at"), PERIOD_SECONDS).alias("window_start"),
+    spark, sighting, sightings_root = messages.sparkSession, ["window_start", "location_id"], f"{root}/sightings"
+    observed = decode_messages(messages, ["location_id"]).selectExpr(
+        f"{_slot_start('produced_at', PERIOD_SECONDS)} AS window_start",
         typed("location_id"),
-        F.length("msg_value").alias("message_bytes"),
-        (~F.col("is_record")).cast("int").alias("bad_messages"),
+        "1 AS messages",
+        "length(msg_value) AS message_bytes",
+        "int(NOT is_record) AS bad_messages",
     )
 
     def add(batch: DataFrame, name: str) -> None:
         release = Release.current(spark, root).declare(periods=PERIODS)
         if release.notes.get("batch") == name:
             return
-        met = batch.where(F.isnotnull("location_id")).select(*sighting).distinct()
-        met = met.withColumn("day", F.col("window_start").cast("date"))
-        new = not_landed_before(met, sighting, "day", f"{root}/sightings", name)
-        land_batch(new.hint("rebalance", "day"), "day", f"{root}/sightings", name)
-        parts = [release.read("periods"), batch.withColumn("messages", F.lit(1)), new.withColumn("clubs", F.lit(1))]
-        periods = union_all(parts).groupBy("window_start").agg(*(total(c).alias(c) for c in PERIODS.names[1:]))
+        met = batch.where("location_id IS NOT NULL").selectExpr(*sighting, "date(window_start) AS day").distinct()
+        new = not_landed_before(met, sighting, sightings_root, name)
+        append_by_day(new, sightings_root, name)
+        parts = union_all([release.read("periods"), batch, new.selectExpr("window_start", "1 AS clubs")])
+        periods = parts.groupBy("window_start").agg(*named(**{count: total(count) for count in PERIODS.names[1:]}))
         release.replace({"periods": periods}).publish(batch=name)
 
     for_each_batch(observed, checkpoint, add)
     return Release.current(spark, root).declare(periods=PERIODS).read("periods")
 
 
-def _merge_spans(spans: DataFrame, key: Column) -> DataFrame:
-    return spans.groupBy(key).agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.sum("messages").alias("messages"),
-        total("message_bytes").alias("message_bytes"),
-        F.min("min_offset").alias("min_offset"),
-        F.max("max_offset").alias("max_offset"),
-    )
-
-
 def traffic_slots(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Sum messages up by ``slot``. A slot is as long as the idle time, so it never holds two sessions."""
     spans = messages.select(
-        *(F.col("produced_at").alias(name) for name in ("session_start", "session_end")),
-        *(F.col("msg_offset").alias(name) for name in ("min_offset", "max_offset")),
-        F.lit(1).alias("messages"),
-        F.length("msg_value").alias("message_bytes"),
+        *named(
+            slot=_slot_start("produced_at", idle_seconds),
+            session_start="produced_at",
+            session_end="produced_at",
+            messages="1",
+            message_bytes="length(msg_value)",
+            min_offset="msg_offset",
+            max_offset="msg_offset",
+        )
     )
-    return _merge_spans(spans, _slot_start(F.col("session_start"), idle_seconds).alias("slot"))
+    return spans.groupBy("slot").agg(*named(**_SPAN))
 
 
 def sessions(slots: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Join ``traffic_slots`` that are less than the idle time apart.
 
-    The topic has no key to partition by, so each day is worked on its own and a table with one row per day
-    carries sessions over midnight.
+    The topic has no key to partition by, so each day's few thousand slots are worked on their own, and a table
+    with one row per day carries sessions over midnight. A session is named by the time at which it ``opened``.
     """
-    in_day, across_days = Window.partitionBy("day").orderBy("session_start"), Window.orderBy("day")
+    in_day, across_days = "PARTITION BY day ORDER BY session_start", "ORDER BY day"
 
-    def opening(previous_end: Column, if_first: bool) -> Column:
-        idle = previous_end + F.make_dt_interval(secs=F.lit(idle_seconds)) <= F.col("session_start")
-        return F.when(F.coalesce(idle, F.lit(if_first)), F.col("session_start"))
+    def follows_silence(window: Sql) -> Sql:
+        return f"lag(session_end) OVER ({window}) + INTERVAL {idle_seconds} SECONDS <= session_start"
 
-    slots = slots.withColumn("day", F.col("session_start").cast("date"))
-    slots = slots.withColumn("opens", opening(F.lag("session_end").over(in_day), False))
-    slots = slots.withColumn("opened", F.max("opens").over(in_day))
+    slots = slots.selectExpr("*", "date(session_start) AS day")
+    slots = slots.selectExpr("*", f"IF({follows_silence(in_day)}, session_start, NULL) AS opens")
+    slots = slots.selectExpr("*", f"max(opens) OVER ({in_day}) AS opened")
 
-    days = slots.groupBy("day").agg(
-        F.min("session_start").alias("session_start"),
-        F.max("session_end").alias("session_end"),
-        F.max("opened").alias("opened"),
-    )
-    days = days.withColumn("opens", opening(F.lag("session_end").over(across_days), True))
-    earlier = F.max(F.greatest("opens", "opened")).over(across_days.rowsBetween(Window.unboundedPreceding, -1))
-    days = days.select("day", F.coalesce("opens", earlier).alias("carried"))
-    session = F.coalesce("opened", "carried").alias("session")
-    return _merge_spans(slots.join(F.broadcast(days), "day"), session).drop("session")
+    days = slots.groupBy("day").agg(*named(**_SPAN, opened="max(opened)"))
+    days = days.selectExpr("*", f"IF(({follows_silence(across_days)}) IS NOT FALSE, session_start, NULL) AS opens")
+    earlier = f"max(greatest(opens, opened)) OVER ({across_days} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = F.broadcast(days.selectExpr("day", f"coalesce(opens, {earlier}) AS carried"))
+    by_session = slots.join(carried, "day").groupBy(*named(opened="coalesce(opened, carried)"))
+    return by_session.agg(*named(**_SPAN)).drop("opened")
 
 
 def track_sessions(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
