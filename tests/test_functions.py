@@ -10,10 +10,9 @@ from pyspark.sql import types as T
 
 from tests.support import at, frame
 from venuelake.functions.dates import day_folder, folder_day, folder_name, local_date
-from venuelake.functions.json_text import is_json_object
 from venuelake.functions.scalars import as_flag, as_instant, as_integer, as_number, instant_text
 from venuelake.functions.text import fold_text
-from venuelake.operators.records import decode_records
+from venuelake.operators.decoding import decode_records
 from venuelake.plans.quality.crawls import page_number
 from venuelake.schemas import INTEGER, RAW_FIELDS, TEXT
 
@@ -77,7 +76,10 @@ def test_only_one_whole_object_is_a_record(spark):
     # Broken JSON, made up for the test.
     others = [None, "", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": "\t"}']
     others += ['{"a": 1,}', '{"a": [1 2]}', '{"a": "b', '{},{"_seal": 1}]', '{"a": [{}', "﻿{}"]
-    assert_maps(spark, is_json_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))
+    expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
+    texts = frame(spark, [(text,) for text in expected], "text string")
+    for fields in ([], ["location_id"], RAW_FIELDS):
+        assert dict(decode_records(texts, F.col("text"), fields).select("text", "is_record").collect()) == expected
 
 
 def test_fold_text(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, at, bronze_records, day, fail_on_call, final_plan, frame, rows, silver_datasets
 from venuelake.operators.checks import CheckFailed
-from venuelake.plans.lake import daily, gold, pages, quarantine, silver, silver_job, warehouse
+from venuelake.plans.lake import cleaning, daily, gold, pages, quarantine, run_log, silver, silver_job, warehouse
 from venuelake.plans.quality import datasets, lines
 from venuelake.schemas import RAW_FIELDS, SILVER, TABLES
 from venuelake.sources.bronze import append_lines
@@ -63,7 +63,7 @@ def test_one_record_becomes_six_datasets(spark):
         "scraped_at": "2026-09-01T12:00:00Z",
     }
     records = bronze_records(spark, {**record, "club_name": "tied"}, record, {"location_id": "1", "plan_names": ["lost"]})
-    made = silver.datasets(silver.latest_records(records))
+    made = silver.datasets(cleaning.latest_records(records, silver.RECORD_COLUMNS))
     club = ("location_id", "club_name", "latitude", "opened", "franchise", "price_black", "price_black_no_commitment")
     assert rows(made["clubs"], *club) == [(1, "\tA", None, True, None, None, 9.5)]
     assert rows(made["facilities"], "facility_id", "facility_name") == [(None, None), (1, "z")]
@@ -74,7 +74,7 @@ def test_one_record_becomes_six_datasets(spark):
 
 
 def test_child_datasets_need_one_scan_and_one_shuffle(spark, awkward_dir):
-    latest = silver.daily_records(read_table(spark, awkward_dir, "bronze_records"))
+    latest = cleaning.daily_records(read_table(spark, awkward_dir, "bronze_records"), silver.RECORD_COLUMNS)
     for dataset in (silver.schedules(latest), silver.all_services(latest), silver.club_plans(latest)):
         plan = final_plan(dataset)
         assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
@@ -208,7 +208,7 @@ def test_daily_run_retries_once_and_then_goes_on_with_the_next_date(spark, tmp_p
         (day(3), 1, 1, 1, 0, 0, 2, False, day(1)),
     ]
     assert served_clubs(spark, tmp_path) == [(1, "b")]
-    log = daily.read_run_log(spark, tmp_path).where(F.col("run_date") == day(2))
+    log = run_log.read_run_log(spark, tmp_path).where(F.col("run_date") == day(2))
     assert rows(log.groupBy("outcome", "error").count()) == [
         ("failed", "OSError: stopped by the test", 2),
         ("skipped", None, 4),
@@ -218,15 +218,15 @@ def test_daily_run_retries_once_and_then_goes_on_with_the_next_date(spark, tmp_p
 
 def test_daily_run_resumes_after_stops_without_duplicates(spark, tmp_path, monkeypatch):
     source, schema = fetched(spark, (at(1), [{"id": 1}, {"id": 2}])), fresh_name("test")
-    record, stopped = daily._record, set()
+    record, stopped = run_log.DayLog.record, set()
 
-    def stop_before_first_record(run, stage, **details):
-        if stage in (daily.publish_records, daily.drain_topic, daily.publish_gold) and stage not in stopped:
+    def stop_before_first_record(log, stage, *details):
+        if stage in ("publish_records", "drain_topic", "publish_gold") and stage not in stopped:
             stopped.add(stage)
             raise Stop
-        record(run, stage, **details)
+        record(log, stage, *details)
 
-    monkeypatch.setattr(daily, "_record", stop_before_first_record)
+    monkeypatch.setattr(run_log.DayLog, "record", stop_before_first_record)
     for _ in range(3):
         with pytest.raises(Stop):
             daily.run_days(source, tmp_path, schema)

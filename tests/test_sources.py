@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, at, day, fail_on_call, frame, rows, stored_rows
 from venuelake.catalogue import QUERIES
+from venuelake.functions.dates import day_folder
 from venuelake.schemas import MESSAGE, TABLES
 from venuelake.sources import bronze
 from venuelake.sources.files import Folder
@@ -81,9 +82,13 @@ LINES = ["{}", "", "broken {", "{}", " ñ ", '{"a": 1}']
 
 
 @pytest.fixture
-def bronze_root(spark, tmp_path) -> str:
-    content = [(i, d, f"file {i // 2}", text) for d in (day(1), day(2)) for i, text in enumerate(LINES)]
-    bronze.restore_files(frame(spark, content, TABLES["bronze_lines"]), f"{tmp_path}/bronze")
+def bronze_root(tmp_path) -> str:
+    """Two days, each with the lines in three small files."""
+    for number in (1, 2):
+        folder = tmp_path / "bronze" / day_folder(day(number))
+        folder.mkdir(parents=True)
+        for first in range(0, len(LINES), 2):
+            (folder / f"{first}.jsonl").write_text("".join(f"{line}\n" for line in LINES[first : first + 2]), "utf-8")
     return f"{tmp_path}/bronze"
 
 

@@ -3,8 +3,9 @@
 The actions inherit the caller's job group, so cancelling the caller cancels them too.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,38 +17,26 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 10
 
 
+@contextmanager
+def in_background(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> Iterator[Iterator[Result]]:
+    """Start ``action`` for all items, and give the results in the items' order as they become ready.
+
+    Leaving the block waits for the running actions and cancels those that have not started.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        yield (future.result() for future in running)
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to all items at the same time, and return the results in the items' order."""
     items = list(items)
     if len(items) == 1:
         return [action(items[0])]
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
-
-
-def staggered(spark: SparkSession, steps: Sequence[Callable[[Item], None]], items: Iterable[Item]) -> None:
-    """Take every item through all steps, starting on the next item while this one is in a later step.
-
-    Each item meets the steps in order, and each step meets the items in order, one at a time. After an
-    exception, neither that item nor any later one gets past the step that raised it.
-    """
-
-    def run(step: Callable[[Item], None], item: Item, prerequisites: list[Future]) -> None:
-        for prerequisite in prerequisites:
-            prerequisite.result()
-        step(item)
-
-    lanes, previous_item = [ThreadPoolExecutor(1) for _ in steps], []
-    try:
-        for item in items:
-            this_item = []
-            for place, (lane, step) in enumerate(zip(lanes, steps)):
-                prerequisites = this_item[-1:] + previous_item[place : place + 1]
-                this_item.append(lane.submit(inheritable_thread_target(spark)(run), step, item, prerequisites))
-            previous_item = this_item
-        for future in reversed(previous_item):
-            future.result()
-    finally:
-        for lane in lanes:
-            lane.shutdown(cancel_futures=True)
+    with in_background(spark, action, items) as results:
+        return list(results)

@@ -1,6 +1 @@
-"""Row-level expressions. Each function takes Spark SQL text and returns Spark SQL text.
-
-Pass the result to ``selectExpr``, ``where`` or ``F.expr``. Text gives the same plan as ``Column`` objects, but
-Spark parses it in one call, while every ``Column`` operator costs about ten round trips between Python and the
-JVM. Typing one record takes hundreds of operators, which would add seconds to every job and micro-batch.
-"""
+"""Row-level functions from ``Column`` to ``Column``."""

@@ -2,7 +2,9 @@
 
 from datetime import date
 
-from venuelake.functions.expressions import Sql, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from venuelake.schemas import LOCAL_ZONE
 
 # Folder levels, each with the digits of its zero-padded value.
@@ -11,9 +13,9 @@ FOLDER_LEVELS = {"year": 4, "month": 2, "day": 2}
 ANY_DAY_FOLDER = "year=*/month=*/day=*"
 
 
-def local_date(instant: Sql, zone: str = LOCAL_ZONE) -> Sql:
+def local_date(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """The date in ``zone`` of a UTC ``timestamp_ntz``."""
-    return f"date(convert_timezone('UTC', {literal(zone)}, {instant}))"
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), instant))
 
 
 def day_folder(day: date) -> str:
@@ -26,17 +28,21 @@ def folder_day(path: str) -> date:
     return date(*(int(level.partition("=")[2]) for level in path.split("/")[-3:]))
 
 
-def folder_columns(day: Sql) -> dict[str, Sql]:
+def folder_columns(day: Column | str) -> dict[str, Column]:
     """The partition columns that file a row under its date."""
-    return {level: f"lpad(string({level}({day})), {digits}, '0')" for level, digits in FOLDER_LEVELS.items()}
+    return {
+        level: F.lpad(F.date_part(F.lit(level), day).cast("string"), digits, "0")
+        for level, digits in FOLDER_LEVELS.items()
+    }
 
 
-def folder_name(day: Sql) -> Sql:
+def folder_name(day: Column | str) -> Column:
     """``day_folder`` for a column of dates."""
-    return f"format_string('year=%s/month=%s/day=%s', {', '.join(folder_columns(day).values())})"
+    return F.format_string("year=%s/month=%s/day=%s", *folder_columns(day).values())
 
 
-def file_day() -> Sql:
+def file_day() -> Column:
     """The date of the day folder that holds the file being scanned, at any depth."""
-    tail = "substring_index(_metadata.file_path, '/year=', -1)"
-    return f"make_date(int(substr({tail}, 1, 4)), int(substr({tail}, 12, 2)), int(substr({tail}, 19, 2)))"
+    from_year_on = F.substring_index("_metadata.file_path", "/year=", -1)
+    year, month, day = (F.substring(from_year_on, start, digits) for start, digits in ((1, 4), (12, 2), (19, 2)))
+    return F.to_date(F.concat_ws("-", year, month, day))

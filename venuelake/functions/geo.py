@@ -5,42 +5,44 @@ grows with their great-circle distance, and neither the poles nor the date line
 """
 
 import math
-from collections.abc import Iterable
 
-from venuelake.functions.expressions import Sql, row_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-EARTH_RADIUS_KM = 6371
+from venuelake.functions.nested import struct_with
+
+EARTH_RADIUS_KM = 6371.0
 
 AXES = ("x", "y", "z")
 
 
-def is_valid_position(latitude: Sql = "latitude", longitude: Sql = "longitude") -> Sql:
+def is_valid_position(latitude: Column | str, longitude: Column | str) -> Column:
     """Within range and not the (0, 0) that stands for an unknown place; never null."""
-    in_range = f"abs({latitude}) <= 90 AND abs({longitude}) <= 180"
-    return f"coalesce({in_range} AND ({latitude} != 0 OR {longitude} != 0), false)"
+    north_south, east_west = F.abs(latitude), F.abs(longitude)
+    return F.coalesce((north_south <= 90) & (east_west <= 180) & (north_south + east_west > 0), F.lit(False))
 
 
-def point(latitude: Sql = "latitude", longitude: Sql = "longitude") -> Sql:
+def point(latitude: Column | str, longitude: Column | str) -> Column:
     """A position in degrees as a struct of x, y and z."""
-    north, east = f"radians({latitude})", f"radians({longitude})"
-    ring = f"cos({north}) * {EARTH_RADIUS_KM}"
-    return row_of(x=f"{ring} * cos({east})", y=f"{ring} * sin({east})", z=f"sin({north}) * {EARTH_RADIUS_KM}")
+    north, east = F.radians(latitude), F.radians(longitude)
+    ring = F.cos(north) * EARTH_RADIUS_KM
+    return struct_with(x=ring * F.cos(east), y=ring * F.sin(east), z=F.sin(north) * EARTH_RADIUS_KM)
 
 
-def length(vector: Iterable[Sql]) -> Sql:
+def length(x: Column, y: Column, z: Column) -> Column:
     """The length of a vector."""
-    return f"sqrt({' + '.join(f'({part}) * ({part})' for part in vector)})"
+    return F.sqrt(x * x + y * y + z * z)
 
 
-def chord(a: Sql, b: Sql) -> Sql:
+def chord(a: Column, b: Column) -> Column:
     """The straight-line distance between two points."""
-    return length(f"{a}.{axis} - {b}.{axis}" for axis in AXES)
+    return length(*(a[axis] - b[axis] for axis in AXES))
 
 
-def arc_km(chord_km: Sql) -> Sql:
+def arc_km(chord_km: Column) -> Column:
     """The great-circle distance that belongs to a straight-line distance."""
-    diameter = 2 * EARTH_RADIUS_KM
-    return f"({diameter} * asin(IF({chord_km} > {diameter}, 1, {chord_km} / {diameter})))"
+    half = chord_km / (2 * EARTH_RADIUS_KM)
+    return F.asin(F.when(half > 1, 1.0).otherwise(half)) * (2 * EARTH_RADIUS_KM)
 
 
 def chord_of_arc(distance_km: float) -> float:
@@ -48,11 +50,11 @@ def chord_of_arc(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(distance_km / (2 * EARTH_RADIUS_KM))
 
 
-def grid_index(coordinate: Sql, side_km: Sql) -> Sql:
+def grid_index(coordinate: Column, side_km: Column | float) -> Column:
     """A coordinate's place in a grid whose first cell holds the whole earth once it is large enough."""
-    return f"floor(({coordinate} + {EARTH_RADIUS_KM}) / ({side_km}))"
+    return F.floor((coordinate + EARTH_RADIUS_KM) / side_km)
 
 
-def grid_cell(place: Sql, side_km: Sql, shift: Sql = "0") -> Sql:
+def grid_cell(place: Column, side_km: Column | float, shift: Column | float = 0.0) -> Column:
     """The cube that holds a point, in a grid moved diagonally by ``shift`` times its side."""
-    return row_of(**{axis: grid_index(f"{place}.{axis} + ({shift}) * ({side_km})", side_km) for axis in AXES})
+    return F.struct(*(grid_index(place[axis] + shift * side_km, side_km).alias(axis) for axis in AXES))

@@ -4,7 +4,10 @@ The start is included and the end excluded. An end that is not after the start f
 ``end_minute`` may be greater than 1440.
 """
 
-from venuelake.functions.expressions import Sql, row_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from venuelake.functions.nested import struct_with
 
 DAY_MINUTES = 24 * 60
 
@@ -22,57 +25,62 @@ _UNTIL = r" ?(?:[-–—]|al?\b|hasta\b)(?: (?:las?|el)\b)? ?"
 _PHRASE_RANGE = rf"(?iu)(?<![\d:.])({_TIME}){_UNTIL}({_TIME})(?!:?\d)"
 
 
-def _interval(start: Sql, end: Sql) -> Sql:
-    return row_of(start_minute=start, end_minute=f"{end} + IF({end} > {start}, 0, {DAY_MINUTES})")
+def _interval(start: Column, end: Column) -> Column:
+    return struct_with(start_minute=start, end_minute=F.when(end > start, end).otherwise(end + DAY_MINUTES))
 
 
-def clock_interval(text: Sql) -> Sql:
+def clock_interval(text: Column) -> Column:
     """The interval of text that is just two clock times around a hyphen, like ``5:00 - 22:30``; else null."""
 
-    def minutes(side: int) -> Sql:
-        time = f"substring_index({text}, '-', {side})"
-        hour, minute = (f"try_cast(substring_index({time}, ':', {part}) AS INT)" for part in (1, -1))
-        return f"(60 * {hour} + {minute})"
+    def minutes(side: int) -> Column:
+        time = F.substring_index(text, "-", side)
+        hour, minute = (F.substring_index(time, ":", part).try_cast("int") for part in (1, -1))
+        return 60 * hour + minute
 
-    return f"IF({text} RLIKE r'{_CLOCK_RANGE}', {_interval(minutes(1), minutes(-1))}, NULL)"
+    return F.when(text.rlike(_CLOCK_RANGE), _interval(minutes(1), minutes(-1)))
 
 
-def _phrase_minutes(time: Sql) -> Sql:
+def _phrase_minutes(time: Column) -> Column:
     """One time of a phrase in minutes, up to 1440 for midnight; null if no clock shows it."""
-    hour = rf"try_cast(regexp_extract({time}, r'^\d+', 0) AS INT)"
-    minute = rf"int(concat('0', regexp_extract({time}, r'^\d+\D(\d\d)', 1)))"
-    small_hours = f"{time} RLIKE '(?i)noche' AND ({hour} = 12 OR {hour} < 6)"
-    hour_of_day = f"""CASE WHEN {time} RLIKE '(?i)^mediod' THEN 12
-        WHEN {time} RLIKE '(?i)^medianoche' THEN 24
-        WHEN {hour} > 24 OR {hour} = 24 AND {minute} > 0 OR {minute} > 59 THEN NULL
-        WHEN {hour} > 12 THEN {hour}
-        WHEN {time} RLIKE r'(?iu){_MORNING}' OR {small_hours} THEN {hour} % 12
-        WHEN {time} RLIKE r'(?iu){_EVENING}' THEN {hour} % 12 + 12
-        ELSE {hour} END"""
-    return f"(60 * {hour_of_day} + {minute})"
-
-
-def phrase_intervals(text: Sql) -> Sql:
+    hour = F.regexp_extract(time, r"^\d+", 0).try_cast("int")
+    minute = F.coalesce(F.regexp_extract(time, r"^\d+\D(\d\d)", 1).try_cast("int"), F.lit(0))
+    small_hours = time.rlike("(?i)noche") & ((hour == 12) | (hour < 6))
+    hour = (
+        F.when(time.rlike("(?i)^mediod"), 12)
+        .when(time.rlike("(?i)^medianoche"), 24)
+        .when(hour > 12, hour)
+        .when(time.rlike(f"(?iu){_MORNING}") | small_hours, hour % 12)
+        .when(time.rlike(f"(?iu){_EVENING}"), hour % 12 + 12)
+        .otherwise(hour)
+    )
+    return F.when((minute < 60) & (60 * hour + minute <= DAY_MINUTES), 60 * hour + minute)
+
+
+def phrase_intervals(text: Column) -> Column:
     """All intervals that a phrase names, like ``de 6 a.m. a 1 p.m. y de 4 a 9 p.m.``."""
-    spaced = rf"regexp_replace({text}, r'[\s\h]+', ' ')"
-    starts, ends = (f"regexp_extract_all({spaced}, r'{_PHRASE_RANGE}', {group})" for group in (1, 2))
-    times = row_of(
-        opens=f"{_phrase_minutes('opening')} % {DAY_MINUTES}",
-        closes=_phrase_minutes("closing"),
+
+    def read(found: Column) -> Column:
+        first, second = (F.regexp_extract(found, _PHRASE_RANGE, group) for group in (1, 2))
         # In "4 a 9 p.m." the bare start shares the end's half of the day.
-        shared_half=rf"opening RLIKE r'^[1-9]\d?(?:\D\d\d)?$' AND closing RLIKE r'(?iu){_EVENING}'",
-    )
-    ranges = f"zip_with({starts}, {ends}, (opening, closing) -> {times})"
-    later = f"span.opens + {DAY_MINUTES // 2}"
-    interval = _interval(f"IF(span.shared_half AND {later} < span.closes, {later}, span.opens)", "span.closes")
-    return f"transform(filter({ranges}, span -> span.opens + span.closes IS NOT NULL), span -> {interval})"
+        shared_half = first.rlike(r"^[1-9]\d?(?:\D\d\d)?$") & second.rlike(f"(?iu){_EVENING}")
+        start, end = _phrase_minutes(first) % DAY_MINUTES, _phrase_minutes(second)
+        return struct_with(start=start, end=end, shared_half=shared_half)
+
+    def settle(times: Column) -> Column:
+        later = times["start"] + DAY_MINUTES // 2
+        start = F.when(times["shared_half"] & (later < times["end"]), later).otherwise(times["start"])
+        return _interval(start, times["end"])
+
+    ranges = F.regexp_extract_all(F.regexp_replace(text, r"[\s\h]+", " "), F.lit(_PHRASE_RANGE), 0)
+    readable = F.filter(F.transform(ranges, read), lambda times: (times["start"] + times["end"]).isNotNull())
+    return F.transform(readable, settle)
 
 
-def says_closed(text: Sql) -> Sql:
+def says_closed(text: Column) -> Column:
     """Whether the text has a phrase like ``Cerrado``."""
-    return f"({text} RLIKE r'{_CLOSED}')"
+    return text.rlike(_CLOSED)
 
 
-def says_all_day(text: Sql) -> Sql:
+def says_all_day(text: Column) -> Column:
     """Whether the text has a phrase like ``24 horas``."""
-    return f"({text} RLIKE r'{_ALL_DAY}')"
+    return text.rlike(_ALL_DAY)

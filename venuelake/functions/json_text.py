@@ -1,79 +1,90 @@
 """Strict questions about JSON text that Spark's lenient parser does not answer by itself."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venuelake.functions.expressions import Sql, literal
 from venuelake.schemas import TEXT, struct_of
 
-_OPTIONS = literal(
-    {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-)
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# The opening quote of a string that starts with a bracket, written plainly or as an escape.
+_LOOKALIKE = r'"(?=[{\[]|\\u00[57][bB])'
 
-def parse_json(text: Sql, data_type: T.DataType) -> Sql:
+
+def parse_json(text: Column, data_type: T.DataType) -> Column:
     """Standard JSON under a type. A top-level field ``misfit`` receives the text if any part of it did not fit."""
-    return f"from_json({text}, {literal(data_type.json())}, {_OPTIONS})"
+    return F.from_json(text, data_type, _OPTIONS)
 
 
-def sealed(text: Sql) -> Sql:
+def sealed(text: Column) -> Column:
     """The text inside a JSON envelope that shows whether it is exactly one value.
 
     ``from_json`` stops after the first value and ignores what follows. So the text is placed in a list between
     two hashes of itself, which it cannot contain. Both arrive in their places only if one whole value lies
     between them, and a single parse both checks and reads the text.
     """
-    seal = f"""'{{"_seal":', xxhash64({text}), '}}'"""
-    return f"""concat('{{"parts":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    seal = _seal(text)
+    return F.concat(F.lit('{"parts":[{"_seal":'), seal, F.lit("},"), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+
+
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def parse_sealed(envelope: Sql, object_type: T.StructType | T.MapType) -> Sql:
+def parse_sealed(envelope: Column, object_type: T.StructType | T.MapType) -> Column:
     """A ``sealed`` text as its three ``parts``, with the envelope in ``misfit`` if it is broken or did not fit."""
     if isinstance(object_type, T.StructType):
         object_type = T.StructType([*object_type.fields, T.StructField("_seal", TEXT)])
     return parse_json(envelope, struct_of(parts=T.ArrayType(object_type), misfit=TEXT))
 
 
-def holds_one_object(parsed: Sql, text: Sql) -> Sql:
+def sealed_object(parsed: Column) -> Column:
+    """The object in the result of ``parse_sealed``."""
+    return F.get(parsed["parts"], 1)
+
+
+def holds_one_object(parsed: Column, text: Column) -> Column:
     """Whether the result of ``parse_sealed`` has an object between both seals of the text; never null."""
-    before, content, after = (f"get({parsed}.parts, {place})" for place in range(3))
-    seal = f"string(xxhash64({text}))"
-    return f"({content} IS NOT NULL AND {before}['_seal'] <=> {seal} AND {after}['_seal'] <=> {seal})"
+    before, after = (F.get(parsed["parts"], place)["_seal"] for place in (0, 2))
+    return F.isnotnull(sealed_object(parsed)) & F.equal_null(before, after) & F.equal_null(after, _seal(text))
 
 
-def may_have_lookalikes(text: Sql) -> Sql:
+def may_have_lookalikes(text: Column) -> Column:
     """False if no string in the JSON text starts with ``{`` or ``[``. Much cheaper than ``pad_lookalikes``."""
-    openings = ('"{', '"[', r'"\u007', r'"\u005')
-    return f"({' OR '.join(f'contains({text}, {literal(opening)})' for opening in openings)})"
+    return text.contains('"{') | text.contains('"[') | text.contains(r'"\u007') | text.contains(r'"\u005')
 
 
-def pad_lookalikes(text: Sql) -> Sql:
+def pad_lookalikes(text: Column | str) -> Column:
     """Alter JSON so that a value read as text starts with ``{`` or ``[`` only if it is an object or an array.
 
     A closing quote is never followed by an opening bracket or a backslash, so only string contents change.
     """
-    return rf"""regexp_replace({text}, r'"(?=[{{\[]|\\u00[57][bB])', '" ')"""
+    return F.regexp_replace(text, _LOOKALIKE, '" ')
 
 
-def json_kind(padded_value: Sql) -> Sql:
+def json_kind(padded_value: Column) -> Column:
     """``object``, ``array``, ``scalar`` or ``null``, for a value that was read as text after ``pad_lookalikes``."""
-    return f"""CASE WHEN {padded_value} IS NULL THEN 'null'
-        WHEN startswith({padded_value}, '{{') THEN 'object'
-        WHEN startswith({padded_value}, '[') THEN 'array'
-        ELSE 'scalar' END"""
+    return (
+        F.when(F.isnull(padded_value), "null")
+        .when(padded_value.startswith("{"), "object")
+        .when(padded_value.startswith("["), "array")
+        .otherwise("scalar")
+    )
 
 
-def fits(padded_value: Sql, container_type: T.DataType) -> Sql:
+def fits(padded_value: Column, container_type: T.DataType) -> Column:
     """Whether such a value fits a list, map or struct type at every depth. Null fits every type."""
-    wrapped = f"""concat('{{"value":', {padded_value}, '}}')"""
-    parsed = parse_json(wrapped, struct_of(value=container_type, misfit=TEXT))
-    return f"({padded_value} IS NULL OR left({padded_value}, 1) IN ('{{', '[') AND {parsed}.misfit IS NULL)"
+    wrapped = F.concat(F.lit('{"value":'), padded_value, F.lit("}"))
+    misfit = parse_json(wrapped, struct_of(value=container_type, misfit=TEXT))["misfit"]
+    return F.isnull(padded_value) | (padded_value.rlike(r"\A[{\[]") & F.isnull(misfit))
 
 
-def utf8_text(value: Sql) -> Sql:
+def utf8_text(value: Column) -> Column:
     """Bytes as text, null unless they are valid UTF-8."""
-    return f"try_validate_utf8(string({value}))"
+    return F.try_validate_utf8(value.cast("string"))
 
 
-def on_one_line(text: Sql) -> Sql:
+def on_one_line(text: Column | str) -> Column:
     """Turn each line break into a space, which leaves the content of valid JSON as it is."""
-    return f"replace(replace({text}, chr(13), ' '), chr(10), ' ')"
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))

@@ -1,29 +1,48 @@
-"""Remove repeats inside one row's lists and maps, which needs no shuffle.
+"""Build structs and maps, and remove repeats inside one row's lists and maps, which needs no shuffle.
 
 Spark interprets lambdas instead of compiling them, so they run only for the few lists that do have a repeat.
 """
 
-from venuelake.functions.expressions import Sql
+from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def has_repeats(values: Sql) -> Sql:
-    """Whether a list holds a value twice; null equals null."""
-    return f"(array_size({values}) > 1 AND array_size(array_distinct({values})) < array_size({values}))"
 
+def struct_with(**fields: object) -> Column:
+    """A struct of named columns. Any value that is not a ``Column`` is a constant."""
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
-def _firsts(items: Sql, field: str) -> Sql:
-    placed = f"transform({items}, (item, i) -> named_struct('key', item.{field}, 'place', i, 'item', item))"
-    starts = "filter(sorted, (entry, i) -> i = 0 OR NOT entry.key <=> sorted[i - 1].key)"
-    # The one-element array binds the sorted list to a name, so it is computed once and not once per element.
-    return f"transform(array(sort_array({placed})), sorted -> {starts})[0].item"
+
+def constant_map(entries: Mapping[str, object]) -> Column:
+    """A small lookup table as a map."""
+    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
+def has_repeats(values: Column) -> Column:
+    """Whether a list holds a value twice; null equals null."""
+    size = F.array_size(values)
+    return (size > 1) & (F.array_size(F.array_distinct(values)) < size)
 
 
-def first_per_field(items: Sql, field: str, preferred: Sql = "array()") -> Sql:
+def first_per_field(items: Column, field: str, preferred: Column | None = None) -> Column:
     """Keep the first struct for each value of ``field``. ``preferred`` lists some of them to be taken before all."""
-    return f"IF({has_repeats(f'{items}.{field}')}, {_firsts(f'concat({preferred}, {items})', field)}, {items})"
+    in_order = items if preferred is None else F.concat(preferred, items)
+    return F.when(has_repeats(items[field]), _firsts(in_order, field)).otherwise(items)
 
 
-def last_per_key(mapping: Sql) -> Sql:
+def last_per_key(mapping: Column) -> Column:
     """Keep the last entry for each key of a map parsed from JSON, where names may repeat."""
-    lasts = _firsts(f"reverse(map_entries({mapping}))", "key")
-    return f"IF({has_repeats(f'map_keys({mapping})')}, map_from_entries({lasts}), {mapping})"
+    lasts = F.map_from_entries(_firsts(F.reverse(F.map_entries(mapping)), "key"))
+    return F.when(has_repeats(F.map_keys(mapping)), lasts).otherwise(mapping)
+
+
+def _firsts(items: Column, field: str) -> Column:
+    """Sort by ``field`` and place, and keep each item that differs from the one before it."""
+
+    def run_starts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: (i == 0) | ~F.equal_null(entry["key"], F.get(ordered, i - 1)["key"]))
+
+    placed = F.transform(items, lambda item, i: struct_with(key=item[field], place=i, item=item))
+    # The one-element array binds the sorted list to a name, so it is computed once and not once per element.
+    return F.get(F.transform(F.array(F.sort_array(placed)), run_starts), 0)["item"]

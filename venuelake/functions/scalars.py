@@ -1,71 +1,68 @@
-"""Read raw text as typed values. Unreadable text gives null, whatever the session's ANSI mode or zone.
+"""Read raw text as typed values. Unreadable text gives null, whatever the session's ANSI mode or time zone.
 
 Spark's casts accept more than the source should send (``1d`` as a number, ``2026`` as a timestamp), so each
 cast sits behind a pattern. Surrounding ASCII white space is ignored.
 """
 
-from venuelake.functions.expressions import Sql
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _INTEGER = r"[+-]?\d+"
 _NUMBER = r"[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
+_FLAG = "(?i)true|false|yes|no|[tfyn10]"
 _DATE = r"\d{4}-\d\d-\d\d"
+_MINUTE = r"[T ]\d\d:\d\d"
+_SECOND = r":\d\d(?:\.\d+)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 
 
-def _whole(pattern: str) -> Sql:
-    return rf"r'\A\s*(?:{pattern})\s*\z'"
+def _consists_of(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A\s*(?:{pattern})\s*\z")
 
 
-def is_finite(number: Sql) -> Sql:
+def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
-    return f"(abs({number}) < double('Infinity'))"
+    return F.abs(number) < math.inf
 
 
-def finite_positive(number: Sql) -> Sql:
+def finite_positive(number: Column) -> Column:
     """The number if it is finite and above zero, else null."""
-    return f"IF({number} > 0 AND {is_finite(number)}, {number}, NULL)"
+    return F.when((number > 0) & is_finite(number), number)
 
 
-def as_integer(text: Sql) -> Sql:
+def as_integer(text: Column) -> Column:
     """An optional sign and ASCII digits, within 64 bits."""
-    return f"IF({text} RLIKE {_whole(_INTEGER)}, try_cast({text} AS BIGINT), NULL)"
+    return F.when(_consists_of(text, _INTEGER), text.try_cast("bigint"))
 
 
-def as_number(text: Sql) -> Sql:
+def as_number(text: Column) -> Column:
     """A finite decimal with optional sign, point and exponent."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"IF({text} RLIKE {_whole(_NUMBER)} AND {is_finite(number)}, {number}, NULL)"
+    number = text.try_cast("double")
+    return F.when(is_finite(number) & _consists_of(text, _NUMBER), number)
 
 
-def as_flag(text: Sql) -> Sql:
+def as_flag(text: Column) -> Column:
     """``true``, ``t``, ``yes``, ``y``, ``1`` or ``false``, ``f``, ``no``, ``n``, ``0``, in any case."""
-    true, false = _whole("(?i)true|t|yes|y|1"), _whole("(?i)false|f|no|n|0")
-    return f"CASE WHEN {text} RLIKE {true} THEN true WHEN {text} RLIKE {false} THEN false END"
+    return F.when(_consists_of(text, _FLAG), text.try_cast("boolean"))
 
 
-def as_instant(text: Sql) -> Sql:
+def as_instant(text: Column) -> Column:
     """An ISO-8601 date with optional time, fraction and offset, as a UTC ``timestamp_ntz``."""
-    complete = _whole(rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})")
-    shortened = _whole(rf"({_DATE})(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?({_OFFSET})?)?")
-
-    def part(group: int, default: str) -> Sql:
-        return f"regexp_replace(regexp_extract({text}, {shortened}, {group}), '^$', '{default}')"
-
-    completed = f"concat({part(1, '')}, 'T', {part(2, '00:00')}, {part(3, ':00')}, {part(4, 'Z')})"
-    with_offset = f"CASE WHEN {text} RLIKE {complete} THEN {text} WHEN {text} RLIKE {shortened} THEN {completed} END"
-    return in_utc(f"try_cast({with_offset} AS TIMESTAMP_LTZ)")
+    is_utc = _consists_of(text, rf"{_DATE}(?:{_MINUTE}(?:{_SECOND}(?:Z|\+00:00)?)?)?")
+    has_offset = _consists_of(text, rf"{_DATE}{_MINUTE}(?:{_SECOND})?(?:{_OFFSET})")
+    # Spark reads an offset only after the seconds.
+    with_seconds = F.regexp_replace(text, rf"({_DATE}{_MINUTE})(?!:)", "$1:00")
+    shifted = in_utc(with_seconds.try_cast("timestamp_ltz"))
+    return F.when(is_utc, text.try_cast("timestamp_ntz")).when(has_offset, shifted)
 
 
-def in_utc(timestamp: Sql) -> Sql:
+def in_utc(timestamp: Column | str) -> Column:
     """A ``timestamp`` as the ``timestamp_ntz`` that a UTC clock shows for it."""
-    return f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ '1970-01-01')"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
 
 
-def instant_text(instant: Sql) -> Sql:
+def instant_text(instant: Column) -> Column:
     """A UTC ``timestamp_ntz`` as ISO-8601 text with offset."""
-    return f"concat(replace(string({instant}), ' ', 'T'), '+00:00')"
-
-
-def total(number: Sql, where: Sql = "true") -> Sql:
-    """The sum of a number over the rows that meet a condition, 0 where there is nothing to add."""
-    return f"coalesce(sum(IF({where}, {number}, NULL)), 0)"
+    return F.concat(F.replace(instant.cast("string"), F.lit(" "), F.lit("T")), F.lit("+00:00"))

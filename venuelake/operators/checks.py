@@ -1,18 +1,20 @@
-"""Data tests and profiles. Each returns a report; ``require_passed`` turns a report into a gate."""
+"""Data tests that are declared as data. They give a report, and ``require_passed`` turns a report into a gate."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, array_of, identifier, literal, named, row_of
-from venuelake.functions.scalars import total
+from venuelake.functions.aggregates import total
 from venuelake.operators.joins import union_all
+from venuelake.sources.tables import literal_rows
 
 RelationColumn = tuple[str, str]
 
+TEST_KINDS = ("not_null", "unique", "relationships")
+
 FAILURES_IN_MESSAGE = 30
 
 
@@ -28,13 +30,13 @@ class DataTest:
     ``relationships`` for each row whose non-null value the ``parent`` relation and column lacks.
     """
 
-    kind: Literal["not_null", "unique", "relationships"]
+    kind: str
     relation: str
     column: str
     parent: RelationColumn | None = None
 
     def __post_init__(self) -> None:
-        if self.kind not in ("not_null", "unique", "relationships"):
+        if self.kind not in TEST_KINDS:
             raise ValueError(f"unknown kind of test: {self.kind}")
         if (self.kind == "relationships") != (self.parent is not None):
             raise ValueError("a relationships test, and no other, names a parent")
@@ -50,25 +52,27 @@ def run_tests(relations: Mapping[str, DataFrame], tests: Sequence[DataTest]) ->
 
     A parent column and its children form a family. One aggregation counts, for every value of every family,
     the rows that each member has, and all tests are read off those counts. So each relation is scanned once
-    however many tests it has, nothing is joined, and a hot value is summed up before the shuffle.
+    however many tests it has, no relations are joined, and a hot value is summed up before the shuffle.
     """
     families = _families(tests)
-    values = _family_values(relations, families, tests)
-    rows_by_member = {f"rows_{member}": f"count_if(member = {member})" for member in range(max(map(len, families)))}
-    counted = values.groupBy(*(name for name in values.columns if name != "member")).agg(*named(**rows_by_member))
+    failures = _failures_per_member(_cells(relations, families, tests), members=max(map(len, families)))
+
+    def located(test: DataTest) -> tuple:
+        family = next(family for family in families if test.subject in family and test.parent in (None, family[0]))
+        return test.kind, *test.subject, families.index(family), family.index(test.subject)
+
+    columns = "test_name string, relation_name string, column_name string, family int, member int"
+    declared = literal_rows(failures.sparkSession, [located(test) for test in tests], columns)
+    # There are three rows of failures per tested column, whatever the size of the relations.
+    report = declared.join(F.broadcast(failures), ["test_name", "family", "member"], "left").fillna(0)
+    return report.drop("family", "member").withColumn("passed", F.col("failures") == 0)
 
-    def result(test: DataTest) -> Sql:
-        family = next(f for f in families if test.subject in f and test.parent in (None, f[0]))
-        rows, in_family = f"rows_{family.index(test.subject)}", f"family = {families.index(family)}"
-        failures = {
-            "not_null": total(rows, where=f"{in_family} AND is_null"),
-            "unique": f"count_if({in_family} AND NOT is_null AND {rows} > 1)",
-            "relationships": total(rows, where=f"{in_family} AND NOT is_null AND rows_0 = 0"),
-        }
-        kind, relation, column = map(literal, (test.kind, *test.subject))
-        return row_of(test_name=kind, relation_name=relation, column_name=column, failures=failures[test.kind])
 
-    return counted.selectExpr(f"inline({array_of(map(result, tests))})").selectExpr("*", "failures = 0 AS passed")
+def require_passed(report: DataFrame, subject: str, passed: Column | str = "passed") -> None:
+    """Raise ``CheckFailed`` unless ``passed`` is true in every row of the report."""
+    failed = report.where(~F.equal_null(passed, F.lit(True))).drop("passed").take(FAILURES_IN_MESSAGE)
+    if failed:
+        raise CheckFailed(f"{subject} failed: {[row.asDict() for row in failed]}")
 
 
 def _families(tests: Sequence[DataTest]) -> list[list[RelationColumn]]:
@@ -82,72 +86,39 @@ def _families(tests: Sequence[DataTest]) -> list[list[RelationColumn]]:
     return list(families.values())
 
 
-def _family_values(
+def _cells(
     relations: Mapping[str, DataFrame], families: list[list[RelationColumn]], tests: Sequence[DataTest]
 ) -> DataFrame:
-    """One row per tested cell: its ``family``, ``member``, ``is_null``, and its value in the column for its type."""
+    """One row per tested cell: its ``family``, ``member``, ``is_null``, and its value in the column for its type.
+
+    A column that is only tested for nulls leaves its values out, so it adds two groups to the aggregation.
+    """
     compared = {column for test in tests if test.kind != "not_null" for column in (test.subject, test.parent)}
     family_types = [relations[relation].schema[column].dataType.simpleString() for (relation, column), *_ in families]
-    value_columns = {data_type: f"value_{number}" for number, data_type in enumerate(family_types)}
-    cells: dict[str, list[Sql]] = {}
+    no_values = {data_type: F.lit(None).cast(data_type) for data_type in dict.fromkeys(family_types)}
+    cells = defaultdict(list)
     for family, (members, data_type) in enumerate(zip(families, family_types)):
         for member, (relation, column) in enumerate(members):
-            values = {name: f"CAST(NULL AS {other_type})" for other_type, name in value_columns.items()}
-            if (relation, column) in compared:
-                values[value_columns[data_type]] = f"try_cast({identifier(column)} AS {data_type})"
-            cell = row_of(family=str(family), member=str(member), is_null=f"{identifier(column)} IS NULL", **values)
-            cells.setdefault(relation, []).append(cell)
-    return union_all(relations[name].selectExpr(f"inline({array_of(listed)})") for name, listed in cells.items())
-
-
-def require_passed(report: DataFrame, subject: str, passed: Sql = "passed") -> None:
-    """Raise ``CheckFailed`` unless ``passed`` is true in every row of the report."""
-    failed = report.where(f"({passed}) IS NOT TRUE").drop("passed").take(FAILURES_IN_MESSAGE)
-    if failed:
-        raise CheckFailed(f"{subject} failed: {[row.asDict() for row in failed]}")
-
-
-def duplicate_keys(frame: DataFrame, keys: Sequence[str], **details: Sql) -> DataFrame:
-    """The key values in more than one row (null equals null), with their ``row_count`` and further aggregates."""
-    return frame.groupBy(*keys).agg(*named(row_count="count(*)", **details)).where("row_count > 1")
-
-
-def relation_sizes(relations: Mapping[str, DataFrame], key: str | None = None) -> DataFrame:
-    """Each ``relation_name`` with its ``column_names``, its ``row_count`` and its distinct non-null ``key_values``.
-
-    The key is each relation's first column unless one is named. All relations share one aggregation.
-    """
-
-    def keys_of(name: str) -> DataFrame:
-        field = relations[name].schema[key or 0]
-        value = identifier(field.name)
-        typed_key = f"{value} AS {field.dataType.typeName()}_key"
-        return relations[name].selectExpr(f"{literal(name)} AS relation", f"{value} IS NULL AS is_null", typed_key)
-
-    def size(name: str) -> Sql:
-        own = f"relation = {literal(name)}"
-        counts = {"row_count": total("count", where=own), "key_values": f"count_if({own} AND NOT is_null)"}
-        return row_of(relation_name=literal(name), column_names=literal(relations[name].columns), **counts)
-
-    keys = union_all(map(keys_of, relations))
-    return keys.groupBy(*keys.columns).count().selectExpr(f"inline({array_of(map(size, relations))})")
-
-
-def null_counts(frame: DataFrame) -> DataFrame:
-    """Each ``column_name`` with its ``column_index`` from 1, the ``row_count`` and its ``nulls``, in one pass."""
-    counts = (
-        row_of(
-            column_name=literal(name),
-            column_index=str(index),
-            row_count="count(*)",
-            nulls=f"count_if({identifier(name)} IS NULL)",
-        )
-        for index, name in enumerate(frame.columns, start=1)
+            own = {data_type: F.col(column).try_cast(data_type)} if (relation, column) in compared else {}
+            values = (no_values | own).values()
+            cells[relation].append(F.struct(F.lit(family), F.lit(member), F.isnull(column), *values))
+    names = ["family", "member", "is_null", *(f"value_{number}" for number in range(len(no_values)))]
+    return union_all(relations[name].select(F.inline(F.array(*row)).alias(*names)) for name, row in cells.items())
+
+
+def _failures_per_member(cells: DataFrame, members: int) -> DataFrame:
+    """The ``failures`` that each ``family`` and ``member`` would have under each ``test_name``."""
+    rows_by_member = F.array(*(F.count_if(F.col("member") == member) for member in range(members)))
+    values = cells.groupBy(*cells.drop("member").columns).agg(rows_by_member.alias("rows_by_member"))
+    counted = values.select(
+        "family",
+        "is_null",
+        F.get("rows_by_member", 0).alias("parent_rows"),
+        F.posexplode("rows_by_member").alias("member", "row_count"),
     )
-    return frame.selectExpr(f"inline({array_of(counts)})")
-
-
-def schema_differences(actual: T.StructType, declared: T.StructType) -> list[tuple[str, str | None, str | None]]:
-    """(column, declared type, actual type) wherever the two differ; None stands for an absent column."""
-    found, wanted = ({f.name: f.dataType.simpleString() for f in schema} for schema in (actual, declared))
-    return [(name, wanted.get(name), found.get(name)) for name in wanted | found if wanted.get(name) != found.get(name)]
+    failures = counted.groupBy("family", "member").agg(
+        total("row_count", where=F.col("is_null")).alias("not_null"),
+        F.count_if(F.expr("NOT is_null AND row_count > 1")).alias("unique"),
+        total("row_count", where=F.expr("NOT is_null AND parent_rows = 0")).alias("relationships"),
+    )
+    return failures.unpivot(["family", "member"], list(TEST_KINDS), "test_name", "failures")

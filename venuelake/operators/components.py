@@ -38,7 +38,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize_counting(edges.where(F.col("a") != F.col("b")).select(*ends).distinct(), F.lit(True))
+    return materialize_counting(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

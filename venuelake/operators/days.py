@@ -4,31 +4,32 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, literal
 from venuelake.sources.workspace import scratch_folder, store
 
 
 def calendar(frame: DataFrame, day: str) -> DataFrame:
     """The frame's dates, each with its ``previous_day`` and ``next_day`` among them. Safe to broadcast."""
-    in_order, days = f"OVER (ORDER BY {day})", frame.select(day).distinct()
-    return days.selectExpr(day, f"lag({day}) {in_order} AS previous_day", f"lead({day}) {in_order} AS next_day")
+    in_order = Window.orderBy(day)
+    neighbours = {"previous_day": F.lag(day).over(in_order), "next_day": F.lead(day).over(in_order)}
+    return frame.select(day).distinct().withColumns(neighbours)
 
 
-def trailing_days(day: str, days: int) -> Sql:
+def trailing_days(day: str, days: int) -> WindowSpec:
     """Over one row per date: the window of the last ``days`` calendar days, this one included."""
-    return f"(ORDER BY unix_date({day}) RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)"
+    return Window.orderBy(F.unix_date(day)).rangeBetween(1 - days, 0)
 
 
-def list_days(frame: DataFrame, day: Sql) -> list[date]:
+def list_days(frame: DataFrame, day: str) -> list[date]:
     """The frame's dates in ascending order."""
-    return frame.selectExpr(f"sort_array(collect_set({day}))").first()[0]
+    return frame.select(day).distinct().agg(F.sort_array(F.collect_list(day))).first()[0]
 
 
 def only_days(frame: DataFrame, day: str, days: Sequence[date]) -> DataFrame:
     """The rows of some dates, by a filter that reaches the scan."""
-    return frame.where(f"{day} IN ({', '.join(map(literal, days))})" if days else "false")
+    return frame.where(F.col(day).isin(list(days)))
 
 
 @contextmanager

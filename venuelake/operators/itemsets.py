@@ -72,7 +72,7 @@ def frequent_itemsets(members: DataFrame, baskets: int, min_baskets: int, max_si
     words, found = bitmaps(members, items, baskets).withColumn("prefix", F.array()), []
     for _ in range(max_size - 1):
         candidates = _extend(materialize(words))
-        frequent, sets = materialize_counting(_count(candidates).where(is_frequent), F.lit(True))
+        frequent, sets = materialize_counting(_count(candidates).where(is_frequent))
         found.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
         if sets < 2:
             break

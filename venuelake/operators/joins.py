@@ -16,7 +16,7 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     Spark still broadcasts ``per_key`` when its size allows. Null keys match each other.
     """
     renamed = {key: f"_attached_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    same_key = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
@@ -25,9 +25,8 @@ def newer_rows(incoming: DataFrame, stored: DataFrame, key: str, version: Sequen
 
     Both sides have one row per key.
     """
-    stamp = f"struct({', '.join(version)})"
-    joined = incoming.join(stored.selectExpr(key, f"{stamp} AS _stored"), key, "left")
-    return joined.where(f"_stored IS NULL OR {stamp} > _stored").drop("_stored")
+    joined = incoming.join(stored.select(key, F.struct(*version).alias("_stored")), key, "left")
+    return joined.where(F.isnull("_stored") | (F.struct(*version) > F.col("_stored"))).drop("_stored")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,4 +36,4 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_count(frame: DataFrame) -> Column:
     """The number of rows in ``frame``, as a scalar subquery for use in another frame."""
-    return frame.selectExpr("count(*)").scalar()
+    return frame.agg(F.count("*")).scalar()

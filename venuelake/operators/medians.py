@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import literal, named
 from venuelake.operators.joins import attach
 
 
@@ -16,14 +16,15 @@ def median_per_key(frame: DataFrame, keys: Sequence[str], value: str, accuracy:
     only counted, so a group sorts less than a thousandth of its rows, and the result is still exact.
     """
     margin = 3 / accuracy
-    sketch = f"percentile_approx({value}, {literal([0.5 - margin, 0.5 + margin])}, {accuracy})"
-    bracketed = attach(frame.select(*keys, value), frame.groupBy(*keys).agg(*named(bracket=sketch)), keys)
-    counted = bracketed.groupBy(*keys, *named(value=f"least(greatest({value}, bracket[0]), bracket[1])")).count()
+    sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
+    brackets = frame.groupBy(*keys).agg(sketch[0].alias("low"), sketch[1].alias("high"))
+    clamped = F.least(F.greatest(value, "low"), "high").alias("value")
+    counted = attach(frame.select(*keys, value), brackets, keys).groupBy(*keys, clamped).count()
 
-    group = f"PARTITION BY {', '.join(keys)}"
-    ranked = counted.selectExpr(
-        "*", f"sum(count) OVER ({group} ORDER BY value) AS up_to_here", f"sum(count) OVER ({group}) AS row_count"
+    group = Window.partitionBy(*keys)
+    ranked = counted.withColumns(
+        {"up_to_here": F.sum("count").over(group.orderBy("value")), "row_count": F.sum("count").over(group)}
     )
-    lower = "min(value) FILTER (WHERE 2 * up_to_here >= row_count)"
-    upper = "min(value) FILTER (WHERE 2 * up_to_here > row_count)"
-    return ranked.groupBy(*keys).agg(*named(median=f"{lower} / 2 + {upper} / 2", row_count="max(row_count)"))
+    lower = F.expr("min(value) FILTER (WHERE 2 * up_to_here >= row_count)")
+    upper = F.expr("min(value) FILTER (WHERE 2 * up_to_here > row_count)")
+    return ranked.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"), F.max("row_count").alias("row_count"))

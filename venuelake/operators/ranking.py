@@ -2,31 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, named
 from venuelake.operators.joins import attach
 from venuelake.sources.workspace import materialize
 
 
-def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Sql], n: int) -> DataFrame:
-    """The first ``n`` rows of each key, numbered from 1 in ``place``. ``order`` is written as in ``ORDER BY``.
+def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first ``n`` rows of each key, numbered from 1 in ``place``.
 
     Spark applies the limit before the shuffle as well, so a hot key sends ``n`` rows per input task.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return frame.selectExpr("*", f"{place} AS place").where(f"place <= {n}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("place", place).where(F.col("place") <= n)
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in ``order``."""
     return top_per_key(frame, keys, order, 1).drop("place")
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Sql]) -> DataFrame:
+def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's greatest row by ``order``, nulls lowest. End ``order`` with a unique column."""
-    return first_per_key(frame, keys, [f"{value} DESC NULLS LAST" for value in order])
+    return first_per_key(frame, keys, [F.desc_nulls_last(column) for column in order])
 
 
 def most_common(frame: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -35,11 +34,15 @@ def most_common(frame: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     ``variants`` counts the key's combinations, ``agreeing_rows`` the rows with the chosen one and
     ``total_rows`` all its rows.
     """
-    nulls_last = ", ".join(f"{value} IS NULL, {value}" for value in values)
-    counts = {"variants": "count(*)", "agreeing_rows": "max(count)", "total_rows": "sum(count)"}
     counted = frame.groupBy(*keys, *values).count()
-    chosen = counted.groupBy(*keys).agg(*named(chosen=f"min(struct(-count, {nulls_last}))", **counts))
-    return chosen.selectExpr(*keys, *(f"chosen.{value}" for value in values), *counts)
+    nulls_last = [part for value in values for part in (F.isnull(value), value)]
+    chosen = counted.groupBy(*keys).agg(
+        F.min(F.struct(F.negative("count"), *nulls_last)).alias("chosen"),
+        F.count("*").alias("variants"),
+        F.max("count").alias("agreeing_rows"),
+        F.sum("count").alias("total_rows"),
+    )
+    return chosen.select(*keys, *(f"chosen.{value}" for value in values), "variants", "agreeing_rows", "total_rows")
 
 
 def rank_by_count(frame: DataFrame, count: str, rank: str, within: Sequence[str] = ()) -> DataFrame:
@@ -47,18 +50,18 @@ def rank_by_count(frame: DataFrame, count: str, rank: str, within: Sequence[str]
 
     The window runs over the different counts only. Counts that add up to N take at most sqrt(2N) values.
     """
-    partition = f"PARTITION BY {', '.join(within)}" if within else ""
-    ties = frame.groupBy(*within, count).agg(*named(tied="count(*)"))
-    ranks = ties.selectExpr(*within, count, f"sum(tied) OVER ({partition} ORDER BY {count} DESC) - tied + 1 AS {rank}")
+    ties = frame.groupBy(*within, count).agg(F.count("*").alias("tied"))
+    down_to_here = F.sum("tied").over(Window.partitionBy(*within).orderBy(F.desc(count)))
+    ranks = ties.select(*within, count, (down_to_here - F.col("tied") + 1).alias(rank))
     return attach(frame, ranks, [*within, count])
 
 
-def number_rows(frame: DataFrame, order: Sequence[Sql], name: str) -> DataFrame:
-    """Number all rows from 0 by ascending ``order``, with a parallel sort instead of a one-task window."""
-    ordered = frame.orderBy(*map(F.expr, order))
-    ordered = ordered.selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
-    ordered = materialize(ordered)
-    parts = ordered.groupBy("_part").agg(*named(size="count(*)", first_serial="min(_serial)"))
+def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in a total ``order``, with a parallel sort instead of a one-task window."""
+    places = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ordered = materialize(frame.orderBy(*order).withColumns(places))
+    parts = ordered.groupBy("_part").agg(F.count("*").alias("size"), F.min("_serial").alias("first_serial"))
+    rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
     # One row per sort partition, whatever the size of the data.
-    shifts = F.broadcast(parts.selectExpr("_part", "sum(size) OVER (ORDER BY _part) - size - first_serial AS _shift"))
-    return ordered.join(shifts, "_part").selectExpr(*frame.columns, f"_serial + _shift AS {name}")
+    shifts = F.broadcast(parts.select("_part", (rows_before - F.col("first_serial")).alias("_shift")))
+    return ordered.join(shifts, "_part").select(*frame.columns, (F.col("_serial") + F.col("_shift")).alias(name))

@@ -33,7 +33,7 @@ def most_similar(members: DataFrame, threshold: float, block_sets: int = BLOCK_S
     sets = materialize(_token_sets(members))
     identity = ["tokens", "unique_to"]
     different = sets.groupBy(*identity, "size").agg(F.min("basket").alias("first"), F.max("basket").alias("last"))
-    different, count = materialize_counting(different, F.lit(True))
+    different, count = materialize_counting(different)
 
     repeated = different.where(F.col("first") < F.col("last")).drop("size")
     twin = F.when(F.col("basket") == F.col("first"), F.col("last")).otherwise(F.col("first"))

@@ -1,12 +1,13 @@
 """When clubs are open."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, literal, named, row_of
+from venuelake.functions.aggregates import total
 from venuelake.functions.hours import DAY_MINUTES, clock_interval, phrase_intervals, says_all_day, says_closed
-from venuelake.functions.scalars import total
+from venuelake.functions.nested import struct_with
+from venuelake.operators.decoding import with_column_once
 from venuelake.operators.joins import attach
-from venuelake.operators.records import with_column_once
 from venuelake.plans.lake.snapshot import club_cities
 from venuelake.schemas import WEEKDAYS
 from venuelake.sources.tables import Datasets
@@ -19,9 +20,9 @@ WEEKEND_START = DAY_NAMES.index("Saturday") * DAY_MINUTES
 
 def _clock_rows(schedules: DataFrame) -> DataFrame:
     """The rows with an id: ``day`` from 0 for Monday, and ``hours``, which is null if either is unreadable."""
-    day = f"int(array_position({literal(DAY_NAMES)}, day_name)) - 1 AS day"
-    rows = schedules.where("location_id IS NOT NULL").selectExpr("*", day)
-    return with_column_once(rows, "hours", f"IF(day >= 0, {clock_interval('opening_hours')}, NULL)")
+    day = F.array_position(F.lit(DAY_NAMES), F.col("day_name")).cast("int") - 1
+    rows = schedules.where(F.isnotnull("location_id")).withColumn("day", day)
+    return with_column_once(rows, "hours", F.when(F.col("day") >= 0, clock_interval(F.col("opening_hours"))))
 
 
 def weekly_open_minutes(schedules: DataFrame) -> DataFrame:
@@ -30,25 +31,22 @@ def weekly_open_minutes(schedules: DataFrame) -> DataFrame:
     Intervals are reduced to the longest per starting minute before the sweep, so a club brings at most one
     row per minute of the week to its window, however many rows it has.
     """
-    start, end = (f"day * {DAY_MINUTES} + hours.{side}_minute" for side in ("start", "end"))
-    whole = row_of(opens=start, closes=end)
-    wrapped = f"{row_of(opens=start, closes=str(WEEK_MINUTES))}, {row_of(opens='0', closes=f'{end} - {WEEK_MINUTES}')}"
-    pieces = f"IF({end} > {WEEK_MINUTES}, array({wrapped}), array({whole}))"
-    spans = _clock_rows(schedules).selectExpr("location_id", f"inline({pieces})")
-    longest = spans.groupBy("location_id", "opens").agg(*named(closes="max(closes)", row_count="count(*)"))
+    start, end = (F.col("day") * DAY_MINUTES + F.col(f"hours.{side}_minute") for side in ("start", "end"))
+    into_monday = F.array(struct_with(start=start, end=WEEK_MINUTES), struct_with(start=0, end=end - WEEK_MINUTES))
+    pieces = F.when(end > WEEK_MINUTES, into_monday).otherwise(F.array(struct_with(start=start, end=end)))
+    spans = _clock_rows(schedules).select("location_id", F.inline(pieces))
+    longest = spans.groupBy("location_id", "start").agg(F.max("end").alias("end"), F.count("*").alias("rows"))
 
-    earlier = "PARTITION BY location_id ORDER BY opens ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    swept = longest.selectExpr("*", f"greatest(opens, max(closes) OVER ({earlier})) AS new_from")
+    earlier = Window.partitionBy("location_id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    swept = longest.withColumn("new_from", F.greatest("start", F.max("end").over(earlier)))
 
-    def minutes_from(first_minute: int) -> Sql:
-        return f"sum(greatest(closes - greatest(new_from, {first_minute}), 0))"
+    def minutes_from(first_minute: int) -> Column:
+        return F.sum(F.greatest(F.col("end") - F.greatest("new_from", F.lit(first_minute)), F.lit(0)))
 
     return swept.groupBy("location_id").agg(
-        *named(
-            open_minutes=minutes_from(0),
-            weekend_minutes=minutes_from(WEEKEND_START),
-            unreadable_rows=total("row_count", where="opens IS NULL"),
-        )
+        minutes_from(0).alias("open_minutes"),
+        minutes_from(WEEKEND_START).alias("weekend_minutes"),
+        total("rows", where=F.isnull("start")).alias("unreadable_rows"),
     )
 
 
@@ -57,19 +55,25 @@ def open_clubs_by_hour(silver: Datasets) -> DataFrame:
 
     A club's day travels as 24 bits and a city's day as 24 sums. Hours become rows only after the last shuffle.
     """
-    two_days = "shiftleft(1L, (hours.end_minute + 59) div 60) - shiftleft(1L, (hours.start_minute + 59) div 60)"
-    today, tomorrow = f"({two_days}) & {2**DAY_HOURS - 1}", f"shiftright({two_days}, {DAY_HOURS})"
-    by_day = f"stack(2, day, {today}, (day + 1) % {len(DAY_NAMES)}, {tomorrow}) AS (day, bits)"
-    days = _clock_rows(silver["schedules"]).selectExpr("location_id", by_day).where("bits != 0")
-    club_days = days.groupBy("location_id", "day").agg(*named(bits="bit_or(bits)"))
+    rows = _clock_rows(silver["schedules"]).where(F.isnotnull("hours"))
+    two_days = F.expr("shiftleft(1L, (hours.end_minute + 59) div 60) - shiftleft(1L, (hours.start_minute + 59) div 60)")
+    today, tomorrow = two_days.bitwiseAND(2**DAY_HOURS - 1), F.shiftright(two_days, DAY_HOURS)
+    by_day = F.create_map("day", today, (F.col("day") + 1) % len(DAY_NAMES), tomorrow)
+    days = rows.select("location_id", F.explode(by_day).alias("day", "bits")).where(F.col("bits") != 0)
+    club_days = days.groupBy("location_id", "day").agg(F.bit_or("bits").alias("bits"))
 
     cities = club_cities(silver)
-    per_hour = f"array({', '.join(f'sum(getbit(bits, {hour}))' for hour in range(DAY_HOURS))})"
-    city_days = club_days.join(cities, "location_id").groupBy("city_state", "day").agg(*named(per_hour=per_hour))
+    per_hour = F.array(*(F.sum(F.getbit("bits", F.lit(hour))) for hour in range(DAY_HOURS)))
+    city_days = club_days.join(cities, "location_id").groupBy("city_state", "day").agg(per_hour.alias("per_hour"))
     sized = attach(city_days, cities.groupBy("city_state").count(), ["city_state"])
-    hours = sized.selectExpr("*", "posexplode(per_hour) AS (hour_of_day, open_clubs)").where("open_clubs > 0")
-    day_name = f"{literal(DAY_NAMES)}[day] AS day_name"
-    return hours.selectExpr("city_state", day_name, "hour_of_day", "open_clubs", "open_clubs / count AS open_share")
+    hours = sized.select("*", F.posexplode("per_hour").alias("hour_of_day", "open_clubs"))
+    return hours.where("open_clubs > 0").select(
+        "city_state",
+        F.get(F.lit(DAY_NAMES), "day").alias("day_name"),
+        "hour_of_day",
+        "open_clubs",
+        (F.col("open_clubs") / F.col("count")).alias("open_share"),
+    )
 
 
 def opening_intervals(schedules: DataFrame) -> DataFrame:
@@ -78,15 +82,20 @@ def opening_intervals(schedules: DataFrame) -> DataFrame:
     ``reading`` is ``clock``, ``phrase``, ``all_day``, ``closed`` or ``unreadable``; the last two have null
     minutes. A split day gives one row per interval. Times that a text names outrank its other words.
     """
-    text = "opening_hours"
+    text = F.col("opening_hours")
     rows = with_column_once(schedules, "clock", clock_interval(text))
-    rows = with_column_once(rows, "phrase", f"IF(clock IS NULL, {phrase_intervals(text)}, NULL)")
-    reading = f"""CASE WHEN clock IS NOT NULL THEN 'clock'
-        WHEN array_size(phrase) > 0 THEN 'phrase'
-        WHEN {says_closed(text)} THEN 'closed'
-        WHEN {says_all_day(text)} THEN 'all_day'
-        ELSE 'unreadable' END"""
-    whole_day = row_of(start_minute="0", end_minute=str(DAY_MINUTES))
-    intervals = f"CASE reading WHEN 'clock' THEN array(clock) WHEN 'all_day' THEN array({whole_day}) ELSE phrase END"
-    rows = rows.selectExpr("*", f"{reading} AS reading")
-    return rows.selectExpr("location_id", "day_name", text, "reading", f"inline_outer({intervals})")
+    rows = with_column_once(rows, "phrase", F.when(F.isnull("clock"), phrase_intervals(text)))
+    reading = (
+        F.when(F.isnotnull("clock"), "clock")
+        .when(F.array_size("phrase") > 0, "phrase")
+        .when(says_closed(text), "closed")
+        .when(says_all_day(text), "all_day")
+        .otherwise("unreadable")
+    )
+    intervals = (
+        F.when(F.col("reading") == "clock", F.array("clock"))
+        .when(F.col("reading") == "all_day", F.array(struct_with(start_minute=0, end_minute=DAY_MINUTES)))
+        .otherwise(F.col("phrase"))
+    )
+    rows = rows.withColumn("reading", reading)
+    return rows.select("location_id", "day_name", text, "reading", F.inline_outer(intervals))

@@ -1,12 +1,12 @@
 """Where clubs are: map cells, nearest neighbours and contiguous market areas."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import literal, named
 from venuelake.functions.geo import arc_km, chord_of_arc, is_valid_position, point
 from venuelake.operators.joins import attach
 from venuelake.operators.proximity import nearest_site, weight_within, with_area
-from venuelake.plans.lake.snapshot import club_positions
+from venuelake.plans.lake.snapshot import POSITION, club_positions
 from venuelake.sources.workspace import materialize
 
 # Cells per degree at each zoom level. Each divides the finest.
@@ -14,31 +14,29 @@ ZOOM_LEVELS = (1, 8, 64)
 
 NEIGHBOUR_KM = 1.0
 
-POSITION = ["latitude", "longitude"]
-
 
 def map_grid(clubs: DataFrame) -> DataFrame:
     """The rows with a valid position, counted in map cells. Coarser levels are rolled up from the finest."""
-    finest = max(ZOOM_LEVELS)
-    fine_cell = named(fine_y=f"floor(latitude * {finest})", fine_x=f"floor(longitude * {finest})")
-    sums = named(clubs="count(*)", on_sale="count_if(sales_available)", north="sum(latitude)", east="sum(longitude)")
-    fine = clubs.where(is_valid_position()).groupBy(*fine_cell).agg(*sums)
-    levels = fine.selectExpr("*", f"explode({literal(ZOOM_LEVELS)}) AS cells_per_degree")
-    cell = {f"cell_{axis}": f"int(floor(fine_{axis} * cells_per_degree / {finest}))" for axis in "yx"}
-    return levels.groupBy("cells_per_degree", *named(**cell)).agg(
-        *named(
-            clubs="sum(clubs)",
-            clubs_on_sale="sum(on_sale)",
-            mean_latitude="sum(north) / sum(clubs)",
-            mean_longitude="sum(east) / sum(clubs)",
-        )
+    finest, axes = max(ZOOM_LEVELS), {"cell_y": "latitude", "cell_x": "longitude"}
+    placed = clubs.where(is_valid_position(*POSITION))
+    fine = placed.groupBy(*(F.floor(F.col(degrees) * finest).alias(cell) for cell, degrees in axes.items())).agg(
+        F.count("*").alias("clubs"),
+        F.count_if("sales_available").alias("on_sale"),
+        *(F.sum(degrees).alias(degrees) for degrees in POSITION),
+    )
+    levels = fine.withColumn("cells_per_degree", F.explode(F.lit(list(ZOOM_LEVELS))))
+    cells = [F.floor(F.col(cell) * F.col("cells_per_degree") / finest).cast("int").alias(cell) for cell in axes]
+    return levels.groupBy("cells_per_degree", *cells).agg(
+        F.sum("clubs").alias("clubs"),
+        F.sum("on_sale").alias("clubs_on_sale"),
+        *((F.sum(degrees) / F.sum("clubs")).alias(f"mean_{degrees}") for degrees in POSITION),
     )
 
 
 def _sites(positions: DataFrame) -> DataFrame:
     """Clubs at one position as one site, named after their smallest id and weighted by their number."""
-    sites = positions.groupBy(*POSITION).agg(*named(site="min(location_id)", weight="count(*)"))
-    return materialize(sites.selectExpr("*", f"{point()} AS point"))
+    sites = positions.groupBy(*POSITION).agg(F.min("location_id").alias("site"), F.count("*").alias("weight"))
+    return materialize(sites.withColumn("point", point(*POSITION)))
 
 
 def nearest_clubs(clubs: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
@@ -46,15 +44,17 @@ def nearest_clubs(clubs: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFram
     positions = club_positions(clubs)
     sites = _sites(positions)
     seated = attach(positions, sites.select(*POSITION, "site"), POSITION)
-    seconds = seated.where("location_id != site").groupBy("site").agg(*named(second_id="min(location_id)"))
+    is_first = F.col("location_id") == F.col("site")
+    seconds = seated.where(~is_first).groupBy("site").agg(F.min("location_id").alias("second"))
     surroundings = weight_within(sites, chord_of_arc(radius_km)).join(nearest_site(sites), "site")
+    per_site = surroundings.join(seconds, "site", "left")
 
-    same_spot = "IF(location_id = site, second_id, site)"
-    return attach(seated, surroundings.join(seconds, "site", "left"), ["site"]).selectExpr(
+    same_spot = F.when(is_first, F.col("second")).otherwise(F.col("site"))
+    return attach(seated, per_site, ["site"]).select(
         "location_id",
-        f"coalesce({same_spot}, other) AS nearest_id",
-        f"IF({same_spot} IS NULL, {arc_km('chord')}, 0) AS distance_km",
-        "nearby_weight - 1 AS neighbours",
+        F.coalesce(same_spot, "other").alias("nearest_id"),
+        F.when(same_spot.isNull(), arc_km(F.col("chord"))).otherwise(0.0).alias("distance_km"),
+        (F.col("nearby_weight") - 1).alias("neighbours"),
     )
 
 
@@ -62,7 +62,11 @@ def market_areas(clubs: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame
     """Each club's area: all clubs connected with it by hops within the radius, named after the smallest id."""
     positions = club_positions(clubs)
     sites = materialize(with_area(_sites(positions), chord_of_arc(radius_km)))
-    centre = {f"centre_{degrees}": f"sum({degrees} * weight) / sum(weight)" for degrees in POSITION}
-    areas = sites.groupBy("component").agg(*named(area_id="min(site)", area_clubs="sum(weight)", **centre))
+    weight = F.col("weight")
+    areas = sites.groupBy("component").agg(
+        F.min("site").alias("area_id"),
+        F.sum(weight).alias("area_clubs"),
+        *((F.sum(F.col(degrees) * weight) / F.sum(weight)).alias(f"centre_{degrees}") for degrees in POSITION),
+    )
     described = attach(sites.select(*POSITION, "component"), areas, ["component"])
     return attach(positions, described, POSITION).drop(*POSITION, "component")

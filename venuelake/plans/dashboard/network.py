@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import named
-from venuelake.functions.scalars import total
+from venuelake.functions.aggregates import total
 from venuelake.operators.joins import attach, row_count, union_all
 from venuelake.operators.ranking import rank_by_count
 from venuelake.plans.lake.snapshot import SERVICE, listed_plans, service_rows
@@ -17,69 +16,76 @@ from venuelake.sources.tables import Datasets
 # The dashboard's filters, each with the flag that says whether a result row is split by it.
 FILTERS = {"city_state": "by_city", "franchise": "by_franchise", "plan_name": "by_plan"}
 
-_CLUB_COUNTS = {"clubs": "count(*)", "clubs_on_sale": "count_if(sales_available)"}
-_KIND_COUNTS = {plural: f"count_if(service_kind = '{kind}')" for kind, plural in SERVICE_KINDS.items()}
+SERVICE_COUNTS = [*SERVICE_KINDS.values(), "services"]
 
 
-def _per_city(clubs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return clubs.groupBy(*by, "city_state").agg(*named(**_CLUB_COUNTS))
+def _clubs_per(clubs: DataFrame, *keys: str) -> DataFrame:
+    return clubs.groupBy(*keys).agg(F.count("*").alias("clubs"), F.count_if("sales_available").alias("clubs_on_sale"))
+
+
+def _count_kinds(prefix: str = "") -> list[Column]:
+    return [F.count_if(F.col("service_kind") == kind).alias(prefix + plural) for kind, plural in SERVICE_KINDS.items()]
 
 
 def geography(clubs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clubs, cities, concentration and sales availability, for each value of ``by``."""
-    figures = named(
-        total_clubs=total("clubs"),
-        cities_covered="count(city_state)",
-        avg_clubs_per_city="avg(clubs) FILTER (WHERE city_state IS NOT NULL)",
-        top_city_share="max(clubs) FILTER (WHERE city_state IS NOT NULL) / sum(clubs)",
-        sales_availability_rate="sum(clubs_on_sale) / sum(clubs)",
+    in_city = F.when(F.isnotnull("city_state"), F.col("clubs"))
+    cities = _clubs_per(clubs, *by, "city_state")
+    return cities.groupBy(*by).agg(
+        total("clubs").alias("total_clubs"),
+        F.count("city_state").alias("cities_covered"),
+        F.avg(in_city).alias("avg_clubs_per_city"),
+        (F.max(in_city) / F.sum("clubs")).alias("top_city_share"),
+        (F.sum("clubs_on_sale") / F.sum("clubs")).alias("sales_availability_rate"),
     )
-    return _per_city(clubs, by).groupBy(*by).agg(*figures)
 
 
 def overview(silver: Datasets) -> DataFrame:
     """The total clubs, cities, activities, facilities and features."""
     members = union_all([silver["clubs"].select("city_state"), service_rows(silver).select(*SERVICE)])
-    return (
-        members.groupBy(*members.columns)
-        .count()
-        .selectExpr(
-            f"{total('count', where='service_kind IS NULL')} AS total_clubs",
-            "count(city_state) AS cities_covered",
-            *(f"{count} AS total_{plural}" for plural, count in _KIND_COUNTS.items()),
-        )
+    different = members.groupBy(*members.columns).count()
+    return different.agg(
+        total("count", where=F.isnull("service_kind")).alias("total_clubs"),
+        F.count("city_state").alias("cities_covered"),
+        *_count_kinds(prefix="total_"),
     )
 
 
 def city_distribution(clubs: DataFrame) -> DataFrame:
     """Each city's clubs, with its share of all clubs and its rank."""
-    cities = _per_city(clubs).where("city_state IS NOT NULL")
-    ranked = rank_by_count(cities, "clubs", "city_rank")
-    return ranked.select(*cities.columns, (F.col("clubs") / row_count(clubs)).alias("club_share"), "city_rank")
+    cities = _clubs_per(clubs, "city_state").where("city_state IS NOT NULL")
+    return rank_by_count(cities.withColumn("club_share", F.col("clubs") / row_count(clubs)), "clubs", "city_rank")
 
 
-def _with_counts(silver: Datasets) -> DataFrame:
-    """Each clubs row with its numbers of activities, facilities, features, all services and scheduled days."""
+def _counts_per_club(silver: Datasets) -> DataFrame:
+    """Each id's numbers of activities, facilities, features, all services and scheduled days."""
     services = service_rows(silver).select("location_id", *SERVICE)
-    listed = union_all([services, silver["schedules"].select("location_id", "day_name")])
-    per_club = listed.where("location_id IS NOT NULL").distinct().groupBy("location_id")
-    counts = per_club.agg(*named(**_KIND_COUNTS, services="count(service_id)", scheduled_days="count(day_name)"))
-    return attach(silver["clubs"], counts, ["location_id"], "left").fillna(0, counts.columns[1:])
+    days = silver["schedules"].select("location_id", "day_name")
+    listed = union_all([services, days]).where("location_id IS NOT NULL").distinct()
+    return listed.groupBy("location_id").agg(
+        *_count_kinds(), F.count("service_id").alias("services"), F.count("day_name").alias("scheduled_days")
+    )
 
 
 def service_averages(silver: Datasets) -> DataFrame:
     """The mean number of services per club, by kind and in all, and the share of clubs with a schedule."""
-    means = (f"avg({name}) AS avg_{name}_per_club" for name in (*_KIND_COUNTS, "services"))
-    return _with_counts(silver).selectExpr(*means, "avg(int(scheduled_days > 0)) AS schedule_coverage")
+    counted = attach(silver["clubs"], _counts_per_club(silver), ["location_id"], "left")
+    return counted.fillna(0, [*SERVICE_COUNTS, "scheduled_days"]).agg(
+        *(F.avg(name).alias(f"avg_{name}_per_club") for name in SERVICE_COUNTS),
+        F.avg((F.col("scheduled_days") > 0).cast("int")).alias("schedule_coverage"),
+    )
 
 
 def club_detail(silver: Datasets) -> DataFrame:
     """Each clubs row with its service counts, its plans joined by ``|`` and its number of scheduled days."""
-    plans = listed_plans(silver).groupBy("location_id").agg(*named(plans="sort_array(collect_list(plan_name))"))
-    return attach(_with_counts(silver), plans, ["location_id"], "left").selectExpr(
-        *("location_id", "club_name", "city_state", "sales_available", *_KIND_COUNTS, "services"),
-        "concat_ws('|', plans) AS plans",
-        "scheduled_days",
+    names = F.array_join(F.sort_array(F.collect_list("plan_name")), "|")
+    plans = listed_plans(silver).groupBy("location_id").agg(names.alias("plans"))
+    details = _counts_per_club(silver).join(plans, "location_id", "full")
+    return (
+        attach(silver["clubs"], details, ["location_id"], "left")
+        .select("location_id", "club_name", "city_state", "sales_available", *SERVICE_COUNTS, "plans", "scheduled_days")
+        .fillna(0, [*SERVICE_COUNTS, "scheduled_days"])
+        .fillna("", ["plans"])
     )
 
 
@@ -91,9 +97,11 @@ def filter_totals(silver: Datasets) -> DataFrame:
     """
     own_filters = ["city_state", "franchise"]
     subsets = [("location_id", *subset) for size in range(3) for subset in combinations(own_filters, size)]
-    flags = {FILTERS[column]: f"grouping({column}) = 0" for column in own_filters}
-    cells = silver["clubs"].where("location_id IS NOT NULL").groupingSets(subsets, "location_id", *own_filters)
-    cells = cells.agg(*named(**flags, sales_available="bool_or(sales_available)"))
-    by_plan = cells.join(listed_plans(silver), "location_id", "left").selectExpr("*", "true AS by_plan")
-    both = union_all([by_plan, cells.selectExpr("*", "false AS by_plan")])
-    return both.groupBy(*FILTERS.values(), *FILTERS).agg(*named(**_CLUB_COUNTS))
+    identified = silver["clubs"].where("location_id IS NOT NULL")
+    cells = identified.groupingSets(subsets, "location_id", *own_filters).agg(
+        *((F.grouping(column) == 0).alias(FILTERS[column]) for column in own_filters),
+        F.bool_or("sales_available").alias("sales_available"),
+    )
+    by_plan = cells.join(listed_plans(silver), "location_id", "left").withColumn("by_plan", F.lit(True))
+    all_plans = cells.withColumn("by_plan", F.lit(False))
+    return _clubs_per(union_all([by_plan, all_plans]), *FILTERS.values(), *FILTERS)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import named
-from venuelake.functions.scalars import finite_positive, is_finite, total
+from venuelake.functions.aggregates import total
+from venuelake.functions.scalars import finite_positive, is_finite
 from venuelake.operators.joins import attach, row_count, union_all
 from venuelake.operators.medians import median_per_key
 from venuelake.operators.ranking import top_per_key
@@ -18,10 +18,10 @@ CITY_TIER = ["city_state", "tier"]
 def plans_and_pricing(silver: Datasets) -> DataFrame:
     """The number of plans, of clubs rows with each price tier, and of those without any plan row."""
     plans = silver["club_plans"]
-    planned = plans.where("location_id IS NOT NULL").selectExpr("location_id", "true AS planned").distinct()
-    counted = attach(silver["clubs"], planned, ["location_id"], "left").selectExpr(
-        *(f"count(price_{tier}) AS clubs_with_{tier}_price" for tier in ("smart", "black", "fit")),
-        "count_if(planned IS NULL) AS clubs_without_plans",
+    planned = plans.where(F.isnotnull("location_id")).select("location_id", F.lit(True).alias("planned")).distinct()
+    counted = attach(silver["clubs"], planned, ["location_id"], "left").agg(
+        *(F.count(f"price_{tier}").alias(f"clubs_with_{tier}_price") for tier in ("smart", "black", "fit")),
+        F.count_if(F.isnull("planned")).alias("clubs_without_plans"),
     )
     return counted.select(row_count(plans.select("plan_name").distinct()).alias("total_plans"), "*")
 
@@ -29,15 +29,16 @@ def plans_and_pricing(silver: Datasets) -> DataFrame:
 def plan_distribution(silver: Datasets) -> DataFrame:
     """Each plan's clubs, their share of all clubs, their cities, and the clubs that offer no other plan."""
     listed, clubs = listed_plans(silver), club_ids(silver)
-    per_club = listed.groupBy("location_id").count().join(clubs, "location_id")
-    # Each part says what its rows add to a plan's figures. The last keeps the plans that no club offers.
-    parts = [
-        attach(listed, per_club, ["location_id"]).selectExpr("plan_name", "true AS club", "count = 1 AS sole_plan"),
-        listed.join(club_cities(silver), "location_id").select("plan_name", "city_state").distinct(),
-        silver["club_plans"].select("plan_name").dropna(),
-    ]
-    counts = named(clubs="count(club)", cities="count(city_state)", sole_plan_clubs="count_if(sole_plan)")
-    plans = union_all(parts).groupBy("plan_name").agg(*counts)
+    per_club = listed.groupBy("location_id").agg((F.count("*") == 1).alias("is_sole_plan")).join(clubs, "location_id")
+    offers = attach(listed, per_club, ["location_id"])
+    in_cities = listed.join(club_cities(silver), "location_id").select("plan_name", "city_state").distinct()
+    every_plan = silver["club_plans"].select("plan_name").where("plan_name IS NOT NULL")
+    mentions = union_all([offers, in_cities, every_plan])
+    plans = mentions.groupBy("plan_name").agg(
+        F.count("location_id").alias("clubs"),
+        F.count("city_state").alias("cities"),
+        F.count_if("is_sole_plan").alias("sole_plan_clubs"),
+    )
     share = F.try_divide("clubs", row_count(clubs)).alias("club_share")
     return plans.select("plan_name", "clubs", share, "cities", "sole_plan_clubs")
 
@@ -45,47 +46,51 @@ def plan_distribution(silver: Datasets) -> DataFrame:
 def price_by_city(clubs: DataFrame) -> DataFrame:
     """The range, mean and exact median of the finite prices of each city and tier, against the network."""
     prices = tier_prices(clubs, "city_state").where(is_finite("price"))
-    figures = named(min_price="min(price)", avg_price="avg(price)", max_price="max(price)")
-    cities = attach(prices.groupBy(*CITY_TIER).agg(*figures), median_per_key(prices, CITY_TIER, "price"), CITY_TIER)
-    four_tiers = F.broadcast(prices.groupBy("tier").agg(*named(network_price="avg(price)")))
-    return cities.join(four_tiers, "tier").selectExpr(
+    ranges = prices.groupBy(*CITY_TIER).agg(
+        F.min("price").alias("min_price"), F.avg("price").alias("avg_price"), F.max("price").alias("max_price")
+    )
+    cities = attach(ranges, median_per_key(prices, CITY_TIER, "price"), CITY_TIER)
+    four_tiers = F.broadcast(prices.groupBy("tier").agg(F.avg("price").alias("network_price")))
+    return cities.join(four_tiers, "tier").select(
         *CITY_TIER,
-        "row_count AS clubs",
+        F.col("row_count").alias("clubs"),
         "min_price",
         "avg_price",
-        "median AS median_price",
+        F.col("median").alias("median_price"),
         "max_price",
-        "try_divide(avg_price, network_price) AS network_ratio",
+        F.try_divide("avg_price", "network_price").alias("network_ratio"),
     )
 
 
 def cheapest_clubs(clubs: DataFrame, places: int = 3) -> DataFrame:
     """The cheapest clubs on sale in each city and tier, each against the mean of all that are on sale there."""
-    on_sale = clubs.where("location_id IS NOT NULL AND city_state IS NOT NULL AND sales_available")
-    prices = tier_prices(on_sale, "city_state", "location_id").where(f"{finite_positive('price')} IS NOT NULL")
-    lowest = prices.groupBy(*CITY_TIER, "location_id").agg(*named(price="min(price)"))
-    means = lowest.groupBy(*CITY_TIER).agg(*named(mean="avg(price)"))
+    on_sale = clubs.where(F.isnotnull("location_id") & F.isnotnull("city_state") & F.col("sales_available"))
+    prices = tier_prices(on_sale, "city_state", "location_id").where(finite_positive(F.col("price")).isNotNull())
+    lowest = prices.groupBy(*CITY_TIER, "location_id").agg(F.min("price").alias("price"))
+    means = lowest.groupBy(*CITY_TIER).agg(F.avg("price").alias("mean"))
     cheapest = top_per_key(lowest, CITY_TIER, ["price", "location_id"], places).join(means, CITY_TIER)
-    return cheapest.selectExpr(*CITY_TIER, "place", "location_id", "price", "price / mean AS price_ratio")
+    ratio = (F.col("price") / F.col("mean")).alias("price_ratio")
+    return cheapest.select(*CITY_TIER, "place", "location_id", "price", ratio)
 
 
 def promotion_summary(clubs: DataFrame) -> DataFrame:
     """Each promotion's reach, and its clubs' black price against unpromoted clubs of the same city."""
-    price = finite_positive("price_black")
-    unpromoted = clubs.where("promotion_id IS NULL AND city_state IS NOT NULL")
-    baselines = unpromoted.groupBy("city_state").agg(*named(baseline=f"avg({price})"))
-    promoted = clubs.where("promotion_id IS NOT NULL")
-    per_city = promoted.groupBy("promotion_id", "promotion_name", "promotion_kind", "city_state").agg(
-        *named(clubs="count(*)", on_sale="count_if(sales_available)", priced=f"count({price})", paid=f"sum({price})")
+    price, texts = finite_positive(F.col("price_black")), ("promotion_name", "promotion_kind")
+    unpromoted = clubs.where(F.isnull("promotion_id") & F.isnotnull("city_state"))
+    baselines = unpromoted.groupBy("city_state").agg(F.avg(price).alias("baseline"))
+    promoted = clubs.where(F.isnotnull("promotion_id"))
+    per_city = promoted.groupBy("promotion_id", "city_state", *texts).agg(
+        F.count("*").alias("clubs"),
+        F.count_if("sales_available").alias("on_sale"),
+        F.count(price).alias("priced"),
+        F.sum(price).alias("price_sum"),
     )
-    compared = total("priced", where="baseline IS NOT NULL")
-    figures = named(
-        promotion_name="min(promotion_name)",
-        promotion_kind="min(promotion_kind)",
-        clubs="sum(clubs)",
-        clubs_on_sale="sum(on_sale)",
-        cities="count(DISTINCT city_state)",
-        compared_clubs=compared,
-        avg_price_ratio=f"try_divide(sum(paid / baseline), {compared})",
+    compared = total("priced", where=F.isnotnull("baseline"))
+    return attach(per_city, baselines, ["city_state"], "left").groupBy("promotion_id").agg(
+        *(F.min(text).alias(text) for text in texts),
+        F.sum("clubs").alias("clubs"),
+        F.sum("on_sale").alias("clubs_on_sale"),
+        F.count_distinct("city_state").alias("cities"),
+        compared.alias("compared_clubs"),
+        F.try_divide(F.sum(F.col("price_sum") / F.col("baseline")), compared).alias("avg_price_ratio"),
     )
-    return attach(per_city, baselines, ["city_state"], "left").groupBy("promotion_id").agg(*figures)

@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import named
 from venuelake.operators.itemsets import frequent_itemsets, pair_counts
 from venuelake.operators.joins import attach, row_count
 from venuelake.operators.ranking import rank_by_count
@@ -22,7 +21,7 @@ MIN_BUNDLE_SIZE, MAX_BUNDLE_SIZE = 3, 5
 
 
 def _clubs_per(rows: DataFrame, *keys: str, name: str = "clubs") -> DataFrame:
-    return rows.groupBy(*keys).agg(*named(**{name: "count(*)"}))
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
 def distribution(silver: Datasets) -> DataFrame:
@@ -38,9 +37,9 @@ def coverage_by_city(silver: Datasets) -> DataFrame:
     cities = snapshot.club_cities(silver)
     offered = _clubs_per(snapshot.listed_services(silver).join(cities, "location_id"), "city_state", *SERVICE)
     sized = attach(offered, _clubs_per(cities, "city_state", name="city_clubs"), ["city_state"])
-    return attach(sized, snapshot.service_names(silver), SERVICE).selectExpr(
-        "city_state", *SERVICE, "service_name", "clubs", "city_clubs", "clubs / city_clubs AS coverage"
-    )
+    coverage = (F.col("clubs") / F.col("city_clubs")).alias("coverage")
+    named = attach(sized, snapshot.service_names(silver), SERVICE)
+    return named.select("city_state", *SERVICE, "service_name", "clubs", "city_clubs", coverage)
 
 
 def gaps_by_city(silver: Datasets) -> DataFrame:
@@ -50,11 +49,11 @@ def gaps_by_city(silver: Datasets) -> DataFrame:
     as many as an average club has services.
     """
     clubs, cities = snapshot.club_ids(silver).count(), snapshot.club_cities(silver)
-    common = _clubs_per(snapshot.offers(silver), *SERVICE).where(f"clubs * {COMMON_ONE_IN} >= {clubs}")
-    common = materialize(common.selectExpr(*SERVICE, f"try_divide(clubs, {clubs}) AS network_share"))
+    common = _clubs_per(snapshot.offers(silver), *SERVICE).where(F.col("clubs") * COMMON_ONE_IN >= clubs)
+    common = materialize(common.select(*SERVICE, (F.col("clubs") / clubs).alias("network_share")))
     sizes = _clubs_per(cities, "city_state", name="city_clubs")
-    listed = sizes.withColumn("common", common.selectExpr("collect_list(struct(*))").scalar())
-    wanted = listed.selectExpr("city_state", "city_clubs", "inline(common)")
+    listed = sizes.withColumn("common", common.agg(F.collect_list(F.struct("*"))).scalar())
+    wanted = listed.select("city_state", "city_clubs", F.inline("common"))
     offered = attach(snapshot.service_rows(silver), common, SERVICE, "left_semi").join(cities, "location_id")
     present = offered.select("city_state", *SERVICE).distinct()
     return wanted.join(present, present.columns, "left_anti")
@@ -63,16 +62,17 @@ def gaps_by_city(silver: Datasets) -> DataFrame:
 def affinity(silver: Datasets) -> DataFrame:
     """The clubs, confidence and lift of every two services that some club offers together, in both orders."""
     members, clubs = materialize(snapshot.service_baskets(silver)), snapshot.club_ids(silver).count()
-    both_orders = "stack(2, item_a, item_b, item_b, item_a) AS (service_a, service_b)"
-    pairs, reach = pair_counts(members, clubs).selectExpr(both_orders, "baskets"), members.groupBy("item").count()
+    orders = F.create_map("item_a", "item_b", "item_b", "item_a")
+    pairs = pair_counts(members, clubs).select(F.explode(orders).alias("service_a", "service_b"), "baskets")
     for end in "ab":
-        pairs = attach(pairs, reach.toDF(f"service_{end}", f"clubs_{end}"), [f"service_{end}"])
-    return pairs.selectExpr(
+        pairs = attach(pairs, _clubs_per(members, "item").toDF(f"service_{end}", f"clubs_{end}"), [f"service_{end}"])
+    confidence = F.col("baskets") / F.col("clubs_a")
+    return pairs.select(
         "service_a",
         "service_b",
-        "baskets AS clubs_both",
-        "baskets / clubs_a AS confidence",
-        f"baskets / clubs_a * {clubs} / clubs_b AS lift",
+        F.col("baskets").alias("clubs_both"),
+        confidence.alias("confidence"),
+        (confidence * clubs / F.col("clubs_b")).alias("lift"),
     )
 
 
@@ -80,9 +80,9 @@ def bundles(silver: Datasets) -> DataFrame:
     """Every set of three to five services that at least one club in ten offers whole."""
     members, clubs = materialize(snapshot.service_baskets(silver)), snapshot.club_ids(silver).count()
     sets = frequent_itemsets(members, clubs, math.ceil(clubs / BUNDLE_ONE_IN), MAX_BUNDLE_SIZE)
-    return sets.where(f"size(items) >= {MIN_BUNDLE_SIZE}").selectExpr(
-        "array_join(items, ',') AS bundle",
-        "size(items) AS bundle_size",
-        "baskets AS clubs",
-        f"try_divide(baskets, {clubs}) AS club_share",
+    return sets.where(F.array_size("items") >= MIN_BUNDLE_SIZE).select(
+        F.array_join("items", ",").alias("bundle"),
+        F.array_size("items").alias("bundle_size"),
+        F.col("baskets").alias("clubs"),
+        (F.col("baskets") / clubs).alias("club_share"),
     )

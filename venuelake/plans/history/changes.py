@@ -1,44 +1,47 @@
-"""How each club changes between its daily snapshots. A club's window holds one row per day."""
+"""How each club changes between its daily snapshots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, array_of, columns, literal, named, row_of
-from venuelake.plans.lake.silver import PRICE_COLUMNS, daily_records
-from venuelake.schemas import PRICE_TIERS, SERVICE_KINDS
+from venuelake.functions.nested import struct_with
+from venuelake.plans.lake.cleaning import daily_records
+from venuelake.schemas import DAY, PRICE_COLUMNS, PRICE_TIERS, SERVICE_KINDS
 
-DAY = "ingest_date"
 
-CLUB_DAYS = f"OVER (PARTITION BY location_id ORDER BY {DAY})"
-EARLIER_DAYS = f"OVER (PARTITION BY location_id ORDER BY {DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+def club_days() -> WindowSpec:
+    """A club's snapshots in date order. The window holds one row per day, however many records the club has."""
+    return Window.partitionBy("location_id").orderBy(DAY)
 
 
 def price_changes(records: DataFrame) -> DataFrame:
     """Every readable price that differs from the club's last readable price of that tier."""
-
-    def step(tier: str) -> Sql:
-        return row_of(
-            tier=literal(tier),
-            ingest_date=DAY,
-            previous_date=f"max(IF(price_{tier} IS NULL, NULL, {DAY})) {EARLIER_DAYS}",
-            old_price=f"last(price_{tier}) IGNORE NULLS {EARLIER_DAYS}",
-            new_price=f"price_{tier}",
+    earlier_days = club_days().rowsBetween(Window.unboundedPreceding, -1)
+
+    def step(tier: str) -> Column:
+        price = F.col(f"price_{tier}")
+        return struct_with(
+            tier=tier,
+            ingest_date=F.col(DAY),
+            previous_date=F.max(F.when(F.isnotnull(price), F.col(DAY))).over(earlier_days),
+            old_price=F.last(price, ignorenulls=True).over(earlier_days),
+            new_price=price,
         )
 
-    steps = daily_records(records, PRICE_COLUMNS).select("location_id", *named(steps=array_of(map(step, PRICE_TIERS))))
-    changed = steps.selectExpr("location_id", "inline(steps)").where("new_price != old_price")
-    return changed.selectExpr("*", "try_divide(new_price, old_price) AS change_ratio")
+    steps = daily_records(records, PRICE_COLUMNS).withColumn("steps", F.array(*map(step, PRICE_TIERS)))
+    changed = steps.select("location_id", F.inline("steps")).where("new_price != old_price")
+    return changed.withColumn("change_ratio", F.try_divide("new_price", "old_price"))
 
 
 def promotion_runs(records: DataFrame) -> DataFrame:
     """Each unbroken stretch of a club's snapshots with one promotion. Days without a snapshot break nothing."""
-    marked = daily_records(records, ["promotion_id"]).selectExpr(
-        "*",
-        f"IF(promotion_id <=> lag(promotion_id) {CLUB_DAYS}, NULL, {DAY}) AS starts_on",
-        f"lead({DAY}) {CLUB_DAYS} IS NULL AS is_last",
+    in_order = club_days()
+    goes_on = F.equal_null("promotion_id", F.lag("promotion_id").over(in_order))
+    marked = daily_records(records, ["promotion_id"]).withColumns(
+        {"starts_on": F.when(~goes_on, F.col(DAY)), "is_last": F.isnull(F.lead(DAY).over(in_order))}
     )
-    runs = marked.selectExpr("*", f"max(starts_on) {CLUB_DAYS} AS first_date").where("promotion_id IS NOT NULL")
+    runs = marked.withColumn("first_date", F.max("starts_on").over(in_order)).where("promotion_id IS NOT NULL")
     return runs.groupBy("location_id", "promotion_id", "first_date").agg(
-        *named(last_date=f"max({DAY})", days_seen="count(*)", ongoing="bool_or(is_last)")
+        F.max(DAY).alias("last_date"), F.count("*").alias("days_seen"), F.bool_or("is_last").alias("ongoing")
     )
 
 
@@ -47,20 +50,22 @@ def service_changes(records: DataFrame) -> DataFrame:
 
     Only the lists of ids are read and shuffled, and only their differences are exploded.
     """
-    ids = {kind: f"coalesce({field}.id, array())" for kind, field in SERVICE_KINDS.items()}
-    compared = daily_records(records.withColumns(columns(**ids)), list(ids)).selectExpr(
-        "*", f"lag({DAY}) {CLUB_DAYS} AS previous_date", *(f"lag({kind}) {CLUB_DAYS} AS old_{kind}" for kind in ids)
-    )
-    differences = array_of(
-        row_of(service_kind=literal(kind), change_kind=literal(change), ids=f"array_except({having}, {lacking})")
-        for kind in ids
-        for change, having, lacking in (("added", kind, f"old_{kind}"), ("removed", f"old_{kind}", kind))
-    )
-    changed = compared.where(" OR ".join(f"{kind} != old_{kind}" for kind in ids))
-    changes = changed.selectExpr("*", f"inline({differences})").selectExpr(
-        DAY, "location_id", "service_kind", "explode(ids) AS service_id", "change_kind", "previous_date"
+    in_order = club_days()
+    ids = struct_with(**{kind: F.coalesce(f"{field}.id", F.array()) for kind, field in SERVICE_KINDS.items()})
+    snapshots = daily_records(records.withColumn("ids", ids), ["ids"])
+    compared = snapshots.withColumns({"previous_date": F.lag(DAY).over(in_order), "old": F.lag("ids").over(in_order)})
+    differences = [
+        struct_with(service_kind=kind, change_kind=change, moved=F.array_except(f"{has}.{kind}", f"{lacks}.{kind}"))
+        for kind in SERVICE_KINDS
+        for change, has, lacks in (("added", "ids", "old"), ("removed", "old", "ids"))
+    ]
+    return (
+        compared.where("ids != old")
+        .select("*", F.inline(F.array(*differences)))
+        .withColumn("service_id", F.explode("moved"))
+        .where("service_id IS NOT NULL")
+        .select(DAY, "location_id", "service_kind", "service_id", "change_kind", "previous_date")
     )
-    return changes.where("service_id IS NOT NULL")
 
 
 def snapshots_as_of(records: DataFrame) -> DataFrame:
@@ -68,14 +73,15 @@ def snapshots_as_of(records: DataFrame) -> DataFrame:
 
     A snapshot is repeated for the table's days until the club's next one, which needs no range join.
     """
-    shown = ["record_id", "scraped_at", "city_state", "price_black"]
-    snapshots = daily_records(records, shown).selectExpr(
+    shown, in_order = ["record_id", "scraped_at", "city_state", "price_black"], club_days()
+    snapshots = daily_records(records, shown).select(
         "location_id",
         DAY,
-        f"max_by(struct({', '.join(shown)}), (scraped_at, record_id)) {CLUB_DAYS} AS known",
-        f"lead({DAY}) {CLUB_DAYS} AS replaced_on",
+        F.max_by(F.struct(*shown), F.struct("scraped_at", "record_id")).over(in_order).alias("known"),
+        F.lead(DAY).over(in_order).alias("replaced_on"),
     )
-    snapshots = snapshots.withColumn("dates", records.selectExpr(f"sort_array(collect_set({DAY}))").scalar())
-    start, stop = f"array_position(dates, {DAY})", "coalesce(array_position(dates, replaced_on), size(dates) + 1)"
-    served = snapshots.selectExpr("*", f"explode(slice(dates, int({start}), int({stop} - {start}))) AS as_of_date")
-    return served.selectExpr("as_of_date", "location_id", "known.*", f"datediff(as_of_date, {DAY}) AS days_unseen")
+    snapshots = snapshots.withColumn("dates", records.agg(F.sort_array(F.collect_set(DAY))).scalar())
+    start = F.array_position("dates", F.col(DAY)).cast("int")
+    stop = F.coalesce(F.array_position("dates", F.col("replaced_on")).cast("int"), F.size("dates") + 1)
+    served = snapshots.withColumn("as_of_date", F.explode(F.slice("dates", start, stop - start)))
+    return served.select("as_of_date", "location_id", "known.*", F.datediff("as_of_date", DAY).alias("days_unseen"))

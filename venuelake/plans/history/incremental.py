@@ -7,21 +7,19 @@ readable tables and goes on where it was, and a day given twice changes nothing.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelake.functions.dates import local_date
-from venuelake.functions.expressions import columns, named
 from venuelake.operators.days import list_days, only_days, staged_by_day
 from venuelake.operators.joins import newer_rows, union_all
 from venuelake.operators.ranking import latest_per_key
-from venuelake.plans.lake.silver import daily_records, latest_records, rejection_reason, typed_records
-from venuelake.schemas import SERVICE_KINDS, SILVER
+from venuelake.plans.lake.cleaning import daily_records, latest_records, rejection_reason, typed_records
+from venuelake.schemas import DAY, SERVICE_KINDS, SILVER
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
-from venuelake.sources.upserts import KeyedTables
+from venuelake.sources.upserts import BY_CLUB
 from venuelake.sources.workspace import materialize
 
-DAY = "ingest_date"
-
 # What is stored of a club: its Silver columns and the record that they came from.
 STORED_COLUMNS = [*SILVER["clubs"].names, "record_id"]
 
@@ -29,13 +27,11 @@ STORED_COLUMNS = [*SILVER["clubs"].names, "record_id"]
 VERSION = ["scraped_at", "record_id"]
 
 # Rows of the starting snapshot carry the greatest record id, so only a strictly later instant replaces them.
-SNAPSHOT_RECORD_ID = str(2**63 - 1)
+SNAPSHOT_RECORD_ID = 2**63 - 1
 
 # Of the snapshot's rows that share an id, the greatest by these columns is kept.
 SNAPSHOT_ORDER = ["scraped_at", "club_name", "city_state", "sales_available", "price_black"]
 
-BY_CLUB = KeyedTables(["location_id"])
-
 
 def _merge_days(
     release: Release,
@@ -49,8 +45,8 @@ def _merge_days(
     if not days:
         return release
     records = only_days(records, DAY, days)
-    rejected = records.withColumns(columns(reason=rejection_reason(*required))).where("reason IS NOT NULL")
-    release = release.replace_days({"quarantine": rejected}, DAY, days)
+    rejected = records.select("*", rejection_reason(*required)).where("reason IS NOT NULL")
+    release = release.replace_days({"quarantine": rejected.hint("rebalance", DAY)}, DAY, days)
     with staged_by_day(prepare(records), DAY) as arrivals:
         for day in days:
             draft = merge(release, only_days(arrivals, DAY, [day]))
@@ -69,17 +65,11 @@ def upsert_clubs(snapshot: DataFrame, records: DataFrame, root: str) -> DataFram
     if not release.number:
         order = list(dict.fromkeys([*SNAPSHOT_ORDER, *snapshot.columns]))
         start = latest_per_key(snapshot.where("location_id IS NOT NULL"), ["location_id"], order)
-        start = start.selectExpr("*", f"{SNAPSHOT_RECORD_ID} AS record_id", "'kept' AS outcome")
+        start = start.withColumns({"record_id": F.lit(SNAPSHOT_RECORD_ID), "outcome": F.lit("kept")})
         release = release.replace({"clubs": start}).publish()
 
     def merge(current: Release, arrivals: DataFrame) -> Release:
-        row = f"struct({', '.join(STORED_COLUMNS)})"
-        stored = current.read("clubs").selectExpr("location_id", f"{row} AS old", "outcome")
-        both = stored.join(arrivals.selectExpr("location_id", f"{row} AS new"), "location_id", "full")
-        is_newer = "new IS NOT NULL AND (new.scraped_at, new.record_id) > (old.scraped_at, old.record_id)"
-        outcome = f"IF({is_newer} AND outcome = 'kept', 'updated', coalesce(outcome, 'inserted'))"
-        merged = both.selectExpr(f"inline(array(IF(old IS NULL OR {is_newer}, new, old)))", f"{outcome} AS outcome")
-        return current.replace({"clubs": merged})
+        return current.replace({"clubs": _merged_clubs(current.read("clubs"), arrivals)})
 
     def prepare(new: DataFrame) -> DataFrame:
         return daily_records(new, STORED_COLUMNS)
@@ -87,6 +77,21 @@ def upsert_clubs(snapshot: DataFrame, records: DataFrame, root: str) -> DataFram
     return _merge_days(release, records, ["location_id"], prepare, merge).read("clubs")
 
 
+def _merged_clubs(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each club's newer row of the two tables, which have at most one each, and its ``outcome`` so far."""
+    row = F.struct(*STORED_COLUMNS)
+    old = stored.select("location_id", row.alias("old"), "outcome")
+    both = old.join(arrivals.select("location_id", row.alias("new")), "location_id", "full")
+    is_new = F.isnull("old")
+    is_newer = F.struct("new.scraped_at", "new.record_id") > F.struct("old.scraped_at", "old.record_id")
+    outcome = F.when(is_new, "inserted").when(is_newer & (F.col("outcome") == "kept"), "updated")
+    merged = both.select(
+        F.when(is_new | is_newer, F.col("new")).otherwise(F.col("old")).alias("row"),
+        outcome.otherwise(F.col("outcome")).alias("outcome"),
+    )
+    return merged.select("row.*", "outcome")
+
+
 def restate_days(records: DataFrame, root: str) -> DataFrame:
     """File each club's latest record under the local date of its scrape, and return all filed rows.
 
@@ -94,17 +99,17 @@ def restate_days(records: DataFrame, root: str) -> DataFrame:
     ingest day stays, so a later replay changes nothing. ``first_ingested`` is when the date first knew the club.
     """
     club_day = ["location_id", "scrape_date"]
+    winner = F.max_by(F.struct(*STORED_COLUMNS, DAY), F.struct("scraped_at", -F.unix_date(DAY), "record_id"))
 
     def prepare(new: DataFrame) -> DataFrame:
         timed = typed_records(new, [*STORED_COLUMNS, DAY]).where("scraped_at IS NOT NULL")
-        return timed.selectExpr("*", f"{DAY} AS first_ingested", f"{local_date('scraped_at')} AS scrape_date")
+        return timed.withColumns({"first_ingested": F.col(DAY), "scrape_date": local_date("scraped_at")})
 
     def merge(current: Release, arrivals: DataFrame) -> Release:
         touched = list_days(arrivals, "scrape_date")
         both = arrivals.unionByName(current.read_days("clubs", "scrape_date", touched))
-        winner = f"max_by(struct({', '.join(STORED_COLUMNS)}, {DAY}), (scraped_at, -unix_date({DAY}), record_id))"
-        merged = both.groupBy(*club_day).agg(*named(winner=winner, first_ingested="min(first_ingested)"))
-        filed = merged.select("winner.*", "first_ingested", "scrape_date")
+        merged = both.groupBy(*club_day).agg(winner.alias("winner"), F.min("first_ingested").alias("first_ingested"))
+        filed = merged.select("winner.*", "first_ingested", "scrape_date").hint("rebalance", "scrape_date")
         return current.replace_days({"clubs": filed}, "scrape_date", touched)
 
     release = Release.current(records.sparkSession, root).declare(clubs=prepare(records).drop("scrape_date").schema)
@@ -114,13 +119,12 @@ def restate_days(records: DataFrame, root: str) -> DataFrame:
 
 def restatement_summary(filed: DataFrame) -> DataFrame:
     """For each scrape date: its clubs, those that late records added or replaced, and when it settled."""
+    only_late, winner_late = F.col("first_ingested") > F.col("scrape_date"), F.col(DAY) > F.col("scrape_date")
     return filed.groupBy("scrape_date").agg(
-        *named(
-            clubs="count(*)",
-            added_clubs="count_if(first_ingested > scrape_date)",
-            replaced_clubs=f"count_if(first_ingested <= scrape_date AND {DAY} > scrape_date)",
-            settled_on=f"max({DAY})",
-        )
+        F.count("*").alias("clubs"),
+        F.count_if(only_late).alias("added_clubs"),
+        F.count_if(winner_late & ~only_late).alias("replaced_clubs"),
+        F.max(DAY).alias("settled_on"),
     )
 
 
@@ -130,7 +134,7 @@ def open_bridges(silver: Datasets, root: str) -> Release:
     if release.number:
         return release
     identified = silver["clubs"].where("location_id IS NOT NULL").groupBy("location_id")
-    versions = identified.agg(*named(scraped_at="max(scraped_at)", record_id=SNAPSHOT_RECORD_ID))
+    versions = identified.agg(F.max("scraped_at").alias("scraped_at"), F.lit(SNAPSHOT_RECORD_ID).alias("record_id"))
     bridges = {
         f"bridge_club_{kind}": silver[dataset].select("location_id", f"{kind}_id").dropna().distinct()
         for kind, dataset in SERVICE_KINDS.items()
@@ -140,12 +144,12 @@ def open_bridges(silver: Datasets, root: str) -> Release:
 
 def sync_bridges(release: Release, records: DataFrame) -> Release:
     """Replace, in all three bridges at once, the services of each club that has a newer record."""
-    ids = {f"{kind}_ids": f"{field}.id" for kind, field in SERVICE_KINDS.items()}
-    latest = latest_records(records.withColumns(columns(**ids)), list(ids))
+    ids = {f"{kind}_ids": F.col(f"{field}.id") for kind, field in SERVICE_KINDS.items()}
+    latest = latest_records(records.withColumns(ids), list(ids))
     refreshed = materialize(newer_rows(latest, BY_CLUB.read(release, "versions"), "location_id", VERSION))
     tables = {"versions": refreshed.select("location_id", *VERSION)}
     for kind in SERVICE_KINDS:
-        listed = refreshed.selectExpr("location_id", f"explode(array_distinct({kind}_ids)) AS {kind}_id")
+        listed = refreshed.select("location_id", F.explode(F.array_distinct(f"{kind}_ids")).alias(f"{kind}_id"))
         tables[f"bridge_club_{kind}"] = listed.dropna()
     return BY_CLUB.upsert(release, refreshed, tables).publish()
 
@@ -155,7 +159,7 @@ def bridge_rows(release: Release) -> DataFrame:
 
     def of_kind(kind: str) -> DataFrame:
         rows = BY_CLUB.read(release, f"bridge_club_{kind}")
-        return rows.selectExpr("location_id", f"'{kind}' AS service_kind", f"{kind}_id AS service_id")
+        return rows.select("location_id", F.lit(kind).alias("service_kind"), F.col(f"{kind}_id").alias("service_id"))
 
     return union_all(map(of_kind, SERVICE_KINDS))
 
@@ -163,6 +167,6 @@ def bridge_rows(release: Release) -> DataFrame:
 def bridge_changes(before: Release, after: Release) -> DataFrame:
     """Every bridge row of either release, as ``inserted``, ``deleted`` or ``kept``."""
     old, new = bridge_rows(before), bridge_rows(after)
-    both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    outcome = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'kept' ELSE 'deleted' END"
-    return both.groupBy(*old.columns).agg(*named(outcome=outcome))
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    outcome = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "kept").otherwise("deleted")
+    return both.groupBy(*old.columns).agg(outcome.alias("outcome"))

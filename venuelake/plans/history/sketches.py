@@ -1,15 +1,15 @@
 """Estimates from mergeable summaries whose size does not depend on the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import literal, named
 from venuelake.operators.days import trailing_days
-from venuelake.plans.lake.silver import CLUB_VALUES, PRICE_COLUMNS, daily_records, tier_prices
+from venuelake.plans.lake.cleaning import daily_records, typed
+from venuelake.plans.lake.silver import tier_prices
+from venuelake.schemas import DAY, PRICE_COLUMNS
 from venuelake.sources.releases import Release
 from venuelake.sources.workspace import materialize
 
-DAY = "ingest_date"
-
 # 2 ** 16 HyperLogLog registers: a standard error of 0.4% in at most 64 KiB per day.
 REGISTER_BITS = 16
 
@@ -28,8 +28,8 @@ HOT_SHARE = 0.0075
 
 def store_club_summaries(records: DataFrame, root: str) -> DataFrame:
     """Store a summary for each day of ``records``, keep those of other days, and return all of them."""
-    sketch = f"hll_sketch_agg({CLUB_VALUES['location_id']}, {REGISTER_BITS})"
-    summaries = records.groupBy(DAY).agg(*named(records="count(*)", sketch=sketch))
+    sketch = F.hll_sketch_agg(typed("location_id"), REGISTER_BITS)
+    summaries = records.groupBy(DAY).agg(F.count("*").alias("records"), sketch.alias("sketch"))
     release = Release.current(records.sparkSession, root)
     if release.number:
         summaries = materialize(summaries)
@@ -39,27 +39,32 @@ def store_club_summaries(records: DataFrame, root: str) -> DataFrame:
 
 def distinct_clubs(summaries: DataFrame) -> DataFrame:
     """Estimated distinct clubs of each day, of its trailing week and of all days so far."""
-    return summaries.selectExpr(
+    united = F.hll_union_agg("sketch")
+    return summaries.select(
         DAY,
         "records",
-        "hll_sketch_estimate(sketch) AS clubs_day",
-        f"hll_sketch_estimate(hll_union_agg(sketch) OVER {trailing_days(DAY, 7)}) AS clubs_week",
-        f"hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY {DAY})) AS clubs_to_date",
+        F.hll_sketch_estimate("sketch").alias("clubs_day"),
+        F.hll_sketch_estimate(united.over(trailing_days(DAY, 7))).alias("clubs_week"),
+        F.hll_sketch_estimate(united.over(Window.orderBy(DAY))).alias("clubs_to_date"),
     )
 
 
 def price_quantiles(records: DataFrame) -> DataFrame:
     """Estimated percentiles of the readable prices of each day and tier."""
     prices = tier_prices(daily_records(records, PRICE_COLUMNS), DAY).where("price IS NOT NULL")
-    sketch = f"percentile_approx(price, {literal([p / 100 for p in PERCENTILES])}, {QUANTILE_ACCURACY})"
-    quantiles = {f"p{percentile}": f"{sketch}[{index}]" for index, percentile in enumerate(PERCENTILES)}
-    return prices.groupBy(DAY, "tier").agg(*named(clubs="count(*)", **quantiles))
+    sketch = F.percentile_approx("price", [percentile / 100 for percentile in PERCENTILES], QUANTILE_ACCURACY)
+    quantiles = [sketch[index].alias(f"p{percentile}") for index, percentile in enumerate(PERCENTILES)]
+    return prices.groupBy(DAY, "tier").agg(F.count("*").alias("clubs"), *quantiles)
 
 
 def hot_values(records: DataFrame) -> DataFrame:
     """The raw ids and cities that hold about 1% of all rows or more, from one pass with fixed memory."""
     # No more than 1 / HOT_SHARE values can be hot, so twice as many leave room for every one of them.
-    tops = (f"approx_top_k({field}, {int(2 / HOT_SHARE)}, {HOT_COUNTERS}) AS {field}" for field in HOT_FIELDS)
-    fields = records.selectExpr("count(*) AS records", *tops).unpivot("records", list(HOT_FIELDS), "field_name", "top")
-    values = fields.selectExpr("records", "field_name", "inline(top) AS (field_value, estimated_rows)")
-    return values.where(f"field_value IS NOT NULL AND estimated_rows >= {HOT_SHARE} * records").drop("records")
+    tops = [F.expr(f"approx_top_k({field}, {int(2 / HOT_SHARE)}, {HOT_COUNTERS})").alias(field) for field in HOT_FIELDS]
+    return (
+        records.agg(F.count("*").alias("records"), *tops)
+        .unpivot("records", list(HOT_FIELDS), "field_name", "top")
+        .select("records", "field_name", F.inline("top").alias("field_value", "estimated_rows"))
+        .where(F.isnotnull("field_value") & (F.col("estimated_rows") >= HOT_SHARE * F.col("records")))
+        .drop("records")
+    )

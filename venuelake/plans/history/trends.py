@@ -1,63 +1,72 @@
 """Network-wide figures from day to day.
 
-Records are reduced to one per club and day first. A club's window then holds one row per day, and a window
-without a partition one row per day or per day and tier, however large the network is.
+Records are reduced to one row per day, or per day and tier, before any window without a partition. Such a
+window thus stays small however large the network is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import array_of, columns, literal, named, row_of
+from venuelake.functions.nested import struct_with
 from venuelake.operators.days import calendar, trailing_days
 from venuelake.operators.joins import union_all
 from venuelake.plans.dashboard.network import geography
-from venuelake.plans.lake.silver import PRICE_COLUMNS, daily_records, typed
-from venuelake.schemas import PRICE_TIERS
+from venuelake.plans.history.changes import club_days
+from venuelake.plans.lake.cleaning import daily_records, typed
+from venuelake.schemas import DAY, PRICE_COLUMNS, PRICE_TIERS
 
-DAY = "ingest_date"
-
-CLUB_DAYS = f"OVER (PARTITION BY location_id ORDER BY {DAY})"
+INDEX_START = 100
 
 
 def kpi_trend(records: DataFrame) -> DataFrame:
     """The geography figures of every day with clubs, and the mean club count of the last seven days."""
     days = geography(daily_records(records, ["city_state", "sales_available"]), [DAY])
-    return days.selectExpr("*", f"avg(total_clubs) OVER {trailing_days(DAY, 7)} AS avg_clubs_7d")
+    return days.withColumn("avg_clubs_7d", F.avg("total_clubs").over(trailing_days(DAY, 7)))
 
 
 def network_churn(records: DataFrame) -> DataFrame:
     """Each day's listed, new and returned clubs, and those missing since the day before or gone for good."""
-    listed = records.selectExpr(DAY, typed("location_id")).distinct()
-    listed = listed.selectExpr("*", f"lag({DAY}) {CLUB_DAYS} AS seen_before", f"lead({DAY}) {CLUB_DAYS} AS seen_next")
-    kinds = {
-        "clubs": "true",
-        "new_clubs": "seen_before IS NULL",
-        "returned_clubs": "seen_before < previous_day",
-        "missing_clubs": "NOT seen_next <=> next_day",
-        "gone_clubs": "seen_next IS NULL",
-    }
-    counts = {name: f"count_if(location_id IS NOT NULL AND {condition})" for name, condition in kinds.items()}
-    days = listed.join(F.broadcast(calendar(records, DAY)), DAY).groupBy(DAY).agg(*named(**counts))
+    in_order = club_days()
+    listed = records.select(DAY, typed("location_id")).distinct()
+    listed = listed.withColumns({"seen_before": F.lag(DAY).over(in_order), "seen_next": F.lead(DAY).over(in_order)})
+    listed = listed.join(F.broadcast(calendar(records, DAY)), DAY)
+
+    def clubs_with(condition: Column) -> Column:
+        return F.count_if(F.isnotnull("location_id") & condition)
+
+    days = listed.groupBy(DAY).agg(
+        F.count("location_id").alias("clubs"),
+        clubs_with(F.isnull("seen_before")).alias("new_clubs"),
+        clubs_with(F.col("seen_before") < F.col("previous_day")).alias("returned_clubs"),
+        clubs_with(~F.equal_null("seen_next", "next_day")).alias("missing_clubs"),
+        clubs_with(F.isnull("seen_next")).alias("gone_clubs"),
+    )
     # A club that leaves after one day is missed on the next.
-    shifted = {name: f"lag({name}, 1, 0) OVER (ORDER BY {DAY})" for name in ("missing_clubs", "gone_clubs")}
-    return days.withColumns(columns(**shifted))
+    by_date = Window.orderBy(DAY)
+    return days.withColumns({name: F.lag(name, 1, 0).over(by_date) for name in ("missing_clubs", "gone_clubs")})
 
 
 def price_index(records: DataFrame) -> DataFrame:
     """A chained Jevons index per tier, from the clubs priced on both a day and the day before. It starts at 100."""
-    days = calendar(records, DAY)
-    # The logarithm of a price that is not above zero is null.
-    log_ratios = (f"ln(price_{tier}) - ln(lag(price_{tier}) {CLUB_DAYS}) AS {tier}" for tier in PRICE_TIERS)
-    steps = daily_records(records, PRICE_COLUMNS).selectExpr(DAY, f"lag({DAY}) {CLUB_DAYS} AS previous_day", *log_ratios)
-    matched = steps.join(F.broadcast(days), [DAY, "previous_day"], "left_semi")
+    days, in_order = calendar(records, DAY), club_days()
 
-    tiers = array_of(
-        row_of(tier=literal(tier), matched_clubs=f"count({tier})", log_factor=f"coalesce(avg({tier}), 0)")
-        for tier in PRICE_TIERS
+    def log_ratio(tier: str) -> Column:
+        # The logarithm of a price that is not above zero is null.
+        log_price = F.ln(f"price_{tier}")
+        return (log_price - F.lag(log_price).over(in_order)).alias(tier)
+
+    steps = daily_records(records, PRICE_COLUMNS).select(
+        DAY, F.lag(DAY).over(in_order).alias("previous_day"), *map(log_ratio, PRICE_TIERS)
     )
-    every_day = union_all([matched, days]).groupBy(DAY).agg(*named(tiers=tiers))
-    return every_day.selectExpr(DAY, "inline(tiers)").selectExpr(
-        "* EXCEPT (log_factor)",
-        "exp(log_factor) AS daily_factor",
-        f"100 * exp(sum(log_factor) OVER (PARTITION BY tier ORDER BY {DAY})) AS index_value",
+    matched = steps.join(F.broadcast(days), [DAY, "previous_day"], "left_semi")
+    tiers = [
+        struct_with(tier=tier, matched_clubs=F.count(tier), log_factor=F.coalesce(F.avg(tier), F.lit(0.0)))
+        for tier in PRICE_TIERS
+    ]
+    every_day = union_all([matched, days]).groupBy(DAY).agg(F.array(*tiers).alias("tiers"))
+    chained = F.sum("log_factor").over(Window.partitionBy("tier").orderBy(DAY))
+    return (
+        every_day.select(DAY, F.inline("tiers"))
+        .withColumns({"daily_factor": F.exp("log_factor"), "index_value": INDEX_START * F.exp(chained)})
+        .drop("log_factor")
     )

@@ -1,9 +1,11 @@
 """The versioned club dimension: one row for each period in which a club's tracked values stay the same."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from venuelake.operators.days import list_days, only_days
-from venuelake.plans.lake.silver import PRICE_COLUMNS, daily_records
+from venuelake.plans.lake.cleaning import daily_records
+from venuelake.schemas import DAY, PRICE_COLUMNS
 from venuelake.sources.releases import Release
 from venuelake.sources.workspace import scratch_folder, store
 
@@ -15,17 +17,18 @@ def club_versions(records: DataFrame, open_versions: DataFrame | None = None) ->
 
     ``valid_to`` is the day on which the next version starts, and null for an open version.
     """
-    states = daily_records(records, TRACKED)
-    states = states.selectExpr("location_id", "1 AS version_number", "ingest_date AS valid_from", *TRACKED)
+    states = daily_records(records, TRACKED).select(
+        "location_id", F.lit(1).alias("version_number"), F.col(DAY).alias("valid_from"), *TRACKED
+    )
     if open_versions is not None:
         states = states.unionByName(open_versions.drop("valid_to"))
-    in_order, values = "OVER (PARTITION BY location_id ORDER BY valid_from)", f"struct({', '.join(TRACKED)})"
-    starts = states.selectExpr("*", f"{values} <=> lag({values}) {in_order} AS unchanged").where("NOT unchanged")
-    return starts.selectExpr(
+    in_order, values = Window.partitionBy("location_id").orderBy("valid_from"), F.struct(*TRACKED)
+    starts = states.withColumn("unchanged", F.equal_null(values, F.lag(values).over(in_order))).where("NOT unchanged")
+    return starts.select(
         "location_id",
-        f"first(version_number) {in_order} + row_number() {in_order} - 1 AS version_number",
+        (F.first("version_number").over(in_order) + F.row_number().over(in_order) - 1).alias("version_number"),
         "valid_from",
-        f"lead(valid_from) {in_order} AS valid_to",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
         *TRACKED,
     )
 
@@ -39,11 +42,11 @@ def load_history(records: DataFrame, root: str) -> DataFrame:
     spark = records.sparkSession
     release = Release.current(spark, root)
     loaded = release.notes.get("days", [])
-    new_days = [day for day in list_days(records, "ingest_date") if str(day) not in loaded]
+    new_days = [day for day in list_days(records, DAY) if str(day) not in loaded]
     if loaded and new_days and str(new_days[0]) < loaded[-1]:
         raise ValueError(f"{new_days[0]} lies before the loaded {loaded[-1]}; rebuild the history in a new folder")
     if new_days or not release.number:
-        arrivals = only_days(records, "ingest_date", new_days)
+        arrivals = only_days(records, DAY, new_days)
         with scratch_folder(spark) as scratch:
             versions = store(club_versions(arrivals, release.read("open") if release.number else None), scratch)
             draft = release.replace({"open": versions.where("valid_to IS NULL")})

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuelake.concurrency import in_parallel, staggered
+from venuelake.concurrency import in_background, in_parallel
 from venuelake.functions.dates import day_folder, local_date
-from venuelake.functions.expressions import literal
 from venuelake.operators.days import list_days, only_days, staged_by_day
 from venuelake.operators.joins import row_count
 from venuelake.plans.lake import gold
@@ -30,6 +30,9 @@ logger = logging.getLogger(__name__)
 
 ATTEMPTS = 2
 
+# In a backfill, this many dates go through Bronze and Silver at the same time.
+DATES_AT_ONCE = 2
+
 
 @dataclass
 class DayRun:
@@ -49,8 +52,7 @@ def publish_records(run: DayRun) -> Figures:
     outputs = {"topic": record_messages(page_records(run.pages)), "quarantine/pages": unreadable_pages(run.pages)}
 
     def land(name: str) -> None:
-        dated = outputs[name].selectExpr("*", f"{literal(run.run_date)} AS day")
-        land_batch(dated, "day", run.lake.path(name), "pages")
+        land_batch(outputs[name].withColumn("day", F.lit(run.run_date)), "day", run.lake.path(name), "pages")
 
     in_parallel(run.spark, land, outputs)
     return {"pages": run.pages.count()}
@@ -90,7 +92,7 @@ def build_gold(run: DayRun) -> Figures:
     """Create or replace the Gold views, and count their clubs, cities and schedule rows."""
     gold.create_gold_views(run.spark, run.schema)
     clubs, hours = (run.spark.table(qualified(run.schema, name)) for name in ("dim_club", "fact_schedule"))
-    counted = clubs.selectExpr("count(*) AS clubs", "count(DISTINCT city_state) AS cities")
+    counted = clubs.agg(F.count("*").alias("clubs"), F.count_distinct("city_state").alias("cities"))
     return counted.withColumn("schedule_rows", row_count(hours)).first().asDict()
 
 
@@ -117,28 +119,28 @@ def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[
     taken once, so start it when its crawl is over. A failed stage is tried once more, and then the date's
     later stages are skipped and the next date goes on. Calling this again resumes the unfinished dates.
 
-    Every stage takes the dates in order, one at a time. In a backfill the next dates already go through Bronze
-    and Silver while this one is in the warehouse.
+    The warehouse takes the dates in order, one at a time. Up to Silver each date has folders of its own, so in
+    a backfill the next dates are prepared meanwhile.
     """
     spark, lake = pages.sparkSession, Folder(pages.sparkSession, lake_root)
-    dated = pages.selectExpr("*", f"{local_date('fetched_at')} AS run_date")
+    dated = pages.withColumn("run_date", local_date("fetched_at"))
     wanted = list_days(dated, "run_date") if run_dates is None else sorted(set(run_dates))
     logs = {day: DayLog(lake, day) for day in wanted}
     unfinished = [day for day in wanted if not logs[day].has_succeeded(publish_gold.__name__)]
     due = only_days(dated, "run_date", unfinished)
     with staged_by_day(due, "run_date") if len(unfinished) > 1 else nullcontext(due) as staged:
         runs = [DayRun(spark, lake, schema, day, only_days(staged, "run_date", [day]), logs[day]) for day in unfinished]
-        staggered(spark, [_to_bronze, _to_silver, _to_gold], runs)
+        with in_background(spark, _to_silver, runs, DATES_AT_ONCE) as prepared:
+            for run in prepared:
+                _to_gold(run)
     return run_summary(spark, lake_root)
 
 
-def _to_bronze(run: DayRun) -> None:
-    _run_stage_once(run, publish_records)
-    _run_stage_once(run, drain_topic)
-
-
-def _to_silver(run: DayRun) -> None:
-    _run_stage_once(run, write_silver)
+def _to_silver(run: DayRun) -> DayRun:
+    for stage in (publish_records, drain_topic, write_silver):
+        if not run.log.has_succeeded(stage.__name__):
+            _run_stage(run, stage)
+    return run
 
 
 def _to_gold(run: DayRun) -> None:
@@ -147,11 +149,6 @@ def _to_gold(run: DayRun) -> None:
         _run_stage(run, stage)
 
 
-def _run_stage_once(run: DayRun, stage: Callable[[DayRun], Figures]) -> None:
-    if not run.log.has_succeeded(stage.__name__):
-        _run_stage(run, stage)
-
-
 def _run_stage(run: DayRun, stage: Callable[[DayRun], Figures]) -> None:
     if run.failed:
         run.log.record(stage.__name__, "skipped")

@@ -6,11 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.concurrency import in_parallel
-from venuelake.functions.expressions import identifier
 from venuelake.operators.checks import DataTest, require_passed, run_tests
 from venuelake.operators.ranking import most_common
 from venuelake.schemas import SERVICE_KINDS, SILVER, service_columns
-from venuelake.sources.catalog import qualified
+from venuelake.sources.catalog import qualified, quoted
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets, settled
 
@@ -25,7 +24,7 @@ class Relation:
 
     def build(self, silver: Datasets) -> DataFrame:
         """The relation's rows for a Silver snapshot."""
-        rows = silver[self.dataset].selectExpr(*self.columns)
+        rows = silver[self.dataset].select(*self.columns)
         return rows.distinct() if self.distinct else rows
 
 
@@ -70,7 +69,7 @@ def create_staging_views(spark: SparkSession, schema: str) -> list[str]:
         stored = {column.lower(): column for column in spark.table(source).columns}
         if missing := [name for name in SILVER[dataset].names if name not in stored]:
             raise LookupError(f"source table {source} lacks the columns {missing}")
-        declared = (f"{identifier(stored[name])} AS {name}" for name in SILVER[dataset].names)
+        declared = (f"{quoted(stored[name])} AS {name}" for name in SILVER[dataset].names)
         return f"SELECT {', '.join(declared)} FROM {source}"
 
     selects = in_parallel(spark, select, SILVER)

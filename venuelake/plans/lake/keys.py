@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import named
-from venuelake.functions.scalars import total
+from venuelake.functions.aggregates import total
 from venuelake.operators.joins import union_all
 from venuelake.schemas import SERVICE_KINDS, SILVER, SILVER_KEYS
 from venuelake.sources.tables import Datasets
@@ -22,35 +22,33 @@ def key_tally(silver: Datasets, by: Sequence[str] = ()) -> DataFrame:
     Keys with one row are summed up under a null ``repeated_key``, so sound data gives a few rows only.
     ``has_null`` marks the keys with a null part.
     """
-    per_key = union_all(_keys(silver[dataset], dataset, by) for dataset in SILVER)
-    per_key = per_key.groupBy(*by, "dataset", "has_null", *KEY_COLUMNS).count()
-    repeated_key = named(repeated_key=f"IF(count > 1, struct({', '.join(KEY_COLUMNS)}), NULL)")
-    return per_key.groupBy(*by, "dataset", "has_null", *repeated_key).agg(*named(row_count="sum(count)"))
-
-
-def _keys(rows: DataFrame, dataset: str, by: Sequence[str]) -> DataFrame:
-    """A dataset's keys under their declared types. A missing column reads as null; the schema check names it."""
-    keys = {}
-    for name in SILVER_KEYS[dataset]:
-        declared = SILVER[dataset][name].dataType.simpleString()
-        keys[_SHARED_NAMES.get(name, name)] = f"try_cast({name if name in rows.columns else 'NULL'} AS {declared})"
-    has_null = " OR ".join(f"{value} IS NULL" for value in keys.values())
-    return rows.select(*by, *named(dataset=f"'{dataset}'", has_null=has_null, **keys))
+    keys = union_all(_keys(silver[dataset], dataset, by) for dataset in SILVER)
+    per_key = keys.groupBy(*by, "dataset", "has_null", *KEY_COLUMNS).count()
+    repeated_key = F.when(F.col("count") > 1, F.struct(*KEY_COLUMNS)).alias("repeated_key")
+    return per_key.groupBy(*by, "dataset", "has_null", repeated_key).agg(F.sum("count").alias("row_count"))
 
 
 def key_report(tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each dataset's rows, duplicate keys, surplus rows and rows with a null key. It passes without duplicates."""
     return tally.groupBy(*by, "dataset").agg(
-        *named(
-            row_count=total("row_count"),
-            duplicate_keys="count(repeated_key)",
-            surplus_rows=total("row_count - 1", where="repeated_key IS NOT NULL"),
-            null_key_rows=total("row_count", where="has_null"),
-            passed="count(repeated_key) = 0",
-        )
+        total("row_count").alias("row_count"),
+        F.count("repeated_key").alias("duplicate_keys"),
+        total(F.col("row_count") - 1, where=F.isnotnull("repeated_key")).alias("surplus_rows"),
+        total("row_count", where=F.col("has_null")).alias("null_key_rows"),
+        (F.count("repeated_key") == 0).alias("passed"),
     )
 
 
 def duplicated_keys(tally: DataFrame) -> DataFrame:
     """Every key value with several rows. Key columns that a dataset does not have are null."""
     return tally.where("repeated_key IS NOT NULL").select("dataset", "repeated_key.*", "row_count")
+
+
+def _keys(rows: DataFrame, dataset: str, by: Sequence[str]) -> DataFrame:
+    """A dataset's keys under their declared types. A missing column reads as null; the schema check names it."""
+    keys = {}
+    for name in SILVER_KEYS[dataset]:
+        stored = F.col(name) if name in rows.columns else F.lit(None)
+        keys[_SHARED_NAMES.get(name, name)] = stored.try_cast(SILVER[dataset][name].dataType.simpleString())
+    has_null = F.array_contains(F.array(*map(F.isnull, keys.values())), True)
+    return rows.select(*by, F.lit(dataset), has_null, *keys.values()).toDF(*by, "dataset", "has_null", *keys)

@@ -1,14 +1,14 @@
-"""Fetched API pages to raw records, and raw records to topic messages. Nothing here shuffles."""
+"""Fetched API pages to raw records, and raw records to topic messages. Nothing here shuffles the pages."""
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venuelake.functions.expressions import literal
 from venuelake.functions.json_text import may_have_lookalikes, pad_lookalikes, parse_json
 from venuelake.functions.scalars import instant_text
-from venuelake.operators.records import decode_objects
+from venuelake.operators.decoding import decode_objects
 from venuelake.schemas import COLLECTION_FIELDS, LOCATION, PAGE, RAW_FIELDS
 from venuelake.sources.topic import Topic
 
@@ -27,17 +27,26 @@ RENAMED_FIELDS = {
 EMPTY_COLLECTIONS = {name: {} if isinstance(kind, T.MapType) else [] for name, kind in COLLECTION_FIELDS.items()}
 
 
+def publish_pages(pages: DataFrame, topic: Topic, report_path: str) -> None:
+    """Publish every record of ``pages``, and add the unreadable pages to the report instead of stopping."""
+    topic.publish(record_messages(page_records(pages)))
+    unreadable_pages(pages).hint("rebalance").write.mode("append").parquet(report_path)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``is_record``, ``next_page`` and ``locations``, the list's elements as JSON text."""
-    return decode_objects(pages, "payload", PAGE)
+    return decode_objects(pages, F.col("payload"), PAGE)
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The responses that hold no list of locations, each with its ``reason``."""
-    reason = """CASE WHEN payload IS NULL THEN 'no_payload'
-        WHEN is_record THEN 'no_locations_list'
-        ELSE 'not_a_json_object' END AS reason"""
-    return parse_pages(pages).where("locations IS NULL").selectExpr("fetch_id", "crawl_id", "url", "fetched_at", reason)
+    reason = (
+        F.when(F.isnull("payload"), "no_payload")
+        .when(F.col("is_record"), "no_locations_list")
+        .otherwise("not_a_json_object")
+    )
+    unreadable = parse_pages(pages).where("locations IS NULL")
+    return unreadable.select("fetch_id", "crawl_id", "url", "fetched_at", reason.alias("reason"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -45,38 +54,37 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     A list or map that the location leaves out becomes empty; one that is null or wrongly shaped is null.
     """
-    # Of a repeated name the last counts, so members that are put in front of a location's own are its defaults.
-    defaults = literal(json.dumps(EMPTY_COLLECTIONS).removesuffix("}"))
-    completed = f"""concat({defaults}, IF(contains(listing, '"'), ',', ''), substr(listing, 2)) AS completed"""
-    locations = decode_objects(_listed_objects(pages).selectExpr("*", completed), "completed", LOCATION)
-    sources = RENAMED_FIELDS | {"scraped_at": instant_text("fetched_at")}
-    fields = (f"{sources.get(name, name)} AS {name}" for name in RAW_FIELDS)
+    listings = _listed_objects(pages).withColumn("completed", _with_defaults(F.col("listing")))
+    locations = decode_objects(listings, F.col("completed"), LOCATION)
+    locations = locations.withColumn("scraped_at", instant_text(F.col("fetched_at")))
+    fields = [f"{RENAMED_FIELDS.get(name, name)} AS {name}" for name in RAW_FIELDS]
     return locations.selectExpr("fetch_id", "list_index", "fetched_at", *fields)
 
 
-def _listed_objects(pages: DataFrame) -> DataFrame:
-    """The elements of each page's list that are objects, as the JSON text ``listing``."""
-    padded = f"{parse_json(pad_lookalikes('payload'), PAGE)}.locations"
-    without_lookalikes = f"zip_with(locations, {padded}, (text, shape) -> IF(startswith(shape, '{{'), text, NULL))"
-    elements = f"IF({may_have_lookalikes('payload')}, {without_lookalikes}, locations)"
-    listed = f"posexplode({elements}) AS (list_index, listing)"
-    return parse_pages(pages).selectExpr("fetch_id", "url", "fetched_at", listed).where("startswith(listing, '{')")
-
-
 def record_messages(records: DataFrame) -> DataFrame:
     """Each page record as a keyless UTF-8 JSON message that keeps its null fields.
 
     A page is one partition of a folder topic, so messages keep the order of pages and of their lists.
     """
-    return records.selectExpr(
-        "fetch_id AS msg_partition",
-        "bigint(list_index) AS msg_offset",
-        "fetched_at AS produced_at",
-        f"binary(to_json(struct({', '.join(RAW_FIELDS)}), map('ignoreNullFields', 'false'))) AS msg_value",
+    return records.select(
+        F.col("fetch_id").alias("msg_partition"),
+        F.col("list_index").cast("bigint").alias("msg_offset"),
+        F.col("fetched_at").alias("produced_at"),
+        F.to_json(F.struct(*RAW_FIELDS), {"ignoreNullFields": "false"}).cast("binary").alias("msg_value"),
     )
 
 
-def publish_pages(pages: DataFrame, topic: Topic, report_path: str) -> None:
-    """Publish every record of ``pages``, and add the unreadable pages to the report instead of stopping."""
-    topic.publish(record_messages(page_records(pages)))
-    unreadable_pages(pages).hint("rebalance").write.mode("append").parquet(report_path)
+def _listed_objects(pages: DataFrame) -> DataFrame:
+    """The elements of each page's list that are objects, as the JSON text ``listing``."""
+    shapes = parse_json(pad_lookalikes("payload"), PAGE)["locations"]
+    true_objects = F.zip_with("locations", shapes, lambda text, shape: F.when(shape.startswith("{"), text))
+    elements = F.when(may_have_lookalikes(F.col("payload")), true_objects).otherwise(F.col("locations"))
+    listed = F.posexplode(elements).alias("list_index", "listing")
+    return parse_pages(pages).select("fetch_id", "url", "fetched_at", listed).where(F.col("listing").startswith("{"))
+
+
+def _with_defaults(listing: Column) -> Column:
+    """Put the empty collections in front of an object's own members. Of a repeated name the last counts."""
+    defaults = F.lit(json.dumps(EMPTY_COLLECTIONS).removesuffix("}"))
+    separator = F.when(listing.contains('"'), ",").otherwise("")
+    return F.concat(defaults, separator, F.substr(listing, F.lit(2)))

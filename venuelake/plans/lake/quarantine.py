@@ -1,9 +1,9 @@
 """Set aside the Silver rows that would fail the Gold tests, and publish Gold from the rest."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.concurrency import in_parallel
-from venuelake.functions.expressions import Sql, named
 from venuelake.operators.joins import attach, union_all
 from venuelake.plans.lake.gold import conformed_gold_model, publish_gold
 from venuelake.schemas import SILVER_KEYS
@@ -23,20 +23,21 @@ def sort_out(silver: Datasets, folder: str) -> Datasets:
     def different_rows(dataset: str) -> DataFrame:
         return silver[dataset].groupBy(*silver[dataset].columns).count()
 
-    def decide(dataset: str, rows: DataFrame, first_copy: Sql) -> DataFrame:
-        null_key = " OR ".join(f"{key} IS NULL" for key in SILVER_KEYS[dataset])
-        outcomes = f"IF({null_key}, map('null_key', count), map({first_copy}, 1L, 'repeat', count - 1))"
-        decided = rows.selectExpr(*silver[dataset].columns, f"explode({outcomes}) AS (outcome, copies)")
+    def decide(dataset: str, rows: DataFrame, first_copy: Column) -> DataFrame:
+        has_null_key = F.array_contains(F.array(*map(F.isnull, SILVER_KEYS[dataset])), True)
+        with_key = F.create_map(first_copy, F.lit(1), F.lit("repeat"), F.col("count") - 1)
+        outcomes = F.when(has_null_key, F.create_map(F.lit("null_key"), "count")).otherwise(with_key)
+        decided = rows.select(*silver[dataset].columns, F.explode(outcomes).alias("outcome", "copies"))
         return store(decided.where("copies > 0"), f"{folder}/{dataset}")
 
     clubs = different_rows("clubs")
-    clubs = attach(clubs, clubs.groupBy("location_id").agg(*named(versions="count(*)")), ["location_id"])
-    clubs = decide("clubs", clubs, "IF(versions > 1, 'conflict', 'kept')")
-    kept_ids = clubs.where("outcome = 'kept'").selectExpr("location_id", "true AS has_club")
+    clubs = attach(clubs, clubs.groupBy("location_id").agg(F.count("*").alias("versions")), ["location_id"])
+    clubs = decide("clubs", clubs, F.when(F.col("versions") > 1, "conflict").otherwise("kept"))
+    kept_ids = clubs.where("outcome = 'kept'").select("location_id", F.lit(True).alias("has_club"))
 
     def decide_child(dataset: str) -> DataFrame:
         rows = attach(different_rows(dataset), kept_ids, ["location_id"], "left")
-        return decide(dataset, rows, "IF(has_club, 'kept', 'orphan')")
+        return decide(dataset, rows, F.when(F.col("has_club"), "kept").otherwise("orphan"))
 
     children = [dataset for dataset in silver if dataset != "clubs"]
     return {"clubs": clubs, **dict(zip(children, in_parallel(clubs.sparkSession, decide_child, children)))}
@@ -49,8 +50,8 @@ def publish_sound_rows(spark: SparkSession, silver: Datasets, gold_root: str) ->
     """
     with scratch_folder(spark) as scratch:
         decided = sort_out(silver, scratch).items()
-        outcomes = union_all(rows.selectExpr(f"'{name}' AS dataset", "outcome", "copies") for name, rows in decided)
+        outcomes = union_all(rows.select(F.lit(name).alias("dataset"), "outcome", "copies") for name, rows in decided)
         aside = {f"quarantine_{name}": rows.where("outcome != 'kept'") for name, rows in decided}
-        aside["outcomes"] = outcomes.groupBy("dataset", "outcome").agg(*named(row_count="sum(copies)"))
+        aside["outcomes"] = outcomes.groupBy("dataset", "outcome").agg(F.sum("copies").alias("row_count"))
         model = conformed_gold_model({name: rows.where("outcome = 'kept'") for name, rows in decided})
         return publish_gold(model | aside, Release.current(spark, gold_root))

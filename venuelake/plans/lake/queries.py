@@ -3,36 +3,41 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.concurrency import in_parallel
-from venuelake.functions.expressions import named
-from venuelake.operators.checks import null_counts, relation_sizes
 from venuelake.operators.days import list_days, only_days
 from venuelake.operators.joins import union_all
+from venuelake.operators.profiles import filled_counts, relation_sizes
 from venuelake.plans.lake import daily, gold, pages, quarantine, silver, silver_job, snapshot, warehouse
-from venuelake.schemas import COLLECTION_FIELDS, DATE, INTEGER, SERVICE_KINDS, SILVER, struct_of
+from venuelake.plans.lake.cleaning import daily_records, typed
+from venuelake.schemas import COLLECTION_FIELDS, DAY, SERVICE_KINDS, SILVER
 from venuelake.sources import bronze
 from venuelake.sources.catalog import qualified, work_schema
 from venuelake.sources.tables import literal_rows, read_json_table, read_silver, read_table, silver_paths
 from venuelake.sources.topic import FolderTopic, decode_messages
 from venuelake.sources.workspace import work_folder
 
-DAY = "ingest_date"
-
 
 def publish_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one message per listed club, and return the main fields decoded back from the topic."""
     fetched, root = read_json_table(spark, data_dir, "api_pages"), work_folder(spark, "publish")
     topic = FolderTopic(f"{root}/topic")
     pages.publish_pages(fetched, topic, f"{root}/unreadable_pages")
-    return decode_messages(topic.read(spark)).selectExpr(
-        "msg_partition AS fetch_id",
-        "int(msg_offset) AS list_index",
-        *("location_id", "club_name", "address_first_line", "address_second_line", "city_state"),
-        *map(silver.typed, ("latitude", "longitude", "promotion_name")),
+    return decode_messages(topic.read(spark)).select(
+        F.col("msg_partition").alias("fetch_id"),
+        F.col("msg_offset").cast("int").alias("list_index"),
+        "location_id",
+        "club_name",
+        "address_first_line",
+        "address_second_line",
+        "city_state",
+        typed("latitude"),
+        typed("longitude"),
+        typed("promotion_name"),
         "source_url",
-        silver.typed("scraped_at"),
-        *(f"IF({name} IS NULL, NULL, size({name})) AS n_{name}" for name in COLLECTION_FIELDS),
+        typed("scraped_at"),
+        *(F.when(F.isnotnull(name), F.size(name)).alias(f"n_{name}") for name in COLLECTION_FIELDS),
     )
 
 
@@ -50,11 +55,16 @@ def _import_bronze(spark: SparkSession, data_dir: str) -> str:
 def read_bronze_day(spark: SparkSession, data_dir: str, run_date: date = date(2026, 9, 5)) -> DataFrame:
     """Lay the Bronze lines out in day folders and read the records of one run date, untyped."""
     records, _ = silver_job.read_bronze(spark, _import_bronze(spark, data_dir), run_date)
-    return records.selectExpr(
-        *(DAY, "location_id", "club_name", "city_state", "opened", "scraped_at"),
-        "promotion.name AS promotion_name",
-        "array_size(plan_names) AS n_plan_names",
-        "array_size(activities) AS n_activities",
+    return records.select(
+        DAY,
+        "location_id",
+        "club_name",
+        "city_state",
+        "opened",
+        "scraped_at",
+        F.col("promotion.name").alias("promotion_name"),
+        F.array_size("plan_names").alias("n_plan_names"),
+        F.array_size("activities").alias("n_activities"),
     )
 
 
@@ -62,18 +72,17 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every Bronze day as few large files, and describe each day as it is afterwards."""
     root, lines = work_folder(spark, "bronze"), bronze.table_lines(read_table(spark, data_dir, "bronze_lines"))
     days = list_days(lines, DAY)
-    before = in_parallel(spark, lambda day: (day, bronze.write_compacted(only_days(lines, DAY, [day]), root, day)), days)
-    compacted = bronze.read_lines(spark, root, days).groupBy(DAY)
-    after = compacted.agg(
-        *named(
-            files_after="count(DISTINCT line_place.file_path)",
-            line_count="count(*)",
-            # A digest stands for its line, so that the text itself is not shuffled.
-            distinct_lines="count(DISTINCT sha2(line_text, 256))",
-            text_bytes="sum(octet_length(line_text))",
-        )
+    files = in_parallel(spark, lambda day: bronze.write_compacted(only_days(lines, DAY, [day]), root, day), days)
+    before = literal_rows(spark, list(zip(days, files)), f"{DAY} date, files_before bigint")
+    compacted = bronze.read_lines(spark, root, days)
+    after = compacted.groupBy(DAY).agg(
+        F.count_distinct("line_place.file_path").alias("files_after"),
+        F.count("*").alias("line_count"),
+        # A digest stands for its line, so that the text itself is not shuffled.
+        F.count_distinct(F.sha2("line_text", 256)).alias("distinct_lines"),
+        F.sum(F.octet_length("line_text")).alias("text_bytes"),
     )
-    return literal_rows(spark, before, struct_of(ingest_date=DATE, files_before=INTEGER)).join(after, DAY)
+    return before.join(after, DAY)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +94,7 @@ def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_records(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return silver.daily_records(read_table(spark, data_dir, "bronze_records"), columns)
+    return daily_records(read_table(spark, data_dir, "bronze_records"), columns)
 
 
 def daily_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +134,12 @@ def _attach_silver(spark: SparkSession, data_dir: str) -> str:
 def build_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the six staging views, and count the rows and filled values of each column through them."""
     schema = _attach_silver(spark, data_dir)
-    return union_all(
-        null_counts(spark.table(qualified(schema, view))).selectExpr(
-            f"'{view}' AS view_name", "column_name", "column_index", "row_count", "row_count - nulls AS filled_rows"
-        )
-        for view in gold.create_staging_views(spark, schema)
-    )
+
+    def measured(name: str) -> DataFrame:
+        view = spark.table(qualified(schema, name))
+        return filled_counts(view, view.columns).select(F.lit(name).alias("view_name"), "*")
+
+    return union_all(map(measured, gold.create_staging_views(spark, schema)))
 
 
 def build_gold_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +148,8 @@ def build_gold_model(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.create_staging_views(spark, schema)
     gold.create_gold_views(spark, schema)
     sizes = relation_sizes(gold.read_gold_views(spark, schema))
-    return sizes.selectExpr("relation_name", "row_count", "bigint(size(column_names)) AS column_count", "key_values")
+    column_count = F.size("column_names").cast("bigint").alias("column_count")
+    return sizes.select("relation_name", "row_count", column_count, "key_values")
 
 
 def _gold_relation(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -162,8 +172,8 @@ def gold_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def members(kind: str) -> DataFrame:
         rows = _gold_relation(spark, data_dir, f"dim_{kind}")
-        renamed = (f"{column} AS {column.replace(kind, 'member')}" for column in rows.columns)
-        return rows.selectExpr(f"'{kind}' AS member_kind", *renamed)
+        renamed = rows.toDF(*(column.replace(kind, "member") for column in rows.columns))
+        return renamed.select(F.lit(kind).alias("member_kind"), "*")
 
     return union_all(map(members, gold.MEMBERS))
 
@@ -173,7 +183,7 @@ def gold_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def pairs(kind: str) -> DataFrame:
         rows = _gold_relation(spark, data_dir, f"bridge_club_{kind}")
-        return rows.withColumnRenamed(f"{kind}_id", "service_id").selectExpr(f"'{kind}' AS member_kind", "*")
+        return rows.withColumnRenamed(f"{kind}_id", "service_id").select(F.lit(kind).alias("member_kind"), "*")
 
     return union_all(map(pairs, gold.MEMBERS))
 

@@ -3,10 +3,10 @@
 import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import named
-from venuelake.functions.scalars import total
+from venuelake.functions.aggregates import total
 from venuelake.operators.ranking import latest_per_key
 from venuelake.sources.files import Folder
 
@@ -53,6 +53,8 @@ def read_run_log(spark: SparkSession, lake_root: str) -> DataFrame:
 def run_summary(spark: SparkSession, lake_root: str) -> DataFrame:
     """Each run date's figures, whether it was ``published``, and the date that Gold was then serving."""
     stages = latest_per_key(read_run_log(spark, lake_root), ["run_date", "stage"], ["entry"])
-    figures = {name: total(f"figures['{name}']") for name in FIGURES}
-    days = stages.groupBy("run_date").agg(*named(**figures, published="count_if(figures['published'] = 1) > 0"))
-    return days.selectExpr("*", "max(IF(published, run_date, NULL)) OVER (ORDER BY run_date) AS serving_date")
+    days = stages.groupBy("run_date").agg(
+        *(total(f"figures.{name}").alias(name) for name in FIGURES), (total("figures.published") > 0).alias("published")
+    )
+    last_published = F.max(F.when(F.col("published"), F.col("run_date"))).over(Window.orderBy("run_date"))
+    return days.withColumn("serving_date", last_published)

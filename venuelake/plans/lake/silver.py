@@ -1,56 +1,22 @@
-"""Raw records to the six Silver datasets.
+"""Each club's latest record as the six Silver datasets.
 
-Choosing each club's latest record is the only shuffle. The child datasets lose their repeats inside the
-record before it is exploded, so they cost none.
+The child datasets lose their repeats inside the record before it is exploded, so none of them needs a shuffle.
+Every function keeps the further columns ``by``, such as the date, in front.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, array_of, literal, named, row_of
-from venuelake.functions.nested import first_per_field, has_repeats
-from venuelake.functions.scalars import as_flag, as_instant, as_integer, as_number
+from venuelake.functions.nested import constant_map, first_per_field, struct_with
 from venuelake.operators.joins import union_all
-from venuelake.operators.ranking import latest_per_key
 from venuelake.schemas import PRICE_TIERS, SERVICE_KINDS, SILVER, WEEKDAYS, service_columns
 from venuelake.sources.tables import Datasets
 
-TRIMMED_FIELDS = (
-    "club_name",
-    "address_first_line",
-    "address_second_line",
-    "city_state",
-    "distance",
-    "permalink",
-    "picture_url",
-    "source_url",
-)
-
-# The clubs columns that are not text, each with its raw text and the function that reads it.
-CONVERSIONS = {
-    "location_id": ("location_id", as_integer),
-    **{name: (name, as_number) for name in ("latitude", "longitude")},
-    **{name: (name, as_flag) for name in ("opened", "franchise", "sales_available")},
-    **{f"price_{tier}": (f"prices['{key}'].value", as_number) for tier, key in PRICE_TIERS.items()},
-    "promotion_id": ("promotion.id", as_integer),
-    "scraped_at": ("scraped_at", as_instant),
-}
-
-# How each column of the clubs dataset is read from a raw record. Unreadable values become null.
-CLUB_VALUES = {
-    **{name: read(text) for name, (text, read) in CONVERSIONS.items()},
-    **{name: f"trim({name})" for name in TRIMMED_FIELDS},
-    **{f"promotion_{part}": f"promotion.{part}" for part in ("name", "title", "kind")},
-}
-
-PRICE_COLUMNS = [f"price_{tier}" for tier in PRICE_TIERS]
-
-# The raw fields that the five child datasets come from.
-CHILD_FIELDS = ["plan_names", "schedules", *SERVICE_KINDS.values()]
-
-# Everything that the six datasets need of a record.
-RECORD_COLUMNS = [*SILVER["clubs"].names, *CHILD_FIELDS]
+# The typed columns of a record that the six datasets are made from.
+RECORD_COLUMNS = [*SILVER["clubs"].names, "plan_names", "schedules", *SERVICE_KINDS.values()]
 
 # Child datasets, each with the column that counts a club's rows in it.
 CHILD_COUNTS = {
@@ -62,121 +28,90 @@ CHILD_COUNTS = {
 }
 
 
-def typed(name: str) -> Sql:
-    """For a select list over raw records: a column of the clubs dataset, or any other column as it is."""
-    return f"{CLUB_VALUES.get(name, name)} AS {name}"
-
-
-def rejection_reason(*required: str, decoded: bool = False) -> Sql:
-    """Why a raw record cannot be used, or null: the first ``required`` column that is missing or unreadable.
-
-    A ``decoded`` row also has ``is_record``, which is checked first.
-    """
-    checks = ["WHEN NOT is_record THEN 'not_a_json_object'"] if decoded else []
-    checks += [f"WHEN {CLUB_VALUES[name]} IS NULL THEN 'unusable_{name}'" for name in required]
-    return f"CASE {' '.join(checks)} END"
-
-
-def typed_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """The records that have a usable id, as their ``location_id`` and the given ``typed`` columns."""
-    return records.selectExpr(*map(typed, dict.fromkeys(["location_id", *columns]))).where("location_id IS NOT NULL")
-
-
-def latest_records(
-    records: DataFrame,
-    columns: Sequence[str] = RECORD_COLUMNS,
-    by: Sequence[str] = (),
-    place: Sequence[str] = ("record_id",),
-) -> DataFrame:
-    """Each club's latest typed record for every value of ``by``; at equal times the later ``place`` wins.
-
-    Typing comes first, so the ids ``7`` and ``07`` are one club.
-    """
-    order = ["scraped_at", *place]
-    return latest_per_key(typed_records(records, [*columns, *by, *order]), ["location_id", *by], order)
-
-
-def daily_records(records: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """Each club's latest typed record of each ``ingest_date``."""
-    return latest_records(records, columns, by=["ingest_date"])
+def datasets(latest: DataFrame, by: Sequence[str] = ()) -> Datasets:
+    """All six datasets. Each reads ``latest`` anew, so store or cache it first."""
+    shaped = {
+        "clubs": clubs(latest, by),
+        **{dataset: services(latest, kind, by) for kind, dataset in SERVICE_KINDS.items()},
+        "club_plans": club_plans(latest, by),
+        "schedules": schedules(latest, by),
+    }
+    return {dataset: shaped[dataset] for dataset in SILVER}
 
 
 def clubs(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The clubs dataset."""
-    return latest.selectExpr(*by, *SILVER["clubs"].names)
-
-
-def _service_rows(elements: str, kind: str) -> Sql:
-    return f"inline({first_per_field(elements, 'id')}) AS ({', '.join(service_columns(kind))})"
+    return latest.select(*by, *SILVER["clubs"].names)
 
 
 def services(latest: DataFrame, kind: str, by: Sequence[str] = ()) -> DataFrame:
     """The dataset of one kind of service. Of the elements that share an id, the first gives the wording."""
-    return latest.selectExpr(*by, "location_id", _service_rows(SERVICE_KINDS[kind], kind))
+    return latest.select(*by, "location_id", _service_rows(SERVICE_KINDS[kind], kind))
 
 
 def all_services(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The three service datasets in one pass, told apart by ``service_kind``."""
-    lists = ", ".join(f"'{kind}', {field}" for kind, field in SERVICE_KINDS.items())
-    by_kind = latest.selectExpr(*by, "location_id", f"stack({len(SERVICE_KINDS)}, {lists}) AS (service_kind, elements)")
-    return by_kind.selectExpr(*by, "location_id", "service_kind", _service_rows("elements", "service"))
+    lists = [struct_with(service_kind=kind, elements=F.col(field)) for kind, field in SERVICE_KINDS.items()]
+    by_kind = latest.select(*by, "location_id", F.inline(F.array(*lists)))
+    return by_kind.select(*by, "location_id", "service_kind", _service_rows("elements", "service"))
+
+
+@cache
+def _service_rows(elements: str, kind: str) -> Column:
+    return F.inline(first_per_field(F.col(elements), "id")).alias(*service_columns(kind))
 
 
 def club_plans(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The club plans dataset."""
-    return latest.selectExpr(*by, "location_id", "explode(array_distinct(plan_names)) AS plan_name")
+    return latest.select(*by, "location_id", F.explode(F.array_distinct("plan_names")).alias("plan_name"))
 
 
-def _lower_case_keys(text: Sql) -> Sql:
-    """Lower only the letters that day keys have, which does not depend on the locale as ``lower`` can."""
-    letters = "".join(sorted(set("".join(WEEKDAYS).lower())))
-    return f"translate({text}, '{letters.upper()}', '{letters}')"
+def schedules(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The schedules dataset. Repeats of one day and hours keep their smallest non-null label."""
+    days = latest.select(*by, "location_id", F.explode(_known_days()).alias("day_key", "entries"))
+    english = F.try_element_at(constant_map(WEEKDAYS), "day_key").alias("day_name")
+    return days.select(*by, "location_id", english, F.inline(_day_hours()).alias("weekday_original", "opening_hours"))
 
 
-def day_name(key: Sql) -> Sql:
-    """The English name of a schedule key in any case, null for an unknown key."""
-    in_lower_case = literal({known.lower(): english for known, english in WEEKDAYS.items()})
-    return f"coalesce({literal(WEEKDAYS)}[{key}], {in_lower_case}[{_lower_case_keys(key)}])"
+def known_day_key(key: Column) -> Column:
+    """The usual spelling of a schedule key that may come in any case, null for an unknown key."""
+    # Only the letters of the known keys are lowered, which does not depend on the locale as ``lower`` can.
+    letters = "".join(sorted(set("".join(WEEKDAYS).lower())))
+    spellings = constant_map({known.lower(): known for known in WEEKDAYS})
+    return F.try_element_at(spellings, F.translate(key, letters.upper(), letters))
 
 
-def schedules(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The schedules dataset. Repeats of one day and hours keep their smallest non-null label."""
-    club = [*by, "location_id"]
-    # A day that comes under several keys, like ``Lun`` and ``lun``, first gets one list.
-    keys = f"""split({_lower_case_keys("array_join(map_keys(schedules), ',')")}, ',')"""
-    lists_of_day = f"map_values(map_filter(schedules, (key, hours) -> {day_name('key')} = english))"
-    merged = f"transform_values({literal(WEEKDAYS)}, (known, english) -> flatten(array_compact({lists_of_day})))"
-    weeks = latest.selectExpr(*club, f"IF({has_repeats(keys)}, {merged}, schedules) AS week")
-    days = weeks.selectExpr(*club, "explode_outer(week)")
+@cache
+def _known_days() -> Column:
+    """``schedules`` with the known keys only. A day that comes as both ``Lun`` and ``lun`` gets one list."""
+    week = F.col("schedules")
 
-    labelled = "sort_array(filter(hours, entry -> entry.weekday IS NOT NULL))"
-    days = days.selectExpr(*club, f"{day_name('key')} AS day_name", "value.`table` AS hours")
-    days = days.where("day_name IS NOT NULL AND array_size(hours) > 0")
-    days = days.selectExpr(*club, "day_name", f"{first_per_field('hours', '`time`', preferred=labelled)} AS hours")
-    return days.selectExpr(*club, "day_name", "inline_outer(hours) AS (weekday_original, opening_hours)")
+    def entries_of(day_key: Column, _: Column) -> Column:
+        lists = F.map_values(F.map_filter(week, lambda key, _: known_day_key(key) == day_key))
+        return F.flatten(F.array_compact(lists))
 
+    is_regular = F.array_size(F.array_intersect(F.map_keys(week), F.lit(list(WEEKDAYS)))) == F.size(week)
+    return F.when(~is_regular, F.transform_values(constant_map(WEEKDAYS), entries_of)).otherwise(week)
 
-def datasets(latest: DataFrame, by: Sequence[str] = ()) -> Datasets:
-    """All six datasets. Each reads ``latest`` anew, so store or cache it first."""
-    shaped = {
-        "clubs": clubs(latest, by),
-        **{dataset: services(latest, kind, by) for kind, dataset in SERVICE_KINDS.items()},
-        "club_plans": club_plans(latest, by),
-        "schedules": schedules(latest, by),
-    }
-    return {dataset: shaped[dataset] for dataset in SILVER}
+
+@cache
+def _day_hours() -> Column:
+    hours = F.col("entries.table")
+    labelled = F.sort_array(F.filter(hours, lambda entry: F.isnotnull(entry["weekday"])))
+    return first_per_field(hours, "time", preferred=labelled)
 
 
 def clubs_with_child_counts(silver: Datasets, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each club with the given ``columns`` and its number of rows in each of the five child datasets."""
     keys = [*by, "location_id"]
-    children = union_all(silver[name].selectExpr(*keys, f"'{name}' AS dataset") for name in CHILD_COUNTS)
-    counts = {count: f"count_if(dataset = '{name}')" for name, count in CHILD_COUNTS.items()}
-    counted = children.groupBy(*keys).agg(*named(**counts))
-    return silver["clubs"].select(*keys, *columns).join(counted, keys, "left").fillna(0, list(counts))
+    children = union_all(silver[name].select(*keys, F.lit(name).alias("dataset")) for name in CHILD_COUNTS)
+    counts = children.groupBy(*keys).agg(
+        *(F.count_if(F.col("dataset") == name).alias(count) for name, count in CHILD_COUNTS.items())
+    )
+    return silver["clubs"].select(*keys, *columns).join(counts, keys, "left").fillna(0, list(CHILD_COUNTS.values()))
 
 
 def tier_prices(typed_clubs: DataFrame, *keep: str) -> DataFrame:
     """The four price columns as rows of ``tier`` and ``price``, null prices included."""
-    tiers = array_of(row_of(tier=literal(tier), price=f"price_{tier}") for tier in PRICE_TIERS)
-    return typed_clubs.selectExpr(*keep, f"inline({tiers})")
+    tiers = [struct_with(tier=tier, price=F.col(f"price_{tier}")) for tier in PRICE_TIERS]
+    return typed_clubs.select(*keep, F.inline(F.array(*tiers)))

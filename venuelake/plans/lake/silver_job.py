@@ -4,47 +4,53 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.functions.dates import day_folder
-from venuelake.functions.expressions import array_of, literal, named, row_of
-from venuelake.functions.scalars import total
 from venuelake.operators.checks import require_passed
-from venuelake.operators.records import decode_records
+from venuelake.operators.decoding import decode_records
 from venuelake.plans.lake import silver
+from venuelake.plans.lake.cleaning import rejection_reason, typed, typed_records
 from venuelake.plans.lake.keys import key_report, key_tally
-from venuelake.schemas import RAW_FIELDS, SILVER
+from venuelake.schemas import DAY, RAW_FIELDS, SILVER
 from venuelake.sources.bronze import read_lines
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
 from venuelake.sources.workspace import scratch_folder, store
 
-DAY = "ingest_date"
-
 
 def read_bronze(spark: SparkSession, bronze_root: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """One Bronze day: its records with all raw fields, and apart from them its bad lines with their text."""
-    decoded = decode_records(read_lines(spark, bronze_root, [run_date]), "line_text")
-    records = decoded.where("is_record").selectExpr(DAY, *RAW_FIELDS)
-    return records, decoded.where("NOT is_record").select(DAY, "line_place.file_path", "line_text")
+    decoded = decode_records(read_lines(spark, bronze_root, [run_date]), F.col("line_text"))
+    records = decoded.where("is_record").select(DAY, *RAW_FIELDS)
+    bad_lines = decoded.where("NOT is_record").select(DAY, "line_place.file_path", "line_text")
+    return records, bad_lines
 
 
 def build_silver(spark: SparkSession, bronze_root: str, silver_root: str, run_dates: Sequence[date]) -> Release:
     """Replace ``run_dates`` in Silver, all datasets and days together or not at all. Other days stay.
 
-    The release also holds each day's ``quarantine`` of rejected lines, and two reports on this run: the
-    ``profile`` (lines, rejected lines, distinct ids, and nulls per field of the kept records) and the
-    ``key_report`` of the datasets. Bronze is read and parsed once: the chosen records are staged as Parquet,
-    of which each output reads only the columns that it needs.
+    Beside the six datasets, each day gets its ``quarantine`` of rejected lines, its ``profile`` (lines, rejected
+    lines, distinct ids, and nulls per field of the kept records) and the ``key_report`` of its datasets.
+    Bronze is read and parsed once: the chosen records are staged as Parquet, of which each output reads only
+    the columns that it needs. Raises ``CheckFailed``, and publishes nothing, if a dataset repeats a key.
     """
+    chosen = _latest_and_rejected(read_lines(spark, bronze_root, run_dates))
+    if len(run_dates) > 1:
+        # Without this, every task of a backfill would write a file for every day and dataset.
+        chosen = chosen.hint("rebalance", DAY)
     with scratch_folder(spark) as scratch:
-        chosen = store(_latest_and_rejected(read_lines(spark, bronze_root, run_dates)), scratch)
-        outputs = silver.datasets(silver.typed_records(chosen, [DAY, *silver.RECORD_COLUMNS]), [DAY])
-        outputs["quarantine"] = chosen.where("reason IS NOT NULL").select(DAY, "reason", "file_path", "line_text")
-        draft = Release.current(spark, silver_root).replace_days(outputs, DAY, run_dates)
-        checked = key_report(key_tally(read_days(draft, run_dates), [DAY]), [DAY])
-        draft = draft.replace({"profile": _profile(chosen), "key_report": checked})
-    require_passed(draft.read("key_report"), "The Silver key check")
-    return draft.publish()
+        chosen = store(chosen, scratch, DAY)
+        outputs = {
+            **silver.datasets(typed_records(chosen, [DAY, *silver.RECORD_COLUMNS]), [DAY]),
+            "quarantine": chosen.where("reason IS NOT NULL").select(DAY, "reason", "file_path", "line_text"),
+            "profile": _profile(chosen),
+        }
+        draft = Release(spark, str(silver_root)).replace_days(outputs, DAY, run_dates)
+    keys = key_report(key_tally(read_days(draft), [DAY]), [DAY])
+    draft = draft.replace_days({"key_report": keys}, DAY, run_dates)
+    require_passed(draft.read_days("key_report", DAY), "The Silver key check")
+    return draft.publish_parts()
 
 
 def read_days(release: Release, days: Sequence[date] | None = None) -> Datasets:
@@ -62,21 +68,29 @@ def day_paths(spark: SparkSession, silver_root: str, run_date: date) -> dict[str
 
 def _latest_and_rejected(lines: DataFrame) -> DataFrame:
     """Each club's latest raw record of each day with its number of ``lines``, and each rejected line."""
-    decoded = decode_records(lines, "line_text").selectExpr("*", f"{silver.CLUB_VALUES['location_id']} AS club")
-    reason = silver.rejection_reason("location_id", decoded=True)
-    marked = decoded.selectExpr(
+    decoded = decode_records(lines, F.col("line_text")).withColumn("club", typed("location_id"))
+    is_rejected = F.isnull("club")
+    rejected_text = F.when(is_rejected, F.col("line_text")).alias("line_text")
+    marked = decoded.select(
         DAY,
         "club",
         # Each rejected line is a group of its own, so all of them pass and none forms a hot key.
-        "IF(club IS NULL, line_place, NULL) AS rejected_at",
-        f"struct({silver.typed('scraped_at')}, line_place) AS recency",
-        f"struct({', '.join(RAW_FIELDS)}, {reason} AS reason, IF(club IS NULL, line_text, NULL) AS line_text) AS line",
+        F.when(is_rejected, F.col("line_place")).alias("rejected_at"),
+        F.struct(typed("scraped_at"), "line_place").alias("recency"),
+        F.struct(*RAW_FIELDS, rejection_reason("location_id", decoded=True), rejected_text).alias("line"),
+    )
+    chosen = marked.groupBy("club", DAY, "rejected_at").agg(
+        F.max_by("line", "recency").alias("line"), F.count("*").alias("lines")
     )
-    chosen = marked.groupBy("club", DAY, "rejected_at").agg(*named(line="max_by(line, recency)", lines="count(*)"))
     return chosen.select(DAY, "line.*", "rejected_at.file_path", "lines")
 
 
 def _profile(chosen: DataFrame) -> DataFrame:
-    nulls = (row_of(field_name=literal(f), nulls=f"count_if(reason IS NULL AND {f} IS NULL)") for f in RAW_FIELDS)
-    counts = {"lines": total("lines"), "rejected_lines": "count(reason)", "distinct_ids": "count_if(reason IS NULL)"}
-    return chosen.groupBy(DAY).agg(*named(**counts, fields=array_of(nulls))).selectExpr(DAY, *counts, "inline(fields)")
+    nulls = F.array(*(F.expr(f"count_if(reason IS NULL AND {field} IS NULL)") for field in RAW_FIELDS))
+    days = chosen.groupBy(DAY).agg(
+        F.sum("lines").alias("lines"),
+        F.count("reason").alias("rejected_lines"),
+        F.count_if(F.isnull("reason")).alias("distinct_ids"),
+        F.map_from_arrays(F.lit(list(RAW_FIELDS)), nulls).alias("by_field"),
+    )
+    return days.select("*", F.explode("by_field").alias("field_name", "nulls")).drop("by_field")

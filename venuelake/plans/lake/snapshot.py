@@ -4,6 +4,7 @@ A snapshot may hold null ids, repeated rows and rows of unknown clubs; each view
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelake.functions.geo import is_valid_position
 from venuelake.operators.joins import attach, union_all
@@ -13,12 +14,17 @@ from venuelake.sources.tables import Datasets
 
 SERVICE = ["service_kind", "service_id"]
 
+POSITION = ["latitude", "longitude"]
+
 # The datasets that a report on clubs and their services reads.
 CLUBS_AND_SERVICES = ("clubs", *SERVICE_KINDS.values())
 
 
 def _distinct_without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns)).selectExpr(*columns).distinct()
+    """Unlike ``dropna``, these filters reach the scan."""
+    for column in columns:
+        rows = rows.where(F.isnotnull(column))
+    return rows.select(*columns).distinct()
 
 
 def club_ids(silver: Datasets) -> DataFrame:
@@ -33,9 +39,8 @@ def club_cities(silver: Datasets) -> DataFrame:
 
 def club_positions(clubs: DataFrame) -> DataFrame:
     """One valid position per non-null ``location_id``: the smallest latitude, then longitude."""
-    placed = clubs.where(f"location_id IS NOT NULL AND {is_valid_position()}")
-    position = ["latitude", "longitude"]
-    return first_per_key(placed.select("location_id", *position), ["location_id"], position)
+    placed = clubs.where(F.isnotnull("location_id") & is_valid_position(*POSITION))
+    return first_per_key(placed.select("location_id", *POSITION), ["location_id"], POSITION)
 
 
 def listed_plans(silver: Datasets) -> DataFrame:
@@ -47,8 +52,8 @@ def service_rows(silver: Datasets) -> DataFrame:
     """The rows of the three service datasets that have a service id, with ``service_kind`` and ``service_`` names."""
 
     def of_kind(kind: str) -> DataFrame:
-        renamed = (f"{old} AS {new}" for old, new in zip(service_columns(kind), service_columns("service")))
-        return silver[SERVICE_KINDS[kind]].selectExpr(f"'{kind}' AS service_kind", "location_id", *renamed)
+        rows = silver[SERVICE_KINDS[kind]].select(F.lit(kind), "location_id", *service_columns(kind))
+        return rows.toDF("service_kind", "location_id", *service_columns("service"))
 
     return union_all(map(of_kind, SERVICE_KINDS)).where("service_id IS NOT NULL")
 
@@ -65,13 +70,13 @@ def offers(silver: Datasets) -> DataFrame:
 
 def service_baskets(silver: Datasets) -> DataFrame:
     """``offers`` as a ``basket`` (the club) and an ``item`` written like ``activity:7``."""
-    return offers(silver).selectExpr("location_id AS basket", "concat(service_kind, ':', service_id) AS item")
+    return offers(silver).select(F.col("location_id").alias("basket"), F.concat_ws(":", *SERVICE).alias("item"))
 
 
 def service_names(silver: Datasets) -> DataFrame:
     """Every service with its most frequent non-null ``service_name``; ties go to the smallest."""
     names = service_rows(silver).groupBy(*SERVICE, "service_name").count()
-    return first_per_key(names, SERVICE, ["service_name IS NULL", "count DESC", "service_name"]).drop("count")
+    return first_per_key(names, SERVICE, [F.isnull("service_name"), F.desc("count"), "service_name"]).drop("count")
 
 
 def canonical_services(silver: Datasets) -> DataFrame:

@@ -4,10 +4,12 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.concurrency import in_parallel
-from venuelake.functions.expressions import literal
-from venuelake.operators.checks import relation_sizes, require_passed
+from venuelake.functions.nested import constant_map
+from venuelake.operators.checks import require_passed
+from venuelake.operators.profiles import relation_sizes
 from venuelake.plans.lake.silver_job import day_paths
 from venuelake.sources.catalog import qualified, replace_table
 from venuelake.sources.tables import read_datasets, settled
@@ -32,17 +34,17 @@ def load_datasets(spark: SparkSession, paths: Mapping[str, str], schema: str) ->
         return table, rows.count()
 
     report = settled(reconcile(spark, schema, dict(in_parallel(spark, load, sources))))
-    require_passed(report, "The load", passed="source_rows = loaded_rows")
+    require_passed(report, "The load", passed=F.col("source_rows") == F.col("loaded_rows"))
     return report
 
 
 def reconcile(spark: SparkSession, schema: str, source_rows: Mapping[str, int]) -> DataFrame:
     """The rows and clubs found in each table, beside the number of rows that its source had."""
     tables = {table: spark.table(qualified(schema, table)) for table in source_rows}
-    return relation_sizes(tables, "LOCATION_ID").selectExpr(
-        "relation_name AS table_name",
-        "array_join(column_names, ',') AS column_names",
-        f"bigint({literal(source_rows)}[relation_name]) AS source_rows",
-        "row_count AS loaded_rows",
-        "key_values AS loaded_locations",
+    return relation_sizes(tables, "LOCATION_ID").select(
+        F.col("relation_name").alias("table_name"),
+        F.array_join("column_names", ",").alias("column_names"),
+        F.try_element_at(constant_map(source_rows), "relation_name").cast("bigint").alias("source_rows"),
+        F.col("row_count").alias("loaded_rows"),
+        F.col("key_values").alias("loaded_locations"),
     )

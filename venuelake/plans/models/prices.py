@@ -7,7 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.scalars import finite_positive, total
+from venuelake.functions.aggregates import total
+from venuelake.functions.scalars import finite_positive
 from venuelake.operators.joins import attach
 from venuelake.operators.medians import median_per_key
 from venuelake.plans.lake.snapshot import service_baskets
@@ -77,4 +78,4 @@ def estimate_errors(estimates: DataFrame) -> DataFrame:
     errors = test.select(F.abs(actual - F.col("estimated_price")).alias("model"), F.abs(actual - guess).alias("baseline"))
     medians = median_per_key(errors.unpivot([], errors.columns, "method", "error"), ["method"], "error")
     by_method = [F.max(F.when(F.col("method") == m, F.col("median"))).alias(f"{m}_error") for m in errors.columns]
-    return medians.agg(total(F.when(F.col("method") == "model", F.col("rows"))).alias("test_clubs"), *by_method)
+    return medians.agg(total("row_count", where=F.col("method") == "model").alias("test_clubs"), *by_method)

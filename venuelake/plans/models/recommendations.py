@@ -45,7 +45,7 @@ def recommend(members: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> Dat
     """
     support = popular_items(members, vocabulary_size)
     items = sorted(support)
-    baskets, count = materialize_counting(basket_items(members, items, F.count("*").alias("size")), F.lit(True))
+    baskets, count = materialize_counting(basket_items(members, items, F.count("*").alias("size")))
 
     gram = np.diag([float(support[item]) for item in items])
     listed = literal_rows(members.sparkSession, [(item,) for item in items], "item bigint")

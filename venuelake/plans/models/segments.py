@@ -6,10 +6,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.concurrency import in_parallel
 from venuelake.operators.joins import attach
 from venuelake.plans.lake.snapshot import service_baskets
 from venuelake.plans.models.features import basket_items, popular_items, with_vectors
-from venuelake.session import in_parallel
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
 from venuelake.sources.workspace import materialize, materialize_counting
@@ -30,7 +30,7 @@ def club_segments(silver: Datasets, root: str, segments: int = SEGMENTS) -> Data
     The means are published under ``root`` as ``profiles``: each segment's share of clubs per service. They
     and the distances cover every service, rare ones too. Clubs without services have no segment.
     """
-    members, offers = materialize_counting(service_baskets(silver), F.lit(True))
+    members, offers = materialize_counting(service_baskets(silver))
     assigned = _assign(members, offers, segments)
     sizes = F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("segment_clubs")))
     placed = attach(members, assigned, ["basket"])

@@ -9,6 +9,7 @@ from venuelake.functions.text import fold_text
 from venuelake.operators.joins import attach
 from venuelake.operators.medians import median_per_key
 from venuelake.plans.lake.silver import tier_prices
+from venuelake.plans.lake.snapshot import POSITION
 
 MIN_PRICES_TO_JUDGE = 5
 OUTLIER_FACTOR = 2
@@ -32,29 +33,29 @@ def price_outliers(clubs: DataFrame) -> DataFrame:
     """The prices above twice or below half the median of their city and tier, where that has five or more."""
     group, price, median = ["city_state", "tier"], F.col("price"), F.col("median")
     prices = tier_prices(clubs.where(F.isnotnull("city_state")), "location_id", "city_state").where(is_finite(price))
-    judged = median_per_key(prices, group, "price").where((F.col("rows") >= MIN_PRICES_TO_JUDGE) & (median > 0))
+    judged = median_per_key(prices, group, "price").where((F.col("row_count") >= MIN_PRICES_TO_JUDGE) & (median > 0))
     outliers = attach(prices, judged, group).where(~price.between(median / OUTLIER_FACTOR, median * OUTLIER_FACTOR))
-    return outliers.select("location_id", *group, price, median.alias("median_price"), (price / median).alias("price_ratio"))
+    ratio = (price / median).alias("price_ratio")
+    return outliers.select("location_id", *group, price, median.alias("median_price"), ratio)
 
 
 def city_centres(clubs: DataFrame) -> DataFrame:
     """The ``centre`` point, at the median latitude and longitude, of each city with three valid positions."""
-    placed = clubs.where(F.isnotnull("city_state") & is_valid_position(F.col("latitude"), F.col("longitude")))
-    degrees = placed.unpivot("city_state", ["latitude", "longitude"], "axis", "degrees")
+    placed = clubs.where(F.isnotnull("city_state") & is_valid_position(*POSITION))
+    degrees = placed.unpivot("city_state", POSITION, "axis", "degrees")
     medians = median_per_key(degrees, ["city_state", "axis"], "degrees")
-    centres = medians.where(F.col("rows") >= MIN_POSITIONS_FOR_CENTRE).groupBy("city_state")
-    latitude, longitude = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in ("latitude", "longitude"))
+    centres = medians.where(F.col("row_count") >= MIN_POSITIONS_FOR_CENTRE).groupBy("city_state")
+    latitude, longitude = (F.max(F.when(F.col("axis") == axis, F.col("median"))) for axis in POSITION)
     return centres.agg(point(latitude, longitude).alias("centre"))
 
 
 def misplaced_clubs(clubs: DataFrame) -> DataFrame:
     """The rows whose position is ``missing``, ``invalid``, or ``far`` from the centre of their city."""
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    valid = is_valid_position(latitude, longitude)
+    valid = is_valid_position(*POSITION)
     located = attach(clubs, city_centres(clubs), ["city_state"], "left")
-    located = located.withColumn("distance_km", F.when(valid, arc_km(chord(point(latitude, longitude), F.col("centre")))))
+    located = located.withColumn("distance_km", F.when(valid, arc_km(chord(point(*POSITION), F.col("centre")))))
     problem = (
-        F.when(latitude.isNull() | longitude.isNull(), "missing")
+        F.when(F.isnull("latitude") | F.isnull("longitude"), "missing")
         .when(~valid, "invalid")
         .when(F.col("distance_km") > FAR_KM, "far")
     )

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelake.functions.scalars import as_integer, total
+from venuelake.functions.aggregates import total
+from venuelake.functions.scalars import as_integer
 from venuelake.operators.chains import follow_links
 from venuelake.operators.ranking import latest_per_key
 from venuelake.plans.lake.pages import parse_pages
@@ -21,7 +22,7 @@ def page_number(url: Column) -> Column:
 
 def page_links(pages: DataFrame) -> DataFrame:
     """The last response for each crawl and ``page``: its ``locations`` (null if bad) and ``next_page``."""
-    locations, next_page = F.array_size("page.locations"), as_integer(F.col("page.next_page"))
+    locations, next_page = F.array_size("locations"), as_integer(F.col("next_page"))
     links = parse_pages(pages).select(
         *("crawl_id", "fetched_at", "fetch_id"),
         page_number(F.col("url")).alias("page"),
@@ -56,8 +57,8 @@ def page_chains(pages: DataFrame) -> DataFrame:
     reached = F.isnotnull("step")
     crawls = runs.groupBy("crawl_id").agg(
         F.sum("pages").alias("pages_fetched"),
-        total(F.when(reached, F.col("pages"))).alias("pages_reached"),
-        total(F.when(reached, F.col("locations"))).alias("locations"),
+        total("pages", where=reached).alias("pages_reached"),
+        total("locations", where=reached).alias("locations"),
         *(F.max_by(column, "step").alias(column) for column in ("last_page", "next_page", "ends_badly")),
     )
     fetched = runs.select("crawl_id", F.col("head").alias("next_page"), F.lit(True).alias("next_fetched"))
@@ -69,5 +70,6 @@ def page_chains(pages: DataFrame) -> DataFrame:
         .otherwise("missing_page")
     )
     every_crawl = pages.select("crawl_id").distinct().join(ends, "crawl_id", "left")
-    every_crawl = every_crawl.fillna(0, ["pages_fetched", "pages_reached", "locations"])
-    return every_crawl.select("crawl_id", outcome.alias("outcome"), "pages_fetched", "pages_reached", "last_page", "locations")
+    return every_crawl.fillna(0, ["pages_fetched", "pages_reached", "locations"]).select(
+        "crawl_id", outcome.alias("outcome"), "pages_fetched", "pages_reached", "last_page", "locations"
+    )

@@ -1,14 +1,19 @@
 """Checks, previews and repair lists for the Silver datasets and the Gold model built on them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuelake.operators.checks import duplicate_keys, key_summary, require_passed, schema_differences
+from venuelake.operators.checks import require_passed
 from venuelake.operators.joins import union_all
-from venuelake.plans.lake.gold import GOLD_TESTS
-from venuelake.schemas import INTEGER, SILVER, SILVER_KEYS
+from venuelake.operators.profiles import schema_differences
+from venuelake.plans.lake.gold import CHILDREN, DIMENSIONS
+from venuelake.plans.lake.keys import duplicated_keys, key_report, key_tally
+from venuelake.schemas import SILVER
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets, literal_rows
+from venuelake.sources.workspace import materialize
 
 # For each previewed dataset: its number of rows, and the columns shown as label and detail.
 PREVIEWS = {
@@ -20,62 +25,39 @@ PREVIEWS = {
 }
 
 
-def _keys(silver: Datasets, dataset: str) -> DataFrame:
-    """A dataset's key columns. One that is missing reads as null, so that the schema report can name it."""
-    rows, declared = silver[dataset], SILVER[dataset]
-    missing = {key: F.lit(None).cast(declared[key].dataType) for key in SILVER_KEYS[dataset] if key not in rows.columns}
-    return rows.withColumns(missing).select(*SILVER_KEYS[dataset])
-
-
-def key_report(silver: Datasets) -> DataFrame:
-    """Each dataset's rows, columns, duplicate keys and null keys. It passes without duplicate keys."""
-    return union_all(
-        key_summary(_keys(silver, dataset), SILVER_KEYS[dataset]).select(
-            F.lit(dataset).alias("dataset"),
-            "row_count",
-            F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
-            *("duplicate_keys", "surplus_rows", "null_key_rows"),
-            (F.col("duplicate_keys") == 0).alias("passed"),
-        )
-        for dataset, rows in silver.items()
-    )
-
-
-def duplicated_keys(silver: Datasets) -> DataFrame:
-    """Every key value with several rows. Key columns that a dataset does not have are null."""
-
-    def listed(dataset: str) -> DataFrame:
-        repeated = duplicate_keys(_keys(silver, dataset), SILVER_KEYS[dataset])
-        ids = {key: "service_id" for key in SILVER_KEYS[dataset][1:] if key.endswith("_id")}
-        return repeated.withColumnsRenamed(ids).withColumn("dataset", F.lit(dataset))
-
-    columns = ["dataset", "location_id", "service_id", "plan_name", "day_name", "opening_hours", "row_count"]
-    return union_all(map(listed, SILVER)).select(*columns)
-
-
-def schema_report(spark: SparkSession, silver: Datasets) -> DataFrame:
-    """The columns that are missing, undeclared or of another type than declared."""
-    rows = [(name, *found) for name in silver for found in schema_differences(silver[name].schema, SILVER[name])]
-    return literal_rows(spark, rows, "dataset string, column_name string, declared_type string, stored_type string")
-
-
 def validate(spark: SparkSession, silver: Datasets, report_root: str, strict: bool = False) -> DataFrame:
     """Publish the ``key_report``, ``duplicated_keys`` and ``schema_report``, and return the first.
 
     With ``strict``, a duplicate key or a schema difference then raises ``CheckFailed``.
     """
+    tally = materialize(key_tally(silver))
     reports = {
-        "key_report": key_report(silver),
-        "duplicated_keys": duplicated_keys(silver),
-        "schema_report": schema_report(spark, silver),
+        "key_report": _dataset_report(spark, silver, tally),
+        "duplicated_keys": duplicated_keys(tally),
+        "schema_report": schema_report(spark, silver).coalesce(1),
     }
     release = Release.current(spark, report_root).replace(reports).publish()
     if strict:
-        require_passed(release.read("schema_report").withColumn("passed", F.lit(False)), "The Silver schema check")
+        require_passed(release.read("schema_report"), "The Silver schema check", passed=F.lit(False))
         require_passed(release.read("key_report"), "The Silver key check")
     return release.read("key_report")
 
 
+def _dataset_report(spark: SparkSession, silver: Datasets, tally: DataFrame) -> DataFrame:
+    """The ``key_report`` of all six datasets, empty ones included, with their numbers of columns."""
+    widths = [(dataset, len(rows.columns)) for dataset, rows in silver.items()]
+    listed = literal_rows(spark, widths, "dataset string, column_count bigint")
+    report = listed.join(F.broadcast(key_report(tally)), "dataset", "left").fillna(0).fillna(True)
+    counts = ["row_count", "column_count", "duplicate_keys", "surplus_rows", "null_key_rows"]
+    return report.select("dataset", *counts, "passed")
+
+
+def schema_report(spark: SparkSession, silver: Datasets) -> DataFrame:
+    """The columns that are missing, undeclared or of another type than declared."""
+    rows = [(name, *found) for name in silver for found in schema_differences(silver[name].schema, SILVER[name])]
+    return literal_rows(spark, rows, "dataset string, column_name string, declared_type string, stored_type string")
+
+
 def previews(silver: Datasets) -> DataFrame:
     """The first few rows of five datasets, in an order that does not depend on how they are stored."""
     order = [F.asc_nulls_last(column) for column in ("location_id", "label", "detail")]
@@ -96,16 +78,15 @@ def failing_keys(model: Datasets) -> DataFrame:
     The other key tests cannot fail, as those dimensions are drawn from the same rows as their bridges.
     """
 
-    def counted(kind: str, wanted) -> DataFrame:
+    def id_counts(test_name: str, relations: Iterable[str]) -> DataFrame:
+        columns = ["test_name", "relation_name", "key_value"]
         ids = union_all(
-            model[test.relation].select(F.lit(kind), F.lit(test.relation), test.column).toDF(*columns)
-            for test in GOLD_TESTS
-            if test.kind == kind and wanted(test)
+            model[name].select(F.lit(test_name), F.lit(name), model[name].columns[0]).toDF(*columns)
+            for name in relations
         )
-        return ids.where(F.isnotnull("key_value")).groupBy(*columns).agg(F.count("*").alias("row_count"))
+        return ids.where("key_value IS NOT NULL").groupBy(*columns).agg(F.count("*").alias("row_count"))
 
-    columns = ["test_name", "relation_name", "key_value"]
-    ids = counted("unique", lambda test: model[test.relation].schema[test.column].dataType == INTEGER)
-    children = counted("relationships", lambda test: test.column == "location_id")
+    repeated = id_counts("unique", [name for name in DIMENSIONS if name != "dim_plan"]).where("row_count > 1")
     clubs = model["dim_club"].select(F.col("location_id").alias("key_value")).distinct()
-    return ids.where(F.col("row_count") > 1).unionByName(children.join(clubs, "key_value", "left_anti"))
+    orphaned = id_counts("relationships", CHILDREN).join(clubs, "key_value", "left_anti")
+    return repeated.unionByName(orphaned)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from venuelake.functions.geo import arc_km, chord, grid_cell, is_valid_position, point
 from venuelake.functions.text import fold_text, jaccard, minhashes, trigrams
 from venuelake.operators.components import with_component
+from venuelake.operators.decoding import with_column_once
 from venuelake.operators.joins import attach
-from venuelake.operators.ranking import top_per_key
-from venuelake.operators.records import with_column_once
-from venuelake.plans.lake.silver import typed
+from venuelake.operators.ranking import first_per_key
+from venuelake.plans.lake.cleaning import typed
 from venuelake.sources.workspace import materialize
 
 # Closeness falls from 1 at the same spot to 0 at this distance.
@@ -39,7 +39,9 @@ def club_identities(records: DataFrame) -> DataFrame:
     edges = attach(linking, hubs.where(F.col("ids") > 1), ["link"]).select("a", F.col("location_id").alias("b"))
 
     ids = with_component(uses.select("location_id").distinct(), "location_id", edges)
-    identities = ids.groupBy("component").agg(F.min("location_id").alias("identity_id"), F.count("*").alias("identity_size"))
+    identities = ids.groupBy("component").agg(
+        F.min("location_id").alias("identity_id"), F.count("*").alias("identity_size")
+    )
     return attach(ids, identities, ["component"]).drop("component")
 
 
@@ -105,4 +107,4 @@ def likely_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataF
     signals = F.col("name_similarity"), F.col("address_similarity"), 1 - F.col("distance_km") / NEARBY_KM
     ranked = F.sort_array(F.array(*(F.greatest(signal, F.lit(0.0)) for signal in signals)), asc=False)
     scored = evidence.withColumn("score", (ranked[0] + ranked[1]) / 2).where(F.col("score") >= min_score)
-    return top_per_key(scored, evidence.columns[:2], [F.desc("score"), *evidence.columns[2:]], 1).drop("place")
+    return first_per_key(scored, evidence.columns[:2], [F.desc("score"), *evidence.columns[2:]])

@@ -6,18 +6,17 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from venuelake.functions.json_text import STRICT, is_json_object, pad_lookalike_strings
-from venuelake.functions.nested import first_per_field
-from venuelake.functions.scalars import total
-from venuelake.operators.records import with_column_once
-from venuelake.schemas import RAW_FIELDS, TEXT
+from venuelake.functions import json_text
+from venuelake.functions.aggregates import total
+from venuelake.functions.nested import constant_map, last_per_key, struct_with
+from venuelake.operators.decoding import with_column_once
+from venuelake.schemas import DAY, RAW_FIELDS, TEXT, struct_of
 from venuelake.sources.workspace import materialize
 
-DAY = "ingest_date"
-
 # The JSON kind that each raw field is declared to have.
 DECLARED_KINDS = {
     name: "scalar" if data_type == TEXT else "array" if data_type.typeName() == "array" else "object"
@@ -31,27 +30,25 @@ def tally_lines(lines: DataFrame) -> DataFrame:
     Kind ``bad_line`` counts the lines that are not one JSON object, and ``record`` the others, with their
     raw id as the name. Kinds ``object``, ``array``, ``scalar`` and ``null`` count top-level fields by name.
     """
-
-    def members(text: Column) -> Column:
-        return F.from_json(text, "map<string, string>", STRICT)
-
-    def kind(value: Column) -> Column:
-        container = F.when(value.startswith("{"), "object").when(value.startswith("["), "array")
-        return container.when(value.isNull(), "null").otherwise("scalar")
-
-    text, plain = F.col("line_text"), F.col("plain")
-    padded = pad_lookalike_strings(text)
-    kinds = F.transform(F.map_values(F.when(padded == text, plain).otherwise(members(padded))), kind)
-    listed = F.arrays_zip(F.map_keys(plain), F.map_values(plain), kinds)
-    parsed = with_column_once(lines, "plain", F.when(is_json_object(text), members(text)))
-    parsed = with_column_once(parsed, "listed", listed.cast("array<struct<name:string,text:string,kind:string>>"))
-    fields = with_column_once(parsed, "fields", first_per_field(F.reverse("listed"), "name"))
-
-    raw_id = F.get(F.filter("fields", lambda field: field["name"] == "location_id"), 0)["text"]
-    line = F.struct(raw_id.alias("name"), F.when(F.isnull("fields"), "bad_line").otherwise("record").alias("kind"))
-    of_fields = F.transform("fields", lambda field: field.dropFields("text"))
-    facts = F.array_append(F.coalesce(of_fields, F.array()), line)
-    return materialize(fields.select(DAY, F.inline(facts)).groupBy(DAY, "kind", "name").count())
+    text = F.col("line_text")
+    is_risky = json_text.may_have_lookalikes(text)
+    padded = lines.withColumn("padded", F.when(is_risky, json_text.pad_lookalikes(text)).otherwise(text))
+    parsed = json_text.parse_sealed(json_text.sealed(F.col("padded")), T.MapType(TEXT, TEXT))
+    is_record = json_text.holds_one_object(F.col("parsed"), F.col("padded")) & F.isnull("parsed.misfit")
+    members = F.when(is_record, last_per_key(json_text.sealed_object(F.col("parsed"))))
+    records = with_column_once(with_column_once(padded, "parsed", parsed), "members", members)
+
+    # Padding may have changed the id itself, so the few padded lines give theirs in a parse of their own.
+    unpadded_id = json_text.parse_json(text, struct_of(location_id=TEXT))["location_id"]
+    raw_id = F.when(F.col("padded") == text, F.col("members.location_id")).otherwise(unpadded_id)
+    line = F.when(F.isnull("members"), struct_with(kind="bad_line", name=None))
+    line = line.otherwise(struct_with(kind="record", name=raw_id))
+    # The null entry stands for the line itself.
+    entries = F.concat(F.array(F.lit(None)), F.coalesce(F.map_entries("members"), F.array()))
+    facts = records.withColumn("line", line).select(DAY, "line", F.inline(entries))
+    field = struct_with(kind=json_text.json_kind(F.col("value")), name=F.col("key"))
+    facts = facts.select(DAY, F.when(F.isnull("key"), F.col("line")).otherwise(field).alias("fact"))
+    return materialize(facts.groupBy(DAY, "fact.kind", "fact.name").count())
 
 
 def _field_counts(tally: DataFrame) -> DataFrame:
@@ -60,11 +57,11 @@ def _field_counts(tally: DataFrame) -> DataFrame:
     days = tally.where(kind == "record").groupBy(DAY).agg(F.sum(count).alias("records"))
     declared = days.select(DAY, F.explode(F.lit(list(RAW_FIELDS))).alias("name"))
     fields = tally.where(~kind.isin("record", "bad_line")).unionByName(declared, allowMissingColumns=True)
-    kinds = F.map_from_arrays(F.lit(list(DECLARED_KINDS)), F.lit(list(DECLARED_KINDS.values())))
+    is_filled, declared_kind = kind != "null", F.try_element_at(constant_map(DECLARED_KINDS), "name")
     counted = fields.groupBy(DAY, F.col("name").alias("field_name")).agg(
         total(count).alias("present"),
-        total(F.when(kind != "null", count)).alias("filled"),
-        total(F.when((kind != "null") & (kind != F.try_element_at(kinds, "name")), count)).alias("wrong_shape"),
+        total(count, where=is_filled).alias("filled"),
+        total(count, where=is_filled & (kind != declared_kind)).alias("wrong_shape"),
     )
     return counted.join(F.broadcast(days), DAY)
 
@@ -72,9 +69,14 @@ def _field_counts(tally: DataFrame) -> DataFrame:
 def schema_check(tally: DataFrame) -> DataFrame:
     """Each day's fields against the declared raw schema: absent, wrongly shaped or undeclared."""
     declared, absent = F.col("field_name").isin(list(RAW_FIELDS)), F.col("records") - F.col("present")
-    passed = declared & (absent == 0) & (F.col("wrong_shape") == 0)
     return _field_counts(tally).select(
-        DAY, "field_name", declared.alias("declared"), "present", absent.alias("absent"), "wrong_shape", passed.alias("passed")
+        DAY,
+        "field_name",
+        declared.alias("declared"),
+        "present",
+        absent.alias("absent"),
+        "wrong_shape",
+        (declared & (absent == 0) & (F.col("wrong_shape") == 0)).alias("passed"),
     )
 
 
@@ -94,12 +96,12 @@ def day_profile(tally: DataFrame) -> DataFrame:
     """Each day's records, bad lines, field names, and distinct and duplicated raw ids."""
     is_record, is_bad, count = F.col("kind") == "record", F.col("kind") == "bad_line", F.col("count")
     return tally.groupBy(DAY).agg(
-        total(F.when(is_record, count)).alias("total_rows"),
-        total(F.when(is_bad, count)).alias("bad_lines"),
+        total(count, where=is_record).alias("total_rows"),
+        total(count, where=is_bad).alias("bad_lines"),
         F.count_distinct(F.when(~is_record & ~is_bad, F.col("name"))).alias("total_columns"),
         F.count_if(is_record).alias("unique_locations"),
         F.count_if(is_record & (count > 1)).alias("duplicated_ids"),
-        total(F.when(is_record & F.isnull("name"), count)).alias("null_id_rows"),
+        total(count, where=is_record & F.isnull("name")).alias("null_id_rows"),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.plans.lake.gold import gold_model
+from venuelake.plans.lake.keys import duplicated_keys, key_tally
 from venuelake.plans.quality import clubs, crawls, datasets, identity, lines, records
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_datasets, read_json_table, read_silver, read_table, silver_paths
@@ -63,7 +64,7 @@ def validate_silver(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def silver_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key value that a Silver dataset holds more than once."""
-    return datasets.duplicated_keys(read_silver(spark, data_dir))
+    return duplicated_keys(key_tally(read_silver(spark, data_dir)))
 
 
 def silver_previews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuelake.functions.aggregates import total
 from venuelake.functions.dates import local_date
-from venuelake.functions.scalars import total
-from venuelake.operators.checks import duplicate_keys
-from venuelake.plans.lake.silver import day_name, typed
-from venuelake.schemas import PRICE_TIERS, RAW_FIELDS, SERVICE_KINDS
-
-DAY = "ingest_date"
+from venuelake.functions.nested import struct_with
+from venuelake.operators.joins import union_all
+from venuelake.operators.profiles import duplicate_keys
+from venuelake.plans.lake.cleaning import READERS, daily_records, raw_text, typed
+from venuelake.plans.lake.silver import known_day_key
+from venuelake.schemas import DAY, PRICE_TIERS, RAW_FIELDS, SERVICE_KINDS, WEEKDAYS
 
 
 def duplicate_location_ids(records: DataFrame) -> DataFrame:
@@ -24,66 +25,58 @@ def duplicate_location_ids(records: DataFrame) -> DataFrame:
 
 
 def null_profile(records: DataFrame) -> DataFrame:
-    """Nulls per day and raw field, among all records and among each club's latest, from one scan."""
-
-    def is_null(field: str) -> Column:
-        # A service list is null exactly when its ids are, and the ids alone are much cheaper to read.
-        return F.isnull(f"{field}.id" if field in SERVICE_KINDS.values() else field)
+    """Nulls per day and raw field, among all records and among each club's latest.
 
-    null_bits = sum(is_null(field).cast("int") * (1 << bit) for bit, field in enumerate(RAW_FIELDS))
-    marked = records.select(DAY, typed("location_id"), typed("scraped_at"), "record_id", null_bits.alias("nulls"))
-    per_club = marked.groupBy("location_id", DAY).agg(
-        F.count("*").alias("rows"),
-        *(F.sum(F.getbit("nulls", F.lit(bit))).alias(f"nulls_{bit}") for bit in range(len(RAW_FIELDS))),
-        F.when(F.isnotnull("location_id"), F.max_by("nulls", F.struct("scraped_at", "record_id"))).alias("kept"),
+    A record travels as a pattern of one bit per field. Equal patterns are counted before the bits become rows.
+    """
+    # A service list is null exactly when its ids are, and the ids alone are much cheaper to read.
+    paths = [f"{field}.id" if field in SERVICE_KINDS.values() else field for field in RAW_FIELDS]
+    pattern = sum(F.shiftleft(F.isnull(path).cast("int"), bit) for bit, path in enumerate(paths)).alias("pattern")
+    marked = records.select(DAY, "location_id", "scraped_at", "record_id", pattern)
+    both = union_all([marked.select(DAY, "pattern"), daily_records(marked, ["pattern"])])
+    patterns = both.groupBy(DAY, "pattern").agg(
+        F.count_if(F.isnull("location_id")).alias("raw"), F.count("location_id").alias("kept")
+    )
+    fields = patterns.select("*", F.posexplode(F.lit(list(RAW_FIELDS))).alias("bit", "field_name"))
+    is_null = F.getbit("pattern", "bit") == 1
+    return fields.groupBy(DAY, "field_name").agg(
+        F.sum("raw").alias("raw_rows"),
+        total("raw", where=is_null).alias("raw_nulls"),
+        F.sum("kept").alias("kept_rows"),
+        total("kept", where=is_null).alias("kept_nulls"),
     )
-    fields = [
-        F.struct(
-            F.lit(field).alias("field_name"),
-            F.sum("rows").alias("raw_rows"),
-            F.sum(f"nulls_{bit}").alias("raw_nulls"),
-            F.count("kept").alias("kept_rows"),
-            total(F.getbit("kept", F.lit(bit))).alias("kept_nulls"),
-        )
-        for bit, field in enumerate(RAW_FIELDS)
-    ]
-    return per_club.groupBy(DAY).agg(F.array(*fields).alias("fields")).select(DAY, F.inline("fields"))
 
 
 def type_failures(records: DataFrame) -> DataFrame:
     """For each day and typed field: the texts that are present, those that are unreadable, and one example."""
-    plain = ("location_id", "latitude", "longitude", "opened", "franchise", "sales_available", "scraped_at")
-    texts = {
-        **{name: F.col(name) for name in plain},
-        **{f"price_{tier}": F.try_element_at("prices", F.lit(key))["value"] for tier, key in PRICE_TIERS.items()},
-        "promotion_id": F.col("promotion.id"),
-    }
-    judged = records.select(
-        DAY,
-        *(text.isNotNull().alias(f"has_{name}") for name, text in texts.items()),
-        *(F.when(typed(name).isNull(), text).alias(f"bad_{name}") for name, text in texts.items()),
-    )
-    fields = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count_if(f"has_{name}").alias("present"),
-            F.count(f"bad_{name}").alias("failures"),
-            F.min(f"bad_{name}").alias("example"),
+    readings = [
+        struct_with(
+            field_name=name,
+            is_present=F.isnotnull(raw_text(name)),
+            unreadable=F.when(F.isnull(typed(name)), raw_text(name)),
         )
-        for name in texts
+        for name in READERS
     ]
-    return judged.groupBy(DAY).agg(F.array(*fields).alias("fields")).select(DAY, F.inline("fields"))
+    # Nearly all records read alike, so equal readings are counted before they become one row per field.
+    alike = records.groupBy(DAY, F.array(*readings).alias("readings")).count()
+    fields = alike.select(DAY, "count", F.inline_outer("readings"))
+    return fields.groupBy(DAY, "field_name").agg(
+        total("count", where=F.col("is_present")).alias("present"),
+        total("count", where=F.isnotnull("unreadable")).alias("failures"),
+        F.min("unreadable").alias("example"),
+    )
 
 
 def unmapped_keys(records: DataFrame) -> DataFrame:
     """The price tiers and schedule day keys that Silver has no place for, and where they occur."""
-    unmapped = records.select(
-        DAY,
-        "location_id",
-        F.array_except(F.map_keys("prices"), F.lit(list(PRICE_TIERS.values()))).alias("prices"),
-        F.filter(F.map_keys("schedules"), lambda key: day_name(key).isNull()).alias("schedules"),
-    ).unpivot([DAY, "location_id"], ["prices", "schedules"], "field_name", "keys")
-    found = unmapped.select(DAY, "location_id", "field_name", F.explode("keys").alias("nested_key"))
+    other_tiers = F.array_except(F.map_keys("prices"), F.lit(list(PRICE_TIERS.values())))
+    other_days = F.array_except(F.map_keys("schedules"), F.lit(list(WEEKDAYS)))
+    by_field = F.create_map(F.lit("prices"), other_tiers, F.lit("schedules"), other_days)
+    found = (
+        records.select(DAY, "location_id", F.explode(by_field).alias("field_name", "keys"))
+        .withColumn("nested_key", F.explode("keys"))
+        .where((F.col("field_name") == "prices") | F.isnull(known_day_key(F.col("nested_key"))))
+    )
     return found.groupBy("field_name", "nested_key").agg(
         F.count("*").alias("records"),
         F.count_distinct(typed("location_id")).alias("clubs"),
@@ -100,7 +93,7 @@ def ingest_health(records: DataFrame) -> DataFrame:
     """
     keyed = records.select(DAY, "record_id", typed("location_id"), typed("scraped_at"))
     usable = F.isnotnull("location_id") & F.isnotnull("scraped_at")
-    lag = F.datediff(DAY, local_date(F.col("scraped_at")))
+    lag = F.datediff(DAY, local_date("scraped_at"))
     days = keyed.groupBy(DAY).agg(
         F.count("*").alias("records"),
         F.count_if(F.isnull("location_id")).alias("bad_ids"),

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 # The network's business day follows this time zone; all stored timestamps are UTC.
 LOCAL_ZONE = "Africa/Casablanca"
 
+# The column that holds the date of a record's Bronze folder.
+DAY = "ingest_date"
+
 # Price tiers, each with its key in the source's ``prices`` map.
 PRICE_TIERS = {
     "smart": "smart",
@@ -17,6 +20,8 @@ PRICE_TIERS = {
     "black_no_commitment": "black_sin_permanencia",
 }
 
+PRICE_COLUMNS = [f"price_{tier}" for tier in PRICE_TIERS]
+
 # Keys of the source's ``schedules`` map, each with its English day name.
 WEEKDAYS = {
     "Lun": "Monday",

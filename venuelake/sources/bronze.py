@@ -8,23 +8,18 @@ import math
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from venuelake.functions.aggregates import total
 from venuelake.functions.dates import ANY_DAY_FOLDER, day_folder, file_day, folder_day
 from venuelake.functions.json_text import on_one_line
-from venuelake.functions.scalars import total
+from venuelake.schemas import DAY
 from venuelake.sources.files import Folder, fresh_name
 from venuelake.sources.landing import land_batch, landed_days
 
 COMPACTED_FILE_BYTES = 128 << 20
 
-# What must be equal in a day and its compacted copy.
-_CONTENT = (
-    "count(*) AS lines",
-    f"{total('octet_length(line_text)')} AS text_bytes",
-    "bit_xor(xxhash64(line_text)) AS checksum",
-)
-
 
 def bronze_days(spark: SparkSession, root: str) -> list[date]:
     """The dates that Bronze holds, in order."""
@@ -38,15 +33,15 @@ def read_lines(spark: SparkSession, root: str, days: Iterable[date]) -> DataFram
     for day in days:
         paths += [f"{run}/new" for run in _unfinished_switches(folder, day)]
         paths += [day_folder(day)] if folder.exists(day_folder(day)) else []
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS serial)"
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     texts = spark.read.text([folder.path(path) for path in paths], recursiveFileLookup=True)
-    return texts.selectExpr(f"{file_day()} AS ingest_date", f"{place} AS line_place", "value AS line_text")
+    return texts.select(file_day().alias(DAY), place.alias("line_place"), F.col("value").alias("line_text"))
 
 
 def table_lines(table: DataFrame) -> DataFrame:
     """The lines of a Bronze folder that was exported as a table with ``line_id`` and ``file_name``."""
-    place = "struct(line_id, file_name AS file_path) AS line_place"
-    return table.selectExpr("ingest_date", place, f"{on_one_line('line_text')} AS line_text")
+    place = F.struct("line_id", F.col("file_name").alias("file_path"))
+    return table.select(DAY, place.alias("line_place"), on_one_line("line_text").alias("line_text"))
 
 
 def append_lines(lines: DataFrame, order: Iterable[str], root: str, batch: str) -> None:
@@ -54,8 +49,8 @@ def append_lines(lines: DataFrame, order: Iterable[str], root: str, batch: str)
 
     The sort also gives each day few, large files, and spreads a large day over many tasks.
     """
-    ordered = lines.orderBy("ingest_date", *order).selectExpr("ingest_date", f"{on_one_line('line_text')} AS value")
-    land_batch(ordered, "ingest_date", root, batch, "text")
+    ordered = lines.orderBy(DAY, *order).select(DAY, on_one_line("line_text").alias("value"))
+    land_batch(ordered, DAY, root, batch, "text")
 
 
 def compact_day(spark: SparkSession, root: str, day: date, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
@@ -82,13 +77,13 @@ def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = CO
     folder, live = Folder(lines.sparkSession, root), day_folder(day)
     _finish_switches(folder, day)
     stored_bytes = folder.size(live)
-    files_before, *content = lines.selectExpr("count(DISTINCT line_place.file_path)", *_CONTENT).first()
+    files_before, *content = lines.agg(F.count_distinct("line_place.file_path"), *_content()).first()
     _, text_bytes, _ = content
 
     run = fresh_name(f"_compaction/{live}/run")
     ranges = lines.repartitionByRange(max(1, math.ceil(text_bytes / file_bytes)), "line_place")
     ranges.sortWithinPartitions("line_place").select("line_text").write.text(folder.path(f"{run}/new"))
-    copied = lines.sparkSession.read.text(folder.path(f"{run}/new")).toDF("line_text").selectExpr(*_CONTENT).first()
+    copied = lines.sparkSession.read.text(folder.path(f"{run}/new")).toDF("line_text").agg(*_content()).first()
     if list(copied) != content or folder.size(live) != stored_bytes:
         raise RuntimeError(f"{live} differs from its compacted copy and stays as it is: {content}, {copied}")
     if folder.exists(live):
@@ -97,6 +92,11 @@ def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = CO
     return files_before
 
 
+def _content() -> list[Column]:
+    """What must be equal in a day and its compacted copy: the lines, their bytes and a checksum."""
+    return [F.count("*"), total(F.octet_length("line_text")), F.bit_xor(F.xxhash64("line_text"))]
+
+
 def _unfinished_switches(folder: Folder, day: date) -> list[str]:
     """Compaction runs that retired the day's old files and still hold the new ones."""
     runs = [path.removesuffix("/new") for path in folder.glob(f"_compaction/{day_folder(day)}/*/new")]

@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelake.functions.expressions import identifier, literal
 from venuelake.sources.files import fresh_name
 from venuelake.sources.workspace import work_folder
 
 
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def qualified(schema: str, name: str) -> str:
     """The SQL name of a table or view in a schema."""
-    return f"{identifier(schema)}.{identifier(name)}"
+    return f"{quoted(schema)}.{quoted(name)}"
 
 
 def ensure_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create the schema, with its files under ``location``, unless it exists."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(schema)} LOCATION {literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION :location", {"location": str(location)})
 
 
 def work_schema(spark: SparkSession) -> str:
@@ -26,5 +30,6 @@ def work_schema(spark: SparkSession) -> str:
 
 def replace_table(rows: DataFrame, schema: str, table: str) -> None:
     """Create or replace a table. Each load has a folder of its own, so a stopped one never blocks a retry."""
-    location = f"{rows.sparkSession.catalog.getDatabase(identifier(schema)).locationUri}/{fresh_name(table.lower())}"
+    schema_folder = rows.sparkSession.catalog.getDatabase(quoted(schema)).locationUri
+    location = f"{schema_folder}/{fresh_name(table.lower())}"
     rows.write.saveAsTable(qualified(schema, table), format="parquet", mode="overwrite", path=location)

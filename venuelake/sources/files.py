@@ -1,11 +1,15 @@
 """Folder operations on any file system that Spark can read. Data itself only moves through Spark."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Local disks and object stores do not, so threads take turns.
+_CREATING = Lock()
+
 
 def fresh_name(prefix: str) -> str:
     """A folder, file or schema name that no other run uses."""
@@ -17,8 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = str(root).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def _at(self, relative: str):
@@ -60,7 +63,8 @@ class Folder:
             raise FileExistsError(self.path(target))
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._at(source), destination):
-            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
+            error = FileExistsError if self._fs.exists(destination) else OSError
+            raise error(f"could not move {self.path(source)} to {self.path(target)}")
 
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[str]:
@@ -73,18 +77,13 @@ class Folder:
 
     def read_text(self, relative: str) -> str:
         """The content of a small file."""
-        stream = self._fs.open(self._at(relative))
-        try:
-            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
-        finally:
-            stream.close()
+        with closing(self._fs.open(self._at(relative))) as stream:
+            return stream.readAllBytes().decode()
 
     def create_text(self, relative: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
-        unfinished = fresh_name("_unfinished")
-        stream = self._fs.create(self._at(unfinished), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(unfinished, relative)
+        with self.temporary_child("_unfinished") as unfinished:
+            with closing(self._fs.create(self._at(unfinished), False)) as stream:
+                stream.write(text.encode())
+            with _CREATING:
+                self.move(unfinished, relative)

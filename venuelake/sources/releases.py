@@ -10,6 +10,7 @@ from __future__ import annotations
 import dataclasses
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import date
 from typing import Any
 
@@ -18,7 +19,6 @@ from pyspark.sql import types as T
 
 from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import FOLDER_LEVELS, day_folder, file_day, folder_columns
-from venuelake.functions.expressions import columns
 from venuelake.sources.files import Folder, fresh_name
 
 
@@ -52,6 +52,15 @@ class Release:
         Folder(self.spark, self.root).create_text(f"_releases/{release.number:012d}.json", json.dumps(content))
         return release
 
+    def publish_parts(self) -> Release:
+        """Publish this draft's parts on top of whatever is current by now.
+
+        This is for writers that own different parts, such as days, and start from an empty ``Release``.
+        """
+        while True:
+            with suppress(FileExistsError):
+                return Release.current(self.spark, self.root)._including(self.parts, self.schemas).publish()
+
     def declare(self, **schemas: T.StructType) -> Release:
         """This release with the named tables present, and empty, where nothing has been written yet."""
         known = {table: schema.jsonValue() for table, schema in schemas.items()} | dict(self.schemas)
@@ -73,7 +82,7 @@ class Release:
     def read_days(self, table: str, day_column: str, days: Iterable[date] | None = None) -> DataFrame:
         """Some or all days of a table written by ``replace_days``, with each folder's date."""
         rows = self.read(table, None if days is None else map(str, days))
-        return rows.selectExpr("*", f"{file_day()} AS {day_column}")
+        return rows.withColumn(day_column, file_day())
 
     def emptied(self, *tables: str) -> Release:
         """A draft in which the given tables have no rows."""
@@ -88,7 +97,7 @@ class Release:
         run = fresh_name("run")
         folders = {table: f"{run}/{table}/{subfolder}".rstrip("/") for table in tables}
         in_parallel(self.spark, lambda table: tables[table].write.parquet(f"{self.root}/{folders[table]}"), tables)
-        return self._including(tables, {table: {label: folder} for table, folder in folders.items()})
+        return self._including({table: {label: folder} for table, folder in folders.items()}, _schemas_of(tables))
 
     def replace_days(self, tables: Mapping[str, DataFrame], day_column: str, days: Sequence[date]) -> Release:
         """A draft in which ``days`` hold these rows, in ``year=/month=/day=`` folders. Other days stay.
@@ -103,18 +112,17 @@ class Release:
 
         def write(table: str) -> None:
             # Rebalancing gives few files per day and still splits a day that is too large for one task.
-            filed = tables[table].hint("rebalance", day_column).withColumns(columns(**folder_columns(day_column)))
+            filed = tables[table].hint("rebalance", day_column).withColumns(folder_columns(day_column))
             filed.drop(day_column).write.partitionBy(*FOLDER_LEVELS).parquet(root.path(f"{run}/{table}"))
             for folder in folders[table].values():
                 if not root.exists(folder):
                     stored[table].limit(0).write.parquet(root.path(folder))
 
         in_parallel(self.spark, write, tables)
-        return self._including(stored, folders)
+        return self._including(folders, _schemas_of(stored))
 
-    def _including(self, tables: Mapping[str, DataFrame], folders: Mapping[str, Mapping[str, str]]) -> Release:
-        parts = {table: {**self.parts.get(table, {}), **folders[table]} for table in tables}
-        schemas = {table: frame.schema.jsonValue() for table, frame in tables.items()}
+    def _including(self, folders: Mapping[str, Mapping[str, str]], schemas: Mapping[str, dict]) -> Release:
+        parts = {table: {**self.parts.get(table, {}), **labelled} for table, labelled in folders.items()}
         return dataclasses.replace(self, parts={**self.parts, **parts}, schemas={**self.schemas, **schemas})
 
     def unused_folders(self) -> list[str]:
@@ -122,3 +130,7 @@ class Release:
         used = {folder.partition("/")[0] for parts in self.parts.values() for folder in parts.values()}
         root = Folder(self.spark, self.root)
         return [root.path(run) for run in root.glob("run_*") if run not in used]
+
+
+def _schemas_of(tables: Mapping[str, DataFrame]) -> dict[str, dict]:
+    return {table: frame.schema.jsonValue() for table, frame in tables.items()}

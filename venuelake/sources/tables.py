@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from venuelake.concurrency import in_parallel
-from venuelake.functions.expressions import literal
 from venuelake.schemas import SILVER, TABLES
 from venuelake.sources.files import Folder
 
@@ -63,11 +64,11 @@ def read_datasets(spark: SparkSession, paths: Mapping[str, str]) -> Datasets:
     return dict(zip(paths, in_parallel(spark, read, paths.values())))
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType) -> DataFrame:
-    """A few rows of metadata as a frame. Unlike ``createDataFrame`` this starts no Python workers."""
-    listed = ", ".join(f"({', '.join(map(literal, row))})" for row in rows or [(None,) * len(schema)])
-    typed = (f"CAST(col{n} AS {field.dataType.simpleString()}) AS {field.name}" for n, field in enumerate(schema, 1))
-    return spark.sql(f"SELECT {', '.join(typed)} FROM VALUES {listed} LIMIT {len(rows)}")
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str) -> DataFrame:
+    """A few rows of metadata as a frame. Passing them as Arrow spares Spark from starting Python workers."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def settled(report: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.functions.json_text import utf8_text
 from venuelake.functions.scalars import in_utc
-from venuelake.operators.records import decode_records
+from venuelake.operators.decoding import decode_records
 from venuelake.schemas import MESSAGE, RAW_FIELDS
 from venuelake.sources.tables import FILES_PER_BATCH, spread, stream_parquet
 
@@ -66,10 +67,10 @@ Topic = FolderTopic | KafkaTopic
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of the Kafka connector as messages."""
-    return rows.selectExpr("bigint(`partition`)", "`offset`", in_utc("`timestamp`"), "value").toDF(*MESSAGE.names)
+    return rows.select(F.col("partition").cast("bigint"), "offset", in_utc("timestamp"), "value").toDF(*MESSAGE.names)
 
 
 def decode_messages(messages: DataFrame, fields: Iterable[str] = RAW_FIELDS) -> DataFrame:
     """Add ``is_record`` (valid UTF-8 holding one JSON object) and the raw ``fields`` to every message."""
-    texts = messages.selectExpr("*", f"{utf8_text('msg_value')} AS _text")
-    return decode_records(texts, "_text", fields).drop("_text")
+    texts = messages.withColumn("_text", utf8_text(F.col("msg_value")))
+    return decode_records(texts, F.col("_text"), fields).drop("_text")

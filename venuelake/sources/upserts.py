@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import named
 from venuelake.operators.joins import attach, union_all
 from venuelake.sources.files import fresh_name
 from venuelake.sources.releases import Release
@@ -31,9 +31,9 @@ class KeyedTables:
             return release.read(table)
 
         def numbered(name: str, wanted: list[tuple[int, str]]) -> DataFrame:
-            return union_all(release.read(name, [label]).selectExpr("*", f"{n} AS _part") for n, label in wanted)
+            return union_all(release.read(name, [label]).withColumn("_part", F.lit(n)) for n, label in wanted)
 
-        replaced = numbered(REPLACED_KEYS, parts[1:]).groupBy(*self.key).agg(*named(_last="max(_part)"))
+        replaced = numbered(REPLACED_KEYS, parts[1:]).groupBy(*self.key).agg(F.max("_part").alias("_last"))
         rows = attach(numbered(table, parts), replaced, self.key, "left")
         return rows.where("_part = coalesce(_last, 0)").drop("_part", "_last")
 
@@ -53,3 +53,6 @@ class KeyedTables:
             for table, rows in tables.items()
         }
         return release.emptied(REPLACED_KEYS).replace(folded)
+
+
+BY_CLUB = KeyedTables(["location_id"])

@@ -4,9 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, named
 from venuelake.sources.files import Folder, fresh_name
 
 
@@ -42,10 +42,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_counting(frame: DataFrame, condition: Sql = "true") -> tuple[DataFrame, int]:
-    """``materialize``, and count the rows that meet ``condition`` in the same pass."""
-    seen = Observation()
-    stored = materialize(frame.observe(seen, *named(matches=f"count_if({condition})")))
+def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and count all rows, or those that meet ``condition``, in the same pass."""
+    seen, matches = Observation(), F.count_if(F.lit(True) if condition is None else condition)
+    stored = materialize(frame.observe(seen, matches.alias("matches")))
     return stored, seen.get["matches"]
 
 

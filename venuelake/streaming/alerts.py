@@ -1,12 +1,13 @@
 """Alert on incoming prices that depart from the published ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelake.functions.dates import local_date
-from venuelake.functions.expressions import array_of, literal, named, row_of
+from venuelake.functions.nested import struct_with
 from venuelake.functions.scalars import finite_positive
-from venuelake.plans.lake.silver import PRICE_COLUMNS, typed_records
-from venuelake.schemas import PRICE_TIERS
+from venuelake.plans.lake.cleaning import typed_records
+from venuelake.schemas import PRICE_COLUMNS, PRICE_TIERS
 from venuelake.sources.landing import read_landed
 from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
 from venuelake.sources.workspace import scratch_folder, store
@@ -16,31 +17,6 @@ from venuelake.streaming.batches import append_by_day, for_each_batch
 TOLERANCE_PARTS = 10
 
 
-def published_prices(clubs: DataFrame) -> DataFrame:
-    """One row per club, with its highest finite price above zero in each tier."""
-    highest = {f"published_{tier}": f"max({finite_positive(f'price_{tier}')})" for tier in PRICE_TIERS}
-    return clubs.where("location_id IS NOT NULL").groupBy("location_id").agg(*named(**highest))
-
-
-def incoming_prices(messages: DataFrame) -> DataFrame:
-    """The place, time, club and four prices of each message that names a club."""
-    records = decode_messages(messages, ["location_id", "prices"])
-    return typed_records(records, [*MESSAGE_PLACE, "produced_at", *PRICE_COLUMNS])
-
-
-def departures(incoming: DataFrame, published: DataFrame) -> DataFrame:
-    """One row per message and tier whose price differs from the published one by more than a tenth of it."""
-    tiers = array_of(
-        row_of(tier=literal(tier), published_price=f"published_{tier}", new_price=f"price_{tier}")
-        for tier in PRICE_TIERS
-    )
-    compared = incoming.join(published, "location_id").selectExpr(
-        *MESSAGE_PLACE, f"{local_date('produced_at')} AS day", "location_id", f"inline({tiers})"
-    )
-    departed = compared.where(f"{TOLERANCE_PARTS} * abs(new_price - published_price) > published_price")
-    return departed.selectExpr("*", "new_price / published_price AS price_ratio")
-
-
 def raise_alerts(messages: DataFrame, clubs: DataFrame, output_root: str, checkpoint: str) -> DataFrame:
     """Append each batch's departures to the output once, and return the whole output.
 
@@ -55,3 +31,30 @@ def raise_alerts(messages: DataFrame, clubs: DataFrame, output_root: str, checkp
 
         for_each_batch(incoming, checkpoint, append)
         return read_landed(spark, output_root, departures(incoming, published).drop("day").schema)
+
+
+def published_prices(clubs: DataFrame) -> DataFrame:
+    """One row per club, with its highest finite price above zero in each tier."""
+    highest = [F.max(finite_positive(F.col(f"price_{tier}"))).alias(f"published_{tier}") for tier in PRICE_TIERS]
+    return clubs.where("location_id IS NOT NULL").groupBy("location_id").agg(*highest)
+
+
+def incoming_prices(messages: DataFrame) -> DataFrame:
+    """The place, time, club and four prices of each message that names a club."""
+    records = decode_messages(messages, ["location_id", "prices"])
+    return typed_records(records, [*MESSAGE_PLACE, "produced_at", *PRICE_COLUMNS])
+
+
+def departures(incoming: DataFrame, published: DataFrame) -> DataFrame:
+    """One row per message and tier whose price differs from the published one by more than a tenth of it."""
+    tiers = [
+        struct_with(tier=tier, published_price=F.col(f"published_{tier}"), new_price=F.col(f"price_{tier}"))
+        for tier in PRICE_TIERS
+    ]
+    old, new = F.col("published_price"), F.col("new_price")
+    return (
+        incoming.join(published, "location_id")
+        .select(*MESSAGE_PLACE, local_date("produced_at").alias("day"), "location_id", F.inline(F.array(*tiers)))
+        .where(TOLERANCE_PARTS * F.abs(new - old) > old)
+        .withColumn("price_ratio", new / old)
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelake.functions.dates import local_date
 from venuelake.operators.days import list_days
@@ -45,11 +46,11 @@ def not_landed_before(rows: DataFrame, keys: Sequence[str], root: str, batch: st
     if not landed_days(rows.sparkSession, root):
         return rows
     landed = read_landed(rows.sparkSession, root, rows.select(*keys).schema, list_days(rows, "day"))
-    earlier = landed.where(f"NOT contains(_metadata.file_path, '/batch={batch}/')")
+    earlier = landed.where(~F.col("_metadata.file_path").contains(f"/batch={batch}/"))
     return rows.join(earlier, list(keys), "left_anti")
 
 
 def quarantine_messages(messages: DataFrame, root: str, batch: str) -> None:
     """Land the messages that have a ``reason``, with their place and original bytes, by local date."""
     rejected = messages.where("reason IS NOT NULL")
-    append_by_day(rejected.selectExpr(*MESSAGE.names, "reason", f"{local_date('produced_at')} AS day"), root, batch)
+    append_by_day(rejected.select(*MESSAGE.names, "reason", local_date("produced_at").alias("day")), root, batch)

@@ -1,15 +1,13 @@
 """Each club's latest record and the city figures, kept current from a stream of Bronze records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import named
-from venuelake.plans.lake.silver import typed_records
+from venuelake.plans.lake.cleaning import typed_records
 from venuelake.sources.releases import Release
-from venuelake.sources.upserts import KeyedTables
+from venuelake.sources.upserts import BY_CLUB
 from venuelake.streaming.batches import for_each_batch
 
-BY_CLUB = KeyedTables(["location_id"])
-
 TRACKED = ("record_id", "scraped_at", "club_name", "city_state", "sales_available", "price_black")
 
 
@@ -19,16 +17,21 @@ def latest_clubs(records: DataFrame) -> DataFrame:
     On a stream the state is one small row per club. No watermark is needed, so no record is too late, and
     a club that floods the stream is reduced before the shuffle.
     """
-    latest = f"max_by(struct({', '.join(TRACKED)}), struct(scraped_at, record_id))"
-    per_club = typed_records(records, TRACKED).groupBy("location_id")
-    per_club = per_club.agg(*named(latest=latest, records_seen="count(*)"))
-    return per_club.select("location_id", "latest.*", "records_seen")
+    latest = F.max_by(F.struct(*TRACKED), F.struct("scraped_at", "record_id"))
+    return (
+        typed_records(records, TRACKED)
+        .groupBy("location_id")
+        .agg(latest.alias("latest"), F.count("*").alias("records_seen"))
+        .select("location_id", "latest.*", "records_seen")
+    )
 
 
 def city_figures(clubs: DataFrame) -> DataFrame:
     """Clubs, clubs on sale and the mean black price of each city; null is a city of its own."""
     return clubs.groupBy("city_state").agg(
-        *named(clubs="count(*)", clubs_on_sale="count_if(sales_available)", avg_price_black="avg(price_black)")
+        F.count("*").alias("clubs"),
+        F.count_if("sales_available").alias("clubs_on_sale"),
+        F.avg("price_black").alias("avg_price_black"),
     )
 
 

@@ -1,13 +1,13 @@
 """Drain the topic into Bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.functions.dates import file_day, folder_name, local_date
-from venuelake.functions.expressions import named
 from venuelake.functions.json_text import parse_json
 from venuelake.operators.joins import union_all
-from venuelake.plans.lake.silver import rejection_reason
-from venuelake.schemas import MESSAGE, TEXT, struct_of
+from venuelake.plans.lake.cleaning import rejection_reason
+from venuelake.schemas import DAY, MESSAGE, TEXT, struct_of
 from venuelake.sources.bronze import append_lines, bronze_days, read_lines
 from venuelake.sources.landing import read_landed
 from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
@@ -22,26 +22,26 @@ def drain_to_bronze(messages: DataFrame, bronze_root: str, quarantine_root: str,
     """
 
     def land(batch: DataFrame, name: str) -> None:
-        lines = batch.where("reason IS NULL").selectExpr(
-            *MESSAGE_PLACE, f"{local_date('produced_at')} AS ingest_date", "string(msg_value) AS line_text"
+        lines = batch.where("reason IS NULL").select(
+            *MESSAGE_PLACE, local_date("produced_at").alias(DAY), F.col("msg_value").cast("string").alias("line_text")
         )
         append_lines(lines, MESSAGE_PLACE, bronze_root, name)
         quarantine_messages(batch, quarantine_root, name)
 
     checked = decode_messages(messages, fields=())
-    for_each_batch(checked.selectExpr(*MESSAGE.names, f"{rejection_reason(decoded=True)} AS reason"), checkpoint, land)
+    for_each_batch(checked.select(*MESSAGE.names, rejection_reason(decoded=True)), checkpoint, land)
 
 
 def drain_report(spark: SparkSession, bronze_root: str, quarantine_root: str) -> DataFrame:
     """For each day ``folder``: its ``landed`` lines, ``quarantined`` messages and distinct raw ids."""
-    raw_id = f"{parse_json('line_text', struct_of(location_id=TEXT))}.location_id AS location_id"
+    raw_id = parse_json(F.col("line_text"), struct_of(location_id=TEXT))["location_id"]
     lines = read_lines(spark, bronze_root, bronze_days(spark, bronze_root))
-    landed = lines.selectExpr("ingest_date", "true AS is_line", raw_id)
-    rejected = read_landed(spark, quarantine_root, MESSAGE).selectExpr(f"{file_day()} AS ingest_date")
-    counts = {
-        "landed": "count(is_line)",
-        "quarantined": "count_if(is_line IS NULL)",
-        "locations": "count(DISTINCT location_id)",
-    }
-    days = union_all([landed, rejected]).groupBy("ingest_date").agg(*named(**counts))
-    return days.selectExpr(f"{folder_name('ingest_date')} AS folder", *counts)
+    landed = lines.select(DAY, F.lit(True).alias("is_line"), raw_id.alias("location_id"))
+    rejected = read_landed(spark, quarantine_root, MESSAGE).select(file_day().alias(DAY), F.lit(False).alias("is_line"))
+    messages = union_all([landed, rejected])
+    days = messages.groupBy(DAY).agg(
+        F.count_if("is_line").alias("landed"),
+        F.count_if(~F.col("is_line")).alias("quarantined"),
+        F.count_distinct("location_id").alias("locations"),
+    )
+    return days.select(folder_name(DAY).alias("folder"), "landed", "quarantined", "locations")

@@ -1,9 +1,10 @@
 """Pass each observation of a club on once, however often and however late the topic repeats it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelake.operators.ranking import first_per_key
-from venuelake.plans.lake.silver import rejection_reason, typed
+from venuelake.plans.lake.cleaning import rejection_reason, typed
 from venuelake.schemas import MESSAGE
 from venuelake.sources.landing import read_landed
 from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
@@ -19,10 +20,10 @@ def drop_replays(messages: DataFrame, output_root: str, quarantine_root: str, ch
     with the days that it touches and no others.
     """
     fields, reason = [*OBSERVATION, "club_name"], rejection_reason(*OBSERVATION, decoded=True)
-    decoded = decode_messages(messages, fields).selectExpr(*MESSAGE.names, *map(typed, fields), f"{reason} AS reason")
+    decoded = decode_messages(messages, fields).select(*MESSAGE.names, *map(typed, fields), reason)
 
     def append(batch: DataFrame, name: str) -> None:
-        usable = batch.where("reason IS NULL").selectExpr("* EXCEPT (reason)", "date(scraped_at) AS day")
+        usable = batch.where("reason IS NULL").drop("reason").withColumn("day", F.to_date("scraped_at"))
         firsts = first_per_key(usable, OBSERVATION, MESSAGE_PLACE)
         append_by_day(not_landed_before(firsts, OBSERVATION, output_root, name), output_root, name)
         quarantine_messages(batch, quarantine_root, name)

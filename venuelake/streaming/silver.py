@@ -1,20 +1,19 @@
 """Keep the six Silver tables current straight from the topic."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import columns
 from venuelake.operators.joins import newer_rows
-from venuelake.plans.lake.silver import datasets, latest_records, rejection_reason
+from venuelake.plans.lake.cleaning import latest_records, rejection_reason
+from venuelake.plans.lake.silver import RECORD_COLUMNS, datasets
 from venuelake.schemas import INSTANT, INTEGER, SILVER, struct_of
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
 from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
-from venuelake.sources.upserts import KeyedTables
+from venuelake.sources.upserts import BY_CLUB
 from venuelake.sources.workspace import scratch_folder, store
 from venuelake.streaming.batches import for_each_batch, quarantine_messages
 
-BY_CLUB = KeyedTables(["location_id"])
-
 # Which message each club's rows came from.
 VERSIONS = struct_of(location_id=INTEGER, scraped_at=INSTANT, msg_partition=INTEGER, msg_offset=INTEGER)
 
@@ -22,7 +21,7 @@ VERSIONS = struct_of(location_id=INTEGER, scraped_at=INSTANT, msg_partition=INTE
 def apply_records(spark: SparkSession, records: DataFrame, root: str) -> None:
     """Replace, in all six tables at once, the rows of each club for which a decoded message is newer."""
     release = Release.current(spark, root).declare(versions=VERSIONS)
-    latest = latest_records(records, place=MESSAGE_PLACE)
+    latest = latest_records(records, RECORD_COLUMNS, place=MESSAGE_PLACE)
     newer = newer_rows(latest, BY_CLUB.read(release, "versions"), "location_id", VERSIONS.names[1:])
     with scratch_folder(spark) as scratch:
         newer = store(newer, scratch)
@@ -33,8 +32,9 @@ def apply_records(spark: SparkSession, records: DataFrame, root: str) -> None:
 
 def topic_to_silver(messages: DataFrame, root: str, quarantine_root: str, checkpoint: str) -> None:
     """Apply each batch of messages to the tables under ``root`` and quarantine the unusable ones."""
-    decoded = decode_messages(messages).withColumns(columns(reason=rejection_reason("location_id", decoded=True)))
-    decoded = decoded.withColumns(columns(msg_value="IF(reason IS NULL, NULL, msg_value)"))
+    decoded = decode_messages(messages).select("*", rejection_reason("location_id", decoded=True))
+    # Only quarantine needs the original bytes.
+    decoded = decoded.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value")))
 
     def apply(batch: DataFrame, name: str) -> None:
         quarantine_messages(batch, quarantine_root, name)

@@ -1,12 +1,11 @@
 """Monitor the topic's traffic by period and by burst. There is no watermark: no message is too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from venuelake.functions.expressions import Sql, named
-from venuelake.functions.scalars import total
+from venuelake.functions.aggregates import total
 from venuelake.operators.joins import union_all
-from venuelake.plans.lake.silver import typed
+from venuelake.plans.lake.cleaning import typed
 from venuelake.schemas import INSTANT, INTEGER, struct_of
 from venuelake.sources.releases import Release
 from venuelake.sources.topic import decode_messages
@@ -22,22 +21,6 @@ PERIODS = struct_of(window_start=INSTANT, messages=INTEGER, message_bytes=INTEGE
 
 BY_SLOT = KeyedTables(["slot"])
 
-# How stretches of traffic add up to a longer one.
-_SPAN = {
-    "session_start": "min(session_start)",
-    "session_end": "max(session_end)",
-    "messages": "sum(messages)",
-    "message_bytes": total("message_bytes"),
-    "min_offset": "min(min_offset)",
-    "max_offset": "max(max_offset)",
-}
-
-
-def _slot_start(instant: Sql, seconds: int) -> Sql:
-    """The start of the slot that holds an instant, with slots counted from each UTC midnight."""
-    midnight = f"CAST(date({instant}) AS TIMESTAMP_NTZ)"
-    return f"timestampadd(SECOND, timestampdiff(SECOND, {midnight}, {instant}) div {seconds} * {seconds}, {midnight})"
-
 
 def track_periods(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep the volume, bad messages and exact distinct clubs of each five-minute period, and return them.
@@ -46,43 +29,53 @@ def track_periods(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
     meet, which the append-only ``sightings`` remember.
     """
     spark, sighting, sightings_root = messages.sparkSession, ["window_start", "location_id"], f"{root}/sightings"
-    observed = decode_messages(messages, ["location_id"]).selectExpr(
-        f"{_slot_start('produced_at', PERIOD_SECONDS)} AS window_start",
+    observed = decode_messages(messages, ["location_id"]).select(
+        _slot_start("produced_at", PERIOD_SECONDS).alias("window_start"),
         typed("location_id"),
-        "1 AS messages",
-        "length(msg_value) AS message_bytes",
-        "int(NOT is_record) AS bad_messages",
+        F.lit(1).alias("messages"),
+        F.length("msg_value").alias("message_bytes"),
+        (~F.col("is_record")).cast("int").alias("bad_messages"),
     )
 
     def add(batch: DataFrame, name: str) -> None:
         release = Release.current(spark, root).declare(periods=PERIODS)
         if release.notes.get("batch") == name:
             return
-        met = batch.where("location_id IS NOT NULL").selectExpr(*sighting, "date(window_start) AS day").distinct()
-        new = not_landed_before(met, sighting, sightings_root, name)
+        met = batch.where("location_id IS NOT NULL").select(*sighting).distinct()
+        new = not_landed_before(met.withColumn("day", F.to_date("window_start")), sighting, sightings_root, name)
         append_by_day(new, sightings_root, name)
-        parts = union_all([release.read("periods"), batch, new.selectExpr("window_start", "1 AS clubs")])
-        periods = parts.groupBy("window_start").agg(*named(**{count: total(count) for count in PERIODS.names[1:]}))
+        parts = union_all([release.read("periods"), batch, new.select("window_start", F.lit(1).alias("clubs"))])
+        periods = parts.groupBy("window_start").agg(*(total(count).alias(count) for count in PERIODS.names[1:]))
         release.replace({"periods": periods}).publish(batch=name)
 
     for_each_batch(observed, checkpoint, add)
     return Release.current(spark, root).declare(periods=PERIODS).read("periods")
 
 
+def track_sessions(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Keep the table ``slots`` current, and return the sessions that it holds.
+
+    The state is one row per slot with traffic. A late message fills its slot and may so unite two sessions.
+    """
+    spark, changes = messages.sparkSession, traffic_slots(messages)
+
+    def upsert(changed: DataFrame, _: str) -> None:
+        BY_SLOT.upsert(Release.current(spark, root), changed, {"slots": changed}).publish()
+
+    for_each_batch(changes, checkpoint, upsert, "update")
+    return sessions(BY_SLOT.read(Release.current(spark, root).declare(slots=changes.schema), "slots"))
+
+
 def traffic_slots(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Sum messages up by ``slot``. A slot is as long as the idle time, so it never holds two sessions."""
-    spans = messages.select(
-        *named(
-            slot=_slot_start("produced_at", idle_seconds),
-            session_start="produced_at",
-            session_end="produced_at",
-            messages="1",
-            message_bytes="length(msg_value)",
-            min_offset="msg_offset",
-            max_offset="msg_offset",
-        )
+    return messages.groupBy(_slot_start("produced_at", idle_seconds).alias("slot")).agg(
+        F.min("produced_at").alias("session_start"),
+        F.max("produced_at").alias("session_end"),
+        F.count("*").alias("messages"),
+        total(F.length("msg_value")).alias("message_bytes"),
+        F.min("msg_offset").alias("min_offset"),
+        F.max("msg_offset").alias("max_offset"),
     )
-    return spans.groupBy("slot").agg(*named(**_SPAN))
 
 
 def sessions(slots: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -91,32 +84,39 @@ def sessions(slots: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     The topic has no key to partition by, so each day's few thousand slots are worked on their own, and a table
     with one row per day carries sessions over midnight. A session is named by the time at which it ``opened``.
     """
-    in_day, across_days = "PARTITION BY day ORDER BY session_start", "ORDER BY day"
+    in_day, across_days = Window.partitionBy("day").orderBy("session_start"), Window.orderBy("day")
+    start = F.col("session_start")
 
-    def follows_silence(window: Sql) -> Sql:
-        return f"lag(session_end) OVER ({window}) + INTERVAL {idle_seconds} SECONDS <= session_start"
+    def follows_silence(window: WindowSpec) -> Column:
+        return F.timestamp_add("SECOND", F.lit(idle_seconds), F.lag("session_end").over(window)) <= start
 
-    slots = slots.selectExpr("*", "date(session_start) AS day")
-    slots = slots.selectExpr("*", f"IF({follows_silence(in_day)}, session_start, NULL) AS opens")
-    slots = slots.selectExpr("*", f"max(opens) OVER ({in_day}) AS opened")
-
-    days = slots.groupBy("day").agg(*named(**_SPAN, opened="max(opened)"))
-    days = days.selectExpr("*", f"IF(({follows_silence(across_days)}) IS NOT FALSE, session_start, NULL) AS opens")
-    earlier = f"max(greatest(opens, opened)) OVER ({across_days} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = F.broadcast(days.selectExpr("day", f"coalesce(opens, {earlier}) AS carried"))
-    by_session = slots.join(carried, "day").groupBy(*named(opened="coalesce(opened, carried)"))
-    return by_session.agg(*named(**_SPAN)).drop("opened")
-
-
-def track_sessions(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Keep the table ``slots`` current, and return the sessions that it holds.
-
-    The state is one row per slot with traffic. A late message fills its slot and may so unite two sessions.
-    """
-    spark, changes = messages.sparkSession, traffic_slots(messages)
-
-    def upsert(changed: DataFrame, _: str) -> None:
-        BY_SLOT.upsert(Release.current(spark, root), changed, {"slots": changed}).publish()
-
-    for_each_batch(changes, checkpoint, upsert, "update")
-    return sessions(BY_SLOT.read(Release.current(spark, root).declare(slots=changes.schema), "slots"))
+    slots = (
+        slots.withColumn("day", F.to_date(start))
+        .withColumn("opens", F.when(follows_silence(in_day), start))
+        .withColumn("opened", F.max("opens").over(in_day))
+    )
+    days = slots.groupBy("day").agg(*_whole_span(), F.max("opened").alias("opened"))
+    days = days.withColumn("opens", F.when(F.coalesce(follows_silence(across_days), F.lit(True)), start))
+    still_open = F.max(F.greatest("opens", "opened")).over(across_days.rowsBetween(Window.unboundedPreceding, -1))
+    first_sessions = F.broadcast(days.select("day", F.coalesce("opens", still_open).alias("first_of_day")))
+    named = slots.join(first_sessions, "day").withColumn("opened", F.coalesce("opened", "first_of_day"))
+    return named.groupBy("opened").agg(*_whole_span()).drop("opened")
+
+
+def _whole_span() -> list[Column]:
+    """How stretches of traffic add up to a longer one."""
+    return [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages"),
+        F.sum("message_bytes").alias("message_bytes"),
+        F.min("min_offset").alias("min_offset"),
+        F.max("max_offset").alias("max_offset"),
+    ]
+
+
+def _slot_start(instant: str, seconds: int) -> Column:
+    """The start of the slot that holds an instant, with slots counted from each UTC midnight."""
+    midnight = F.to_date(instant).cast("timestamp_ntz")
+    elapsed = F.timestamp_diff("SECOND", midnight, instant)
+    return F.timestamp_add("SECOND", elapsed - elapsed % seconds, midnight)
