@@ -31,7 +31,10 @@ POSITIONS = [
     *((89.9991, 10.0), (89.9993, -170.0), (-16.5, 179.9991), (-16.5, -179.9986), (0.0, -0.0156), (-33.0, 151.0)),
     *((0.0, 0.0), (91.0, 0.0), (None, 5.0), (5.0, None), (NAN, 1.0), (1.0, INFINITY)),
 ]
-BAD_LINES = ["", " ", "null", "7", "[]", '[{"location_id": 7}]', '{"location_id": 7', '{"location_id": 7} x', "{'a': 1}"]
+BAD_LINES = [
+    *("", " ", "null", "7", "[]", '[{"location_id": 7}]'),
+    *('{"location_id": 7', '{"location_id": 7} x', "{'a': 1}"),
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
@@ -48,7 +51,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def instant() -> str | None:
         moment = at(pick([1, 1, 2, 4, 5]), pick([0, 22, 23]), pick([0, 30]))
         shifted = (moment + timedelta(hours=2)).isoformat()
-        forms = [f"{moment.isoformat()}Z", f" {moment}.000 ", f"{shifted}+02:00", f"{shifted[:-3]}+0200", str(moment.date())]
+        forms = [f"{moment.isoformat()}Z", f" {moment}.000 ", f"{shifted}+02:00", f"{shifted[:-3]}+0200"]
+        forms.append(str(moment.date()))
         return pick([*forms, *forms, None, "", "2026-02-30", "2026", "05/09/2026 10:00"])
 
     def service() -> dict | None:
@@ -80,17 +84,20 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def loose_record() -> dict:
         oddities = [
             *({"prices": []}, {"features": "[]"}, {"plan_names": {"a": 1}}, {"promotion": False}, {"schedules": 3}),
-            *({"location_id": 7}, {"opened": True}, {"distance": [1]}, {"área": {"a.b": [[1], {}]}}, {"[x": None}, {"": 1}),
+            *({"location_id": 7}, {"opened": True}, {"distance": [1]}),
+            *({"área": {"a.b": [[1], {}]}}, {"[x": None}, {"": 1}),
         ]
         return {name: value for name, value in record().items() if draw.random() < 0.93} | pick([*oddities, *[{}] * 9])
 
     def text(indent: int | None = None) -> str:
-        return pick([pick(BAD_LINES), "{}", *[json.dumps(loose_record(), ensure_ascii=pick([True, False]), indent=indent)] * 9])
+        bad, good = pick(BAD_LINES), json.dumps(loose_record(), ensure_ascii=pick([True, False]), indent=indent)
+        return pick([bad, "{}", *[good] * 9])
 
     def location() -> dict:
         fields = loose_record()
         position = {"latitude": pick([1.5, "4,6", None]), "longitude": fields.get("longitude")}
-        address = {"first_line": pick(TEXTS), "third_line": fields.get("city_state"), "position": pick([position, None])}
+        address = {"first_line": pick(TEXTS), "third_line": fields.get("city_state")}
+        address["position"] = pick([position, None])
         return fields | {"id": fields.get("location_id"), "name": pick(TEXTS), "address": pick([address, address, None, 3])}
 
     def page(number: int) -> tuple:
@@ -106,7 +113,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return at(pick([1, 2, 4]), 23) + timedelta(seconds=seconds)
 
     def value() -> bytes | None:
-        return pick([None, '{"location_id": 7, "club_name": "é"}'.encode("latin-1"), *[text(pick([None, 1])).encode()] * 12])
+        not_utf8 = '{"location_id": 7, "club_name": "é"}'.encode("latin-1")
+        return pick([None, not_utf8, *[text(pick([None, 1])).encode()] * 12])
 
     def club() -> dict:
         return {
@@ -121,7 +129,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         }
 
     def offer() -> tuple:
-        return pick([*IDS, 99]), pick([None, 1, 1, 1, 2, 2, 10, -4, draw.randrange(500)]), pick(TEXTS), pick(TEXTS[:2]), None
+        ids = pick([*IDS, 99]), pick([None, 1, 1, 1, 2, 2, 10, -4, draw.randrange(500)])
+        return *ids, pick(TEXTS), pick(TEXTS[:2]), None
 
     def repeated(make, count: int) -> list:
         made = [make() for _ in range(count)]

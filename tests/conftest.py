@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
+        # On tiny inputs the JVM's second compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Far from both UTC and the network's zone, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

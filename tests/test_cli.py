@@ -39,5 +39,6 @@ def test_the_stages_run_one_by_one(spark, tmp_path):
 def test_an_unpublished_date_fails_the_daily_command(spark, tmp_path, capsys):
     payload = json.dumps({"locations": [{"id": 1, "plan_names": [None]}]})
     append_file(tmp_path / "pages", "api_pages", [(1, 1, "u", at(5), payload)])
-    assert main(f"daily --pages {tmp_path}/pages --lake {tmp_path}/lake --schema {fresh_name('test')}".split(), spark) == 1
+    command = f"daily --pages {tmp_path}/pages --lake {tmp_path}/lake --schema {fresh_name('test')}"
+    assert main(command.split(), spark) == 1
     assert "'failed_tests': 2" in capsys.readouterr().err

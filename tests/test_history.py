@@ -5,7 +5,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, assert_matches_sql, bronze_records, day, fail_on_call, rows, run_sql, stored_rows
+from tests.support import (
+    Stop,
+    as_tuples,
+    assert_matches_sql,
+    bronze_records,
+    day,
+    fail_on_call,
+    rows,
+    run_sql,
+    stored_rows,
+)
 from venuelake.catalogue import QUERIES
 from venuelake.operators.days import list_days
 from venuelake.plans.history import incremental, sketches, sql, versions
@@ -43,7 +53,8 @@ def test_upsert_takes_days_in_any_order_and_resumes(spark, records, awkward_dir,
     clubs = incremental.upsert_clubs(snapshot, records, tmp_path)
     assert Release.current(spark, tmp_path) == finished
     assert clubs.columns[:23] == SILVER["clubs"].names
-    assert_matches_sql(clubs.select(*run_sql(sql.UPSERT_CLUBS, awkward_dir).column_names), sql.UPSERT_CLUBS, awkward_dir)
+    shown = run_sql(sql.UPSERT_CLUBS, awkward_dir).column_names
+    assert_matches_sql(clubs.select(*shown), sql.UPSERT_CLUBS, awkward_dir)
     unusable = f"WITH {TYPED} SELECT record_id FROM typed WHERE location_id IS NULL"
     assert_matches_sql(finished.read("quarantine").select("record_id"), unusable, awkward_dir)
 
@@ -97,8 +108,9 @@ def test_summaries_of_earlier_days_answer_without_their_records(spark, tmp_path)
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_price_quantile_ranks(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"WITH {DAILY} SELECT ingest_date, tier, list(price) FROM {tiers('daily')} WHERE price NOT NULL GROUP BY ALL"
-    groups = {(ingested, tier): prices for ingested, tier, prices in map(dict.values, run_sql(statement, data_dir).to_pylist())}
+    statement = f"""WITH {DAILY}
+        SELECT ingest_date, tier, list(price) FROM {tiers("daily")} WHERE price NOT NULL GROUP BY ALL"""
+    groups = {(ingested, tier): prices for ingested, tier, prices in as_tuples(run_sql(statement, data_dir))}
     found = rows(QUERIES["approx_price_quantiles"](spark, data_dir))
     assert {row[:2]: row[2] for row in found} == {key: len(prices) for key, prices in groups.items()}
     for ingested, tier, count, *estimates in found:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import Stop, at, bronze_records, day, fail_on_call, final_plan, frame, rows, silver_datasets
 from venuelake.operators.checks import CheckFailed
 from venuelake.plans.lake import cleaning, daily, gold, pages, quarantine, run_log, silver, silver_job, warehouse
-from venuelake.plans.quality import datasets, lines
+from venuelake.plans.quality import datasets, discovery, lines
 from venuelake.schemas import RAW_FIELDS, SILVER, TABLES
 from venuelake.sources.bronze import append_lines
 from venuelake.sources.catalog import work_schema
@@ -59,10 +59,16 @@ def test_one_record_becomes_six_datasets(spark):
         "plan_names": ["x", "x", "X", None, None],
         "facilities": [{"id": 1, "name": "z"}, None, {"id": 1, "name": "a"}, {"name": "b"}],
         "features": [],
-        "schedules": {"SÁB": [hours(None, "h"), hours("b", "h")], "Sáb": [hours("a", "h")], "Fes": [None], "Lun": [None]},
+        "schedules": {
+            "SÁB": [hours(None, "h"), hours("b", "h")],
+            "Sáb": [hours("a", "h")],
+            "Fes": [None],
+            "Lun": [None],
+        },
         "scraped_at": "2026-09-01T12:00:00Z",
     }
-    records = bronze_records(spark, {**record, "club_name": "tied"}, record, {"location_id": "1", "plan_names": ["lost"]})
+    undated = {"location_id": "1", "plan_names": ["lost"]}
+    records = bronze_records(spark, {**record, "club_name": "tied"}, record, undated)
     made = silver.datasets(cleaning.latest_records(records, silver.RECORD_COLUMNS))
     club = ("location_id", "club_name", "latitude", "opened", "franchise", "price_black", "price_black_no_commitment")
     assert rows(made["clubs"], *club) == [(1, "\tA", None, True, None, None, 9.5)]
@@ -83,8 +89,9 @@ def test_child_datasets_need_one_scan_and_one_shuffle(spark, awkward_dir):
 
 def test_silver_job_reports_quarantines_and_replaces_one_day(spark, tmp_path):
     bronze_root, silver_root = f"{tmp_path}/bronze", f"{tmp_path}/silver"
-    first = [{"location_id": 1, "plan_names": ["a"]}, {"location_id": "x"}, {"location_id": "x"}, "[", {"location_id": 2}]
-    land(spark, bronze_root, "1", *((day(1), line) for line in first), (day(2), {"location_id": 5, "plan_names": ["b"]}))
+    first = [{"location_id": 1, "plan_names": ["a"]}, *[{"location_id": "x"}] * 2, "[", {"location_id": 2}]
+    second = {"location_id": 5, "plan_names": ["b"]}
+    land(spark, bronze_root, "1", *((day(1), line) for line in first), (day(2), second))
     silver_job.build_silver(spark, bronze_root, silver_root, [day(1), day(2)])
     land(spark, bronze_root, "2", (day(1), {"location_id": "01", "club_name": "later"}), (day(2), {"location_id": 6}))
     release = silver_job.build_silver(spark, bronze_root, silver_root, [day(1)])
@@ -183,9 +190,10 @@ def test_line_reports_with_repeated_names(spark):
     source = frame(spark, [(i, day(1), "", text) for i, text in enumerate(texts)], TABLES["bronze_lines"])
     tally = lines.tally_lines(source)
     assert rows(lines.duplicated_ids(tally)) == [(day(1), "7", 2)]
-    assert rows(lines.field_nulls(tally).where("nulls < 2"), "field_name", "nulls") == [("location_id", 0), ("prices", 1)]
+    sometimes_filled = lines.field_nulls(tally).where("nulls < 2")
+    assert rows(sometimes_filled, "field_name", "nulls") == [("location_id", 0), ("prices", 1)]
     assert rows(lines.schema_check(tally).where("field_name = 'prices'"), "present", "wrong_shape") == [(1, 1)]
-    found = rows(lines.json_paths(source), "json_path", "json_kind", "occurrences")
+    found = rows(discovery.json_paths(source), "json_path", "json_kind", "occurrences")
     assert found == [("location_id", "number", 1), ("location_id", "string", 1), ("prices", "number", 1)]
 
 

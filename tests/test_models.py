@@ -13,7 +13,7 @@ from venuelake.catalogue import QUERIES
 from venuelake.plans.dashboard.hours import opening_intervals
 from venuelake.plans.lake.snapshot import club_positions
 from venuelake.plans.models import cities, prices, recommendations, segments
-from venuelake.plans.quality.identity import likely_duplicates
+from venuelake.plans.quality.duplicates import likely_duplicates
 from venuelake.schemas import SERVICE_KINDS, SILVER
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_silver, read_table
@@ -101,9 +101,9 @@ def test_price_estimates(spark, data_dir):
 def test_held_out_prices_do_not_reach_the_model(spark, awkward_dir):
     original = read_silver(spark, awkward_dir)
     price = F.when(F.col("location_id") % 5 == 0, 12345.0).otherwise(F.col("price_black"))
-    changed = original | {"clubs": original["clubs"].withColumns({"price_black": price, "price_fit": price}).repartition(3)}
-    before, after = (rows(prices.estimate_prices(made), "location_id", "estimated_price") for made in (original, changed))
-    assert before == after
+    changed = original["clubs"].withColumns({"price_black": price, "price_fit": price}).repartition(3)
+    before, after = prices.estimate_prices(original), prices.estimate_prices(original | {"clubs": changed})
+    assert rows(before, "location_id", "estimated_price") == rows(after, "location_id", "estimated_price")
 
 
 def test_one_train_club_prices_all(spark):
@@ -137,7 +137,8 @@ def test_recommendations(spark, data_dir):
         model = statistics.mean(activity in suggested[club] for club, activity in hidden.items())
         baseline = statistics.mean(a in [p for p in popular if p not in visible[c]][:3] for c, a in hidden.items())
         assert model >= 1.3 * baseline
-        assert rows(QUERIES["recommendation_hit_rates"](spark, data_dir)) == [pytest.approx((len(hidden), model, baseline))]
+        reported = rows(QUERIES["recommendation_hit_rates"](spark, data_dir))
+        assert reported == [pytest.approx((len(hidden), model, baseline))]
 
 
 def test_recommendations_reach_beyond_the_vocabulary(spark):
@@ -188,7 +189,8 @@ def test_planted_duplicates_are_found_in_a_crowded_town(spark):
     copies = [club | slips[n % 4](club) | {"location_id": str(1000 + n)} for n, club in enumerate(originals[:100])]
     flood = [originals[299] | {"location_id": str(club)} for club in range(2000, 2200)]
     blank = [{"location_id": "5000"}, {"location_id": "5001", "club_name": " "}, originals[0] | {"location_id": None}]
-    found = set(rows(likely_duplicates(bronze_records(spark, *originals, *copies, *flood, *blank)), "location_id", "duplicate_of"))
+    records = bronze_records(spark, *originals, *copies, *flood, *blank)
+    found = set(rows(likely_duplicates(records), "location_id", "duplicate_of"))
     planted, star = {(1000 + n, n) for n in range(100)}, {(club, 299) for club in range(2000, 2200)}
     assert star <= found and len(planted & found) >= 97 and len(found - planted - star) <= 3
 
@@ -202,6 +204,7 @@ def test_duplicates_agree_with_relistings_known_from_links(spark, sample_dir):
 
 
 def test_opening_phrases(spark):
+    unreadable = [None, "", "consultar", "25:00 - 26:00", "5:75 - 9:00", "300-400"]
     expected = {
         "05:00 - 22:00": [("clock", 300, 1320)],
         "22:00-6:00": [("clock", 1320, 1800)],
@@ -216,7 +219,7 @@ def test_opening_phrases(spark):
         "Abierto 24 horas": [("all_day", 0, 1440)],
         "todo el día": [("all_day", 0, 1440)],
         " CERRADO todo el día": [("closed", None, None)],
-        **dict.fromkeys([None, "", "consultar", "25:00 - 26:00", "5:75 - 9:00", "300-400"], [("unreadable", None, None)]),
+        **dict.fromkeys(unreadable, [("unreadable", None, None)]),
     }
     schedules = frame(spark, [(1, "Monday", None, text) for text in expected], SILVER["schedules"])
     found = defaultdict(list)

@@ -114,7 +114,8 @@ def positions() -> list[tuple[float, float]]:
     draw = random.Random(5)
 
     def around(latitude: float, longitude: float, degrees: float, count: int):
-        return [(draw.gauss(latitude, degrees), (draw.gauss(longitude, degrees) + 180) % 360 - 180) for _ in range(count)]
+        drawn = [(draw.gauss(latitude, degrees), draw.gauss(longitude, degrees)) for _ in range(count)]
+        return [(north, (east + 180) % 360 - 180) for north, east in drawn]
 
     crowds = around(40, 3, 0.0001, 120) + around(40.0092, 3, 0.0001, 40) + around(40, 3, 0.03, 120)
     polar = [(sign * draw.uniform(89.98, 90), draw.uniform(-180, 180)) for sign in (1, -1) for _ in range(15)]
@@ -182,7 +183,8 @@ def test_frequent_itemsets(spread_out, baskets, monkeypatch):
     common = [sorted(item for item in items if item[0] == "i") for items in baskets.values()]
     counts = Counter(",".join(found) for items in common for size in (2, 3, 4) for found in combinations(items, size))
     found = frequent_itemsets(as_members(spread_out, baskets), len(baskets), min_baskets=12, max_size=4)
-    assert dict(rows(found.select(F.array_join("items", ","), "baskets"))) == {s: n for s, n in counts.items() if n >= 12}
+    expected = {items: count for items, count in counts.items() if count >= 12}
+    assert dict(rows(found.select(F.array_join("items", ","), "baskets"))) == expected
 
 
 def test_most_similar_over_many_blocks(spark, spread_out, baskets):

@@ -34,7 +34,7 @@ def test_a_draft_is_invisible_until_it_is_published(spark, tmp_path):
     current = Release.current(spark, tmp_path)
     assert (rows(current.read("a")), rows(current.read("b")), current.notes) == ([(3,)], [], {"step": 1})
     assert rows(first.read("b")) == [(2,)]
-    assert current.unused_folders() == [str(Path(first.path("a", "base")).parent)]
+    assert current.unused_folders() == [first.path("a", "base"), first.path("b", "base")]
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
@@ -55,7 +55,7 @@ def test_replacing_days_leaves_other_days_and_can_empty_one(spark, tmp_path):
     release = replace([(40, day(4))], [day(4)])
     assert rows(release.read_days("t", "d")) == [(1, day(1)), (20, day(2)), (40, day(4))]
     assert rows(release.read_days("t", "d", [day(2), day(9)])) == [(20, day(2))]
-    assert release.path("t", "2026-09-03").endswith("/t/year=2026/month=09/day=03")
+    assert Path(release.path("t", "2026-09-03")).match(f"{tmp_path}/t/run=*/year=2026/month=09/day=03")
 
 
 def test_upserts_replace_and_delete_by_key_across_folds(spark, tmp_path):

@@ -113,7 +113,8 @@ def test_drain_keeps_content_order_and_original_bytes(spark, tmp_path):
     run_drain(FolderTopic(f"{tmp_path}/topic").stream(spark), tmp_path, None)
     landed = read_lines(spark, f"{tmp_path}/out", [day(6)]).orderBy("line_place").collect()
     assert [json.loads(line.line_text) for line in landed] == [record, {"n": 9}]
-    assert rows(read_landed(spark, f"{tmp_path}/bad", MESSAGE), "msg_offset", "msg_value") == [(5, values[5]), (7, None)]
+    quarantined = read_landed(spark, f"{tmp_path}/bad", MESSAGE)
+    assert rows(quarantined, "msg_offset", "msg_value") == [(5, values[5]), (7, None)]
 
 
 def test_periods_count_a_club_whose_batch_stopped_before_publishing(spark, tmp_path, monkeypatch):

@@ -2,23 +2,28 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from venuelake.catalogue import QUERIES
 from venuelake.operators.checks import CheckFailed, require_passed
-from venuelake.plans.lake import daily, gold, silver_job, warehouse
+from venuelake.operators.days import only_days
+from venuelake.plans.dashboard.refresh import refresh_dashboard
+from venuelake.plans.history import incremental, sketches, versions
+from venuelake.plans.lake import daily, gold, pages, silver_job, warehouse
+from venuelake.plans.lake.snapshot import CLUBS_AND_SERVICES
 from venuelake.plans.quality import datasets
 from venuelake.session import build_session
 from venuelake.sources import bronze
 from venuelake.sources.catalog import ensure_schema
-from venuelake.sources.tables import FILES_PER_BATCH, read_datasets
-from venuelake.sources.topic import FolderTopic, KafkaTopic
+from venuelake.sources.tables import FILES_PER_BATCH, Datasets, read_datasets, read_silver, read_table
+from venuelake.sources.topic import FolderTopic, KafkaTopic, Topic
 from venuelake.streaming.drain import drain_to_bronze
+from venuelake.streaming.silver import topic_to_silver
 
 SHOWN_ROWS = 50
 
@@ -37,7 +42,8 @@ OPTIONS = {
     "--batch-size": {"type": int, "help": "most files, or Kafka messages, per batch"},
     "--bronze": {"required": True, "help": "Bronze folder"},
     "--silver": {"required": True, "help": "Silver folder"},
-    "--quarantine": {"required": True, "help": "folder for unusable messages"},
+    "--history": {"required": True, "help": "folder of the incrementally loaded tables"},
+    "--quarantine": {"required": True, "help": "folder for unusable input"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "--reports": {"required": True, "help": "folder for the reports"},
     "--strict": {"action": "store_true", "help": "fail if a check fails"},
@@ -46,10 +52,6 @@ OPTIONS = {
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def _show(result: DataFrame) -> None:
-    result.show(SHOWN_ROWS, truncate=60)
-
-
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one named job or report over a folder of input tables."""
     result = QUERIES[args.name](spark, args.data)
@@ -62,19 +64,20 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take fetched pages through to published Gold. Fails if one of the run dates is not published."""
     summary = daily.run_days(spark.read.parquet(args.pages), args.lake, args.schema, args.dates)
-    summary = summary.where(F.col("run_date").isin(args.dates)) if args.dates else summary
+    if args.dates:
+        summary = only_days(summary, "run_date", args.dates)
     _show(summary.orderBy("run_date"))
-    require_passed(summary.select("run_date", "failed_tests", F.col("published").alias("passed")), "The daily run")
+    require_passed(summary.select("run_date", "failed_tests", "published"), "The daily run", passed="published")
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish one message per club in the fetched pages."""
+    pages.publish_pages(spark.read.parquet(args.pages), _topic(args), args.quarantine)
 
 
 def drain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drain the topic into Bronze."""
-    if args.brokers:
-        brokers = {"kafka.bootstrap.servers": args.brokers}
-        topic = KafkaTopic(args.topic, brokers, args.batch_size or KafkaTopic.messages_per_batch)
-    else:
-        topic = FolderTopic(args.topic, args.batch_size or FILES_PER_BATCH)
-    drain_to_bronze(topic.stream(spark), args.bronze, args.quarantine, args.checkpoint)
+    drain_to_bronze(_topic(args, args.batch_size).stream(spark), args.bronze, args.quarantine, args.checkpoint)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,12 +90,17 @@ def build_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build, check and publish the six Silver datasets from Bronze."""
     days = args.dates or bronze.bronze_days(spark, args.bronze)
     release = silver_job.build_silver(spark, args.bronze, args.silver, days)
-    _show(release.read_days("key_report", "ingest_date", days).orderBy("ingest_date", "dataset"))
+    _show(release.read_days("key_report", "run_date", days).orderBy("run_date", "dataset"))
+
+
+def stream_silver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the topic's new messages to six Silver tables that hold each club's latest record."""
+    topic_to_silver(_topic(args, args.batch_size).stream(spark), args.silver, args.quarantine, args.checkpoint)
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and preview one stored Silver day."""
-    stored = read_datasets(spark, silver_job.day_paths(spark, args.silver, args.date))
+    stored = _silver_day(spark, args)
     _show(datasets.validate(spark, stored, args.reports, args.strict))
     _show(datasets.previews(stored))
 
@@ -110,29 +118,38 @@ def build_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(gold.check_gold(gold.read_gold_views(spark, args.schema), args.reports, gate=True))
 
 
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the dashboard's tables for one Silver day."""
+    _show(refresh_dashboard(_silver_day(spark, args), args.reports).read("overview"))
+
+
+def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new Bronze records into the clubs table, its versions, the bridges, scrape dates and day summaries."""
+    records = read_table(spark, args.data, "bronze_records")
+    snapshot = read_silver(spark, args.data, *CLUBS_AND_SERVICES)
+    incremental.upsert_clubs(snapshot["clubs"], records, f"{args.history}/clubs")
+    versions.load_history(records, f"{args.history}/versions")
+    incremental.sync_bridges(incremental.open_bridges(snapshot, f"{args.history}/bridges"), records)
+    incremental.restate_days(records, f"{args.history}/scrape_dates")
+    _show(sketches.distinct_clubs(sketches.store_club_summaries(records, f"{args.history}/summaries")))
+
+
 COMMANDS: dict[str, tuple[Command, str]] = {
     "query": (query, "name --data --output"),
     "daily": (run_daily, "--pages --lake --schema --dates"),
+    "publish": (publish, "--pages --topic --brokers --quarantine"),
     "drain": (drain, "--topic --brokers --batch-size --bronze --quarantine --checkpoint"),
     "compact": (compact, "--bronze --dates"),
     "silver": (build_silver, "--bronze --silver --dates"),
+    "live-silver": (stream_silver, "--topic --brokers --batch-size --silver --quarantine --checkpoint"),
     "validate": (validate, "--silver --date --reports --strict"),
     "load": (load, "--silver --date --schema --warehouse"),
     "gold": (build_gold, "--schema --reports"),
+    "dashboard": (dashboard, "--silver --date --reports"),
+    "history": (merge_history, "--data --history"),
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="venuelake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the named jobs and reports.")
-    for name, (command, options) in COMMANDS.items():
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        for option in options.split():
-            subparser.add_argument(option, **OPTIONS[option])
-    return parser
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if the data fails a check."""
     args = _parser().parse_args(argv)
@@ -140,9 +157,38 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, function in QUERIES.items():
             print(f"{name:26} {inspect.getdoc(function)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("venuelake").setLevel(logging.INFO)
+    command, _ = COMMANDS[args.command]
     try:
-        COMMANDS[args.command][0](spark or build_session(), args)
+        command(spark or build_session(), args)
     except CheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="venuelake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="List the named jobs and reports.")
+    for name, (command, options) in COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for option in options.split():
+            subparser.add_argument(option, **OPTIONS[option])
+    return parser
+
+
+def _show(result: DataFrame) -> None:
+    result.show(SHOWN_ROWS, truncate=60)
+
+
+def _topic(args: argparse.Namespace, batch_size: int | None = None) -> Topic:
+    if args.brokers:
+        brokers = {"kafka.bootstrap.servers": args.brokers}
+        return KafkaTopic(args.topic, brokers, batch_size or KafkaTopic.messages_per_batch)
+    return FolderTopic(args.topic, batch_size or FILES_PER_BATCH)
+
+
+def _silver_day(spark: SparkSession, args: argparse.Namespace) -> Datasets:
+    return read_datasets(spark, silver_job.day_paths(spark, args.silver, args.date))

@@ -1,11 +1,7 @@
-"""Submit independent Spark actions side by side, so that short jobs share the cluster.
+"""Submit independent Spark actions side by side, so that short jobs share the cluster."""
 
-The actions inherit the caller's job group, so cancelling the caller cancels them too.
-"""
-
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,26 +13,14 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 10
 
 
-@contextmanager
-def in_background(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_ACTIONS
-) -> Iterator[Iterator[Result]]:
-    """Start ``action`` for all items, and give the results in the items' order as they become ready.
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``action`` to all items at the same time, and return the results in the items' order.
 
-    Leaving the block waits for the running actions and cancels those that have not started.
+    The actions inherit the caller's job group, so cancelling the caller cancels them too.
     """
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        yield (future.result() for future in running)
-    finally:
-        pool.shutdown(cancel_futures=True)
-
-
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``action`` to all items at the same time, and return the results in the items' order."""
     items = list(items)
     if len(items) == 1:
         return [action(items[0])]
-    with in_background(spark, action, items) as results:
-        return list(results)
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]

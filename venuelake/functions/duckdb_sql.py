@@ -10,22 +10,26 @@ def _bare(text: str) -> str:
 
 
 def integer(text: str) -> str:
+    """The text as a 64-bit integer, else null."""
     return f"TRY_CAST(regexp_extract({_bare(text)}, '^[+-]?[0-9]+$') AS BIGINT)"
 
 
 def number(text: str) -> str:
+    """The text as a finite number, else null."""
     pattern = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
     value = f"TRY_CAST(regexp_extract({_bare(text)}, '{pattern}') AS DOUBLE)"
     return f"CASE WHEN isfinite({value}) THEN {value} END"
 
 
 def flag(text: str) -> str:
+    """The text as a flag, else null."""
     word = f"lower({_bare(text)})"
     return f"""CASE WHEN {word} IN ('true', 't', 'yes', 'y', '1') THEN true
         WHEN {word} IN ('false', 'f', 'no', 'n', '0') THEN false END"""
 
 
 def instant(text: str) -> str:
+    """The ISO-8601 text as a UTC timestamp, else null."""
     time = r"((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(?:Z|([+-])(\d\d)(?::?(\d\d))?)?"
 
     def part(group: int, default: str) -> str:
@@ -37,6 +41,7 @@ def instant(text: str) -> str:
 
 
 def local_date(utc: str) -> str:
+    """The business date of a UTC timestamp."""
     return f"timezone('{LOCAL_ZONE}', timezone('UTC', {utc}))::DATE"
 
 

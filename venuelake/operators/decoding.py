@@ -32,19 +32,19 @@ def decode_objects(frame: DataFrame, text: Column, schema: T.StructType) -> Data
         with_column_once(frame, "_parsed", parse_sealed(sealed(text), schema))
         .withColumn("_again", parse_sealed(pad_lookalikes("_parsed.misfit"), containers_as_text))
         .withColumn("is_record", holds_one_object(F.col("_parsed"), text) & F.isnull("_again.misfit"))
-        .withColumns({field.name: _decoded(field) for field in schema})
-        .drop("_parsed", "_again")
+        .withColumn("_object", F.when(F.col("is_record"), sealed_object(F.col("_parsed"))))
+        .select("*", "_object.*")
+        .withColumns({name: _if_well_shaped(name) for name in schema.names if name in NESTED_FIELDS})
+        .drop("_parsed", "_again", "_object", "_seal")
     )
 
 
 @cache
-def _decoded(field: T.StructField) -> Column:
-    value, usable = sealed_object(F.col("_parsed"))[field.name], F.col("is_record")
-    if isinstance(field.dataType, T.MapType):
+def _if_well_shaped(name: str) -> Column:
+    declared, value = RAW_FIELDS[name], F.col(name)
+    if isinstance(declared, T.MapType):
         value = last_per_key(value)
-    if field.name in NESTED_FIELDS:
-        usable &= fits(sealed_object(F.col("_again"))[field.name], field.dataType)
-    return F.when(usable, value)
+    return F.when(fits(sealed_object(F.col("_again"))[name], declared), value)
 
 
 def decode_records(frame: DataFrame, text: Column, fields: Iterable[str] = RAW_FIELDS) -> DataFrame:

@@ -5,6 +5,8 @@
 """
 
 import math
+from collections.abc import Callable, Iterable
+from functools import cache
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,8 +20,8 @@ from venuelake.sources.workspace import materialize, materialize_counting
 WORLD_KM = 16384.0
 MILLIMETRE_KM = 1e-6
 
-# Each grid level has cells a quarter as wide as the one before; the last is finer than a millimetre.
-GRID_LEVELS = 18
+# Z-order takes twice this many bits of each coordinate, which is finer than a millimetre.
+Z_ORDER_BITS = 18
 
 # Two cells are compared site by site only if that takes at most this many comparisons.
 LEAF_COMPARISONS = 16_384
@@ -111,15 +113,20 @@ def _candidate(other: Column) -> Column:
     return F.when(other.isNotNull(), found)
 
 
-def _with_z_order_neighbour(sites: DataFrame) -> DataFrame:
-    def digit(level: Column) -> Column:
-        x, y, z = (grid_index(F.col("point")[axis], WORLD_KM / F.pow(4.0, level)) % 4 for axis in AXES)
-        return (16 * x + 4 * y + z).cast("tinyint")
+def _interleaved(indexes: Iterable[Column]) -> Column:
+    """The bits of three numbers in turn. Reading binary digits as octal ones leaves two free bits between them."""
+    return sum(F.shiftleft(F.conv(F.bin(index), 8, 10).cast("bigint"), bit) for bit, index in enumerate(indexes))
+
 
-    keyed = sites.withColumn("z_order", F.transform(F.sequence(F.lit(1), F.lit(GRID_LEVELS)), digit))
+def _with_z_order_neighbour(sites: DataFrame) -> DataFrame:
+    finest = [grid_index(F.col(f"point.{axis}"), WORLD_KM / 4**Z_ORDER_BITS) for axis in AXES]
+    z_order = {
+        "coarse": _interleaved(F.shiftright(index, Z_ORDER_BITS) for index in finest),
+        "fine": _interleaved(index % 2**Z_ORDER_BITS for index in finest),
+    }
     # Any other site gives a valid bound, so it does not matter where the ranges are cut.
-    ranged = keyed.repartitionByRange("z_order", "site").withColumn("range", F.spark_partition_id())
-    order, me = Window.partitionBy("range").orderBy("z_order", "site"), F.struct("site", "point")
+    ranged = sites.withColumns(z_order).repartitionByRange(*z_order, "site").withColumn("range", F.spark_partition_id())
+    order, me = Window.partitionBy("range").orderBy(*z_order, "site"), F.struct("site", "point")
     ranged = ranged.withColumns({"before": F.lag(me).over(order), "after": F.lead(me).over(order)})
     beside = F.least(_candidate(F.col("before")), _candidate(F.col("after")))
     return ranged.select("site", "point", beside.alias("beside"))
@@ -139,24 +146,26 @@ def _with_cells_near(
 def _boxes(sites: DataFrame, side: float) -> DataFrame:
     """Each occupied cell with its size, its bounding box and the point of one of its sites."""
 
-    def corner(extreme) -> Column:
-        return F.struct(*(extreme(F.col("point")[axis]).alias(axis) for axis in AXES))
+    def per_axis(aggregate: Callable[[str], Column]) -> Column:
+        return F.struct(*(aggregate(f"point.{axis}").alias(axis) for axis in AXES))
 
     return sites.groupBy(grid_cell(F.col("point"), side).alias("cell")).agg(
         F.count("*").alias("sites"),
         F.sum("weight").alias("weight"),
-        F.min_by("point", "site").alias("point"),
-        corner(F.min).alias("low"),
-        corner(F.max).alias("high"),
+        per_axis(lambda coordinate: F.min_by(coordinate, "site")).alias("point"),
+        per_axis(F.min).alias("low"),
+        per_axis(F.max).alias("high"),
     )
 
 
+@cache
 def _gap() -> Column:
     """The least distance between two boxes."""
     a, b = F.col("a"), F.col("b")
     return length(*(F.greatest(a.low[i] - b.high[i], b.low[i] - a.high[i], F.lit(0.0)) for i in AXES))
 
 
+@cache
 def _span() -> Column:
     """The greatest distance between two boxes."""
     a, b = F.col("a"), F.col("b")

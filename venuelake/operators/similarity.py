@@ -1,22 +1,22 @@
 """Find a most similar set for every set, without comparing all of them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.text import minhashes
 from venuelake.operators.joins import attach
-from venuelake.operators.ranking import number_rows, top_per_key
+from venuelake.operators.ranking import first_per_key, number_rows
 from venuelake.sources.workspace import materialize, materialize_counting
 
 BLOCK_SETS = 1024
 
 SIGNATURE_LENGTH = 12
 
+SIGNED_SET = "ordering long, signature binary, tokens array<long>, size long, basket long"
 MATCH = "basket long, other long, similarity double"
 
 
@@ -25,38 +25,53 @@ def most_similar(members: DataFrame, threshold: float, block_sets: int = BLOCK_S
 
     ``members`` has one row per distinct bigint ``basket`` and ``item``. Equal baskets match each other and
     go on as one. The different sets are then sorted by several MinHash signatures, as in an LSH forest
-    (Bawa, Condie and Ganesan, 2005), which puts similar sets close together. Each order is cut into blocks
+    (Bawa, Condie and Ganesan, 2005), which puts similar sets close together. Each ordering is cut into blocks
     of equal size, so a crowded signature spreads over many tasks, and a matrix product gives every set its
-    best partner in the block. Similarities are exact; a better partner is missed only if no order brings
+    best partner in the block. Similarities are exact; a better partner is missed only if no ordering brings
     the two into one block. The same input gives the same result.
     """
-    sets = materialize(_token_sets(members))
-    identity = ["tokens", "unique_to"]
+    sets, identity = materialize(_token_sets(members)), ["tokens", "unique_to"]
     different = sets.groupBy(*identity, "size").agg(F.min("basket").alias("first"), F.max("basket").alias("last"))
     different, count = materialize_counting(different)
 
-    repeated = different.where(F.col("first") < F.col("last")).drop("size")
+    repeated = different.where("first < last").drop("size")
     twin = F.when(F.col("basket") == F.col("first"), F.col("last")).otherwise(F.col("first"))
     twins = attach(sets, repeated, identity).select("basket", twin.alias("other"), F.lit(1.0).alias("similarity"))
 
-    # One block is an exact search. Each doubling of the blocks takes two more orders to keep the recall.
-    orders = 1 if count <= block_sets else 2 + 2 * math.ceil(math.log2(count / block_sets))
-    copies = different.withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(orders - 1))))
-    copies = copies.withColumn("signature", minhashes(F.col("tokens"), F.col("order"), SIGNATURE_LENGTH))
-    copies = copies.select("order", "signature", "tokens", "size", F.col("first").alias("basket"))
+    # One block is an exact search. Each doubling of the blocks takes two more orderings to keep the recall.
+    orderings = 1 if count <= block_sets else 2 + 2 * math.ceil(math.log2(count / block_sets))
+    searched = different.select("tokens", "size", F.col("first").alias("basket"))
+    copies = searched.mapInArrow(_signed_copies(orderings), SIGNED_SET)
     placed = number_rows(copies, copies.columns, "position")
-    block = F.floor((F.col("position") - F.col("order").cast("bigint") * count) / block_sets)
-    blocks = placed.select("order", block.alias("block"), "basket", "size", "tokens").groupBy("order", "block")
+    block = F.floor((F.col("position") - F.col("ordering") * count) / block_sets)
+    blocks = placed.select("ordering", block.alias("block"), *searched.columns).groupBy("ordering", "block")
     found = blocks.applyInArrow(_best_in_block(threshold), MATCH).unionByName(twins)
-    return top_per_key(found, ["basket"], [F.desc("similarity"), "other"], 1).drop("place")
+    return first_per_key(found, ["basket"], [F.desc("similarity"), "other"])
 
 
 def _token_sets(members: DataFrame) -> DataFrame:
-    """Each basket's ``size`` and the sorted hashes of its items. Items of one basket alone are only counted."""
+    """Each basket that shares an item, with its ``size`` and the sorted hashes of the items that it shares."""
     support = members.groupBy("item").agg((F.count("*") > 1).alias("shared"))
     tokens = F.sort_array(F.collect_list(F.when(F.col("shared"), F.xxhash64("item"))))
     sets = attach(members, support, ["item"]).groupBy("basket").agg(tokens.alias("tokens"), F.count("*").alias("size"))
-    return sets.withColumn("unique_to", F.when(F.array_size("tokens") < F.col("size"), F.col("basket")))
+    shared = F.array_size("tokens")
+    return sets.where(shared > 0).withColumn("unique_to", F.when(shared < F.col("size"), F.col("basket")))
+
+
+def _signed_copies(orderings: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Repeat each set once per ordering, with that ordering's MinHash signature."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=(orderings, SIGNATURE_LENGTH), dtype=np.uint64) | 1
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, offsets = batch["tokens"].flatten().to_numpy().view(np.uint64), batch["tokens"].offsets.to_numpy()
+            for ordering, factors in enumerate(multipliers):
+                lowest = [np.minimum.reduceat(tokens * factor, offsets[:-1] - offsets[0]) for factor in factors]
+                signatures = pa.array(map(bytes, np.column_stack(lowest).astype(np.uint16)), pa.binary())
+                columns = [pa.repeat(ordering, len(batch)), signatures, *batch.columns]
+                yield pa.record_batch(columns, ["ordering", "signature", *batch.column_names])
+
+    return sign
 
 
 def _best_in_block(threshold: float, columns_at_once: int = 4096) -> Callable[[pa.Table], pa.Table]:
@@ -66,16 +81,16 @@ def _best_in_block(threshold: float, columns_at_once: int = 4096) -> Callable[[p
         tokens = block["tokens"].combine_chunks()
         rows = tokens.value_parent_indices().to_numpy()
         vocabulary, columns = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
-        shared = np.zeros((len(baskets), len(baskets)))
+        shared = np.zeros((len(baskets), len(baskets)), np.int32)
         for first in range(0, len(vocabulary), columns_at_once):
             inside = (columns >= first) & (columns < first + columns_at_once)
             ones = np.zeros((len(baskets), min(columns_at_once, len(vocabulary) - first)), np.float32)
             ones[rows[inside], columns[inside] - first] = 1
-            shared += ones @ ones.T
-        similarity = shared / (sizes[:, None] + sizes - shared)
-        np.fill_diagonal(similarity, -1)
-        best = similarity.max(axis=1)
-        matches = pa.table({"basket": baskets, "other": baskets[similarity.argmax(axis=1)], "similarity": best})
-        return matches.filter(best >= threshold)
+            shared += (ones @ ones.T).astype(np.int32)
+        np.fill_diagonal(shared, -1)
+        similarity = shared / (np.add.outer(sizes, sizes, dtype=np.int32) - shared)
+        partner = similarity.argmax(axis=1)
+        best = similarity[np.arange(len(baskets)), partner]
+        return pa.table({"basket": baskets, "other": baskets[partner], "similarity": best}).filter(best >= threshold)
 
     return match

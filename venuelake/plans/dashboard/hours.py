@@ -7,8 +7,8 @@ from venuelake.functions.aggregates import total
 from venuelake.functions.hours import DAY_MINUTES, clock_interval, phrase_intervals, says_all_day, says_closed
 from venuelake.functions.nested import struct_with
 from venuelake.operators.decoding import with_column_once
-from venuelake.operators.joins import attach
-from venuelake.plans.lake.snapshot import club_cities
+from venuelake.operators.joins import attach, row_count
+from venuelake.plans.lake.snapshot import club_cities, club_ids
 from venuelake.schemas import WEEKDAYS
 from venuelake.sources.tables import Datasets
 
@@ -25,6 +25,13 @@ def _clock_rows(schedules: DataFrame) -> DataFrame:
     return with_column_once(rows, "hours", F.when(F.col("day") >= 0, clock_interval(F.col("opening_hours"))))
 
 
+def coverage_by_day(silver: Datasets) -> DataFrame:
+    """For each ``day_name``, the clubs that have a schedule row for it and their share of all clubs."""
+    clubs, scheduled = club_ids(silver), silver["schedules"].select("location_id", "day_name").distinct()
+    days = attach(scheduled, clubs, ["location_id"], "left_semi").groupBy("day_name").agg(F.count("*").alias("clubs"))
+    return days.withColumn("coverage", F.try_divide("clubs", row_count(clubs)))
+
+
 def weekly_open_minutes(schedules: DataFrame) -> DataFrame:
     """Each club's open minutes per week and weekend, with overlaps counted once, and its unreadable rows.
 
@@ -81,10 +88,11 @@ def opening_intervals(schedules: DataFrame) -> DataFrame:
 
     ``reading`` is ``clock``, ``phrase``, ``all_day``, ``closed`` or ``unreadable``; the last two have null
     minutes. A split day gives one row per interval. Times that a text names outrank its other words.
+    Clubs share their texts, so each different text is read only once.
     """
     text = F.col("opening_hours")
-    rows = with_column_once(schedules, "clock", clock_interval(text))
-    rows = with_column_once(rows, "phrase", F.when(F.isnull("clock"), phrase_intervals(text)))
+    texts = with_column_once(schedules.select(text).distinct(), "clock", clock_interval(text))
+    texts = with_column_once(texts, "phrase", F.when(F.isnull("clock"), phrase_intervals(text)))
     reading = (
         F.when(F.isnotnull("clock"), "clock")
         .when(F.array_size("phrase") > 0, "phrase")
@@ -97,5 +105,6 @@ def opening_intervals(schedules: DataFrame) -> DataFrame:
         .when(F.col("reading") == "all_day", F.array(struct_with(start_minute=0, end_minute=DAY_MINUTES)))
         .otherwise(F.col("phrase"))
     )
-    rows = rows.withColumn("reading", reading)
-    return rows.select("location_id", "day_name", text, "reading", F.inline_outer(intervals))
+    texts = texts.withColumn("reading", reading).select(text, "reading", intervals.alias("intervals"))
+    rows = attach(schedules, texts, ["opening_hours"], "left")
+    return rows.select("location_id", "day_name", text, "reading", F.inline_outer("intervals"))

@@ -1,6 +1,6 @@
 """Plans, prices and promotions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
@@ -10,6 +10,7 @@ from venuelake.operators.medians import median_per_key
 from venuelake.operators.ranking import top_per_key
 from venuelake.plans.lake.silver import tier_prices
 from venuelake.plans.lake.snapshot import club_cities, club_ids, listed_plans
+from venuelake.schemas import PRICE_COLUMNS
 from venuelake.sources.tables import Datasets
 
 CITY_TIER = ["city_state", "tier"]
@@ -43,12 +44,25 @@ def plan_distribution(silver: Datasets) -> DataFrame:
     return plans.select("plan_name", "clubs", share, "cities", "sole_plan_clubs")
 
 
+def price_by_plan(silver: Datasets) -> DataFrame:
+    """For each plan and tier, the prices of the clubs that offer the plan.
+
+    A club counts once, at its lowest finite price above zero.
+    """
+    lowest = [F.min(finite_positive(F.col(column))).alias(column) for column in PRICE_COLUMNS]
+    offers = attach(listed_plans(silver), silver["clubs"].groupBy("location_id").agg(*lowest), ["location_id"])
+    prices = tier_prices(offers, "plan_name").where("price IS NOT NULL")
+    return prices.groupBy("plan_name", "tier").agg(F.count("*").alias("clubs"), *_price_range())
+
+
+def _price_range() -> list[Column]:
+    return [F.min("price").alias("min_price"), F.avg("price").alias("avg_price"), F.max("price").alias("max_price")]
+
+
 def price_by_city(clubs: DataFrame) -> DataFrame:
     """The range, mean and exact median of the finite prices of each city and tier, against the network."""
     prices = tier_prices(clubs, "city_state").where(is_finite("price"))
-    ranges = prices.groupBy(*CITY_TIER).agg(
-        F.min("price").alias("min_price"), F.avg("price").alias("avg_price"), F.max("price").alias("max_price")
-    )
+    ranges = prices.groupBy(*CITY_TIER).agg(*_price_range())
     cities = attach(ranges, median_per_key(prices, CITY_TIER, "price"), CITY_TIER)
     four_tiers = F.broadcast(prices.groupBy("tier").agg(F.avg("price").alias("network_price")))
     return cities.join(four_tiers, "tier").select(

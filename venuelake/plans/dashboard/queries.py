@@ -47,6 +47,11 @@ def plan_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.plan_distribution(read_silver(spark, data_dir, "clubs", "club_plans"))
 
 
+def price_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price range and mean per tier among the clubs that offer each plan."""
+    return pricing.price_by_plan(read_silver(spark, data_dir, "clubs", "club_plans"))
+
+
 def price_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price range, mean and median per city and tier, against the whole network."""
     return pricing.price_by_city(read_table(spark, data_dir, "silver_clubs"))
@@ -62,6 +67,11 @@ def promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.promotion_summary(read_table(spark, data_dir, "silver_clubs"))
 
 
+def club_service_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club with each of its services by name: the star schema as one flat table."""
+    return services.listing(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
+
+
 def service_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clubs offer each activity, facility and feature, with share and rank."""
     return services.distribution(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
@@ -87,6 +97,11 @@ def service_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.bundles(read_silver(spark, data_dir, *CLUBS_AND_SERVICES))
 
 
+def schedule_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of clubs that state opening hours for each weekday."""
+    return hours.coverage_by_day(read_silver(spark, data_dir, "clubs", "schedules"))
+
+
 def weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each club is open per week, with overlapping and overnight hours resolved."""
     return hours.weekly_open_minutes(read_table(spark, data_dir, "silver_schedules"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelake.operators.itemsets import frequent_itemsets, pair_counts
 from venuelake.operators.joins import attach, row_count
-from venuelake.operators.ranking import rank_by_count
+from venuelake.operators.ranking import latest_per_key, rank_by_count
 from venuelake.plans.lake import snapshot
 from venuelake.plans.lake.snapshot import SERVICE
 from venuelake.sources.tables import Datasets
@@ -24,6 +24,19 @@ def _clubs_per(rows: DataFrame, *keys: str, name: str = "clubs") -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def listing(silver: Datasets) -> DataFrame:
+    """The star schema joined flat: one row per club and service, with the names of both.
+
+    A club is described by its latest row, and a service by its most frequent wording, so that neither
+    repeated ids nor rewordings multiply a row.
+    """
+    identified = silver["clubs"].where("location_id IS NOT NULL")
+    clubs = latest_per_key(identified, ["location_id"], ["scraped_at", "club_name", "city_state"])
+    offered = attach(snapshot.listed_services(silver), clubs, ["location_id"])
+    described = attach(offered, snapshot.canonical_services(silver), SERVICE)
+    return described.select("location_id", "club_name", "city_state", *SERVICE, "service_name", "service_icon_slug")
+
+
 def distribution(silver: Datasets) -> DataFrame:
     """Each service's clubs, their share of all clubs, and its rank within its kind."""
     offered = _clubs_per(snapshot.offers(silver), *SERVICE)

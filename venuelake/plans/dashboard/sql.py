@@ -1,7 +1,7 @@
 """The results of ``queries`` in DuckDB SQL, written for clarity: pairs and minutes are simply listed."""
 
 from venuelake.functions.duckdb_sql import VALID_POSITION, distance_km
-from venuelake.plans.lake.sql import SERVICES, tiers
+from venuelake.plans.lake.sql import CANONICAL_SERVICES, SERVICES, tiers
 
 _CLUBS = """clubs AS (SELECT DISTINCT location_id FROM silver_clubs WHERE location_id IS NOT NULL),
 cities AS (
@@ -17,7 +17,8 @@ offers AS (
 names AS (
     SELECT service_kind, service_id, service_name FROM services WHERE service_id IS NOT NULL
     GROUP BY service_kind, service_id, service_name
-    QUALIFY row_number() OVER (PARTITION BY service_kind, service_id ORDER BY count(service_name) DESC, service_name) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY service_kind, service_id ORDER BY count(service_name) DESC, service_name) = 1)"""
 
 DASHBOARD_OVERVIEW = """
 SELECT count(*) AS total_clubs, count(DISTINCT city_state) AS cities_covered,
@@ -78,6 +79,13 @@ SELECT plan_name, count(DISTINCT c.location_id) AS clubs, count(DISTINCT c.locat
     count(DISTINCT city_state) AS cities, count(DISTINCT c.location_id) FILTER (offered = 1) AS sole_plan_clubs
 FROM plans p LEFT JOIN silver_clubs c ON c.location_id = p.location_id GROUP BY plan_name"""
 
+PRICE_BY_PLAN = f"""WITH lowest AS (
+    SELECT plan_name, tier, location_id, min(price) AS price
+    FROM {tiers("silver_clubs")} JOIN silver_club_plans USING (location_id)
+    WHERE plan_name IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY ALL)
+SELECT plan_name, tier, count(*) AS clubs, min(price) AS min_price, avg(price) AS avg_price, max(price) AS max_price
+FROM lowest GROUP BY ALL"""
+
 PRICE_BY_CITY = f"""
 SELECT city_state, tier, count(*) AS clubs, min(price) AS min_price, avg(price) AS avg_price,
     median(price) AS median_price, max(price) AS max_price, avg(price) / nullif(any_value(network), 0) AS network_ratio
@@ -100,13 +108,21 @@ SELECT promotion_id, min(promotion_name) AS promotion_name, min(promotion_kind)
     count(price / baseline) AS compared_clubs, avg(price / baseline) AS avg_price_ratio
 FROM priced LEFT JOIN baselines USING (city_state) WHERE promotion_id IS NOT NULL GROUP BY ALL"""
 
+CLUB_SERVICE_LISTING = f"""WITH {_OFFERS}, described AS (
+    FROM silver_clubs QUALIFY row_number() OVER (
+        PARTITION BY location_id ORDER BY scraped_at DESC, club_name DESC, city_state DESC) = 1)
+SELECT location_id, club_name, city_state, service_kind, service_id, service_name, service_icon_slug
+FROM offers JOIN described USING (location_id) JOIN ({CANONICAL_SERVICES}) USING (service_kind, service_id)"""
+
 SERVICE_DISTRIBUTION = f"""WITH {_OFFERS}
-SELECT service_kind, service_id, service_name, count(location_id) AS clubs, count(location_id) / {_ALL_CLUBS} AS club_share,
+SELECT service_kind, service_id, service_name, count(location_id) AS clubs,
+    count(location_id) / {_ALL_CLUBS} AS club_share,
     rank() OVER (PARTITION BY service_kind ORDER BY count(location_id) DESC) AS service_rank
 FROM names LEFT JOIN offers USING (service_kind, service_id) GROUP BY service_kind, service_id, service_name"""
 
 SERVICE_COVERAGE_BY_CITY = f"""WITH {_OFFERS}
-SELECT city_state, service_kind, service_id, service_name, count(*) AS clubs, city_clubs, count(*) / city_clubs AS coverage
+SELECT city_state, service_kind, service_id, service_name, count(*) AS clubs, city_clubs,
+    count(*) / city_clubs AS coverage
 FROM cities JOIN offers USING (location_id) JOIN names USING (service_kind, service_id)
 GROUP BY city_state, service_kind, service_id, service_name, city_clubs"""
 
@@ -116,7 +132,8 @@ SERVICE_GAPS_BY_CITY = f"""WITH {_OFFERS}, common AS (
 SELECT city_state, service_kind, service_id, city_clubs, network_share
 FROM (
     SELECT *, unnest((SELECT list(c) FROM common c), recursive := true)
-    FROM (SELECT city_state, city_clubs, list(item) AS items FROM cities LEFT JOIN offers USING (location_id) GROUP BY ALL))
+    FROM (SELECT city_state, city_clubs, list(item) AS items
+        FROM cities LEFT JOIN offers USING (location_id) GROUP BY ALL))
 WHERE NOT list_contains(items, service_kind || ':' || service_id)"""
 
 SERVICE_AFFINITY = f"""WITH {_OFFERS}, counted AS (SELECT *, count(*) OVER (PARTITION BY item) AS n FROM offers)
@@ -135,9 +152,14 @@ SELECT array_to_string(items, ',') AS bundle, len(items)::INT AS bundle_size, co
     count(*) / {_ALL_CLUBS} AS club_share
 FROM held WHERE len(items) >= 3 GROUP BY items"""
 
+SCHEDULE_COVERAGE_BY_DAY = f"""WITH {_CLUBS}
+SELECT day_name, count(DISTINCT location_id) AS clubs, count(DISTINCT location_id) / {_ALL_CLUBS} AS coverage
+FROM silver_schedules JOIN clubs USING (location_id) GROUP BY day_name"""
+
 _MINUTES = r"""split AS (
     SELECT location_id,
-        list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'], day_name) - 1 AS day,
+        list_position(['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'],
+            day_name) - 1 AS day,
         TRY_CAST(regexp_extract(opening_hours, '^ *(\d\d?):([0-5]\d) *- *(\d\d?):([0-5]\d) *$', ['a', 'b', 'c', 'd'])
             AS STRUCT(a INT, b INT, c INT, d INT)) AS t
     FROM silver_schedules WHERE location_id IS NOT NULL),
@@ -145,7 +167,8 @@ spans AS (
     SELECT location_id, day, 60 * t.a + t.b AS opens, 60 * t.c + t.d AS closes,
         coalesce(day >= 0 AND opens < 1440 AND closes <= 1440, false) AS readable FROM split),
 minutes AS (
-    SELECT DISTINCT location_id, (1440 * day + unnest(range(opens, closes + 1440 * (closes <= opens)::INT))) % 10080 AS m
+    SELECT DISTINCT location_id,
+        (1440 * day + unnest(range(opens, closes + 1440 * (closes <= opens)::INT))) % 10080 AS m
     FROM spans WHERE readable)"""
 
 WEEKLY_OPEN_MINUTES = f"""WITH {_MINUTES}

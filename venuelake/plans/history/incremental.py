@@ -5,20 +5,21 @@ readable tables and goes on where it was, and a day given twice changes nothing.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions.dates import local_date
-from venuelake.operators.days import list_days, only_days, staged_by_day
+from venuelake.operators.days import list_days, only_days
 from venuelake.operators.joins import newer_rows, union_all
 from venuelake.operators.ranking import latest_per_key
-from venuelake.plans.lake.cleaning import daily_records, latest_records, rejection_reason, typed_records
+from venuelake.plans.lake.cleaning import daily_records, latest_records, rejection_reason, typed
 from venuelake.schemas import DAY, SERVICE_KINDS, SILVER
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
 from venuelake.sources.upserts import BY_CLUB
-from venuelake.sources.workspace import materialize
+from venuelake.sources.workspace import materialize, scratch_folder, store
 
 # What is stored of a club: its Silver columns and the record that they came from.
 STORED_COLUMNS = [*SILVER["clubs"].names, "record_id"]
@@ -32,6 +33,9 @@ SNAPSHOT_RECORD_ID = 2**63 - 1
 # Of the snapshot's rows that share an id, the greatest by these columns is kept.
 SNAPSHOT_ORDER = ["scraped_at", "club_name", "city_state", "sales_available", "price_black"]
 
+# Each task stages one file per day, so more days in one pass would mean small files.
+DAYS_PER_PASS = 14
+
 
 def _merge_days(
     release: Release,
@@ -40,17 +44,20 @@ def _merge_days(
     prepare: Callable[[DataFrame], DataFrame],
     merge: Callable[[Release, DataFrame], Release],
 ) -> Release:
-    """``prepare`` all new days in one pass and ``merge`` each. Records that lack a ``required`` value are set aside."""
-    days = [day for day in list_days(records, DAY) if str(day) not in release.notes.get("days", [])]
-    if not days:
-        return release
-    records = only_days(records, DAY, days)
-    rejected = records.select("*", rejection_reason(*required)).where("reason IS NOT NULL")
-    release = release.replace_days({"quarantine": rejected.hint("rebalance", DAY)}, DAY, days)
-    with staged_by_day(prepare(records), DAY) as arrivals:
-        for day in days:
-            draft = merge(release, only_days(arrivals, DAY, [day]))
-            release = draft.publish(days=[*release.notes.get("days", []), str(day)])
+    """``merge`` and publish each new day, in order. Records that lack a ``required`` value are set aside.
+
+    A catch-up runs ``prepare`` for several days in one pass and stages its rows by day.
+    """
+    new_days = [day for day in list_days(records, DAY) if str(day) not in release.notes.get("days", [])]
+    for days in batched(new_days, DAYS_PER_PASS):
+        arrived = only_days(records, DAY, days)
+        rejected = arrived.select("*", rejection_reason(*required)).where("reason IS NOT NULL")
+        release = release.replace_days({"quarantine": rejected.hint("rebalance", DAY)}, DAY, days)
+        with scratch_folder(records.sparkSession) as scratch:
+            prepared = store(prepare(arrived), scratch, DAY)
+            for day in days:
+                draft = merge(release, only_days(prepared, DAY, [day]))
+                release = draft.publish(days=[*release.notes.get("days", []), str(day)])
     return release
 
 
@@ -98,23 +105,38 @@ def restate_days(records: DataFrame, root: str) -> DataFrame:
     An ingest day rewrites only the scrape dates that it brings records for. At equal instants the earlier
     ingest day stays, so a later replay changes nothing. ``first_ingested`` is when the date first knew the club.
     """
-    club_day = ["location_id", "scrape_date"]
-    winner = F.max_by(F.struct(*STORED_COLUMNS, DAY), F.struct("scraped_at", -F.unix_date(DAY), "record_id"))
+    stored_schema = _scrapes(records).drop("scrape_date").schema
+    release = Release.current(records.sparkSession, root).declare(clubs=stored_schema)
+    release = _merge_days(release, records, ["location_id", "scraped_at"], _scrapes, _restate)
+    return release.read_days("clubs", "scrape_date")
 
-    def prepare(new: DataFrame) -> DataFrame:
-        timed = typed_records(new, [*STORED_COLUMNS, DAY]).where("scraped_at IS NOT NULL")
-        return timed.withColumns({"first_ingested": F.col(DAY), "scrape_date": local_date("scraped_at")})
 
-    def merge(current: Release, arrivals: DataFrame) -> Release:
-        touched = list_days(arrivals, "scrape_date")
-        both = arrivals.unionByName(current.read_days("clubs", "scrape_date", touched))
-        merged = both.groupBy(*club_day).agg(winner.alias("winner"), F.min("first_ingested").alias("first_ingested"))
-        filed = merged.select("winner.*", "first_ingested", "scrape_date").hint("rebalance", "scrape_date")
-        return current.replace_days({"clubs": filed}, "scrape_date", touched)
-
-    release = Release.current(records.sparkSession, root).declare(clubs=prepare(records).drop("scrape_date").schema)
-    release = _merge_days(release, records, ["location_id", "scraped_at"], prepare, merge)
-    return release.read_days("clubs", "scrape_date")
+def _scrapes(records: DataFrame) -> DataFrame:
+    """Each club's latest record for every ingest day and scrape date."""
+    dated = records.withColumn("scrape_date", local_date(typed("scraped_at")))
+    latest = latest_records(dated, STORED_COLUMNS, by=[DAY, "scrape_date"]).where("scraped_at IS NOT NULL")
+    return latest.select(*STORED_COLUMNS, DAY, F.col(DAY).alias("first_ingested"), "scrape_date")
+
+
+def _restate(release: Release, arrivals: DataFrame) -> Release:
+    """Merge one ingest day into the dates that it touches.
+
+    Most arrivals open a new date and most filed rows stay as they are, so both are only copied. Just the few
+    clubs that have a row on either side are compared.
+    """
+    touched, club_day = list_days(arrivals, "scrape_date"), ["location_id", "scrape_date"]
+    filed = release.read_days("clubs", "scrape_date", touched)
+    has_folder = F.col("scrape_date").isin([day for day in touched if str(day) in release.parts["clubs"]])
+    late = arrivals.where(has_folder)
+    rivals = filed.join(late, club_day, "left_semi").unionByName(late)
+    winner = F.max_by(F.struct(*STORED_COLUMNS, DAY), F.struct("scraped_at", -F.unix_date(DAY), "record_id"))
+    decided = rivals.groupBy(*club_day).agg(winner.alias("winner"), F.min("first_ingested").alias("first_ingested"))
+    parts = [
+        filed.join(late, club_day, "left_anti"),
+        decided.select("winner.*", "first_ingested", "scrape_date"),
+        arrivals.where(~has_folder),
+    ]
+    return release.replace_days({"clubs": union_all(parts)}, "scrape_date", touched)
 
 
 def restatement_summary(filed: DataFrame) -> DataFrame:

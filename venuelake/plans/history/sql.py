@@ -5,7 +5,8 @@ from venuelake.plans.dashboard.sql import GEOGRAPHY_FIGURES
 from venuelake.plans.lake.sql import DAILY, LATEST, SERVICES, TYPED, tiers
 
 _DAYS = """days AS (
-    SELECT ingest_date, lag(ingest_date) OVER (ORDER BY ingest_date) AS previous FROM bronze_records GROUP BY ingest_date)"""
+    SELECT ingest_date, lag(ingest_date) OVER (ORDER BY ingest_date) AS previous
+    FROM bronze_records GROUP BY ingest_date)"""
 
 _SERVICE_LISTS = """unnest(['activity', 'facility', 'feature']) AS service_kind,
     list_distinct(list_transform(coalesce(unnest([activities, facilities, features]), []), lambda e: e.id)) AS ids"""

@@ -1,23 +1,27 @@
-"""The daily run: fetched pages to tested and published Gold, one run date after another."""
+"""The daily run: fetched pages to tested and published Gold.
+
+A stage is a function of the run and of its run dates, and returns what it has counted for each date. No stage
+looks at the clock, so a retry after midnight works on the same folders.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.concurrency import in_background, in_parallel
-from venuelake.functions.dates import day_folder, local_date
-from venuelake.operators.days import list_days, only_days, staged_by_day
+from venuelake.concurrency import in_parallel
+from venuelake.functions.dates import local_date
+from venuelake.operators.days import list_days, only_days
 from venuelake.operators.joins import row_count
 from venuelake.plans.lake import gold
 from venuelake.plans.lake.pages import page_records, record_messages, unreadable_pages
 from venuelake.plans.lake.run_log import DayLog, Figures, run_summary
 from venuelake.plans.lake.silver_job import build_silver
 from venuelake.plans.lake.warehouse import load_day
+from venuelake.schemas import DAY
 from venuelake.sources.bronze import read_lines
 from venuelake.sources.catalog import ensure_schema, qualified
 from venuelake.sources.files import Folder
@@ -28,138 +32,131 @@ from venuelake.streaming.drain import drain_to_bronze
 
 logger = logging.getLogger(__name__)
 
-ATTEMPTS = 2
-
-# In a backfill, this many dates go through Bronze and Silver at the same time.
-DATES_AT_ONCE = 2
+Counts = dict[date, Figures]
+Stage = Callable[..., Counts]
 
 
 @dataclass
-class DayRun:
-    """One run date on its way through the lake."""
+class Run:
+    """What the stages share. ``pages`` has the column ``run_date``."""
 
     spark: SparkSession
     lake: Folder
     schema: str
-    run_date: date
     pages: DataFrame
-    log: DayLog
-    failed: bool = False
+    logs: dict[date, DayLog]
+    failed: set[date] = field(default_factory=set)
+
 
+def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[date] | None = None) -> DataFrame:
+    """Take each run date's pages through all stages, and return ``run_summary``.
+
+    A page belongs to the local date of its ``fetched_at``; by default all dates of ``pages`` run. A date is
+    taken once, so start it when its crawl is over. A failed stage is tried once more, and then the date's
+    later stages are skipped and the next date goes on. Calling this again resumes the unfinished dates.
 
-def publish_records(run: DayRun) -> Figures:
-    """Publish the records of the date's pages to its topic folder, and report the unreadable pages."""
-    outputs = {"topic": record_messages(page_records(run.pages)), "quarantine/pages": unreadable_pages(run.pages)}
+    Up to Silver every date has folders of its own, so the dates of a backfill share one pass per stage. The
+    warehouse holds a single date, so from there on they go one at a time, in order.
+    """
+    spark, lake = pages.sparkSession, Folder(pages.sparkSession, lake_root)
+    dated = pages.withColumn("run_date", local_date("fetched_at"))
+    wanted = list_days(dated, "run_date") if run_dates is None else sorted(set(run_dates))
+    run = Run(spark, lake, schema, dated, {day: DayLog(lake, day) for day in wanted})
+
+    def not_past(stage: Stage) -> list[date]:
+        return [day for day in wanted if not run.logs[day].has_succeeded(stage.__name__)]
+
+    for stage in (publish_records, drain_topic, write_silver):
+        _run_stage(run, stage, not_past(stage))
+    for day in not_past(publish_gold):
+        # Another date may have been loaded since a stop, so a resumed date starts again from the load.
+        for stage in (load_tables, build_staging, build_gold, check_gold, publish_gold):
+            _run_stage(run, stage, [day])
+    return run_summary(spark, lake_root)
 
-    def land(name: str) -> None:
-        land_batch(outputs[name].withColumn("day", F.lit(run.run_date)), "day", run.lake.path(name), "pages")
 
-    in_parallel(run.spark, land, outputs)
-    return {"pages": run.pages.count()}
+def publish_records(run: Run, *days: date) -> Counts:
+    """Publish the records of the dates' pages to the topic, and report the unreadable pages."""
+    pages = only_days(run.pages, "run_date", days)
+    outputs = {
+        "topic": record_messages(page_records(pages)).withColumn("day", local_date("produced_at")),
+        "quarantine/pages": unreadable_pages(pages).withColumn("day", local_date("fetched_at")).hint("rebalance"),
+    }
+    in_parallel(run.spark, lambda name: land_batch(outputs[name], "day", run.lake.path(name), "pages"), outputs)
+    return _rows_per_day(pages, "run_date", "pages")
 
 
-def drain_topic(run: DayRun) -> Figures:
-    """Drain the date's messages into Bronze."""
-    day, bronze = day_folder(run.run_date), run.lake.path("bronze")
-    if run.lake.exists(f"topic/{day}/batch=pages"):
-        # One batch keeps the order of pages, which decides between records of the same instant.
-        topic = FolderTopic(run.lake.path(f"topic/{day}/batch=pages"), files_per_batch=None)
-        quarantine, checkpoint = run.lake.path("quarantine/messages"), run.lake.path(f"checkpoints/{day}")
-        drain_to_bronze(topic.stream(run.spark), bronze, quarantine, checkpoint)
-    return {"records": read_lines(run.spark, bronze, [run.run_date]).count()}
+def drain_topic(run: Run, *days: date) -> Counts:
+    """Drain the topic into Bronze, and count the dates' lines."""
+    # One batch keeps the order of pages, which decides between records of the same instant.
+    topic, bronze = FolderTopic(run.lake.path("topic"), files_per_batch=None), run.lake.path("bronze")
+    drain_to_bronze(topic.stream(run.spark), bronze, run.lake.path("quarantine/messages"), run.lake.path("checkpoint"))
+    return _rows_per_day(read_lines(run.spark, bronze, days), DAY, "records")
 
 
-def write_silver(run: DayRun) -> Figures:
-    """Build, check and publish the date's Silver datasets."""
-    build_silver(run.spark, run.lake.path("bronze"), run.lake.path("silver"), [run.run_date])
+def write_silver(run: Run, *days: date) -> Counts:
+    """Build, check and publish the dates' Silver datasets."""
+    build_silver(run.spark, run.lake.path("bronze"), run.lake.path("silver"), days)
     return {}
 
 
-def load_tables(run: DayRun) -> Figures:
+def load_tables(run: Run, day: date) -> Counts:
     """Replace the warehouse tables with the date's Silver datasets."""
     ensure_schema(run.spark, run.schema, run.lake.path("warehouse"))
-    load_day(run.spark, run.run_date, run.lake.path("silver"), run.schema)
+    load_day(run.spark, day, run.lake.path("silver"), run.schema)
     return {}
 
 
-def build_staging(run: DayRun) -> Figures:
+def build_staging(run: Run, _day: date) -> Counts:
     """Create or replace the staging views."""
     gold.create_staging_views(run.spark, run.schema)
     return {}
 
 
-def build_gold(run: DayRun) -> Figures:
+def build_gold(run: Run, day: date) -> Counts:
     """Create or replace the Gold views, and count their clubs, cities and schedule rows."""
     gold.create_gold_views(run.spark, run.schema)
     clubs, hours = (run.spark.table(qualified(run.schema, name)) for name in ("dim_club", "fact_schedule"))
     counted = clubs.agg(F.count("*").alias("clubs"), F.count_distinct("city_state").alias("cities"))
-    return counted.withColumn("schedule_rows", row_count(hours)).first().asDict()
+    return {day: counted.withColumn("schedule_rows", row_count(hours)).first().asDict()}
 
 
-def check_gold(run: DayRun) -> Figures:
+def check_gold(run: Run, day: date) -> Counts:
     """Run the Gold tests and store their report. Failed tests are a finding, not an error to retry."""
-    report_root = run.lake.path(f"test_reports/{run.run_date}")
-    report = gold.check_gold(gold.read_gold_views(run.spark, run.schema), report_root)
-    return {"failed_tests": sum(not test.passed for test in report.collect())}
+    report = gold.check_gold(gold.read_gold_views(run.spark, run.schema), run.lake.path(f"test_reports/{day}"))
+    return {day: {"failed_tests": sum(not test.passed for test in report.take(len(gold.GOLD_TESTS)))}}
 
 
-def publish_gold(run: DayRun) -> Figures:
+def publish_gold(run: Run, day: date) -> Counts:
     """Publish a date that has clubs and passed all tests, unless a later one is being served already."""
-    release, day = Release.current(run.spark, run.lake.path("gold")), str(run.run_date)
-    is_sound = run.log.figures["clubs"] > 0 and run.log.figures["failed_tests"] == 0
-    if is_sound and release.notes.get("run_date", "") < day:
-        release = release.replace(gold.read_gold_views(run.spark, run.schema)).publish(run_date=day)
-    return {"published": int(release.notes.get("run_date") == day)}
-
-
-def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[date] | None = None) -> DataFrame:
-    """Take each run date's pages through all stages, and return ``run_summary``.
-
-    A page belongs to the local date of its ``fetched_at``; by default all dates of ``pages`` run. A date is
-    taken once, so start it when its crawl is over. A failed stage is tried once more, and then the date's
-    later stages are skipped and the next date goes on. Calling this again resumes the unfinished dates.
-
-    The warehouse takes the dates in order, one at a time. Up to Silver each date has folders of its own, so in
-    a backfill the next dates are prepared meanwhile.
-    """
-    spark, lake = pages.sparkSession, Folder(pages.sparkSession, lake_root)
-    dated = pages.withColumn("run_date", local_date("fetched_at"))
-    wanted = list_days(dated, "run_date") if run_dates is None else sorted(set(run_dates))
-    logs = {day: DayLog(lake, day) for day in wanted}
-    unfinished = [day for day in wanted if not logs[day].has_succeeded(publish_gold.__name__)]
-    due = only_days(dated, "run_date", unfinished)
-    with staged_by_day(due, "run_date") if len(unfinished) > 1 else nullcontext(due) as staged:
-        runs = [DayRun(spark, lake, schema, day, only_days(staged, "run_date", [day]), logs[day]) for day in unfinished]
-        with in_background(spark, _to_silver, runs, DATES_AT_ONCE) as prepared:
-            for run in prepared:
-                _to_gold(run)
-    return run_summary(spark, lake_root)
-
-
-def _to_silver(run: DayRun) -> DayRun:
-    for stage in (publish_records, drain_topic, write_silver):
-        if not run.log.has_succeeded(stage.__name__):
-            _run_stage(run, stage)
-    return run
-
-
-def _to_gold(run: DayRun) -> None:
-    # All dates share the warehouse tables, so a resumed run repeats these stages from the first.
-    for stage in (load_tables, build_staging, build_gold, check_gold, publish_gold):
-        _run_stage(run, stage)
-
-
-def _run_stage(run: DayRun, stage: Callable[[DayRun], Figures]) -> None:
-    if run.failed:
-        run.log.record(stage.__name__, "skipped")
-        return
-    for _ in range(ATTEMPTS):
-        try:
-            figures = stage(run)
-        except Exception as error:
-            logger.exception("Stage %s failed for %s", stage.__name__, run.run_date)
-            run.log.record(stage.__name__, "failed", error=f"{type(error).__name__}: {error}")
-        else:
-            run.log.record(stage.__name__, "succeeded", figures)
-            return
-    run.failed = True
+    release, figures = Release.current(run.spark, run.lake.path("gold")), run.logs[day].figures
+    is_sound = figures["clubs"] > 0 and figures["failed_tests"] == 0
+    if is_sound and release.notes.get("run_date", "") < str(day):
+        release = release.replace(gold.read_gold_views(run.spark, run.schema)).publish(run_date=str(day))
+    return {day: {"published": int(release.notes.get("run_date") == str(day))}}
+
+
+def _rows_per_day(rows: DataFrame, day_column: str, figure: str) -> Counts:
+    return {day: {figure: count} for day, count in rows.groupBy(day_column).count().collect()}
+
+
+def _run_stage(run: Run, stage: Stage, days: Sequence[date]) -> None:
+    for day in run.failed.intersection(days):
+        run.logs[day].record(stage.__name__, "skipped")
+    due = [day for day in days if day not in run.failed]
+    if due and not _attempt(run, stage, due):
+        # The retry takes one date at a time, so that a bad date cannot fail the others.
+        run.failed.update(day for day in due if not _attempt(run, stage, [day]))
+
+
+def _attempt(run: Run, stage: Stage, days: Sequence[date]) -> bool:
+    try:
+        counts = stage(run, *days)
+    except Exception as error:
+        logger.exception("Stage %s failed for %s", stage.__name__, ", ".join(map(str, days)))
+        for day in days:
+            run.logs[day].record(stage.__name__, "failed", error=f"{type(error).__name__}: {error}")
+        return False
+    for day in days:
+        run.logs[day].record(stage.__name__, "succeeded", counts.get(day))
+    return True

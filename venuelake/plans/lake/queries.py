@@ -206,4 +206,5 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every date of the fetched pages through to published Gold, and summarise each date."""
-    return daily.run_days(read_table(spark, data_dir, "api_pages"), work_folder(spark, "lake"), work_schema(spark))
+    fetched = read_json_table(spark, data_dir, "api_pages")
+    return daily.run_days(fetched, work_folder(spark, "lake"), work_schema(spark))

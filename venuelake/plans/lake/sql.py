@@ -1,7 +1,7 @@
 """The results of ``queries`` in DuckDB SQL, and the common table expressions that other packages share."""
 
 from venuelake.functions.duckdb_sql import flag, instant, integer, json_object, local_date, number
-from venuelake.schemas import SERVICE_KINDS, SILVER
+from venuelake.schemas import SERVICE_KINDS, SILVER, SILVER_KEYS
 
 UNION = "\nUNION ALL "
 
@@ -211,7 +211,7 @@ _OUTCOMES = UNION.join(
         WHEN row_number() OVER (PARTITION BY {", ".join(SILVER[name].names)}) > 1 THEN 'repeat'
         WHEN location_id NOT IN (FROM sound) THEN '{"conflict" if name == "clubs" else "orphan"}'
         ELSE 'kept' END AS outcome FROM silver_{name}"""
-    for name, key in zip(SILVER, ("location_id", "facility_id", "feature_id", "activity_id", "plan_name", "opening_hours"))
+    for name, (*_, key) in SILVER_KEYS.items()
 )
 
 QUARANTINE_AND_PUBLISH = f"""WITH sound AS (
@@ -226,7 +226,8 @@ clubs AS (
     QUALIFY row_number() OVER (PARTITION BY run_date, id ORDER BY fetched_at DESC, fetch_id DESC, list_index DESC) = 1),
 hours AS (SELECT run_date, unnest({_HOURS}) AS slot FROM clubs),
 elements AS ({UNION.join(
-    f"SELECT run_date, '{name}' AS kind, unnest({field(f'{name}[*]')}) AS e FROM clubs" for name in SERVICE_KINDS.values()
+    f"SELECT run_date, '{name}' AS kind, unnest({field(f'{name}[*]')}) AS e FROM clubs"
+    for name in SERVICE_KINDS.values()
 )}),
 failed(run_date, test) AS (
     SELECT run_date, kind || unnest([' dimension', ' bridge']) FROM elements WHERE (e ->> 'id') IS NULL

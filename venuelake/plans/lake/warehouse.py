@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.concurrency import in_parallel
-from venuelake.functions.nested import constant_map
 from venuelake.operators.checks import require_passed
-from venuelake.operators.profiles import relation_sizes
 from venuelake.plans.lake.silver_job import day_paths
 from venuelake.sources.catalog import qualified, replace_table
-from venuelake.sources.tables import read_datasets, settled
+from venuelake.sources.tables import literal_rows, read_datasets
+
+REPORT = "table_name string, column_names string, source_rows bigint, loaded_rows bigint, loaded_locations bigint"
 
 
 def load_day(spark: SparkSession, run_date: date, silver_root: str, schema: str) -> DataFrame:
@@ -28,23 +28,13 @@ def load_datasets(spark: SparkSession, paths: Mapping[str, str], schema: str) ->
     """
     sources = {dataset.upper(): rows for dataset, rows in read_datasets(spark, paths).items()}
 
-    def load(table: str) -> tuple[str, int]:
-        rows = sources[table]
-        replace_table(rows.toDF(*(column.upper() for column in rows.columns)), schema, table)
-        return table, rows.count()
+    def load(table: str) -> tuple:
+        source = sources[table]
+        replace_table(source.toDF(*(column.upper() for column in source.columns)), schema, table)
+        loaded = spark.table(qualified(schema, table))
+        loaded_rows, loaded_locations = loaded.agg(F.count("*"), F.count_distinct("LOCATION_ID")).first()
+        return table, ",".join(loaded.columns), source.count(), loaded_rows, loaded_locations
 
-    report = settled(reconcile(spark, schema, dict(in_parallel(spark, load, sources))))
+    report = literal_rows(spark, in_parallel(spark, load, sources), REPORT)
     require_passed(report, "The load", passed=F.col("source_rows") == F.col("loaded_rows"))
     return report
-
-
-def reconcile(spark: SparkSession, schema: str, source_rows: Mapping[str, int]) -> DataFrame:
-    """The rows and clubs found in each table, beside the number of rows that its source had."""
-    tables = {table: spark.table(qualified(schema, table)) for table in source_rows}
-    return relation_sizes(tables, "LOCATION_ID").select(
-        F.col("relation_name").alias("table_name"),
-        F.array_join("column_names", ",").alias("column_names"),
-        F.try_element_at(constant_map(source_rows), "relation_name").cast("bigint").alias("source_rows"),
-        F.col("row_count").alias("loaded_rows"),
-        F.col("key_values").alias("loaded_locations"),
-    )

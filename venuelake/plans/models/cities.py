@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from venuelake.functions.geo import grid_cell, point
 from venuelake.operators.joins import attach
-from venuelake.operators.ranking import top_per_key
-from venuelake.plans.lake.snapshot import club_positions
+from venuelake.operators.ranking import first_per_key
+from venuelake.plans.lake.snapshot import POSITION, club_positions
 from venuelake.plans.models.features import data_role
 from venuelake.sources.workspace import materialize
 
@@ -29,15 +29,15 @@ def infer_cities(clubs: DataFrame) -> DataFrame:
     examples = materialize(examples.withColumn("data_role", data_role("actual_city", "unknown")))
     is_train = F.col("data_role") == "train"
 
-    placed = examples.select("*", point(F.col("latitude"), F.col("longitude")).alias("point"))
+    placed = examples.select("*", point(*POSITION).alias("point"))
     placed = placed.select("*", F.posexplode(F.lit(CELL_SIDES)).alias("grid", "side"))
     placed = placed.withColumn("cell", grid_cell(F.col("point"), F.col("side"), F.col("grid") * SHIFT_PER_GRID % 1))
     votes = placed.where(is_train).groupBy("grid", "cell", F.col("actual_city").alias("city")).count()
-    winners = top_per_key(votes, ["grid", "cell"], [F.desc("count"), "city"], 1)
+    winners = first_per_key(votes, ["grid", "cell"], [F.desc("count"), "city"])
 
     ballots = attach(placed.where(~is_train).select("location_id", "grid", "side", "cell"), winners, ["grid", "cell"])
     support = ballots.groupBy("location_id", "city").agg(F.sum(F.col("count") / F.col("side") ** 2).alias("support"))
-    best = top_per_key(support, ["location_id"], [F.desc("support"), "city"], 1)
+    best = first_per_key(support, ["location_id"], [F.desc("support"), "city"])
     inferred = F.when(is_train, F.col("actual_city")).otherwise(F.col("city")).alias("inferred_city")
     return examples.join(best, "location_id", "left").select("location_id", "data_role", "actual_city", inferred)
 

@@ -13,6 +13,7 @@ VOCABULARY_SIZE = 256
 
 
 def is_held_out(club: Column) -> Column:
+    """Whether a club id belongs to the fifth that models are tested on."""
     return club % HOLDOUT_DIVISOR == 0
 
 

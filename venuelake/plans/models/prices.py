@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
@@ -18,6 +18,9 @@ from venuelake.sources.workspace import materialize
 
 FLAGS = ("opened", "franchise", "sales_available")
 
+# A missing flag lies halfway between false and true.
+UNKNOWN_FLAG = 0.5
+
 # A price nearer to ten times (or a tenth of) its estimate than to the estimate is taken for a slip.
 SLIP = math.log(10) / 2
 SLIP_WEIGHT = 1e-6
@@ -27,22 +30,6 @@ SERVICE_PRIOR = 0.5
 CITY_PRIOR = 3
 
 
-def _examples(silver: Datasets) -> DataFrame:
-    """One row per club with its role, its price and the model's inputs."""
-    clubs = silver["clubs"].where(F.isnotnull("location_id")).groupBy("location_id").agg(
-        F.max(finite_positive(F.col("price_black"))).alias("actual_price"),
-        F.min("city_state").alias("city_state"),
-        *(F.coalesce(F.max(F.col(flag).cast("double")), F.lit(0.5)).alias(flag) for flag in FLAGS),
-    )
-    members = materialize(service_baskets(silver))
-    vocabulary = list(popular_items(members))
-    baskets = basket_items(members, vocabulary).withColumnRenamed("basket", "location_id")
-    clubs = clubs.join(baskets, "location_id", "left").withColumn("items", F.coalesce("items", F.array()))
-    inputs = VectorAssembler(inputCols=["vector", *FLAGS], outputCol="features").transform(with_vectors(clubs, vocabulary))
-    role, label = data_role("actual_price", "unpriced").alias("data_role"), F.log("actual_price").alias("label")
-    return materialize(inputs.select("location_id", role, "actual_price", "city_state", "features", label))
-
-
 def estimate_prices(silver: Datasets) -> DataFrame:
     """Each club's ``data_role``, ``actual_price`` and ``estimated_price``, learned from train clubs only.
 
@@ -63,19 +50,50 @@ def estimate_prices(silver: Datasets) -> DataFrame:
     model = learner.setWeightCol("weight").fit(weighted)
 
     effect = (F.sum(weight * residual) / (F.sum(weight) + CITY_PRIOR)).alias("city_effect")
-    cities = model.transform(train).where(F.isnotnull("city_state")).groupBy("city_state").agg(effect)
+    cities = model.transform(train).where("city_state IS NOT NULL").groupBy("city_state").agg(effect)
     predicted = attach(model.transform(examples).drop("features"), cities, ["city_state"], "left")
     # Cents are enough, and hide the last digits, which depend on the order of summation.
     estimate = F.round(F.exp(F.col("prediction") + F.coalesce("city_effect", F.lit(0.0))), 2)
-    return predicted.select(*shown, F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest)).alias("estimated_price"))
+    within_known_prices = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
+    return predicted.select(*shown, within_known_prices.alias("estimated_price"))
 
 
 def estimate_errors(estimates: DataFrame) -> DataFrame:
     """The test clubs' median absolute error, beside that of always guessing the median train price."""
-    role, actual = F.col("data_role"), F.col("actual_price")
+    role, actual, method = F.col("data_role"), F.col("actual_price"), F.col("method")
     guess = median_per_key(estimates.where(role == "train"), ["data_role"], "actual_price").select("median").scalar()
-    test = estimates.where((role == "test") & F.isnotnull("estimated_price"))
-    errors = test.select(F.abs(actual - F.col("estimated_price")).alias("model"), F.abs(actual - guess).alias("baseline"))
-    medians = median_per_key(errors.unpivot([], errors.columns, "method", "error"), ["method"], "error")
-    by_method = [F.max(F.when(F.col("method") == m, F.col("median"))).alias(f"{m}_error") for m in errors.columns]
-    return medians.agg(total("row_count", where=F.col("method") == "model").alias("test_clubs"), *by_method)
+    errors = (
+        estimates.where((role == "test") & F.isnotnull("estimated_price"))
+        .select(F.abs(actual - F.col("estimated_price")).alias("model"), F.abs(actual - guess).alias("baseline"))
+        .unpivot([], ["model", "baseline"], "method", "error")
+    )
+
+    def median_error(name: str) -> Column:
+        return F.max(F.when(method == name, F.col("median"))).alias(f"{name}_error")
+
+    test_clubs = total("row_count", where=method == "model").alias("test_clubs")
+    return median_per_key(errors, ["method"], "error").agg(test_clubs, median_error("model"), median_error("baseline"))
+
+
+def _examples(silver: Datasets) -> DataFrame:
+    """One row per club with its role, its price and the model's inputs."""
+    identified = silver["clubs"].where("location_id IS NOT NULL")
+    clubs = identified.groupBy("location_id").agg(
+        F.max(finite_positive(F.col("price_black"))).alias("actual_price"),
+        F.min("city_state").alias("city_state"),
+        *(F.coalesce(F.max(F.col(flag).cast("double")), F.lit(UNKNOWN_FLAG)).alias(flag) for flag in FLAGS),
+    )
+    members = materialize(service_baskets(silver))
+    vocabulary = list(popular_items(members))
+    baskets = basket_items(members, vocabulary).withColumnRenamed("basket", "location_id")
+    clubs = clubs.join(baskets, "location_id", "left").withColumn("items", F.coalesce("items", F.array()))
+    assembler = VectorAssembler(inputCols=["vector", *FLAGS], outputCol="features")
+    examples = assembler.transform(with_vectors(clubs, vocabulary)).select(
+        "location_id",
+        data_role("actual_price", "unpriced").alias("data_role"),
+        "actual_price",
+        "city_state",
+        "features",
+        F.log("actual_price").alias("label"),
+    )
+    return materialize(examples)

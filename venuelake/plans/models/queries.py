@@ -1,28 +1,37 @@
 """The models over a folder of input tables. Each publishes its ``results`` with their ``quality``."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.operators.similarity import most_similar
-from venuelake.plans.lake.snapshot import service_baskets
+from venuelake.plans.lake.snapshot import CLUBS_AND_SERVICES, service_baskets
 from venuelake.plans.models import cities, prices, recommendations, segments
 from venuelake.sources.releases import Release
-from venuelake.sources.tables import read_silver, read_table
+from venuelake.sources.tables import Datasets, read_silver, read_table, settled
 from venuelake.sources.workspace import materialize, work_folder
 
+logger = logging.getLogger(__name__)
+
 MIN_SIMILARITY = 0.7
 
 
+def _services(spark: SparkSession, data_dir: str) -> Datasets:
+    return read_silver(spark, data_dir, *CLUBS_AND_SERVICES)
+
+
 def _publish(results: DataFrame, measure: Callable[[DataFrame], DataFrame], purpose: str) -> Release:
     spark = results.sparkSession
     draft = Release.current(spark, work_folder(spark, purpose)).replace({"results": results})
-    return draft.replace({"quality": measure(draft.read("results"))}).publish()
+    quality = settled(measure(draft.read("results")))
+    logger.info("The %s in %s, measured on held-out clubs: %s", purpose, draft.root, quality.first().asDict())
+    return draft.replace({"quality": quality}).publish()
 
 
 def _price_model(spark: SparkSession, data_dir: str) -> Release:
-    return _publish(prices.estimate_prices(read_silver(spark, data_dir)), prices.estimate_errors, "prices")
+    return _publish(prices.estimate_prices(_services(spark, data_dir)), prices.estimate_errors, "prices")
 
 
 def _activity_model(spark: SparkSession, data_dir: str) -> Release:
@@ -38,13 +47,13 @@ def _city_model(spark: SparkSession, data_dir: str) -> Release:
 
 def approx_similar_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each club, a look-alike anywhere in the network with nearly the same services."""
-    members = materialize(service_baskets(read_silver(spark, data_dir)))
+    members = materialize(service_baskets(_services(spark, data_dir)))
     return most_similar(members, MIN_SIMILARITY).toDF("location_id", "similar_id", "similarity")
 
 
 def club_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six types of club, learned from the services that clubs offer."""
-    return segments.club_segments(read_silver(spark, data_dir), work_folder(spark, "segments"))
+    return segments.club_segments(_services(spark, data_dir), work_folder(spark, "segments"))
 
 
 def price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.operators.itemsets import bitmaps, common_pair_counts
-from venuelake.operators.joins import attach
+from venuelake.operators.joins import union_all
 from venuelake.operators.ranking import number_rows, top_per_key
 from venuelake.plans.models.features import HOLDOUT_DIVISOR, VOCABULARY_SIZE, basket_items, is_held_out, popular_items
 from venuelake.sources.tables import literal_rows
@@ -16,6 +16,8 @@ from venuelake.sources.workspace import materialize, materialize_counting
 
 SUGGESTIONS = 3
 
+METHODS = ["model", "baseline"]
+
 MIN_ACTIVITIES_TO_HIDE = 3
 
 RIDGE_PER_CLUB = 0.02
@@ -26,14 +28,15 @@ POPULARITY_WEIGHT = 1e-3
 
 def hold_out(activities: DataFrame) -> DataFrame:
     """The distinct ``basket`` (club) and ``item`` (activity) pairs, with one ``hidden`` at each held-out club."""
-    pairs = activities.select(F.col("location_id").alias("basket"), F.col("activity_id").alias("item")).dropna().distinct()
+    pairs = activities.select("location_id", "activity_id").toDF("basket", "item").dropna().distinct()
     club = F.col("basket")
     numbered = number_rows(pairs.where(is_held_out(club)), ["basket", "item"], "position")
     sizes = numbered.groupBy(club).agg(F.min("position").alias("first"), F.count("*").alias("size"))
     position = F.col("first") + F.abs(F.expr(f"basket div {HOLDOUT_DIVISOR}")) % F.col("size")
-    chosen = sizes.where(F.col("size") >= MIN_ACTIVITIES_TO_HIDE).select(position.alias("position"), F.lit(True).alias("hidden"))
+    hiding = sizes.where(F.col("size") >= MIN_ACTIVITIES_TO_HIDE)
+    chosen = hiding.select(position.alias("position"), F.lit(True).alias("hidden"))
     tested = numbered.join(chosen, "position", "left").drop("position")
-    return materialize(tested.unionByName(pairs.where(~is_held_out(club)), allowMissingColumns=True).fillna(False))
+    return materialize(union_all([tested, pairs.where(~is_held_out(club))]).fillna(False))
 
 
 def recommend(members: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -47,11 +50,7 @@ def recommend(members: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> Dat
     items = sorted(support)
     baskets, count = materialize_counting(basket_items(members, items, F.count("*").alias("size")))
 
-    gram = np.diag([float(support[item]) for item in items])
-    listed = literal_rows(members.sparkSession, [(item,) for item in items], "item bigint")
-    together = common_pair_counts(bitmaps(members, listed, count)).toArrow()
-    a, b = (np.searchsorted(items, together[end].to_numpy()) for end in ("item_a", "item_b"))
-    gram[a, b] = gram[b, a] = together["baskets"].to_numpy()
+    gram = _together(members, items, count) + np.diag([support[item] for item in items])
     precision = np.linalg.inv(gram + RIDGE_PER_CLUB * count * np.eye(len(items)))
     weights = np.eye(len(items)) - precision / np.diag(precision)
 
@@ -63,9 +62,21 @@ def recommend(members: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> Dat
     return top_per_key(scored, ["basket", "method"], [F.desc("score"), "item"], SUGGESTIONS)
 
 
+def _together(members: DataFrame, items: list[int], baskets: int) -> np.ndarray:
+    """For every two different ones of the sorted ``items``, the number of baskets that have both."""
+    listed = literal_rows(members.sparkSession, [(item,) for item in items], "item bigint")
+    pairs = common_pair_counts(bitmaps(members, listed, baskets)).toArrow()
+    a, b = (np.searchsorted(items, pairs[end].to_numpy()) for end in ("item_a", "item_b"))
+    counts = np.zeros((len(items), len(items)))
+    counts[a, b] = counts[b, a] = pairs["baskets"].to_numpy()
+    return counts
+
+
 def _scorer(
     items: np.ndarray, weights: np.ndarray, popularity: np.ndarray
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Score a batch of baskets by one matrix product, and keep each method's best items that they lack."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["items"]
@@ -77,8 +88,8 @@ def _scorer(
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
                 rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
                 columns = best[rows, places]
-                found = [pa.repeat(method, len(rows)), batch["basket"].take(rows), items[columns], scores[rows, columns]]
-                yield pa.record_batch(found, ["method", "basket", "item", "score"])
+                found = {"basket": batch["basket"].take(rows), "item": items[columns], "score": scores[rows, columns]}
+                yield pa.record_batch({"method": pa.repeat(method, len(rows)), **found})
 
     return score
 
@@ -93,14 +104,13 @@ def _beyond_vocabulary(members: DataFrame, baskets: DataFrame, items: list[int],
     short = baskets.where(len(items) - F.array_size("items") < SUGGESTIONS)
     ranks = F.sequence(F.lit(0), F.col("size") - F.array_size("items") + SUGGESTIONS - 1)
     wanted = short.select("basket", F.explode(ranks).alias("rank")).join(ranked, "rank")
-    return wanted.join(others, ["basket", "item"], "left_anti").select(
-        F.explode(F.lit(["model", "baseline"])).alias("method"), "basket", "item", (F.col("count") * per_basket).alias("score")
-    )
+    lacking = wanted.join(others, ["basket", "item"], "left_anti").withColumn("score", F.col("count") * per_basket)
+    return lacking.select(F.explode(F.lit(METHODS)).alias("method"), "basket", "item", "score")
 
 
 def hit_rates(pairs: DataFrame, suggestions: DataFrame) -> DataFrame:
     """How often the model, and the baseline, suggest the activity that a club hid."""
     tried = pairs.where("hidden").join(suggestions, ["basket", "item"], "left")
     clubs = F.count_distinct("basket")
-    rates = [F.try_divide(F.count_if(F.col("method") == m), clubs).alias(f"{m}_hit_rate") for m in ("model", "baseline")]
+    rates = [F.try_divide(F.count_if(F.col("method") == name), clubs).alias(f"{name}_hit_rate") for name in METHODS]
     return tried.agg(clubs.alias("test_clubs"), *rates)

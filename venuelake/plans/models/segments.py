@@ -32,10 +32,11 @@ def club_segments(silver: Datasets, root: str, segments: int = SEGMENTS) -> Data
     """
     members, offers = materialize_counting(service_baskets(silver))
     assigned = _assign(members, offers, segments)
+    # The sizes, like the norms below, have one row per segment.
     sizes = F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("segment_clubs")))
     placed = attach(members, assigned, ["basket"])
-    profiles = placed.groupBy("segment", F.col("item").alias("service")).count().join(sizes, "segment")
-    profiles = profiles.select("segment", "service", "segment_clubs", (F.col("count") / F.col("segment_clubs")).alias("share"))
+    counted = placed.groupBy("segment", F.col("item").alias("service")).count().join(sizes, "segment")
+    profiles = counted.withColumn("share", F.col("count") / F.col("segment_clubs")).drop("count")
     profiles = Release.current(members.sparkSession, root).replace({"profiles": profiles}).publish().read("profiles")
 
     # For a 0/1 vector v and a mean m: |v - m|^2 = |v| - 2 v.m + |m|^2.
@@ -50,10 +51,12 @@ def club_segments(silver: Datasets, root: str, segments: int = SEGMENTS) -> Data
 
 
 def _assign(members: DataFrame, offers: int, segments: int) -> DataFrame:
+    """Each ``basket`` with its ``segment``."""
     if not offers:
         return members.select("basket", F.lit(0).alias("segment"))
     vocabulary = list(popular_items(members))
-    fingerprint = F.concat_ws(":", *(F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (1, 2))).alias("fingerprint")
+    set_hashes = [F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (1, 2)]
+    fingerprint = F.concat_ws(":", *set_hashes).alias("fingerprint")
     # k-means draws its starts partition by partition. A layout that follows from the data alone makes the
     # result the same on any cluster.
     partitions = max(MIN_PARTITIONS, math.ceil(offers / OFFERS_PER_PARTITION))

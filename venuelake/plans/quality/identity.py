@@ -1,42 +1,24 @@
-"""Recognise one club under several ids, by exact links and by resemblance."""
+"""Give one identity to a club that comes back under new ids with its old permalink or address."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.geo import arc_km, chord, grid_cell, is_valid_position, point
-from venuelake.functions.text import fold_text, jaccard, minhashes, trigrams
 from venuelake.operators.components import with_component
-from venuelake.operators.decoding import with_column_once
 from venuelake.operators.joins import attach
-from venuelake.operators.ranking import first_per_key
-from venuelake.plans.lake.cleaning import typed
+from venuelake.plans.lake.cleaning import typed_records
 from venuelake.sources.workspace import materialize
 
-# Closeness falls from 1 at the same spot to 0 at this distance.
-NEARBY_KM = 0.3
-MIN_SCORE = 0.7
-
-BANDS = 8
-HASHES_PER_BAND = 2
-
 
 def club_identities(records: DataFrame) -> DataFrame:
     """Each id's ``identity_id``: the smallest id that a shared permalink or address connects it with.
 
-    Every id is linked to the smallest id with the same text only, so a text that many ids share makes a
-    star and not a clique.
+    Every id is linked to the smallest id with the same text. That connects exactly the ids that linking every
+    two of them would, but a text that many ids share makes a star and not a clique.
     """
-
-    def link(*fields: str) -> Column:
-        texts = F.array(*map(typed, fields))
-        return F.when(F.forall(texts, lambda text: text != ""), texts)
-
-    links = F.array(link("permalink"), link("address_first_line", "city_state"))
-    uses = records.select(typed("location_id"), F.explode(links).alias("link")).where(F.isnotnull("location_id"))
-    uses = materialize(uses.distinct())
-    linking = uses.where(F.isnotnull("link"))
+    uses = materialize(_link_uses(records))
+    linking = uses.where("link IS NOT NULL")
     hubs = linking.groupBy("link").agg(F.min("location_id").alias("a"), F.count("*").alias("ids"))
-    edges = attach(linking, hubs.where(F.col("ids") > 1), ["link"]).select("a", F.col("location_id").alias("b"))
+    edges = attach(linking, hubs.where("ids > 1"), ["link"]).select("a", F.col("location_id").alias("b"))
 
     ids = with_component(uses.select("location_id").distinct(), "location_id", edges)
     identities = ids.groupBy("component").agg(
@@ -45,66 +27,13 @@ def club_identities(records: DataFrame) -> DataFrame:
     return attach(ids, identities, ["component"]).drop("component")
 
 
-def _listings(records: DataFrame) -> DataFrame:
-    """Every different way in which an id was listed, with the trigrams of its name and address."""
-    fields = ("location_id", "club_name", "address_first_line", "city_state", "latitude", "longitude")
-    listed = records.select(*map(typed, fields)).where(F.isnotnull("location_id")).distinct()
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    return listed.select(
-        F.struct("location_id", F.xxhash64(F.to_json(F.struct(*fields))).alias("version")).alias("listing"),
-        "club_name",
-        trigrams(fold_text(F.col("club_name"))).alias("name"),
-        trigrams(fold_text(F.col("address_first_line"))).alias("address"),
-        fold_text(F.col("city_state")).alias("city"),
-        F.when(is_valid_position(latitude, longitude), point(latitude, longitude)).alias("point"),
-    )
-
-
-def _blocks(listings: DataFrame) -> DataFrame:
-    """The blocks of each listing. In each band, listings share one if two of their three signals agree."""
-    band = F.col("band")
-    signals = {
-        **{c: F.when(F.array_size(c) > 0, minhashes(F.col(c), band, HASHES_PER_BAND)) for c in ("name", "address")},
-        "point": F.when(F.isnotnull("point"), grid_cell(F.col("point"), 2 * NEARBY_KM, band / BANDS)),
-    }
-    banded = listings.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-    banded = with_column_once(banded, "signal", F.struct(*(value.alias(name) for name, value in signals.items())))
+def _link_uses(records: DataFrame) -> DataFrame:
+    """Each id with each ``link`` that it has had: a permalink, a full address, or null for a missing one."""
 
-    def block(first: str, second: str, *more: str) -> Column:
-        a, b = F.col("signal")[first], F.col("signal")[second]
-        return F.when(a.isNotNull() & b.isNotNull(), F.xxhash64(F.lit(first + second), band, a, b, *more))
-
-    blocks = F.array(block("name", "point"), block("address", "point"), block("name", "address", "city"))
-    return banded.select("listing", F.explode(F.array_compact(blocks)).alias("block"))
-
-
-def likely_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """Ids that are probably the same club as the smaller id ``duplicate_of``, with the evidence.
-
-    The signals are the trigram similarity of names, that of addresses, and closeness. A relisted club often
-    changes one of them, so ``score`` is the mean of the best two. Each listing is compared with the first
-    listing of each of its 24 blocks. The work is thus linear however crowded a block is, and many copies
-    of one club come out as a star around its smallest id.
-    """
-    listings = materialize(_listings(records))
-    blocks = materialize(_blocks(listings))
-    shared = blocks.groupBy("block").agg(F.min("listing").alias("first"), F.max("listing.location_id").alias("last"))
-    shared = shared.where(F.col("first.location_id") < F.col("last"))
-    pairs = attach(blocks, shared, ["block"]).where(F.col("listing.location_id") != F.col("first.location_id"))
-    described = listings.select("listing", F.struct("club_name", "name", "address", "point"))
-    pairs = attach(pairs.select("listing", "first").distinct(), described.toDF("listing", "a"), ["listing"])
-    pairs = attach(pairs, described.toDF("first", "b"), ["first"])
+    def link(*fields: str) -> Column:
+        shortest = F.array_min(F.array(*(F.coalesce(F.octet_length(field), F.lit(0)) for field in fields)))
+        return F.when(shortest > 0, F.array(*fields))
 
-    evidence = pairs.select(
-        F.col("listing.location_id").alias("location_id"),
-        F.col("first.location_id").alias("duplicate_of"),
-        F.col("a.club_name").alias("club_name"),
-        F.col("b.club_name").alias("duplicate_name"),
-        jaccard(F.col("a.name"), F.col("b.name")).alias("name_similarity"),
-        jaccard(F.col("a.address"), F.col("b.address")).alias("address_similarity"),
-        arc_km(chord(F.col("a.point"), F.col("b.point"))).alias("distance_km"),
-    )
-    signals = F.col("name_similarity"), F.col("address_similarity"), 1 - F.col("distance_km") / NEARBY_KM
-    ranked = F.sort_array(F.array(*(F.greatest(signal, F.lit(0.0)) for signal in signals)), asc=False)
-    scored = evidence.withColumn("score", (ranked[0] + ranked[1]) / 2).where(F.col("score") >= min_score)
-    return first_per_key(scored, evidence.columns[:2], [F.desc("score"), *evidence.columns[2:]])
+    texts = typed_records(records, ["permalink", "address_first_line", "city_state"])
+    links = F.array(link("permalink"), link("address_first_line", "city_state"))
+    return texts.select("location_id", F.explode_outer(links).alias("link")).distinct()

@@ -1,20 +1,15 @@
 """What the Bronze lines really hold, as JSON and before any schema is applied."""
 
-import json
-from collections import Counter
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuelake.functions import json_text
 from venuelake.functions.aggregates import total
-from venuelake.functions.nested import constant_map, last_per_key, struct_with
-from venuelake.operators.decoding import with_column_once
-from venuelake.schemas import DAY, RAW_FIELDS, TEXT, struct_of
+from venuelake.functions.nested import constant_map, first_per_field
+from venuelake.operators.decoding import decode_records, with_column_once
+from venuelake.plans.lake.cleaning import rejection_reason
+from venuelake.schemas import DAY, RAW_FIELDS, TEXT
 from venuelake.sources.workspace import materialize
 
 # The JSON kind that each raw field is declared to have.
@@ -30,25 +25,36 @@ def tally_lines(lines: DataFrame) -> DataFrame:
     Kind ``bad_line`` counts the lines that are not one JSON object, and ``record`` the others, with their
     raw id as the name. Kinds ``object``, ``array``, ``scalar`` and ``null`` count top-level fields by name.
     """
-    text = F.col("line_text")
-    is_risky = json_text.may_have_lookalikes(text)
-    padded = lines.withColumn("padded", F.when(is_risky, json_text.pad_lookalikes(text)).otherwise(text))
-    parsed = json_text.parse_sealed(json_text.sealed(F.col("padded")), T.MapType(TEXT, TEXT))
-    is_record = json_text.holds_one_object(F.col("parsed"), F.col("padded")) & F.isnull("parsed.misfit")
-    members = F.when(is_record, last_per_key(json_text.sealed_object(F.col("parsed"))))
-    records = with_column_once(with_column_once(padded, "parsed", parsed), "members", members)
-
-    # Padding may have changed the id itself, so the few padded lines give theirs in a parse of their own.
-    unpadded_id = json_text.parse_json(text, struct_of(location_id=TEXT))["location_id"]
-    raw_id = F.when(F.col("padded") == text, F.col("members.location_id")).otherwise(unpadded_id)
-    line = F.when(F.isnull("members"), struct_with(kind="bad_line", name=None))
-    line = line.otherwise(struct_with(kind="record", name=raw_id))
-    # The null entry stands for the line itself.
-    entries = F.concat(F.array(F.lit(None)), F.coalesce(F.map_entries("members"), F.array()))
-    facts = records.withColumn("line", line).select(DAY, "line", F.inline(entries))
-    field = struct_with(kind=json_text.json_kind(F.col("value")), name=F.col("key"))
-    facts = facts.select(DAY, F.when(F.isnull("key"), F.col("line")).otherwise(field).alias("fact"))
-    return materialize(facts.groupBy(DAY, "fact.kind", "fact.name").count())
+    members = F.col("members")
+    id_place = F.array_position(members["name"], "location_id").cast("int")
+    records = _with_members(lines).select(
+        DAY,
+        F.when(F.isnull(members), "bad_line").otherwise("record").alias("line_kind"),
+        F.get(members["text"], id_place - 1).alias("raw_id"),
+        # The null in front stands for the line itself.
+        F.concat(F.array(F.lit(None)), F.coalesce(members, F.array())).alias("facts"),
+    )
+    facts, is_line = records.select("*", F.inline_outer("facts")), F.isnull("name")
+    kind = F.when(is_line, F.col("line_kind")).otherwise(json_text.json_kind(F.col("shape")))
+    return materialize(facts.groupBy(DAY, kind.alias("kind"), F.coalesce("name", "raw_id").alias("name")).count())
+
+
+def _with_members(lines: DataFrame) -> DataFrame:
+    """Add ``members``: each top-level ``name`` with its ``text`` and its ``shape``; null for a bad line."""
+    text, parsed, as_texts = F.col("line_text"), F.col("parsed"), T.MapType(TEXT, TEXT)
+    plain, padded = json_text.sealed_object(parsed), json_text.parse_json(json_text.pad_lookalikes(text), as_texts)
+    shapes = F.map_values(F.when(json_text.may_have_lookalikes(text), padded).otherwise(plain))
+    listed = F.arrays_zip(F.map_keys(plain).alias("name"), F.map_values(plain).alias("text"), shapes.alias("shape"))
+    is_record = json_text.holds_one_object(parsed, text) & F.isnull(parsed["misfit"])
+    lines = with_column_once(lines, "parsed", json_text.parse_sealed(json_text.sealed(text), as_texts))
+    lines = lines.withColumn("listed", F.when(is_record, F.reverse(listed)))
+    return lines.withColumn("members", first_per_field(F.col("listed"), "name"))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that the Silver job would set aside, each with its ``reason``."""
+    decoded = decode_records(lines, json_text.on_one_line("line_text"), ["location_id"])
+    return decoded.select(*lines.columns, rejection_reason("location_id", decoded=True)).where("reason IS NOT NULL")
 
 
 def _field_counts(tally: DataFrame) -> DataFrame:
@@ -103,60 +109,3 @@ def day_profile(tally: DataFrame) -> DataFrame:
         F.count_if(is_record & (count > 1)).alias("duplicated_ids"),
         total(count, where=is_record & F.isnull("name")).alias("null_id_rows"),
     )
-
-
-def json_paths(lines: DataFrame) -> DataFrame:
-    """Every ``json_path`` and ``json_kind`` inside the records: how often, in how many, from when to when.
-
-    Nesting has no fixed depth, so each Arrow batch is walked in Python. It is summed up there as well, and
-    only one row per day and path leaves a batch, instead of one per value.
-    """
-    schema = f"{DAY} date, json_path string, json_kind string, occurrences long, records long"
-    found = lines.select(DAY, "line_text").mapInArrow(_path_counter(), schema)
-    return found.groupBy("json_path", "json_kind").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("records").alias("records"),
-        F.min(DAY).alias("first_date"),
-        F.max(DAY).alias("last_date"),
-    )
-
-
-def _path_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    kinds = {"dict": "object", "list": "array", "str": "string", "float": "number", "bool": "boolean"}
-
-    def paths(line: str) -> list[tuple[str, type]]:
-        try:
-            # int() refuses NaN and Infinity, which Python would otherwise accept as JSON.
-            record = json.loads(line, parse_int=float, parse_constant=int)
-        except (ValueError, RecursionError):
-            return []
-        values = list(record.items()) if isinstance(record, dict) else []
-        for path, value in values:
-            if isinstance(value, dict):
-                values += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif isinstance(value, list):
-                values += [(f"{path}[]", element) for element in value]
-        return [(path, type(value)) for path, value in values]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for day in batch[DAY].unique():
-                occurrences, records = Counter(), Counter()
-                for line in batch["line_text"].filter(pc.equal(batch[DAY], day)).to_pylist():
-                    found = paths(line)
-                    occurrences.update(found)
-                    records.update(set(found))
-                rows = [
-                    {
-                        DAY: day.as_py(),
-                        "json_path": path.encode(errors="replace").decode(),
-                        "json_kind": kinds.get(kind.__name__, "null"),
-                        "occurrences": times,
-                        "records": records[path, kind],
-                    }
-                    for (path, kind), times in occurrences.items()
-                ]
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
-
-    return count

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.plans.lake.gold import gold_model
 from venuelake.plans.lake.keys import duplicated_keys, key_tally
-from venuelake.plans.quality import clubs, crawls, datasets, identity, lines, records
+from venuelake.plans.quality import clubs, crawls, datasets, discovery, duplicates, identity, lines, records
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_datasets, read_json_table, read_silver, read_table, silver_paths
 from venuelake.sources.workspace import work_folder
@@ -28,7 +28,12 @@ def schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested structure that Bronze really holds, and when each path first and last appeared."""
-    return lines.json_paths(read_json_table(spark, data_dir, "bronze_lines"))
+    return discovery.json_paths(read_json_table(spark, data_dir, "bronze_lines"))
+
+
+def rejected_bronze_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze lines that cannot become Silver rows, with their text and the reason."""
+    return lines.rejected_lines(read_json_table(spark, data_dir, "bronze_lines"))
 
 
 def duplicate_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +109,4 @@ def relisted_club_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_duplicate_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings under different ids that are probably one club, for a person to confirm."""
-    return identity.likely_duplicates(read_table(spark, data_dir, "bronze_records"))
+    return duplicates.likely_duplicates(read_table(spark, data_dir, "bronze_records"))

@@ -1,14 +1,13 @@
 """Reports on parsed Bronze records: what repeats, what is missing, and what Silver would lose."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
 from venuelake.functions.dates import local_date
 from venuelake.functions.nested import struct_with
-from venuelake.operators.joins import union_all
 from venuelake.operators.profiles import duplicate_keys
-from venuelake.plans.lake.cleaning import READERS, daily_records, raw_text, typed
+from venuelake.plans.lake.cleaning import READERS, raw_text, typed
 from venuelake.plans.lake.silver import known_day_key
 from venuelake.schemas import DAY, PRICE_TIERS, RAW_FIELDS, SERVICE_KINDS, WEEKDAYS
 
@@ -32,11 +31,13 @@ def null_profile(records: DataFrame) -> DataFrame:
     # A service list is null exactly when its ids are, and the ids alone are much cheaper to read.
     paths = [f"{field}.id" if field in SERVICE_KINDS.values() else field for field in RAW_FIELDS]
     pattern = sum(F.shiftleft(F.isnull(path).cast("int"), bit) for bit, path in enumerate(paths)).alias("pattern")
-    marked = records.select(DAY, "location_id", "scraped_at", "record_id", pattern)
-    both = union_all([marked.select(DAY, "pattern"), daily_records(marked, ["pattern"])])
-    patterns = both.groupBy(DAY, "pattern").agg(
-        F.count_if(F.isnull("location_id")).alias("raw"), F.count("location_id").alias("kept")
+    marked = records.select(DAY, typed("location_id"), typed("scraped_at"), "record_id", pattern)
+    per_club = marked.groupBy("location_id", DAY, "pattern").agg(
+        F.count("*").alias("raw"), F.max(F.struct("scraped_at", "record_id")).alias("recency")
     )
+    is_latest = F.row_number().over(Window.partitionBy("location_id", DAY).orderBy(F.desc("recency"))) == 1
+    per_club = per_club.withColumn("is_kept", is_latest & F.isnotnull("location_id"))
+    patterns = per_club.groupBy(DAY, "pattern").agg(F.sum("raw").alias("raw"), F.count_if("is_kept").alias("kept"))
     fields = patterns.select("*", F.posexplode(F.lit(list(RAW_FIELDS))).alias("bit", "field_name"))
     is_null = F.getbit("pattern", "bit") == 1
     return fields.groupBy(DAY, "field_name").agg(

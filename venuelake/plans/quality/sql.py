@@ -40,6 +40,10 @@ SELECT json_path, CASE json_type(value) WHEN 'VARCHAR' THEN 'string' WHEN 'OBJEC
     min(ingest_date) AS first_date, max(ingest_date) AS last_date
 FROM inside GROUP BY ALL"""
 
+REJECTED_BRONZE_LINES = f"""WITH {LINES}
+SELECT * EXCLUDE (doc), if(doc IS NULL, 'not_a_json_object', 'unusable_location_id') AS reason
+FROM lines WHERE {integer(field("location_id"))} IS NULL"""
+
 DUPLICATE_LOCATION_IDS = """
 SELECT ingest_date, location_id, count(*) AS records, count(DISTINCT scraped_at) AS scrape_times,
     min(record_id) AS first_record_id, max(record_id) AS last_record_id
@@ -89,7 +93,8 @@ SELECT ingest_date, count(*) AS records, count(*) - lag(count(*)) OVER (ORDER BY
 FROM marked GROUP BY ingest_date"""
 
 VALIDATE_SILVER = UNION.join(
-    f"""SELECT '{name}' AS dataset, coalesce(sum(n), 0)::BIGINT AS row_count, {len(SILVER[name])}::BIGINT AS column_count,
+    f"""SELECT '{name}' AS dataset, coalesce(sum(n), 0)::BIGINT AS row_count,
+    {len(SILVER[name])}::BIGINT AS column_count,
     count(*) FILTER (n > 1) AS duplicate_keys, coalesce(sum(n - 1), 0)::BIGINT AS surplus_rows,
     coalesce(sum(n) FILTER ({" OR ".join(f"{key} IS NULL" for key in keys)}), 0)::BIGINT AS null_key_rows,
     count(*) FILTER (n > 1) = 0 AS passed
@@ -140,7 +145,8 @@ CRAWL_PAGE_CHAINS = f"""WITH RECURSIVE {PAGES}, links AS (
 walk AS (
     SELECT *, [page] AS visited FROM links WHERE page = 1
     UNION ALL
-    SELECT l.*, list_append(w.visited, l.page) FROM walk w JOIN links l ON l.crawl_id = w.crawl_id AND l.page = w.next_page
+    SELECT l.*, list_append(w.visited, l.page)
+    FROM walk w JOIN links l ON l.crawl_id = w.crawl_id AND l.page = w.next_page
     WHERE w.listed IS NOT NULL AND w.next_page > 0 AND NOT list_contains(w.visited, l.page)),
 ends AS (
     SELECT *, sum(listed) OVER (PARTITION BY crawl_id) AS locations FROM walk
@@ -153,7 +159,8 @@ SELECT crawl_id, CASE WHEN page IS NULL THEN 'missing_page' WHEN listed IS NULL
 FROM (SELECT DISTINCT crawl_id FROM api_pages) c LEFT JOIN ends USING (crawl_id)"""
 
 CITY_SPELLING_VARIANTS = """WITH spellings AS (
-    SELECT city_state, trim(regexp_replace(lower(strip_accents(city_state)), '[[:space:]]+', ' ', 'g'), ' ') AS city_key,
+    SELECT city_state,
+        trim(regexp_replace(lower(strip_accents(city_state)), '[[:space:]]+', ' ', 'g'), ' ') AS city_key,
         count(*) AS clubs FROM silver_clubs GROUP BY city_state)
 SELECT city_state, city_key, first(city_state) OVER (w ORDER BY clubs DESC, city_state) AS canonical_city,
     clubs, (sum(clubs) OVER w)::BIGINT AS city_clubs

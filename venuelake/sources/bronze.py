@@ -17,6 +17,7 @@ from venuelake.functions.json_text import on_one_line
 from venuelake.schemas import DAY
 from venuelake.sources.files import Folder, fresh_name
 from venuelake.sources.landing import land_batch, landed_days
+from venuelake.sources.workspace import cached
 
 COMPACTED_FILE_BYTES = 128 << 20
 
@@ -60,11 +61,11 @@ def compact_day(spark: SparkSession, root: str, day: date, file_bytes: int = COM
     """
     folder = Folder(spark, root)
     _finish_switches(folder, day)
-    lines = read_lines(spark, root, [day])
-    files = lines.select("line_place.file_path").distinct().count()
-    if files <= max(1, math.ceil(folder.size(day_folder(day)) / file_bytes)):
-        return files
-    return write_compacted(lines, root, day, file_bytes)
+    with cached(read_lines(spark, root, [day])) as lines:
+        files = lines.select("line_place.file_path").distinct().count()
+        if files > max(1, math.ceil(folder.size(day_folder(day)) / file_bytes)):
+            write_compacted(lines, root, day, file_bytes)
+    return files
 
 
 def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = COMPACTED_FILE_BYTES) -> int:

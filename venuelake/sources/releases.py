@@ -1,6 +1,6 @@
 """Write, check, then publish several Parquet tables in one step.
 
-Every write goes to a new ``run_*`` folder, and a small numbered file under ``_releases`` says which
+Every write goes to a new ``<table>/run=<id>`` folder, and a small numbered file under ``_releases`` says which
 folders are current. Creating that file is the only step that readers can notice, so a stopped job leaves
 the earlier release whole. Data files are never moved, changed or deleted, which also suits object stores.
 """
@@ -15,10 +15,11 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuelake.concurrency import in_parallel
-from venuelake.functions.dates import FOLDER_LEVELS, day_folder, file_day, folder_columns
+from venuelake.functions.dates import FOLDER_LEVELS, day_folder, folder_columns
 from venuelake.sources.files import Folder, fresh_name
 
 
@@ -45,44 +46,28 @@ class Release:
         newest = folder.last("_releases/*.json")
         return cls(spark, folder.root, **(json.loads(folder.read_text(newest)) if newest else {}))
 
-    def publish(self, **notes: Any) -> Release:
-        """Make this draft current. Raises ``FileExistsError`` if another writer has published meanwhile."""
-        release = dataclasses.replace(self, number=self.number + 1, notes={**self.notes, **notes})
-        content = {name: getattr(release, name) for name in ("number", "parts", "schemas", "notes")}
-        Folder(self.spark, self.root).create_text(f"_releases/{release.number:012d}.json", json.dumps(content))
-        return release
-
-    def publish_parts(self) -> Release:
-        """Publish this draft's parts on top of whatever is current by now.
-
-        This is for writers that own different parts, such as days, and start from an empty ``Release``.
-        """
-        while True:
-            with suppress(FileExistsError):
-                return Release.current(self.spark, self.root)._including(self.parts, self.schemas).publish()
-
-    def declare(self, **schemas: T.StructType) -> Release:
-        """This release with the named tables present, and empty, where nothing has been written yet."""
-        known = {table: schema.jsonValue() for table, schema in schemas.items()} | dict(self.schemas)
-        return dataclasses.replace(self, parts={table: {} for table in schemas} | dict(self.parts), schemas=known)
-
     def path(self, table: str, label: str) -> str:
         """The folder of one part; the label of a day is its ISO date."""
         return f"{self.root}/{self.parts[table][label]}"
 
     def read(self, table: str, labels: Iterable[str] | None = None) -> DataFrame:
         """A whole table, or those of the given parts that it has."""
-        if table not in self.parts:
-            raise FileNotFoundError(f"no table {table} is published under {self.root}")
-        known = self.parts[table]
-        paths = [self.path(table, label) for label in (known if labels is None else labels) if label in known]
-        reader = self.spark.read.schema(T.StructType.fromJson(self.schemas[table]))
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        paths = self._paths(table, labels)
+        return self.spark.read.schema(self._schema(table)).parquet(*paths, recursiveFileLookup=True)
 
     def read_days(self, table: str, day_column: str, days: Iterable[date] | None = None) -> DataFrame:
         """Some or all days of a table written by ``replace_days``, with each folder's date."""
-        rows = self.read(table, None if days is None else map(str, days))
-        return rows.withColumn(day_column, file_day())
+        paths, schema = self._paths(table, None if days is None else map(str, days)), self._schema(table)
+        for level in FOLDER_LEVELS:
+            schema.add(level, T.IntegerType())
+        options = {"basePath": f"{self.root}/{table}"} if paths else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        return rows.withColumn(day_column, F.make_date(*FOLDER_LEVELS)).drop("run", *FOLDER_LEVELS)
+
+    def declare(self, **schemas: T.StructType) -> Release:
+        """This release with the named tables present, and empty, where nothing has been written yet."""
+        missing = {table: schema.jsonValue() for table, schema in schemas.items() if table not in self.schemas}
+        return self._including({table: {} for table in missing}, missing)
 
     def emptied(self, *tables: str) -> Release:
         """A draft in which the given tables have no rows."""
@@ -94,8 +79,8 @@ class Release:
 
     def replace_part(self, tables: Mapping[str, DataFrame], label: str, subfolder: str = "") -> Release:
         """A draft in which the part ``label`` of each given table, new or not, holds these rows."""
-        run = fresh_name("run")
-        folders = {table: f"{run}/{table}/{subfolder}".rstrip("/") for table in tables}
+        run = _new_run()
+        folders = {table: f"{table}/{run}/{subfolder}".rstrip("/") for table in tables}
         in_parallel(self.spark, lambda table: tables[table].write.parquet(f"{self.root}/{folders[table]}"), tables)
         return self._including({table: {label: folder} for table, folder in folders.items()}, _schemas_of(tables))
 
@@ -107,13 +92,12 @@ class Release:
         stored = {table: frame.drop(day_column) for table, frame in tables.items()}
         if len(days) == 1:
             return self.replace_part(stored, str(days[0]), day_folder(days[0]))
-        run, root = fresh_name("run"), Folder(self.spark, self.root)
-        folders = {table: {str(day): f"{run}/{table}/{day_folder(day)}" for day in days} for table in tables}
+        run, root, levels = _new_run(), Folder(self.spark, self.root), folder_columns(day_column)
+        folders = {table: {str(day): f"{table}/{run}/{day_folder(day)}" for day in days} for table in tables}
 
         def write(table: str) -> None:
-            # Rebalancing gives few files per day and still splits a day that is too large for one task.
-            filed = tables[table].hint("rebalance", day_column).withColumns(folder_columns(day_column))
-            filed.drop(day_column).write.partitionBy(*FOLDER_LEVELS).parquet(root.path(f"{run}/{table}"))
+            filed = tables[table].withColumns(levels).drop(day_column)
+            filed.write.partitionBy(*levels).parquet(root.path(f"{table}/{run}"))
             for folder in folders[table].values():
                 if not root.exists(folder):
                     stored[table].limit(0).write.parquet(root.path(folder))
@@ -121,15 +105,44 @@ class Release:
         in_parallel(self.spark, write, tables)
         return self._including(folders, _schemas_of(stored))
 
-    def _including(self, folders: Mapping[str, Mapping[str, str]], schemas: Mapping[str, dict]) -> Release:
-        parts = {table: {**self.parts.get(table, {}), **labelled} for table, labelled in folders.items()}
-        return dataclasses.replace(self, parts={**self.parts, **parts}, schemas={**self.schemas, **schemas})
+    def publish(self, **notes: Any) -> Release:
+        """Make this draft current. Raises ``FileExistsError`` if another writer has published meanwhile."""
+        release = dataclasses.replace(self, number=self.number + 1, notes={**self.notes, **notes})
+        content = {name: getattr(release, name) for name in ("number", "parts", "schemas", "notes")}
+        Folder(self.spark, self.root).create_text(f"_releases/{release.number:012d}.json", json.dumps(content))
+        return release
+
+    def publish_parts(self) -> Release:
+        """Publish this draft's parts on top of whatever is current by now.
+
+        This is for writers that own different parts, such as days, and start from an empty ``Release``.
+        """
+        while True:
+            with suppress(FileExistsError):
+                return Release.current(self.spark, self.root)._including(self.parts, self.schemas).publish()
 
     def unused_folders(self) -> list[str]:
         """The run folders that this release does not need, for a retention policy to expire."""
-        used = {folder.partition("/")[0] for parts in self.parts.values() for folder in parts.values()}
+        used = {"/".join(folder.split("/")[:2]) for parts in self.parts.values() for folder in parts.values()}
         root = Folder(self.spark, self.root)
-        return [root.path(run) for run in root.glob("run_*") if run not in used]
+        return [root.path(run) for run in root.glob("*/run=*") if run not in used]
+
+    def _paths(self, table: str, labels: Iterable[str] | None) -> list[str]:
+        if table not in self.parts:
+            raise FileNotFoundError(f"no table {table} is published under {self.root}")
+        known = self.parts[table]
+        return [self.path(table, label) for label in (known if labels is None else labels) if label in known]
+
+    def _schema(self, table: str) -> T.StructType:
+        return T.StructType.fromJson(self.schemas[table])
+
+    def _including(self, folders: Mapping[str, Mapping[str, str]], schemas: Mapping[str, dict]) -> Release:
+        parts = {table: {**self.parts.get(table, {}), **labelled} for table, labelled in folders.items()}
+        return dataclasses.replace(self, parts={**self.parts, **parts}, schemas={**self.schemas, **schemas})
+
+
+def _new_run() -> str:
+    return f"run={fresh_name('id')}"
 
 
 def _schemas_of(tables: Mapping[str, DataFrame]) -> dict[str, dict]:

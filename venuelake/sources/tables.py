@@ -83,4 +83,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_p
         parent, slash, name = str(path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**limit).parquet(str(path))
+    return spark.readStream.schema(schema).options(**limit).parquet(str(path), recursiveFileLookup=True)

@@ -20,7 +20,7 @@ MESSAGE_PLACE = ("msg_partition", "msg_offset")
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files. Files without ``msg_partition`` form partition 0."""
+    """Messages as Parquet files at any depth below a folder. Files without ``msg_partition`` form partition 0."""
 
     path: str
     files_per_batch: int | None = FILES_PER_BATCH
@@ -32,7 +32,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(MESSAGE).parquet(self.path).fillna({"msg_partition": 0})
+        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True).fillna({"msg_partition": 0})
 
     def publish(self, messages: DataFrame) -> None:
         """Append the messages with the places and times that they have."""

@@ -36,6 +36,15 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         yield shared.path(child)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """The frame, persisted for the length of the block. Its lineage stays, so a lost executor costs only time."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage with a reliable checkpoint."""
     shared_root(frame.sparkSession)

@@ -9,6 +9,7 @@ from venuelake.functions.dates import local_date
 from venuelake.operators.days import list_days
 from venuelake.schemas import MESSAGE
 from venuelake.sources.landing import land_batch, landed_days, read_landed
+from venuelake.sources.workspace import cached
 
 
 def for_each_batch(
@@ -22,11 +23,8 @@ def for_each_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch.persist()
-        try:
+        with cached(batch):
             apply(batch, f"{batch_id:012d}-{query_id[:8]}")
-        finally:
-            batch.unpersist()
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(run).trigger(availableNow=True).start().awaitTermination()

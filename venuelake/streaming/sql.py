@@ -7,7 +7,8 @@ from venuelake.schemas import PRICE_TIERS
 _MESSAGES = f"""parsed AS MATERIALIZED (
     SELECT *, {json_object("text")} AS doc FROM (SELECT *, try(decode(msg_value)) AS text FROM topic_messages)),
 messages AS (
-    SELECT *, {integer(field("location_id"))} AS location_id, {instant(field("scraped_at"))} AS scraped_at FROM parsed)"""
+    SELECT *, {integer(field("location_id"))} AS location_id, {instant(field("scraped_at"))} AS scraped_at
+    FROM parsed)"""
 
 _VOLUME = "count(*) AS messages, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS message_bytes"
 
@@ -17,7 +18,8 @@ SELECT strftime({local_date("produced_at")}, 'year=%Y/month=%m/day=%d') AS folde
 FROM messages GROUP BY ALL"""
 
 STREAM_LATEST_CLUBS = f"""WITH {LATEST}
-SELECT location_id, record_id, scraped_at, club_name, city_state, sales_available, price_black, records_seen FROM latest"""
+SELECT location_id, record_id, scraped_at, club_name, city_state, sales_available, price_black, records_seen
+FROM latest"""
 
 STREAM_CITY_KPIS = f"""WITH {LATEST}
 SELECT city_state, count(*) AS clubs, count(*) FILTER (sales_available) AS clubs_on_sale,
