@@ -98,7 +98,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         position = {"latitude": pick([1.5, "4,6", None]), "longitude": fields.get("longitude")}
         address = {"first_line": pick(TEXTS), "third_line": fields.get("city_state")}
         address["position"] = pick([position, None])
-        return fields | {"id": fields.get("location_id"), "name": pick(TEXTS), "address": pick([address, address, None, 3])}
+        fields |= {"id": fields.get("location_id"), "name": pick(TEXTS)}
+        return fields | {"address": pick([address, address, None, 3])}
 
     def page(number: int) -> tuple:
         wanted = pick([1, 1, 2, 2, 3, 4, 5, 0])

@@ -2,10 +2,12 @@
 
 import json
 
-from tests.support import append_file, at, message, rows
+from tests.support import append_file, at, day, message, rows, write_tables
 from venuelake.catalogue import QUERIES
 from venuelake.cli import main
 from venuelake.sources.files import fresh_name
+from venuelake.sources.releases import Release
+from venuelake.streaming.silver import read_live_silver
 
 
 def test_list_describes_every_query(capsys):
@@ -31,9 +33,30 @@ def test_the_stages_run_one_by_one(spark, tmp_path):
         "validate --silver ~/silver --date 2026-09-05 --reports ~/validation --strict",
         f"load --silver ~/silver --date 2026-09-05 --schema {schema} --warehouse ~/warehouse",
         f"gold --schema {schema} --reports ~/tests",
+        "dashboard --silver ~/silver --date 2026-09-05 --reports ~/dashboard",
     ):
         assert main(command.replace("~", str(tmp_path)).split(), spark) == 0
     assert rows(spark.table(f"{schema}.bridge_club_plan")) == [(7, "plan 2")]
+    assert rows(Release.current(spark, tmp_path / "dashboard").read("plan_distribution")) == [("plan 2", 1, 1.0, 0, 1)]
+
+
+def test_published_pages_reach_the_live_silver_tables(spark, tmp_path):
+    payload = json.dumps({"locations": [{"id": 7, "name": "first"}, {"id": "07", "name": "second"}]})
+    append_file(tmp_path / "pages", "api_pages", [(1, 1, "u", at(5), payload)])
+    for command in (
+        "publish --pages ~/pages --topic ~/topic --quarantine ~/bad_pages",
+        "live-silver --topic ~/topic --silver ~/silver --quarantine ~/bad --checkpoint ~/progress",
+    ):
+        assert main(command.replace("~", str(tmp_path)).split(), spark) == 0
+    assert rows(read_live_silver(spark, tmp_path / "silver")["clubs"], "location_id", "club_name") == [(7, "second")]
+
+
+def test_history_fills_all_incremental_tables(spark, tmp_path):
+    record = {"record_id": 1, "ingest_date": day(5), "location_id": "7", "scraped_at": "2026-09-05T10:00:00Z"}
+    data_dir = write_tables(tmp_path, bronze_records=[record])
+    assert main(f"history --data {data_dir} --history {tmp_path}/history".split(), spark) == 0
+    for name in ("clubs", "versions", "bridges", "scrape_dates", "summaries"):
+        assert Release.current(spark, tmp_path / "history" / name).number > 0
 
 
 def test_an_unpublished_date_fails_the_daily_command(spark, tmp_path, capsys):

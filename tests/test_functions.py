@@ -75,7 +75,8 @@ def test_only_one_whole_object_is_a_record(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\r\n', '{"a": 1, "a": 2}', '{"_seal": 1}']
     # Broken JSON, made up for the test.
     others = [None, "", "null", "[{}]", "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
-    others += ['{"a": 01}', '{"a": "\t"}', '{"a": 1,}', '{"a": [1 2]}', '{"a": "b', '{},{"_seal": 1}]', '{"a": [{}', "﻿{}"]
+    others += ['{"a": 01}', '{"a": "\t"}', '{"a": 1,}', '{"a": [1 2]}', '{"a": "b']
+    others += ['{},{"_seal": 1}]', '{"a": [{}', "\ufeff{}"]
     expected = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     texts = frame(spark, [(text,) for text in expected], "text string")
     for fields in ([], ["location_id"], RAW_FIELDS):

@@ -1,6 +1,7 @@
 """Incremental loads equal a full rebuild, and sketches keep their error bounds."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ def test_upsert_takes_days_in_any_order_and_resumes(spark, records, awkward_dir,
     stopped = Release.current(spark, tmp_path)
     assert stopped.notes["days"] == ["2026-09-05"] and stopped.read("clubs").count() > 0
 
+    monkeypatch.setattr(incremental, "DAYS_PER_PASS", 3)
     incremental.upsert_clubs(snapshot, records, tmp_path)
     finished = Release.current(spark, tmp_path)
     clubs = incremental.upsert_clubs(snapshot, records, tmp_path)
@@ -83,6 +85,13 @@ def test_a_late_day_rewrites_only_the_dates_it_touches(spark, tmp_path):
     assert rows(after.read("quarantine"), "location_id", "reason") == [("4", "unusable_scraped_at")]
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_restatement(spark, tmp_path):
+    instants = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59-05:00", "1970-01-01T00:00:00Z"]
+    records = bronze_records(spark, *({"location_id": "1", "scraped_at": instant} for instant in instants))
+    assert rows(incremental.restate_days(records, tmp_path), "scrape_date") == [(date(1970, 1, 1),)]
+    assert rows(Release.current(spark, tmp_path).read("quarantine"), "reason") == [("unusable_scrape_date",)] * 2
+
+
 @pytest.mark.parametrize("tables", ALL_TABLES)
 def test_distinct_club_estimates(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -224,6 +224,27 @@ def test_daily_run_retries_once_and_then_goes_on_with_the_next_date(spark, tmp_p
     ]
 
 
+def test_a_bad_date_does_not_fail_the_rest_of_a_backfill_and_never_displaces_a_later_one(spark, tmp_path, monkeypatch):
+    source, schema = fetched(spark, (at(1), [{"id": 1}]), (at(2), [{"id": 2}])), fresh_name("test")
+
+    def failing_on_the_first_date(*arguments):
+        if day(1) in arguments[-1]:
+            raise OSError("stopped by the test")
+        return silver_job.build_silver(*arguments)
+
+    monkeypatch.setattr(daily, "build_silver", failing_on_the_first_date)
+    assert rows(daily.run_days(source, tmp_path, schema), "clubs", "serving_date") == [(0, None), (1, day(2))]
+    monkeypatch.undo()
+    assert rows(daily.run_days(source, tmp_path, schema), "records", "clubs") == [(1, 1), (1, 1)]
+    assert served_clubs(spark, tmp_path) == [(2, None)]
+
+
+def test_a_first_date_without_any_record_runs_through_and_is_not_published(spark, tmp_path):
+    summary = daily.run_days(fetched(spark, (at(1), None)), tmp_path, fresh_name("test"))
+    assert rows(summary) == [(day(1), 1, 0, 0, 0, 0, 0, False, None)]
+    assert rows(run_log.read_run_log(spark, tmp_path).select("outcome", "error").distinct()) == [("succeeded", None)]
+
+
 def test_daily_run_resumes_after_stops_without_duplicates(spark, tmp_path, monkeypatch):
     source, schema = fetched(spark, (at(1), [{"id": 1}, {"id": 2}])), fresh_name("test")
     record, stopped = run_log.DayLog.record, set()

@@ -157,6 +157,7 @@ def test_cities_from_positions(spark, data_dir):
     inferred = {club: city for club, _, _, city in found}
     assert list(inferred) == list(places) and set(inferred.values()) <= set(train.values())
     assert all(club % 5 for club in train) and not any(club % 5 for club in test)
+    assert len({(*places[club], city) for club, city in inferred.items()}) == len(set(map(tuple, places.values())))
 
     renamed = clubs.withColumn("city_state", F.when(F.col("location_id") % 5 == 0, "x").otherwise(F.col("city_state")))
     assert dict(rows(cities.infer_cities(renamed), "location_id", "inferred_city")) == inferred
@@ -195,6 +196,16 @@ def test_planted_duplicates_are_found_in_a_crowded_town(spark):
     assert star <= found and len(planted & found) >= 97 and len(found - planted - star) <= 3
 
 
+def test_duplicates_are_found_behind_unrelated_listings_of_their_block(spark, monkeypatch):
+    def one_block(listings):
+        return listings.select("listing", "location_id", F.lit(0).cast("bigint").alias("block"))
+
+    monkeypatch.setattr("venuelake.plans.quality.duplicates._blocks", one_block)
+    names = ["Alfa", "Bravo", "Cumbre", "Cumbre", "Delta"]
+    listed = [{"location_id": str(n), "club_name": name, "address_first_line": name} for n, name in enumerate(names)]
+    assert rows(likely_duplicates(bronze_records(spark, *listed)), "location_id", "duplicate_of") == [(3, 2)]
+
+
 def test_duplicates_agree_with_relistings_known_from_links(spark, sample_dir):
     identity = dict(rows(QUERIES["relisted_club_identity"](spark, sample_dir), "location_id", "identity_id"))
     found = rows(QUERIES["fuzzy_duplicate_clubs"](spark, sample_dir), "location_id", "duplicate_of")

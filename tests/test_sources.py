@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, at, day, fail_on_call, frame, rows, stored_rows
 from venuelake.catalogue import QUERIES
+from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import day_folder
 from venuelake.schemas import MESSAGE, TABLES
 from venuelake.sources import bronze
@@ -45,6 +46,15 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert rows(Release.current(spark, tmp_path).read("a")) == [(1,)]
 
 
+def test_writers_of_different_days_do_not_undo_each_other(spark, tmp_path):
+    def write(number: int) -> None:
+        tables = {"t": frame(spark, [(number, day(number))], "n int, d date")}
+        Release(spark, str(tmp_path)).replace_days(tables, "d", [day(number)]).publish_parts()
+
+    in_parallel(spark, write, range(1, 7))
+    assert rows(Release.current(spark, tmp_path).read_days("t", "d")) == [(n, day(n)) for n in range(1, 7)]
+
+
 def test_replacing_days_leaves_other_days_and_can_empty_one(spark, tmp_path):
     def replace(content, days):
         tables = {"t": frame(spark, content, "n int, d date")}
@@ -125,6 +135,20 @@ def test_compaction_splits_a_large_day_and_keeps_its_order(spark, bronze_root):
     assert lines_of(spark, bronze_root, 1) == before
 
 
+def test_compaction_keeps_a_byte_order_mark_on_any_line(spark, tmp_path):
+    texts = ["\ufeff{}", "\ufeff{}", "{}"]
+    table = frame(spark, [(i, day(1), "", text) for i, text in enumerate(texts)], TABLES["bronze_lines"])
+    bronze.write_compacted(bronze.table_lines(table), tmp_path, day(1))
+    assert lines_of(spark, tmp_path, 1) == texts
+
+
+def test_a_day_whose_copy_differs_stays_as_it_is(spark, bronze_root, monkeypatch):
+    monkeypatch.setattr(bronze, "_as_written", F.trim)
+    with pytest.raises(RuntimeError, match="differs"):
+        bronze.compact_day(spark, bronze_root, day(1))
+    assert lines_of(spark, bronze_root, 1) == LINES
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_compact_bronze_keeps_every_line(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

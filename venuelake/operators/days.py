@@ -21,7 +21,7 @@ def trailing_days(day: str, days: int) -> WindowSpec:
 
 def list_days(frame: DataFrame, day: str) -> list[date]:
     """The frame's dates in ascending order."""
-    return frame.select(day).distinct().agg(F.sort_array(F.collect_list(day))).first()[0]
+    return sorted(row[day] for row in frame.select(day).distinct().collect())
 
 
 def only_days(frame: DataFrame, day: str, days: Sequence[date]) -> DataFrame:

@@ -5,17 +5,19 @@ readable tables and goes on where it was, and a day given twice changes nothing.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import MAXYEAR, MINYEAR
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from venuelake.functions.dates import local_date
 from venuelake.operators.days import list_days, only_days
 from venuelake.operators.joins import newer_rows, union_all
 from venuelake.operators.ranking import latest_per_key
 from venuelake.plans.lake.cleaning import daily_records, latest_records, rejection_reason, typed
-from venuelake.schemas import DAY, SERVICE_KINDS, SILVER
+from venuelake.schemas import DATE, DAY, INTEGER, SERVICE_KINDS, SILVER, struct_of
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
 from venuelake.sources.upserts import BY_CLUB
@@ -24,6 +26,9 @@ from venuelake.sources.workspace import materialize, scratch_folder, store
 # What is stored of a club: its Silver columns and the record that they came from.
 STORED_COLUMNS = [*SILVER["clubs"].names, "record_id"]
 
+# What is filed of a club under a scrape date.
+FILED_ROW = T.StructType([*SILVER["clubs"], *struct_of(record_id=INTEGER, ingest_date=DATE, first_ingested=DATE)])
+
 # Which of two rows of a club is the newer one.
 VERSION = ["scraped_at", "record_id"]
 
@@ -105,16 +110,17 @@ def restate_days(records: DataFrame, root: str) -> DataFrame:
     An ingest day rewrites only the scrape dates that it brings records for. At equal instants the earlier
     ingest day stays, so a later replay changes nothing. ``first_ingested`` is when the date first knew the club.
     """
-    stored_schema = _scrapes(records).drop("scrape_date").schema
-    release = Release.current(records.sparkSession, root).declare(clubs=stored_schema)
-    release = _merge_days(release, records, ["location_id", "scraped_at"], _scrapes, _restate)
+    scrape_date = local_date(typed("scraped_at"))
+    # A placeholder like 9999-12-31T23:59:59Z falls on a local date that no folder can be named after.
+    dated = records.withColumn("scrape_date", F.when(F.year(scrape_date).between(MINYEAR, MAXYEAR), scrape_date))
+    release = Release.current(records.sparkSession, root).declare(clubs=FILED_ROW)
+    release = _merge_days(release, dated, ["location_id", "scraped_at", "scrape_date"], _scrapes, _restate)
     return release.read_days("clubs", "scrape_date")
 
 
-def _scrapes(records: DataFrame) -> DataFrame:
+def _scrapes(dated: DataFrame) -> DataFrame:
     """Each club's latest record for every ingest day and scrape date."""
-    dated = records.withColumn("scrape_date", local_date(typed("scraped_at")))
-    latest = latest_records(dated, STORED_COLUMNS, by=[DAY, "scrape_date"]).where("scraped_at IS NOT NULL")
+    latest = latest_records(dated, STORED_COLUMNS, by=[DAY, "scrape_date"]).where("scrape_date IS NOT NULL")
     return latest.select(*STORED_COLUMNS, DAY, F.col(DAY).alias("first_ingested"), "scrape_date")
 
 

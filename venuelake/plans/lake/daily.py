@@ -1,7 +1,7 @@
 """The daily run: fetched pages to tested and published Gold.
 
 A stage is a function of the run and of its run dates, and returns what it has counted for each date. No stage
-looks at the clock, so a retry after midnight works on the same folders.
+takes its date from the clock, so a retry after midnight works on the same folders.
 """
 
 import logging

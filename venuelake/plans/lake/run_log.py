@@ -1,7 +1,7 @@
 """The log of the daily run: one small JSON file for each attempt of a stage, under ``run_log/<date>``."""
 
 import json
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,8 @@ from venuelake.functions.aggregates import total
 from venuelake.operators.ranking import latest_per_key
 from venuelake.sources.files import Folder
 
-ENTRY = "run_date date, entry int, stage string, outcome string, error string, figures map<string, bigint>"
+ENTRY = """run_date date, entry int, logged_at timestamp, stage string, outcome string, error string,
+    figures map<string, bigint>"""
 
 FIGURES = ("pages", "records", "clubs", "cities", "schedule_rows", "failed_tests")
 
@@ -28,8 +29,15 @@ class DayLog:
     def record(self, stage: str, outcome: str, figures: Figures | None = None, error: str | None = None) -> None:
         """Add an entry whose ``outcome`` is ``succeeded``, ``failed`` or ``skipped``."""
         number = len(self._entries)
-        entry = {"run_date": str(self._run_date), "entry": number, "stage": stage, "outcome": outcome}
-        entry |= {"figures": figures or {}, "error": error}
+        entry = {
+            "run_date": str(self._run_date),
+            "entry": number,
+            "logged_at": datetime.now(UTC).isoformat(),
+            "stage": stage,
+            "outcome": outcome,
+            "error": error,
+            "figures": figures or {},
+        }
         self._lake.create_text(f"run_log/{self._run_date}/{number:06d}.json", json.dumps(entry))
         self._entries.append(entry)
 

@@ -22,23 +22,23 @@ def infer_cities(clubs: DataFrame) -> DataFrame:
 
     In grids of many sizes, each cell is won by the city with most train clubs in it. A club adds up the
     votes of the cells that it lies in, small cells weighing most. That follows the nearest clubs without a
-    neighbour search, and outvotes a single misspelled one. Train clubs keep their own city.
+    neighbour search, and outvotes a single misspelled one.
     """
     named = clubs.where(F.col("city_state") != "").groupBy("location_id").agg(F.min("city_state").alias("actual_city"))
     examples = club_positions(clubs).join(named, "location_id", "left")
     examples = materialize(examples.withColumn("data_role", data_role("actual_city", "unknown")))
-    is_train = F.col("data_role") == "train"
 
     placed = examples.select("*", point(*POSITION).alias("point"))
     placed = placed.select("*", F.posexplode(F.lit(CELL_SIDES)).alias("grid", "side"))
     placed = placed.withColumn("cell", grid_cell(F.col("point"), F.col("side"), F.col("grid") * SHIFT_PER_GRID % 1))
-    votes = placed.where(is_train).groupBy("grid", "cell", F.col("actual_city").alias("city")).count()
+    votes = placed.where("data_role = 'train'").groupBy("grid", "cell", F.col("actual_city").alias("city")).count()
     winners = first_per_key(votes, ["grid", "cell"], [F.desc("count"), "city"])
 
-    ballots = attach(placed.where(~is_train).select("location_id", "grid", "side", "cell"), winners, ["grid", "cell"])
+    # Spark's size estimate overlooks that both sides were exploded, and it would broadcast one.
+    ballots = attach(placed.select("location_id", "grid", "side", "cell"), winners.hint("merge"), ["grid", "cell"])
     support = ballots.groupBy("location_id", "city").agg(F.sum(F.col("count") / F.col("side") ** 2).alias("support"))
     best = first_per_key(support, ["location_id"], [F.desc("support"), "city"])
-    inferred = F.when(is_train, F.col("actual_city")).otherwise(F.col("city")).alias("inferred_city")
+    inferred = F.col("city").alias("inferred_city")
     return examples.join(best, "location_id", "left").select("location_id", "data_role", "actual_city", inferred)
 
 

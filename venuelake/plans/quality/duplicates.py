@@ -48,15 +48,15 @@ def likely_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataF
             return first_per_key(union_all(matches), PAIR, [F.desc("score"), *EVIDENCE])
         unmatched = compared.where(~is_match).withColumn("split", minhashes(F.col("text"), F.lit(seed), 1))
         unmatched = unmatched.withColumn("block", F.explode("blocks"))
-        blocks = unmatched.select("listing", F.xxhash64("block", "split").alias("block"))
+        blocks = unmatched.select("listing", "location_id", F.xxhash64("block", "split").alias("block"))
 
 
 def _listings(records: DataFrame) -> DataFrame:
-    """Every different way in which an id was listed, with the trigrams of its name and address."""
+    """Every different way in which an id was listed, with its trigrams. ``listing`` rises with the id."""
     listed = typed_records(records, ["club_name", "address_first_line", "city_state", *POSITION]).distinct()
-    version = F.xxhash64(F.to_json(F.struct(*listed.columns)))
-    return listed.select(
-        F.struct("location_id", version.alias("version")).alias("listing"),
+    return listed.orderBy(*listed.columns).select(
+        F.monotonically_increasing_id().alias("listing"),
+        "location_id",
         "club_name",
         trigrams(fold_text(F.col("club_name"))).alias("name"),
         trigrams(fold_text(F.col("address_first_line"))).alias("address"),
@@ -80,24 +80,27 @@ def _blocks(listings: DataFrame) -> DataFrame:
     signal = struct_with(name=text_signal("name"), address=text_signal("address"), cell=cell)
     banded = listings.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
     blocks = F.array(block("name", "cell"), block("address", "cell"), block("name", "address", "city"))
-    listed = with_column_once(banded, "signal", signal).select("listing", F.explode(blocks).alias("block"))
-    return listed.where("block IS NOT NULL")
+    listed = with_column_once(banded, "signal", signal).withColumn("block", F.explode(blocks))
+    return listed.select("listing", "location_id", "block").where("block IS NOT NULL")
 
 
 def _compared_with_first(blocks: DataFrame, listings: DataFrame) -> DataFrame:
     """Each listing against the first one of its ``blocks``, for the blocks that hold more than one id."""
-    firsts = blocks.groupBy("block").agg(F.min("listing").alias("first"), F.max("listing.location_id").alias("last_id"))
-    seated = attach(blocks, firsts.where("first.location_id < last_id"), ["block"]).where("listing != first")
+    firsts = blocks.groupBy("block").agg(
+        F.min("listing").alias("first"), (F.min("location_id") < F.max("location_id")).alias("is_mixed")
+    )
+    # Spark's size estimate overlooks that the blocks were exploded, and it would broadcast them.
+    seated = attach(blocks.hint("merge"), firsts.where("is_mixed"), ["block"]).where("listing != first")
     # A listing is in at most three blocks per band, which bounds the list.
     pairs = seated.groupBy("listing", "first").agg(F.collect_list("block").alias("blocks"))
-    described = listings.select("listing", F.struct("club_name", "name", "address", "point"))
+    described = listings.select("listing", F.struct("*")).hint("merge")
     pairs = attach(attach(pairs, described.toDF("listing", "a"), ["listing"]), described.toDF("first", "b"), ["first"])
     evidence = pairs.select(
         "listing",
         "blocks",
         F.flatten(F.array_compact(F.array("a.name", "a.address"))).alias("text"),
-        F.col("listing.location_id").alias("location_id"),
-        F.col("first.location_id").alias("duplicate_of"),
+        F.col("a.location_id").alias("location_id"),
+        F.col("b.location_id").alias("duplicate_of"),
         F.col("a.club_name").alias("club_name"),
         F.col("b.club_name").alias("duplicate_name"),
         jaccard(F.col("a.name"), F.col("b.name")).alias("name_similarity"),

@@ -21,6 +21,8 @@ from venuelake.sources.workspace import cached
 
 COMPACTED_FILE_BYTES = 128 << 20
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def bronze_days(spark: SparkSession, root: str) -> list[date]:
     """The dates that Bronze holds, in order."""
@@ -83,7 +85,8 @@ def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = CO
 
     run = fresh_name(f"_compaction/{live}/run")
     ranges = lines.repartitionByRange(max(1, math.ceil(text_bytes / file_bytes)), "line_place")
-    ranges.sortWithinPartitions("line_place").select("line_text").write.text(folder.path(f"{run}/new"))
+    texts = ranges.sortWithinPartitions("line_place").select(_as_written(F.col("line_text")))
+    texts.write.text(folder.path(f"{run}/new"))
     copied = lines.sparkSession.read.text(folder.path(f"{run}/new")).toDF("line_text").agg(*_content()).first()
     if list(copied) != content or folder.size(live) != stored_bytes:
         raise RuntimeError(f"{live} differs from its compacted copy and stays as it is: {content}, {copied}")
@@ -93,6 +96,13 @@ def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = CO
     return files_before
 
 
+def _as_written(line: Column) -> Column:
+    """Readers drop a byte order mark at the start of a file, so a first line that has one is given two."""
+    row_in_task = F.monotonically_increasing_id() % 2**33
+    would_lose_mark = (row_in_task == 0) & line.startswith(BYTE_ORDER_MARK)
+    return F.when(would_lose_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def _content() -> list[Column]:
     """What must be equal in a day and its compacted copy: the lines, their bytes and a checksum."""
     return [F.count("*"), total(F.octet_length("line_text")), F.bit_xor(F.xxhash64("line_text"))]
