@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tests.support import at, frame
+from tests.support import at, frame, rows
 from venuelake.functions.dates import day_folder, folder_day, folder_name, local_date
+from venuelake.functions.json_text import skeleton
 from venuelake.functions.scalars import as_flag, as_instant, as_integer, as_number, instant_text
 from venuelake.functions.text import fold_text
 from venuelake.operators.decoding import decode_records
@@ -83,6 +84,53 @@ def test_only_one_whole_object_is_a_record(spark):
         assert dict(decode_records(texts, F.col("text"), fields).select("text", "is_record").collect()) == expected
 
 
+def strictly_parsed(text: str):
+    """The value of standard JSON text, or ``Ellipsis`` if it is broken."""
+    try:
+        return json.loads(text, parse_constant=int)
+    except ValueError:
+        return ...
+
+
+def kinds_only(value):
+    if isinstance(value, dict):
+        return {name: kinds_only(member) for name, member in value.items()}
+    if isinstance(value, list):
+        return [kinds_only(element) for element in value]
+    return int if isinstance(value, float) else type(value)
+
+
+@pytest.fixture(scope="module")
+def damaged_texts(spark):
+    """A record with up to two characters put in, changed or taken out. The damage is made up for the test."""
+    record = r'{"location_id": -1.5e3, "a1\":": "x\\\": 2 é", "features": [{"id": 10}, true], "prices": {"": [0]}}'
+    draw, texts = random.Random(7), []
+    for _ in range(5000):
+        text = record
+        for _ in range(draw.randrange(3)):
+            place = draw.randrange(len(text) + 1)
+            text = text[:place] + draw.choice(["", *'{}[]",:\\.e-05 \t']) + text[place + draw.randrange(2) :]
+        texts.append((text,))
+    return frame(spark, texts, "text string")
+
+
+def test_damaged_text_is_a_record_exactly_if_it_is_still_one_object(damaged_texts):
+    for fields in ([], RAW_FIELDS):
+        for text, is_record in rows(decode_records(damaged_texts, F.col("text"), fields), "text", "is_record"):
+            assert is_record == isinstance(strictly_parsed(text), dict), text
+
+
+def test_a_skeleton_keeps_names_kinds_and_damage(damaged_texts):
+    for text, reduced in rows(damaged_texts.select("text", skeleton("text"))):
+        assert kinds_only(strictly_parsed(reduced)) == kinds_only(strictly_parsed(text)), text
+
+
+def test_a_skeleton_drops_the_values_of_texts_of_any_length(spark):
+    long = json.dumps({"a": 'é"x' * 50_000, "b": [None, {"c": []}] * 20_000, "d": 12})
+    expected = json.dumps({"a": "", "b": [None, {"c": []}] * 20_000, "d": 0}).replace("0", "0 ")
+    assert_maps(spark, skeleton, {long: expected})
+
+
 def test_fold_text(spark):
     cases = {" RÍO \t Alto ": "rio alto", "Río": "rio", "Ñu": "nu", "Ø x": "ø x", "́": "", None: None}
     assert_maps(spark, fold_text, cases)

@@ -1,6 +1,5 @@
 """Learned results against brute force and held-out truth."""
 
-import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -8,13 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bronze_records, frame, haversine_km, rows, silver_datasets, stored_rows
+from tests.support import frame, haversine_km, rows, silver_datasets, stored_rows
 from venuelake.catalogue import QUERIES
-from venuelake.plans.dashboard.hours import opening_intervals
 from venuelake.plans.lake.snapshot import club_positions
-from venuelake.plans.models import cities, prices, recommendations, segments
-from venuelake.plans.quality.duplicates import likely_duplicates
-from venuelake.schemas import SERVICE_KINDS, SILVER
+from venuelake.plans.models import cities, features, prices, recommendations, segments
+from venuelake.schemas import SERVICE_KINDS
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_silver, read_table
 
@@ -63,8 +60,9 @@ def test_segments(spark, data_dir):
 
 
 def test_segments_do_not_depend_on_the_layout_and_use_all_six(spark, tmp_path, monkeypatch):
-    # The clubs differ only in services that the model has no parameters for.
-    monkeypatch.setattr(segments, "popular_items", lambda members: ["activity:0", "activity:1"])
+    # Most clubs differ only in services that share one column of the model.
+    monkeypatch.setattr(features, "VOCABULARY_SIZE", 2)
+    monkeypatch.setattr(features, "SHARED_COLUMNS", 1)
     made = silver_datasets(
         spark,
         clubs=[(club,) for club in range(12)],
@@ -166,85 +164,3 @@ def test_cities_from_positions(spark, data_dir):
         right = sum(inferred[club] == city for club, city in test.items())
         assert right >= 0.9 * sum(train[nearest[club]] == city for club, city in test.items())
         assert rows(cities.inference_accuracy(inferences)) == [(len(test), pytest.approx(right / len(test)))]
-
-
-def test_planted_duplicates_are_found_in_a_crowded_town(spark):
-    draw = random.Random(9)
-
-    def word() -> str:
-        return "".join(draw.choice("bcdfglmnprstv") + draw.choice("aeiou") for _ in range(4))
-
-    def listing(club: int) -> dict:
-        place = {axis: str(draw.gauss(10, 0.005)) for axis in ("latitude", "longitude")}
-        texts = {"club_name": f"Estación {word()}", "address_first_line": f"Calle {word()} # {draw.randrange(99)}"}
-        return {"location_id": str(club), "city_state": "Río", **texts, **place}
-
-    # Names and the slips in them are made up for the test.
-    slips = [
-        lambda club: {"club_name": club["club_name"].upper().replace("Ó", "O")[:-1] + "x"},
-        lambda club: {"address_first_line": None, "latitude": str(float(club["latitude"]) + 0.0003)},
-        lambda club: {"club_name": f"Nuevo {word()}"},
-        lambda club: {"latitude": "0", "longitude": "0", "address_first_line": club["address_first_line"] + "b"},
-    ]
-    originals = [listing(club) for club in range(300)]
-    copies = [club | slips[n % 4](club) | {"location_id": str(1000 + n)} for n, club in enumerate(originals[:100])]
-    flood = [originals[299] | {"location_id": str(club)} for club in range(2000, 2200)]
-    blank = [{"location_id": "5000"}, {"location_id": "5001", "club_name": " "}, originals[0] | {"location_id": None}]
-    records = bronze_records(spark, *originals, *copies, *flood, *blank)
-    found = set(rows(likely_duplicates(records), "location_id", "duplicate_of"))
-    planted, star = {(1000 + n, n) for n in range(100)}, {(club, 299) for club in range(2000, 2200)}
-    assert star <= found and len(planted & found) >= 97 and len(found - planted - star) <= 3
-
-
-def test_duplicates_are_found_behind_unrelated_listings_of_their_block(spark, monkeypatch):
-    def one_block(listings):
-        return listings.select("listing", "location_id", F.lit(0).cast("bigint").alias("block"))
-
-    monkeypatch.setattr("venuelake.plans.quality.duplicates._blocks", one_block)
-    names = ["Alfa", "Bravo", "Cumbre", "Cumbre", "Delta"]
-    listed = [{"location_id": str(n), "club_name": name, "address_first_line": name} for n, name in enumerate(names)]
-    assert rows(likely_duplicates(bronze_records(spark, *listed)), "location_id", "duplicate_of") == [(3, 2)]
-
-
-def test_duplicates_agree_with_relistings_known_from_links(spark, sample_dir):
-    identity = dict(rows(QUERIES["relisted_club_identity"](spark, sample_dir), "location_id", "identity_id"))
-    found = rows(QUERIES["fuzzy_duplicate_clubs"](spark, sample_dir), "location_id", "duplicate_of")
-    relisted = {club for club, first in identity.items() if club != first}
-    assert sum(identity[a] == identity[b] for a, b in found) >= 0.9 * len(found)
-    assert len(relisted & {a for a, _ in found}) >= 0.9 * len(relisted) > 0
-
-
-def test_opening_phrases(spark):
-    unreadable = [None, "", "consultar", "25:00 - 26:00", "5:75 - 9:00", "300-400"]
-    expected = {
-        "05:00 - 22:00": [("clock", 300, 1320)],
-        "22:00-6:00": [("clock", 1320, 1800)],
-        "de 5 a.m. a 10 p.m.": [("phrase", 300, 1320)],
-        "5:30AM–12PM": [("phrase", 330, 720)],
-        "12 a. m. a 12:15 p. m.": [("phrase", 0, 735)],
-        "de 6 a.m. a 1 p.m. y de 4 a 9 p.m.": [("phrase", 360, 780), ("phrase", 960, 1260)],
-        "de 9 a 2 p.m.": [("phrase", 540, 840)],
-        "Desde las 7 de la MAÑANA hasta las 2 de la noche": [("phrase", 420, 1560)],
-        "de mediodía a medianoche": [("phrase", 720, 1440)],
-        "de 6h30 a 24 horas, festivos cerrado": [("phrase", 390, 1440)],
-        "Abierto 24 horas": [("all_day", 0, 1440)],
-        "todo el día": [("all_day", 0, 1440)],
-        " CERRADO todo el día": [("closed", None, None)],
-        **dict.fromkeys(unreadable, [("unreadable", None, None)]),
-    }
-    schedules = frame(spark, [(1, "Monday", None, text) for text in expected], SILVER["schedules"])
-    found = defaultdict(list)
-    for text, *reading in rows(opening_intervals(schedules), "opening_hours", "reading", "start_minute", "end_minute"):
-        found[text].append(tuple(reading))
-    assert found == expected
-
-
-def test_every_interval_written_as_a_phrase_reads_back(spark):
-    def spoken(minute: int) -> str:
-        hour = minute // 60 % 24
-        return f"{hour % 12 or 12}{f':{minute % 60}' if minute % 60 else ''} {'a.m.' if hour < 12 else 'p.m.'}"
-
-    spans = [(start, start + length) for start in range(0, 1440, 90) for length in range(30, 1440, 150)]
-    content = [(n, "Monday", None, f"de {spoken(start)} a {spoken(end)}") for n, (start, end) in enumerate(spans)]
-    found = opening_intervals(frame(spark, content, SILVER["schedules"]))
-    assert rows(found, "location_id", "start_minute", "end_minute") == [(n, *span) for n, span in enumerate(spans)]

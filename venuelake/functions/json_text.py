@@ -11,6 +11,10 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 # The opening quote of a string that starts with a bracket, written plainly or as an escape.
 _LOOKALIKE = r'"(?=[{\[]|\\u00[57][bB])'
 
+# Tokens of standard JSON. A number's minus sign is not included.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 
 def parse_json(text: Column, data_type: T.DataType) -> Column:
     """Standard JSON under a type. A top-level field ``misfit`` receives the text if any part of it did not fit."""
@@ -80,6 +84,15 @@ def fits(padded_value: Column, container_type: T.DataType) -> Column:
     return F.isnull(padded_value) | (padded_value.rlike(r"\A[{\[]") & F.isnull(misfit))
 
 
+def skeleton(text: Column | str) -> Column:
+    """JSON text with every string value emptied and every number made zero. Names and structure stay.
+
+    Each match goes on where the last one ended and takes valid tokens only, so broken text stays broken.
+    """
+    without_strings = F.regexp_replace(text, rf'\G((?:[^"]++|{_STRING}(?=\s*:))*+){_STRING}', '$1""')
+    return F.regexp_replace(without_strings, rf'\G((?:[^"\d]++|{_STRING})*+){_NUMBER}', r"$1\0 ")
+
+
 def utf8_text(value: Column) -> Column:
     """Bytes as text, null unless they are valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))

@@ -34,7 +34,7 @@ def bitmaps(members: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
 
 def common_pair_counts(words: DataFrame) -> DataFrame:
     """From ``bitmaps``: ``item_a`` < ``item_b`` and the ``baskets`` that have both."""
-    pairs = _extend(words.withColumn("prefix", F.array()))
+    pairs = _extend(materialize(words).withColumn("prefix", F.array()))
     return _count(pairs).select(F.col("prefix")[0].alias("item_a"), F.col("item").alias("item_b"), "baskets")
 
 
@@ -46,8 +46,11 @@ def pair_counts(members: DataFrame, baskets: int, tile_items: int = TILE_ITEMS)
     """
     support = members.groupBy("item").agg((F.count("*") * WORD_BITS < baskets).alias("rare"))
     common = common_pair_counts(bitmaps(members, support.where(~F.col("rare")), baskets))
+    return common.unionByName(_rare_pair_counts(attach(members, support, ["item"]), tile_items))
 
-    marked = attach(members, support, ["item"])
+
+def _rare_pair_counts(marked: DataFrame, tile_items: int) -> DataFrame:
+    """The pairs with a ``rare`` item. Each tile of a basket's rare items meets the basket's other items."""
     tiles = marked.where("rare").groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
     tiled = attach(marked, tiles, ["basket"])
     rare = tiled.where("rare").select(
@@ -57,7 +60,7 @@ def pair_counts(members: DataFrame, baskets: int, tile_items: int = TILE_ITEMS)
     listed = rare.join(partners.hint("merge"), ["basket", "tile"])
     listed = listed.where(~F.col("rare") | (F.col("rare_item") < F.col("item")))
     ends = F.least("rare_item", "item").alias("item_a"), F.greatest("rare_item", "item").alias("item_b")
-    return common.unionByName(listed.groupBy(*ends).agg(F.count("*").alias("baskets")))
+    return listed.groupBy(*ends).agg(F.count("*").alias("baskets"))
 
 
 def frequent_itemsets(members: DataFrame, baskets: int, min_baskets: int, max_size: int) -> DataFrame:
@@ -81,6 +84,7 @@ def frequent_itemsets(members: DataFrame, baskets: int, min_baskets: int, max_si
 
 
 def _extend(words: DataFrame) -> DataFrame:
+    """A set is a ``prefix`` and a last ``item``. Two sets with one prefix give their union, where they share a bit."""
     later = words.select("prefix", "word", F.col("item").alias("later_item"), F.col("bits").alias("later_bits"))
     joined = words.join(later.hint("merge"), ["word", "prefix"]).where(F.col("item") < F.col("later_item"))
     return joined.select(

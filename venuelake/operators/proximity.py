@@ -7,7 +7,6 @@
 import math
 from collections.abc import Callable, Iterable
 from functools import cache
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from venuelake.operators.components import with_component
 from venuelake.operators.joins import attach, union_all
 from venuelake.sources.workspace import materialize, materialize_counting
 
+# The side of a cube that holds the whole earth.
 WORLD_KM = 16384.0
 MILLIMETRE_KM = 1e-6
 
@@ -91,7 +91,7 @@ def with_area(sites: DataFrame, radius: float, leaf: int = LEAF_COMPARISONS) ->
     ends = node("a.point").alias("node_a"), node("b.point").alias("node_b")
     side, links = 4 * node_side, []
     pairs = _cell_pairs(sites, side, radius).where(F.col("a.cell") <= F.col("b.cell"))
-    for level in count():
+    while True:
         pairs, unsettled = materialize_counting(pairs, ~_is_small(leaf))
         compared = _site_pairs(pairs.where(_is_small(leaf)), sites, side, radius).select(*ends)
         if not unsettled:
@@ -100,7 +100,8 @@ def with_area(sites: DataFrame, radius: float, leaf: int = LEAF_COMPARISONS) ->
         crowded = pairs.where(~_is_small(leaf))
         witnessed = crowded.where(chord(F.col("a.point"), F.col("b.point")) <= radius).select(*ends)
         links.append(materialize(compared.union(witnessed).distinct()))
-        if level >= 2:
+        if side <= node_side:
+            # From here on a cell lies within one node, so the pairs of two linked nodes have nothing to add.
             crowded = attach(crowded.select("*", *ends), links[-1], ["node_a", "node_b"], "left_anti")
         side /= 2
         pairs = _split(crowded, sites, side, radius)
@@ -109,6 +110,7 @@ def with_area(sites: DataFrame, radius: float, leaf: int = LEAF_COMPARISONS) ->
 
 
 def _candidate(other: Column) -> Column:
+    """Another site as a struct that sorts by distance and then by site; null if there is none."""
     found = F.struct(chord(F.col("point"), other["point"]).alias("chord"), other["site"].alias("other"))
     return F.when(other.isNotNull(), found)
 
@@ -119,6 +121,7 @@ def _interleaved(indexes: Iterable[Column]) -> Column:
 
 
 def _with_z_order_neighbour(sites: DataFrame) -> DataFrame:
+    """Each site with the nearer of the two that lie ``beside`` it in Z-order."""
     finest = [grid_index(F.col(f"point.{axis}"), WORLD_KM / 4**Z_ORDER_BITS) for axis in AXES]
     z_order = {
         "coarse": _interleaved(F.shiftright(index, Z_ORDER_BITS) for index in finest),
@@ -173,6 +176,7 @@ def _span() -> Column:
 
 
 def _is_small(leaf: int) -> Column:
+    """Whether two cells make at most ``leaf`` pairs of sites."""
     return F.col("a.sites") <= leaf / F.col("b.sites")
 
 
@@ -193,10 +197,12 @@ def _refine(pairs: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def _split(pairs: DataFrame, sites: DataFrame, half_side: float, radius: float) -> DataFrame:
+    """The pairs of half-sized cells, within these pairs, that are still in range."""
     parent = F.struct(*(F.shiftright(F.col("cell")[axis], 1).alias(axis) for axis in AXES))
     return _refine(pairs, _boxes(sites, half_side).select(parent, F.struct("*"))).where(_gap() <= radius)
 
 
 def _site_pairs(pairs: DataFrame, sites: DataFrame, side: float, radius: float) -> DataFrame:
+    """The pairs of sites, within these pairs of small cells, that are in range."""
     members = sites.select(grid_cell(F.col("point"), side), F.struct("site", "point", "weight"))
     return _refine(pairs, members).where(chord(F.col("a.point"), F.col("b.point")) <= radius)

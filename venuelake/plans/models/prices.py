@@ -12,7 +12,7 @@ from venuelake.functions.scalars import finite_positive
 from venuelake.operators.joins import attach
 from venuelake.operators.medians import median_per_key
 from venuelake.plans.lake.snapshot import service_baskets
-from venuelake.plans.models.features import basket_items, data_role, popular_items, with_vectors
+from venuelake.plans.models.features import ServiceColumns, data_role
 from venuelake.sources.tables import Datasets
 from venuelake.sources.workspace import materialize
 
@@ -84,11 +84,11 @@ def _examples(silver: Datasets) -> DataFrame:
         *(F.coalesce(F.max(F.col(flag).cast("double")), F.lit(UNKNOWN_FLAG)).alias(flag) for flag in FLAGS),
     )
     members = materialize(service_baskets(silver))
-    vocabulary = list(popular_items(members))
-    baskets = basket_items(members, vocabulary).withColumnRenamed("basket", "location_id")
-    clubs = clubs.join(baskets, "location_id", "left").withColumn("items", F.coalesce("items", F.array()))
+    services = ServiceColumns(members)
+    baskets = members.groupBy(F.col("basket").alias("location_id")).agg(services.of_basket())
+    clubs = clubs.join(baskets, "location_id", "left").withColumn("columns", F.coalesce("columns", F.array()))
     assembler = VectorAssembler(inputCols=["vector", *FLAGS], outputCol="features")
-    examples = assembler.transform(with_vectors(clubs, vocabulary)).select(
+    examples = assembler.transform(services.with_vectors(clubs)).select(
         "location_id",
         data_role("actual_price", "unpriced").alias("data_role"),
         "actual_price",

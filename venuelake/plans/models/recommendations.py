@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from venuelake.operators.itemsets import bitmaps, common_pair_counts
 from venuelake.operators.joins import union_all
 from venuelake.operators.ranking import number_rows, top_per_key
-from venuelake.plans.models.features import HOLDOUT_DIVISOR, VOCABULARY_SIZE, basket_items, is_held_out, popular_items
+from venuelake.plans.models.features import HOLDOUT_DIVISOR, VOCABULARY_SIZE, is_held_out, popular_items
 from venuelake.sources.tables import literal_rows
 from venuelake.sources.workspace import materialize, materialize_counting
 
@@ -48,7 +48,8 @@ def recommend(members: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> Dat
     """
     support = popular_items(members, vocabulary_size)
     items = sorted(support)
-    baskets, count = materialize_counting(basket_items(members, items, F.count("*").alias("size")))
+    known_items = F.collect_list(F.when(F.col("item").isin(items), F.col("item"))).alias("items")
+    baskets, count = materialize_counting(members.groupBy("basket").agg(known_items, F.count("*").alias("size")))
 
     gram = _together(members, items, count) + np.diag([support[item] for item in items])
     precision = np.linalg.inv(gram + RIDGE_PER_CLUB * count * np.eye(len(items)))

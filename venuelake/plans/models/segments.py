@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from venuelake.concurrency import in_parallel
 from venuelake.operators.joins import attach
 from venuelake.plans.lake.snapshot import service_baskets
-from venuelake.plans.models.features import basket_items, popular_items, with_vectors
+from venuelake.plans.models.features import ServiceColumns
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
 from venuelake.sources.workspace import materialize, materialize_counting
@@ -54,14 +54,14 @@ def _assign(members: DataFrame, offers: int, segments: int) -> DataFrame:
     """Each ``basket`` with its ``segment``."""
     if not offers:
         return members.select("basket", F.lit(0).alias("segment"))
-    vocabulary = list(popular_items(members))
+    services = ServiceColumns(members)
     set_hashes = [F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (1, 2)]
     fingerprint = F.concat_ws(":", *set_hashes).alias("fingerprint")
     # k-means draws its starts partition by partition. A layout that follows from the data alone makes the
     # result the same on any cluster.
     partitions = max(MIN_PARTITIONS, math.ceil(offers / OFFERS_PER_PARTITION))
-    baskets = basket_items(members, vocabulary, fingerprint).repartition(partitions, "basket")
-    vectors = materialize(with_vectors(baskets.sortWithinPartitions("basket"), vocabulary).drop("items"))
+    baskets = members.groupBy("basket").agg(services.of_basket(), fingerprint).repartition(partitions, "basket")
+    vectors = materialize(services.with_vectors(baskets.sortWithinPartitions("basket")))
 
     learner = KMeans(featuresCol="vector", predictionCol="segment", k=segments, maxIter=MAX_ITERATIONS)
     models = in_parallel(members.sparkSession, lambda seed: learner.fit(vectors, {learner.seed: seed}), range(STARTS))

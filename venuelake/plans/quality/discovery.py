@@ -2,13 +2,12 @@
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.functions.json_text import skeleton
 from venuelake.schemas import DAY
 
 # JSON kinds by the name of the Python type that they are parsed as.
@@ -16,7 +15,7 @@ JSON_KINDS = {
     "dict": "object",
     "list": "array",
     "str": "string",
-    "float": "number",
+    "int": "number",
     "bool": "boolean",
     "NoneType": "null",
 }
@@ -25,56 +24,43 @@ JSON_KINDS = {
 def json_paths(lines: DataFrame) -> DataFrame:
     """Every ``json_path`` and ``json_kind`` inside the records: how often, in how many, from when to when.
 
-    Nesting has no fixed depth, so each Arrow batch is walked in Python. It is summed up there as well, and
-    only one row per day and path leaves a batch, instead of one per value.
+    Lines that differ in their values only are counted together first. Nesting has no fixed depth, so the
+    remaining skeletons are walked in Python, but each just once however many lines share it.
     """
-    schema = f"{DAY} date, json_path string, json_kind string, occurrences long, records long"
-    found = lines.select(DAY, "line_text").mapInArrow(_path_counter(), schema)
+    skeletons = lines.groupBy(skeleton("line_text").alias("skeleton")).agg(
+        F.count("*").alias("lines"), F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date")
+    )
+    found = skeletons.select("lines", "first_date", "last_date", F.inline(_paths(F.col("skeleton"))))
     return found.groupBy("json_path", "json_kind").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("records").alias("records"),
-        F.min(DAY).alias("first_date"),
-        F.max(DAY).alias("last_date"),
+        F.sum(F.col("times") * F.col("lines")).alias("occurrences"),
+        F.sum("lines").alias("records"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
-def _path_counter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It is nested so that Spark ships it whole, and executors need not have this package."""
+def _paths(skeletons: Column) -> Column:
+    """Each path and kind in a skeleton with the ``times`` that it occurs; none unless it is one JSON object."""
 
-    def paths(line: str) -> list[tuple[str, type]]:
+    def walk(text: str) -> list[dict]:
         try:
             # int() refuses NaN and Infinity, which Python would otherwise accept as JSON.
-            record = json.loads(line, parse_int=float, parse_constant=int)
+            record = json.loads(text, parse_constant=int)
         except (ValueError, RecursionError):
             return []
-        pending, found = list(record.items()) if isinstance(record, dict) else [], []
+        pending, found = list(record.items()) if isinstance(record, dict) else [], Counter()
         while pending:
             path, value = pending.pop()
-            kind = type(value)
-            found.append((path, kind))
-            if kind is dict:
+            # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+            found[path.encode(errors="replace").decode(), JSON_KINDS[type(value).__name__]] += 1
+            if isinstance(value, dict):
                 pending += [(f"{path}.{name}", member) for name, member in value.items()]
-            elif kind is list:
+            elif isinstance(value, list):
                 pending += [(f"{path}[]", element) for element in value]
-        return found
+        return [{"json_path": path, "json_kind": kind, "times": times} for (path, kind), times in found.items()]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for day in batch[DAY].unique():
-                occurrences, records = Counter(), Counter()
-                for line in batch["line_text"].filter(pc.equal(batch[DAY], day)).to_pylist():
-                    found = paths(line)
-                    occurrences.update(found)
-                    records.update(set(found))
-                counted = {
-                    DAY: pa.repeat(day, len(occurrences)),
-                    # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-                    "json_path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "json_kind": [JSON_KINDS[kind.__name__] for _, kind in occurrences],
-                    "occurrences": list(occurrences.values()),
-                    "records": [records[path_and_kind] for path_and_kind in occurrences],
-                }
-                if occurrences:
-                    yield pa.record_batch(counted)
+    @F.pandas_udf("array<struct<json_path: string, json_kind: string, times: bigint>>")
+    def walk_batch(texts: pd.Series) -> pd.Series:
+        return texts.map(walk, na_action="ignore")
 
-    return count
+    return walk_batch(skeletons)

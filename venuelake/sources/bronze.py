@@ -34,8 +34,8 @@ def read_lines(spark: SparkSession, root: str, days: Iterable[date]) -> DataFram
     """The lines of ``days``, placed by file path and then by position in the file. No other day is listed."""
     folder, paths = Folder(spark, root), []
     for day in days:
-        paths += [f"{run}/new" for run in _unfinished_switches(folder, day)]
-        paths += [day_folder(day)] if folder.exists(day_folder(day)) else []
+        # A compaction can retire the day in the middle of one look, but not of two.
+        paths += _current_folders(folder, day) or _current_folders(folder, day)
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     texts = spark.read.text([folder.path(path) for path in paths], recursiveFileLookup=True)
     return texts.select(file_day().alias(DAY), place.alias("line_place"), F.col("value").alias("line_text"))
@@ -108,6 +108,11 @@ def _content() -> list[Column]:
     return [F.count("*"), total(F.octet_length("line_text")), F.bit_xor(F.xxhash64("line_text"))]
 
 
+def _current_folders(folder: Folder, day: date) -> list[str]:
+    copies = [f"{run}/new" for run in _unfinished_switches(folder, day)]
+    return [*copies, day_folder(day)] if folder.exists(day_folder(day)) else copies
+
+
 def _unfinished_switches(folder: Folder, day: date) -> list[str]:
     """Compaction runs that retired the day's old files and still hold the new ones."""
     runs = [path.removesuffix("/new") for path in folder.glob(f"_compaction/{day_folder(day)}/*/new")]
