@@ -19,7 +19,8 @@ from tests.support import (
 )
 from venuelake.catalogue import QUERIES
 from venuelake.operators.days import list_days
-from venuelake.plans.history import incremental, sketches, sql, versions
+from venuelake.plans.history import bridges, merging, restatement, sketches, sql, versions
+from venuelake.plans.history.clubs import upsert_clubs
 from venuelake.plans.lake.sql import DAILY, TYPED, tiers
 from venuelake.schemas import SILVER
 from venuelake.sources.releases import Release
@@ -45,14 +46,14 @@ def test_upsert_takes_days_in_any_order_and_resumes(spark, records, awkward_dir,
     snapshot = read_table(spark, awkward_dir, "silver_clubs")
     fail_on_call(monkeypatch, Release, "publish", {3})
     with pytest.raises(Stop):
-        incremental.upsert_clubs(snapshot, records.where(F.col("ingest_date") >= day(5)), tmp_path)
+        upsert_clubs(snapshot, records.where(F.col("ingest_date") >= day(5)), tmp_path)
     stopped = Release.current(spark, tmp_path)
     assert stopped.notes["days"] == ["2026-09-05"] and stopped.read("clubs").count() > 0
 
-    monkeypatch.setattr(incremental, "DAYS_PER_PASS", 3)
-    incremental.upsert_clubs(snapshot, records, tmp_path)
+    monkeypatch.setattr(merging, "DAYS_PER_PASS", 3)
+    upsert_clubs(snapshot, records, tmp_path)
     finished = Release.current(spark, tmp_path)
-    clubs = incremental.upsert_clubs(snapshot, records, tmp_path)
+    clubs = upsert_clubs(snapshot, records, tmp_path)
     assert Release.current(spark, tmp_path) == finished
     assert clubs.columns[:23] == SILVER["clubs"].names
     shown = run_sql(sql.UPSERT_CLUBS, awkward_dir).column_names
@@ -62,11 +63,11 @@ def test_upsert_takes_days_in_any_order_and_resumes(spark, records, awkward_dir,
 
 
 def test_bridges_synced_in_parts_and_twice_equal_one_sync(spark, records, awkward_dir, tmp_path):
-    before = release = incremental.open_bridges(read_silver(spark, awkward_dir), tmp_path)
+    before = release = bridges.open_bridges(read_silver(spark, awkward_dir), tmp_path)
     for part in (records.where("record_id > 450"), records.where("record_id <= 450"), records):
-        release = incremental.sync_bridges(release, part)
-    assert incremental.open_bridges(read_silver(spark, awkward_dir), tmp_path) == release
-    assert_matches_sql(incremental.bridge_changes(before, release), sql.SYNC_CLUB_SERVICES, awkward_dir)
+        release = bridges.sync_bridges(release, part)
+    assert bridges.open_bridges(read_silver(spark, awkward_dir), tmp_path) == release
+    assert_matches_sql(bridges.bridge_changes(before, release), sql.SYNC_CLUB_SERVICES, awkward_dir)
 
 
 def test_a_late_day_rewrites_only_the_dates_it_touches(spark, tmp_path):
@@ -75,11 +76,11 @@ def test_a_late_day_rewrites_only_the_dates_it_touches(spark, tmp_path):
 
     on_time = [scraped("1", 1, "01T10:00"), scraped("2", 1, "01T10:00"), scraped("1", 2, "01T23:30")]
     late = [scraped("1", 3, "01T10:00"), scraped("2", 3, "01T11:00"), scraped("3", 3, "01T09:00"), scraped("4", 3, "?")]
-    incremental.restate_days(bronze_records(spark, *on_time), tmp_path)
+    restatement.restate_days(bronze_records(spark, *on_time), tmp_path)
     before = Release.current(spark, tmp_path).parts["clubs"]
     for _ in range(2):
-        filed = incremental.restate_days(bronze_records(spark, *on_time, *late), tmp_path)
-        assert rows(incremental.restatement_summary(filed)) == [(day(1), 3, 1, 1, day(3)), (day(2), 1, 0, 0, day(2))]
+        filed = restatement.restate_days(bronze_records(spark, *on_time, *late), tmp_path)
+        assert rows(restatement.restatement_summary(filed)) == [(day(1), 3, 1, 1, day(3)), (day(2), 1, 0, 0, day(2))]
     after = Release.current(spark, tmp_path)
     assert [label for label in before if before[label] != after.parts["clubs"][label]] == ["2026-09-01"]
     assert rows(after.read("quarantine"), "location_id", "reason") == [("4", "unusable_scraped_at")]
@@ -88,7 +89,7 @@ def test_a_late_day_rewrites_only_the_dates_it_touches(spark, tmp_path):
 def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_restatement(spark, tmp_path):
     instants = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59-05:00", "1970-01-01T00:00:00Z"]
     records = bronze_records(spark, *({"location_id": "1", "scraped_at": instant} for instant in instants))
-    assert rows(incremental.restate_days(records, tmp_path), "scrape_date") == [(date(1970, 1, 1),)]
+    assert rows(restatement.restate_days(records, tmp_path), "scrape_date") == [(date(1970, 1, 1),)]
     assert rows(Release.current(spark, tmp_path).read("quarantine"), "reason") == [("unusable_scrape_date",)] * 2
 
 

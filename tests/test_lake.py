@@ -217,6 +217,7 @@ def test_daily_run_retries_once_and_then_goes_on_with_the_next_date(spark, tmp_p
     ]
     assert served_clubs(spark, tmp_path) == [(1, "b")]
     log = run_log.read_run_log(spark, tmp_path).where(F.col("run_date") == day(2))
+    log = log.where(F.col("stage") != run_log.BEGIN)
     assert rows(log.groupBy("outcome", "error").count()) == [
         ("failed", "OSError: stopped by the test", 2),
         ("skipped", None, 4),
@@ -239,6 +240,20 @@ def test_a_bad_date_does_not_fail_the_rest_of_a_backfill_and_never_displaces_a_l
     assert served_clubs(spark, tmp_path) == [(2, None)]
 
 
+def test_a_second_crawl_of_a_date_is_taken_once_and_replaces_gold_only_if_it_passes(spark, tmp_path):
+    crawls = [(at(1), [{"id": 1, "name": "a"}]), (at(1), None), (at(1, 13), [{"id": 1, "name": "b"}, {"id": 2}])]
+    crawls.append((at(1, 14), [{"id": 3, "plan_names": [None]}]))
+    schema, shown = fresh_name("test"), ("pages", "records", "clubs", "published", "serving_date")
+    for count, expected, served in (
+        (2, (2, 1, 1, True, day(1)), [(1, "a")]),
+        (3, (3, 3, 2, True, day(1)), [(1, "b"), (2, None)]),
+        (4, (4, 4, 3, False, day(1)), [(1, "b"), (2, None)]),
+    ):
+        assert rows(daily.run_days(fetched(spark, *crawls[:count]), tmp_path, schema, [day(1)]), *shown) == [expected]
+        assert rows(spark.table(f"{schema}.published_dim_club"), "location_id", "club_name") == served
+    assert rows(spark.read.parquet(f"{tmp_path}/quarantine/pages"), "fetch_id") == [(1,)]
+
+
 def test_a_first_date_without_any_record_runs_through_and_is_not_published(spark, tmp_path):
     summary = daily.run_days(fetched(spark, (at(1), None)), tmp_path, fresh_name("test"))
     assert rows(summary) == [(day(1), 1, 0, 0, 0, 0, 0, False, None)]

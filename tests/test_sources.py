@@ -18,7 +18,7 @@ from venuelake.sources.landing import land_batch, read_landed
 from venuelake.sources.releases import Release
 from venuelake.sources.topic import from_kafka
 from venuelake.sources.upserts import KeyedTables
-from venuelake.sources.workspace import scratch_folder, shared_root, work_folder
+from venuelake.sources.workspace import materialize, scratch_folder, shared_root, work_folder
 
 
 def numbers(spark, *values):
@@ -176,6 +176,14 @@ def test_working_files_lie_in_the_shared_folder(spark):
     assert Path(shared).exists() and not Path(scratch).exists()
 
 
+def test_a_materialized_frame_lives_in_the_shared_folder_and_not_on_executors(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*/part-*"))
+    stored = materialize(numbers(spark, 1, 2))
+    assert set(shared.glob("*/rdd-*/part-*")) > before
+    assert not stored.is_cached and rows(stored) == [(1,), (2,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,7 +13,7 @@ from venuelake.catalogue import QUERIES
 from venuelake.operators.checks import CheckFailed, require_passed
 from venuelake.operators.days import only_days
 from venuelake.plans.dashboard.refresh import refresh_dashboard
-from venuelake.plans.history import incremental, sketches, versions
+from venuelake.plans.history import bridges, clubs, restatement, sketches, versions
 from venuelake.plans.lake import daily, gold, pages, silver_job, warehouse
 from venuelake.plans.lake.snapshot import CLUBS_AND_SERVICES
 from venuelake.plans.quality import datasets
@@ -127,10 +127,10 @@ def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new Bronze records into the clubs table, its versions, the bridges, scrape dates and day summaries."""
     records = read_table(spark, args.data, "bronze_records")
     snapshot = read_silver(spark, args.data, *CLUBS_AND_SERVICES)
-    incremental.upsert_clubs(snapshot["clubs"], records, f"{args.history}/clubs")
+    clubs.upsert_clubs(snapshot["clubs"], records, f"{args.history}/clubs")
     versions.load_history(records, f"{args.history}/versions")
-    incremental.sync_bridges(incremental.open_bridges(snapshot, f"{args.history}/bridges"), records)
-    incremental.restate_days(records, f"{args.history}/scrape_dates")
+    bridges.sync_bridges(bridges.open_bridges(snapshot, f"{args.history}/bridges"), records)
+    restatement.restate_days(records, f"{args.history}/scrape_dates")
     _show(sketches.distinct_clubs(sketches.store_club_summaries(records, f"{args.history}/summaries")))
 
 
@@ -154,8 +154,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. The exit status is 1 if the data fails a check."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, function in QUERIES.items():
-            print(f"{name:26} {inspect.getdoc(function)}")
+        sys.stdout.write("".join(f"{name:26} {inspect.getdoc(function)}\n" for name, function in QUERIES.items()))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("venuelake").setLevel(logging.INFO)

@@ -24,6 +24,11 @@ def list_days(frame: DataFrame, day: str) -> list[date]:
     return sorted(row[day] for row in frame.select(day).distinct().collect())
 
 
+def rows_per_day(frame: DataFrame, day: str) -> dict[date, int]:
+    """The frame's dates, each with its number of rows."""
+    return dict(frame.groupBy(day).count().collect())
+
+
 def only_days(frame: DataFrame, day: str, days: Sequence[date]) -> DataFrame:
     """The rows of some dates, by a filter that reaches the scan."""
     return frame.where(F.col(day).isin(list(days)))

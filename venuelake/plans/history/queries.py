@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from venuelake.plans.history import changes, incremental, sketches, trends, versions
+from venuelake.plans.history import bridges, changes, clubs, restatement, sketches, trends, versions
 from venuelake.plans.lake.snapshot import CLUBS_AND_SERVICES
 from venuelake.sources.tables import read_silver, read_table
 from venuelake.sources.workspace import work_folder
@@ -55,21 +55,21 @@ def club_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each Bronze day into the stored clubs table, and return what became of each club."""
     snapshot = read_table(spark, data_dir, "silver_clubs")
-    clubs = incremental.upsert_clubs(snapshot, _records(spark, data_dir), work_folder(spark, "clubs"))
+    merged = clubs.upsert_clubs(snapshot, _records(spark, data_dir), work_folder(spark, "clubs"))
     shown = ["location_id", "club_name", "city_state", "sales_available", "price_black", "scraped_at"]
-    return clubs.select(*shown, "outcome")
+    return merged.select(*shown, "outcome")
 
 
 def sync_club_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored service bridges from Bronze, and return what became of each row."""
-    before = incremental.open_bridges(read_silver(spark, data_dir, *CLUBS_AND_SERVICES), work_folder(spark, "bridges"))
-    return incremental.bridge_changes(before, incremental.sync_bridges(before, _records(spark, data_dir)))
+    before = bridges.open_bridges(read_silver(spark, data_dir, *CLUBS_AND_SERVICES), work_folder(spark, "bridges"))
+    return bridges.bridge_changes(before, bridges.sync_bridges(before, _records(spark, data_dir)))
 
 
 def restate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """File club records under the day of their scrape, and summarise what late records changed."""
-    filed = incremental.restate_days(_records(spark, data_dir), work_folder(spark, "scrape_days"))
-    return incremental.restatement_summary(filed)
+    filed = restatement.restate_days(_records(spark, data_dir), work_folder(spark, "scrape_days"))
+    return restatement.restatement_summary(filed)
 
 
 def approx_distinct_clubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,25 +7,25 @@ takes its date from the clock, so a retry after midnight works on the same folde
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import local_date
-from venuelake.operators.days import list_days, only_days
+from venuelake.operators.days import only_days, rows_per_day
 from venuelake.operators.joins import row_count
 from venuelake.plans.lake import gold
 from venuelake.plans.lake.pages import page_records, record_messages, unreadable_pages
 from venuelake.plans.lake.run_log import DayLog, Figures, run_summary
 from venuelake.plans.lake.silver_job import build_silver
 from venuelake.plans.lake.warehouse import load_day
-from venuelake.schemas import DAY
+from venuelake.schemas import DAY, INTEGER, struct_of
 from venuelake.sources.bronze import read_lines
 from venuelake.sources.catalog import ensure_schema, qualified
-from venuelake.sources.files import Folder
-from venuelake.sources.landing import land_batch
+from venuelake.sources.files import Folder, fresh_name
+from venuelake.sources.landing import land_batch, read_landed
 from venuelake.sources.releases import Release
 from venuelake.sources.topic import FolderTopic
 from venuelake.streaming.drain import drain_to_bronze
@@ -51,17 +51,21 @@ class Run:
 def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[date] | None = None) -> DataFrame:
     """Take each run date's pages through all stages, and return ``run_summary``.
 
-    A page belongs to the local date of its ``fetched_at``; by default all dates of ``pages`` run. A date is
-    taken once, so start it when its crawl is over. A failed stage is tried once more, and then the date's
-    later stages are skipped and the next date goes on. Calling this again resumes the unfinished dates.
+    A page belongs to the local date of its ``fetched_at``; by default all dates of ``pages`` run. A failed stage
+    is tried once more, and then the date's later stages are skipped and the next date goes on. Calling this again
+    resumes the unfinished dates, and repeats those that have gained pages, as after a second crawl.
 
     Up to Silver every date has folders of its own, so the dates of a backfill share one pass per stage. The
     warehouse holds a single date, so from there on they go one at a time, in order.
     """
     spark, lake = pages.sparkSession, Folder(pages.sparkSession, lake_root)
-    dated = pages.withColumn("run_date", local_date("fetched_at"))
-    wanted = list_days(dated, "run_date") if run_dates is None else sorted(set(run_dates))
+    ensure_schema(spark, schema, lake.path("warehouse"))
+    dated = _with_run_date(pages, run_dates)
+    fetched = rows_per_day(dated, "run_date")
+    wanted = sorted(fetched if run_dates is None else set(run_dates))
     run = Run(spark, lake, schema, dated, {day: DayLog(lake, day) for day in wanted})
+    for day in wanted:
+        run.logs[day].begin(fetched.get(day, 0))
 
     def not_past(stage: Stage) -> list[date]:
         return [day for day in wanted if not run.logs[day].has_succeeded(stage.__name__)]
@@ -72,18 +76,27 @@ def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[
         # Another date may have been loaded since a stop, so a resumed date starts again from the load.
         for stage in (load_tables, build_staging, build_gold, check_gold, publish_gold):
             _run_stage(run, stage, [day])
+    if (served := Release.current(spark, lake.path("gold"))).number:
+        gold.create_published_views(served, schema)
     return run_summary(spark, lake_root)
 
 
 def publish_records(run: Run, *days: date) -> Counts:
-    """Publish the records of the dates' pages to the topic, and report the unreadable pages."""
-    pages = only_days(run.pages, "run_date", days)
+    """Publish the records of the dates' pages to the topic, and report the unreadable pages. Each is taken once."""
+    topic, report = run.lake.path("topic"), run.lake.path("quarantine/pages")
+
+    def pages_missing_from(root: str, id_column: str) -> DataFrame:
+        landed = read_landed(run.spark, root, struct_of(**{id_column: INTEGER}), days).toDF("fetch_id")
+        return only_days(run.pages, "run_date", days).join(landed.distinct(), "fetch_id", "left_anti")
+
+    messages = record_messages(page_records(pages_missing_from(topic, "msg_partition")))
+    unreadable = unreadable_pages(pages_missing_from(report, "fetch_id"))
     outputs = {
-        "topic": record_messages(page_records(pages)).withColumn("day", local_date("produced_at")),
-        "quarantine/pages": unreadable_pages(pages).withColumn("day", local_date("fetched_at")).hint("rebalance"),
+        topic: messages.withColumn("day", local_date("produced_at")),
+        report: unreadable.withColumn("day", local_date("fetched_at")).hint("rebalance"),
     }
-    in_parallel(run.spark, lambda name: land_batch(outputs[name], "day", run.lake.path(name), "pages"), outputs)
-    return _rows_per_day(pages, "run_date", "pages")
+    in_parallel(run.spark, lambda root: land_batch(outputs[root], "day", root, fresh_name("pages")), outputs)
+    return {}
 
 
 def drain_topic(run: Run, *days: date) -> Counts:
@@ -91,7 +104,7 @@ def drain_topic(run: Run, *days: date) -> Counts:
     # One batch keeps the order of pages, which decides between records of the same instant.
     topic, bronze = FolderTopic(run.lake.path("topic"), files_per_batch=None), run.lake.path("bronze")
     drain_to_bronze(topic.stream(run.spark), bronze, run.lake.path("quarantine/messages"), run.lake.path("checkpoint"))
-    return _rows_per_day(read_lines(run.spark, bronze, days), DAY, "records")
+    return {day: {"records": lines} for day, lines in rows_per_day(read_lines(run.spark, bronze, days), DAY).items()}
 
 
 def write_silver(run: Run, *days: date) -> Counts:
@@ -102,7 +115,6 @@ def write_silver(run: Run, *days: date) -> Counts:
 
 def load_tables(run: Run, day: date) -> Counts:
     """Replace the warehouse tables with the date's Silver datasets."""
-    ensure_schema(run.spark, run.schema, run.lake.path("warehouse"))
     load_day(run.spark, day, run.lake.path("silver"), run.schema)
     return {}
 
@@ -131,13 +143,18 @@ def publish_gold(run: Run, day: date) -> Counts:
     """Publish a date that has clubs and passed all tests, unless a later one is being served already."""
     release, figures = Release.current(run.spark, run.lake.path("gold")), run.logs[day].figures
     is_sound = figures["clubs"] > 0 and figures["failed_tests"] == 0
-    if is_sound and release.notes.get("run_date", "") < str(day):
-        release = release.replace(gold.read_gold_views(run.spark, run.schema)).publish(run_date=str(day))
-    return {day: {"published": int(release.notes.get("run_date") == str(day))}}
-
-
-def _rows_per_day(rows: DataFrame, day_column: str, figure: str) -> Counts:
-    return {day: {figure: count} for day, count in rows.groupBy(day_column).count().collect()}
+    edition = [str(day), run.logs[day].starts]
+    if is_sound and release.notes.get("edition", []) < edition:
+        release = release.replace(gold.read_gold_views(run.spark, run.schema)).publish(edition=edition)
+    return {day: {"published": int(release.notes.get("edition") == edition)}}
+
+
+def _with_run_date(pages: DataFrame, run_dates: Sequence[date] | None) -> DataFrame:
+    if run_dates:
+        # A filter on the local date cannot reach the scan. This wider one does, and skips the older crawls.
+        earliest, latest = min(run_dates) - timedelta(days=1), max(run_dates) + timedelta(days=2)
+        pages = pages.where(F.col("fetched_at").between(earliest, latest))
+    return pages.withColumn("run_date", local_date("fetched_at"))
 
 
 def _run_stage(run: Run, stage: Stage, days: Sequence[date]) -> None:

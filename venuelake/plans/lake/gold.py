@@ -10,7 +10,7 @@ from venuelake.operators.checks import DataTest, require_passed, run_tests
 from venuelake.operators.ranking import most_common
 from venuelake.schemas import SERVICE_KINDS, SILVER, service_columns
 from venuelake.sources.catalog import qualified, quoted
-from venuelake.sources.releases import Release
+from venuelake.sources.releases import WHOLE_TABLE, Release
 from venuelake.sources.tables import Datasets, settled
 
 
@@ -92,6 +92,13 @@ def _create_views(spark: SparkSession, schema: str, selects: Mapping[str, str])
     return list(selects)
 
 
+def create_published_views(release: Release, schema: str) -> list[str]:
+    """Point ten ``published_`` views at a Gold release, for tools that read by name."""
+    folders = {name: release.path(name, WHOLE_TABLE) for name in RELATIONS}
+    selects = {f"published_{name}": f"SELECT * FROM parquet.{quoted(folder)}" for name, folder in folders.items()}
+    return _create_views(release.spark, schema, selects)
+
+
 def read_gold_views(spark: SparkSession, schema: str) -> Datasets:
     """The ten Gold views of a schema."""
     return dict(zip(RELATIONS, in_parallel(spark, lambda name: spark.table(qualified(schema, name)), RELATIONS)))

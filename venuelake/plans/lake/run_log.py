@@ -2,17 +2,20 @@
 
 import json
 from datetime import UTC, date, datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
-from venuelake.operators.ranking import latest_per_key
 from venuelake.sources.files import Folder
 
 ENTRY = """run_date date, entry int, logged_at timestamp, stage string, outcome string, error string,
     figures map<string, bigint>"""
 
+# The entry with which a date starts, or starts over.
+BEGIN = "begin"
+
 FIGURES = ("pages", "records", "clubs", "cities", "schedule_rows", "failed_tests")
 
 # What a stage has counted, by name.
@@ -41,9 +44,20 @@ class DayLog:
         self._lake.create_text(f"run_log/{self._run_date}/{number:06d}.json", json.dumps(entry))
         self._entries.append(entry)
 
+    def begin(self, pages: int) -> None:
+        """Start the date over, unless it has been started with this number of pages."""
+        if self.figures.get("pages") != pages:
+            self.record(BEGIN, "succeeded", {"pages": pages})
+
     def has_succeeded(self, stage: str) -> bool:
-        """Whether any attempt of the stage has succeeded."""
-        return any(entry["stage"] == stage and entry["outcome"] == "succeeded" for entry in self._entries)
+        """Whether an attempt of the stage has succeeded since the date was last started over."""
+        recent = takewhile(lambda entry: entry["stage"] != BEGIN, reversed(self._entries))
+        return any(entry["stage"] == stage and entry["outcome"] == "succeeded" for entry in recent)
+
+    @property
+    def starts(self) -> int:
+        """How often the date has been started."""
+        return sum(entry["stage"] == BEGIN for entry in self._entries)
 
     @property
     def figures(self) -> Figures:
@@ -59,10 +73,12 @@ def read_run_log(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Each run date's figures, whether it was ``published``, and the date that Gold was then serving."""
-    stages = latest_per_key(read_run_log(spark, lake_root), ["run_date", "stage"], ["entry"])
+    """Each run date's latest figures, whether they were ``published``, and the date that Gold was then serving."""
+    attempts = read_run_log(spark, lake_root).groupBy("run_date", "stage")
+    stages = attempts.agg(F.max_by("figures", "entry").alias("latest"), F.sum("figures.published").alias("releases"))
     days = stages.groupBy("run_date").agg(
-        *(total(f"figures.{name}").alias(name) for name in FIGURES), (total("figures.published") > 0).alias("published")
+        *(total(f"latest.{name}").alias(name) for name in FIGURES),
+        (total("latest.published") > 0).alias("published"),
+        F.when(F.sum("releases") > 0, F.col("run_date")).alias("serving_date"),
     )
-    last_published = F.max(F.when(F.col("published"), F.col("run_date"))).over(Window.orderBy("run_date"))
-    return days.withColumn("serving_date", last_published)
+    return days.withColumn("serving_date", F.max("serving_date").over(Window.orderBy("run_date")))

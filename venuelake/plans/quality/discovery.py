@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +30,8 @@ def json_paths(lines: DataFrame) -> DataFrame:
     skeletons = lines.groupBy(skeleton("line_text").alias("skeleton")).agg(
         F.count("*").alias("lines"), F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date")
     )
+    # Skeletons compress so well that adaptive execution would leave all of them to a few tasks.
+    skeletons = skeletons.repartition(lines.sparkSession.sparkContext.defaultParallelism)
     found = skeletons.select("lines", "first_date", "last_date", F.inline(_paths(F.col("skeleton"))))
     return found.groupBy("json_path", "json_kind").agg(
         F.sum(F.col("times") * F.col("lines")).alias("occurrences"),
@@ -42,25 +44,26 @@ def json_paths(lines: DataFrame) -> DataFrame:
 def _paths(skeletons: Column) -> Column:
     """Each path and kind in a skeleton with the ``times`` that it occurs; none unless it is one JSON object."""
 
-    def walk(text: str) -> list[dict]:
+    def walk(text: str) -> list[tuple[str, str, int]]:
         try:
             # int() refuses NaN and Infinity, which Python would otherwise accept as JSON.
             record = json.loads(text, parse_constant=int)
         except (ValueError, RecursionError):
             return []
-        pending, found = list(record.items()) if isinstance(record, dict) else [], Counter()
+        pending, found = list(record.items()) if isinstance(record, dict) else [], []
         while pending:
             path, value = pending.pop()
-            # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-            found[path.encode(errors="replace").decode(), JSON_KINDS[type(value).__name__]] += 1
+            found.append((path, JSON_KINDS[type(value).__name__]))
             if isinstance(value, dict):
                 pending += [(f"{path}.{name}", member) for name, member in value.items()]
             elif isinstance(value, list):
                 pending += [(f"{path}[]", element) for element in value]
-        return [{"json_path": path, "json_kind": kind, "times": times} for (path, kind), times in found.items()]
+        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+        return [(path.encode(errors="replace").decode(), kind, times) for (path, kind), times in Counter(found).items()]
 
-    @F.pandas_udf("array<struct<json_path: string, json_kind: string, times: bigint>>")
-    def walk_batch(texts: pd.Series) -> pd.Series:
-        return texts.map(walk, na_action="ignore")
+    @F.arrow_udf("array<struct<json_path: string, json_kind: string, times: bigint>>")
+    def walk_batch(texts: pa.Array) -> pa.Array:
+        found = pa.struct({"json_path": pa.string(), "json_kind": pa.string(), "times": pa.int64()})
+        return pa.array([walk(text or "") for text in texts.to_pylist()], pa.list_(found))
 
     return walk_batch(skeletons)

@@ -22,6 +22,9 @@ from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import FOLDER_LEVELS, day_folder, folder_columns
 from venuelake.sources.files import Folder, fresh_name
 
+# The label of the only part of a table that was written in one piece.
+WHOLE_TABLE = "base"
+
 
 @dataclasses.dataclass(frozen=True)
 class Release:
@@ -75,7 +78,7 @@ class Release:
 
     def replace(self, tables: Mapping[str, DataFrame]) -> Release:
         """A draft in which the given tables hold these rows only."""
-        return self.emptied(*tables).replace_part(tables, "base")
+        return self.emptied(*tables).replace_part(tables, WHOLE_TABLE)
 
     def replace_part(self, tables: Mapping[str, DataFrame], label: str, subfolder: str = "") -> Release:
         """A draft in which the part ``label`` of each given table, new or not, holds these rows."""
