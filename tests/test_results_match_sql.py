@@ -24,7 +24,7 @@ STATEMENTS = {
 def results(spark, request):
     """The selected cases, running a few at a time: on inputs this small, one alone leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
 
     def start(name: str, tables: str):
         data_dir = request.getfixturevalue(f"{tables}_dir")

@@ -135,6 +135,14 @@ def test_compaction_splits_a_large_day_and_keeps_its_order(spark, bronze_root):
     assert lines_of(spark, bronze_root, 1) == before
 
 
+def test_a_batch_that_is_repeated_after_its_day_was_compacted_lands_once(spark, bronze_root):
+    batch = frame(spark, [(0, day(1), "", "once")], TABLES["bronze_lines"])
+    bronze.append_lines(batch, ["line_id"], bronze_root, "uncommitted")
+    bronze.compact_day(spark, bronze_root, day(1))
+    bronze.append_lines(batch, ["line_id"], bronze_root, "uncommitted")
+    assert lines_of(spark, bronze_root, 1) == [*LINES, "once"]
+
+
 def test_compaction_keeps_a_byte_order_mark_on_any_line(spark, tmp_path):
     texts = ["\ufeff{}", "\ufeff{}", "{}"]
     table = frame(spark, [(i, day(1), "", text) for i, text in enumerate(texts)], TABLES["bronze_lines"])

@@ -1,6 +1,7 @@
 """The streaming jobs give the batch result whatever the order, the batches and the stops."""
 
 import json
+import os
 import random
 
 import pytest
@@ -117,6 +118,17 @@ def test_drain_keeps_content_order_and_original_bytes(spark, tmp_path):
     assert rows(quarantined, "msg_offset", "msg_value") == [(5, values[5]), (7, None)]
 
 
+def test_a_file_that_was_written_long_before_it_arrived_is_still_drained(spark, tmp_path):
+    topic = tmp_path / "topic"
+    append_file(topic, "topic_messages", [message(1, at(5), {})])
+    run_drain(FolderTopic(str(topic)).stream(spark), tmp_path, None)
+    append_file(topic, "topic_messages", [message(2, at(5), {})])
+    late_file = max(topic.iterdir())
+    a_year_ago = late_file.stat().st_mtime - 365 * 24 * 3600
+    os.utime(late_file, (a_year_ago, a_year_ago))
+    assert rows(run_drain(FolderTopic(str(topic)).stream(spark), tmp_path, None), "landed") == [(2,)]
+
+
 def test_periods_count_a_club_whose_batch_stopped_before_publishing(spark, tmp_path, monkeypatch):
     append_file(tmp_path / "topic", "topic_messages", [message(1, at(1, 0, 4), {"location_id": 7})])
     stream = FolderTopic(f"{tmp_path}/topic").stream(spark)

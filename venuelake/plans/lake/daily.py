@@ -143,6 +143,7 @@ def publish_gold(run: Run, day: date) -> Counts:
     """Publish a date that has clubs and passed all tests, unless a later one is being served already."""
     release, figures = Release.current(run.spark, run.lake.path("gold")), run.logs[day].figures
     is_sound = figures["clubs"] > 0 and figures["failed_tests"] == 0
+    # A date that was started over comes after its own earlier start, and before any later date.
     edition = [str(day), run.logs[day].starts]
     if is_sound and release.notes.get("edition", []) < edition:
         release = release.replace(gold.read_gold_views(run.spark, run.schema)).publish(edition=edition)

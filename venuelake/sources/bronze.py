@@ -16,7 +16,7 @@ from venuelake.functions.dates import ANY_DAY_FOLDER, day_folder, file_day, fold
 from venuelake.functions.json_text import on_one_line
 from venuelake.schemas import DAY
 from venuelake.sources.files import Folder, fresh_name
-from venuelake.sources.landing import land_batch, landed_days
+from venuelake.sources.landing import COMPACTION, land_batch, landed_days
 from venuelake.sources.workspace import cached
 
 COMPACTED_FILE_BYTES = 128 << 20
@@ -26,7 +26,7 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def bronze_days(spark: SparkSession, root: str) -> list[date]:
     """The dates that Bronze holds, in order."""
-    retired = Folder(spark, root).glob(f"_compaction/{ANY_DAY_FOLDER}")
+    retired = Folder(spark, root).glob(f"{COMPACTION}/{ANY_DAY_FOLDER}")
     return sorted({*landed_days(spark, root), *map(folder_day, retired)})
 
 
@@ -83,7 +83,7 @@ def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = CO
     files_before, *content = lines.agg(F.count_distinct("line_place.file_path"), *_content()).first()
     _, text_bytes, _ = content
 
-    run = fresh_name(f"_compaction/{live}/run")
+    run = fresh_name(f"{COMPACTION}/{live}/run")
     ranges = lines.repartitionByRange(max(1, math.ceil(text_bytes / file_bytes)), "line_place")
     texts = ranges.sortWithinPartitions("line_place").select(_as_written(F.col("line_text")))
     texts.write.text(folder.path(f"{run}/new"))
@@ -115,7 +115,7 @@ def _current_folders(folder: Folder, day: date) -> list[str]:
 
 def _unfinished_switches(folder: Folder, day: date) -> list[str]:
     """Compaction runs that retired the day's old files and still hold the new ones."""
-    runs = [path.removesuffix("/new") for path in folder.glob(f"_compaction/{day_folder(day)}/*/new")]
+    runs = [path.removesuffix("/new") for path in folder.glob(f"{COMPACTION}/{day_folder(day)}/*/new")]
     return [run for run in runs if folder.exists(f"{run}/old")]
 
 

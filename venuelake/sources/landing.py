@@ -1,7 +1,8 @@
 """Append-only day folders that take each batch once.
 
 A batch lies in ``year=/month=/day=/batch=<name>``. It is written out of sight and then renamed into place
-day by day. When a batch is repeated after a stop, the days that it already reached are left as they are.
+day by day. When a batch is repeated after a stop, the days that it already reached are left as they are,
+even if they have been compacted since.
 """
 
 from collections.abc import Iterable
@@ -13,6 +14,9 @@ from pyspark.sql import types as T
 from venuelake.functions.dates import ANY_DAY_FOLDER, day_folder, folder_day
 from venuelake.sources.files import Folder
 
+# Compaction works in ``_compaction/<day>/<run>``, where it writes ``new`` and retires the day's folder to ``old``.
+COMPACTION = "_compaction"
+
 
 def land_batch(rows: DataFrame, day_column: str, root: str, batch: str, file_format: str = "parquet") -> None:
     """File ``rows`` under the dates in ``day_column``. Rows sorted by that column keep their order."""
@@ -20,8 +24,9 @@ def land_batch(rows: DataFrame, day_column: str, root: str, batch: str, file_for
     with folder.temporary_child("_attempt") as attempt:
         rows.write.partitionBy(day_column).format(file_format).save(folder.path(attempt))
         for written in folder.glob(f"{attempt}/{day_column}=*"):
-            target = f"{day_folder(date.fromisoformat(written.rpartition('=')[2]))}/batch={batch}"
-            if not folder.exists(target):
+            day = day_folder(date.fromisoformat(written.rpartition("=")[2]))
+            target, retired = f"{day}/batch={batch}", f"{COMPACTION}/{day}/*/old/batch={batch}"
+            if not folder.exists(target) and not folder.glob(retired):
                 folder.move(written, target)
 
 

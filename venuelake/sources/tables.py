@@ -15,6 +15,9 @@ Datasets = dict[str, DataFrame]
 
 FILES_PER_BATCH = 1000
 
+# By default a stream ignores a new file that was written over a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -83,4 +86,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_p
         parent, slash, name = str(path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**limit).parquet(str(path), recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit)
+    return reader.parquet(str(path), recursiveFileLookup=True)
