@@ -12,7 +12,7 @@ from venuelake.plans.lake import cleaning, daily, gold, pages, quarantine, run_l
 from venuelake.plans.quality import datasets, discovery, lines
 from venuelake.schemas import RAW_FIELDS, SILVER, TABLES
 from venuelake.sources.bronze import append_lines
-from venuelake.sources.catalog import work_schema
+from venuelake.sources.catalog import Connector, work_schema
 from venuelake.sources.files import fresh_name
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_silver, read_table, silver_paths
@@ -141,6 +141,15 @@ def test_loading_plain_day_folders_and_following_them_with_views(spark, tmp_path
         gold.create_staging_views(spark, schema)
 
 
+def test_loading_twice_through_a_connector_replaces_the_table(spark, awkward_dir, tmp_path):
+    paths, connector = {"club_plans": silver_paths(awkward_dir)["club_plans"]}, Connector("orc", table_option="path")
+    for _ in range(2):
+        warehouse.load_datasets(spark, paths, f"{tmp_path}/SILVER", connector)
+    loaded = spark.read.orc(f"{tmp_path}/SILVER.CLUB_PLANS")
+    assert loaded.columns == ["LOCATION_ID", "PLAN_NAME"]
+    assert rows(loaded) == rows(read_table(spark, awkward_dir, "silver_club_plans"))
+
+
 def test_a_load_that_loses_rows_fails(spark, awkward_dir, monkeypatch):
     replace = warehouse.replace_table
     monkeypatch.setattr(warehouse, "replace_table", lambda content, *names: replace(content.distinct(), *names))

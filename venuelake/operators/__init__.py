@@ -1 +1,4 @@
-"""DataFrame operators that know nothing about clubs and stay exact when one key dominates."""
+"""DataFrame operators that know nothing about clubs and stay exact when one key dominates.
+
+Functions that run inside tasks are nested, so that Spark ships them whole and executors need not have this package.
+"""

@@ -37,11 +37,13 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, and their number."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return materialize_counting(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its leader, if it has one."""
     joined = attach(frame, leaders.toDF(column, "_leader"), [column], "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
@@ -49,18 +51,26 @@ def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def _local_leaders(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Propose for each node the lowest-priority node that it reaches within one batch of edges."""
 
+    def priorities(nodes: np.ndarray) -> np.ndarray:
+        """A one-to-one scramble, so that no two nodes share a priority."""
+        mixed = (nodes.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
+
+    def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+        """For nodes numbered from 0: hook each edge's higher root to its lower one, shorten all paths, and repeat."""
+        root = np.arange(size)
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        return root
+
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()])
-            # A one-to-one scramble, so that no two nodes share a priority.
-            mixed = (ends.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
-            mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-            priority, first, index = np.unique(mixed.view(np.int64), return_index=True, return_inverse=True)
-            nodes, (a, b), root = ends[first], index.reshape(2, -1), np.arange(len(first))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch([nodes, nodes[root], priority[root]], ["node", "leader", "priority"])
+            priority, first_places, numbers = np.unique(priorities(ends), return_index=True, return_inverse=True)
+            nodes = ends[first_places]
+            root = lowest_connected(*np.split(numbers, 2), len(nodes))
+            yield pa.record_batch({"node": nodes, "leader": nodes[root], "priority": priority[root]})
 
     return propose

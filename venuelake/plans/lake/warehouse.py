@@ -1,4 +1,4 @@
-"""Load Silver datasets into catalog tables and reconcile the counts."""
+"""Load Silver datasets into warehouse tables and reconcile the counts."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -9,29 +9,34 @@ from pyspark.sql import functions as F
 from venuelake.concurrency import in_parallel
 from venuelake.operators.checks import require_passed
 from venuelake.plans.lake.silver_job import day_paths
-from venuelake.sources.catalog import qualified, replace_table
+from venuelake.sources.catalog import Connector, replace_table
 from venuelake.sources.tables import literal_rows, read_datasets
 
 REPORT = "table_name string, column_names string, source_rows bigint, loaded_rows bigint, loaded_locations bigint"
 
 
-def load_day(spark: SparkSession, run_date: date, silver_root: str, schema: str) -> DataFrame:
+def load_day(
+    spark: SparkSession, run_date: date, silver_root: str, schema: str, connector: Connector | None = None
+) -> DataFrame:
     """Load one Silver day into the six tables of ``schema``. See ``load_datasets``."""
-    return load_datasets(spark, day_paths(spark, silver_root, run_date), schema)
+    return load_datasets(spark, day_paths(spark, silver_root, run_date), schema, connector)
 
 
-def load_datasets(spark: SparkSession, paths: Mapping[str, str], schema: str) -> DataFrame:
+def load_datasets(
+    spark: SparkSession, paths: Mapping[str, str], schema: str, connector: Connector | None = None
+) -> DataFrame:
     """Create or replace one table per Parquet dataset, with upper-case table and column names.
 
-    Fails before touching any table if a dataset has no Parquet file, and after loading if a table's count
-    differs from its dataset's. Returns the reconciliation, one row per table.
+    The tables are those of the session's catalog unless a ``connector`` is given. Fails before touching any table
+    if a dataset has no Parquet file, and after loading if a table's count differs from its dataset's. Returns
+    the reconciliation, one row per table.
     """
     sources = {dataset.upper(): rows for dataset, rows in read_datasets(spark, paths).items()}
+    replace = connector.replace_table if connector else replace_table
 
     def load(table: str) -> tuple:
         source = sources[table]
-        replace_table(source.toDF(*(column.upper() for column in source.columns)), schema, table)
-        loaded = spark.table(qualified(schema, table))
+        loaded = replace(source.toDF(*(column.upper() for column in source.columns)), schema, table)
         loaded_rows, loaded_locations = loaded.agg(F.count("*"), F.count_distinct("LOCATION_ID")).first()
         return table, ",".join(loaded.columns), source.count(), loaded_rows, loaded_locations
 

@@ -1,4 +1,7 @@
-"""Warehouse schemas and tables in the session's catalog."""
+"""Warehouse schemas and tables in the session's catalog, or behind a connector."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +31,27 @@ def work_schema(spark: SparkSession) -> str:
     return schema
 
 
-def replace_table(rows: DataFrame, schema: str, table: str) -> None:
-    """Create or replace a table. Each load has a folder of its own, so a stopped one never blocks a retry."""
+def replace_table(rows: DataFrame, schema: str, table: str) -> DataFrame:
+    """Create or replace a catalog table, and return it as read back.
+
+    Each load has a folder of its own, so a stopped one never blocks a retry.
+    """
     schema_folder = rows.sparkSession.catalog.getDatabase(quoted(schema)).locationUri
     location = f"{schema_folder}/{fresh_name(table.lower())}"
     rows.write.saveAsTable(qualified(schema, table), format="parquet", mode="overwrite", path=location)
+    return rows.sparkSession.table(qualified(schema, table))
+
+
+@dataclass(frozen=True)
+class Connector:
+    """An outside warehouse, reached by a Spark data source such as ``jdbc`` with its address and credentials."""
+
+    source: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_option: str = "dbtable"
+
+    def replace_table(self, rows: DataFrame, schema: str, table: str) -> DataFrame:
+        """Create or replace a table, and return it as read back."""
+        options = {**self.options, self.table_option: f"{schema}.{table}"}
+        rows.write.format(self.source).options(**options).mode("overwrite").save()
+        return rows.sparkSession.read.format(self.source).options(**options).load()

@@ -44,7 +44,7 @@ class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector; ``options`` holds the brokers and credentials."""
 
     name: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     messages_per_batch: int = 10_000_000
 
     def stream(self, spark: SparkSession) -> DataFrame:
