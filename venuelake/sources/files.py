@@ -31,6 +31,10 @@ class Folder:
         """The full path, for Spark's readers and writers."""
         return f"{self.root}/{relative}"
 
+    def uri(self, relative: str = "") -> str:
+        """The full path with the scheme of its file system, for code that does not know Spark's default one."""
+        return self._fs.makeQualified(self._at(relative)).toUri().toString()
+
     def exists(self, relative: str = "") -> bool:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._at(relative))
@@ -81,9 +85,13 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def create_text(self, relative: str, text: str) -> None:
+        """``create_file`` for text."""
+        self.create_file(relative, text.encode())
+
+    def create_file(self, relative: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
         with self.temporary_child("_unfinished") as unfinished:
             with closing(self._fs.create(self._at(unfinished), False)) as stream:
-                stream.write(text.encode())
+                stream.write(content)
             with _CREATING:
                 self.move(unfinished, relative)
