@@ -1,11 +1,19 @@
-"""Aggregates for reports whose counts are 0, never null."""
+"""Sums that are never null, and sums that are the same in any order."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sums of decimals are exact. Those of doubles differ in their last digits with the order of their terms.
+STEADY = "decimal(28, 15)"
+
 
 def total(number: Column | str, where: Column | None = None) -> Column:
     """The sum of a number over the rows that meet a condition, 0 where there is nothing to add."""
     if where is not None:
         number = F.when(where, F.col(number) if isinstance(number, str) else number)
     return F.coalesce(F.sum(number), F.lit(0))
+
+
+def steady_sum(number: Column) -> Column:
+    """The sum of moderate numbers to 15 decimal places, whatever their order. Iterations would amplify any doubt."""
+    return F.sum(number.cast(STEADY)).cast("double")

@@ -1,5 +1,7 @@
 """Working storage that every executor can reach and that outlives any of them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,13 +13,17 @@ from venuelake.sources.files import Folder, fresh_name
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset.
+
+    It then gets a temporary folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="venuelake-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -53,9 +59,24 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """``materialize``, and count all rows, or those that meet ``condition``, in the same pass."""
-    seen, matches = Observation(), F.count_if(F.lit(True) if condition is None else condition)
-    stored = materialize(frame.observe(seen, matches.alias("matches")))
-    return stored, seen.get["matches"]
+    stored, (matches,) = materialize_measuring(frame, F.count_if(F.lit(True) if condition is None else condition))
+    return stored, matches
+
+
+def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, and compute aggregates over all rows in the same pass."""
+    seen, names = Observation(), [f"aggregate_{number}" for number in range(len(aggregates))]
+    stored = materialize(frame.observe(seen, *(aggregate.alias(name) for aggregate, name in zip(aggregates, names))))
+    return stored, [seen.get[name] for name in names]
+
+
+def discard(*materialized: DataFrame) -> None:
+    """Remove the checkpoints that ``materialize`` made for these frames. Nothing may read them afterwards."""
+    for frame in materialized:
+        context, rdd = frame.sparkSession.sparkContext, frame._jdf.queryExecution().logical().rdd()
+        cleaner = context._jsc.sc().cleaner()
+        if cleaner.isDefined():
+            cleaner.get().doCleanCheckpoint(rdd.id())
 
 
 def store(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
