@@ -1,5 +1,6 @@
 """Learned results against brute force and held-out truth."""
 
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -7,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, haversine_km, rows, silver_datasets, stored_rows
+from tests.support import frame, haversine_km, rows, silver_datasets, stored_rows, write_tables
 from venuelake.catalogue import QUERIES
 from venuelake.plans.lake.snapshot import club_positions
-from venuelake.plans.models import cities, features, prices, recommendations, segments
+from venuelake.plans.models import cities, prices, recommendations, segments
 from venuelake.schemas import SERVICE_KINDS
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_silver, read_table
@@ -59,10 +60,7 @@ def test_segments(spark, data_dir):
         assert sum(row[4] for row in found) <= 0.6 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
-def test_segments_do_not_depend_on_the_layout_and_use_all_six(spark, tmp_path, monkeypatch):
-    # Most clubs differ only in services that share one column of the model.
-    monkeypatch.setattr(features, "VOCABULARY_SIZE", 2)
-    monkeypatch.setattr(features, "SHARED_COLUMNS", 1)
+def test_segments_do_not_depend_on_the_layout_and_use_all_six(spark, tmp_path):
     made = silver_datasets(
         spark,
         clubs=[(club,) for club in range(12)],
@@ -92,7 +90,7 @@ def test_price_estimates(spark, data_dir):
         guess = statistics.median(row[2] for row in found if row[1] == "train")
         error = statistics.median(abs(actual - estimate) for _, _, actual, estimate in test)
         baseline = statistics.median(abs(actual - guess) for _, _, actual, _ in test)
-        assert rows(prices.estimate_errors(estimates)) == [pytest.approx((len(test), error, baseline))]
+        assert rows(QUERIES["price_estimate_errors"](spark, data_dir)) == [pytest.approx((len(test), error, baseline))]
         assert len(test) < 50 or error <= 0.7 * baseline
 
 
@@ -139,10 +137,10 @@ def test_recommendations(spark, data_dir):
         assert reported == [pytest.approx((len(hidden), model, baseline))]
 
 
-def test_recommendations_reach_beyond_the_vocabulary(spark):
+def test_clubs_that_lack_few_activities_get_what_there_is(spark):
     visible = {1: set(range(12)), 2: set(range(10)), 3: set(range(5)), 4: {0}, 5: {11}}
     members = frame(spark, [(club, item) for club, own in visible.items() for item in own], "basket long, item long")
-    found = recommendations.recommend(members, vocabulary_size=4).where("method = 'model'")
+    found = recommendations.recommend(members).where("method = 'model'")
     assert assert_valid_suggestions(rows(found, "basket", "place", "item", "score"), visible)[3] == [5, 6, 7]
 
 
@@ -163,4 +161,60 @@ def test_cities_from_positions(spark, data_dir):
         nearest = {club: min(train, key=lambda other: haversine_km(places[club], places[other])) for club in test}
         right = sum(inferred[club] == city for club, city in test.items())
         assert right >= 0.9 * sum(train[nearest[club]] == city for club, city in test.items())
-        assert rows(cities.inference_accuracy(inferences)) == [(len(test), pytest.approx(right / len(test)))]
+        reported = rows(QUERIES["city_inference_accuracy"](spark, data_dir))
+        assert reported == [(len(test), pytest.approx(right / len(test)))]
+
+
+def network(folder, offered: dict[int, set], price: dict[int, float] | None = None) -> str:
+    clubs = [{"location_id": club, "price_black": (price or {}).get(club)} for club in offered]
+    return write_tables(folder, silver_clubs=clubs, silver_activities=[(c, a) for c in offered for a in offered[c]])
+
+
+def with_popular_noise(draw: random.Random, telling: set[int], count: int) -> set[int]:
+    """Add some of 300 activities that say nothing about a club, but are each more widely offered than any other."""
+    return {300 + activity for activity in telling} | set(draw.sample(range(300), count))
+
+
+def test_similar_clubs_among_thousands_of_sets_and_huge_clubs(spark, tmp_path):
+    draw = random.Random(1)
+    types = [draw.sample(range(300), 20) for _ in range(700)]
+    offered = {club: {*draw.sample(draw.choice(types), 18), draw.randrange(300)} for club in range(4000)}
+    ones = np.array([[activity in own for activity in range(300)] for own in offered.values()])
+    words, sizes = np.packbits(ones, axis=1), ones.sum(axis=1)
+    shared = (np.bitwise_count(words & own).sum(axis=1) for own in words)
+    best = {club: np.sort(both / (sizes + sizes[club] - both))[-2] for club, both in enumerate(shared)}
+
+    huge = {-1: set(range(30_000)), -2: set(range(3000, 30_000))}
+    partners = QUERIES["approx_similar_clubs"](spark, network(tmp_path, offered | huge))
+    found = {a: (b, value) for a, b, value in rows(partners)}
+    assert (found.pop(-1), found.pop(-2)) == ((-2, 0.9), (-1, 0.9))
+    assert all(value == len(offered[a] & offered[b]) / len(offered[a] | offered[b]) for a, (b, value) in found.items())
+    wanted = [club for club, value in best.items() if value >= 0.7]
+    assert sum(club in found and found[club][1] >= best[club] - 0.1 for club in wanted) >= 0.9 * len(wanted) > 3000
+
+
+def test_recommendations_learn_from_activities_far_down_the_ranking(spark, tmp_path):
+    draw = random.Random(2)
+    groups = {club: draw.sample(range(club % 149 * 6, club % 149 * 6 + 6), 5) for club in range(2000)}
+    offered = {club: with_popular_noise(draw, own, 4) for club, own in groups.items()}
+    [(clubs, model, baseline)] = rows(QUERIES["recommendation_hit_rates"](spark, network(tmp_path, offered)))
+    assert clubs == 400 and model > 0.45 and baseline < 0.05
+
+
+def test_prices_follow_activities_far_down_the_ranking(spark, tmp_path):
+    draw = random.Random(3)
+    effects = [draw.gauss(0, 0.1) for _ in range(1000)]
+    own = {club: draw.sample(range(1000), 4) for club in range(4000)}
+    price = {club: 100 * float(np.exp(sum(effects[activity] for activity in own[club]))) for club in own}
+    offered = {club: with_popular_noise(draw, own[club], 4) for club in own}
+    [(clubs, model, baseline)] = rows(QUERIES["price_estimate_errors"](spark, network(tmp_path, offered, price)))
+    assert clubs == 800 and model <= 0.2 * baseline
+
+
+def test_segments_follow_activities_far_down_the_ranking(spark, tmp_path):
+    draw = random.Random(4)
+    kinds = {club: draw.sample(range(club % 6 * 150, club % 6 * 150 + 150), 135) for club in range(420)}
+    offered = {club: with_popular_noise(draw, own, 285) for club, own in kinds.items()}
+    found = rows(QUERIES["club_segments"](spark, network(tmp_path, offered)), "squared_distance")
+    vectors = np.array([[activity in own for activity in range(1200)] for own in offered.values()], float)
+    assert np.sum(found) <= 0.6 * ((vectors - vectors.mean(axis=0)) ** 2).sum()

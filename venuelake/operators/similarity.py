@@ -1,6 +1,5 @@
 """Find a most similar set for every set, without comparing all of them."""
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,88 +8,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.operators.joins import attach
-from venuelake.operators.ranking import first_per_key, number_rows
+from venuelake.operators.ranking import first_per_key, number_rows, top_per_key
 from venuelake.sources.workspace import materialize, materialize_counting
 
-BLOCK_SETS = 1024
-
+SKETCH_ITEMS = 512
+ORDERINGS = 20
 SIGNATURE_LENGTH = 12
-
-SIGNED_SET = "ordering long, signature binary, tokens array<long>, size long, basket long"
-MATCH = "basket long, other long, similarity double"
+BLOCK_SETS = 1024
 
 
 def most_similar(members: DataFrame, threshold: float, block_sets: int = BLOCK_SETS) -> DataFrame:
     """For each ``basket``, the ``other`` one found with the highest Jaccard ``similarity`` from ``threshold`` up.
 
-    ``members`` has one row per distinct bigint ``basket`` and ``item``. Equal baskets match each other and
-    go on as one. The different sets are then sorted by several MinHash signatures, as in an LSH forest
-    (Bawa, Condie and Ganesan, 2005), which puts similar sets close together. Each ordering is cut into blocks
-    of equal size, so a crowded signature spreads over many tasks, and a matrix product gives every set its
-    best partner in the block. Similarities are exact; a better partner is missed only if no ordering brings
-    the two into one block. The same input gives the same result.
+    ``members`` has one row per distinct bigint ``basket`` and ``item``. Equal baskets match each other and go on as
+    one. The different sets are then sorted by several MinHash signatures, as in an LSH forest (Bawa, Condie and
+    Ganesan, 2005), which puts similar sets close together. Each ordering is cut into blocks of equal size, so a
+    crowded signature spreads over many tasks, and a matrix product of sketches gives every set its best partner in
+    the block. The similarity with the best of these is then counted exactly, by joins, so no set is ever gathered
+    into one row. A better partner may be missed. The same input gives the same result.
     """
-    sets, identity = materialize(_token_sets(members)), ["tokens", "unique_to"]
-    different = sets.groupBy(*identity, "size").agg(F.min("basket").alias("first"), F.max("basket").alias("last"))
-    different, count = materialize_counting(different)
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (1, 2))).alias("fingerprint")
+    sets = materialize(members.groupBy("basket").agg(fingerprint, F.count("*").alias("size")))
+    different = sets.groupBy("fingerprint").agg(F.min("basket").alias("first"), F.max("basket").alias("last"))
 
-    repeated = different.where("first < last").drop("size")
     twin = F.when(F.col("basket") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    twins = attach(sets, repeated, identity).select("basket", twin.alias("other"), F.lit(1.0).alias("similarity"))
-
-    # One block is an exact search. Each doubling of the blocks takes two more orderings to keep the recall.
-    orderings = 1 if count <= block_sets else 2 + 2 * math.ceil(math.log2(count / block_sets))
-    searched = different.select("tokens", "size", F.col("first").alias("basket"))
-    copies = searched.mapInArrow(_signed_copies(orderings), SIGNED_SET)
-    placed = number_rows(copies, copies.columns, "position")
-    block = F.floor((F.col("position") - F.col("ordering") * count) / block_sets)
-    blocks = placed.select("ordering", block.alias("block"), *searched.columns).groupBy("ordering", "block")
-    found = blocks.applyInArrow(_best_in_block(threshold), MATCH).unionByName(twins)
+    twins = attach(sets, different.where("first < last"), ["fingerprint"])
+    twins = twins.select("basket", twin.alias("other"), F.lit(1.0).alias("similarity"))
+
+    searched = attach(members, different.select(F.col("first").alias("basket")), ["basket"], "left_semi")
+    others = _with_similarity(_likeliest_partners(searched, block_sets), members, sets.drop("fingerprint"))
+    found = others.where(F.col("similarity") >= threshold).unionByName(twins)
     return first_per_key(found, ["basket"], [F.desc("similarity"), "other"])
 
 
-def _token_sets(members: DataFrame) -> DataFrame:
-    """Each basket that shares an item, with its ``size`` and the sorted hashes of the items that it shares."""
-    support = members.groupBy("item").agg((F.count("*") > 1).alias("shared"))
-    tokens = F.sort_array(F.collect_list(F.when(F.col("shared"), F.xxhash64("item"))))
-    sets = attach(members, support, ["item"]).groupBy("basket").agg(tokens.alias("tokens"), F.count("*").alias("size"))
-    shared = F.array_size("tokens")
-    return sets.where(shared > 0).withColumn("unique_to", F.when(shared < F.col("size"), F.col("basket")))
+def _likeliest_partners(members: DataFrame, block_sets: int) -> DataFrame:
+    """A basket's sketch is its smallest item hashes: all of an ordinary one, and a fair sample of a huge one."""
+    hashed = top_per_key(members.select("basket", F.xxhash64("item").alias("hash")), ["basket"], ["hash"], SKETCH_ITEMS)
+    sketches, count = materialize_counting(hashed.groupBy("basket").agg(F.collect_list("hash").alias("sketch")))
+    signed = sketches.mapInArrow(_signatures(), "ordering long, signature binary, basket long")
+    block = F.floor((F.col("position") - F.col("ordering") * count) / block_sets).alias("block")
+    seats = number_rows(materialize(signed), signed.columns, "position").select("ordering", block, "basket")
+    blocks = seats.join(sketches, "basket").groupBy("ordering", "block")
+    found = blocks.applyInArrow(_best_in_block(), "basket long, other long, estimate double")
+    return first_per_key(found, ["basket"], [F.desc("estimate"), "other"]).drop("estimate")
+
+
+def _with_similarity(pairs: DataFrame, members: DataFrame, sizes: DataFrame) -> DataFrame:
+    theirs = members.select(F.col("basket").alias("other"), "item")
+    shared = attach(members, pairs, ["basket"]).join(theirs, ["other", "item"]).groupBy("basket", "other").count()
+    sized = attach(shared.join(sizes, "basket"), sizes.toDF("other", "other_size"), ["other"])
+    return sized.selectExpr("basket", "other", "count / (size + other_size - count) AS similarity")
 
 
-def _signed_copies(orderings: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Repeat each set once per ordering, with that ordering's MinHash signature."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(orderings, SIGNATURE_LENGTH), dtype=np.uint64) | 1
+def _signatures() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Give each basket one row per ordering, with that ordering's MinHash signature of its sketch."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=(ORDERINGS, SIGNATURE_LENGTH), dtype=np.uint64) | 1
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, offsets = batch["tokens"].flatten().to_numpy().view(np.uint64), batch["tokens"].offsets.to_numpy()
+            hashes, offsets = batch["sketch"].flatten().to_numpy().view(np.uint64), batch["sketch"].offsets.to_numpy()
             for ordering, factors in enumerate(multipliers):
-                lowest = [np.minimum.reduceat(tokens * factor, offsets[:-1] - offsets[0]) for factor in factors]
+                lowest = [np.minimum.reduceat(hashes * factor, offsets[:-1] - offsets[0]) for factor in factors]
                 signatures = pa.array(map(bytes, np.column_stack(lowest).astype(np.uint16)), pa.binary())
-                columns = [pa.repeat(ordering, len(batch)), signatures, *batch.columns]
-                yield pa.record_batch(columns, ["ordering", "signature", *batch.column_names])
+                columns = [pa.repeat(ordering, len(batch)), signatures, batch["basket"]]
+                yield pa.record_batch(columns, ["ordering", "signature", "basket"])
 
     return sign
 
 
-def _best_in_block(threshold: float, columns_at_once: int = 4096) -> Callable[[pa.Table], pa.Table]:
+def _best_in_block(columns_at_once: int = 4096) -> Callable[[pa.Table], pa.Table]:
     def match(block: pa.Table) -> pa.Table:
         block = block.sort_by("basket")
-        baskets, sizes = block["basket"].to_numpy(), block["size"].to_numpy()
-        tokens = block["tokens"].combine_chunks()
-        rows = tokens.value_parent_indices().to_numpy()
-        vocabulary, columns = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+        baskets, sketches = block["basket"].to_numpy(), block["sketch"].combine_chunks()
+        rows, sizes = sketches.value_parent_indices().to_numpy(), sketches.value_lengths().to_numpy()
+        hashes, columns = np.unique(sketches.flatten().to_numpy(), return_inverse=True)
         shared = np.zeros((len(baskets), len(baskets)), np.int32)
-        for first in range(0, len(vocabulary), columns_at_once):
+        for first in range(0, len(hashes), columns_at_once):
             inside = (columns >= first) & (columns < first + columns_at_once)
-            ones = np.zeros((len(baskets), min(columns_at_once, len(vocabulary) - first)), np.float32)
+            ones = np.zeros((len(baskets), min(columns_at_once, len(hashes) - first)), np.float32)
             ones[rows[inside], columns[inside] - first] = 1
             shared += (ones @ ones.T).astype(np.int32)
-        np.fill_diagonal(shared, -1)
-        similarity = shared / (np.add.outer(sizes, sizes, dtype=np.int32) - shared)
-        partner = similarity.argmax(axis=1)
-        best = similarity[np.arange(len(baskets)), partner]
-        return pa.table({"basket": baskets, "other": baskets[partner], "similarity": best}).filter(best >= threshold)
+        np.fill_diagonal(shared, 0)
+        estimates = shared / (np.add.outer(sizes, sizes) - shared)
+        partner = estimates.argmax(axis=1)
+        best = estimates[np.arange(len(baskets)), partner]
+        return pa.table({"basket": baskets, "other": baskets[partner], "estimate": best}).filter(best > 0)
 
     return match

@@ -13,6 +13,9 @@ from venuelake.sources.workspace import materialize
 # Cell sides in km, from a few streets to the whole earth.
 CELL_SIDES = [0.25 * 2**level for level in range(18)]
 
+# A cell of 128 km or more may hold most clubs, but the earth's surface crosses fewer than 70,000 such cells.
+FIRST_COARSE_GRID = CELL_SIDES.index(128)
+
 # Each grid is moved against the one before, so that no border runs through all of them.
 SHIFT_PER_GRID = 0.381966
 
@@ -32,10 +35,13 @@ def infer_cities(clubs: DataFrame) -> DataFrame:
     placed = placed.select("*", F.posexplode(F.lit(CELL_SIDES)).alias("grid", "side"))
     placed = placed.withColumn("cell", grid_cell(F.col("point"), F.col("side"), F.col("grid") * SHIFT_PER_GRID % 1))
     votes = placed.where("data_role = 'train'").groupBy("grid", "cell", F.col("actual_city").alias("city")).count()
-    winners = first_per_key(votes, ["grid", "cell"], [F.desc("count"), "city"])
+    winners = materialize(first_per_key(votes, ["grid", "cell"], [F.desc("count"), "city"]))
 
+    voters, is_coarse = placed.select("location_id", "grid", "side", "cell"), F.col("grid") >= FIRST_COARSE_GRID
+    coarse = voters.where(is_coarse).join(F.broadcast(winners.where(is_coarse)), ["grid", "cell"])
     # Spark's size estimate overlooks that both sides were exploded, and it would broadcast one.
-    ballots = attach(placed.select("location_id", "grid", "side", "cell"), winners.hint("merge"), ["grid", "cell"])
+    fine = attach(voters.where(~is_coarse), winners.where(~is_coarse).hint("merge"), ["grid", "cell"])
+    ballots = coarse.unionByName(fine)
     support = ballots.groupBy("location_id", "city").agg(F.sum(F.col("count") / F.col("side") ** 2).alias("support"))
     best = first_per_key(support, ["location_id"], [F.desc("support"), "city"])
     inferred = F.col("city").alias("inferred_city")

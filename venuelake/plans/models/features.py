@@ -1,17 +1,11 @@
-"""What the models share: the held-out clubs, and services as vectors of a fixed length."""
+"""What the models share: the clubs that are held out to test them."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Clubs whose id is divisible by this are held out for testing.
 HOLDOUT_DIVISOR = 5
 
-# Services of single clubs grow with the network, and a model must not. So the most widely offered services
-# have a column each, and all others are hashed into shared columns.
-VOCABULARY_SIZE = 256
-SHARED_COLUMNS = 128
-
 
 def is_held_out(club: Column) -> Column:
     """Whether a club id belongs to the fifth that models are tested on."""
@@ -22,26 +16,3 @@ def data_role(label: str, unlabelled: str) -> Column:
     """``test`` or ``train`` for a club that has a ``label``, else the given word."""
     held_out = is_held_out(F.col("location_id"))
     return F.when(F.isnull(label), unlabelled).when(held_out, "test").otherwise("train")
-
-
-def popular_items(members: DataFrame, size: int) -> dict:
-    """The ``size`` items in most baskets with their counts, most frequent first; ties go to the smallest."""
-    return dict(members.groupBy("item").count().orderBy(F.desc("count"), "item").take(size))
-
-
-class ServiceColumns:
-    """The columns of a model's service vectors, chosen from ``members`` with a ``basket`` and a text ``item``."""
-
-    def __init__(self, members: DataFrame) -> None:
-        self._own = list(popular_items(members, VOCABULARY_SIZE))
-        self._shared = [f"shared:{number}" for number in range(SHARED_COLUMNS)]
-
-    def of_basket(self) -> Column:
-        """An aggregate over a basket's members: the names of the ``columns`` that they fill."""
-        shared = F.format_string("shared:%d", F.pmod(F.hash("item"), F.lit(SHARED_COLUMNS)))
-        return F.collect_set(F.when(F.col("item").isin(self._own), F.col("item")).otherwise(shared)).alias("columns")
-
-    def with_vectors(self, baskets: DataFrame) -> DataFrame:
-        """Replace each row's ``columns`` by a sparse 0/1 ``vector``."""
-        vectorizer = CountVectorizerModel.from_vocabulary(self._own + self._shared, "columns", "vector")
-        return vectorizer.transform(baskets).drop("columns")

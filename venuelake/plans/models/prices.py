@@ -2,60 +2,53 @@
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.functions.aggregates import total
+from venuelake.functions.aggregates import steady_sum, total
+from venuelake.functions.nested import struct_with
 from venuelake.functions.scalars import finite_positive
-from venuelake.operators.joins import attach
 from venuelake.operators.medians import median_per_key
+from venuelake.operators.regression import fit_ridge, predict
 from venuelake.plans.lake.snapshot import service_baskets
-from venuelake.plans.models.features import ServiceColumns, data_role
+from venuelake.plans.models.features import data_role
 from venuelake.sources.tables import Datasets
 from venuelake.sources.workspace import materialize
 
 FLAGS = ("opened", "franchise", "sales_available")
 
-# A missing flag lies halfway between false and true.
-UNKNOWN_FLAG = 0.5
-
 # A price nearer to ten times (or a tenth of) its estimate than to the estimate is taken for a slip.
 SLIP = math.log(10) / 2
-SLIP_WEIGHT = 1e-6
 
-# How many clubs' worth of evidence for "no effect" a service and a city start with.
+# How many clubs' worth of evidence for "no effect" a service or flag, and a city, start with.
 SERVICE_PRIOR = 0.5
-CITY_PRIOR = 3
+CITY_PRIOR = 3.0
+
+# A rough fit is enough to expose the slips.
+ROUGH_TOLERANCE = 0.3
+FINE_TOLERANCE = 0.01
 
 
 def estimate_prices(silver: Datasets) -> DataFrame:
     """Each club's ``data_role``, ``actual_price`` and ``estimated_price``, learned from train clubs only.
 
-    A ridge regression of the log price on services and flags is fitted twice, the second time without the
-    tenfold slips that the first exposes. Cities are too many to be columns: each gets the mean of what the
-    regression leaves unexplained there, shrunk towards zero.
+    The model is a ridge regression of the log price, in which every service, city and flag value has a weight of
+    its own. It is fitted twice, the second time without the tenfold slips that the first fit exposes.
     """
-    examples, shown = _examples(silver), ["location_id", "data_role", "actual_price"]
-    train = examples.where(F.col("data_role") == "train")
-    clubs, lowest, highest = train.agg(F.count("*"), F.min("actual_price"), F.max("actual_price")).first()
-    if not clubs:
-        return examples.select(*shown, F.lit(None).cast("double").alias("estimated_price"))
-
-    learner = LinearRegression(solver="normal", regParam=SERVICE_PRIOR / clubs, standardization=False)
-    residual = F.col("label") - F.col("prediction")
-    weight = F.when(F.abs(residual) < SLIP, 1.0).otherwise(SLIP_WEIGHT)
-    weighted = learner.fit(train).transform(train).withColumn("weight", weight).drop("prediction")
-    model = learner.setWeightCol("weight").fit(weighted)
-
-    effect = (F.sum(weight * residual) / (F.sum(weight) + CITY_PRIOR)).alias("city_effect")
-    cities = model.transform(train).where("city_state IS NOT NULL").groupBy("city_state").agg(effect)
-    predicted = attach(model.transform(examples).drop("features"), cities, ["city_state"], "left")
-    # Cents are enough, and hide the last digits, which depend on the order of summation.
-    estimate = F.round(F.exp(F.col("prediction") + F.coalesce("city_effect", F.lit(0.0))), 2)
+    clubs, shown = _clubs(silver), ["location_id", "data_role", "actual_price"]
+    train, price = clubs.where(F.col("data_role") == "train"), F.col("actual_price")
+    level, lowest, highest = train.agg(steady_sum(F.log(price)) / F.count("*"), F.min(price), F.max(price)).first()
+    if level is None:
+        return clubs.select(*shown, F.lit(None).cast("double").alias("estimated_price"))
+
+    design = materialize(_design(clubs, service_baskets(silver)))
+    labels = train.select(F.col("location_id").alias("example"), (F.log(price) - level).alias("label"))
+    rough = labels.join(predict(design, fit_ridge(design, labels, ROUGH_TOLERANCE)), "example")
+    sound = rough.where(F.abs(F.col("label") - F.col("prediction")) < SLIP).drop("prediction")
+    predicted = predict(design, fit_ridge(design, sound, FINE_TOLERANCE)).withColumnRenamed("example", "location_id")
+    estimate = F.round(F.exp(level + F.zeroifnull("prediction")), 2)
     within_known_prices = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
-    return predicted.select(*shown, within_known_prices.alias("estimated_price"))
+    return clubs.join(predicted, "location_id", "left").select(*shown, within_known_prices.alias("estimated_price"))
 
 
 def estimate_errors(estimates: DataFrame) -> DataFrame:
@@ -75,25 +68,20 @@ def estimate_errors(estimates: DataFrame) -> DataFrame:
     return median_per_key(errors, ["method"], "error").agg(test_clubs, median_error("model"), median_error("baseline"))
 
 
-def _examples(silver: Datasets) -> DataFrame:
-    """One row per club with its role, its price and the model's inputs."""
-    identified = silver["clubs"].where("location_id IS NOT NULL")
-    clubs = identified.groupBy("location_id").agg(
+def _clubs(silver: Datasets) -> DataFrame:
+    """One row per club with its role, price, city and flags."""
+    clubs = silver["clubs"].where("location_id IS NOT NULL").groupBy("location_id")
+    clubs = clubs.agg(
         F.max(finite_positive(F.col("price_black"))).alias("actual_price"),
         F.min("city_state").alias("city_state"),
-        *(F.coalesce(F.max(F.col(flag).cast("double")), F.lit(UNKNOWN_FLAG)).alias(flag) for flag in FLAGS),
-    )
-    members = materialize(service_baskets(silver))
-    services = ServiceColumns(members)
-    baskets = members.groupBy(F.col("basket").alias("location_id")).agg(services.of_basket())
-    clubs = clubs.join(baskets, "location_id", "left").withColumn("columns", F.coalesce("columns", F.array()))
-    assembler = VectorAssembler(inputCols=["vector", *FLAGS], outputCol="features")
-    examples = assembler.transform(services.with_vectors(clubs)).select(
-        "location_id",
-        data_role("actual_price", "unpriced").alias("data_role"),
-        "actual_price",
-        "city_state",
-        "features",
-        F.log("actual_price").alias("label"),
+        *(F.max(flag).alias(flag) for flag in FLAGS),
     )
-    return materialize(examples)
+    return materialize(clubs.withColumn("data_role", data_role("actual_price", "unpriced")))
+
+
+def _design(clubs: DataFrame, services: DataFrame) -> DataFrame:
+    """The features of each club. A missing city or flag is a value of its own."""
+    priors = {"city_state": CITY_PRIOR} | dict.fromkeys(FLAGS, SERVICE_PRIOR)
+    own = [struct_with(feature=F.concat_ws("=", F.lit(name), name), penalty=prior) for name, prior in priors.items()]
+    offered = services.select("basket", "item", F.lit(SERVICE_PRIOR))
+    return clubs.select("location_id", F.inline(F.array(*own))).union(offered).toDF("example", "feature", "penalty")

@@ -1,17 +1,13 @@
 """Activities that a club could add, learned from what other clubs offer together."""
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.operators.itemsets import bitmaps, common_pair_counts
-from venuelake.operators.joins import union_all
+from venuelake.functions.aggregates import STEADY, total
+from venuelake.operators.itemsets import pair_counts
+from venuelake.operators.joins import attach, union_all
 from venuelake.operators.ranking import number_rows, top_per_key
-from venuelake.plans.models.features import HOLDOUT_DIVISOR, VOCABULARY_SIZE, is_held_out, popular_items
-from venuelake.sources.tables import literal_rows
+from venuelake.plans.models.features import HOLDOUT_DIVISOR, is_held_out
 from venuelake.sources.workspace import materialize, materialize_counting
 
 SUGGESTIONS = 3
@@ -20,10 +16,11 @@ METHODS = ["model", "baseline"]
 
 MIN_ACTIVITIES_TO_HIDE = 3
 
-RIDGE_PER_CLUB = 0.02
+# How many clubs' worth of evidence for "unrelated" a pair of activities starts with.
+PAIR_PRIOR = 5
 
-# Popularity only orders activities that the model scores alike.
-POPULARITY_WEIGHT = 1e-3
+# One activity speaks for another if it makes that one likelier by this much.
+MIN_GAIN = 0.02
 
 
 def hold_out(activities: DataFrame) -> DataFrame:
@@ -39,74 +36,41 @@ def hold_out(activities: DataFrame) -> DataFrame:
     return materialize(union_all([tested, pairs.where(~is_held_out(club))]).fillna(False))
 
 
-def recommend(members: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
+def recommend(members: DataFrame) -> DataFrame:
     """Each basket's best three items that it lacks, by ``method``: ``model`` or the ``baseline`` of popularity.
 
-    The model is EASE (Steck, 2019): a ridge regression of each item on the others, solved in closed form
-    from the counts of item pairs. Spark counts the pairs; the matrix has the fixed size of the vocabulary.
-    Items beyond the vocabulary are candidates too, on their popularity alone.
+    The baseline scores an item by the share of baskets that have it. The model adds, for each item of the basket, how
+    much likelier that makes the candidate. It is a table of item pairs, built and applied by joins, so every item
+    takes part however many there are.
     """
-    support = popular_items(members, vocabulary_size)
-    items = sorted(support)
-    known_items = F.collect_list(F.when(F.col("item").isin(items), F.col("item"))).alias("items")
-    baskets, count = materialize_counting(members.groupBy("basket").agg(known_items, F.count("*").alias("size")))
-
-    gram = _together(members, items, count) + np.diag([support[item] for item in items])
-    precision = np.linalg.inv(gram + RIDGE_PER_CLUB * count * np.eye(len(items)))
-    weights = np.eye(len(items)) - precision / np.diag(precision)
-
-    per_basket = POPULARITY_WEIGHT / max(count, 1)
-    scorer = _scorer(np.array(items, np.int64), weights, np.diag(gram) * per_basket)
-    scored = baskets.mapInArrow(scorer, "method string, basket long, item long, score double")
-    if len(items) == vocabulary_size:
-        scored = scored.unionByName(_beyond_vocabulary(members, baskets, items, per_basket))
+    sizes, baskets = materialize_counting(members.groupBy("basket").agg(F.count("*").alias("size")))
+    items = members.groupBy("item").agg(F.count("*").alias("support"))
+    items = materialize(number_rows(items, [F.desc("support"), "item"], "rank"))
+    items = items.withColumn("share", F.col("support") / max(baskets, 1))
+
+    reasons = attach(members.withColumnRenamed("item", "given"), _rules(members, items, baskets), ["given"])
+    # A basket with n items lacks at least three of the n + 3 most popular ones, if that many exist.
+    ranks = sizes.select("basket", F.explode(F.sequence(F.lit(0), F.col("size") + SUGGESTIONS - 1)).alias("rank"))
+    offers = union_all([reasons, attach(ranks, items, ["rank"]), members.withColumn("owned", F.lit(True))])
+    gain = total("gain").cast("double").alias("gain")
+    lacking = offers.groupBy("basket", "item").agg(gain, F.max("share").alias("share"), F.max("owned").alias("owned"))
+    scores = F.map_from_arrays(F.lit(METHODS), F.array(F.col("share") + F.col("gain"), "share"))
+    scored = lacking.where(F.isnull("owned")).select("basket", "item", F.explode(scores).alias("method", "score"))
     return top_per_key(scored, ["basket", "method"], [F.desc("score"), "item"], SUGGESTIONS)
 
 
-def _together(members: DataFrame, items: list[int], baskets: int) -> np.ndarray:
-    """For every two different ones of the sorted ``items``, the number of baskets that have both."""
-    listed = literal_rows(members.sparkSession, [(item,) for item in items], "item bigint")
-    pairs = common_pair_counts(bitmaps(members, listed, baskets)).toArrow()
-    a, b = (np.searchsorted(items, pairs[end].to_numpy()) for end in ("item_a", "item_b"))
-    counts = np.zeros((len(items), len(items)))
-    counts[a, b] = counts[b, a] = pairs["baskets"].to_numpy()
-    return counts
-
-
-def _scorer(
-    items: np.ndarray, weights: np.ndarray, popularity: np.ndarray
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Score a batch of baskets by one matrix product, and keep each method's best items that they lack."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["items"]
-            owned = np.zeros((len(batch), len(items)))
-            owned[lists.value_parent_indices().to_numpy(), np.searchsorted(items, lists.flatten().to_numpy())] = 1
-            learned = np.maximum(owned @ weights, 0).round(9)
-            for method, scores in (("model", learned + popularity), ("baseline", popularity)):
-                scores = np.where(owned > 0, -1, scores)
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
-                rows, places = np.nonzero(np.take_along_axis(scores, best, axis=1) >= 0)
-                columns = best[rows, places]
-                found = {"basket": batch["basket"].take(rows), "item": items[columns], "score": scores[rows, columns]}
-                yield pa.record_batch({"method": pa.repeat(method, len(rows)), **found})
-
-    return score
-
-
-def _beyond_vocabulary(members: DataFrame, baskets: DataFrame, items: list[int], per_basket: float) -> DataFrame:
-    """Candidates for the baskets that have nearly the whole vocabulary.
+def _rules(members: DataFrame, items: DataFrame, baskets: int) -> DataFrame:
+    """The ``gain`` in the chance of ``item`` among the baskets that have ``given``, for pairs seen more than once.
 
-    A basket with n other items lacks at least three of the n + 3 most popular ones, if that many exist.
+    However popular an item is, it has at most 1 / MIN_GAIN times as many rules as its baskets have items on average.
     """
-    others = members.where(~F.col("item").isin(items))
-    ranked = number_rows(others.groupBy("item").count(), [F.desc("count"), "item"], "rank")
-    short = baskets.where(len(items) - F.array_size("items") < SUGGESTIONS)
-    ranks = F.sequence(F.lit(0), F.col("size") - F.array_size("items") + SUGGESTIONS - 1)
-    wanted = short.select("basket", F.explode(ranks).alias("rank")).join(ranked, "rank")
-    lacking = wanted.join(others, ["basket", "item"], "left_anti").withColumn("score", F.col("count") * per_basket)
-    return lacking.select(F.explode(F.lit(METHODS)).alias("method"), "basket", "item", "score")
+    repeated = materialize(attach(members, items.where("support > 1"), ["item"], "left_semi"))
+    both_ways = F.explode(F.create_map("item_a", "item_b", "item_b", "item_a")).alias("given", "item")
+    pairs = pair_counts(repeated, baskets).where("baskets > 1").select(both_ways, "baskets")
+    pairs = attach(pairs, items.select(F.col("item").alias("given"), "support"), ["given"])
+    pairs = attach(pairs, items.select("item", "share"), ["item"])
+    gain = (F.col("baskets") - F.col("support") * F.col("share")) / (F.col("support") + PAIR_PRIOR)
+    return pairs.select("given", "item", "share", gain.cast(STEADY).alias("gain")).where(F.col("gain") >= MIN_GAIN)
 
 
 def hit_rates(pairs: DataFrame, suggestions: DataFrame) -> DataFrame:

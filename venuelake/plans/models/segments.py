@@ -1,37 +1,26 @@
 """Types of club, learned by k-means from the services that clubs offer."""
 
-import math
-
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.concurrency import in_parallel
+from venuelake.operators.clustering import cluster_sets
 from venuelake.operators.joins import attach
 from venuelake.plans.lake.snapshot import service_baskets
-from venuelake.plans.models.features import ServiceColumns
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import Datasets
-from venuelake.sources.workspace import materialize, materialize_counting
+from venuelake.sources.workspace import materialize
 
 SEGMENTS = 6
 
-# k-means can settle on a poor split, so it starts this many times and the best result stays.
-STARTS = 5
-MAX_ITERATIONS = 20
-
-OFFERS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 4
-
 
 def club_segments(silver: Datasets, root: str, segments: int = SEGMENTS) -> DataFrame:
     """Each club's ``segment``, the segment's size and the club's squared distance to the segment's mean.
 
-    The means are published under ``root`` as ``profiles``: each segment's share of clubs per service. They
-    and the distances cover every service, rare ones too. Clubs without services have no segment.
+    The means are published under ``root`` as ``profiles``: each segment's share of clubs per service. Every
+    service counts, however rare. Clubs without services have no segment.
     """
-    members, offers = materialize_counting(service_baskets(silver))
-    assigned = _assign(members, offers, segments)
+    members = materialize(service_baskets(silver))
+    assigned = cluster_sets(members, segments).withColumnRenamed("cluster", "segment")
     # The sizes, like the norms below, have one row per segment.
     sizes = F.broadcast(assigned.groupBy("segment").agg(F.count("*").alias("segment_clubs")))
     placed = attach(members, assigned, ["basket"])
@@ -48,36 +37,3 @@ def club_segments(silver: Datasets, root: str, segments: int = SEGMENTS) -> Data
     return clubs.join(F.broadcast(norms), "segment").select(
         F.col("basket").alias("location_id"), "segment", "services", "segment_clubs", distance.alias("squared_distance")
     )
-
-
-def _assign(members: DataFrame, offers: int, segments: int) -> DataFrame:
-    """Each ``basket`` with its ``segment``."""
-    if not offers:
-        return members.select("basket", F.lit(0).alias("segment"))
-    services = ServiceColumns(members)
-    set_hashes = [F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (1, 2)]
-    fingerprint = F.concat_ws(":", *set_hashes).alias("fingerprint")
-    # k-means draws its starts partition by partition. A layout that follows from the data alone makes the
-    # result the same on any cluster.
-    partitions = max(MIN_PARTITIONS, math.ceil(offers / OFFERS_PER_PARTITION))
-    baskets = members.groupBy("basket").agg(services.of_basket(), fingerprint).repartition(partitions, "basket")
-    vectors = materialize(services.with_vectors(baskets.sortWithinPartitions("basket")))
-
-    learner = KMeans(featuresCol="vector", predictionCol="segment", k=segments, maxIter=MAX_ITERATIONS)
-    models = in_parallel(members.sparkSession, lambda seed: learner.fit(vectors, {learner.seed: seed}), range(STARTS))
-    best = min(models, key=lambda model: round(model.summary.trainingCost / offers, 9))
-    assigned = materialize(best.transform(vectors).drop("vector"))
-    return _fill_empty_segments(assigned, segments).select("basket", "segment")
-
-
-def _fill_empty_segments(assigned: DataFrame, segments: int) -> DataFrame:
-    """Give each unused segment one set of services from a mixed segment, which never raises the total distance."""
-    staying = dict(assigned.groupBy("segment").agg(F.min("fingerprint")).take(segments))
-    unused = [segment for segment in range(segments) if segment not in staying]
-    if not unused:
-        return assigned
-    movable = assigned.where(~F.col("fingerprint").isin(list(staying.values()))).select("fingerprint").distinct()
-    segment = F.col("segment")
-    for target, moved in zip(unused, movable.orderBy("fingerprint").take(len(unused))):
-        segment = F.when(F.col("fingerprint") == moved.fingerprint, target).otherwise(segment)
-    return assigned.withColumn("segment", segment)
