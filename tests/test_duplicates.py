@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.support import bronze_records, rows
+from tests.support import bronze_records, rows, write_tables
 from venuelake.catalogue import QUERIES
 from venuelake.plans.quality.duplicates import likely_duplicates
 
@@ -60,3 +60,16 @@ def test_odd_and_empty_records_give_well_formed_pairs(spark, awkward_dir, empty_
     assert all(later > earlier and 0.7 <= score <= 1 for later, earlier, score in found)
     assert len({pair[:2] for pair in found}) == len(found)
     assert rows(QUERIES["fuzzy_duplicate_clubs"](spark, empty_dir)) == []
+
+
+def test_hand_entered_listings_are_matched_with_crawled_clubs_and_with_each_other(spark, tmp_path):
+    def listing(club: int | str, name: str, street: str) -> dict:
+        return {"location_id": club, "club_name": name, "address_first_line": street}
+
+    # Names and the slips in them are made up for the test.
+    crawled = [listing("1", "Estación Norte", "Calle Luna 4"), *(listing(club, "Parque", "Vía 9") for club in "23")]
+    manual = [listing(900, "ESTACION  Nortee", "calle luna 4"), listing(901, "Lago", "Camino Real 1")]
+    manual += [listing(club, "Mirador Alto", "Plaza Sol 2") for club in (902, 903)]
+    data_dir = write_tables(tmp_path, bronze_records=crawled, manual_listings=manual)
+    found = QUERIES["manual_listing_matches"](spark, data_dir)
+    assert rows(found, "location_id", "duplicate_of", "duplicate_is_manual") == [(900, 1, False), (903, 902, True)]

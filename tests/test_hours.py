@@ -8,7 +8,10 @@ from venuelake.schemas import SILVER
 
 
 def test_opening_phrases(spark):
-    unreadable = [None, "", "consultar", "25:00 - 26:00", "5:75 - 9:00", "300-400"]
+    unreadable = [None, "", "consultar", "25:00 - 26:00", "5:75 - 9:00", "300-400", "Sala 5-18", "6-12 y 14-25"]
+    unreadable += ["Cerrado de 13:00 a 15:00", "Cerrado del 1 al 15 de agosto", "Abierto del 5 al 17 de abril"]
+    unreadable += ["de 8 a 12 y de 4 a 8", "de 9 a 5", "de 8 p.m. a 11", "de 7 a.m. a 15 p.m."]
+    unreadable += ["de 9 a 21, cerrado de 2 a 4", "de 14 a 16 cerrado", "hasta las 24 horas", "desde las 6"]
     expected = {
         "05:00 - 22:00": [("clock", 300, 1320)],
         "22:00-6:00": [("clock", 1320, 1800)],
@@ -23,6 +26,15 @@ def test_opening_phrases(spark):
         "Abierto 24 horas": [("all_day", 0, 1440)],
         "todo el día": [("all_day", 0, 1440)],
         " CERRADO todo el día": [("closed", None, None)],
+        "de 6 a 22, cerrado de 14 a 16": [("phrase", 360, 840), ("phrase", 960, 1320)],
+        "de 6 a 22; de 14 a 16 cerrado": [("phrase", 360, 840), ("phrase", 960, 1320)],
+        "Cerrado de 14 a 16, abierto de 6 a 22": [("phrase", 360, 840), ("phrase", 960, 1320)],
+        "8-20 y cerrado 10-11, 15-21": [("phrase", 480, 600), ("phrase", 660, 900)],
+        "21:30 - 6:45, cerrado 1 - 3": [("phrase", 1290, 1500), ("phrase", 1620, 1845)],
+        "24 horas y cerrado de 2:30 a 3:30": [("phrase", 0, 150), ("phrase", 210, 1440)],
+        "7-15:30 y 12-21:45": [("phrase", 420, 1305)],
+        "de 6 a 22, cerrado del 1 al 15 de agosto": [("phrase", 360, 1320)],
+        "de 7 a mediodi\u0301a": [("phrase", 420, 720)],
         **dict.fromkeys(unreadable, [("unreadable", None, None)]),
     }
     schedules = frame(spark, [(1, "Monday", None, text) for text in expected], SILVER["schedules"])

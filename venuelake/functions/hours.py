@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from venuelake.functions.nested import struct_with
 
 DAY_MINUTES = 24 * 60
+NOON = DAY_MINUTES // 2
 
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 _CLOCK_RANGE = rf"\A *{_CLOCK} *- *(?:{_CLOCK}|24:00) *\z"
 
 # The Spanish phrases that the source uses in place of clock times.
-_CLOSED = r"(?iu)\b(?:cerrad[oa]s?|no (?:abre|abrimos)|sin servicio)\b"
-_ALL_DAY = r"(?iu)\b(?:24 ?(?:horas|hrs?|hs?)|24 ?/ ?7|todo el d[ií]a|siempre abierto)\b"
+_CLOSED = r"(?iu)\b(?:cerrad[oa]s?|cerramos|no (?:abre|abrimos)|sin servicio|(?:descanso|excepto)(?= de \d))\b"
+_OPEN = r"\b(?:abiert[oa]s?|(?<!no )abrimos)\b"
+_ALL_DAY = r"(?iu)(?<!\blas |\ba )\b24 ?(?:horas|hrs?|hs?|/ ?7)\b|\b(?:abierto las 24|todo el d[ií]a|siempre abierto)\b"
 _MORNING = r"a\.? ?m\b\.?|de la (?:ma[ñn]ana|madrugada)"
 _EVENING = r"p\.? ?m\b\.?|de la (?:tarde|noche)"
 _FIGURES = r"\d\d?(?:[:.h]\d\d)?(?!\d)(?: ?(?:horas|hrs?|hs?)\b\.?)?"
@@ -24,6 +26,17 @@ _TIME = rf"(?:mediod[ií]a|medianoche|{_FIGURES}(?: ?(?:{_MORNING}|{_EVENING}))?
 _UNTIL = r" ?(?:[-–—]|al?\b|hasta\b)(?: (?:las?|el)\b)? ?"
 _PHRASE_RANGE = rf"(?iu)(?<![\d:.])({_TIME}){_UNTIL}({_TIME})(?!:?\d)"
 
+# An hour from 1 to 12 without any sign of its half of the day.
+_BARE = r"^(?:[1-9]|1[0-2])(?:[:.]\d\d)?$"
+
+# Words and forms that make the numbers of a clause dates, rooms, ages or phone numbers.
+_MONTH = "enero|febrero|marzo|abril|mayo|junio|julio|agosto|sep?tiembre|octubre|noviembre|diciembre"
+_COUNTED = "salas?|aulas?|pisos?|plantas?|local(?:es)?|puertas?|años|edad(?:es)?|tel(?:[eé]fono)?"
+_NOT_HOURS = rf"(?iu)\b(?:{_MONTH}|{_COUNTED}|del \d\d? al|(?!24/7)\d\d?/\d\d?)\b"
+
+# A clause that ends in "closed"; or "closed" with times, up to the next "open"; or "closed" and the rest of its clause.
+_CLOSED_PART = rf"(?<![^,])[^,]*{_CLOSED}[ .]*(?![^,])|{_CLOSED}(?:[^,]*?(?:\d|medi[oa]).*?(?={_OPEN}|\z)|[^,]*)"
+
 
 def _interval(start: Column, end: Column) -> Column:
     return struct_with(start_minute=start, end_minute=F.when(end > start, end).otherwise(end + DAY_MINUTES))
@@ -40,6 +53,27 @@ def clock_interval(text: Column) -> Column:
     return F.when(text.rlike(_CLOCK_RANGE), _interval(minutes(1), minutes(-1)))
 
 
+def about_hours(text: Column) -> Column:
+    """The text with single spaces, and without its clauses about other things, like ``del 1 al 15 de agosto``."""
+    clauses = F.split(F.regexp_replace(F.regexp_replace(text, r"\p{M}", ""), r"[\s\h\v]+", " "), "[,;]")
+    return F.array_join(F.filter(clauses, lambda clause: ~clause.rlike(_NOT_HOURS)), ",")
+
+
+def open_part(text: Column) -> Column:
+    """What a text from ``about_hours`` says about being open."""
+    return F.regexp_replace(text, _CLOSED_PART, ",")
+
+
+def closed_part(text: Column) -> Column:
+    """What a text from ``about_hours`` says about being closed; empty if nothing."""
+    return F.array_join(F.regexp_extract_all(text, F.lit(_CLOSED_PART), 0), ",")
+
+
+def says_all_day(text: Column) -> Column:
+    """Whether the text has a phrase like ``24 horas``."""
+    return text.rlike(_ALL_DAY)
+
+
 def _phrase_minutes(time: Column) -> Column:
     """One time of a phrase in minutes, up to 1440 for midnight; null if no clock shows it."""
     hour = F.regexp_extract(time, r"^\d+", 0).try_cast("int")
@@ -48,7 +82,7 @@ def _phrase_minutes(time: Column) -> Column:
     hour = (
         F.when(time.rlike("(?i)^mediod"), 12)
         .when(time.rlike("(?i)^medianoche"), 24)
-        .when(hour > 12, hour)
+        .when(hour > 12, F.when(~time.rlike("(?i)m"), hour))
         .when(time.rlike(f"(?iu){_MORNING}") | small_hours, hour % 12)
         .when(time.rlike(f"(?iu){_EVENING}"), hour % 12 + 12)
         .otherwise(hour)
@@ -57,30 +91,53 @@ def _phrase_minutes(time: Column) -> Column:
 
 
 def phrase_intervals(text: Column) -> Column:
-    """All intervals that a phrase names, like ``de 6 a.m. a 1 p.m. y de 4 a 9 p.m.``."""
+    """All intervals that a phrase names, like ``de 6 a.m. a 1 p.m. y de 4 a 9 p.m.``.
+
+    An interval is null if a time is impossible, or if a bare hour may well mean the afternoon, as the 5 in
+    ``de 9 a 5`` and the 4 in ``de 8 a 12 y de 4 a 8``.
+    """
 
     def read(found: Column) -> Column:
         first, second = (F.regexp_extract(found, _PHRASE_RANGE, group) for group in (1, 2))
-        # In "4 a 9 p.m." the bare start shares the end's half of the day.
-        shared_half = first.rlike(r"^[1-9]\d?(?:\D\d\d)?$") & second.rlike(f"(?iu){_EVENING}")
         start, end = _phrase_minutes(first) % DAY_MINUTES, _phrase_minutes(second)
-        return struct_with(start=start, end=end, shared_half=shared_half)
-
-    def settle(times: Column) -> Column:
-        later = times["start"] + DAY_MINUTES // 2
-        start = F.when(times["shared_half"] & (later < times["end"]), later).otherwise(times["start"])
-        return _interval(start, times["end"])
-
-    ranges = F.regexp_extract_all(F.regexp_replace(text, r"[\s\h]+", " "), F.lit(_PHRASE_RANGE), 0)
-    readable = F.filter(F.transform(ranges, read), lambda times: (times["start"] + times["end"]).isNotNull())
-    return F.transform(readable, settle)
-
+        return struct_with(first=first, second=second, start=start, end=end)
 
-def says_closed(text: Column) -> Column:
-    """Whether the text has a phrase like ``Cerrado``."""
-    return text.rlike(_CLOSED)
-
-
-def says_all_day(text: Column) -> Column:
-    """Whether the text has a phrase like ``24 horas``."""
-    return text.rlike(_ALL_DAY)
+    def settle(earlier: Column, times: Column) -> Column:
+        first, second, start, end = (times[name] for name in ("first", "second", "start", "end"))
+        # In "4 a 9 p.m." the bare start shares the end's half of the day.
+        shared_half = first.rlike(_BARE) & second.rlike(f"(?iu){_EVENING}") & (start + NOON < end)
+        runs_backwards = (end <= start) & (start < end + NOON) & ~first.rlike(r"^(?:1[3-9]|2\d)")
+        steps_back = first.rlike(_BARE) & (start < F.try_element_at(earlier, F.lit(-1))["start_minute"])
+        doubtful = F.isnull(start + end) | (second.rlike(_BARE) & (runs_backwards | steps_back))
+        interval = _interval(F.when(shared_half, start + NOON).otherwise(start), end)
+        return F.array_append(earlier, F.when(doubtful, None).otherwise(interval))
+
+    none = F.array().cast("array<struct<start_minute: int, end_minute: int>>")
+    return F.aggregate(F.transform(F.regexp_extract_all(text, F.lit(_PHRASE_RANGE), 0), read), none, settle)
+
+
+def without_breaks(intervals: Column, breaks: Column) -> Column:
+    """The intervals, joined where they overlap or touch, less the breaks, which may lie past midnight.
+
+    The result is null if an interval or a break is null, or if a break lies outside all intervals, as then one of
+    the two has been misread.
+    """
+
+    def meets(pause: Column, start: Column, end: Column) -> Column:
+        shifts = F.lit([-DAY_MINUTES, 0, DAY_MINUTES])
+        return F.exists(shifts, lambda by: (pause["start_minute"] + by < end) & (start < pause["end_minute"] + by))
+
+    def is_open(minute: Column) -> Column:
+        inside = F.exists(intervals, lambda hours: (hours["start_minute"] <= minute) & (minute < hours["end_minute"]))
+        return inside & ~F.exists(breaks, lambda pause: meets(pause, minute, minute + 1))
+
+    def interrupts(pause: Column) -> Column:
+        return F.exists(intervals, lambda hours: meets(pause, hours["start_minute"], hours["end_minute"]))
+
+    named = F.concat(*(spans[side] for spans in (intervals, breaks) for side in ("start_minute", "end_minute")))
+    on_both_days = F.transform(named, lambda minute: F.array(minute % DAY_MINUTES, minute % DAY_MINUTES + DAY_MINUTES))
+    edges = F.sort_array(F.array_distinct(F.flatten(on_both_days)))
+    starts = F.filter(edges, lambda minute: is_open(minute) & ~is_open(minute - 1))
+    ends = F.filter(edges, lambda minute: is_open(minute - 1) & ~is_open(minute))
+    sound = F.forall(intervals, lambda hours: F.isnotnull(hours)) & F.forall(breaks, interrupts)
+    return F.when(sound, F.zip_with(starts, ends, lambda start, end: struct_with(start_minute=start, end_minute=end)))

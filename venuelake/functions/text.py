@@ -1,9 +1,9 @@
 """Normalise and compare free text."""
 
-import re
 import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 def fold_text(text: Column) -> Column:
     """Text without accents, in lower case, with single spaces between words and none at the ends.
 
-    Spark has no Unicode decomposition, so this runs in Python; apply it to distinct values.
+    Spark has no Unicode decomposition. So texts with letters beyond ASCII go to Python, which takes each different
+    one of a batch once.
     """
 
-    def fold(value: str) -> str:
-        letters = (c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c)[0] != "M")
-        return re.sub(r"\s+", " ", "".join(letters).lower(), flags=re.ASCII).strip(" ")
+    def plain(value: str) -> str:
+        return "".join(c for c in unicodedata.normalize("NFD", value) if unicodedata.category(c)[0] != "M").lower()
 
-    @F.pandas_udf("string")
-    def fold_batch(values: pd.Series) -> pd.Series:
-        return values.map(fold, na_action="ignore")
+    @F.arrow_udf("string")
+    def plain_batch(values: pa.Array) -> pa.Array:
+        encoded = values.dictionary_encode()
+        return pa.array(map(plain, encoded.dictionary.to_pylist()), pa.string()).take(encoded.indices)
 
     # Marking it so keeps Catalyst from running it a second time for a filter.
-    return fold_batch.asNondeterministic()(text)
+    beyond_ascii = plain_batch.asNondeterministic()(F.when(F.octet_length(text) > F.length(text), text))
+    lowered = F.coalesce(beyond_ascii, F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.trim(F.regexp_replace(lowered, r"\s+", " "))
 
 
 def trigrams(text: Column) -> Column:

@@ -4,7 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
-from venuelake.functions.hours import DAY_MINUTES, clock_interval, phrase_intervals, says_all_day, says_closed
+from venuelake.functions.hours import (
+    DAY_MINUTES,
+    about_hours,
+    clock_interval,
+    closed_part,
+    open_part,
+    phrase_intervals,
+    says_all_day,
+    without_breaks,
+)
 from venuelake.functions.nested import struct_with
 from venuelake.operators.decoding import with_column_once
 from venuelake.operators.joins import attach, row_count
@@ -87,24 +96,34 @@ def opening_intervals(schedules: DataFrame) -> DataFrame:
     """Every schedule row as intervals in minutes, whether it gives clock times or a Spanish phrase.
 
     ``reading`` is ``clock``, ``phrase``, ``all_day``, ``closed`` or ``unreadable``; the last two have null
-    minutes. A split day gives one row per interval. Times that a text names outrank its other words.
+    minutes. A split day gives one row per interval, and breaks like ``cerrado de 14 a 16`` are taken out. Nothing is
+    guessed: a text with a doubtful or impossible time, or with a break but no opening hours, is unreadable.
     Clubs share their texts, so each different text is read only once.
     """
-    text = F.col("opening_hours")
-    texts = with_column_once(schedules.select(text).distinct(), "clock", clock_interval(text))
-    texts = with_column_once(texts, "phrase", F.when(F.isnull("clock"), phrase_intervals(text)))
+    text, opens, breaks = F.col("opening_hours"), F.col("opens"), F.col("breaks")
+    all_day = (F.array_size(opens) == 0) & says_all_day(F.col("said_open"))
+    whole_day = F.array(struct_with(start_minute=0, end_minute=DAY_MINUTES))
+    steps = {
+        "clock": clock_interval(text),
+        "said": F.when(F.isnull("clock"), about_hours(text)),
+        "said_open": open_part(F.col("said")),
+        "said_closed": closed_part(F.col("said")),
+        "opens": phrase_intervals(F.col("said_open")),
+        "breaks": phrase_intervals(F.col("said_closed")),
+        "hours": F.when(all_day, whole_day).otherwise(opens),
+        "phrase": without_breaks(F.col("hours"), breaks),
+    }
+    texts = schedules.select(text).distinct()
+    for name, step in steps.items():
+        texts = with_column_once(texts, name, step)
     reading = (
         F.when(F.isnotnull("clock"), "clock")
+        .when(all_day & (F.array_size(breaks) == 0), "all_day")
         .when(F.array_size("phrase") > 0, "phrase")
-        .when(says_closed(text), "closed")
-        .when(says_all_day(text), "all_day")
+        .when((F.array_size(opens) + F.array_size(breaks) == 0) & (F.col("said_closed") != ""), "closed")
         .otherwise("unreadable")
     )
-    intervals = (
-        F.when(F.col("reading") == "clock", F.array("clock"))
-        .when(F.col("reading") == "all_day", F.array(struct_with(start_minute=0, end_minute=DAY_MINUTES)))
-        .otherwise(F.col("phrase"))
-    )
-    texts = texts.withColumn("reading", reading).select(text, "reading", intervals.alias("intervals"))
+    intervals = F.when(F.isnotnull("clock"), F.array("clock")).otherwise(F.col("phrase"))
+    texts = texts.select(text, reading.alias("reading"), intervals.alias("intervals"))
     rows = attach(schedules, texts, ["opening_hours"], "left")
     return rows.select("location_id", "day_name", text, "reading", F.inline_outer("intervals"))

@@ -117,6 +117,11 @@ def free_text_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hours.opening_intervals(read_table(spark, data_dir, "silver_schedules"))
 
 
+def manual_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening hours that were entered by hand as time intervals, with the texts that need a person's eye."""
+    return hours.opening_intervals(read_table(spark, data_dir, "manual_schedules"))
+
+
 def map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Club density and sales availability in map cells at three zoom levels."""
     return maps.map_grid(read_table(spark, data_dir, "silver_clubs"))

@@ -67,7 +67,7 @@ def gaps_by_city(silver: Datasets) -> DataFrame:
     sizes = _clubs_per(cities, "city_state", name="city_clubs")
     listed = sizes.withColumn("common", common.agg(F.collect_list(F.struct("*"))).scalar())
     wanted = listed.select("city_state", "city_clubs", F.inline("common"))
-    offered = attach(snapshot.service_rows(silver), common, SERVICE, "left_semi").join(cities, "location_id")
+    offered = attach(snapshot.listed_services(silver), common, SERVICE, "left_semi").join(cities, "location_id")
     present = offered.select("city_state", *SERVICE).distinct()
     return wanted.join(present, present.columns, "left_anti")
 

@@ -51,6 +51,19 @@ def likely_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataF
         blocks = unmatched.select("listing", "location_id", F.xxhash64("block", "split").alias("block"))
 
 
+def match_manual_listings(manual: DataFrame, records: DataFrame) -> DataFrame:
+    """``likely_duplicates`` among hand-entered listings and crawled records, for the pairs with a hand-entered side.
+
+    The two have separate ids. ``is_manual`` and ``duplicate_is_manual`` tell which side was entered by hand.
+    """
+    raw = manual.withColumn("location_id", F.col("location_id").cast("string"))
+    pairs, ids = likely_duplicates(records.select(*raw.columns).union(raw)), manual.select("location_id", F.lit(True))
+    flags = dict(zip(PAIR, ("is_manual", "duplicate_is_manual")))
+    for side, flag in flags.items():
+        pairs = attach(pairs, ids.toDF(side, flag), [side], "left").fillna(False, flag)
+    return pairs.where(" OR ".join(flags.values()))
+
+
 def _listings(records: DataFrame) -> DataFrame:
     """Every different way in which an id was listed, with its trigrams. ``listing`` rises with the id."""
     listed = typed_records(records, ["club_name", "address_first_line", "city_state", *POSITION]).distinct()

@@ -110,3 +110,9 @@ def relisted_club_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_duplicate_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings under different ids that are probably one club, for a person to confirm."""
     return duplicates.likely_duplicates(read_table(spark, data_dir, "bronze_records"))
+
+
+def manual_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-entered listings that probably describe a crawled club, or the same club as another such listing."""
+    manual, crawled = (read_table(spark, data_dir, table) for table in ("manual_listings", "bronze_records"))
+    return duplicates.match_manual_listings(manual, crawled)

@@ -152,4 +152,8 @@ TABLES = {
     "bronze_lines": struct_of(line_id=INTEGER, ingest_date=DATE, file_name=TEXT, line_text=TEXT),
     "bronze_records": struct_of(record_id=INTEGER, ingest_date=DATE, **RAW_FIELDS),
     **{f"silver_{dataset}": schema for dataset, schema in SILVER.items()},
+    "manual_listings": struct_of(
+        location_id=INTEGER, club_name=TEXT, address_first_line=TEXT, city_state=TEXT, latitude=TEXT, longitude=TEXT
+    ),
+    "manual_schedules": struct_of(location_id=INTEGER, day_name=TEXT, opening_hours=TEXT),
 }
