@@ -117,6 +117,19 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """The rows that the file scans of a collected result have read."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(number)) for number in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def haversine_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     (north_a, east_a), (north_b, east_b) = map(math.radians, a), map(math.radians, b)
     along = math.sin((north_a - north_b) / 2) ** 2

@@ -65,3 +65,26 @@ def test_an_unpublished_date_fails_the_daily_command(spark, tmp_path, capsys):
     command = f"daily --pages {tmp_path}/pages --lake {tmp_path}/lake --schema {fresh_name('test')}"
     assert main(command.split(), spark) == 1
     assert "'failed_tests': 2" in capsys.readouterr().err
+
+
+def test_history_and_reports_follow_the_daily_run_without_reading_old_days_again(spark, tmp_path, capsys):
+    schema = fresh_name("test")
+    for number in (5, 6):
+        payload = json.dumps({"locations": [{"id": 7, "name": f"day {number}"}]})
+        append_file(tmp_path / "pages", "api_pages", [(number, 1, "u", at(number), payload)])
+        earlier = {path: path.read_bytes() for path in tmp_path.glob("lake/bronze_records/records/*/*.parquet")}
+        for path in earlier:
+            # The file is ruined on purpose for a while, so that any read of it would fail.
+            path.write_bytes(b"ruined")
+        for command in (
+            f"daily --pages ~/pages --lake ~/lake --schema {schema}",
+            "records --bronze ~/lake/bronze --data ~/lake",
+            "history --data ~/lake --history ~/history",
+        ):
+            assert main(command.replace("~", str(tmp_path)).split(), spark) == 0
+        assert capsys.readouterr().out.endswith(f"Merged: 2026-09-0{number}\n")
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    open_versions = Release.current(spark, tmp_path / "history/versions").read("open")
+    assert earlier and rows(open_versions, "version_number", "club_name") == [(2, "day 6")]
+    assert rows(QUERIES["kpi_trend"](spark, f"{tmp_path}/lake"), "total_clubs") == [(1,), (1,)]

@@ -38,8 +38,25 @@ def test_history_loaded_day_by_day_equals_a_rebuild(records, awkward_dir, tmp_pa
     for ingested in list_days(records, "ingest_date"):
         versions.load_history(records.where(F.col("ingest_date") == ingested), tmp_path)
     assert_matches_sql(versions.load_history(records, tmp_path), sql.CLUB_HISTORY, awkward_dir)
-    with pytest.raises(ValueError, match="2026-09-04"):
-        versions.load_history(records.withColumn("ingest_date", F.lit(day(4))), tmp_path)
+    missed_day = records.withColumn("ingest_date", F.lit(day(4)))
+    rebuilt = versions.load_history(records.union(missed_day), tmp_path / "rebuilt")
+    assert rows(versions.load_history(missed_day, tmp_path)) == rows(rebuilt)
+
+
+@pytest.mark.parametrize("name", ["UPSERT_CLUBS", "CLUB_HISTORY", "RESTATE_LATE_DAYS"])
+def test_half_a_day_and_then_the_whole_day_equal_a_rebuild(spark, records, awkward_dir, tmp_path, name):
+    snapshot, statement = read_table(spark, awkward_dir, "silver_clubs"), getattr(sql, name)
+    load = {
+        "UPSERT_CLUBS": lambda given: upsert_clubs(snapshot, given, tmp_path),
+        "CLUB_HISTORY": lambda given: versions.load_history(given, tmp_path),
+        "RESTATE_LATE_DAYS": lambda given: restatement.restatement_summary(restatement.restate_days(given, tmp_path)),
+    }[name]
+    days = list_days(records, "ingest_date")
+    load(records.where(~F.col("ingest_date").isin(days[1], days[-1]) | (F.col("record_id") % 2 == 0)))
+    assert_matches_sql(load(records).select(run_sql(statement, awkward_dir).column_names), statement, awkward_dir)
+    finished = Release.current(spark, tmp_path)
+    load(records)
+    assert Release.current(spark, tmp_path) == finished
 
 
 def test_upsert_takes_days_in_any_order_and_resumes(spark, records, awkward_dir, tmp_path, monkeypatch):
@@ -48,7 +65,7 @@ def test_upsert_takes_days_in_any_order_and_resumes(spark, records, awkward_dir,
     with pytest.raises(Stop):
         upsert_clubs(snapshot, records.where(F.col("ingest_date") >= day(5)), tmp_path)
     stopped = Release.current(spark, tmp_path)
-    assert stopped.notes["days"] == ["2026-09-05"] and stopped.read("clubs").count() > 0
+    assert list(stopped.notes["days"]) == ["2026-09-05"] and stopped.read("clubs").count() > 0
 
     monkeypatch.setattr(merging, "DAYS_PER_PASS", 3)
     upsert_clubs(snapshot, records, tmp_path)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import Stop, at, bronze_records, day, fail_on_call, final_plan, frame, rows, silver_datasets
 from venuelake.operators.checks import CheckFailed
 from venuelake.plans.lake import cleaning, daily, gold, pages, quarantine, run_log, silver, silver_job, warehouse
+from venuelake.plans.lake.records import load_records
 from venuelake.plans.quality import datasets, discovery, lines
 from venuelake.schemas import RAW_FIELDS, SILVER, TABLES
-from venuelake.sources.bronze import append_lines
+from venuelake.sources.bronze import append_lines, compact_day
 from venuelake.sources.catalog import Connector, work_schema
 from venuelake.sources.files import fresh_name
 from venuelake.sources.releases import Release
@@ -150,11 +151,15 @@ def test_loading_twice_through_a_connector_replaces_the_table(spark, awkward_dir
     assert rows(loaded) == rows(read_table(spark, awkward_dir, "silver_club_plans"))
 
 
-def test_a_load_that_loses_rows_fails(spark, awkward_dir, monkeypatch):
-    replace = warehouse.replace_table
+def test_a_load_that_loses_rows_or_breaks_off_fails_and_leaves_the_old_rows(spark, awkward_dir, monkeypatch):
+    paths, schema, replace = {"clubs": silver_paths(awkward_dir)["clubs"]}, work_schema(spark), warehouse.replace_table
+    [(loaded,)] = rows(warehouse.load_datasets(spark, paths, schema), "loaded_rows")
     monkeypatch.setattr(warehouse, "replace_table", lambda content, *names: replace(content.distinct(), *names))
     with pytest.raises(CheckFailed, match="CLUBS"):
-        warehouse.load_datasets(spark, {"clubs": silver_paths(awkward_dir)["clubs"]}, work_schema(spark))
+        warehouse.load_datasets(spark, paths, schema)
+    with pytest.raises(Exception, match="stopped by the test"):
+        replace(spark.range(1).where("assert_true(id > 0, 'stopped by the test') IS NULL"), schema, "CLUBS", 1)
+    assert spark.table(f"{schema}.clubs").count() == loaded
 
 
 def test_the_gate_raises_after_storing_all_thirty_results(spark, tmp_path):
@@ -287,3 +292,72 @@ def test_daily_run_resumes_after_stops_without_duplicates(spark, tmp_path, monke
         assert rows(daily.run_days(source, tmp_path, schema)) == [(day(1), 1, 2, 2, 0, 0, 0, True, day(1))]
     assert served_clubs(spark, tmp_path) == [(1, None), (2, None)]
     assert Release.current(spark, tmp_path / "gold").number == 1
+
+
+def test_small_batches_break_ties_like_one_batch(spark, tmp_path):
+    source = fetched(spark, *((at(1), [{"id": 1, "name": f"{page}{place}"} for place in "ab"]) for page in range(4)))
+    summary = daily.run_days(source.repartition(4), tmp_path, fresh_name("test"), messages_per_batch=3)
+    assert rows(summary) == [(day(1), 4, 8, 1, 0, 0, 0, True, day(1))]
+    assert served_clubs(spark, tmp_path) == [(1, "3b")] and len(list(tmp_path.glob("bronze/*/*/*/batch=*"))) == 3
+
+
+def test_a_stop_leaves_all_published_views_on_one_date(spark, tmp_path, monkeypatch):
+    source = fetched(spark, *((at(n), [{"id": n, "plan_names": [str(n)]}]) for n in (1, 2)))
+    schema = fresh_name("test")
+
+    def shown() -> list[tuple]:
+        names = ("dim_club", "bridge_club_plan", "dim_plan")
+        clubs, bridge, plans = (spark.table(f"{schema}.published_{name}") for name in names)
+        return rows(clubs.join(bridge, "location_id").join(plans, "plan_name"), "location_id", "plan_name")
+
+    fail_on_call(monkeypatch, gold, "serve", {2})
+    with pytest.raises(Stop):
+        daily.run_days(source, tmp_path, schema)
+    assert shown() == [(1, "1")]
+    daily.run_days(source, tmp_path, schema)
+    assert shown() == [(2, "2")]
+
+
+def test_records_keep_their_ids_through_stops_late_files_and_compaction(spark, tmp_path, monkeypatch):
+    def deliver(number: int, name: str, *content: str) -> Path:
+        path = tmp_path / "bronze" / f"year=2026/month=09/day=0{number}" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(f'{{"location_id": {text}}}\n' if text.isdigit() else f"{text}\n" for text in content))
+        return path
+
+    def load() -> list[tuple]:
+        stored = load_records(session, f"{tmp_path}/bronze", f"{tmp_path}/records").read("records")
+        return rows(stored, "record_id", "location_id", "load_number", "line_number", "file_name")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32")
+    deliver(1, "b é+.jsonl", "1", "", "cut {", "2", "1")
+    unchanged = deliver(2, "a.jsonl", "9")
+    first = load()
+    names = ["b é+.jsonl"] * 3 + ["a.jsonl"]
+    assert [row[1:] for row in first] == list(zip("1219", [1] * 4, (1, 4, 5, 1), names))
+
+    deliver(1, "a.jsonl", "3")
+    unchanged.write_text(unchanged.read_text().replace("9", "8"))
+    fail_on_call(monkeypatch, Release, "publish", {1})
+    with pytest.raises(Stop):
+        load()
+    second = load()
+    assert second[:3] + second[4:] == first and second[3][1:] == ("3", 2, 1, "a.jsonl") and load() == second
+
+    deliver(1, "c.jsonl", "1", "4")
+    compact_day(spark, f"{tmp_path}/bronze", day(1))
+    third = load()
+    assert third[:4] + third[6:] == second and [row[1:3] for row in third[4:6]] == [("1", 3), ("4", 3)]
+    bad_lines = Release.current(spark, tmp_path / "records").read("bad_lines")
+    assert rows(bad_lines, "file_name", "line_number", "line_text") == [(names[0], 2, ""), (names[0], 3, "cut {")]
+
+
+def test_lines_that_are_nested_too_deeply_are_reported_as_such(spark):
+    texts = [f'{{"location_id": 1, "a": {"[" * depth}{"]" * depth}}}' for depth in (997, 998, 100_000)]
+    source = frame(spark, [(i, day(1), "", text) for i, text in enumerate(texts)], TABLES["bronze_lines"])
+    assert rows(lines.rejected_lines(source), "line_id", "reason") == [(n, "nested_too_deeply") for n in (1, 2)]
+    assert rows(discovery.json_paths(source).where("json_kind != 'array'"), "json_kind", "records") == [
+        ("nested_too_deeply", 1),
+        ("number", 2),
+    ]

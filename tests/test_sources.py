@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, at, day, fail_on_call, frame, rows, stored_rows
+from tests.support import Stop, at, day, fail_on_call, frame, rows, rows_scanned, stored_rows
 from venuelake.catalogue import QUERIES
 from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import day_folder
@@ -16,9 +16,9 @@ from venuelake.sources import bronze
 from venuelake.sources.files import Folder
 from venuelake.sources.landing import land_batch, read_landed
 from venuelake.sources.releases import Release
-from venuelake.sources.topic import from_kafka
+from venuelake.sources.topic import KafkaTopic, from_kafka
 from venuelake.sources.upserts import KeyedTables
-from venuelake.sources.workspace import materialize, scratch_folder, shared_root, work_folder
+from venuelake.sources.workspace import discard, materialize, scratch_folder, shared_root, work_folder
 
 
 def numbers(spark, *values):
@@ -78,6 +78,18 @@ def test_upserts_replace_and_delete_by_key_across_folds(spark, tmp_path):
         assert len(release.parts["t"]) <= 3
 
 
+def test_small_changes_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    keyed, table = KeyedTables(["n"], max_parts=3, ordered=True), spark.range(400_000).selectExpr("int(id) n", "0 step")
+    release = first = keyed.upsert(Release.current(spark, tmp_path), table, {"t": table.repartition(4)})
+    found = keyed.look_up(release, "t", numbers(spark, 7, 333_333))
+    assert sorted(map(tuple, found.collect())) == [(7, 0), (333_333, 0)] and rows_scanned(found) < 100_000
+    for step in range(1, 6):
+        changed = numbers(spark, step, step + 1).withColumn("step", F.lit(step))
+        release = keyed.upsert(release, changed, {"t": changed})
+    assert release.path("t", "base") == first.path("t", "base")
+    assert rows(keyed.look_up(release, "t", numbers(spark, 0, 1, 3, 6))) == [(0, 0), (1, 1), (3, 3), (6, 5)]
+
+
 def test_a_batch_stopped_between_two_days_lands_once(spark, tmp_path, monkeypatch):
     batch = frame(spark, [(1, day(1)), (2, day(2))], "n int, d date")
     fail_on_call(monkeypatch, Folder, "move", {2})
@@ -145,9 +157,18 @@ def test_a_batch_that_is_repeated_after_its_day_was_compacted_lands_once(spark,
 
 def test_compaction_keeps_a_byte_order_mark_on_any_line(spark, tmp_path):
     texts = ["\ufeff{}", "\ufeff{}", "{}"]
-    table = frame(spark, [(i, day(1), "", text) for i, text in enumerate(texts)], TABLES["bronze_lines"])
-    bronze.write_compacted(bronze.table_lines(table), tmp_path, day(1))
-    assert lines_of(spark, tmp_path, 1) == texts
+    table = frame(spark, [(i, day(1), "ab"[i > 0], text) for i, text in enumerate(texts)], TABLES["bronze_lines"])
+    bronze.restore_files(table, tmp_path / "restored", "all")
+    assert bronze.compact_day(spark, tmp_path / "restored", day(1)) == 2
+    assert lines_of(spark, tmp_path / "restored", 1) == texts
+    bronze.append_lines(table, ["line_id"], tmp_path / "appended", "all")
+    assert lines_of(spark, tmp_path / "appended", 1) == [" \ufeff{}", " \ufeff{}", "{}"]
+
+
+def test_a_copy_that_alters_a_line_that_occurs_twice_is_noticed(spark, bronze_root, monkeypatch):
+    monkeypatch.setattr(bronze, "_as_written", lambda line: F.replace(line, F.lit("{}"), F.lit("[]")))
+    with pytest.raises(RuntimeError, match="differs"):
+        bronze.compact_day(spark, bronze_root, day(1))
 
 
 def test_a_day_whose_copy_differs_stays_as_it_is(spark, bronze_root, monkeypatch):
@@ -176,6 +197,15 @@ def test_kafka_rows_become_messages(spark):
     assert rows(messages) == [(2, 7, at(5, 23, 30), b"{}")]
 
 
+def test_kafka_is_read_in_bounded_batches_from_the_start_unless_told_otherwise():
+    brokers = {"kafka.bootstrap.servers": "broker.invalid:9092"}
+    limits = {"maxOffsetsPerTrigger": "50", "minPartitions": "16"}
+    topic = KafkaTopic("raw", brokers, messages_per_batch=50)
+    assert topic.reader_options(cores=16) == {"subscribe": "raw", "startingOffsets": "earliest"} | limits | brokers
+    assert topic.writer_options() == {"topic": "raw", "kafka.acks": "all"} | brokers
+    assert KafkaTopic("raw", {"startingOffsets": "latest"}).reader_options(1)["startingOffsets"] == "latest"
+
+
 def test_working_files_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert work_folder(spark, "x").startswith(shared)
@@ -190,6 +220,8 @@ def test_a_materialized_frame_lives_in_the_shared_folder_and_not_on_executors(sp
     stored = materialize(numbers(spark, 1, 2))
     assert set(shared.glob("*/rdd-*/part-*")) > before
     assert not stored.is_cached and rows(stored) == [(1,), (2,)]
+    discard(stored)
+    assert set(shared.glob("*/rdd-*/part-*")) <= before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import append_file, assert_matches_sql, at, day, fail_on_call, frame, message, rows, stored_rows
+from venuelake.operators.checks import CheckFailed
 from venuelake.plans.lake.silver import clubs_with_child_counts
 from venuelake.schemas import MESSAGE, TABLES
 from venuelake.sources.bronze import read_lines
@@ -15,7 +16,7 @@ from venuelake.sources.landing import read_landed
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_table, stream_parquet
 from venuelake.sources.topic import FolderTopic
-from venuelake.streaming import alerts, batches, clubs, drain, replays, silver, sql, traffic
+from venuelake.streaming import alerts, batches, clubs, drain, lineage, ordered, replays, silver, sql, traffic
 
 
 def run_drain(stream, root, _):
@@ -94,7 +95,7 @@ def test_shuffled_batches_with_a_restart_give_the_batch_result(spark, awkward_di
     def run():
         if module is clubs:
             return job(stream_parquet(spark, source, TABLES[table], 1), tmp_path, awkward_dir)
-        return job(FolderTopic(str(source), files_per_batch=1).stream(spark), tmp_path, awkward_dir)
+        return job(FolderTopic(str(source), bytes_per_batch=1).stream(spark), tmp_path, awkward_dir)
 
     append_file(source, table, content[0::3])
     append_file(source, table, content[1::3])
@@ -144,3 +145,86 @@ def test_a_session_can_last_for_days(spark):
     after_30 = last + (at(1, 0, 0, 30) - at(1, 0))
     found = traffic.sessions(traffic.traffic_slots(frame(spark, [*every_29_seconds, (0, -1, after_30, None)], MESSAGE)))
     assert rows(found) == [(at(1, 20), last, 7000, 7000, 0, 6999), (after_30, after_30, 1, 0, -1, -1)]
+
+
+def test_instants_at_the_ends_of_the_calendar_are_kept_once_across_a_restart(spark, tmp_path):
+    instants = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"]
+    for first in (0, 10):
+        sent = [message(first + n, at(5), {"location_id": 1, "scraped_at": instants[n % 2]}) for n in range(4)]
+        append_file(tmp_path / "topic", "topic_messages", sent)
+        kept = run_replays(FolderTopic(f"{tmp_path}/topic").stream(spark), tmp_path, None)
+        assert rows(kept.selectExpr("year(scraped_at)")) == [(0,), (10_000,)]
+
+
+@pytest.mark.parametrize(("job", "columns", "last"), [(run_replays, "location_id", 9), (run_periods, "clubs", 4)])
+def test_a_late_batch_reads_none_of_the_stored_rows(spark, tmp_path, job, columns, last):
+    def send(*listed: int):
+        sent = [message(club + len(listed) * 10, at(5), seen(club)) for club in listed]
+        append_file(tmp_path / "topic", "topic_messages", sent)
+        return job(FolderTopic(f"{tmp_path}/topic").stream(spark), tmp_path, None)
+
+    def seen(club: int) -> dict:
+        return {"location_id": club, "scraped_at": "2026-09-05"}
+
+    send(1, 2, 3)
+    stored = {path: path.read_bytes() for path in (tmp_path / "out").rglob("*.parquet")}
+    for path, content in stored.items():
+        # The files are ruined on purpose while the batch runs, so that any read of them would fail.
+        path.write_bytes(bytes(len(content)))
+    result = send(1, 9)
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and rows(result, columns)[-1] == (last,) and len(set(rows(result))) == result.count()
+
+
+def test_a_club_that_moves_takes_even_an_absurd_price_with_it(spark, tmp_path):
+    def listed(record: int, club: str, city: str, price: str) -> dict:
+        return {"record_id": record, "location_id": club, "city_state": city, "prices": {"black": {"value": price}}}
+
+    def figures(*records: dict) -> list[tuple]:
+        append_file(tmp_path / "source", "bronze_records", list(records))
+        stream = stream_parquet(spark, tmp_path / "source", TABLES["bronze_records"], 1)
+        return rows(run_cities(stream, tmp_path, None), "city_state", "clubs", "avg_price_black")
+
+    figures(listed(1, "1", "a", "0.1"), listed(2, "2", "a", "1e300"), listed(3, "3", "b", "0"))
+    assert figures(listed(4, "2", "c", "-7"), listed(5, "3", "c", "x")) == [("a", 1, 0.1), ("c", 2, -7.0)]
+
+
+def interleaved_topic(folder) -> FolderTopic:
+    """Seven records of one club and instant, of which the later file holds the earlier offsets, and two bad ones."""
+    values = {offset: {"location_id": 7, "plan_names": [str(offset), "all"]} for offset in range(7)} | {7: None, 8: {}}
+    for offsets in ((6, 3, 1, 8), (0, 5, 2, 4, 7)):
+        append_file(folder, "topic_messages", [message(offset, at(5), values[offset]) for offset in offsets])
+    return FolderTopic(str(folder))
+
+
+def test_lineage_in_batches_by_offset_across_a_stop_and_a_new_batch_size(spark, tmp_path, monkeypatch):
+    topic = interleaved_topic(tmp_path / "topic")
+    fail_on_call(monkeypatch, lineage, "append_by_day", {2}, OSError)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        lineage.trace_messages(spark, topic, tmp_path, messages_per_batch=4)
+    append_file(tmp_path / "topic", "topic_messages", [message(n, at(6), {"location_id": n}) for n in (20, 21)])
+    traced = lineage.trace_messages(spark, topic, tmp_path, messages_per_batch=1)
+
+    committed = ordered.committed_batches(spark, f"{tmp_path}/checkpoint")
+    described = rows(committed, "batch_number", "first_offset", "last_offset", "messages")
+    assert described == [(1, 0, 3, 4), (2, 4, 7, 4), (3, 8, 8, 1), (4, 20, 20, 1), (5, 21, 21, 1)]
+    assert rows(traced, "msg_offset", "outcome", "kept_offset", "silver_rows")[5:10] == [
+        (5, "superseded", 6, 0),
+        (6, "kept", 6, 3),
+        (7, "bad_message", None, 0),
+        (8, "bad_id", None, 0),
+        (20, "kept", 20, 1),
+    ]
+    [(name, number)] = rows(traced.where("msg_offset = 6"), "file_name", "line_number")
+    line = (tmp_path / "bronze/year=2026/month=09/day=05" / name).read_text().splitlines()[number - 1]
+    assert json.loads(line)["plan_names"] == ["6", "all"]
+
+
+def test_a_lineage_that_disagrees_with_bronze_is_not_published(spark, tmp_path):
+    stray = tmp_path / "bronze/year=2026/month=09/day=05"
+    stray.mkdir(parents=True)
+    (stray / "stray.jsonl").write_text('{"location_id": 1}')
+    with pytest.raises(CheckFailed, match="reconciliation"):
+        lineage.trace_messages(spark, interleaved_topic(tmp_path / "topic"), tmp_path)
+    assert Release.current(spark, tmp_path / "lineage").number == 0

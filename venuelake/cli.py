@@ -13,16 +13,17 @@ from venuelake.catalogue import QUERIES
 from venuelake.operators.checks import CheckFailed, require_passed
 from venuelake.operators.days import only_days
 from venuelake.plans.dashboard.refresh import refresh_dashboard
-from venuelake.plans.history import bridges, clubs, restatement, sketches, versions
+from venuelake.plans.history.refresh import refresh_history
 from venuelake.plans.lake import daily, gold, pages, silver_job, warehouse
-from venuelake.plans.lake.snapshot import CLUBS_AND_SERVICES
+from venuelake.plans.lake.records import load_records
 from venuelake.plans.quality import datasets
 from venuelake.session import build_session
 from venuelake.sources import bronze
 from venuelake.sources.catalog import ensure_schema
-from venuelake.sources.tables import FILES_PER_BATCH, Datasets, read_datasets, read_silver, read_table
-from venuelake.sources.topic import FolderTopic, KafkaTopic, Topic
-from venuelake.streaming.drain import drain_to_bronze
+from venuelake.sources.tables import BYTES_PER_BATCH, Datasets, read_datasets, records_root
+from venuelake.sources.topic import MESSAGES_PER_BATCH, FolderTopic, KafkaTopic, Topic
+from venuelake.streaming.drain import drain_folder, drain_to_bronze
+from venuelake.streaming.lineage import trace_messages
 from venuelake.streaming.silver import topic_to_silver
 
 SHOWN_ROWS = 50
@@ -39,7 +40,8 @@ OPTIONS = {
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "run dates (default: all that have input)"},
     "--topic": {"required": True, "help": "folder of messages, or with --brokers the name of a Kafka topic"},
     "--brokers": {"help": "Kafka bootstrap servers"},
-    "--batch-size": {"type": int, "help": "most files, or Kafka messages, per batch"},
+    "--batch-size": {"type": int, "default": MESSAGES_PER_BATCH, "help": "most messages per batch"},
+    "--batch-bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "for a folder: most bytes per batch instead"},
     "--bronze": {"required": True, "help": "Bronze folder"},
     "--silver": {"required": True, "help": "Silver folder"},
     "--history": {"required": True, "help": "folder of the incrementally loaded tables"},
@@ -63,7 +65,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take fetched pages through to published Gold. Fails if one of the run dates is not published."""
-    summary = daily.run_days(spark.read.parquet(args.pages), args.lake, args.schema, args.dates)
+    summary = daily.run_days(spark.read.parquet(args.pages), args.lake, args.schema, args.dates, args.batch_size)
     if args.dates:
         summary = only_days(summary, "run_date", args.dates)
     _show(summary.orderBy("run_date"))
@@ -77,7 +79,17 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def drain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drain the topic into Bronze."""
-    drain_to_bronze(_topic(args, args.batch_size).stream(spark), args.bronze, args.quarantine, args.checkpoint)
+    topic, folders = _topic(args, args.batch_size), (args.bronze, args.quarantine, args.checkpoint)
+    if args.brokers:
+        drain_to_bronze(topic.stream(spark), *folders)
+    else:
+        drain_folder(spark, topic, *folders, args.batch_size)
+
+
+def trace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a folder of messages to Bronze and Silver, and store what became of every message."""
+    lineage = trace_messages(spark, FolderTopic(args.topic), args.lake, args.batch_size)
+    _show(lineage.groupBy("outcome").count())
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,7 +107,8 @@ def build_silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream_silver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the topic's new messages to six Silver tables that hold each club's latest record."""
-    topic_to_silver(_topic(args, args.batch_size).stream(spark), args.silver, args.quarantine, args.checkpoint)
+    topic = _topic(args, args.batch_size, args.batch_bytes)
+    topic_to_silver(topic.stream(spark), args.silver, args.quarantine, args.checkpoint)
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,29 +136,31 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(refresh_dashboard(_silver_day(spark, args), args.reports).read("overview"))
 
 
+def load_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load Bronze's new files into the records of a data folder, for the history and the reports."""
+    release = load_records(spark, args.bronze, records_root(args.data))
+    print(f"{len(release.notes.get('days', ()))} days in {release.number} loads")
+
+
 def merge_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge new Bronze records into the clubs table, its versions, the bridges, scrape dates and day summaries."""
-    records = read_table(spark, args.data, "bronze_records")
-    snapshot = read_silver(spark, args.data, *CLUBS_AND_SERVICES)
-    clubs.upsert_clubs(snapshot["clubs"], records, f"{args.history}/clubs")
-    versions.load_history(records, f"{args.history}/versions")
-    bridges.sync_bridges(bridges.open_bridges(snapshot, f"{args.history}/bridges"), records)
-    restatement.restate_days(records, f"{args.history}/scrape_dates")
-    _show(sketches.distinct_clubs(sketches.store_club_summaries(records, f"{args.history}/summaries")))
+    print("Merged:", ", ".join(map(str, refresh_history(spark, args.data, args.history))) or "nothing new")
 
 
 COMMANDS: dict[str, tuple[Command, str]] = {
     "query": (query, "name --data --output"),
-    "daily": (run_daily, "--pages --lake --schema --dates"),
+    "daily": (run_daily, "--pages --lake --schema --dates --batch-size"),
     "publish": (publish, "--pages --topic --brokers --quarantine"),
     "drain": (drain, "--topic --brokers --batch-size --bronze --quarantine --checkpoint"),
+    "trace": (trace, "--topic --lake --batch-size"),
     "compact": (compact, "--bronze --dates"),
     "silver": (build_silver, "--bronze --silver --dates"),
-    "live-silver": (stream_silver, "--topic --brokers --batch-size --silver --quarantine --checkpoint"),
+    "live-silver": (stream_silver, "--topic --brokers --batch-size --batch-bytes --silver --quarantine --checkpoint"),
     "validate": (validate, "--silver --date --reports --strict"),
     "load": (load, "--silver --date --schema --warehouse"),
     "gold": (build_gold, "--schema --reports"),
     "dashboard": (dashboard, "--silver --date --reports"),
+    "records": (load_bronze, "--bronze --data"),
     "history": (merge_history, "--data --history"),
 }
 
@@ -182,11 +197,10 @@ def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=60)
 
 
-def _topic(args: argparse.Namespace, batch_size: int | None = None) -> Topic:
+def _topic(args: argparse.Namespace, messages: int = MESSAGES_PER_BATCH, size: int = BYTES_PER_BATCH) -> Topic:
     if args.brokers:
-        brokers = {"kafka.bootstrap.servers": args.brokers}
-        return KafkaTopic(args.topic, brokers, batch_size or KafkaTopic.messages_per_batch)
-    return FolderTopic(args.topic, batch_size or FILES_PER_BATCH)
+        return KafkaTopic(args.topic, {"kafka.bootstrap.servers": args.brokers}, messages)
+    return FolderTopic(args.topic, size)
 
 
 def _silver_day(spark: SparkSession, args: argparse.Namespace) -> Datasets:

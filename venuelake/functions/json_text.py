@@ -8,6 +8,9 @@ from venuelake.schemas import TEXT, struct_of
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
+# Spark's JSON parser gives up at 1,000 levels, of which the envelope of ``sealed`` takes two.
+MAX_DEPTH = 998
+
 # The opening quote of a string that starts with a bracket, written plainly or as an escape.
 _LOOKALIKE = r'"(?=[{\[]|\\u00[57][bB])'
 
@@ -93,6 +96,18 @@ def skeleton(text: Column | str) -> Column:
     return F.regexp_replace(without_strings, rf'\G((?:[^"\d]++|{_STRING})*+){_NUMBER}', r"$1\0 ")
 
 
+def is_too_deep(text: Column) -> Column:
+    """Whether the brackets outside a text's strings nest more deeply than can be parsed."""
+
+    def enter(depths: Column, bracket: Column) -> Column:
+        depth = depths[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, depths[1]))
+
+    brackets = F.regexp_replace(text, rf'{_STRING}|[^"{{}}\[\]]++|".*+', "")
+    deepest = F.aggregate(F.split(brackets, ""), F.lit([0, 0]), enter)[1]
+    return F.when(F.length(brackets) > MAX_DEPTH, deepest > MAX_DEPTH).otherwise(False)
+
+
 def utf8_text(value: Column) -> Column:
     """Bytes as text, null unless they are valid UTF-8."""
     return F.try_validate_utf8(value.cast("string"))

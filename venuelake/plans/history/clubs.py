@@ -13,7 +13,7 @@ SNAPSHOT_ORDER = ["scraped_at", "club_name", "city_state", "sales_available", "p
 
 
 def upsert_clubs(snapshot: DataFrame, records: DataFrame, root: str) -> DataFrame:
-    """Merge each new Bronze day into the clubs table under ``root``, and return the table.
+    """Merge each new or changed Bronze day into the clubs table under ``root``, and return the table.
 
     The table starts as one row per id of the clubs ``snapshot``. Nothing is deleted. ``outcome`` tells
     whether a club was ``inserted``, ``updated`` or ``kept`` since then. A crawl lists nearly every club, so

@@ -1,15 +1,18 @@
 """What the incremental loads share: merge Bronze records into stored tables instead of replacing them.
 
-Each step publishes its data together with the list of days that are done. A stopped load therefore leaves
-readable tables and goes on where it was, and a day given twice changes nothing.
+Each step publishes its data together with the state of the days that are done. A stopped load therefore leaves
+readable tables and goes on where it was, a day given twice changes nothing, and a day that has gained records is
+merged again. Always pass all records of a day.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from venuelake.operators.days import list_days, only_days
+from venuelake.operators.days import only_days
 from venuelake.plans.lake.cleaning import rejection_reason
 from venuelake.schemas import DAY, SILVER
 from venuelake.sources.releases import Release
@@ -25,6 +28,23 @@ SNAPSHOT_RECORD_ID = 2**63 - 1
 DAYS_PER_PASS = 14
 
 
+def day_states(records: DataFrame) -> dict[str, list[int]]:
+    """Each ISO date's number of records and highest record id, of which one changes whenever the day does."""
+    states = records.groupBy(DAY).agg(F.count("*"), F.max("record_id"))
+    return {str(day): state for day, *state in states.collect()}
+
+
+def changed_days(records: DataFrame, release: Release) -> dict[date, list[int]]:
+    """The days, in order, that the release has not merged in the state that they have now, with that state."""
+    merged, states = release.notes.get("days", {}), sorted(day_states(records).items())
+    return {date.fromisoformat(day): state for day, state in states if merged.get(day) != state}
+
+
+def publish_merged(draft: Release, states: dict[date, list[int]]) -> Release:
+    """Publish a draft with the note that it holds these states of these days."""
+    return draft.publish(days=draft.notes.get("days", {}) | {str(day): state for day, state in states.items()})
+
+
 def merge_days(
     release: Release,
     records: DataFrame,
@@ -32,18 +52,17 @@ def merge_days(
     prepare: Callable[[DataFrame], DataFrame],
     merge: Callable[[Release, DataFrame], Release],
 ) -> Release:
-    """``merge`` and publish each new day, in order. Records that lack a ``required`` value are set aside.
+    """``merge`` and publish each changed day, in order. Records that lack a ``required`` value are set aside.
 
     A catch-up runs ``prepare`` for several days in one pass and stages its rows by day.
     """
-    new_days = [day for day in list_days(records, DAY) if str(day) not in release.notes.get("days", [])]
-    for days in batched(new_days, DAYS_PER_PASS):
+    changed = changed_days(records, release)
+    for days in batched(changed, DAYS_PER_PASS):
         arrived = only_days(records, DAY, days)
         rejected = arrived.select("*", rejection_reason(*required)).where("reason IS NOT NULL")
         release = release.replace_days({"quarantine": rejected.hint("rebalance", DAY)}, DAY, days)
         with scratch_folder(records.sparkSession) as scratch:
             prepared = store(prepare(arrived), scratch, DAY)
             for day in days:
-                draft = merge(release, only_days(prepared, DAY, [day]))
-                release = draft.publish(days=[*release.notes.get("days", []), str(day)])
+                release = publish_merged(merge(release, only_days(prepared, DAY, [day])), {day: changed[day]})
     return release

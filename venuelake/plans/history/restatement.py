@@ -64,6 +64,6 @@ def _restate(release: Release, arrivals: DataFrame) -> Release:
     late = arrivals.where(has_folder)
     rivals = filed.join(late, club_day, "left_semi").unionByName(late)
     rivals = rivals.withColumn("first_ingested", F.min("first_ingested").over(Window.partitionBy(*club_day)))
-    winners = first_per_key(rivals, club_day, [F.desc("scraped_at"), DAY])
+    winners = first_per_key(rivals, club_day, [F.desc("scraped_at"), DAY, F.desc("record_id")])
     merged = union_all([arrivals.where(~has_folder), filed.join(late, club_day, "left_anti"), winners])
     return release.replace_days({"clubs": merged}, "scrape_date", touched)

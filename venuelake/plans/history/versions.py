@@ -1,9 +1,12 @@
 """The versioned club dimension: one row for each period in which a club's tracked values stay the same."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelake.operators.days import list_days, only_days
+from venuelake.operators.days import only_days
+from venuelake.plans.history.merging import changed_days, publish_merged
 from venuelake.plans.lake.cleaning import daily_records
 from venuelake.schemas import DAY, PRICE_COLUMNS
 from venuelake.sources.releases import Release
@@ -12,14 +15,12 @@ from venuelake.sources.workspace import scratch_folder, store
 TRACKED = ["club_name", "city_state", "sales_available", "promotion_id", *PRICE_COLUMNS]
 
 
-def club_versions(records: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
-    """The versions that the records' days give, carrying on from ``open_versions`` of earlier days.
+def club_versions(daily: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
+    """The versions that each club's ``daily`` rows give, carrying on from ``open_versions`` of earlier days.
 
     ``valid_to`` is the day on which the next version starts, and null for an open version.
     """
-    states = daily_records(records, TRACKED).select(
-        "location_id", F.lit(1).alias("version_number"), F.col(DAY).alias("valid_from"), *TRACKED
-    )
+    states = daily.select("location_id", F.lit(1).alias("version_number"), F.col(DAY).alias("valid_from"), *TRACKED)
     if open_versions is not None:
         states = states.unionByName(open_versions.drop("valid_to"))
     in_order, values = Window.partitionBy("location_id").orderBy("valid_from"), F.struct(*TRACKED)
@@ -34,22 +35,26 @@ def club_versions(records: DataFrame, open_versions: DataFrame | None = None) ->
 
 
 def load_history(records: DataFrame, root: str) -> DataFrame:
-    """Add the days that the history under ``root`` has not seen, and return the whole history.
+    """Take the new and the changed days into the history under ``root``, and return the whole history.
 
-    Only the ``open`` versions are read and rewritten; ``closed`` ones are appended and never touched again.
-    Days must come in order: an unseen day before the last loaded one raises ``ValueError``.
+    Adding a later day reads and rewrites only the ``open`` versions; ``closed`` ones lie under the day that closed
+    them. An earlier day winds the history back to its eve, and the stored ``daily`` rows since then are replayed.
     """
     spark = records.sparkSession
     release = Release.current(spark, root)
-    loaded = release.notes.get("days", [])
-    new_days = [day for day in list_days(records, DAY) if str(day) not in loaded]
-    if loaded and new_days and str(new_days[0]) < loaded[-1]:
-        raise ValueError(f"{new_days[0]} lies before the loaded {loaded[-1]}; rebuild the history in a new folder")
-    if new_days or not release.number:
-        arrivals = only_days(records, DAY, new_days)
+    changed = changed_days(records, release)
+    daily = daily_records(only_days(records, DAY, changed), TRACKED).select(DAY, "location_id", *TRACKED)
+    empty = club_versions(daily)
+    release = release.declare(open=empty.schema, closed=empty.drop("valid_to").schema)
+    if changed:
+        loaded = map(date.fromisoformat, release.notes.get("days", {}))
+        replayed = sorted({*changed, *(day for day in loaded if day > min(changed))})
+        recent = release.read("open").unionByName(release.read_days("closed", "valid_to", replayed))
+        open_then = recent.where(F.col("valid_from") < replayed[0])
+        draft = release.replace_days({"daily": daily}, DAY, list(changed))
         with scratch_folder(spark) as scratch:
-            versions = store(club_versions(arrivals, release.read("open") if release.number else None), scratch)
-            draft = release.replace({"open": versions.where("valid_to IS NULL")})
-            draft = draft.replace_part({"closed": versions.where("valid_to IS NOT NULL")}, str(release.number))
-        release = draft.publish(days=[*loaded, *map(str, new_days)])
-    return release.read("closed").unionByName(release.read("open"))
+            versions = store(club_versions(draft.read_days("daily", DAY, replayed), open_then), scratch)
+            draft = draft.replace({"open": versions.where("valid_to IS NULL")})
+            draft = draft.replace_days({"closed": versions.where("valid_to IS NOT NULL")}, "valid_to", replayed)
+        release = publish_merged(draft, changed)
+    return release.read("open").unionByName(release.read_days("closed", "valid_to"))

@@ -12,23 +12,22 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import local_date
 from venuelake.operators.days import only_days, rows_per_day
 from venuelake.operators.joins import row_count
 from venuelake.plans.lake import gold
-from venuelake.plans.lake.pages import page_records, record_messages, unreadable_pages
+from venuelake.plans.lake.pages import messages_and_report
 from venuelake.plans.lake.run_log import DayLog, Figures, run_summary
 from venuelake.plans.lake.silver_job import build_silver
 from venuelake.plans.lake.warehouse import load_day
 from venuelake.schemas import DAY, INTEGER, struct_of
 from venuelake.sources.bronze import read_lines
-from venuelake.sources.catalog import ensure_schema, qualified
+from venuelake.sources.catalog import ensure_schema
 from venuelake.sources.files import Folder, fresh_name
 from venuelake.sources.landing import land_batch, read_landed
 from venuelake.sources.releases import Release
-from venuelake.sources.topic import FolderTopic
-from venuelake.streaming.drain import drain_to_bronze
+from venuelake.sources.topic import MESSAGES_PER_BATCH, FolderTopic
+from venuelake.streaming.drain import drain_folder
 
 logger = logging.getLogger(__name__)
 
@@ -38,17 +37,27 @@ Stage = Callable[..., Counts]
 
 @dataclass
 class Run:
-    """What the stages share. ``pages`` has the column ``run_date``."""
+    """What the stages share. ``pages`` has the column ``run_date``, and ``draft`` is the loaded date's Gold."""
 
     spark: SparkSession
     lake: Folder
     schema: str
     pages: DataFrame
     logs: dict[date, DayLog]
+    messages_per_batch: int
     failed: set[date] = field(default_factory=set)
-
-
-def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[date] | None = None) -> DataFrame:
+    staging_views: Sequence[str] = ()
+    gold_views: Sequence[str] = ()
+    draft: Release | None = None
+
+
+def run_days(
+    pages: DataFrame,
+    lake_root: str,
+    schema: str,
+    run_dates: Sequence[date] | None = None,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
+) -> DataFrame:
     """Take each run date's pages through all stages, and return ``run_summary``.
 
     A page belongs to the local date of its ``fetched_at``; by default all dates of ``pages`` run. A failed stage
@@ -60,10 +69,12 @@ def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[
     """
     spark, lake = pages.sparkSession, Folder(pages.sparkSession, lake_root)
     ensure_schema(spark, schema, lake.path("warehouse"))
+    if (served := Release.current(spark, lake.path("gold"))).number:
+        gold.serve(served, schema)
     dated = _with_run_date(pages, run_dates)
     fetched = rows_per_day(dated, "run_date")
     wanted = sorted(fetched if run_dates is None else set(run_dates))
-    run = Run(spark, lake, schema, dated, {day: DayLog(lake, day) for day in wanted})
+    run = Run(spark, lake, schema, dated, {day: DayLog(lake, day) for day in wanted}, messages_per_batch)
     for day in wanted:
         run.logs[day].begin(fetched.get(day, 0))
 
@@ -76,34 +87,26 @@ def run_days(pages: DataFrame, lake_root: str, schema: str, run_dates: Sequence[
         # Another date may have been loaded since a stop, so a resumed date starts again from the load.
         for stage in (load_tables, build_staging, build_gold, check_gold, publish_gold):
             _run_stage(run, stage, [day])
-    if (served := Release.current(spark, lake.path("gold"))).number:
-        gold.create_published_views(served, schema)
     return run_summary(spark, lake_root)
 
 
 def publish_records(run: Run, *days: date) -> Counts:
     """Publish the records of the dates' pages to the topic, and report the unreadable pages. Each is taken once."""
     topic, report = run.lake.path("topic"), run.lake.path("quarantine/pages")
-
-    def pages_missing_from(root: str, id_column: str) -> DataFrame:
-        landed = read_landed(run.spark, root, struct_of(**{id_column: INTEGER}), days).toDF("fetch_id")
-        return only_days(run.pages, "run_date", days).join(landed.distinct(), "fetch_id", "left_anti")
-
-    messages = record_messages(page_records(pages_missing_from(topic, "msg_partition")))
-    unreadable = unreadable_pages(pages_missing_from(report, "fetch_id"))
-    outputs = {
-        topic: messages.withColumn("day", local_date("produced_at")),
-        report: unreadable.withColumn("day", local_date("fetched_at")).hint("rebalance"),
-    }
-    in_parallel(run.spark, lambda root: land_batch(outputs[root], "day", root, fresh_name("pages")), outputs)
+    published = read_landed(run.spark, topic, struct_of(msg_partition=INTEGER), days)
+    taken = read_landed(run.spark, report, struct_of(fetch_id=INTEGER), days).union(published).distinct()
+    new_pages = only_days(run.pages, "run_date", days).join(taken, "fetch_id", "left_anti")
+    with messages_and_report(new_pages) as (messages, unreadable):
+        batch = fresh_name("pages")
+        land_batch(messages.withColumn("day", local_date("produced_at")), "day", topic, batch)
+        land_batch(unreadable.withColumn("day", local_date("fetched_at")).hint("rebalance"), "day", report, batch)
     return {}
 
 
 def drain_topic(run: Run, *days: date) -> Counts:
     """Drain the topic into Bronze, and count the dates' lines."""
-    # One batch keeps the order of pages, which decides between records of the same instant.
-    topic, bronze = FolderTopic(run.lake.path("topic"), files_per_batch=None), run.lake.path("bronze")
-    drain_to_bronze(topic.stream(run.spark), bronze, run.lake.path("quarantine/messages"), run.lake.path("checkpoint"))
+    topic, bronze, quarantine, checkpoint = map(run.lake.path, ("topic", "bronze", "quarantine/messages", "checkpoint"))
+    drain_folder(run.spark, FolderTopic(topic), bronze, quarantine, checkpoint, run.messages_per_batch)
     return {day: {"records": lines} for day, lines in rows_per_day(read_lines(run.spark, bronze, days), DAY).items()}
 
 
@@ -120,34 +123,38 @@ def load_tables(run: Run, day: date) -> Counts:
 
 
 def build_staging(run: Run, _day: date) -> Counts:
-    """Create or replace the staging views."""
-    gold.create_staging_views(run.spark, run.schema)
+    """Create or replace the staging views. They follow their tables, so once in a run is enough."""
+    run.staging_views = run.staging_views or gold.create_staging_views(run.spark, run.schema)
     return {}
 
 
 def build_gold(run: Run, day: date) -> Counts:
-    """Create or replace the Gold views, and count their clubs, cities and schedule rows."""
-    gold.create_gold_views(run.spark, run.schema)
-    clubs, hours = (run.spark.table(qualified(run.schema, name)) for name in ("dim_club", "fact_schedule"))
+    """Create or replace the Gold views, write their rows as a draft, and count its clubs, cities and hours."""
+    run.gold_views = run.gold_views or gold.create_gold_views(run.spark, run.schema)
+    run.draft = Release.current(run.spark, run.lake.path("gold")).replace(gold.read_gold_views(run.spark, run.schema))
+    clubs, hours = map(run.draft.read, ("dim_club", "fact_schedule"))
     counted = clubs.agg(F.count("*").alias("clubs"), F.count_distinct("city_state").alias("cities"))
     return {day: counted.withColumn("schedule_rows", row_count(hours)).first().asDict()}
 
 
 def check_gold(run: Run, day: date) -> Counts:
-    """Run the Gold tests and store their report. Failed tests are a finding, not an error to retry."""
-    report = gold.check_gold(gold.read_gold_views(run.spark, run.schema), run.lake.path(f"test_reports/{day}"))
+    """Test the draft and store the report. Failed tests are a finding, not an error to retry."""
+    written = {name: run.draft.read(name) for name in gold.RELATIONS}
+    report = gold.check_gold(written, run.lake.path(f"test_reports/{day}"))
     return {day: {"failed_tests": sum(not test.passed for test in report.take(len(gold.GOLD_TESTS)))}}
 
 
 def publish_gold(run: Run, day: date) -> Counts:
     """Publish a date that has clubs and passed all tests, unless a later one is being served already."""
-    release, figures = Release.current(run.spark, run.lake.path("gold")), run.logs[day].figures
+    release, figures = run.draft, run.logs[day].figures
     is_sound = figures["clubs"] > 0 and figures["failed_tests"] == 0
     # A date that was started over comes after its own earlier start, and before any later date.
     edition = [str(day), run.logs[day].starts]
     if is_sound and release.notes.get("edition", []) < edition:
-        release = release.replace(gold.read_gold_views(run.spark, run.schema)).publish(edition=edition)
-    return {day: {"published": int(release.notes.get("edition") == edition)}}
+        release = run.draft = release.publish(edition=edition)
+    if is_published := release.notes.get("edition") == edition:
+        gold.serve(Release.current(run.spark, release.root), run.schema)
+    return {day: {"published": int(is_published)}}
 
 
 def _with_run_date(pages: DataFrame, run_dates: Sequence[date] | None) -> DataFrame:

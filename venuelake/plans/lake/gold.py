@@ -92,11 +92,24 @@ def _create_views(spark: SparkSession, schema: str, selects: Mapping[str, str])
     return list(selects)
 
 
-def create_published_views(release: Release, schema: str) -> list[str]:
-    """Point ten ``published_`` views at a Gold release, for tools that read by name."""
-    folders = {name: release.path(name, WHOLE_TABLE) for name in RELATIONS}
-    selects = {f"published_{name}": f"SELECT * FROM parquet.{quoted(folder)}" for name, folder in folders.items()}
-    return _create_views(release.spark, schema, selects)
+def serve(release: Release, schema: str) -> None:
+    """Show a Gold release in ten ``published_`` views, for tools that read by name.
+
+    Each view takes the run folder that the one-row view ``published_run`` names. So a single change to the catalog
+    switches all ten, and a query that joins them sees one release.
+    """
+    spark, pointer = release.spark, qualified(schema, "published_run")
+
+    def select(name: str) -> str:
+        all_runs = f"parquet.{quoted(f'{release.root}/{name}')}"
+        return f"SELECT {', '.join(RELATIONS[name].columns)} FROM {all_runs} WHERE run = (SELECT run FROM {pointer})"
+
+    existing = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {quoted(schema)}").collect()}
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {pointer} AS SELECT '' AS run")
+    views = {f"published_{name}": select(name) for name in RELATIONS}
+    _create_views(spark, schema, {view: text for view, text in views.items() if view not in existing})
+    (run,) = {release.path(name, WHOLE_TABLE).rpartition("/run=")[2] for name in RELATIONS}
+    spark.sql(f"ALTER VIEW {pointer} AS SELECT '{run}' AS run")
 
 
 def read_gold_views(spark: SparkSession, schema: str) -> Datasets:

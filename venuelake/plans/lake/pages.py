@@ -1,6 +1,8 @@
 """Fetched API pages to raw records, and raw records to topic messages. Nothing here shuffles the pages."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from venuelake.functions.scalars import instant_text
 from venuelake.operators.decoding import decode_objects
 from venuelake.schemas import COLLECTION_FIELDS, LOCATION, PAGE, RAW_FIELDS
 from venuelake.sources.topic import Topic
+from venuelake.sources.workspace import cached
 
 # Raw fields that have another name or path in a page's location.
 RENAMED_FIELDS = {
@@ -29,8 +32,16 @@ EMPTY_COLLECTIONS = {name: {} if isinstance(kind, T.MapType) else [] for name, k
 
 def publish_pages(pages: DataFrame, topic: Topic, report_path: str) -> None:
     """Publish every record of ``pages``, and add the unreadable pages to the report instead of stopping."""
-    topic.publish(record_messages(page_records(pages)))
-    unreadable_pages(pages).hint("rebalance").write.mode("append").parquet(report_path)
+    with messages_and_report(pages) as (messages, unreadable):
+        topic.publish(messages)
+        unreadable.hint("rebalance").write.mode("append").parquet(report_path)
+
+
+@contextmanager
+def messages_and_report(pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The pages' messages and the unreadable pages. Within the block, a page is read and parsed once for both."""
+    with cached(_listed(pages)) as listed:
+        yield record_messages(_records(listed)), _unreadable(listed)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -40,13 +51,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The responses that hold no list of locations, each with its ``reason``."""
-    reason = (
-        F.when(F.isnull("payload"), "no_payload")
-        .when(F.col("is_record"), "no_locations_list")
-        .otherwise("not_a_json_object")
-    )
-    unreadable = parse_pages(pages).where("locations IS NULL")
-    return unreadable.select("fetch_id", "crawl_id", "url", "fetched_at", reason.alias("reason"))
+    return _unreadable(_listed(pages))
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -54,11 +59,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
     A list or map that the location leaves out becomes empty; one that is null or wrongly shaped is null.
     """
-    listings = _listed_objects(pages).withColumn("completed", _with_defaults(F.col("listing")))
-    locations = decode_objects(listings, F.col("completed"), LOCATION)
-    locations = locations.withColumn("scraped_at", instant_text(F.col("fetched_at")))
-    fields = [f"{RENAMED_FIELDS.get(name, name)} AS {name}" for name in RAW_FIELDS]
-    return locations.selectExpr("fetch_id", "list_index", "fetched_at", *fields)
+    return _records(_listed(pages))
 
 
 def record_messages(records: DataFrame) -> DataFrame:
@@ -74,13 +75,32 @@ def record_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def _listed_objects(pages: DataFrame) -> DataFrame:
-    """The elements of each page's list that are objects, as the JSON text ``listing``."""
+def _listed(pages: DataFrame) -> DataFrame:
+    """Each page with the ``elements`` of its list as JSON text, or else with the ``reason`` why it has no list."""
     shapes = parse_json(pad_lookalikes("payload"), PAGE)["locations"]
     true_objects = F.zip_with("locations", shapes, lambda text, shape: F.when(shape.startswith("{"), text))
     elements = F.when(may_have_lookalikes(F.col("payload")), true_objects).otherwise(F.col("locations"))
-    listed = F.posexplode(elements).alias("list_index", "listing")
-    return parse_pages(pages).select("fetch_id", "url", "fetched_at", listed).where(F.col("listing").startswith("{"))
+    reason = (
+        F.when(F.isnotnull("locations"), None)
+        .when(F.isnull("payload"), "no_payload")
+        .when(F.col("is_record"), "no_locations_list")
+        .otherwise("not_a_json_object")
+    )
+    page = "fetch_id", "crawl_id", "url", "fetched_at"
+    return parse_pages(pages).select(*page, reason.alias("reason"), elements.alias("elements"))
+
+
+def _unreadable(listed: DataFrame) -> DataFrame:
+    return listed.where("reason IS NOT NULL").drop("elements")
+
+
+def _records(listed: DataFrame) -> DataFrame:
+    listings = listed.select("fetch_id", "url", "fetched_at", F.posexplode("elements").alias("list_index", "listing"))
+    objects = listings.where(F.col("listing").startswith("{")).withColumn("completed", _with_defaults(F.col("listing")))
+    locations = decode_objects(objects, F.col("completed"), LOCATION)
+    locations = locations.withColumn("scraped_at", instant_text(F.col("fetched_at")))
+    fields = [f"{RENAMED_FIELDS.get(name, name)} AS {name}" for name in RAW_FIELDS]
+    return locations.selectExpr("fetch_id", "list_index", "fetched_at", *fields)
 
 
 def _with_defaults(listing: Column) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.concurrency import in_parallel
-from venuelake.operators.days import list_days, only_days
 from venuelake.operators.joins import union_all
 from venuelake.operators.profiles import filled_counts, relation_sizes
 from venuelake.plans.lake import daily, gold, pages, quarantine, silver, silver_job, snapshot, warehouse
@@ -53,8 +52,10 @@ def _import_bronze(spark: SparkSession, data_dir: str) -> str:
 
 
 def read_bronze_day(spark: SparkSession, data_dir: str, run_date: date = date(2026, 9, 5)) -> DataFrame:
-    """Lay the Bronze lines out in day folders and read the records of one run date, untyped."""
-    records, _ = silver_job.read_bronze(spark, _import_bronze(spark, data_dir), run_date)
+    """Lay the Bronze lines out in day folders, read the records of one run date untyped, and store its bad lines."""
+    root = _import_bronze(spark, data_dir)
+    records, bad_lines = silver_job.read_bronze(spark, root, run_date)
+    bad_lines.write.parquet(f"{root}_bad_lines")
     return records.select(
         DAY,
         "location_id",
@@ -69,10 +70,11 @@ def read_bronze_day(spark: SparkSession, data_dir: str, run_date: date = date(20
 
 
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite every Bronze day as few large files, and describe each day as it is afterwards."""
-    root, lines = work_folder(spark, "bronze"), bronze.table_lines(read_table(spark, data_dir, "bronze_lines"))
-    days = list_days(lines, DAY)
-    files = in_parallel(spark, lambda day: bronze.write_compacted(only_days(lines, DAY, [day]), root, day), days)
+    """Lay Bronze out as its many small files, compact every day in place, and describe it as it is afterwards."""
+    root = work_folder(spark, "bronze")
+    bronze.restore_files(read_table(spark, data_dir, "bronze_lines"), root, "import")
+    days = bronze.bronze_days(spark, root)
+    files = in_parallel(spark, lambda day: bronze.compact_day(spark, root, day), days)
     before = literal_rows(spark, list(zip(days, files)), f"{DAY} date, files_before bigint")
     compacted = bronze.read_lines(spark, root, days)
     after = compacted.groupBy(DAY).agg(

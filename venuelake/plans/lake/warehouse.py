@@ -32,13 +32,13 @@ def load_datasets(
     the reconciliation, one row per table.
     """
     sources = {dataset.upper(): rows for dataset, rows in read_datasets(spark, paths).items()}
-    replace = connector.replace_table if connector else replace_table
 
     def load(table: str) -> tuple:
-        source = sources[table]
-        loaded = replace(source.toDF(*(column.upper() for column in source.columns)), schema, table)
+        source, expected = sources[table], sources[table].count()
+        named = source.toDF(*(column.upper() for column in source.columns)), schema, table
+        loaded = connector.replace_table(*named) if connector else replace_table(*named, expected)
         loaded_rows, loaded_locations = loaded.agg(F.count("*"), F.count_distinct("LOCATION_ID")).first()
-        return table, ",".join(loaded.columns), source.count(), loaded_rows, loaded_locations
+        return table, ",".join(loaded.columns), expected, loaded_rows, loaded_locations
 
     report = literal_rows(spark, in_parallel(spark, load, sources), REPORT)
     require_passed(report, "The load", passed=F.col("source_rows") == F.col("loaded_rows"))

@@ -20,12 +20,15 @@ JSON_KINDS = {
     "NoneType": "null",
 }
 
+TOO_DEEP = "nested_too_deeply"
+
 
 def json_paths(lines: DataFrame) -> DataFrame:
     """Every ``json_path`` and ``json_kind`` inside the records: how often, in how many, from when to when.
 
     Lines that differ in their values only are counted together first. Nesting has no fixed depth, so the
-    remaining skeletons are walked in Python, but each just once however many lines share it.
+    remaining skeletons are walked in Python, but each just once however many lines share it. Lines with more
+    levels than Python can follow, which are several thousand, are counted under the kind ``nested_too_deeply``.
     """
     skeletons = lines.groupBy(skeleton("line_text").alias("skeleton")).agg(
         F.count("*").alias("lines"), F.min(DAY).alias("first_date"), F.max(DAY).alias("last_date")
@@ -48,8 +51,10 @@ def _paths(skeletons: Column) -> Column:
         try:
             # int() refuses NaN and Infinity, which Python would otherwise accept as JSON.
             record = json.loads(text, parse_constant=int)
-        except (ValueError, RecursionError):
+        except ValueError:
             return []
+        except RecursionError:
+            return [("", TOO_DEEP, 1)]
         pending, found = list(record.items()) if isinstance(record, dict) else [], []
         while pending:
             path, value = pending.pop()

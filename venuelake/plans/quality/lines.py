@@ -54,7 +54,9 @@ def _with_members(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that the Silver job would set aside, each with its ``reason``."""
     decoded = decode_records(lines, json_text.on_one_line("line_text"), ["location_id"])
-    return decoded.select(*lines.columns, rejection_reason("location_id", decoded=True)).where("reason IS NOT NULL")
+    too_deep = F.when(F.col("is_record"), None).when(json_text.is_too_deep(F.col("line_text")), "nested_too_deeply")
+    reason = F.coalesce(too_deep, rejection_reason("location_id", decoded=True))
+    return decoded.select(*lines.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def _field_counts(tally: DataFrame) -> DataFrame:

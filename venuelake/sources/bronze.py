@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
@@ -17,10 +17,12 @@ from venuelake.functions.json_text import on_one_line
 from venuelake.schemas import DAY
 from venuelake.sources.files import Folder, fresh_name
 from venuelake.sources.landing import COMPACTION, land_batch, landed_days
-from venuelake.sources.workspace import cached
+from venuelake.sources.workspace import cached, materialize_counting
 
 COMPACTED_FILE_BYTES = 128 << 20
 
+MAX_BROADCAST_SPLITS = 200_000
+
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -30,30 +32,76 @@ def bronze_days(spark: SparkSession, root: str) -> list[date]:
     return sorted({*landed_days(spark, root), *map(folder_day, retired)})
 
 
+def day_bytes(spark: SparkSession, root: str, day: date) -> int:
+    """The size of a day's files."""
+    folder = Folder(spark, root)
+    return sum(map(folder.size, _current_folders(folder, day)))
+
+
+def day_files(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
+    """The files of ``days``, unread: ``ingest_date``, ``file_name`` below the day, ``file_bytes`` and ``path``."""
+    files = spark.read.format("binaryFile").load(_day_paths(spark, root, days), recursiveFileLookup=True)
+    name, path = _name_below_day(F.col("_metadata.file_path")), _unquoted(F.col("_metadata.file_path"))
+    return files.select(file_day(), name, "length", path).toDF(DAY, "file_name", "file_bytes", "path")
+
+
 def read_lines(spark: SparkSession, root: str, days: Iterable[date]) -> DataFrame:
     """The lines of ``days``, placed by file path and then by position in the file. No other day is listed."""
-    folder, paths = Folder(spark, root), []
-    for day in days:
-        # A compaction can retire the day in the middle of one look, but not of two.
-        paths += _current_folders(folder, day) or _current_folders(folder, day)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    texts = spark.read.text([folder.path(path) for path in paths], recursiveFileLookup=True)
+    return read_files(spark, _day_paths(spark, root, days))
+
+
+def read_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of some files or folders that lie below day folders."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    texts = spark.read.text(paths, recursiveFileLookup=True)
     return texts.select(file_day().alias(DAY), place.alias("line_place"), F.col("value").alias("line_text"))
 
 
-def table_lines(table: DataFrame) -> DataFrame:
-    """The lines of a Bronze folder that was exported as a table with ``line_id`` and ``file_name``."""
-    place = F.struct("line_id", F.col("file_name").alias("file_path"))
-    return table.select(DAY, place.alias("line_place"), on_one_line("line_text").alias("line_text"))
+def number_lines(lines: DataFrame) -> tuple[DataFrame, dict[date, int]]:
+    """Add ``file_name``, ``line_number`` in the file and ``day_line`` in the day, both from 1; and count each day.
+
+    A first scan counts the lines of each split of a file. So a file may be of any size, and the text is not sorted.
+    """
+    split = ["file_path", "file_block_start"]
+    placed = lines.select(DAY, "line_text", "line_place.*")
+    splits = placed.groupBy(DAY, *split).agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
+    splits, count = materialize_counting(splits.withColumn("file_name", _name_below_day(F.col("file_path"))))
+    in_day = Window.partitionBy(DAY).orderBy("file_name", "file_block_start")
+    in_file = Window.partitionBy(DAY, "file_name").orderBy("file_block_start")
+    windows = {"line_number": in_file, "day_line": in_day}
+    shifts = ((F.sum("size").over(window) - F.col("last_row")).alias(name) for name, window in windows.items())
+    shifts = splits.select(*split, "file_name", *shifts)
+    shifted = placed.join(F.broadcast(shifts) if count <= MAX_BROADCAST_SPLITS else shifts, split)
+    numbers = ((F.col(name) + F.col("row")).alias(name) for name in windows)
+    return shifted.select(DAY, "file_name", *numbers, "line_text"), dict(splits.groupBy(DAY).sum("size").collect())
 
 
 def append_lines(lines: DataFrame, order: Iterable[str], root: str, batch: str) -> None:
     """Land ``line_text`` under its ``ingest_date`` so that ``line_place`` follows ``order``.
 
-    The sort also gives each day few, large files, and spreads a large day over many tasks.
+    The sort also gives each day few, large files, and spreads a large day over many tasks. A line that starts with a
+    byte order mark gets a space before it, or it would read differently where it happens to start a file.
     """
-    ordered = lines.orderBy(DAY, *order).select(DAY, on_one_line("line_text").alias("value"))
-    land_batch(ordered, DAY, root, batch, "text")
+    line = on_one_line("line_text")
+    line = F.when(F.col("line_text").startswith(BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
+    land_batch(lines.orderBy(DAY, *order).select(DAY, line.alias("value")), DAY, root, batch, "text")
+
+
+def restore_files(table: DataFrame, root: str, batch: str) -> None:
+    """Land a Bronze folder that was exported as a table, as one file per ``ingest_date`` and ``file_name``.
+
+    Spark names its files itself, so each lies in a folder of its own, from which ``restored_name`` reads the name.
+    """
+    in_file = Window.partitionBy(DAY, "file").orderBy("line_id")
+    line = _as_written(on_one_line("line_text"), starts_file=F.row_number().over(in_file) == 1)
+    named = table.withColumn("file", F.concat(F.lit("x"), F.hex("file_name"))).withColumn("value", line)
+    ordered = named.sortWithinPartitions(DAY, "file", "line_id").select(DAY, "file", "value")
+    land_batch(ordered, DAY, root, batch, "text", then_by=["file"])
+
+
+def restored_name(file_name: Column) -> Column:
+    """The exported name of a file that ``restore_files`` wrote."""
+    return F.unhex(F.regexp_extract(file_name, "/file=x([0-9A-F]*)/", 1)).cast("string")
 
 
 def compact_day(spark: SparkSession, root: str, day: date, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
@@ -96,16 +144,31 @@ def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = CO
     return files_before
 
 
-def _as_written(line: Column) -> Column:
+def _as_written(line: Column, starts_file: Column | None = None) -> Column:
     """Readers drop a byte order mark at the start of a file, so a first line that has one is given two."""
-    row_in_task = F.monotonically_increasing_id() % 2**33
-    would_lose_mark = (row_in_task == 0) & line.startswith(BYTE_ORDER_MARK)
+    starts_task = F.monotonically_increasing_id() % 2**33 == 0
+    would_lose_mark = (starts_task if starts_file is None else starts_file) & line.startswith(BYTE_ORDER_MARK)
     return F.when(would_lose_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
 
 
 def _content() -> list[Column]:
     """What must be equal in a day and its compacted copy: the lines, their bytes and a checksum."""
-    return [F.count("*"), total(F.octet_length("line_text")), F.bit_xor(F.xxhash64("line_text"))]
+    return [F.count("*"), total(F.octet_length("line_text")), F.sum(F.xxhash64("line_text").cast("decimal(28)"))]
+
+
+def _unquoted(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _name_below_day(path: Column) -> Column:
+    return _unquoted(F.regexp_extract(path, r".*/year=\d+/month=\d+/day=\d+/(.*)", 1))
+
+
+def _day_paths(spark: SparkSession, root: str, days: Iterable[date]) -> list[str]:
+    folder = Folder(spark, root)
+    # A compaction can retire the day in the middle of one look, but not of two.
+    found = (_current_folders(folder, day) or _current_folders(folder, day) for day in days)
+    return [folder.path(path) for paths in found for path in paths]
 
 
 def _current_folders(folder: Folder, day: date) -> list[str]:

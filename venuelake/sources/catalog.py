@@ -2,11 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from venuelake.operators.checks import CheckFailed
 from venuelake.sources.files import fresh_name
-from venuelake.sources.workspace import work_folder
+from venuelake.sources.workspace import store, work_folder
+
+# The description of the tables that this module makes.
+LOADED = "Loaded from Silver"
 
 
 def quoted(name: str) -> str:
@@ -31,15 +36,25 @@ def work_schema(spark: SparkSession) -> str:
     return schema
 
 
-def replace_table(rows: DataFrame, schema: str, table: str) -> DataFrame:
+def replace_table(rows: DataFrame, schema: str, table: str, expected_rows: int) -> DataFrame:
     """Create or replace a catalog table, and return it as read back.
 
-    Each load has a folder of its own, so a stopped one never blocks a retry.
+    The rows are written to a new folder and counted there. Only then is the table pointed at that folder, so a load
+    that fails leaves the old rows readable, and a stopped one never blocks a retry. A table with other columns, or
+    one that something else made, is dropped at that last moment and created anew.
     """
-    schema_folder = rows.sparkSession.catalog.getDatabase(quoted(schema)).locationUri
-    location = f"{schema_folder}/{fresh_name(table.lower())}"
-    rows.write.saveAsTable(qualified(schema, table), format="parquet", mode="overwrite", path=location)
-    return rows.sparkSession.table(qualified(schema, table))
+    spark, name = rows.sparkSession, qualified(schema, table)
+    location = f"{unquote(spark.catalog.getDatabase(quoted(schema)).locationUri)}/{fresh_name(table.lower())}"
+    written = store(rows, location)
+    if (count := written.count()) != expected_rows:
+        raise CheckFailed(f"The load of {table} wrote {count} of {expected_rows} rows, and the table stays as it is")
+    is_ours = spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == LOADED
+    if is_ours and spark.table(name).dtypes == written.dtypes:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, location, "parquet", written.schema, LOADED)
+    return spark.table(name)
 
 
 @dataclass(frozen=True)

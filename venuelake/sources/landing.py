@@ -5,7 +5,7 @@ day by day. When a batch is repeated after a stop, the days that it already reac
 even if they have been compacted since.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +18,13 @@ from venuelake.sources.files import Folder
 COMPACTION = "_compaction"
 
 
-def land_batch(rows: DataFrame, day_column: str, root: str, batch: str, file_format: str = "parquet") -> None:
-    """File ``rows`` under the dates in ``day_column``. Rows sorted by that column keep their order."""
+def land_batch(
+    rows: DataFrame, day_column: str, root: str, batch: str, file_format: str = "parquet", then_by: Sequence[str] = ()
+) -> None:
+    """File ``rows`` by ``day_column`` and ``then_by`` others. Rows sorted by these columns keep their order."""
     folder = Folder(rows.sparkSession, root)
     with folder.temporary_child("_attempt") as attempt:
-        rows.write.partitionBy(day_column).format(file_format).save(folder.path(attempt))
+        rows.write.partitionBy(day_column, *then_by).format(file_format).save(folder.path(attempt))
         for written in folder.glob(f"{attempt}/{day_column}=*"):
             day = day_folder(date.fromisoformat(written.rpartition("=")[2]))
             target, retired = f"{day}/batch={batch}", f"{COMPACTION}/{day}/*/old/batch={batch}"

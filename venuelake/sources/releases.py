@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 from typing import Any
@@ -72,13 +72,14 @@ class Release:
         missing = {table: schema.jsonValue() for table, schema in schemas.items() if table not in self.schemas}
         return self._including({table: {} for table in missing}, missing)
 
-    def emptied(self, *tables: str) -> Release:
-        """A draft in which the given tables have no rows."""
-        return dataclasses.replace(self, parts={**self.parts, **{table: {} for table in tables}})
+    def keeping(self, tables: Iterable[str], labels: Container[str]) -> Release:
+        """A draft in which the given tables have only the parts with these labels."""
+        kept = {table: {k: v for k, v in self.parts.get(table, {}).items() if k in labels} for table in tables}
+        return dataclasses.replace(self, parts={**self.parts, **kept})
 
     def replace(self, tables: Mapping[str, DataFrame]) -> Release:
         """A draft in which the given tables hold these rows only."""
-        return self.emptied(*tables).replace_part(tables, WHOLE_TABLE)
+        return self.keeping(tables, labels=()).replace_part(tables, WHOLE_TABLE)
 
     def replace_part(self, tables: Mapping[str, DataFrame], label: str, subfolder: str = "") -> Release:
         """A draft in which the part ``label`` of each given table, new or not, holds these rows."""

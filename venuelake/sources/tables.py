@@ -10,10 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from venuelake.concurrency import in_parallel
 from venuelake.schemas import SILVER, TABLES
 from venuelake.sources.files import Folder
+from venuelake.sources.releases import Release
 
 Datasets = dict[str, DataFrame]
 
-FILES_PER_BATCH = 1000
+BYTES_PER_BATCH = 4 << 30
 
 # By default a stream ignores a new file that was written over a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
@@ -24,8 +25,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def records_root(data_dir: str) -> str:
+    """Where the records that are loaded from Bronze lie."""
+    return f"{str(data_dir).rstrip('/')}/bronze_records"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
+    """One input table under its declared schema. Records that were loaded from Bronze stand for ``bronze_records``."""
+    if name == "bronze_records" and (loaded := Release.current(spark, records_root(data_dir))).number:
+        return loaded.read("records").select(TABLES[name].names)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -34,15 +42,13 @@ def read_json_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), TABLES[name].names[:1])
 
 
-def spread(rows: DataFrame, unique_key: Sequence[str], scan: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
     """Repartition rows whose scan has fewer splits than the cluster has cores. Large inputs are not shuffled.
 
-    JSON compresses so well that a few small files can hold minutes of parsing. For a stream, pass a batch
-    ``scan`` of the same files.
+    JSON compresses so well that a few small files can hold minutes of parsing.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, *unique_key) if splits < cores else rows
+    return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def read_silver(spark: SparkSession, data_dir: str, *datasets: str) -> Datasets:
@@ -79,12 +85,12 @@ def settled(report: DataFrame) -> DataFrame:
     return literal_rows(report.sparkSession, report.collect(), report.schema)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
-    """A Parquet file or growing folder as a stream, in batches of at most ``files_per_batch`` files."""
+def stream_parquet(spark: SparkSession, path: str, schema: T.StructType, bytes_per_batch: int | None) -> DataFrame:
+    """A Parquet file or growing folder as a stream, in batches of at most ``bytes_per_batch`` or else of one file."""
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so a single file is named by a pattern.
         parent, slash, name = str(path).rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    limit = {} if bytes_per_batch is None else {"maxBytesPerTrigger": bytes_per_batch}
     reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit)
     return reader.parquet(str(path), recursiveFileLookup=True)

@@ -13,22 +13,23 @@ from venuelake.functions.json_text import utf8_text
 from venuelake.functions.scalars import in_utc
 from venuelake.operators.decoding import decode_records
 from venuelake.schemas import MESSAGE, RAW_FIELDS
-from venuelake.sources.tables import FILES_PER_BATCH, spread, stream_parquet
+from venuelake.sources.tables import BYTES_PER_BATCH, stream_parquet
 
 MESSAGE_PLACE = ("msg_partition", "msg_offset")
 
+MESSAGES_PER_BATCH = 10_000_000
+
 
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages as Parquet files at any depth below a folder. Files without ``msg_partition`` form partition 0."""
 
     path: str
-    files_per_batch: int | None = FILES_PER_BATCH
+    bytes_per_batch: int = BYTES_PER_BATCH
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the earliest on, in batches of at most ``files_per_batch`` files."""
-        messages = stream_parquet(spark, self.path, MESSAGE, self.files_per_batch).fillna({"msg_partition": 0})
-        return spread(messages, MESSAGE_PLACE, scan=self.read(spark))
+        """The messages from the earliest on, in batches of at most ``bytes_per_batch`` or else of one file."""
+        return stream_parquet(spark, self.path, MESSAGE, self.bytes_per_batch).fillna({"msg_partition": 0})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -45,21 +46,25 @@ class KafkaTopic:
 
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    messages_per_batch: int = 10_000_000
+    messages_per_batch: int = MESSAGES_PER_BATCH
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages from the earliest on. Even a topic of one partition is read by all cores."""
-        reader = spark.readStream.format("kafka").options(
-            subscribe=self.name,
-            startingOffsets="earliest",
-            maxOffsetsPerTrigger=self.messages_per_batch,
-            minPartitions=spark.sparkContext.defaultParallelism,
-        )
-        return from_kafka(reader.options(**self.options).load())
+        """The messages from the earliest on, in batches of at most ``messages_per_batch``."""
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+    def reader_options(self, cores: int) -> dict[str, str]:
+        """What the connector is told for reading. Even a topic of one partition is read by all ``cores``."""
+        limits = {"maxOffsetsPerTrigger": str(self.messages_per_batch), "minPartitions": str(cores)}
+        return {"subscribe": self.name, "startingOffsets": "earliest", **limits, **self.options}
+
+    def writer_options(self) -> dict[str, str]:
+        """What the connector is told for writing. A message counts as sent once all replicas have it."""
+        return {"topic": self.name, "kafka.acks": "all", **self.options}
 
     def publish(self, messages: DataFrame) -> None:
         """Send the values; the broker assigns places and times."""
-        messages.selectExpr("msg_value AS value").write.format("kafka").options(topic=self.name, **self.options).save()
+        messages.selectExpr("msg_value AS value").write.format("kafka").options(**self.writer_options()).save()
 
 
 Topic = FolderTopic | KafkaTopic

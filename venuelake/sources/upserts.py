@@ -1,28 +1,33 @@
 """Replace rows by key in published tables, at a cost that follows the change and not the table.
 
-An upsert stores the new rows and the keys they replace as one more part. Reading drops the rows that a
-later part replaced, and after a few upserts the parts are folded into one again.
+An upsert stores the new rows and the keys they replace as one more part. Reading drops the rows that a later part
+replaced. After a few upserts the newest parts are folded into one; a much larger older part is left as it is.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.operators.joins import attach, union_all
-from venuelake.sources.files import fresh_name
+from venuelake.sources.files import Folder, fresh_name
 from venuelake.sources.releases import Release
 
 REPLACED_KEYS = "replaced_keys"
 
+LOOKUP_RANGES = 64
+
 
 @dataclass(frozen=True)
 class KeyedTables:
-    """Tables whose rows are replaced together, by the value of ``key``."""
+    """Tables whose rows are replaced together, by the value of ``key``. ``ordered`` parts make ``look_up`` cheap."""
 
     key: Sequence[str]
     max_parts: int = 8
+    ordered: bool = False
 
     def read(self, release: Release, table: str) -> DataFrame:
         """The current rows of one table."""
@@ -37,22 +42,43 @@ class KeyedTables:
         rows = attach(numbered(table, parts), replaced, self.key, "left")
         return rows.where("_part = coalesce(_last, 0)").drop("_part", "_last")
 
+    def look_up(self, release: Release, table: str, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. The scan gets a few ranges that cover them, and skips the other pages."""
+        first, keys = F.col(self.key[0]), keys.select(*self.key)
+        ranges = keys.repartitionByRange(LOOKUP_RANGES, first).groupBy(F.spark_partition_id())
+        covered = (first.between(low, high) for _, low, high in ranges.agg(F.min(first), F.max(first)).collect())
+        return self.read(release, table).where(reduce(or_, covered, F.lit(False))).join(keys, list(self.key), "semi")
+
     def upsert(self, release: Release, keys: DataFrame, tables: Mapping[str, DataFrame]) -> Release:
         """A draft in which all rows of ``keys`` are gone and the rows of ``tables`` stand in their place.
 
         Pass every table of the group each time. A key without new rows is thereby deleted.
         """
-        parts = max(len(release.parts.get(table, ())) for table in tables)
-        if not parts:
+        group, keys = [*tables, REPLACED_KEYS], keys.select(*self.key)
+        staying = list(release.parts.get(group[0], ()))
+        if len(staying) >= self.max_parts:
+            staying, folding = _split_for_folding(release, group[0])
+            newest = release.keeping(group, folding)
+            tables = {
+                table: self.read(newest, table).join(keys, list(self.key), "left_anti").unionByName(rows)
+                for table, rows in tables.items()
+            }
+            keys, release = keys.union(newest.read(REPLACED_KEYS)).distinct(), release.keeping(group, staying)
+        if self.ordered:
+            tables = {table: rows.orderBy(*self.key) for table, rows in tables.items()}
+        if not staying:
             return release.replace(tables)
-        keys = keys.select(*self.key)
-        if parts < self.max_parts:
-            return release.replace_part({**tables, REPLACED_KEYS: keys}, fresh_name("change"))
-        folded = {
-            table: self.read(release, table).join(keys, list(self.key), "left_anti").unionByName(rows)
-            for table, rows in tables.items()
-        }
-        return release.emptied(REPLACED_KEYS).replace(folded)
+        return release.replace_part({**tables, REPLACED_KEYS: keys}, fresh_name("change"))
+
+
+def _split_for_folding(release: Release, table: str) -> tuple[list[str], list[str]]:
+    """The parts that stay, and the newer ones to fold: each of these is at most twice as large as all after it."""
+    staying, root = list(release.parts[table]), Folder(release.spark, release.root)
+    sizes = {label: root.size(folder) for label, folder in release.parts[table].items()}
+    folding = [staying.pop()]
+    while staying and sizes[staying[-1]] <= 2 * sum(map(sizes.get, folding)):
+        folding.append(staying.pop())
+    return staying, folding
 
 
 BY_CLUB = KeyedTables(["location_id"])

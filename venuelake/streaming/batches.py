@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions.dates import local_date
-from venuelake.operators.days import list_days
+from venuelake.operators.joins import union_all
 from venuelake.schemas import MESSAGE
-from venuelake.sources.landing import land_batch, landed_days, read_landed
-from venuelake.sources.workspace import cached
+from venuelake.sources.landing import land_batch
+from venuelake.sources.workspace import cached, scratch_folder
 
 
 def for_each_batch(
@@ -19,12 +19,21 @@ def for_each_batch(
 
     Spark commits a batch only after ``apply`` returns, and repeats an uncommitted one with the same rows.
     The name is the same on such a repeat, sorts in batch order and differs between checkpoints.
+
+    A stream with state runs in ``update`` mode. Spark turns adaptive execution off for its batches, so they are
+    stored and handed over in the caller's session, where hot keys are split as usual.
     """
+    spark = stream.sparkSession
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(batch):
-            apply(batch, f"{batch_id:012d}-{query_id[:8]}")
+        name = f"{batch_id:012d}-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')[:8]}"
+        if mode == "append":
+            with cached(batch):
+                apply(batch, name)
+        else:
+            with scratch_folder(spark) as scratch:
+                batch.write.parquet(scratch)
+                apply(spark.read.schema(batch.schema).parquet(scratch), name)
 
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer.foreachBatch(run).trigger(availableNow=True).start().awaitTermination()
@@ -35,17 +44,13 @@ def append_by_day(rows: DataFrame, root: str, batch: str) -> None:
     land_batch(rows.hint("rebalance", "day"), "day", root, batch)
 
 
-def not_landed_before(rows: DataFrame, keys: Sequence[str], root: str, batch: str) -> DataFrame:
-    """The rows whose keys no other batch has landed under ``root``. The keys must determine the ``day``.
+def with_first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stream, and one more row, of ``keys`` and ``is_first``, for each key without nulls when it first appears.
 
-    The output itself is the memory, so nothing is forgotten and executor state does not grow. Only the key
-    columns of the days that this batch touches are read.
+    The keys are kept in the stream's state, so none is forgotten and a batch looks up only its own.
     """
-    if not landed_days(rows.sparkSession, root):
-        return rows
-    landed = read_landed(rows.sparkSession, root, rows.select(*keys).schema, list_days(rows, "day"))
-    earlier = landed.where(~F.col("_metadata.file_path").contains(f"/batch={batch}/"))
-    return rows.join(earlier, list(keys), "left_anti")
+    firsts = stream.select(*keys).dropna().dropDuplicates().withColumn("is_first", F.lit(True))
+    return union_all([stream.withColumn("is_first", F.lit(False)), firsts])
 
 
 def quarantine_messages(messages: DataFrame, root: str, batch: str) -> None:

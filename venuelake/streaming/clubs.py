@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.functions.aggregates import total
+from venuelake.operators.joins import union_all
 from venuelake.plans.lake.cleaning import typed_records
 from venuelake.sources.releases import Release
-from venuelake.sources.upserts import BY_CLUB
+from venuelake.sources.upserts import BY_CLUB, KeyedTables
 from venuelake.streaming.batches import for_each_batch
 
 TRACKED = ("record_id", "scraped_at", "club_name", "city_state", "sales_available", "price_black")
 
+SUMS = ("clubs", "clubs_on_sale", "priced", "units")
+
+ORDERED_CLUBS = KeyedTables(["location_id"], ordered=True)
+
 
 def latest_clubs(records: DataFrame) -> DataFrame:
     """Each club's latest values and its ``records_seen``, for a stream or a batch.
@@ -26,12 +32,24 @@ def latest_clubs(records: DataFrame) -> DataFrame:
     )
 
 
-def city_figures(clubs: DataFrame) -> DataFrame:
+def city_sums(clubs: DataFrame, sign: int = 1) -> DataFrame:
+    """What each club adds to its city's sums, or with a ``sign`` of -1 takes from them.
+
+    A price counts as whole ``units`` of a power of two, its ``scale``. Taking it out again then leaves no rounding
+    error behind, even if it was absurdly large.
+    """
+    price = F.col("price_black")
+    scale = F.greatest(F.floor(F.log2(F.abs(price))) - 53, F.lit(-1074))
+    parts = F.lit(1), F.col("sales_available"), F.isnotnull(price), price / F.pow(2, scale)
+    signed = ((sign * part.cast("bigint")).cast("decimal(38)").alias(name) for name, part in zip(SUMS, parts))
+    return clubs.select("city_state", scale.alias("scale"), *signed)
+
+
+def city_figures(sums: DataFrame) -> DataFrame:
     """Clubs, clubs on sale and the mean black price of each city; null is a city of its own."""
-    return clubs.groupBy("city_state").agg(
-        F.count("*").alias("clubs"),
-        F.count_if("sales_available").alias("clubs_on_sale"),
-        F.avg("price_black").alias("avg_price_black"),
+    return sums.groupBy("city_state").agg(
+        *(total(name).cast("bigint").alias(name) for name in ("clubs", "clubs_on_sale")),
+        F.try_divide(F.sum(F.col("units") * F.pow(2, "scale")), F.sum("priced")).alias("avg_price_black"),
     )
 
 
@@ -49,13 +67,19 @@ def track_clubs(records: DataFrame, root: str, checkpoint: str) -> DataFrame:
 def track_cities(records: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Publish ``clubs`` and their ``cities`` together after each batch, and return the current cities.
 
-    The figures are summed anew from the current clubs, so a club that moves leaves its old city.
+    The old rows of the changed clubs are taken out of the stored sums and their new rows put in, so a club that
+    moves leaves its old city, a repeated batch changes nothing, and the other clubs are not summed again.
     """
     spark, changes = records.sparkSession, latest_clubs(records)
+    schemas = {"clubs": changes.schema, "sums": city_sums(changes).schema}
 
     def refresh(changed: DataFrame, _: str) -> None:
-        draft = BY_CLUB.upsert(Release.current(spark, root), changed, {"clubs": changed})
-        draft.replace({"cities": city_figures(BY_CLUB.read(draft, "clubs"))}).publish()
+        release = Release.current(spark, root).declare(**schemas)
+        old = ORDERED_CLUBS.look_up(release, "clubs", changed)
+        terms = union_all([release.read("sums"), city_sums(old, -1), city_sums(changed)])
+        sums = terms.groupBy("city_state", "scale").agg(*(F.sum(name).alias(name) for name in SUMS)).where("clubs > 0")
+        draft = ORDERED_CLUBS.upsert(release, changed, {"clubs": changed}).replace({"sums": sums})
+        draft.replace({"cities": city_figures(draft.read("sums"))}).publish()
 
     for_each_batch(changes, checkpoint, refresh, "update")
-    return Release.current(spark, root).declare(cities=city_figures(changes).schema).read("cities")
+    return Release.current(spark, root).declare(cities=city_figures(city_sums(changes)).schema).read("cities")

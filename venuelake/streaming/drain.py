@@ -10,26 +10,52 @@ from venuelake.plans.lake.cleaning import rejection_reason
 from venuelake.schemas import DAY, MESSAGE, TEXT, struct_of
 from venuelake.sources.bronze import append_lines, bronze_days, read_lines
 from venuelake.sources.landing import read_landed
-from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
+from venuelake.sources.topic import MESSAGE_PLACE, MESSAGES_PER_BATCH, FolderTopic, decode_messages
+from venuelake.sources.workspace import cached
 from venuelake.streaming.batches import for_each_batch, quarantine_messages
+from venuelake.streaming.ordered import for_each_ordered_batch
 
 
 def drain_to_bronze(messages: DataFrame, bronze_root: str, quarantine_root: str, checkpoint: str) -> None:
     """Land each uncommitted message once, under the local date on which it was produced.
 
-    A value that is one JSON object in valid UTF-8 becomes a Bronze line with its content unchanged, in
-    topic order. Any other goes to quarantine. The topic sets the size of the batches.
+    A value that is one JSON object in valid UTF-8 becomes a Bronze line with its content unchanged, in topic order
+    within its batch. Any other goes to quarantine. The stream sets the size of the batches.
     """
 
     def land(batch: DataFrame, name: str) -> None:
-        lines = batch.where("reason IS NULL").select(
-            *MESSAGE_PLACE, local_date("produced_at").alias(DAY), F.col("msg_value").cast("string").alias("line_text")
-        )
-        append_lines(lines, MESSAGE_PLACE, bronze_root, name)
-        quarantine_messages(batch, quarantine_root, name)
-
-    checked = decode_messages(messages, fields=())
-    for_each_batch(checked.select(*MESSAGE.names, rejection_reason(decoded=True)), checkpoint, land)
+        land_messages(batch, bronze_root, quarantine_root, name)
+
+    for_each_batch(decode_messages(messages, fields=()), checkpoint, land)
+
+
+def drain_folder(
+    spark: SparkSession,
+    topic: FolderTopic,
+    bronze_root: str,
+    quarantine_root: str,
+    checkpoint: str,
+    messages_per_batch: int = MESSAGES_PER_BATCH,
+) -> None:
+    """``drain_to_bronze`` for a folder, in batches of a number of messages that follow the order of their places.
+
+    Bronze's order, which decides between records of the same instant, thus depends on neither files nor batches.
+    """
+
+    def land(messages: DataFrame, name: str, _: int) -> None:
+        with cached(decode_messages(messages, fields=())) as batch:
+            land_messages(batch, bronze_root, quarantine_root, name)
+
+    for_each_ordered_batch(spark, topic, checkpoint, messages_per_batch, land)
+
+
+def land_messages(decoded: DataFrame, bronze_root: str, quarantine_root: str, name: str) -> None:
+    """Land one named batch of decoded messages. Doing so again adds nothing."""
+    lines = decoded.where("is_record").select(
+        *MESSAGE_PLACE, local_date("produced_at").alias(DAY), F.col("msg_value").cast("string").alias("line_text")
+    )
+    append_lines(lines, MESSAGE_PLACE, bronze_root, name)
+    quarantine_messages(decoded.select("*", rejection_reason(decoded=True)), quarantine_root, name)
 
 
 def drain_report(spark: SparkSession, bronze_root: str, quarantine_root: str) -> DataFrame:

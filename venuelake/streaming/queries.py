@@ -1,21 +1,31 @@
 """The streaming jobs over a folder of input tables, run until drained. Each returns what it stored."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.plans.lake.silver import clubs_with_child_counts
-from venuelake.schemas import TABLES
-from venuelake.sources.tables import FILES_PER_BATCH, read_table, stream_parquet, table_path
-from venuelake.sources.topic import FolderTopic
+from venuelake.schemas import DAY, TABLES
+from venuelake.sources.tables import BYTES_PER_BATCH, read_table, stream_parquet, table_path
+from venuelake.sources.topic import MESSAGES_PER_BATCH, FolderTopic
 from venuelake.sources.workspace import work_folder
-from venuelake.streaming import alerts, clubs, drain, replays, silver, traffic
+from venuelake.streaming import alerts, clubs, drain, lineage, replays, silver, traffic
+
+# The lineage report drains the topic in at least this many batches, unless they would be smaller than this.
+LINEAGE_BATCHES = 4
+SMALLEST_BATCH = 50
+
+
+def _topic(data_dir: str) -> FolderTopic:
+    return FolderTopic(table_path(data_dir, "topic_messages"))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderTopic(table_path(data_dir, "topic_messages")).stream(spark)
+    return _topic(data_dir).stream(spark)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, "bronze_records"), TABLES["bronze_records"], FILES_PER_BATCH)
+    return stream_parquet(spark, table_path(data_dir, "bronze_records"), TABLES["bronze_records"], BYTES_PER_BATCH)
 
 
 def _folders(spark: SparkSession) -> tuple[str, str, str]:
@@ -24,13 +34,21 @@ def _folders(spark: SparkSession) -> tuple[str, str, str]:
     return f"{root}/output", f"{root}/quarantine", f"{root}/checkpoint"
 
 
-def drain_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def drain_topic_to_bronze(spark: SparkSession, data_dir: str, batch_size: int = MESSAGES_PER_BATCH) -> DataFrame:
     """Drain the topic into Bronze day folders, and count what landed and what went to quarantine."""
     bronze, quarantine, checkpoint = _folders(spark)
-    drain.drain_to_bronze(_messages(spark, data_dir), bronze, quarantine, checkpoint)
+    drain.drain_folder(spark, _topic(data_dir), bronze, quarantine, checkpoint, batch_size)
     return drain.drain_report(spark, bronze, quarantine)
 
 
+def message_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with the batch that committed it, what became of it, and the Silver rows that it gave."""
+    topic = _topic(data_dir)
+    size = min(max(math.ceil(topic.read(spark).count() / LINEAGE_BATCHES), SMALLEST_BATCH), MESSAGES_PER_BATCH)
+    traced = lineage.trace_messages(spark, topic, work_folder(spark, "lake"), size)
+    return traced.select("msg_offset", "batch_number", DAY, "outcome", "location_id", "kept_offset", "silver_rows")
+
+
 def stream_latest_clubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's latest record, kept current while Bronze records stream in."""
     output, _, checkpoint = _folders(spark)

@@ -1,14 +1,14 @@
 """Pass each observation of a club on once, however often and however late the topic repeats it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from venuelake.functions.dates import local_date
 from venuelake.operators.ranking import first_per_key
 from venuelake.plans.lake.cleaning import rejection_reason, typed
 from venuelake.schemas import MESSAGE
 from venuelake.sources.landing import read_landed
 from venuelake.sources.topic import MESSAGE_PLACE, decode_messages
-from venuelake.streaming.batches import append_by_day, for_each_batch, not_landed_before, quarantine_messages
+from venuelake.streaming.batches import append_by_day, for_each_batch, quarantine_messages, with_first_sightings
 
 OBSERVATION = ["location_id", "scraped_at"]
 
@@ -16,17 +16,17 @@ OBSERVATION = ["location_id", "scraped_at"]
 def drop_replays(messages: DataFrame, output_root: str, quarantine_root: str, checkpoint: str) -> DataFrame:
     """Append the first message of each club and instant to the output, and return the whole output.
 
-    The output keeps the original value and is filed by the UTC date of the instant, so a batch is compared
-    with the days that it touches and no others.
+    The output keeps the original value and is filed by the local date on which the message was produced, so
+    whatever instant a record claims, it names no folder.
     """
     fields, reason = [*OBSERVATION, "club_name"], rejection_reason(*OBSERVATION, decoded=True)
     decoded = decode_messages(messages, fields).select(*MESSAGE.names, *map(typed, fields), reason)
 
     def append(batch: DataFrame, name: str) -> None:
-        usable = batch.where("reason IS NULL").drop("reason").withColumn("day", F.to_date("scraped_at"))
-        firsts = first_per_key(usable, OBSERVATION, MESSAGE_PLACE)
-        append_by_day(not_landed_before(firsts, OBSERVATION, output_root, name), output_root, name)
+        usable = batch.where("reason IS NULL AND NOT is_first").drop("reason", "is_first")
+        firsts = first_per_key(usable, OBSERVATION, MESSAGE_PLACE).join(batch.where("is_first"), OBSERVATION, "semi")
+        append_by_day(firsts.withColumn("day", local_date("produced_at")), output_root, name)
         quarantine_messages(batch, quarantine_root, name)
 
-    for_each_batch(decoded, checkpoint, append)
+    for_each_batch(with_first_sightings(decoded, OBSERVATION), checkpoint, append, "update")
     return read_landed(messages.sparkSession, output_root, decoded.drop("reason").schema)

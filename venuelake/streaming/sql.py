@@ -17,6 +17,19 @@ SELECT strftime({local_date("produced_at")}, 'year=%Y/month=%m/day=%d') AS folde
     count(*) - count(doc) AS quarantined, count(DISTINCT {field("location_id")}) AS locations
 FROM messages GROUP BY ALL"""
 
+MESSAGE_LINEAGE = f"""WITH {_MESSAGES}, traced AS (
+    SELECT *, {local_date("produced_at")} AS ingest_date, {CHILD_ROWS},
+        (row_number() OVER (ORDER BY msg_offset) - 1) // greatest((count(*) OVER () + 3) // 4, 50) + 1 AS batch_number,
+        if(location_id IS NULL, NULL, first(msg_offset) OVER latest_first) AS kept_offset
+    FROM messages WINDOW latest_first AS (
+        PARTITION BY {local_date("produced_at")}, location_id ORDER BY scraped_at DESC NULLS LAST, msg_offset DESC))
+SELECT msg_offset, batch_number, ingest_date,
+    CASE WHEN doc IS NULL THEN 'bad_message' WHEN location_id IS NULL THEN 'bad_id'
+        WHEN msg_offset = kept_offset THEN 'kept' ELSE 'superseded' END AS outcome,
+    location_id, kept_offset,
+    if(outcome = 'kept', 1 + facility_rows + feature_rows + activity_rows + plan_rows + schedule_rows, 0) AS silver_rows
+FROM traced"""
+
 STREAM_LATEST_CLUBS = f"""WITH {LATEST}
 SELECT location_id, record_id, scraped_at, club_name, city_state, sales_available, price_black, records_seen
 FROM latest"""

@@ -4,31 +4,26 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
-from venuelake.operators.joins import union_all
 from venuelake.plans.lake.cleaning import typed
-from venuelake.schemas import INSTANT, INTEGER, struct_of
 from venuelake.sources.releases import Release
 from venuelake.sources.topic import decode_messages
 from venuelake.sources.upserts import KeyedTables
-from venuelake.streaming.batches import append_by_day, for_each_batch, not_landed_before
+from venuelake.streaming.batches import for_each_batch, with_first_sightings
 
 PERIOD_SECONDS = 300
 
 # A drain stops once the topic has been silent for this long.
 IDLE_SECONDS = 30
 
-PERIODS = struct_of(window_start=INSTANT, messages=INTEGER, message_bytes=INTEGER, bad_messages=INTEGER, clubs=INTEGER)
-
+BY_PERIOD = KeyedTables(["window_start"])
 BY_SLOT = KeyedTables(["slot"])
 
 
 def track_periods(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep the volume, bad messages and exact distinct clubs of each five-minute period, and return them.
 
-    A batch adds its counts to the stored periods. A club counts for a period the first time that the two
-    meet, which the append-only ``sightings`` remember.
+    A club counts for a period the first time that the two meet. A batch stores only the periods that it changes.
     """
-    spark, sighting, sightings_root = messages.sparkSession, ["window_start", "location_id"], f"{root}/sightings"
     observed = decode_messages(messages, ["location_id"]).select(
         _slot_start("produced_at", PERIOD_SECONDS).alias("window_start"),
         typed("location_id"),
@@ -36,20 +31,10 @@ def track_periods(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
         F.length("msg_value").alias("message_bytes"),
         (~F.col("is_record")).cast("int").alias("bad_messages"),
     )
-
-    def add(batch: DataFrame, name: str) -> None:
-        release = Release.current(spark, root).declare(periods=PERIODS)
-        if release.notes.get("batch") == name:
-            return
-        met = batch.where("location_id IS NOT NULL").select(*sighting).distinct()
-        new = not_landed_before(met.withColumn("day", F.to_date("window_start")), sighting, sightings_root, name)
-        append_by_day(new, sightings_root, name)
-        parts = union_all([release.read("periods"), batch, new.select("window_start", F.lit(1).alias("clubs"))])
-        periods = parts.groupBy("window_start").agg(*(total(count).alias(count) for count in PERIODS.names[1:]))
-        release.replace({"periods": periods}).publish(batch=name)
-
-    for_each_batch(observed, checkpoint, add)
-    return Release.current(spark, root).declare(periods=PERIODS).read("periods")
+    periods = with_first_sightings(observed, ["window_start", "location_id"]).groupBy("window_start")
+    sums = (total(count).alias(count) for count in ("messages", "message_bytes", "bad_messages"))
+    changes = periods.agg(*sums, F.count_if("is_first").alias("clubs"))
+    return _keep_current(changes, BY_PERIOD, "periods", root, checkpoint)
 
 
 def track_sessions(messages: DataFrame, root: str, checkpoint: str) -> DataFrame:
@@ -57,13 +42,17 @@ def track_sessions(messages: DataFrame, root: str, checkpoint: str) -> DataFrame
 
     The state is one row per slot with traffic. A late message fills its slot and may so unite two sessions.
     """
-    spark, changes = messages.sparkSession, traffic_slots(messages)
+    return sessions(_keep_current(traffic_slots(messages), BY_SLOT, "slots", root, checkpoint))
+
+
+def _keep_current(changes: DataFrame, keyed: KeyedTables, table: str, root: str, checkpoint: str) -> DataFrame:
+    spark = changes.sparkSession
 
     def upsert(changed: DataFrame, _: str) -> None:
-        BY_SLOT.upsert(Release.current(spark, root), changed, {"slots": changed}).publish()
+        keyed.upsert(Release.current(spark, root), changed, {table: changed}).publish()
 
     for_each_batch(changes, checkpoint, upsert, "update")
-    return sessions(BY_SLOT.read(Release.current(spark, root).declare(slots=changes.schema), "slots"))
+    return keyed.read(Release.current(spark, root).declare(**{table: changes.schema}), table)
 
 
 def traffic_slots(messages: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
