@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
-from tests.support import frame, rows, stored_rows
+from tests.support import final_plan, frame, rows, stored_rows
 from venuelake.llm.language import LanguageProfiles, _bind, _bundle, _trigrams, keep_identified
 from venuelake.llm.queries import predicted_languages
 
@@ -46,8 +46,10 @@ def test_odd_texts(spark, profiles):
 
 
 def test_filtering_keeps_rows_whole(spark, profiles):
-    docs = documents(spark, ["the garden", "the garden", "die Mutter", "Παιδιά παίζουν", None], [None, None, 2, 3, 4])
-    assert rows(keep_identified(docs, profiles)) == rows(docs)[:3]
+    texts = ["the garden", "the garden", "die Mutter", "Τα παιδιά παίζουν στον κήπο", None, "42"]
+    docs = documents(spark, texts, [None, None, 2, 3, 4, 5])
+    assert rows(keep_identified(docs, profiles)) == rows(keep_identified(docs, profiles, min_score=1)) == rows(docs)[:3]
+    assert final_plan(keep_identified(docs, profiles)).count("nearest_language(") == 1
     assert rows(keep_identified(docs, profiles, ["de"]), "doc_id") == [(2,)]
 
 

@@ -25,6 +25,8 @@ MAX_LANGUAGES = 1024
 
 # The cosine of unrelated vectors has a standard deviation of 1 / sqrt(DIMENSIONS); this is a little over two of them.
 MIN_SCORE = 0.05
+# A word or two can score that low even in their own language.
+MIN_CHARACTERS_TO_REJECT = 20
 
 _POINT_BITS = 21
 _GRAMS_AT_ONCE = 4096
@@ -97,9 +99,13 @@ class LanguageProfiles:
 def keep_identified(
     docs: DataFrame, profiles: LanguageProfiles, languages: list[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, with all their columns, whose text scores ``min_score`` in one of ``languages``, or in any learned."""
+    """The rows, with all their columns, whose text scores ``min_score`` in one of ``languages``, or in any learned.
+
+    A text that is too short for its score to count only has to be nearest to one of them. One without letters goes.
+    """
     guess = profiles.identify("text")
-    return docs.where(guess["lang"].isin(languages or profiles.languages) & (guess["score"] >= min_score))
+    convincing = (guess["score"] >= min_score) | (F.length("text") < MIN_CHARACTERS_TO_REJECT)
+    return docs.where(guess["lang"].isin(languages or profiles.languages) & convincing)
 
 
 @cache
