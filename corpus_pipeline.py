@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befo
 the columns of ``docs``. An empty table gives an empty result. The operators' docstrings define the other odd cases.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from venuelake.llm.boilerplate import drop_boilerplate
 from venuelake.llm.documents import read_corpus
 from venuelake.llm.language import LanguageProfiles, keep_identified
 from venuelake.llm.near_duplicates import JaccardJoin
-from venuelake.llm.packing import cut_pieces, place_pieces
+from venuelake.llm.packing import assemble, cut_pieces, place_pieces
 from venuelake.llm.personal_data import PersonalDataFinder
+from venuelake.session import build_session
 from venuelake.sources.workspace import scratch_folder, store, work_folder
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir), f"{scratch}/{name}")
         return store(last_stage(spark, docs, sf_dir), work_folder(spark, last_name))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the finished sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the training sequences")
+    args = parser.parse_args()
+    assemble(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
