@@ -19,6 +19,8 @@ from venuelake.llm.shingles import shingle_sets
 from venuelake.llm.tasks import ship_library, slices
 
 GROUP_BYTES = 12 << 20
+# A bucket's number, 32 more bits and a one-byte tag are sorted as one signed 64-bit number.
+MAX_BUCKETS = 1 << 23
 
 _REPORTS = "bucket long, group long, residues binary, counts binary, holders binary"
 _ANSWERS = "group long, bucket long, residues binary, counts binary, homes binary"
@@ -137,5 +139,5 @@ class _Census:
         return np.concatenate(hashes), offsets_of(np.concatenate([np.diff(part) for part in offsets]))
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        bucket = ((hashes >> 32) + (1 << 31)) * self.n_groups >> 32
+        bucket = ((hashes >> 32) + (1 << 31)) * min(self.n_groups, MAX_BUCKETS) >> 32
         return bucket << 32 | hashes & 0xFFFFFFFF
