@@ -22,7 +22,8 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     chance = random.Random(1)
     expected = {doc_id: sentence(chance, 60) for doc_id in range(12)} | {12: sentence(chance, 3000)}
     texts = {doc_id: f"{text}\nall the other lines" if doc_id < 5 else text for doc_id, text in expected.items()}
-    texts |= {20: None, 21: "", 22: "123 456", 23: "all the other lines", 24: texts[7], 25: texts[8] + " thon"}
+    texts |= {20: None, 21: "", 22: "123 456", 23: "all the other lines", 24: texts[8] + " thon"}
+    texts |= dict.fromkeys(range(30, 40), texts[7])
     texts[13], expected[13] = "erthan jo@example.org stouly", "erthan <EMAIL> stouly"
     content = [(n, text, "en" if n % 2 else None, None, None, "extra") for n, text in texts.items()]
     pq.write_table(arrow_table([*content, content[9]], T.StructType.fromDDL(SCHEMA)), tmp_path / "documents.parquet")

@@ -14,13 +14,18 @@ PADDING = " \t\r"
 
 
 def drop_boilerplate(
-    docs: DataFrame, host: Column | str = "source", ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES
+    docs: DataFrame,
+    host: Column | str = "source",
+    ratio: float = BOILERPLATE_RATIO,
+    min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """All documents with all their columns, without the lines that are boilerplate on their own host.
 
     A line is boilerplate if the host's pages that contain it, divided by all the host's pages, exceed ``ratio``.
     It must also be on ``min_pages`` pages, as every line of a small site would exceed the ratio. For pages with a
-    url, pass ``urls.host_of("url")`` as the host.
+    url, pass ``urls.host_of("url")`` as the host. Without ``count_copies``, a host's pages with one and the same text
+    count as one, so that a much-copied article is not taken for boilerplate.
 
     Lines end at line feeds and are compared without surrounding spaces, tabs and carriage returns. Blank lines
     stay. A page counts once for a line, however often it repeats it, and loses every occurrence. Every row is a
@@ -32,7 +37,8 @@ def drop_boilerplate(
     with scratch_folder(docs.sparkSession) as scratch:
         pages = store(docs.select(text_key().alias("key"), site.alias("site"), line_hashes.alias("lines")), scratch)
         lines = pages.select("key", "site", F.posexplode("lines").alias("place", "line")).dropna(subset="line")
-        dropped = attach(lines, _frequent_lines(pages, ratio, min_pages), ["site", "line"])
+        counted = pages if count_copies else pages.select("site", "key.text_hash", "lines").distinct()
+        dropped = attach(lines, _frequent_lines(counted, ratio, min_pages), ["site", "line"])
         return rewrite(docs, dropped.groupBy("key").agg(F.collect_set("place").alias("edit")), _without_lines)
 
 
