@@ -25,8 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats, and drop the documents that have no word left."""
-    return drop_boilerplate(docs).where(F.col("text").rlike(r"\S"))
+    """Remove the lines that a source repeats, and the documents with no word left. Copies are for the next stage."""
+    return drop_boilerplate(docs, count_copies=False).where(F.col("text").rlike(r"\S"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
