@@ -87,10 +87,9 @@ def test_components_of_a_chain_a_star_and_random_edges(spread_out):
     edges = [(node, node + 1) for node in range(600)] + [(-(2**63), node) for node in range(1000, 1400)]
     edges += [(draw.randrange(2000, 2400), draw.randrange(2000, 2400)) for _ in range(200)] + [(5, 4), (9000, 9000)]
     nodes = {node for edge in edges for node in edge} | {2**63 - 1}
-    labelled = with_component(
-        frame(spread_out, [(node,) for node in nodes], "id long"), "id", frame(spread_out, edges, "a long, b long")
-    )
-    assert groups_of(rows(labelled)) == connected(nodes, edges)
+    listed, links = frame(spread_out, list(zip(nodes)), "id long"), frame(spread_out, edges, "a long, b long")
+    for edges_per_task in (100, 10_000):
+        assert groups_of(rows(with_component(listed, "id", links, edges_per_task))) == connected(nodes, edges)
 
 
 def test_follow_links_through_long_chains_and_loops(spread_out):

@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -8,23 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.operators.joins import attach
-from venuelake.sources.workspace import materialize, materialize_counting
+from venuelake.sources.workspace import discard, materialize, materialize_counting
 
+EDGES_PER_TASK = 1_000_000
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add ``component``: one of the nodes that ``node`` is connected with, the same for all of them.
 
-    ``edges`` has the bigint columns ``a`` and ``b``. Each pass merges every node into its neighbour with
-    the lowest random priority, which shrinks even a long chain by a constant factor. So there are about
-    log(n) passes over ever fewer edges, and a hub's edges are never gathered in one place.
+    ``edges`` has the bigint columns ``a`` and ``b``. In each pass, every task connects its share of the edges, and
+    a node is merged into the one with the lowest random priority that it reaches. That shrinks even a long chain by
+    a constant factor, so there are few passes over ever fewer edges, and a hub's edges are never gathered in one place.
     """
     merges = []
     edges, remaining = _simple(edges)
     while remaining:
-        proposals = edges.mapInArrow(_local_leaders(len(merges)), "node long, leader long, priority long")
+        shares = edges.repartition(math.ceil(remaining / edges_per_task))
+        proposals = shares.mapInArrow(_local_leaders(len(merges)), "node long, leader long, priority long")
         leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "priority").alias("leader")))
         merges.append(leaders)
-        edges, remaining = _simple(_follow(_follow(edges, "a", leaders), "b", leaders))
+        spent, (edges, remaining) = edges, _simple(_follow(_follow(edges, "a", leaders), "b", leaders))
+        discard(spent)
 
     rows = rows.withColumn("component", F.col(node))
     if not merges:
@@ -32,7 +37,9 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     # Composing from the last and smallest pass keeps the total work linear in the nodes.
     final = merges.pop()
     while merges:
-        final = materialize(_follow(merges.pop(), "leader", final))
+        earlier, later = merges.pop(), final
+        final = materialize(_follow(earlier, "leader", later))
+        discard(earlier, later)
     return _follow(rows, "component", final)
 
 
@@ -49,7 +56,7 @@ def _follow(frame: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 
 def _local_leaders(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Propose for each node the lowest-priority node that it reaches within one batch of edges."""
+    """Propose for each node the lowest-priority node that it reaches within one task's edges."""
 
     def priorities(nodes: np.ndarray) -> np.ndarray:
         """A one-to-one scramble, so that no two nodes share a priority."""
@@ -66,8 +73,8 @@ def _local_leaders(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         return root
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()])
+        if share := list(batches):
+            ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in share])
             priority, first_places, numbers = np.unique(priorities(ends), return_index=True, return_inverse=True)
             nodes = ends[first_places]
             root = lowest_connected(*np.split(numbers, 2), len(nodes))
