@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 
 from tests.support import final_plan
 from venuelake.catalogue import QUERIES
+from venuelake.plans.lake import pages, silver_job
+from venuelake.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +62,22 @@ def test_a_filter_on_a_decoded_field_does_not_parse_the_line_again(session, awkw
 def test_discovery_calls_python_once_and_after_the_aggregation(session, awkward_dir):
     _, below_python = final_plan(QUERIES["schema_discovery"](session, awkward_dir)).split("ArrowEvalPython")
     assert "HashAggregate" in below_python
+
+
+def test_pages_are_scanned_and_parsed_once_for_messages_and_report(session, awkward_dir):
+    with pages.messages_and_report(read_table(session, awkward_dir, "api_pages")) as outputs:
+        for plan in map(final_plan, outputs):
+            above_cache, _, cached = plan.partition("InMemoryRelation")
+            assert "payload" not in above_cache and cached.count("FileScan") == 1 and "Exchange" not in plan
+
+
+def test_a_silver_backfill_scans_bronze_once_and_shuffles_its_records_once(session, awkward_dir, monkeypatch):
+    plans, store = [], silver_job.store
+
+    def store_and_note_plan(staged, *where):
+        plans.append(final_plan(staged))
+        return store(staged, *where)
+
+    monkeypatch.setattr(silver_job, "store", store_and_note_plan)
+    QUERIES["bronze_to_silver"](session, awkward_dir)
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(1, 1)]

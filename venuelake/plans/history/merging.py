@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from venuelake.operators.days import only_days
 from venuelake.plans.lake.cleaning import rejection_reason
 from venuelake.schemas import DAY, SILVER
-from venuelake.sources.releases import Release
+from venuelake.sources.releases import DAYS_PER_PASS, Release
 from venuelake.sources.workspace import scratch_folder, store
 
 # What is stored of a club: its Silver columns and the record that they came from.
@@ -24,9 +24,6 @@ STORED_COLUMNS = [*SILVER["clubs"].names, "record_id"]
 # Rows of the starting snapshot carry the greatest record id, so only a strictly later instant replaces them.
 SNAPSHOT_RECORD_ID = 2**63 - 1
 
-# Each task stages one file per day, so more days in one pass would mean small files.
-DAYS_PER_PASS = 14
-
 
 def day_states(records: DataFrame) -> dict[str, list[int]]:
     """Each ISO date's number of records and highest record id, of which one changes whenever the day does."""

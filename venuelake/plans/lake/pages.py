@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuelake.concurrency import side_by_side
 from venuelake.functions.json_text import may_have_lookalikes, pad_lookalikes, parse_json
 from venuelake.functions.scalars import instant_text
 from venuelake.operators.decoding import decode_objects
@@ -33,8 +34,8 @@ EMPTY_COLLECTIONS = {name: {} if isinstance(kind, T.MapType) else [] for name, k
 def publish_pages(pages: DataFrame, topic: Topic, report_path: str) -> None:
     """Publish every record of ``pages``, and add the unreadable pages to the report instead of stopping."""
     with messages_and_report(pages) as (messages, unreadable):
-        topic.publish(messages)
-        unreadable.hint("rebalance").write.mode("append").parquet(report_path)
+        report = unreadable.hint("rebalance").write.mode("append")
+        side_by_side(pages.sparkSession, lambda: topic.publish(messages), lambda: report.parquet(report_path))
 
 
 @contextmanager

@@ -101,6 +101,19 @@ def _day_hours() -> Column:
     return first_per_field(hours, "time", preferred=labelled)
 
 
+@cache
+def child_key_counts() -> dict[str, Column]:
+    """For each child dataset, the distinct keys in one record: the rows that the record should give."""
+
+    def day_keys(day: Column) -> Column:
+        known = known_day_key(day["key"])
+        return F.when(F.isnotnull(known), F.transform(day["value"]["table"]["time"], lambda time: F.array(known, time)))
+
+    keys = {dataset: F.col(f"{dataset}.id") for dataset in SERVICE_KINDS.values()} | {"club_plans": F.col("plan_names")}
+    keys["schedules"] = F.flatten(F.array_compact(F.transform(F.map_entries("schedules"), day_keys)))
+    return {dataset: F.array_size(F.array_distinct(listed)) for dataset, listed in keys.items()}
+
+
 def clubs_with_child_counts(silver: Datasets, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each club with the given ``columns`` and its number of rows in each of the five child datasets."""
     keys = [*by, "location_id"]

@@ -2,22 +2,29 @@
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from venuelake.functions.aggregates import total
 from venuelake.functions.dates import day_folder
-from venuelake.operators.checks import require_passed
+from venuelake.operators.checks import CheckFailed
 from venuelake.operators.decoding import decode_records
 from venuelake.plans.lake import silver
 from venuelake.plans.lake.cleaning import rejection_reason, typed, typed_records
-from venuelake.plans.lake.keys import key_report, key_tally
-from venuelake.schemas import DAY, RAW_FIELDS, SILVER
+from venuelake.schemas import DAY, INTEGER, RAW_FIELDS, SILVER, TEXT, struct_of
 from venuelake.sources.bronze import read_lines
-from venuelake.sources.releases import Release
+from venuelake.sources.files import Folder
+from venuelake.sources.releases import DAYS_PER_PASS, Release
 from venuelake.sources.tables import Datasets
 from venuelake.sources.workspace import scratch_folder, store
 
+# Each task writes one file per day and dataset, so it gets at least this much of each day's staged records.
+MIN_FILE_BYTES = 1 << 20
+
+KEY_REPORT = struct_of(dataset=TEXT, row_count=INTEGER)
+
 
 def read_bronze(spark: SparkSession, bronze_root: str, run_date: date) -> tuple[DataFrame, DataFrame]:
     """One Bronze day: its records with all raw fields, and apart from them its bad lines with their text."""
@@ -32,24 +39,16 @@ def build_silver(spark: SparkSession, bronze_root: str, silver_root: str, run_da
 
     Beside the six datasets, each day gets its ``quarantine`` of rejected lines, its ``profile`` (lines, rejected
     lines, distinct ids, and nulls per field of the kept records) and the ``key_report`` of its datasets.
-    Bronze is read and parsed once: the chosen records are staged as Parquet, of which each output reads only
-    the columns that it needs. Raises ``CheckFailed``, and publishes nothing, if a dataset repeats a key.
+    Bronze is read, parsed and shuffled once: the chosen records are staged as Parquet, of which each output reads
+    only the columns that it needs. Raises ``CheckFailed``, and publishes nothing, unless each dataset has exactly
+    one row for each key that the records hold.
     """
-    chosen = _latest_and_rejected(read_lines(spark, bronze_root, run_dates))
-    if len(run_dates) > 1:
-        # Without this, every task of a backfill would write a file for every day and dataset.
-        chosen = chosen.hint("rebalance", DAY)
-    with scratch_folder(spark) as scratch:
-        chosen = store(chosen, scratch, DAY)
-        outputs = {
-            **silver.datasets(typed_records(chosen, [DAY, *silver.RECORD_COLUMNS]), [DAY]),
-            "quarantine": chosen.where("reason IS NOT NULL").select(DAY, "reason", "file_path", "line_text"),
-            "profile": _profile(chosen),
-        }
-        draft = Release(spark, str(silver_root)).replace_days(outputs, DAY, run_dates)
-    keys = key_report(key_tally(read_days(draft), [DAY]), [DAY])
-    draft = draft.replace_days({"key_report": keys}, DAY, run_dates)
-    require_passed(draft.read_days("key_report", DAY), "The Silver key check")
+    draft = Release(spark, str(silver_root)).declare(**SILVER, key_report=KEY_REPORT)
+    for days in batched(run_dates, DAYS_PER_PASS):
+        with scratch_folder(spark) as scratch:
+            chosen = store(_latest_and_rejected(read_lines(spark, bronze_root, days)), scratch)
+            tasks = Folder(spark, scratch).size() // (MIN_FILE_BYTES * len(days)) + 1
+            draft = _write_checked(draft, chosen.coalesce(tasks), days)
     return draft.publish_parts()
 
 
@@ -66,6 +65,32 @@ def day_paths(spark: SparkSession, silver_root: str, run_date: date) -> dict[str
     return {dataset: f"{release.root}/{dataset}/{day_folder(run_date)}" for dataset in SILVER}
 
 
+def _write_checked(draft: Release, chosen: DataFrame, days: Sequence[date]) -> Release:
+    latest = typed_records(chosen, [DAY, *silver.RECORD_COLUMNS])
+    datasets, written = silver.datasets(latest, [DAY]), {dataset: Observation() for dataset in SILVER}
+    outputs = {
+        "key_report": _key_report(latest),
+        "profile": _profile(chosen),
+        **{name: rows.observe(written[name], F.count("*").alias("rows")) for name, rows in datasets.items()},
+        "quarantine": chosen.where("reason IS NOT NULL").select(DAY, "reason", "file_path", "line_text"),
+    }
+    draft = draft.replace_days(outputs, DAY, days)
+    report = draft.read("key_report", map(str, days)).collect()
+    for dataset, observed in written.items():
+        rows, keys = observed.get["rows"], sum(row.row_count for row in report if row.dataset == dataset)
+        if rows != keys:
+            raise CheckFailed(f"The Silver key check failed: {dataset} has {rows} rows for {keys} keys")
+    return draft
+
+
+def _key_report(latest: DataFrame) -> DataFrame:
+    """The distinct keys of each day and dataset. They are counted within each record, so only clubs are shuffled."""
+    counts = {"clubs": F.lit(1), **silver.child_key_counts()}
+    clubs = latest.groupBy(DAY, "location_id").agg(*(F.max(count).alias(name) for name, count in counts.items()))
+    days = clubs.groupBy(DAY).agg(*(total(name).alias(name) for name in counts))
+    return days.unpivot(DAY, list(counts), *KEY_REPORT.names)
+
+
 def _latest_and_rejected(lines: DataFrame) -> DataFrame:
     """Each club's latest raw record of each day with its number of ``lines``, and each rejected line."""
     decoded = decode_records(lines, F.col("line_text")).withColumn("club", typed("location_id"))
@@ -79,7 +104,7 @@ def _latest_and_rejected(lines: DataFrame) -> DataFrame:
         F.struct(typed("scraped_at"), "line_place").alias("recency"),
         F.struct(*RAW_FIELDS, rejection_reason("location_id", decoded=True), rejected_text).alias("line"),
     )
-    chosen = marked.groupBy("club", DAY, "rejected_at").agg(
+    chosen = marked.groupBy(DAY, "club", "rejected_at").agg(
         F.max_by("line", "recency").alias("line"), F.count("*").alias("lines")
     )
     return chosen.select(DAY, "line.*", "rejected_at.file_path", "lines")

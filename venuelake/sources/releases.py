@@ -25,6 +25,9 @@ from venuelake.sources.files import Folder, fresh_name
 # The label of the only part of a table that was written in one piece.
 WHOLE_TABLE = "base"
 
+# Each task writes one file per day, so more days in one pass would mean small files.
+DAYS_PER_PASS = 14
+
 
 @dataclasses.dataclass(frozen=True)
 class Release:

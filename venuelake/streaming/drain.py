@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelake.concurrency import side_by_side
 from venuelake.functions.dates import file_day, folder_name, local_date
 from venuelake.functions.json_text import parse_json
 from venuelake.operators.joins import union_all
@@ -54,8 +55,11 @@ def land_messages(decoded: DataFrame, bronze_root: str, quarantine_root: str, na
     lines = decoded.where("is_record").select(
         *MESSAGE_PLACE, local_date("produced_at").alias(DAY), F.col("msg_value").cast("string").alias("line_text")
     )
-    append_lines(lines, MESSAGE_PLACE, bronze_root, name)
-    quarantine_messages(decoded.select("*", rejection_reason(decoded=True)), quarantine_root, name)
+    side_by_side(
+        decoded.sparkSession,
+        lambda: append_lines(lines, MESSAGE_PLACE, bronze_root, name),
+        lambda: quarantine_messages(decoded.select("*", rejection_reason(decoded=True)), quarantine_root, name),
+    )
 
 
 def drain_report(spark: SparkSession, bronze_root: str, quarantine_root: str) -> DataFrame:
