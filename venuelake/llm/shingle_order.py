@@ -11,7 +11,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from venuelake.llm.arrays import offsets_of, pack, runs, scramble, unpack
@@ -22,8 +22,8 @@ GROUP_BYTES = 12 << 20
 # A bucket's number, 32 more bits and a one-byte tag are sorted as one signed 64-bit number.
 MAX_BUCKETS = 1 << 23
 
-_REPORTS = "bucket long, group long, residues binary, counts binary, holders binary"
-_ANSWERS = "group long, bucket long, residues binary, counts binary, homes binary"
+_REPORTS = "bucket int, group int, residues binary, counts binary, holders binary"
+_ANSWERS = "group int, bucket int, residues binary, counts binary, homes binary"
 _PROFILES = "doc_id long, n_shingles long, digest binary, shared binary, homes array<long>"
 
 
@@ -43,11 +43,16 @@ def shingle_profiles(docs: DataFrame, threshold: Fraction, width: int, group_byt
     # Every row weighs a little, so that empty texts also fill groups.
     total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     census = _Census(total_bytes // group_bytes + 1, threshold, width)
+    partitions = min(census.n_groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Hashing so few keys would give some tasks several of them and others none."""
+        return rows.repartitionById(partitions, number).groupBy(number)
 
     ship_library(docs.sparkSession)
-    groups = texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(census.n_groups))).groupBy("group")
-    reports = groups.applyInArrow(lambda group: census.report(group), _REPORTS).groupBy("bucket")
-    answers = reports.applyInArrow(lambda bucket: census.answer(bucket), _ANSWERS).groupBy("group")
+    groups = dealt(texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(census.n_groups)).cast("int")), "group")
+    reports = dealt(groups.applyInArrow(lambda group: census.report(group), _REPORTS), "bucket")
+    answers = dealt(reports.applyInArrow(lambda bucket: census.answer(bucket), _ANSWERS), "group")
     return groups.cogroup(answers).applyInArrow(lambda group, heard: census.profile(group, heard), _PROFILES)
 
 
@@ -72,8 +77,8 @@ class _Census:
         buckets = runs(keys >> 32)
         return pa.table(
             {
-                "bucket": keys[buckets[:-1]] >> 32,
-                "group": np.full(len(buckets) - 1, docs["group"][0].as_py()),
+                "bucket": (keys[buckets[:-1]] >> 32).astype(np.int32),
+                "group": np.full(len(buckets) - 1, docs["group"][0].as_py(), np.int32),
                 "residues": pack(keys.astype(np.uint32), buckets),
                 "counts": pack(np.diff(edges).astype(np.uint32), buckets),
                 "holders": pack(holders, buckets),
@@ -88,7 +93,7 @@ class _Census:
         (residues, offsets), groups = unpack(reports["residues"], np.uint32), reports["group"].to_numpy()
         order = np.sort(residues.astype(np.int64) << 31 | np.arange(len(residues))) % (1 << 31)
         edges = runs(residues[order])
-        holders = np.repeat(groups << 8, np.diff(offsets)) | unpack(reports["holders"], np.uint8)[0]
+        holders = np.repeat(groups.astype(np.int64) << 8, np.diff(offsets)) | unpack(reports["holders"], np.uint8)[0]
 
         def per_key(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
             values[order] = np.repeat(combine.reduceat(values[order], edges[:-1]), np.diff(edges))
@@ -107,7 +112,7 @@ class _Census:
         hashes, offsets = self._shingles(docs)
         answers = answers.sort_by("bucket")
         residues, per_bucket = unpack(answers["residues"], np.uint32)
-        shared_keys = np.repeat(answers["bucket"].to_numpy() << 32, np.diff(per_bucket)) | residues
+        shared_keys = np.repeat(answers["bucket"].to_numpy().astype(np.int64) << 32, np.diff(per_bucket)) | residues
         counts, homes = (unpack(answers[name], np.int64)[0] for name in ("counts", "homes"))
 
         keys = self._keys(hashes)
