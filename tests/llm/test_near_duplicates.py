@@ -15,7 +15,7 @@ from venuelake.llm.near_duplicates import JaccardJoin
 from venuelake.llm.prefix_join import PrefixIndex
 from venuelake.llm.queries import near_duplicate_groups
 
-TINY_TASKS = {"group_bytes": 20_000, "block_sets": 8}
+TINY_TASKS = {"group_bytes": 20_000, "first_block_sets": 4, "block_sets": 8}
 
 
 def all_links(sets: dict[int, frozenset], percent: int = 80) -> list[tuple]:

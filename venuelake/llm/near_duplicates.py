@@ -37,6 +37,7 @@ class JaccardJoin:
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     group_bytes: int = GROUP_BYTES
+    first_block_sets: int = 128
     block_sets: int = 1024
     block_shingles: int = 1 << 19
 
@@ -44,17 +45,18 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for each document.
 
         The work for a huge group of near copies grows with its size, not with its square. A first pass joins
-        within blocks, which connects such a group. The second compares only what is not yet connected.
+        within small blocks, which connects such a group. The second compares only what is not yet connected.
         """
         with scratch_folder(docs.sparkSession) as scratch:
             members, sets = self._distinct_sets(docs, scratch)
             seats = _seats(sets)
-            within = self._join(self._single_blocks(seats), sets, spanning=True)
+            homes = materialize(self._blocks(seats, self.first_block_sets, "home").where(F.col("sets") > 1))
+            within = self._join(_single_blocks(attach(seats, homes, ["home"])), sets, spanning=True)
             copies = members.select(F.col("doc_id").alias("a"), F.col("representative").alias("b"))
             members = materialize(with_component(members, "doc_id", copies.union(within.select("a", "b"))))
 
             labels = members.dropna(subset="digest").select("digest", F.col("component").alias("label")).distinct()
-            crowded = attach(seats, self._blocks(seats, "home").where(F.col("blocks") > 1).select("home"), ["home"])
+            crowded = attach(seats, homes.where(F.col("blocks") > 1).select("home"), ["home"])
             across = self._join(self._block_pairs(crowded.drop("label").join(labels, "digest")), sets, spanning=True)
             members = with_component(members.withColumnRenamed("component", "label"), "label", across.select("a", "b"))
 
@@ -69,7 +71,7 @@ class JaccardJoin:
         with scratch_folder(docs.sparkSession) as scratch:
             members, sets = self._distinct_sets(docs, scratch)
             links = self._join(self._block_pairs(_seats(sets)), sets, spanning=False).distinct()
-            return materialize(members.drop("digest")), materialize(links)
+            return members.drop("digest"), materialize(links)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The row with the smallest id of each component, with all its columns. Rows without an id stay too."""
@@ -98,25 +100,17 @@ class JaccardJoin:
         firsts = sets.select("digest", F.col("doc_id").alias("representative"))
         members = profiles.select("doc_id", "n_shingles", "digest")
         loners = members.where(F.isnull("digest")).withColumn("representative", F.col("doc_id"))
-        return attach(members.dropna(subset="digest"), firsts, ["digest"]).unionByName(loners), sets
+        return materialize(attach(members.dropna(subset="digest"), firsts, ["digest"]).unionByName(loners)), sets
 
-    def _blocks(self, seats: DataFrame, *keys: str) -> DataFrame:
+    def _blocks(self, seats: DataFrame, block_sets: int, *keys: str) -> DataFrame:
         """Per key: its ``sets``, the ``blocks`` that they need, and as ``anchor`` the set with the least of its own."""
-        needed = F.greatest(F.count("*") / self.block_sets, F.sum("n_shared") / self.block_shingles)
+        needed = F.greatest(F.count("*") / block_sets, F.sum("n_shared") / self.block_shingles)
         return seats.groupBy(*keys).agg(
             F.count("*").alias("sets"),
             F.least(F.ceil(needed), F.count("*")).alias("blocks"),
             F.min_by("digest", F.struct(F.col("n_shingles") - F.col("n_shared"), "digest")).alias("anchor"),
         )
 
-    def _single_blocks(self, seats: DataFrame) -> DataFrame:
-        """Tiles of one block each. To tie a home's blocks together, it is dealt twice and its anchor sits in all."""
-        seats = attach(seats, self._blocks(seats, "home").where(F.col("sets") > 1), ["home"])
-        dealt = seats.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
-        blocks = F.when(F.col("digest") == F.col("anchor"), _all_blocks()).otherwise(F.array(_own_block("deal")))
-        dealt = dealt.withColumn("block", F.explode(blocks)).withColumn("side", F.lit(False))
-        return dealt.select("digest", "label", F.struct("home", "deal", "block").alias("tile"), "side")
-
     def _block_pairs(self, seats: DataFrame) -> DataFrame:
         """Tiles in which any two sets of a home with different labels meet.
 
@@ -126,7 +120,7 @@ class JaccardJoin:
         large = F.col("count") > self.block_sets // 4
         camps = seats.groupBy("home", "label").count().withColumn("camp", F.when(large, F.col("label"))).drop("count")
         seats = materialize(attach(seats, camps, ["home", "label"]))
-        blocks = self._blocks(seats, "home", "camp").select("home", "camp", "blocks")
+        blocks = self._blocks(seats, self.block_sets, "home", "camp").select("home", "camp", "blocks")
         own = attach(seats, blocks, ["home", "camp"]).withColumn("block", _own_block("camp"))
         own = own.select("home", "digest", "label", F.struct("camp", "block").alias("own"))
 
@@ -157,6 +151,14 @@ def _seats(sets: DataFrame) -> DataFrame:
     return sets.select("digest", label, "n_shingles", "n_shared", F.explode("homes").alias("home"))
 
 
+def _single_blocks(seats: DataFrame) -> DataFrame:
+    """Tiles of one block each. To tie a home's blocks together, it is dealt twice and its anchor sits in all."""
+    dealt = seats.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
+    blocks = F.when(F.col("digest") == F.col("anchor"), _all_blocks()).otherwise(F.array(_own_block("deal")))
+    dealt = dealt.withColumn("block", F.explode(blocks)).withColumn("side", F.lit(False))
+    return dealt.select("digest", "label", F.struct("home", "deal", "block").alias("tile"), "side")
+
+
 def _own_block(salt: str) -> Column:
     return F.pmod(F.xxhash64("digest", "home", salt), F.col("blocks"))
 
