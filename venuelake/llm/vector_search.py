@@ -24,9 +24,9 @@ from venuelake.sources.tables import literal_rows
 from venuelake.sources.workspace import materialize, store, work_folder
 
 SAMPLE_ROWS = 16_384
-MAX_PIVOTS = 512
+MIN_PIVOTS, MAX_PIVOTS = 12, 512
 RINGS_PER_PIVOT = 4
-SHARD_ROWS = 4096
+SHARD_ROWS, SHARD_COMPONENTS = 4096, 1 << 18
 QUERY_BLOCK = 512
 # A query's search radius is renewed after its first 2 annuli and its first 16.
 WAVES = (0, 2, 16, None)
@@ -68,8 +68,9 @@ class PivotIndex:
         extremes = F.max(F.size("vector")), F.max(_squared_length("vector"))
         rows, width, longest = vectors.agg(F.count("*"), *extremes).first()
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
-        n_pivots = min(pivots or rows // shard_rows + 1, MAX_PIVOTS)
+        n_pivots = min(pivots or max(rows // shard_rows + 1, MIN_PIVOTS), MAX_PIVOTS)
         space = _Space.fit(_matrix(sample, width or 1), longest or 1.0, n_pivots)
+        shard_rows = min(shard_rows, SHARD_COMPONENTS // space.width + 1)
 
         def key(batches: Batches) -> Batches:
             for batch in _blocks(batches):
@@ -101,7 +102,8 @@ class PivotIndex:
         best = literal_rows(queries.sparkSession, [], f"{_HITS}, place int")
         for wave in map(slice, WAVES, WAVES[1:]):
             floors = best.where(F.col("place") == k).select("query_id", F.col("score").alias("floor"))
-            visits = self._visits(queries.join(floors, "query_id", "left"), wave)
+            # Spark's size estimate overlooks that a query pays many visits, and it would broadcast them.
+            visits = self._visits(queries.join(floors, "query_id", "left"), wave).hint("merge")
             hits = self._scan(attach(visits, self.shards, ["annulus", "shard"]), k).union(best.drop("place"))
             best = materialize(top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k))
         return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
