@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from array import array
+from codecs import charmap_decode
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property
 from pathlib import Path
@@ -15,10 +15,10 @@ from pyspark.sql import SparkSession
 from tokenizers import Regex, Tokenizer, normalizers
 
 from venuelake.llm.arrays import bytes_of, pack, ranges, unpack
+from venuelake.llm.word_memo import WordMemo
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 1_000_000
 
 # The endings that the byte-level split pattern takes with an apostrophe as a word of their own.
 CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
@@ -36,10 +36,10 @@ class ByteLevelTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
-        self.definition = definition
-        self.special_ids = _special_ids(json.loads(definition))
+        self.definition, parsed = definition, json.loads(definition)
+        self.special_ids = _special_ids(parsed)
+        self.greatest_id = max([*parsed["model"]["vocab"].values(), *self.special_ids.values()])
         self._classes = _character_classes()
-        self._remembered: dict[bytes, bytes] = {}
 
     @classmethod
     def load(cls, path: str | None = None) -> "ByteLevelTokenizer":
@@ -55,7 +55,7 @@ class ByteLevelTokenizer:
     def merge_word(self) -> Callable[[bytes], Sequence[int]]:
         """The function that turns one word into ids."""
         tokenize = Tokenizer.from_str(self.definition).model.tokenize
-        return lambda word: [token.id for token in tokenize(word.decode("latin-1").translate(BYTE_SYMBOLS))]
+        return lambda word: [token.id for token in tokenize(charmap_decode(word, "strict", BYTE_SYMBOLS)[0])]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, followed by ``end_id`` if given, as values and offsets. Null counts as empty."""
@@ -66,7 +66,7 @@ class ByteLevelTokenizer:
         word_offsets = np.flatnonzero(bounds)
 
         words = pack(data, word_offsets).dictionary_encode()
-        merged = pa.array(self._merge_all(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        merged = self._memo.ids_of(words.dictionary).cast(pa.large_binary())
         ids, id_offsets = unpack(merged.take(words.indices), TOKEN_ID)
         id_offsets = id_offsets[np.searchsorted(word_offsets, offsets)]
         if end_id is None:
@@ -81,18 +81,10 @@ class ByteLevelTokenizer:
         spans = [match.span() for start, end in rows for match in pattern.finditer(content, int(start), int(end))]
         return np.array(spans, np.int64).reshape(-1, 2)
 
-    def _merge_all(self, words: list[bytes]) -> list[bytes]:
-        if not 0 < len(self._remembered) < REMEMBERED_WORDS:
-            self._remembered = {text: array("I", [token]).tobytes() for text, token in self.special_ids.items()}
-        remembered, merge_word = self._remembered, self.merge_word
-
-        def merge(word: bytes) -> bytes:
-            ids = array("I", merge_word(word)).tobytes()
-            if len(word) <= 32:
-                remembered[word] = ids
-            return ids
-
-        return [ids or merge(word) for word, ids in zip(words, map(remembered.get, words))]
+    @cached_property
+    def _memo(self) -> WordMemo:
+        specials, merge_word = self.special_ids, self.merge_word
+        return WordMemo(lambda word: [specials[word]] if word in specials else merge_word(word))
 
 
 def word_bounds(data: np.ndarray, breaks: np.ndarray, classes: np.ndarray) -> np.ndarray:
