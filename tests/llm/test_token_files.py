@@ -52,6 +52,13 @@ def test_odd_rows_are_read_back_in_order_from_many_shards(spark, tmp_path):
     assert [doc_id for shard in in_files for doc_id in shard["doc_id"].to_pylist()] == [row[0] for row in expected]
 
 
+def test_a_shard_of_many_blocks_with_an_end_id_beyond_the_vocabulary(spark, tmp_path):
+    texts = [prose(random.Random(seed), 30_000) for seed in range(3)]
+    write_token_files(documents(spark, texts), str(tmp_path), end_id=70_000)
+    expected = [(doc_id, as_bytes([*token_ids(text), 70_000])) for doc_id, text in enumerate(texts)]
+    assert rows(read_token_files(spark, str(tmp_path)), "doc_id", "ids") == expected
+
+
 def test_an_empty_corpus_is_a_folder_without_shards_that_is_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path))
     assert rows(read_token_files(spark, str(tmp_path))) == []

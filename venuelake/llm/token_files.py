@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,11 @@ INDEX_FILE = "_index.json"
 MAGIC = b"VLT1"
 HEADER = "<4sIQQ"
 
+# Ranks are coded in blocks of this many, a multiple of four, so that the working arrays stay in the cache.
+_BLOCK_TOKENS = 1 << 16
 # For each control byte, which of the 16 bytes of its four ranks are stored.
 _STORED_BYTES = (np.arange(4) <= (np.arange(256)[:, None, None] >> 2 * np.arange(4)[:, None]) & 3).reshape(256, 16)
+_DATA_BYTES = _STORED_BYTES.sum(axis=1)
 
 
 def write_token_files(
@@ -51,11 +55,14 @@ def write_token_files(
     spark, target = docs.sparkSession, Folder(docs.sparkSession, folder)
     if target.last("*"):
         raise FileExistsError(f"{folder} is not empty")
+    tokenizer = ByteLevelTokenizer.broadcast(spark, tokenizer_path)
+    # Until they are ranked, the ids wait in a table, in as few bytes as the vocabulary allows.
+    id_type = np.min_scalar_type(max(tokenizer.value.greatest_id, end_id))
     with scratch_folder(spark) as scratch:
         with transient_shuffles(spark):
-            tokenized = store(_tokenize_in_order(docs, tokenizer_path, end_id), scratch)
-        ranked_ids = _ids_by_frequency(tokenized)
-        shards = _write_shards(_with_start(tokenized), target.uri(), ranked_ids, shard_tokens)
+            tokenized = store(_tokenize_in_order(docs, tokenizer, end_id, id_type), scratch)
+        ranked_ids = _ids_by_frequency(tokenized, id_type)
+        shards = _write_shards(_with_start(tokenized), id_type, target.uri(), ranked_ids, shard_tokens)
         totals = shards.agg(F.count("*").alias("shards"), *(F.sum(name).alias(name) for name in shards.columns))
         index = totals.fillna(0).first().asDict() | {"end_id": end_id, "ranked_ids": ranked_ids}
     target.create_text(INDEX_FILE, json.dumps(index))
@@ -70,7 +77,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.tokens").select("content")
 
     def work(batches: Batches) -> Batches:
-        return (decode_shard(content.as_buffer(), ranked_ids) for batch in batches for content in batch["content"])
+        contents = (content.as_buffer() for batch in batches for content in batch["content"])
+        return slices((decode_shard(content, ranked_ids) for content in contents), "ids")
 
     return map_batches(files, work, "doc_id long, start long, n_tokens long, ids binary")
 
@@ -98,21 +106,28 @@ def decode_shard(content: bytes | pa.Buffer, ranked_ids: np.ndarray) -> pa.Recor
     body = np.frombuffer(content, np.uint8, offset=struct.calcsize(HEADER))
     table, control, data = np.split(body, np.cumsum([16 * n_docs, (n_tokens + 3) // 4]))
     doc_ids, lengths = table.view("<i8").reshape(-1, 2).T
-    ids, offsets = ranked_ids[decode_ranks(control, data, n_tokens)], offsets_of(lengths)
+    ids, offsets = np.empty(n_tokens, TOKEN_ID), offsets_of(lengths)
+    for block, codes in zip(_blocks(ids, _BLOCK_TOKENS), _blocks(control, _BLOCK_TOKENS // 4)):
+        own, data = np.split(data, [_DATA_BYTES.take(codes).sum()])
+        block[:] = ranked_ids.take(decode_ranks(codes, own, len(block)))
     columns = {"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": lengths, "ids": pack(ids, offsets)}
     return pa.record_batch(columns)
 
 
-def _tokenize_in_order(docs: DataFrame, tokenizer_path: str | None, end_id: int) -> DataFrame:
-    """Sort before tokenizing, as texts are smaller than their ids. ``before`` counts the tokens within a ``part``."""
-    tokenizer = ByteLevelTokenizer.broadcast(docs.sparkSession, tokenizer_path)
+def _blocks(values: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.split(values, range(size, len(values), size))
+
+
+def _tokenize_in_order(docs: DataFrame, tokenizer: Broadcast, end_id: int, id_type: np.dtype) -> DataFrame:
+    """Sort first, as sampling the ranges would tokenize twice. ``before`` counts the tokens within a ``part``."""
 
     def work(batches: Batches) -> Batches:
         before = 0
         for rows in slices(batches, "text"):
             ids, offsets = tokenizer.value.encode(rows["text"], end_id)
             counts = {"before": before + offsets[:-1], "n_tokens": np.diff(offsets)}
-            yield pa.record_batch({"doc_id": rows["doc_id"], "part": rows["part"], **counts, "ids": pack(ids, offsets)})
+            packed = pack(ids.astype(id_type), offsets)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "part": rows["part"], **counts, "ids": packed})
             before += offsets[-1]
 
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
@@ -121,11 +136,11 @@ def _tokenize_in_order(docs: DataFrame, tokenizer_path: str | None, end_id: int)
     return map_batches(ordered.withColumn("part", F.spark_partition_id()), work, schema)
 
 
-def _ids_by_frequency(tokenized: DataFrame) -> list[int]:
+def _ids_by_frequency(tokenized: DataFrame, id_type: np.dtype) -> list[int]:
     """The ids that occur, most frequent first; at most as many as the vocabulary has."""
 
     def count(rows: pa.RecordBatch) -> dict:
-        counts = np.bincount(unpack(rows["ids"], TOKEN_ID)[0])
+        counts = np.bincount(unpack(rows["ids"], id_type)[0])
         return {"id": np.flatnonzero(counts), "count": counts[counts > 0]}
 
     counts = map_slices(tokenized.select("ids"), "ids", count, "id long, count long").groupBy("id").sum("count")
@@ -140,20 +155,21 @@ def _with_start(tokenized: DataFrame) -> DataFrame:
     return placed.select("doc_id", (F.col("shift") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
-def _write_shards(placed: DataFrame, uri: str, ranked_ids: list[int], shard_tokens: int) -> DataFrame:
+def _write_shards(placed: DataFrame, id_type: np.dtype, uri: str, ranked_ids: list[int], shard_tokens: int) -> DataFrame:
     rank_of = np.zeros(max(ranked_ids, default=0) + 1, TOKEN_ID)
     rank_of[ranked_ids] = np.arange(len(ranked_ids))
 
     def work(batches: Batches) -> Batches:
         files, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         files.create_dir(folder)
-        for shard in _gapless_shards(slices(batches, "ids", shard_tokens), shard_tokens):
-            ids, _ = unpack(shard["ids"], TOKEN_ID)
+        for shard in _gapless_shards(slices(batches, "ids", shard_tokens * id_type.itemsize // 4), shard_tokens):
+            ids, _ = unpack(shard["ids"], id_type)
+            control, data = zip(*(encode_ranks(rank_of.take(block)) for block in _blocks(ids, _BLOCK_TOKENS)))
             start, table = shard["start"][0].as_py(), np.stack([shard["doc_id"], shard["n_tokens"]], axis=1)
             header = struct.pack(HEADER, MAGIC, len(table), len(ids), start)
             unfinished = f"{folder}/{fresh_name('_unfinished')}"
             with files.open_output_stream(unfinished) as stream:
-                size = sum(map(stream.write, (header, table.astype("<i8"), *encode_ranks(rank_of[ids]))))
+                size = sum(map(stream.write, (header, table.astype("<i8"), *control, *data)))
             files.move(unfinished, f"{folder}/{start:020}.tokens")
             yield pa.record_batch({"documents": [len(table)], "tokens": [len(ids)], "bytes": [size]})
 
