@@ -40,6 +40,12 @@ def test_reports_on_bronze_scan_it_once_for_the_columns_they_need(session, awkwa
     assert "row_number(), 1, Partial" in plan
 
 
+@pytest.mark.parametrize(("name", "scans"), [("price_by_city", 1), ("plan_distribution", 3)])
+def test_pricing_reports_share_their_scans(session, awkward_dir, name, scans):
+    """The first pass over the prices is stored before the report's own plan starts."""
+    assert final_plan(QUERIES[name](session, awkward_dir)).count("FileScan") <= scans
+
+
 @pytest.mark.parametrize("name", ["service_changes", "null_profile", "dashboard_services", "gold_bridges"])
 def test_long_descriptions_are_not_read_where_ids_suffice(session, awkward_dir, name):
     assert "description" not in final_plan(QUERIES[name](session, awkward_dir))

@@ -2,22 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.operators.joins import attach
 
+ACCURACY = 10_000
 
-def median_per_key(frame: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+
+def median_per_key(frame: DataFrame, keys: Sequence[str], value: str, accuracy: int = ACCURACY) -> DataFrame:
     """Each key's ``median`` of a finite ``value`` and its ``row_count``.
 
     Spark's own ``median`` holds a group's values in one task's memory. Here a sketch first brackets the
     middle, with three times its rank error of 1 / ``accuracy`` to spare. Values outside the bracket are
     only counted, so a group sorts less than a thousandth of its rows, and the result is still exact.
     """
+    return median_within(frame, frame.groupBy(*keys).agg(*middle_bracket(value, accuracy)), keys, value)
+
+
+def middle_bracket(value: str, accuracy: int = ACCURACY) -> list[Column]:
+    """The aggregates ``low`` and ``high`` that enclose the median, for a pass that also computes other figures."""
     margin = 3 / accuracy
     sketch = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    brackets = frame.groupBy(*keys).agg(sketch[0].alias("low"), sketch[1].alias("high"))
+    return [sketch[0].alias("low"), sketch[1].alias("high")]
+
+
+def median_within(frame: DataFrame, brackets: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``median_per_key``, given each key's ``middle_bracket``."""
+    brackets = brackets.select(*keys, "low", "high")
     clamped = F.least(F.greatest(value, "low"), "high").alias("value")
     counted = attach(frame.select(*keys, value), brackets, keys).groupBy(*keys, clamped).count()
 

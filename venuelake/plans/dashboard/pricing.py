@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
 from venuelake.functions.scalars import finite_positive, is_finite
-from venuelake.operators.joins import attach, row_count, union_all
-from venuelake.operators.medians import median_per_key
+from venuelake.operators.joins import attach, row_count
+from venuelake.operators.medians import median_within, middle_bracket
 from venuelake.operators.ranking import top_per_key
 from venuelake.plans.lake.silver import tier_prices
-from venuelake.plans.lake.snapshot import club_cities, club_ids, listed_plans
+from venuelake.plans.lake.snapshot import club_ids, listed_plans
 from venuelake.schemas import PRICE_COLUMNS
 from venuelake.sources.tables import Datasets
+from venuelake.sources.workspace import materialize
 
 CITY_TIER = ["city_state", "tier"]
 
@@ -29,18 +30,18 @@ def plans_and_pricing(silver: Datasets) -> DataFrame:
 
 def plan_distribution(silver: Datasets) -> DataFrame:
     """Each plan's clubs, their share of all clubs, their cities, and the clubs that offer no other plan."""
-    listed, clubs = listed_plans(silver), club_ids(silver)
-    per_club = listed.groupBy("location_id").agg((F.count("*") == 1).alias("is_sole_plan")).join(clubs, "location_id")
-    offers = attach(listed, per_club, ["location_id"])
-    in_cities = listed.join(club_cities(silver), "location_id").select("plan_name", "city_state").distinct()
-    every_plan = silver["club_plans"].select("plan_name").where("plan_name IS NOT NULL")
-    mentions = union_all([offers, in_cities, every_plan])
-    plans = mentions.groupBy("plan_name").agg(
-        F.count("location_id").alias("clubs"),
-        F.count("city_state").alias("cities"),
-        F.count_if("is_sole_plan").alias("sole_plan_clubs"),
+    listed = silver["club_plans"].where("plan_name IS NOT NULL").select("location_id", "plan_name").distinct()
+    # Comparing names rather than counting rows lets both uses of the plans share one scan and shuffle.
+    per_club = listed.groupBy("location_id").agg((F.min("plan_name") == F.max("plan_name")).alias("is_sole_plan"))
+    places = silver["clubs"].where("location_id IS NOT NULL").select("location_id", "city_state").distinct()
+    # Adaptive execution splits a hot club only if both sides of the last join come straight out of a shuffle.
+    clubs = attach(places, per_club, ["location_id"]).hint("rebalance").withColumn("club", F.col("location_id"))
+    plans = attach(listed, clubs, ["location_id"], "left").groupBy("plan_name").agg(
+        F.count_distinct("club").alias("clubs"),
+        F.count_distinct("city_state").alias("cities"),
+        F.count_distinct(F.when(F.col("is_sole_plan"), F.col("club"))).alias("sole_plan_clubs"),
     )
-    share = F.try_divide("clubs", row_count(clubs)).alias("club_share")
+    share = F.try_divide("clubs", row_count(club_ids(silver))).alias("club_share")
     return plans.select("plan_name", "clubs", share, "cities", "sole_plan_clubs")
 
 
@@ -62,9 +63,10 @@ def _price_range() -> list[Column]:
 def price_by_city(clubs: DataFrame) -> DataFrame:
     """The range, mean and exact median of the finite prices of each city and tier, against the network."""
     prices = tier_prices(clubs, "city_state").where(is_finite("price"))
-    ranges = prices.groupBy(*CITY_TIER).agg(*_price_range())
-    cities = attach(ranges, median_per_key(prices, CITY_TIER, "price"), CITY_TIER)
-    four_tiers = F.broadcast(prices.groupBy("tier").agg(F.avg("price").alias("network_price")))
+    sums = F.count("*").alias("priced"), F.sum("price").alias("price_sum")
+    ranges = materialize(prices.groupBy(*CITY_TIER).agg(*_price_range(), *sums, *middle_bracket("price")))
+    cities = attach(ranges, median_within(prices, ranges, CITY_TIER, "price"), CITY_TIER)
+    four_tiers = F.broadcast(ranges.groupBy("tier").agg((F.sum("price_sum") / F.sum("priced")).alias("network_price")))
     return cities.join(four_tiers, "tier").select(
         *CITY_TIER,
         F.col("row_count").alias("clubs"),
