@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, token_ids
 from tests.support import frame, in_order, rows, stored_rows
@@ -79,3 +80,9 @@ def test_the_sample_is_packed_into_the_fewest_possible_sequences(spark, sample_d
     found = rows(placed, "doc_id", "piece", "start", "length", "ids_crc32")
     assert found == [(*piece[:4], zlib.crc32(piece[4])) for piece in expected]
     assert checked_sequences(placed, 2048) == -(-sum(piece[3] for piece in expected) // 2048)
+
+
+def test_pieces_that_fit_no_sequence_are_refused(spark):
+    pieces = frame(spark, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], "doc_id long, piece int, length long")
+    with pytest.raises(ValueError, match="3 pieces"):
+        place_pieces(pieces, capacity=8)

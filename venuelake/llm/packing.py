@@ -70,13 +70,19 @@ def place_pieces(
     separate Spark groups. After each epoch, an island's best packing migrates to the next island of its ring. An
     island rests once it reaches the least possible number of sequences. No lot is packed worse than by best fit in
     decreasing length. All chance comes from ``seed``, so repeated tasks and runs agree.
+
+    A length that is null, below 1 or above ``capacity`` is an error; ``cut_pieces`` never gives one.
     """
     row = fresh_name("row")
     pieces = store(pieces.withColumn(row, F.monotonically_increasing_id()), work_folder(pieces.sparkSession, "pieces"))
     items = pieces.select(F.col(row).alias("row"), F.col("length").cast("long"), "doc_id", "piece")
     items = number_rows(items, ["length", "doc_id", "piece", "row"], "rank")
     short = F.col("length") < capacity
-    n_lots = max(-(-pieces.where(short).count() // lot_pieces), 1)
+    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
+    n_short, n_misfits = pieces.agg(F.count_if(short), F.count_if(~fits)).first()
+    if n_misfits:
+        raise ValueError(f"{n_misfits} pieces have no length from 1 to {capacity}")
+    n_lots = max(-(-n_short // lot_pieces), 1)
     seat = {"lot": F.col("rank") % n_lots, "slot": F.expr(f"rank div {n_lots}")}
     dealt = items.where(short).withColumns(seat)
 
