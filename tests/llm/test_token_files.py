@@ -59,6 +59,16 @@ def test_a_shard_of_many_blocks_with_an_end_id_beyond_the_vocabulary(spark, tmp_
     assert rows(read_token_files(spark, str(tmp_path)), "doc_id", "ids") == expected
 
 
+def test_a_folder_with_a_cut_or_missing_shard_is_refused(spark, tmp_path):
+    write_token_files(documents(spark, ["one two", "three four"]), str(tmp_path), shard_tokens=1)
+    shard = min(tmp_path.glob("*.tokens"))
+    # The damage is made up for the test.
+    for damage in (lambda: shard.write_bytes(shard.read_bytes()[:-1]), shard.unlink):
+        damage()
+        with pytest.raises(ValueError, match="its index lists"):
+            read_token_files(spark, str(tmp_path))
+
+
 def test_an_empty_corpus_is_a_folder_without_shards_that_is_not_overwritten(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path))
     assert rows(read_token_files(spark, str(tmp_path))) == []

@@ -71,16 +71,21 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document of a finished folder: ``doc_id``, ``start`` (tokens before it), ``n_tokens`` and ``ids``.
 
-    ``ids`` is binary: little-endian unsigned 32-bit integers.
+    ``ids`` is binary: little-endian unsigned 32-bit integers. Shards that differ from the index in number or total
+    size, as after an interrupted copy, are an error.
     """
-    ranked_ids = np.array(json.loads(Folder(spark, folder).read_text(INDEX_FILE))["ranked_ids"], TOKEN_ID)
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.tokens").select("content")
+    index = json.loads(Folder(spark, folder).read_text(INDEX_FILE))
+    ranked_ids, listed = np.array(index["ranked_ids"], TOKEN_ID), (index["shards"], index["bytes"])
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.tokens")
+    found = tuple(files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
+    if found != listed:
+        raise ValueError(f"the shards and bytes in {folder} are {found}, but its index lists {listed}")
 
     def work(batches: Batches) -> Batches:
         contents = (content.as_buffer() for batch in batches for content in batch["content"])
         return slices((decode_shard(content, ranked_ids) for content in contents), "ids")
 
-    return map_batches(files, work, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(files.select("content"), work, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
