@@ -1,6 +1,8 @@
 """Probable duplicates against planted ones and against relistings that exact links prove."""
 
+import math
 import random
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -73,3 +75,43 @@ def test_hand_entered_listings_are_matched_with_crawled_clubs_and_with_each_othe
     data_dir = write_tables(tmp_path, bronze_records=crawled, manual_listings=manual)
     found = QUERIES["manual_listing_matches"](spark, data_dir)
     assert rows(found, "location_id", "duplicate_of", "duplicate_is_manual") == [(900, 1, False), (903, 902, True)]
+
+
+def test_hand_entered_matches_and_their_components_are_those_of_comparing_all_pairs(spark, tmp_path):
+    draw = random.Random(4)
+
+    def text(*stems: str) -> str | None:
+        return draw.choice([None, " ", *(stem + draw.choice(["", "", "s", " 2", " del sur"]) for stem in stems * 2)])
+
+    def likeness(*texts: str | None) -> float:
+        a, b = ({f" {value} "[n : n + 3] for n in range(len((value or "").strip()))} for value in texts)
+        return len(a & b) / max(len(a | b), 1)
+
+    def score(a: tuple, b: tuple) -> float:
+        closeness = max(1 - 6371 * math.radians(abs(a[2] - b[2])) / 0.3, 0) if a[2] and b[2] else 0
+        return sum(sorted([likeness(a[0], b[0]), likeness(a[1], b[1]), closeness])[1:]) / 2
+
+    def listing(club: int) -> dict:
+        name, street, north = clubs[club]
+        texts = {"club_name": name, "address_first_line": street, "city_state": f"town {club}"}
+        place = {"latitude": north and str(north), "longitude": "10"}
+        return {"location_id": club if club >= 900 else str(club), **texts, **place}
+
+    # Names, addresses and the slips in them are made up for the test. No two listings agree on their city.
+    names, streets = ("parque central", "mirador alto", "lago"), ("calle luna 4", "camino real 18", "via 9")
+    places = [None, 10.0, 50.0] * 10 + [draw.gauss(10, 0.002) for _ in range(60)]
+    clubs = {club: (text(*names), text(*streets), draw.choice(places)) for club in [*range(10, 70), *range(910, 970)]}
+    # Only the match of the two crawled clubs connects 900 with 901.
+    clubs |= {1: ("cumbre", "plaza sol", 20.0), 2: ("cumbre", "ronda 77", 20.0)}
+    clubs |= {900: ("cumbre", "plaza sol", None), 901: ("cumbre", "ronda 77", 30.0)}
+    links = [(b, a) for a, b in combinations(sorted(clubs), 2) if score(clubs[a], clubs[b]) >= 0.7]
+    component = {club: club for club in clubs}
+    for link in links:
+        low, high = sorted(map(component.get, link))
+        component = {club: low if first == high else first for club, first in component.items()}
+
+    crawled, manual = ([listing(club) for club in clubs if (club >= 900) == by_hand] for by_hand in (False, True))
+    data_dir = write_tables(tmp_path, bronze_records=crawled, manual_listings=manual)
+    found = rows(QUERIES["manual_listing_matches"](spark, data_dir), "location_id", "duplicate_of", "component_id")
+    assert found[:2] == [(900, 1, 1), (901, 2, 1)]
+    assert found == sorted((later, earlier, component[later]) for later, earlier in links if later >= 900)

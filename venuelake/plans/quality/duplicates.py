@@ -4,14 +4,15 @@ There are three signals: the trigram similarity of names, that of addresses, and
 often changes one of them, so the ``score`` of two listings is the mean of their best two.
 """
 
-from itertools import count
+from itertools import count, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelake.functions.geo import arc_km, chord, grid_cell, is_valid_position, point
+from venuelake.functions.geo import AXES, arc_km, chord, grid_cell, is_valid_position, point
 from venuelake.functions.nested import struct_with
 from venuelake.functions.text import fold_text, jaccard, minhashes, trigrams
+from venuelake.operators.components import with_component
 from venuelake.operators.decoding import with_column_once
 from venuelake.operators.joins import attach, union_all
 from venuelake.operators.ranking import first_per_key
@@ -26,6 +27,9 @@ MIN_SCORE = 0.7
 BANDS = 8
 HASHES_PER_BAND = 2
 
+# The exact search looks this far below the least score, so that rounding loses no pair right at it.
+_SLACK = 1e-6
+
 PAIR = ["location_id", "duplicate_of"]
 EVIDENCE = ["club_name", "duplicate_name", "name_similarity", "address_similarity", "distance_km"]
 
@@ -52,16 +56,89 @@ def likely_duplicates(records: DataFrame, min_score: float = MIN_SCORE) -> DataF
 
 
 def match_manual_listings(manual: DataFrame, records: DataFrame) -> DataFrame:
-    """``likely_duplicates`` among hand-entered listings and crawled records, for the pairs with a hand-entered side.
+    """Every pair of ids with a hand-entered side that reaches ``MIN_SCORE``, with its best evidence and ``score``.
 
-    The two have separate ids. ``is_manual`` and ``duplicate_is_manual`` tell which side was entered by hand.
+    Hand-entered listings and crawled records have separate ids. ``is_manual`` and ``duplicate_is_manual`` tell which
+    side was entered by hand. ``component_id`` is the smallest id that matches lead to, also those between two crawled
+    clubs. The search is exact, and listings of one ``form``, with equal texts and position, are searched for once.
     """
     raw = manual.withColumn("location_id", F.col("location_id").cast("string"))
-    pairs, ids = likely_duplicates(records.select(*raw.columns).union(raw)), manual.select("location_id", F.lit(True))
-    flags = dict(zip(PAIR, ("is_manual", "duplicate_is_manual")))
-    for side, flag in flags.items():
-        pairs = attach(pairs, ids.toDF(side, flag), [side], "left").fillna(False, flag)
-    return pairs.where(" OR ".join(flags.values()))
+    listings, signals = materialize(_listings(records.select(*raw.columns).union(raw))), ["name", "address", "point"]
+    firsts = F.min("listing").alias("form"), F.min("location_id").alias("first_id")
+    forms = materialize(listings.groupBy(*signals).agg(*firsts))
+    members = attach(listings, forms, signals).select("form", "location_id", "club_name").distinct()
+    by_hand = manual.select("location_id", F.lit(True).alias("is_manual")).distinct()
+    members = materialize(attach(members, by_hand, ["location_id"], "left").fillna(False, "is_manual"))
+    matches = materialize(_matching_forms(forms))
+    return attach(_manual_pairs(matches, members), _components(matches, members), ["location_id"])
+
+
+def _matching_forms(forms: DataFrame) -> DataFrame:
+    """Each ``form`` with every ``other`` up to itself that reaches ``MIN_SCORE``, and the other's ``first_id``."""
+    pairs = _candidates(forms).union(forms.select("form", "form"))
+    described = forms.select("form", F.struct("*")).hint("merge")
+    pairs = attach(attach(pairs, described.toDF("form", "a"), ["form"]), described.toDF("other", "b"), ["other"])
+    return _with_score(pairs.select("form", "other", "b.first_id", *_signals())).where(F.col("score") >= MIN_SCORE)
+
+
+def _candidates(forms: DataFrame) -> DataFrame:
+    """Pairs of a ``form`` and a smaller ``other``, among them all that reach ``MIN_SCORE``.
+
+    The best signal of a match is at least that score, and the second at least twice the score less 1. So the names
+    or the addresses are very similar, or one of them is fairly similar and the positions are close.
+    """
+    best = MIN_SCORE - _SLACK
+    reach, side = (1 - best) * NEARBY_KM, 2 * NEARBY_KM
+    corners = (
+        struct_with(**{axis: F.col("point")[axis] + step for axis, step in zip(AXES, steps)})
+        for steps in product((-reach, reach), repeat=len(AXES))
+    )
+    grams = materialize(_ranked_trigrams(forms))
+    placed = grams.where("point IS NOT NULL")
+    within_reach = F.explode(F.array_distinct(F.array(*(grid_cell(corner, side) for corner in corners))))
+    around, at = placed.withColumn("cell", within_reach), placed.withColumn("cell", grid_cell(F.col("point"), side))
+    return _prefix_join(grams, grams, best).union(_prefix_join(around, at, 2 * best - 1, "cell")).distinct()
+
+
+def _ranked_trigrams(forms: DataFrame) -> DataFrame:
+    """Each ``gram`` of each name and address of ``size`` trigrams. ``rest`` counts it and the more common ones."""
+    grams = forms.select("form", "point", F.posexplode(F.array("name", "address")).alias("field", "grams"))
+    grams = grams.select("form", "point", "field", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+    counted = attach(grams.hint("merge"), grams.groupBy("field", "gram").count(), ["field", "gram"])
+    commonest_first = Window.partitionBy("form", "field").orderBy(F.desc("count"), "gram")
+    return counted.withColumn("rest", F.row_number().over(commonest_first)).where("count > 1").drop("count")
+
+
+def _prefix_join(later: DataFrame, earlier: DataFrame, similarity: float, *keys: str) -> DataFrame:
+    """The forms that agree in ``keys`` and have, from a shared trigram on, enough left to reach ``similarity``."""
+    in_prefix = F.col("rest") >= similarity * F.col("size")
+    a, b = later.where(in_prefix).alias("a"), earlier.where(in_prefix).alias("b")
+    needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size"))
+    pairs = a.join(b.hint("merge"), ["field", "gram", *keys]).where("a.form > b.form")
+    return pairs.where(F.least("a.rest", "b.rest") >= needed).select("a.form", F.col("b.form").alias("other"))
+
+
+def _manual_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """The ids behind matching forms. Starting from the hand-entered side, copies among the crawled are never paired."""
+    mirrored = matches.where("form != other").withColumns({"form": F.col("other"), "other": F.col("form")})
+    sides = members.select("form", F.struct("location_id", "club_name", "is_manual").alias("a"))
+    pairs = matches.unionByName(mirrored).join(sides.where("a.is_manual"), "form")
+    pairs = pairs.join(sides.toDF("other", "b"), "other").where("a.location_id != b.location_id")
+    later, earlier = F.greatest("a", "b"), F.least("a", "b")
+    names = {"location_id": "duplicate_of", "club_name": "duplicate_name", "is_manual": "duplicate_is_manual"}
+    pairs = pairs.withColumns({name: later[name] for name in names} | {names[name]: earlier[name] for name in names})
+    pairs = pairs.select(*PAIR, *EVIDENCE, "score", "is_manual", "duplicate_is_manual")
+    return first_per_key(pairs, PAIR, [F.desc("score"), *EVIDENCE])
+
+
+def _components(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``location_id`` with the smallest id that it is connected with, as ``component_id``."""
+    # A form that matches any other matches itself too, which ties all its ids to the first.
+    own = matches.where("form = other").select("form", F.col("first_id").alias("a"))
+    ends = members.select("form", F.col("location_id").alias("b")).union(matches.select("form", "first_id"))
+    ids = with_component(members.select("location_id").distinct(), "location_id", attach(ends, own, ["form"]))
+    smallest = ids.groupBy("component").agg(F.min("location_id").alias("component_id"))
+    return attach(ids, smallest, ["component"]).drop("component")
 
 
 def _listings(records: DataFrame) -> DataFrame:
@@ -116,10 +193,21 @@ def _compared_with_first(blocks: DataFrame, listings: DataFrame) -> DataFrame:
         F.col("b.location_id").alias("duplicate_of"),
         F.col("a.club_name").alias("club_name"),
         F.col("b.club_name").alias("duplicate_name"),
+        *_signals(),
+    )
+    return _with_score(evidence)
+
+
+def _signals() -> list[Column]:
+    """How alike the structs ``a`` and ``b`` are in name and address, and how far apart."""
+    return [
         jaccard(F.col("a.name"), F.col("b.name")).alias("name_similarity"),
         jaccard(F.col("a.address"), F.col("b.address")).alias("address_similarity"),
         arc_km(chord(F.col("a.point"), F.col("b.point"))).alias("distance_km"),
-    )
+    ]
+
+
+def _with_score(evidence: DataFrame) -> DataFrame:
     signals = "name_similarity", "address_similarity", 1 - F.col("distance_km") / NEARBY_KM
     ranked = F.sort_array(F.array(*(F.greatest(signal, F.lit(0.0)) for signal in signals)), asc=False)
     return evidence.withColumn("score", (ranked[0] + ranked[1]) / 2)
