@@ -69,6 +69,23 @@ def test_given_seeds_teach_a_new_kind(spark):
     assert discovered(PersonalDataFinder(seeds=seeds), spark, texts) == expected
 
 
+def test_short_numbers_and_spelled_addresses_are_found_in_trusted_slots_only(spark):
+    texts = [f"{word} +1 555 010 {n:04}" for n in range(30) for word in ("tel:", "call")]
+    texts += [f"mail: jo{n}@example.org" for n in range(30)] + [f"call {n} times" for n in range(200)]
+    texts += ["tel: 112, see page 112", "tel: none", "mail: jo dot doe at example dot org today", "call 555-0199"]
+    masked = [text for _, text in rows(PersonalDataFinder().mask(documents(spark, texts)), "doc_id", "text")]
+    assert masked[-5:] == [texts[-5], "tel: <PHONE>, see page 112", "tel: none", "mail: <EMAIL> today", "call <PHONE>"]
+
+
+def test_given_seeds_of_any_form_are_found_and_teach_their_slots(spark):
+    given = [(f"user_{letter}", "handle") for letter in "abcdefghijklmnopqrst"] + [(f"A{n}", "desk") for n in range(20)]
+    texts = [f"😀 the {kind} {value} is new" for value, kind in given]
+    texts += ["the handle Quokka left", "at desk 7b", "a quokka met JO O'DOE (jr.) at 7b", "banjo o'doe (jr.)", None]
+    seeds = frame(spark, [*given, ("Jo O'Doe (Jr.)", "name"), (None, "name")], "value string, kind string")
+    expected = {seed[::-1] for seed in given} | {("handle", "Quokka"), ("desk", "7b"), ("name", "JO O'DOE (jr.)")}
+    assert discovered(PersonalDataFinder(seeds=seeds), spark, texts) == expected
+
+
 def test_masking_odd_long_and_overlapping_cases(spark):
     cases = {
         "😀 jo@example.org, 10.0.0.1.": "😀 <EMAIL>, <IP>.",

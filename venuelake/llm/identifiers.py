@@ -3,7 +3,8 @@
 The patterns are possessive and start only where a match can, so they take linear time and no stack on any text.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from venuelake.llm.expressions import let, running
 
-MIN_CANDIDATE_LENGTH = 6
+MIN_DISTINCTIVE_LENGTH = 6
 CONTEXT_CHARACTERS = 48
 
 # A token with a digit or an at sign. Groups of digits with a space or bracket between them are one token.
@@ -19,6 +20,14 @@ CANDIDATE = (
     r"(?<![\p{L}_%+(./-])[\p{L}_%+(./-]*+[0-9@]"
     r"(?:[\p{L}0-9]|[_%+./@-](?=[\p{L}0-9])|(?<=[0-9])[ ()]{1,2}+(?=[0-9]))*+"
 )
+# An address like "jo at example dot org". The dotted words before the "at" start at the first of them.
+SPELLED_ADDRESS = (
+    r"(?i:(?<![\p{L}0-9._%+-])(?<![\p{L}0-9] dot )[\p{L}0-9._%+-]++(?: dot [\p{L}0-9._%+-]++)*+"
+    r" at [\p{L}0-9-]++(?: dot [\p{L}0-9-]++)++)"
+)
+WORD = r"\p{L}(?:[\p{L}\p{M}]|[_.-](?=\p{L}))*+"
+# Every well-formed identifier and every candidate holds this.
+SIGN = "[0-9@]| (?i:dot) "
 
 
 class Kind(NamedTuple):
@@ -80,8 +89,32 @@ def span(kind: Column, start: Column, end: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """``value``, ``start``, ``end`` and the text ``before`` and ``after`` of each token that may be an identifier."""
-    tokens = _matches(text, "[0-9@]", CANDIDATE)
-    return F.filter(tokens, lambda token: token["end"] - token["start"] >= MIN_CANDIDATE_LENGTH)
+    return F.concat(_matches(text, "[0-9@]", CANDIDATE), _matches(text, " (?i:dot) ", SPELLED_ADDRESS))
+
+
+def all_tokens(text: Column, phrases: Sequence[str]) -> Column:
+    """The ``candidates``, and in the same form every word and each of the ``phrases``, in any case."""
+    literal = (rf"(?<![\p{{L}}0-9])(?iu:{re.escape(phrase)})(?![\p{{L}}0-9])" for phrase in sorted(phrases)[::-1])
+    tokens = _matches(text, r"\S", "|".join([*literal, SPELLED_ADDRESS, CANDIDATE, WORD]))
+
+    def in_context(characters: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        # These tokens follow each other, so their contexts reach beyond the gaps between them.
+        def widened(token: Column) -> Column:
+            before = between(F.greatest(token["start"] - CONTEXT_CHARACTERS, F.lit(0)), token["start"])
+            after = between(token["end"], token["end"] + CONTEXT_CHARACTERS)
+            return token.withField("before", before).withField("after", after)
+
+        return F.transform(tokens, widened)
+
+    return F.concat(candidates(text), let(F.split(text, ""), in_context))
+
+
+def is_distinctive(value: Column) -> Column:
+    """Whether a token means the same wherever it stands, unlike a word or a short number."""
+    return (F.length(value) >= MIN_DISTINCTIVE_LENGTH) & value.rlike("[0-9@]")
 
 
 def kind_of(value: Column) -> Column:

@@ -5,10 +5,16 @@ distinct tokens form a graph, on which confidence is passed back and forth: a pa
 its tokens are of that kind, and lends its confidence to its unknown tokens, which then vouch for their other patterns.
 That finds, say, phone numbers without a country code. Only SQL functions are used.
 
+A distinctive token, one of six or more characters with a digit or an at sign, is then found wherever it stands, and so
+is a given seed of any form. Shorter tokens, words and addresses like ``jo at example dot org`` are found only in the
+slot of a trusted pattern: ``tel: 112`` says nothing about ``page 112``. A pattern is trusted for plain words only if
+given seeds show that words in its slot are identifiers, so ``tel: none`` stays.
+
 A null text counts as empty, and texts of any length are searched whole. Each row gets its own result, also if its id
 is null or repeated. Copies of a text add no evidence. Columns other than ``doc_id`` and ``text`` play no part.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +22,20 @@ from pyspark.sql import functions as F
 
 from venuelake.llm.documents import rewrite, text_key
 from venuelake.llm.expressions import let, running
-from venuelake.llm.identifiers import KINDS, base_spans, candidates, is_lookalike, kind_of, span
+from venuelake.llm.identifiers import (
+    CANDIDATE,
+    KINDS,
+    SIGN,
+    SPELLED_ADDRESS,
+    WORD,
+    all_tokens,
+    base_spans,
+    candidates,
+    is_distinctive,
+    is_lookalike,
+    kind_of,
+    span,
+)
 from venuelake.operators.joins import attach
 from venuelake.sources.workspace import materialize
 
@@ -35,6 +54,7 @@ class PersonalDataFinder:
     """How sure a pattern must be, and how many steps away from the seeds a discovery may lie.
 
     ``seeds`` may name further known identifiers by ``value`` and ``kind``, also of new kinds such as customer numbers.
+    Those that are not one token, like a full name, become part of the search pattern, so each of them costs time.
     """
 
     min_confidence: float = 0.6
@@ -57,21 +77,33 @@ class PersonalDataFinder:
         return rewrite(docs, edits.distinct(), _masked)
 
     def _spans(self, docs: DataFrame) -> DataFrame:
-        # Most texts have neither digit nor at sign, and one cheap look settles them.
-        searched = F.when(F.col("text").rlike("[0-9@]"), F.col("text")).otherwise("")
-        found = let(searched, lambda text: F.struct(base_spans(text).alias("base"), candidates(text).alias("tokens")))
+        sign, tokens = self._search()
+        # Most texts lack the sign, and one cheap look settles them.
+        searched = F.when(F.col("text").rlike(sign), F.col("text")).otherwise("")
+        found = let(searched, lambda text: F.struct(base_spans(text).alias("base"), tokens(text).alias("tokens")))
         scanned = materialize(docs.select(text_key().alias("key"), found.alias("found")))
 
         mentions = scanned.select("key", F.inline("found.tokens")).withColumn("token", F.lower("value"))
-        labels = self._bootstrap(mentions).where(~F.col("by_form")).select("token", "kind")
-        discovered = attach(mentions, labels, ["token"]).groupBy("key")
+        labels, trusted = self._bootstrap(mentions)
+        anywhere = attach(mentions, labels.where(~F.col("by_form")), ["token"]).select("key", "start", "end", "kind")
+        discovered = anywhere.unionByName(_in_trusted_slots(mentions, labels, trusted)).groupBy("key")
         discovered = discovered.agg(F.collect_set(span(F.col("kind"), F.col("start"), F.col("end"))).alias("more"))
         joined = scanned.select("key", F.col("found.base").alias("base_spans")).join(discovered, "key", "left")
         spans = F.coalesce(_in_order(F.concat("base_spans", "more")), "base_spans")
         return joined.select("key", "base_spans", spans.alias("spans"))
 
-    def _bootstrap(self, mentions: DataFrame) -> DataFrame:
-        """``token``, ``kind``, ``confidence`` and ``by_form`` for the seeds, lookalikes and discoveries.
+    def _search(self) -> tuple[str, Callable[[Column], Column]]:
+        """The sign of a text worth searching, and how to get its tokens. Only given seeds can make words matter."""
+        if self.seeds is not None:
+            value = F.col("value")
+            others = self.seeds.where(value.rlike(r"\S") & ~value.rlike(rf"^(?:{CANDIDATE}|{SPELLED_ADDRESS})\z"))
+            if not others.isEmpty():
+                rows = others.where(~value.rlike(rf"^{WORD}\z")).select(value.cast("string")).distinct().collect()
+                return r"\S", lambda text: all_tokens(text, [row[0] for row in rows])
+        return SIGN, candidates
+
+    def _bootstrap(self, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``token``, ``kind``, ``confidence`` and ``by_form`` of seeds, lookalikes and discoveries; trusted patterns.
 
         All sums are taken before their shuffles and all joins can split a hot key, so neither a ubiquitous pattern
         nor a ubiquitous token burdens one task.
@@ -79,16 +111,17 @@ class PersonalDataFinder:
         edges = materialize(mentions.select("token", F.explode(_patterns()).alias("pattern")).dropna().distinct())
         known = materialize(self._known_tokens(mentions))
         labels, total = known, 0.0
+        trusted = self._trusted_patterns(attach(edges, known, ["token"])).limit(0)
         for _ in range(self.max_steps):
-            graph = attach(edges, labels, ["token"], "left")
-            offers = attach(edges, self._trusted_patterns(graph), ["pattern"])
+            trusted = materialize(self._trusted_patterns(attach(edges, labels, ["token"], "left")))
+            offers = attach(edges.where(is_distinctive(F.col("token"))), trusted, ["pattern"])
             best = offers.groupBy("token").agg(F.max(F.struct("confidence", "kind")).alias("best"))
             discoveries = materialize(best.join(known, "token", "left_anti").select("token", "best.*"))
             labels = known.unionByName(discoveries.withColumn("by_form", F.lit(False)))
             previous, total = total, discoveries.agg(F.sum("confidence")).first()[0] or 0.0
             if abs(total - previous) < SETTLED:
                 break
-        return labels
+        return labels, trusted
 
     def _known_tokens(self, mentions: DataFrame) -> DataFrame:
         token = F.col("token")
@@ -114,15 +147,29 @@ class PersonalDataFinder:
         return patterns.where(F.col("confidence") >= self.min_confidence)
 
 
+def _in_trusted_slots(mentions: DataFrame, labels: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``key``, ``start``, ``end`` and ``kind`` of the unlabelled mentions that a pattern of their own vouches for."""
+    slots = mentions.where(~is_distinctive(F.col("token"))).withColumn("pattern", F.explode(_patterns()))
+    offers = attach(slots.where("pattern IS NOT NULL"), trusted, ["pattern"])
+    offers = attach(offers, labels.select("token", "by_form"), ["token"], "left").where("by_form IS NULL")
+    return offers.groupBy("key", "start", "end").agg(F.max(F.struct("confidence", "kind"))["kind"].alias("kind"))
+
+
 def _patterns() -> Column:
-    """A mention's patterns within its line: the word before it, the two words before, and the words on both sides."""
+    """A mention's patterns within its line: the word before it, the two words before, and the words on both sides.
+
+    Each earns its trust apart for distinctive tokens, for candidates of any length and for plain words. So many
+    harmless short numbers or words in a slot do not hide the long identifiers in it.
+    """
 
     def words(side: str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract(F.lower(side), pattern, 1), F.lit(""))
 
     one, two = words("before", r"(?<!\S)(\S++)\h*+\z"), words("before", r"(?<!\S)(\S++\h++\S++)\h*+\z")
-    slot, following = F.lit(" _ "), words("after", r"^\h*+(\S++)")
-    return F.array(F.concat(one, slot), F.concat(two, slot), F.concat(one, slot, following))
+    token, following = F.col("token"), words("after", r"^\h*+(\S++)")
+    slots = F.when(is_distinctive(token), " _ "), F.when(token.rlike(SIGN), " ANY ").otherwise(" WORD ")
+    around = (one, F.lit("")), (two, F.lit("")), (one, following)
+    return F.array(*(F.concat(left, slot, right) for slot in slots for left, right in around))
 
 
 def _wilson(successes: Column, trials: Column) -> Column:
