@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from venuelake.llm.boilerplate import drop_boilerplate
 from venuelake.llm.documents import read_corpus
-from venuelake.llm.language import LanguageProfiles, keep_identified
+from venuelake.llm.language import LanguageProfiles, keep_typical
 from venuelake.llm.near_duplicates import JaccardJoin
 from venuelake.llm.packing import assemble, cut_pieces, place_pieces
 from venuelake.llm.personal_data import PersonalDataFinder
@@ -21,7 +21,7 @@ from venuelake.sources.workspace import scratch_folder, store, work_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that resemble none or have no letter."""
-    return keep_identified(docs, LanguageProfiles.learn(docs))
+    return keep_typical(docs, LanguageProfiles.learn(docs))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

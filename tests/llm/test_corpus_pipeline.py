@@ -1,6 +1,7 @@
 """The five stages together. All documents and identifiers are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ from pyspark.sql import types as T
 
 import corpus_pipeline
 from tests.llm.corpus import tokenizer
-from tests.support import arrow_table, frame, rows
+from tests.support import arrow_table, frame, rows, stored_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
 
@@ -34,6 +35,31 @@ def test_every_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_pa
     assert {doc_id: tokenizer().decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 
+def test_unlearned_languages_and_gibberish_go_while_short_and_repetitive_texts_stay(spark, sample_dir):
+    chance = random.Random(2)
+    lessons = [(doc["text"], doc["lang"]) for doc in stored_rows(sample_dir, "documents")]
+    clean = [(" ".join(text.split()[: 5 + n % 20]), None) for n, (text, _) in enumerate(lessons[:200])]
+    clean += [("the " * 500, None), ("The children are playing in the garden while their mother makes dinner", None)]
+    # The Italian and Dutch sentences and the gibberish are made up for the test.
+    foreign = [
+        "I bambini giocano nel giardino mentre la madre prepara la cena e il nonno legge il giornale seduto vicino "
+        "alla finestra della cucina, aspettando che gli amici arrivino dalla stazione con i regali per tutti",
+        "De kinderen spelen in de tuin terwijl hun moeder het avondeten klaarmaakt en opa bij het raam van de keuken "
+        "de krant zit te lezen, wachtend op zijn vrienden die vanavond met cadeaus voor iedereen op bezoek komen",
+        *(" ".join("".join(chance.choices(string.ascii_lowercase, k=5)) for _ in range(n)) for n in (100, 3000)),
+    ]
+    texts = [*lessons, *clean, *((text, label) for text in foreign for label in (None, "fr"))]
+    docs = frame(spark, [(n, text, label, None, None, "extra") for n, (text, label) in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert rows(kept, "doc_id") == [(n,) for n in range(len(lessons) + len(clean))]
+
+
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_language(spark):
+    content = [(n, text, "en", None, None, "extra") for n in (None, 1, 1) for text in ("the garden", "42", None)]
+    docs = frame(spark, content, SCHEMA)
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, "")) == rows(docs.where("text = 'the garden'"))
+
+
 def test_an_empty_table_passes_every_stage_with_its_columns(spark):
     docs = frame(spark, [], SCHEMA)
     results = [stage(spark, docs, "") for _, stage in corpus_pipeline.STAGES]

@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.llm.arrays import bytes_of, offsets_of, owners, scramble
+from venuelake.llm.bloom import BloomFilter
+from venuelake.llm.documents import text_key
 from venuelake.llm.tasks import Batches, map_batches, ship_library, slices
+from venuelake.sources.files import fresh_name
+from venuelake.sources.workspace import materialize, materialize_counting
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -28,6 +32,14 @@ MIN_SCORE = 0.05
 # A word or two can score that low even in their own language.
 MIN_CHARACTERS_TO_REJECT = 20
 
+# Languages of one script share many trigrams, so a text is foreign below this share of the usual score at its length.
+FOREIGN_SHARE = 0.5
+# The scores of short texts are low and scatter widely, so it must also lie this far below the usual one.
+FOREIGN_GAP = 0.25
+# So many different labelled texts of a language and length tell their usual score, the lower quartile.
+MIN_EXAMPLES = 5
+
+_LENGTH_BANDS = 64
 _POINT_BITS = 21
 _GRAMS_AT_ONCE = 4096
 _TEXTS_AT_ONCE = {"max_bytes": 1 << 18, "max_rows": 64}
@@ -108,6 +120,75 @@ def keep_identified(
     return docs.where(guess["lang"].isin(languages or profiles.languages) & convincing)
 
 
+def keep_typical(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Like ``keep_identified``, but also without the rows that score far below labelled texts of like length.
+
+    The usual scores of each language come from all rows that have it as their ``lang``. Repeating a phrase does not
+    raise its score, so a text is held against those that have as many characters as it has different trigrams.
+    Every text is scored once, and a Bloom filter lets the texts that stay bypass the join.
+    """
+    scored, key = materialize(_scored(docs, profiles)), fresh_name("key")
+    banded = scored.withColumn("band", _length_band("variety"))
+    judged = banded.join(F.broadcast(_usual_scores(scored, profiles.languages)), ["lang", "band"], "left")
+    floor = F.greatest(F.least(F.col("usual") * FOREIGN_SHARE, F.col("usual") - FOREIGN_GAP), F.lit(MIN_SCORE))
+    is_foreign = (F.col("score") < floor) & (F.col("length") >= MIN_CHARACTERS_TO_REJECT)
+    rejected = judged.where(~F.col("lang").isin(profiles.languages) | is_foreign)
+    rejected, n_rejected = materialize_counting(rejected.select(F.col("key").alias(key)).distinct())
+    possible, kept = BloomFilter.of(rejected, key, n_rejected).split(docs, text_key())
+    return possible.join(rejected.hint("shuffle_hash"), text_key() == F.col(key), "left_anti").union(kept)
+
+
+def _scored(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """Each row's nearest ``lang`` and ``score``. ``variety`` counts its different trigrams if it may be foreign."""
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+
+    def score(batches: Batches) -> Batches:
+        for batch in batches:
+            parts = []
+            for rows in slices([batch], "text", **_TEXTS_AT_ONCE):
+                lang, scores = shared.value._nearest(rows["text"]).flatten()
+                doubtful, variety = scores.to_numpy() < FOREIGN_SHARE, np.zeros(len(scores), np.int64)
+                if doubtful.any():
+                    variety[doubtful] = _variety(rows["text"].filter(doubtful))
+                passed = {name: rows[name] for name in ("key", "label", "length")}
+                parts.append(pa.record_batch(passed | {"lang": lang, "score": scores, "variety": variety}))
+            if parts:
+                yield pa.concat_batches(parts)
+
+    label, length = F.col("lang").cast("string").alias("label"), F.length("text").alias("length")
+    texts = docs.select(text_key().alias("key"), label, length, "text")
+    return map_batches(texts, score, f"{texts.drop('text').schema.toDDL()}, lang string, score double, variety long")
+
+
+def _usual_scores(scored: DataFrame, languages: list[str]) -> DataFrame:
+    """The ``usual`` score of each ``lang`` in each ``band`` of lengths. Copies of a text count once.
+
+    A band with too few examples takes the score of the next longer one with enough, lowered to its own length: the
+    squared tangent between a text and its prototype is inverse to the length. Beyond the last one the score stays.
+    """
+    labelled = scored.where(F.col("label").isin(languages) & (F.col("score") > 0))
+    examples = labelled.select(F.col("label").alias("lang"), _length_band("length").alias("known"), "score").distinct()
+    quartile = F.percentile(F.round("score", 3), 0.25).alias("quartile")
+    known = examples.groupBy("lang", "known").agg(quartile, F.count("*").alias("n")).where(F.col("n") >= MIN_EXAMPLES)
+    offers = known.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_LENGTH_BANDS - 1))))
+    step = F.col("band") - F.col("known")
+    cosine, shortening = F.col("quartile"), F.pow(2, F.greatest(-step, F.lit(0)) / 2)
+    offer = cosine / F.sqrt(cosine**2 + (1 - cosine**2) * shortening)
+    return offers.groupBy("lang", "band").agg(F.min_by(offer, F.struct(step > 0, F.abs(step))).alias("usual"))
+
+
+def _length_band(length: str) -> Column:
+    """Two bands for each doubling of the length."""
+    return F.floor(2 * F.log2(F.greatest(length, F.lit(1))))
+
+
+def _variety(texts: pa.Array) -> np.ndarray:
+    """The number of different trigrams in each text."""
+    grams, text = _trigrams(texts)
+    distinct, numbers = np.unique(grams, return_inverse=True)
+    return np.bincount(np.unique(text * len(distinct) + numbers) // max(len(distinct), 1), minlength=len(texts))
+
+
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     """For each code point: its lower case if it is a letter or a combining mark, else 0; and whether it is a letter."""
