@@ -4,10 +4,12 @@ import math
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bronze_records, rows, write_tables
+from tests.support import bronze_records, frame, rows, write_tables
 from venuelake.catalogue import QUERIES
+from venuelake.plans.quality import candidates, duplicates
 from venuelake.plans.quality.duplicates import likely_duplicates
 
 
@@ -115,3 +117,42 @@ def test_hand_entered_matches_and_their_components_are_those_of_comparing_all_pa
     found = rows(QUERIES["manual_listing_matches"](spark, data_dir), "location_id", "duplicate_of", "component_id")
     assert found[:2] == [(900, 1, 1), (901, 2, 1)]
     assert found == sorted((later, earlier, component[later]) for later, earlier in links if later >= 900)
+
+
+def test_listings_that_share_only_a_name_are_not_compared(spark, tmp_path, monkeypatch):
+    draw, compared, with_score = random.Random(6), [], duplicates._with_score
+
+    def count_and_score(evidence):
+        compared.append(evidence.where("form != other").count())
+        return with_score(evidence)
+
+    # The chain and its addresses are made up for the test.
+    chain = [{"club_name": "Club Sol", "address_first_line": draw.randbytes(10).hex()} for _ in range(300)]
+    crawled = [listing | {"location_id": str(club)} for club, listing in enumerate(chain)]
+    manual = [chain[7] | {"location_id": 900, "club_name": "Club Soll"}]
+    monkeypatch.setattr(duplicates, "_with_score", count_and_score)
+    data_dir = write_tables(tmp_path, bronze_records=crawled, manual_listings=manual)
+    assert rows(QUERIES["manual_listing_matches"](spark, data_dir), "location_id", "duplicate_of") == [(900, 7)]
+    assert 0 < sum(compared) < len(chain)
+
+
+@pytest.mark.parametrize("crowded_cell", [0, 1000])
+def test_candidates_hold_every_pair_that_reaches_the_total(spark, monkeypatch, crowded_cell):
+    draw = random.Random(8)
+
+    def grams() -> list[str] | None:
+        return draw.choice([None, *(draw.sample("abcdefghijkl", draw.randrange(11)) for _ in range(9))])
+
+    def best_two(a: tuple, b: tuple) -> float:
+        texts = [(set(a[field] or ()), set(b[field] or ())) for field in (1, 2)]
+        closeness = max(1 - math.dist(a[3], b[3]) / 0.3, 0) if a[3] and b[3] else 0
+        return sum(sorted([*(len(x & y) / max(len(x | y), 1) for x, y in texts), closeness])[1:])
+
+    places = [draw.choice([None, *[tuple(draw.gauss(0.4, 0.08) for _ in "xyz")] * 4]) for _ in range(450)]
+    forms = [(form, grams(), grams(), place) for form, place in enumerate(places)]
+    schema = "form long, name array<string>, address array<string>, point struct<x: double, y: double, z: double>"
+    monkeypatch.setattr(candidates, "CROWDED_CELL", crowded_cell)
+    monkeypatch.setattr(candidates, "RANKED_TRIGRAMS", 10)
+    found = set(rows(candidates.candidate_pairs(frame(spark, forms, schema), 1.4 - 1e-6, 0.3)))
+    expected = {(b[0], a[0]) for a, b in combinations(forms, 2) if best_two(a, b) >= 1.4}
+    assert len(expected) > 500 and expected <= found

@@ -4,12 +4,12 @@ There are three signals: the trigram similarity of names, that of addresses, and
 often changes one of them, so the ``score`` of two listings is the mean of their best two.
 """
 
-from itertools import count, product
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelake.functions.geo import AXES, arc_km, chord, grid_cell, is_valid_position, point
+from venuelake.functions.geo import arc_km, chord, grid_cell, is_valid_position, point
 from venuelake.functions.nested import struct_with
 from venuelake.functions.text import fold_text, jaccard, minhashes, trigrams
 from venuelake.operators.components import with_component
@@ -18,6 +18,7 @@ from venuelake.operators.joins import attach, union_all
 from venuelake.operators.ranking import first_per_key
 from venuelake.plans.lake.cleaning import typed_records
 from venuelake.plans.lake.snapshot import POSITION
+from venuelake.plans.quality.candidates import candidate_pairs
 from venuelake.sources.workspace import materialize, materialize_counting
 
 # Closeness falls from 1 at the same spot to 0 at this distance.
@@ -75,49 +76,12 @@ def match_manual_listings(manual: DataFrame, records: DataFrame) -> DataFrame:
 
 def _matching_forms(forms: DataFrame) -> DataFrame:
     """Each ``form`` with every ``other`` up to itself that reaches ``MIN_SCORE``, and the other's ``first_id``."""
-    pairs = _candidates(forms).union(forms.select("form", "form"))
+    pairs = candidate_pairs(forms, 2 * (MIN_SCORE - _SLACK), NEARBY_KM).union(forms.select("form", "form"))
     described = forms.select("form", F.struct("*")).hint("merge")
     pairs = attach(attach(pairs, described.toDF("form", "a"), ["form"]), described.toDF("other", "b"), ["other"])
     return _with_score(pairs.select("form", "other", "b.first_id", *_signals())).where(F.col("score") >= MIN_SCORE)
 
 
-def _candidates(forms: DataFrame) -> DataFrame:
-    """Pairs of a ``form`` and a smaller ``other``, among them all that reach ``MIN_SCORE``.
-
-    The best signal of a match is at least that score, and the second at least twice the score less 1. So the names
-    or the addresses are very similar, or one of them is fairly similar and the positions are close.
-    """
-    best = MIN_SCORE - _SLACK
-    reach, side = (1 - best) * NEARBY_KM, 2 * NEARBY_KM
-    corners = (
-        struct_with(**{axis: F.col("point")[axis] + step for axis, step in zip(AXES, steps)})
-        for steps in product((-reach, reach), repeat=len(AXES))
-    )
-    grams = materialize(_ranked_trigrams(forms))
-    placed = grams.where("point IS NOT NULL")
-    within_reach = F.explode(F.array_distinct(F.array(*(grid_cell(corner, side) for corner in corners))))
-    around, at = placed.withColumn("cell", within_reach), placed.withColumn("cell", grid_cell(F.col("point"), side))
-    return _prefix_join(grams, grams, best).union(_prefix_join(around, at, 2 * best - 1, "cell")).distinct()
-
-
-def _ranked_trigrams(forms: DataFrame) -> DataFrame:
-    """Each ``gram`` of each name and address of ``size`` trigrams. ``rest`` counts it and the more common ones."""
-    grams = forms.select("form", "point", F.posexplode(F.array("name", "address")).alias("field", "grams"))
-    grams = grams.select("form", "point", "field", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    counted = attach(grams.hint("merge"), grams.groupBy("field", "gram").count(), ["field", "gram"])
-    commonest_first = Window.partitionBy("form", "field").orderBy(F.desc("count"), "gram")
-    return counted.withColumn("rest", F.row_number().over(commonest_first)).where("count > 1").drop("count")
-
-
-def _prefix_join(later: DataFrame, earlier: DataFrame, similarity: float, *keys: str) -> DataFrame:
-    """The forms that agree in ``keys`` and have, from a shared trigram on, enough left to reach ``similarity``."""
-    in_prefix = F.col("rest") >= similarity * F.col("size")
-    a, b = later.where(in_prefix).alias("a"), earlier.where(in_prefix).alias("b")
-    needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size"))
-    pairs = a.join(b.hint("merge"), ["field", "gram", *keys]).where("a.form > b.form")
-    return pairs.where(F.least("a.rest", "b.rest") >= needed).select("a.form", F.col("b.form").alias("other"))
-
-
 def _manual_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """The ids behind matching forms. Starting from the hand-entered side, copies among the crawled are never paired."""
     mirrored = matches.where("form != other").withColumns({"form": F.col("other"), "other": F.col("form")})

@@ -1,5 +1,6 @@
 """A Spark session set up for these jobs."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -28,3 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("venuelake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_tasks(spark: SparkSession, amount: float, per_task: int) -> int:
+    """The session's number of shuffle partitions, or more if each would get over ``per_task`` of ``amount``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_task))
