@@ -4,6 +4,7 @@ import json
 import math
 from datetime import date, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -152,3 +153,24 @@ def fail_on_call(monkeypatch, owner, name: str, calls: set[int], error: type[Bas
         return original(*args, **kwargs)
 
     monkeypatch.setattr(owner, name, failing)
+
+
+def rows_shuffled(spark, action) -> int:
+    """The rows that the Spark jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def without_broadcasts(spark):
+    """A session that, as on large inputs, broadcasts nothing unless told to."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

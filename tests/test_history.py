@@ -14,8 +14,10 @@ from tests.support import (
     day,
     fail_on_call,
     rows,
+    rows_shuffled,
     run_sql,
     stored_rows,
+    without_broadcasts,
 )
 from venuelake.catalogue import QUERIES
 from venuelake.operators.days import list_days
@@ -103,6 +105,22 @@ def test_a_late_day_rewrites_only_the_dates_it_touches(spark, tmp_path):
     assert rows(after.read("quarantine"), "location_id", "reason") == [("4", "unusable_scraped_at")]
 
 
+def test_a_few_late_records_shuffle_only_the_filed_rows_of_their_clubs(spark, tmp_path):
+    session = without_broadcasts(spark)
+    on_time = [{"location_id": str(club), "scraped_at": "2026-09-01T10:00"} for club in range(2000)]
+    late = {"location_id": "7", "ingest_date": day(2), "scraped_at": "2026-09-01T11:00"}
+    restatement.restate_days(bronze_records(session, *on_time), tmp_path)
+    records = bronze_records(session, *on_time, late)
+    assert rows_shuffled(session, lambda: restatement.restate_days(records, tmp_path)) < 100
+    filed = restatement.restate_days(records, tmp_path)
+    assert rows(restatement.restatement_summary(filed)) == [(day(1), 2000, 0, 1, day(2))]
+
+
+def test_late_records_too_many_to_broadcast_are_restated_alike(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(restatement, "MAX_BROADCAST_KEYS", 0)
+    assert_matches_sql(QUERIES["restate_late_days"](spark, awkward_dir), sql.RESTATE_LATE_DAYS, awkward_dir)
+
+
 def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_restatement(spark, tmp_path):
     instants = ["0001-01-01T00:00:00Z", "9999-12-31T23:59:59-05:00", "1970-01-01T00:00:00Z"]
     records = bronze_records(spark, *({"location_id": "1", "scraped_at": instant} for instant in instants))

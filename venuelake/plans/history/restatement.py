@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuelake.functions.dates import local_date
-from venuelake.operators.days import list_days
+from venuelake.operators.days import rows_per_day
 from venuelake.operators.decoding import with_column_once
 from venuelake.operators.joins import union_all
 from venuelake.operators.ranking import first_per_key
@@ -19,6 +19,11 @@ from venuelake.sources.releases import Release
 # What is filed of a club under a scrape date.
 FILED_ROW = T.StructType([*SILVER["clubs"], *struct_of(record_id=INTEGER, ingest_date=DATE, first_ingested=DATE)])
 
+# A task sorts this many club rows in memory.
+ROWS_PER_TASK = 200_000
+
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def restate_days(records: DataFrame, root: str) -> DataFrame:
     """File each club's latest record under the local date of its scrape, and return all filed rows.
@@ -48,7 +53,8 @@ def restatement_summary(filed: DataFrame) -> DataFrame:
 
 def _scrapes(dated: DataFrame) -> DataFrame:
     """Each club's latest record for every ingest day and scrape date."""
-    latest = latest_records(dated, STORED_COLUMNS, by=[DAY, "scrape_date"]).where("scrape_date IS NOT NULL")
+    tasks = _tasks(dated, dated.count())
+    latest = latest_records(dated.where("scrape_date IS NOT NULL"), STORED_COLUMNS, [DAY, "scrape_date"], tasks=tasks)
     return latest.select(*STORED_COLUMNS, DAY, F.col(DAY).alias("first_ingested"), "scrape_date")
 
 
@@ -56,14 +62,25 @@ def _restate(release: Release, arrivals: DataFrame) -> Release:
     """Merge one ingest day into the dates that it touches.
 
     Most arrivals open a new date and most filed rows stay as they are, so both are only copied. Just the few
-    late arrivals and the filed rows of their clubs are compared.
+    late arrivals and the filed rows of their clubs are compared. If the late ones are too many to broadcast their
+    keys, all filed rows of their dates are compared, in a single shuffle.
     """
-    touched, club_day = list_days(arrivals, "scrape_date"), ["location_id", "scrape_date"]
-    filed = release.read_days("clubs", "scrape_date", touched)
-    has_folder = F.col("scrape_date").isin([day for day in touched if str(day) in release.parts["clubs"]])
-    late = arrivals.where(has_folder)
-    rivals = filed.join(late, club_day, "left_semi").unionByName(late)
+    arrived, club_day = rows_per_day(arrivals, "scrape_date"), ["location_id", "scrape_date"]
+    touched = sorted(arrived)
+    reopened = [day for day in touched if str(day) in release.parts["clubs"]]
+    filed, has_folder = release.read_days("clubs", "scrape_date", reopened), F.col("scrape_date").isin(reopened)
+    late, n_late = arrivals.where(has_folder), sum(arrived[day] for day in reopened)
+    copied = [arrivals.where(~has_folder)]
+    if n_late <= MAX_BROADCAST_KEYS:
+        late_keys = F.broadcast(late.select(club_day))
+        copied.append(filed.join(late_keys, club_day, "left_anti"))
+        rivals = filed.join(late_keys, club_day, "left_semi").unionByName(late)
+    else:
+        rivals = filed.unionByName(late).repartition(_tasks(filed, filed.count() + n_late), *club_day)
     rivals = rivals.withColumn("first_ingested", F.min("first_ingested").over(Window.partitionBy(*club_day)))
     winners = first_per_key(rivals, club_day, [F.desc("scraped_at"), DAY, F.desc("record_id")])
-    merged = union_all([arrivals.where(~has_folder), filed.join(late, club_day, "left_anti"), winners])
-    return release.replace_days({"clubs": merged}, "scrape_date", touched)
+    return release.replace_days({"clubs": union_all([*copied, winners])}, "scrape_date", touched)
+
+
+def _tasks(frame: DataFrame, rows: int) -> int:
+    return max(frame.sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_TASK + 1)

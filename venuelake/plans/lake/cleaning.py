@@ -70,17 +70,23 @@ def typed_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def latest_records(
-    records: DataFrame, columns: Sequence[str], by: Sequence[str] = (), place: Sequence[str] = ("record_id",)
+    records: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    place: Sequence[str] = ("record_id",),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each club's latest record for every value of ``by``, with the given ``typed`` columns.
 
     At equal times the later ``place`` wins. The id and the time are typed first, so ``7`` and ``07`` are one
-    club. The other columns are typed afterwards, for the winners only.
+    club. The other columns are typed afterwards, for the winners only. With ``tasks``, the records are dealt to so
+    many tasks before any is sorted, which suits wide rows of which most are winners.
     """
     keys, order = ["location_id", *by], ["scraped_at", *place]
     others = [name for name in columns if name not in (*keys, *order)]
     flat = records.select(*map(typed, (*keys, *order)), *(raw_text(name).alias(name) for name in others))
-    winners = latest_per_key(flat.where("location_id IS NOT NULL"), keys, order)
+    usable = flat.where("location_id IS NOT NULL")
+    winners = latest_per_key(usable.repartition(tasks, *keys) if tasks else usable, keys, order)
     return winners.withColumns({name: _cleaned(name, F.col(name)) for name in others})
 
 
