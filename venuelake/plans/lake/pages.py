@@ -1,4 +1,4 @@
-"""Fetched API pages to raw records, and raw records to topic messages. Nothing here shuffles the pages."""
+"""Fetched API pages to raw records, and raw records to topic messages. Pages are shuffled only to split large tasks."""
 
 import json
 from collections.abc import Iterator
@@ -13,6 +13,7 @@ from venuelake.functions.json_text import may_have_lookalikes, pad_lookalikes, p
 from venuelake.functions.scalars import instant_text
 from venuelake.operators.decoding import decode_objects
 from venuelake.schemas import COLLECTION_FIELDS, LOCATION, PAGE, RAW_FIELDS
+from venuelake.sources.tables import split_large_tasks
 from venuelake.sources.topic import Topic
 from venuelake.sources.workspace import cached
 
@@ -40,8 +41,8 @@ def publish_pages(pages: DataFrame, topic: Topic, report_path: str) -> None:
 
 @contextmanager
 def messages_and_report(pages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The pages' messages and the unreadable pages. Within the block, a page is read and parsed once for both."""
-    with cached(_listed(pages)) as listed:
+    """The pages' messages and the unreadable pages. Within the block, a page is parsed once for both."""
+    with cached(_listed(split_large_tasks(pages, "payload", ["fetched_at", "fetch_id"]))) as listed:
         yield record_messages(_records(listed)), _unreadable(listed)
 
 

@@ -1,9 +1,11 @@
 """The input tables: a folder that holds ``<name>.parquet``, as a file or a folder, for each table."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -16,6 +18,8 @@ Datasets = dict[str, DataFrame]
 
 BYTES_PER_BATCH = 4 << 30
 
+TEXT_BYTES_PER_TASK = 64 << 20
+
 # By default a stream ignores a new file that was written over a week before the newest one it has seen.
 MAX_FILE_AGE = "36500d"
 
@@ -51,6 +55,20 @@ def spread(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
     return rows.repartition(cores, *unique_key) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def split_large_tasks(rows: DataFrame, text: str, order: Sequence[str]) -> DataFrame:
+    """The rows, dealt anew in ranges of ``order`` if a task has more than ``TEXT_BYTES_PER_TASK`` in ``text``.
+
+    Spark cuts a scan by compressed bytes, so one split can unfold into gigabytes of JSON, too much to cache as one
+    block. The ranges come from a sample, so they aim at half of the limit.
+    """
+    tasks = rows.select(F.spark_partition_id().alias("task"), F.octet_length(text).alias("bytes"))
+    sizes = tasks.groupBy("task").agg(F.sum("bytes").alias("bytes"))
+    largest, total = sizes.agg(F.max("bytes"), F.sum("bytes")).first()
+    if (largest or 0) <= TEXT_BYTES_PER_TASK:
+        return rows
+    return rows.repartitionByRange(math.ceil(2 * total / TEXT_BYTES_PER_TASK), *order)
+
+
 def read_silver(spark: SparkSession, data_dir: str, *datasets: str) -> Datasets:
     """The named Silver datasets, or all six, under their declared schemas."""
     return {dataset: read_table(spark, data_dir, f"silver_{dataset}") for dataset in datasets or SILVER}

@@ -11,7 +11,7 @@ from venuelake.functions.nested import struct_with
 from venuelake.operators.ranking import number_rows
 from venuelake.schemas import MESSAGE
 from venuelake.sources.files import Folder
-from venuelake.sources.tables import stream_parquet
+from venuelake.sources.tables import split_large_tasks, stream_parquet
 from venuelake.sources.topic import MESSAGE_PLACE, FolderTopic
 from venuelake.streaming.batches import for_each_batch
 
@@ -85,4 +85,5 @@ def _read(spark: SparkSession, cut: dict, previous: dict | None) -> DataFrame:
     messages = _with_file(spark.read.schema(MESSAGE).parquet(*map(unquote, cut["files"])))
     # Unlike the comparison of places, the range of offsets reaches the scan.
     messages = messages.where(F.col("msg_offset").between(*cut["offsets"]) & up_to(cut))
-    return (messages.where(~up_to(previous)) if previous else messages).drop("file")
+    messages = (messages.where(~up_to(previous)) if previous else messages).drop("file")
+    return split_large_tasks(messages, "msg_value", MESSAGE_PLACE)
