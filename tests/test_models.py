@@ -8,8 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, haversine_km, rows, silver_datasets, stored_rows, write_tables
+from tests.support import (
+    frame,
+    haversine_km,
+    rows,
+    rows_shuffled,
+    silver_datasets,
+    stored_rows,
+    without_broadcasts,
+    write_tables,
+)
 from venuelake.catalogue import QUERIES
+from venuelake.operators import clustering
 from venuelake.plans.lake.snapshot import club_positions
 from venuelake.plans.models import cities, prices, recommendations, segments
 from venuelake.schemas import SERVICE_KINDS
@@ -218,3 +228,13 @@ def test_segments_follow_activities_far_down_the_ranking(spark, tmp_path):
     found = rows(QUERIES["club_segments"](spark, network(tmp_path, offered)), "squared_distance")
     vectors = np.array([[activity in own for activity in range(1200)] for own in offered.values()], float)
     assert np.sum(found) <= 0.6 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+
+
+def test_clustering_shuffles_the_members_once_and_agrees_without_a_broadcast(spark, monkeypatch):
+    draw, session, found = random.Random(5), without_broadcasts(spark), []
+    content = [(basket, str(basket % 3 * 10 + item)) for basket in range(600) for item in draw.sample(range(30), 20)]
+    members = frame(session, content, "basket long, item string")
+    assert rows_shuffled(session, lambda: found.extend(rows(clustering.cluster_sets(members, 3)))) < 1.5 * len(content)
+    assert len({(basket % 3, cluster) for basket, cluster in found}) == 3
+    monkeypatch.setattr(clustering, "MAX_BROADCAST_ITEMS", 0)
+    assert rows(clustering.cluster_sets(members, 3)) == found

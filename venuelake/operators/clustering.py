@@ -5,8 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.operators.joins import attach
-from venuelake.sources.workspace import discard, materialize, materialize_measuring
+from venuelake.sources.workspace import cached, discard, materialize, materialize_measuring
 
 # k-means can settle on a poor split, so this many starts run side by side and the best result stays.
 STARTS = 8
@@ -15,36 +14,53 @@ MAX_PASSES = 30
 # The passes end when no start has lowered its total squared distance by this share.
 SETTLED = 0.002
 
+MEMBERS_PER_TASK = 1_000_000
+
+# Centroids over more items than this are joined by a shuffle.
+MAX_BROADCAST_ITEMS = 100_000
+
 
 def cluster_sets(members: DataFrame, k: int) -> DataFrame:
     """Each ``basket`` with its ``cluster``, from 0. ``members`` has one row per distinct basket and text ``item``.
 
     Equal baskets share a cluster, and all clusters are used if there are as many different baskets. A pass costs two
-    joins and two sums. Only whole numbers are summed, so the result does not depend on how the rows are laid out.
+    joins and two sums. The members are dealt to the tasks by basket once, so that a pass moves only the centroids.
+    Only whole numbers are summed, so the result does not depend on how the rows are laid out.
     """
-    fingerprint = F.concat_ws(":", *(F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (1, 2)))
-    baskets = materialize(members.groupBy("basket").agg(fingerprint.alias("fingerprint")))
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, members.count() // MEMBERS_PER_TASK + 1)
     # Every basket also gets the item null, whose counts are the sizes of the clusters.
-    members = members.unionByName(baskets.select("basket"), allowMissingColumns=True)
+    items = F.explode(F.array("item", F.lit(None))).alias("item")
+    with cached(members.repartition(tasks, "basket").select("basket", items).distinct()) as dealt:
+        # Spark knows how a cached table is partitioned only once it is filled.
+        dealt.count()
+        fingerprint = F.concat_ws(":", *(F.bit_xor(F.xxhash64("item", F.lit(seed))) for seed in (1, 2)))
+        baskets = materialize(dealt.dropna().groupBy("basket").agg(fingerprint.alias("fingerprint")))
+        best = materialize(_best_start(dealt, baskets, k).join(baskets, "basket"))
+    return _fill_empty_clusters(best, k).select("basket", "cluster")
+
+
+def _best_start(members: DataFrame, baskets: DataFrame, k: int) -> DataFrame:
+    """Each ``basket`` with its ``cluster`` in the start that settles at the lowest cost."""
     drawn = [F.pmod(F.hash("fingerprint", F.lit(start)), F.lit(k)) for start in range(STARTS)]
     assigned, counts, costs = baskets.select("basket", F.array(*drawn).alias("clusters")), None, [float("inf")] * STARTS
+    is_small = members.select("item").distinct().count() <= MAX_BROADCAST_ITEMS
     for _ in range(MAX_PASSES):
         earlier_counts, earlier_costs = counts, costs
         counts, sizes, norms, costs = _centroids(members, assigned, k)
-        assigned = _nearest(members, counts, sizes, norms, k)
+        assigned = _nearest(members, counts.hint("broadcast" if is_small else "merge"), sizes, norms, k)
         if earlier_counts is not None:
             discard(earlier_counts)
         if all(cost >= (1 - SETTLED) * earlier for cost, earlier in zip(costs, earlier_costs)):
             break
-    best = assigned.select("basket", F.get("clusters", costs.index(min(costs))).alias("cluster"))
-    return _fill_empty_clusters(materialize(best.join(baskets, "basket")), k).select("basket", "cluster")
+    return assigned.select("basket", F.get("clusters", costs.index(min(costs))).alias("cluster"))
 
 
 def _centroids(members: DataFrame, assigned: DataFrame, k: int) -> tuple[DataFrame, list, list, list]:
     """Each item's ``counts`` in all clusters of all starts; their sizes and squared lengths; and each start's cost."""
     slots = range(STARTS * k)
     per_slot = ", ".join(f"count_if(clusters[{slot // k}] = {slot % k})" for slot in slots)
-    counted = attach(members, assigned, ["basket"]).groupBy("item").agg(F.expr(f"array({per_slot}) AS counts"))
+    placed = members.join(assigned.hint("shuffle_hash"), "basket")
+    counted = placed.groupBy("item").agg(F.expr(f"array({per_slot}) AS counts"))
     sizes = "max(if(item IS NULL, counts, NULL))"
     squares = ", ".join(f"sum(if(item IS NULL, 0, counts[{slot}]::decimal(18) * counts[{slot}]))" for slot in slots)
     ones = f"sum(if(item IS NULL, 0, {' + '.join(f'counts[{slot}]' for slot in range(k))}))"
@@ -58,7 +74,7 @@ def _centroids(members: DataFrame, assigned: DataFrame, k: int) -> tuple[DataFra
 def _nearest(members: DataFrame, counts: DataFrame, sizes: list[int], norms: list[float], k: int) -> DataFrame:
     """For a 0/1 vector v and a mean m, |v - m|^2 = |v| - 2 v.m + |m|^2, and |v| is the same for all means."""
     sums = F.expr(f"array({', '.join(f'sum(counts[{slot}])' for slot in range(STARTS * k))})")
-    overlaps = attach(members.dropna(), counts, ["item"]).groupBy("basket").agg(sums.alias("overlaps"))
+    overlaps = members.dropna().join(counts, "item").groupBy("basket").agg(sums.alias("overlaps"))
     size, norm = (F.expr(f"array({', '.join(f'{value!r}D' for value in values)})") for values in (sizes, norms))
     distances = F.transform("overlaps", lambda overlap, slot: norm[slot] - 2 * F.try_divide(overlap, size[slot]))
     per_start = (F.slice("distances", start * k + 1, k) for start in range(STARTS))
