@@ -23,7 +23,7 @@ from venuelake.llm.bloom import BloomFilter
 from venuelake.llm.prefix_join import PrefixIndex
 from venuelake.llm.shingle_order import GROUP_BYTES, shingle_profiles
 from venuelake.llm.shingles import SHINGLE_WORDS
-from venuelake.llm.tasks import transient_shuffles
+from venuelake.llm.tasks import apply_and_release, transient_shuffles
 from venuelake.operators.components import with_component
 from venuelake.operators.joins import attach
 from venuelake.operators.ranking import first_per_key
@@ -141,8 +141,8 @@ class JaccardJoin:
             a, b = labels[found["f0"]], labels[found["f1"]]
             return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "jaccard": found["f2"]})
 
-        filled = tiles.join(sets.select("digest", "n_shingles", "shared"), "digest")
-        return filled.groupBy("tile").applyInArrow(join_tile, "a long, b long, jaccard double")
+        filled = tiles.join(sets.select("digest", "n_shingles", "shared"), "digest").groupBy("tile")
+        return filled.applyInArrow(lambda tile: apply_and_release(join_tile, tile), "a long, b long, jaccard double")
 
 
 def _seats(sets: DataFrame) -> DataFrame:

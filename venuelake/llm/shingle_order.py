@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from venuelake.llm.arrays import offsets_of, pack, runs, scramble, unpack
 from venuelake.llm.shingles import shingle_sets
-from venuelake.llm.tasks import ship_library, slices
+from venuelake.llm.tasks import apply_and_release, ship_library, slices
 
 GROUP_BYTES = 12 << 20
 # A bucket's number, 32 more bits and a one-byte tag are sorted as one signed 64-bit number.
@@ -51,9 +51,10 @@ def shingle_profiles(docs: DataFrame, threshold: Fraction, width: int, group_byt
 
     ship_library(docs.sparkSession)
     groups = dealt(texts.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(census.n_groups)).cast("int")), "group")
-    reports = dealt(groups.applyInArrow(lambda group: census.report(group), _REPORTS), "bucket")
-    answers = dealt(reports.applyInArrow(lambda bucket: census.answer(bucket), _ANSWERS), "group")
-    return groups.cogroup(answers).applyInArrow(lambda group, heard: census.profile(group, heard), _PROFILES)
+    reports = dealt(groups.applyInArrow(lambda group: apply_and_release(census.report, group), _REPORTS), "bucket")
+    answers = dealt(reports.applyInArrow(lambda bucket: apply_and_release(census.answer, bucket), _ANSWERS), "group")
+    answered = groups.cogroup(answers)
+    return answered.applyInArrow(lambda group, heard: apply_and_release(census.profile, group, heard), _PROFILES)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,8 @@
 """Run this package's numpy code inside Spark tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -18,6 +20,7 @@ from venuelake.sources.workspace import shared_root
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 4 << 20
+SMALL_GROUP_BYTES = 1 << 18
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _supplied_applications: set[str] = set()
@@ -40,9 +43,33 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(frame: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that needs this library."""
+    """``mapInArrow`` for a function that needs this library. Each task starts and ends with ``release_memory``."""
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from work(batches)
+        release_memory()
+
     ship_library(frame.sparkSession)
-    return frame.mapInArrow(work, schema)
+    return frame.mapInArrow(run, schema)
+
+
+def apply_and_release(work: Callable[..., pa.Table], *groups: pa.Table) -> pa.Table:
+    """Apply ``work`` to the groups of an ``applyInArrow``, and then ``release_memory`` unless they are small."""
+    result = work(*groups)
+    if sum(group.nbytes for group in groups) > SMALL_GROUP_BYTES:
+        release_memory()
+    return result
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system: that of Arrow's pool, and that of the C heap, which numpy uses.
+
+    Spark keeps its Python workers between tasks, and each of them, busy or idle, would hold on to its peak.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def map_slices(frame: DataFrame, by: str, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
