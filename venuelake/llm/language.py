@@ -39,6 +39,7 @@ FOREIGN_GAP = 0.25
 # So many different labelled texts of a language and length tell their usual score, the lower quartile.
 MIN_EXAMPLES = 5
 
+_ADDRESS = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 _LENGTH_BANDS = 64
 _POINT_BITS = 21
 _GRAMS_AT_ONCE = 4096
@@ -131,7 +132,7 @@ def keep_typical(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     banded = scored.withColumn("band", _length_band("variety"))
     judged = banded.join(F.broadcast(_usual_scores(scored, profiles.languages)), ["lang", "band"], "left")
     floor = F.greatest(F.least(F.col("usual") * FOREIGN_SHARE, F.col("usual") - FOREIGN_GAP), F.lit(MIN_SCORE))
-    is_foreign = (F.col("score") < floor) & (F.col("length") >= MIN_CHARACTERS_TO_REJECT)
+    is_foreign = (F.col("best_score") < floor) & (F.col("length") >= MIN_CHARACTERS_TO_REJECT)
     rejected = judged.where(~F.col("lang").isin(profiles.languages) | is_foreign)
     rejected, n_rejected = materialize_counting(rejected.select(F.col("key").alias(key)).distinct())
     possible, kept = BloomFilter.of(rejected, key, n_rejected).split(docs, text_key())
@@ -139,7 +140,11 @@ def keep_typical(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def _scored(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Each row's nearest ``lang`` and ``score``. ``variety`` counts its different trigrams if it may be foreign."""
+    """Each row's nearest ``lang`` and ``score``, and more for a text that may be foreign.
+
+    E-mail addresses are in no language, so such a text is also scored without them. ``best_score`` is the higher
+    score, and ``variety`` counts the different trigrams that are left.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def score(batches: Batches) -> Batches:
@@ -148,16 +153,21 @@ def _scored(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
             for rows in slices([batch], "text", **_TEXTS_AT_ONCE):
                 lang, scores = shared.value._nearest(rows["text"]).flatten()
                 doubtful, variety = scores.to_numpy() < FOREIGN_SHARE, np.zeros(len(scores), np.int64)
+                best = scores.to_numpy().copy()
                 if doubtful.any():
-                    variety[doubtful] = _variety(rows["text"].filter(doubtful))
+                    prose = pc.replace_substring_regex(rows["text"].filter(doubtful), _ADDRESS, " ")
+                    best[doubtful] = np.maximum(best[doubtful], shared.value._nearest(prose).field("score").to_numpy())
+                    variety[doubtful] = _variety(prose)
                 passed = {name: rows[name] for name in ("key", "label", "length")}
-                parts.append(pa.record_batch(passed | {"lang": lang, "score": scores, "variety": variety}))
+                found = {"lang": lang, "score": scores, "best_score": best, "variety": variety}
+                parts.append(pa.record_batch(passed | found))
             if parts:
                 yield pa.concat_batches(parts)
 
     label, length = F.col("lang").cast("string").alias("label"), F.length("text").alias("length")
     texts = docs.select(text_key().alias("key"), label, length, "text")
-    return map_batches(texts, score, f"{texts.drop('text').schema.toDDL()}, lang string, score double, variety long")
+    added = "lang string, score double, best_score double, variety long"
+    return map_batches(texts, score, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
 def _usual_scores(scored: DataFrame, languages: list[str]) -> DataFrame:
