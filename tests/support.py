@@ -155,8 +155,8 @@ def fail_on_call(monkeypatch, owner, name: str, calls: set[int], error: type[Bas
     monkeypatch.setattr(owner, name, failing)
 
 
-def rows_shuffled(spark, action) -> int:
-    """The rows that the Spark jobs of ``action`` write to shuffles."""
+def stages_run(spark, action) -> list:
+    """The metrics of each stage of the Spark jobs of ``action``. A stream's jobs are not among them."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -166,7 +166,17 @@ def rows_shuffled(spark, action) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [status.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_shuffled(spark, action) -> int:
+    """The rows that the Spark jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_run(spark, action))
+
+
+def rows_read(spark, action) -> int:
+    """The rows that the Spark jobs of ``action`` read from files. A batch of cached rows counts as one."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, action))
 
 
 def without_broadcasts(spark):

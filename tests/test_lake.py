@@ -6,14 +6,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, at, bronze_records, day, fail_on_call, final_plan, frame, rows, silver_datasets
+from tests.support import (
+    Stop,
+    at,
+    bronze_records,
+    day,
+    fail_on_call,
+    final_plan,
+    frame,
+    rows,
+    rows_read,
+    silver_datasets,
+    write_tables,
+)
 from venuelake.operators.checks import CheckFailed
 from venuelake.plans.lake import cleaning, daily, gold, pages, quarantine, run_log, silver, silver_job, warehouse
 from venuelake.plans.lake.records import load_records
 from venuelake.plans.quality import datasets, discovery, lines
 from venuelake.schemas import RAW_FIELDS, SILVER, TABLES
 from venuelake.sources.bronze import append_lines, compact_day
-from venuelake.sources.catalog import Connector, work_schema
+from venuelake.sources.catalog import Connector, ensure_schema, work_schema
 from venuelake.sources.files import fresh_name
 from venuelake.sources.releases import Release
 from venuelake.sources.tables import read_silver, read_table, silver_paths
@@ -162,6 +174,31 @@ def test_a_load_that_loses_rows_or_breaks_off_fails_and_leaves_the_old_rows(spar
     assert spark.table(f"{schema}.clubs").count() == loaded
 
 
+def test_a_load_reads_each_row_once_to_copy_it_and_once_to_check_it(spark, tmp_path):
+    plans = [(club, "a") for club in range(100)]
+    paths, schema = silver_paths(write_tables(tmp_path, silver_club_plans=plans)), work_schema(spark)
+    assert rows_read(spark, lambda: warehouse.load_datasets(spark, paths, schema)) == 2 * len(plans)
+
+
+def test_a_load_counts_null_ids_repeated_rows_and_empty_datasets(spark, tmp_path_factory):
+    schema = work_schema(spark)
+    for plans, counts in (([(1, "a"), (1, "a"), (None, "b"), (2, None), (None, None)], (5, 5, 2)), ([], (0, 0, 0))):
+        paths = silver_paths(write_tables(tmp_path_factory.mktemp("silver"), silver_club_plans=plans))
+        report = warehouse.load_datasets(spark, {"club_plans": paths["club_plans"]}, schema)
+        assert rows(report) == [("CLUB_PLANS", "LOCATION_ID,PLAN_NAME", *counts)]
+        assert spark.table(f"{schema}.club_plans").count() == len(plans)
+
+
+def test_a_load_fails_if_the_table_still_shows_its_old_files(spark, awkward_dir, tmp_path, monkeypatch):
+    paths, schema, run_sql = {"clubs": silver_paths(awkward_dir)["clubs"]}, fresh_name("test"), spark.sql
+    ensure_schema(spark, schema, tmp_path / "ware house")
+    for _ in range(2):
+        warehouse.load_datasets(spark, paths, schema)
+    monkeypatch.setattr(spark, "sql", lambda text, *values: None if "SET LOCATION" in text else run_sql(text, *values))
+    with pytest.raises(CheckFailed, match="files that were counted"):
+        warehouse.load_datasets(spark, paths, schema)
+
+
 def test_the_gate_raises_after_storing_all_thirty_results(spark, tmp_path):
     model = gold.gold_model(silver_datasets(spark, club_plans=[(1, "a")]))
     with pytest.raises(CheckFailed, match="bridge_club_plan"):

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.concurrency import in_parallel
@@ -32,13 +32,20 @@ def load_datasets(
     the reconciliation, one row per table.
     """
     sources = {dataset.upper(): rows for dataset, rows in read_datasets(spark, paths).items()}
+    locations = F.count_distinct("LOCATION_ID")
 
     def load(table: str) -> tuple:
-        source, expected = sources[table], sources[table].count()
-        named = source.toDF(*(column.upper() for column in source.columns)), schema, table
-        loaded = connector.replace_table(*named) if connector else replace_table(*named, expected)
-        loaded_rows, loaded_locations = loaded.agg(F.count("*"), F.count_distinct("LOCATION_ID")).first()
-        return table, ",".join(loaded.columns), expected, loaded_rows, loaded_locations
+        source = sources[table].toDF(*(column.upper() for column in sources[table].columns))
+        if connector:
+            # Not every data source reports what is observed during its write.
+            source_rows, loaded = source.count(), connector.replace_table(source, schema, table)
+            counts = loaded.agg(F.count("*"), locations).first()
+        else:
+            read = Observation()
+            source = source.observe(read, F.count("*").alias("rows"))
+            loaded, counts = replace_table(source, schema, table, lambda: read.get["rows"], locations)
+            source_rows = read.get["rows"]
+        return table, ",".join(loaded.columns), source_rows, *counts
 
     report = literal_rows(spark, in_parallel(spark, load, sources), REPORT)
     require_passed(report, "The load", passed=F.col("source_rows") == F.col("loaded_rows"))

@@ -1,10 +1,11 @@
 """Warehouse schemas and tables in the session's catalog, or behind a connector."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.operators.checks import CheckFailed
 from venuelake.sources.files import fresh_name
@@ -36,25 +37,33 @@ def work_schema(spark: SparkSession) -> str:
     return schema
 
 
-def replace_table(rows: DataFrame, schema: str, table: str, expected_rows: int) -> DataFrame:
-    """Create or replace a catalog table, and return it as read back.
+def replace_table(
+    rows: DataFrame, schema: str, table: str, expected_rows: int | Callable[[], int], *aggregates: Column
+) -> tuple[DataFrame, Row]:
+    """Create or replace a catalog table. Returns it with its row count and ``aggregates``, read back in one pass.
 
     The rows are written to a new folder and counted there. Only then is the table pointed at that folder, so a load
     that fails leaves the old rows readable, and a stopped one never blocks a retry. A table with other columns, or
     one that something else made, is dropped at that last moment and created anew.
+    ``expected_rows`` may be a function, which is asked after the write, for a source that is counted as it is copied.
     """
     spark, name = rows.sparkSession, qualified(schema, table)
     location = f"{unquote(spark.catalog.getDatabase(quoted(schema)).locationUri)}/{fresh_name(table.lower())}"
     written = store(rows, location)
-    if (count := written.count()) != expected_rows:
-        raise CheckFailed(f"The load of {table} wrote {count} of {expected_rows} rows, and the table stays as it is")
+    counts = written.agg(F.count("*"), *aggregates).first()
+    expected = expected_rows() if callable(expected_rows) else expected_rows
+    if counts[0] != expected:
+        raise CheckFailed(f"The load of {table} wrote {counts[0]} of {expected} rows, and the table stays as it is")
     is_ours = spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == LOADED
     if is_ours and spark.table(name).dtypes == written.dtypes:
         spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
     else:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, location, "parquet", written.schema, LOADED)
-    return spark.table(name)
+    loaded = spark.table(name)
+    if set(loaded.inputFiles()) != set(written.inputFiles()):
+        raise CheckFailed(f"After its load, {table} does not consist of the files that were counted")
+    return loaded, counts
 
 
 @dataclass(frozen=True)
