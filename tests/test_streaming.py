@@ -7,10 +7,21 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import append_file, assert_matches_sql, at, day, fail_on_call, frame, message, rows, stored_rows
+from tests.support import (
+    append_file,
+    assert_matches_sql,
+    at,
+    day,
+    fail_on_call,
+    frame,
+    message,
+    rows,
+    rows_read,
+    stored_rows,
+)
 from venuelake.operators.checks import CheckFailed
 from venuelake.plans.lake.silver import clubs_with_child_counts
-from venuelake.schemas import MESSAGE, TABLES
+from venuelake.schemas import DAY, MESSAGE, TABLES
 from venuelake.sources.bronze import read_lines
 from venuelake.sources.landing import read_landed
 from venuelake.sources.releases import Release
@@ -228,3 +239,39 @@ def test_a_lineage_that_disagrees_with_bronze_is_not_published(spark, tmp_path):
     with pytest.raises(CheckFailed, match="reconciliation"):
         lineage.trace_messages(spark, interleaved_topic(tmp_path / "topic"), tmp_path)
     assert Release.current(spark, tmp_path / "lineage").number == 0
+
+
+def test_lineage_and_reconciliation_share_one_read_of_silver(spark, tmp_path):
+    plans = [str(number) for number in range(5000)]
+    append_file(tmp_path / "topic", "topic_messages", [message(0, at(5), {"location_id": 1, "plan_names": plans})])
+    read = rows_read(spark, lambda: lineage.trace_messages(spark, FolderTopic(f"{tmp_path}/topic"), tmp_path))
+    assert len(plans) < read < 1.1 * len(plans)
+
+
+def test_lineage_of_nulls_replays_and_a_day_without_lines_across_a_stop_before_landing(spark, tmp_path, monkeypatch):
+    # These messages, the broken one included, are made up for the test.
+    club = {"location_id": 7, "plan_names": ["a", None]}
+    sent = [(6, club), (4, club), (5, None), (6, {"location_id": None}), (5, b"cut {"), (6, club), (4, {})]
+    append_file(tmp_path / "topic", "topic_messages", [message(n, at(d), value) for n, (d, value) in enumerate(sent)])
+    topic = FolderTopic(f"{tmp_path}/topic")
+    fail_on_call(monkeypatch, lineage, "land_messages", {2}, OSError)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        lineage.trace_messages(spark, topic, tmp_path, messages_per_batch=4)
+    traced = lineage.trace_messages(spark, topic, tmp_path, messages_per_batch=4)
+
+    assert rows(traced, "msg_offset", "outcome", "kept_offset", "line_number", "silver_rows") == [
+        (0, "superseded", 5, 1, 0),
+        (1, "kept", 1, 1, 3),
+        (2, "bad_message", None, None, 0),
+        (3, "bad_id", None, 2, 0),
+        (4, "bad_message", None, None, 0),
+        (5, "kept", 5, 1, 3),
+        (6, "bad_id", None, 1, 0),
+    ]
+    compared = Release.current(spark, tmp_path / "lineage").read_days("reconciliation", DAY)
+    measures = ["landed_messages", "matched_lines", "quarantined_messages", "quarantined_lines", "clubs", "silver_rows"]
+    assert rows(compared.groupBy(DAY).pivot("measure", measures).sum("stored")) == [
+        (day(4), 2, 2, 0, 1, 1, 3),
+        (day(5), 0, 0, 2, 0, 0, 0),
+        (day(6), 3, 3, 0, 1, 1, 3),
+    ]

message_lineage: share reads between the steps that trace a message

Symptom: message_lineage read 4.8 million rows to account for 75,648 messages.
Evidence: Bronze's text was scanned six times and every Silver dataset at least twice, since numbering, matching and reconciling each started from the files. Two concurrent landing jobs also both decoded a batch that was not cached yet.
Fix: Line hashes and per-club Silver counts are computed once and serve both the lineage and its reconciliation. Line positions come from the existing numbering instead of another sort, and the receipts fill a batch's cache before it lands.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 830 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 25.61 -> 13.99 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 2963 -> 2588 s, shuffle 10.72 -> 10.70 GB, spill 0.00 -> 0.00 GB, read 152.71 -> 85.08 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 944 -> 824 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 25.52 -> 13.99 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -1,9 +1,10 @@
 """Account for every message from the topic to Silver, so that each Silver row leads back to its line and message."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
@@ -19,8 +20,9 @@ from venuelake.sources.bronze import number_lines, read_lines
 from venuelake.sources.files import Folder
 from venuelake.sources.landing import read_landed
 from venuelake.sources.releases import Release
+from venuelake.sources.tables import literal_rows
 from venuelake.sources.topic import MESSAGE_PLACE, MESSAGES_PER_BATCH, FolderTopic, decode_messages
-from venuelake.sources.workspace import cached
+from venuelake.sources.workspace import cached, discard, materialize
 from venuelake.streaming.batches import append_by_day
 from venuelake.streaming.drain import land_messages
 from venuelake.streaming.ordered import for_each_ordered_batch
@@ -57,8 +59,9 @@ def trace_messages(
 
     def land(messages: DataFrame, name: str, number: int) -> None:
         with cached(decode_messages(messages, ["location_id", "scraped_at"])) as decoded:
-            land_messages(decoded, lake.path("bronze"), lake.path("quarantine/messages"), name)
+            # The receipts fill the cache. Landing runs two jobs at once, and each would decode an uncached batch.
             append_by_day(_receipts(decoded, number), lake.path("receipts"), name)
+            land_messages(decoded, lake.path("bronze"), lake.path("quarantine/messages"), name)
 
     for_each_ordered_batch(spark, topic, lake.path("checkpoint"), messages_per_batch, land)
     release = Release.current(spark, lake.path("lineage")).declare(lineage=LINEAGE)
@@ -67,9 +70,7 @@ def trace_messages(
     if last_batches := dict(untraced.groupBy(DAY).agg(F.max("batch_number")).collect()):
         days = sorted(last_batches)
         silver = build_silver(spark, lake.path("bronze"), lake.path("silver"), days)
-        draft = release.replace_days({"lineage": _lineage(lake, silver, days).hint("rebalance", DAY)}, DAY, days)
-        compared = _reconciliation(draft.read_days("lineage", DAY, days), lake, silver, days)
-        draft = draft.replace_days({"reconciliation": compared}, DAY, days)
+        draft = _write_lineage(release, lake, silver, days)
         require_passed(draft.read_days("reconciliation", DAY, days), "The reconciliation of the lineage")
         release = draft.publish(batch_number=max(last_batches.values()))
     return release.read_days("lineage", DAY)
@@ -84,48 +85,86 @@ def _receipts(decoded: DataFrame, batch_number: int) -> DataFrame:
     return decoded.withColumns(noted).select(*map(typed, RECEIPT.names), "day")
 
 
+def _write_lineage(release: Release, lake: Folder, silver: Release, days: Sequence[date]) -> Release:
+    """A draft with the days' lineage and its reconciliation. Bronze and Silver are read once for both."""
+    spark = release.spark
+    # A hash stands for its line, so that numbering the lines does not read their text again.
+    hashed = materialize(read_lines(spark, lake.path("bronze"), days).withColumn("line_text", F.xxhash64("line_text")))
+    lines, line_counts = number_lines(hashed)
+    line_days = _line_days(spark, line_counts)
+    lines = lines.join(F.broadcast(line_days), DAY).selectExpr(
+        DAY, "file_name", "line_number", "line_text AS hash", "lines_before + day_line - 1 AS position"
+    )
+    club_rows = materialize(_silver_rows(silver, days))
+
+    lineage = _lineage(read_landed(spark, lake.path("receipts"), RECEIPT, days), lines, club_rows)
+    draft = release.replace_days({"lineage": lineage.hint("rebalance", DAY)}, DAY, days)
+    compared = _reconciliation(draft.read_days("lineage", DAY, days), lake, silver, days, line_days, club_rows)
+    draft = draft.replace_days({"reconciliation": compared}, DAY, days)
+    discard(hashed, club_rows)
+    return draft
+
+
+def _line_days(spark: SparkSession, line_counts: Mapping[date, int]) -> DataFrame:
+    """One row per Bronze day, with its ``lines`` and the ``lines_before`` it on earlier days."""
+    days = sorted(line_counts)
+    counts = [line_counts[day] for day in days]
+    counted = list(zip(days, counts, accumulate(counts, initial=0)))
+    return literal_rows(spark, counted, f"{DAY} date, lines bigint, lines_before bigint")
+
+
 def _silver_rows(silver: Release, days: Sequence[date]) -> DataFrame:
-    return union_all(dataset.select(*_CLUB_DAY) for dataset in read_days(silver, days).values())
+    """For each club and day, its stored rows in ``clubs`` and its ``silver_rows`` in all six datasets."""
+    stored = read_days(silver, days)
+    keys = union_all(rows.select(*_CLUB_DAY, F.lit(name == "clubs").alias("is_club")) for name, rows in stored.items())
+    return keys.groupBy(*_CLUB_DAY).agg(F.count_if("is_club").alias("clubs"), F.count("*").alias("silver_rows"))
 
 
-def _lineage(lake: Folder, silver: Release, days: Sequence[date]) -> DataFrame:
+def _lineage(receipts: DataFrame, lines: DataFrame, club_rows: DataFrame) -> DataFrame:
     """The drain writes a day's lines in the order of their messages, so the n-th line is from the n-th message."""
-    receipts = read_landed(silver.spark, lake.path("receipts"), RECEIPT, days)
-    lines, _ = number_lines(read_lines(silver.spark, lake.path("bronze"), days))
-    lines = lines.select(DAY, "file_name", "line_number", F.xxhash64("line_text").alias("hash"))
     landed = number_rows(receipts.where("is_record"), [DAY, *_MESSAGE], "position")
-    landed = landed.join(number_rows(lines, lines.columns, "position"), ["position", DAY, "hash"], "left")
+    landed = landed.join(lines, ["position", DAY, "hash"], "left")
 
     winners = latest_per_key(receipts.where("location_id IS NOT NULL"), _CLUB_DAY, ["scraped_at", *_MESSAGE])
     winners = winners.select(*_CLUB_DAY, F.struct(*_MESSAGE).alias("kept"))
-    winners = winners.join(_silver_rows(silver, days).groupBy(*_CLUB_DAY).count(), _CLUB_DAY, "left")
+    winners = winners.join(club_rows, _CLUB_DAY, "left")
     is_kept = F.struct(*_MESSAGE) == F.col("kept")
     outcome = F.when(~F.col("is_record"), "bad_message").when(F.isnull("location_id"), "bad_id").when(is_kept, "kept")
     derived = {
         "outcome": outcome.otherwise("superseded"),
         **{name.replace("msg", "kept"): F.col("kept")[name] for name in MESSAGE_PLACE},
-        "silver_rows": F.zeroifnull(F.when(is_kept, F.col("count"))),
+        "silver_rows": F.zeroifnull(F.when(is_kept, F.col("silver_rows"))),
     }
     messages = union_all([attach(landed, winners, _CLUB_DAY, "left"), receipts.where("NOT is_record")])
     return messages.withColumns(derived).select(DAY, *LINEAGE.names)
 
 
-def _reconciliation(lineage: DataFrame, lake: Folder, silver: Release, days: Sequence[date]) -> DataFrame:
+def _reconciliation(
+    lineage: DataFrame, lake: Folder, silver: Release, days: Sequence[date], line_days: DataFrame, club_rows: DataFrame
+) -> DataFrame:
     """For each day and ``measure``, the count that the lineage has ``traced`` beside the one that is ``stored``."""
     spark, outcome = silver.spark, F.col("outcome")
     bad_messages = read_landed(spark, lake.path("quarantine/messages"), MESSAGE, days).select(file_day().alias(DAY))
-    lines = read_lines(spark, lake.path("bronze"), days)
     measures = {
-        "landed_messages": (outcome != "bad_message", lines),
-        "matched_lines": (F.isnotnull("line_number"), lines),
-        "quarantined_messages": (outcome == "bad_message", bad_messages),
-        "quarantined_lines": (outcome == "bad_id", silver.read_days("quarantine", DAY, days)),
-        "clubs": (outcome == "kept", silver.read_days("clubs", DAY, days)),
-        "silver_rows": (F.col("silver_rows"), _silver_rows(silver, days)),
+        "landed_messages": outcome != "bad_message",
+        "matched_lines": F.isnotnull("line_number"),
+        "quarantined_messages": outcome == "bad_message",
+        "quarantined_lines": outcome == "bad_id",
+        "clubs": outcome == "kept",
+        "silver_rows": F.col("silver_rows"),
     }
-    per_message = F.map_from_arrays(F.lit(list(measures)), F.array(*(n.cast("bigint") for n, _ in measures.values())))
-    traced = lineage.select(DAY, F.explode(per_message).alias("measure", "traced"))
-    stored = (rows.selectExpr(DAY, f"'{name}' AS measure", "1 AS stored") for name, (_, rows) in measures.items())
-    counts = union_all([traced, *stored]).groupBy(DAY, "measure")
+    stored = [
+        _by_measure(line_days, "stored", landed_messages=F.col("lines"), matched_lines=F.col("lines")),
+        _by_measure(bad_messages, "stored", quarantined_messages=F.lit(1)),
+        _by_measure(silver.read_days("quarantine", DAY, days), "stored", quarantined_lines=F.lit(1)),
+        _by_measure(club_rows, "stored", clubs=F.col("clubs"), silver_rows=F.col("silver_rows")),
+    ]
+    counts = union_all([_by_measure(lineage, "traced", **measures), *stored]).groupBy(DAY, "measure")
     counts = counts.agg(total("traced").alias("traced"), total("stored").alias("stored"))
     return counts.withColumn("passed", F.col("traced") == F.col("stored"))
+
+
+def _by_measure(rows: DataFrame, name: str, **measures: Column) -> DataFrame:
+    """What each row adds to each ``measure`` of its day, in the column ``name``."""
+    amounts = F.map_from_arrays(F.lit(list(measures)), F.array(*(n.cast("bigint") for n in measures.values())))
+    return rows.select(DAY, F.explode(amounts).alias("measure", name))
