@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stop, at, day, fail_on_call, frame, rows, rows_scanned, stored_rows
+from tests.support import Stop, at, day, fail_on_call, frame, rows, rows_read, rows_scanned, stored_rows, write_tables
 from venuelake.catalogue import QUERIES
 from venuelake.concurrency import in_parallel
 from venuelake.functions.dates import day_folder
@@ -190,6 +190,26 @@ def test_compact_bronze_keeps_every_line(spark, request, tables):
     assert rows(QUERIES["compact_bronze"](spark, data_dir)) == expected
 
 
+def test_compact_bronze_reads_the_table_the_old_files_and_the_new_ones_once_each(spark, tmp_path):
+    lines = [(number, day(1), str(number % 3), str(number)) for number in range(1000)]
+    data_dir = write_tables(tmp_path, bronze_lines=lines)
+    assert rows_read(spark, lambda: QUERIES["compact_bronze"](spark, data_dir).collect()) < 3.1 * len(lines)
+
+
+def test_compact_bronze_counts_null_empty_and_repeated_lines_also_in_a_day_that_is_compact(spark, tmp_path):
+    scattered = [(0, day(1), "a", None), (1, day(1), "a", ""), (2, day(1), "b", "ñ"), (2, day(1), "b", "ñ")]
+    compact = [(3, day(2), "a", "{}"), (4, day(2), "a", "{}"), (5, day(2), "a", "")]
+    report = QUERIES["compact_bronze"](spark, write_tables(tmp_path, bronze_lines=scattered + compact))
+    assert rows(report) == [(day(1), 2, 1, 4, 2, 4), (day(2), 1, 1, 3, 2, 4)]
+
+
+def test_a_large_day_is_reported_alike_when_it_is_compacted_and_when_it_is_left(spark, bronze_root):
+    described = []
+    for _ in range(2):
+        bronze.compact_day(spark, bronze_root, day(1), file_bytes=16, report=described.append)
+    assert described == [(day(1), files_before, 2, 6, 5, 24) for files_before in (3, 2)]
+
+
 def test_kafka_rows_become_messages(spark):
     connector = spark.sql("SELECT 2 AS partition, 7L AS offset, timestamp'2026-09-05T23:30:00Z' AS timestamp")
     messages = from_kafka(connector.withColumn("value", F.lit(b"{}")))

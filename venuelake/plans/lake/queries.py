@@ -73,18 +73,9 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay Bronze out as its many small files, compact every day in place, and describe it as it is afterwards."""
     root = work_folder(spark, "bronze")
     bronze.restore_files(read_table(spark, data_dir, "bronze_lines"), root, "import")
-    days = bronze.bronze_days(spark, root)
-    files = in_parallel(spark, lambda day: bronze.compact_day(spark, root, day), days)
-    before = literal_rows(spark, list(zip(days, files)), f"{DAY} date, files_before bigint")
-    compacted = bronze.read_lines(spark, root, days)
-    after = compacted.groupBy(DAY).agg(
-        F.count_distinct("line_place.file_path").alias("files_after"),
-        F.count("*").alias("line_count"),
-        # A digest stands for its line, so that the text itself is not shuffled.
-        F.count_distinct(F.sha2("line_text", 256)).alias("distinct_lines"),
-        F.sum(F.octet_length("line_text")).alias("text_bytes"),
-    )
-    return before.join(after, DAY)
+    days, described = bronze.bronze_days(spark, root), []
+    in_parallel(spark, lambda day: bronze.compact_day(spark, root, day, report=described.append), days)
+    return literal_rows(spark, sorted(described), bronze.COMPACTION_REPORT)
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

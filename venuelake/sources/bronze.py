@@ -5,10 +5,10 @@ that sorts in the order of arrival.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions.aggregates import total
@@ -21,6 +21,9 @@ from venuelake.sources.workspace import cached, materialize_counting
 
 COMPACTED_FILE_BYTES = 128 << 20
 
+COMPACTION_REPORT = f"""{DAY} date, files_before bigint, files_after bigint,
+    line_count bigint, distinct_lines bigint, text_bytes bigint"""
+
 MAX_BROADCAST_SPLITS = 200_000
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -104,44 +107,64 @@ def restored_name(file_name: Column) -> Column:
     return F.unhex(F.regexp_extract(file_name, "/file=x([0-9A-F]*)/", 1)).cast("string")
 
 
-def compact_day(spark: SparkSession, root: str, day: date, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
+def compact_day(
+    spark: SparkSession,
+    root: str,
+    day: date,
+    file_bytes: int = COMPACTED_FILE_BYTES,
+    report: Callable[[tuple], None] | None = None,
+) -> int:
     """Rewrite one day in place unless it is compact already. Returns its number of files before.
 
+    ``report`` is given the day's row of ``COMPACTION_REPORT``, which is counted in the pass that checks the new files.
     Do not compact a day while a drain writes to it.
     """
     folder = Folder(spark, root)
     _finish_switches(folder, day)
+    files = F.count_distinct("line_place.file_path").alias("files")
+    # A digest stands for its line, so that the text itself is not shuffled.
+    reported = [files, F.count_distinct(F.sha2("line_text", 256)).alias("distinct_lines")] if report else []
     with cached(read_lines(spark, root, [day])) as lines:
-        files = lines.select("line_place.file_path").distinct().count()
-        if files > max(1, math.ceil(folder.size(day_folder(day)) / file_bytes)):
-            write_compacted(lines, root, day, file_bytes)
-    return files
+        files_before, *content = lines.agg(files, *_content()).first()
+        if files_before > max(1, math.ceil(folder.size(day_folder(day)) / file_bytes)):
+            after = write_compacted(lines, root, day, content, file_bytes, reported)
+        elif report:
+            after = lines.agg(*_content(), *reported).first()
+    if report:
+        report((day, files_before, after.files, after.line_count, after.distinct_lines, after.text_bytes))
+    return files_before
 
 
-def write_compacted(lines: DataFrame, root: str, day: date, file_bytes: int = COMPACTED_FILE_BYTES) -> int:
-    """Make one day consist of these lines, in their order and in few large files. Returns the files they were in.
+def write_compacted(
+    lines: DataFrame,
+    root: str,
+    day: date,
+    content: Sequence,
+    file_bytes: int = COMPACTED_FILE_BYTES,
+    aggregates: Sequence[Column] = (),
+) -> Row:
+    """Make one day consist of these lines, in their order and in few large files.
 
-    The copy is written aside and compared with the lines. One rename then retires the old folder to
-    ``_compaction``, where it is kept; from that moment ``read_lines`` gives the copy, even if the job stops
-    before the copy has been moved into the day folder.
+    The copy is written aside and compared with the lines' ``content``: their number, bytes and checksum. One rename
+    then retires the old folder to ``_compaction``, where it is kept; from that moment ``read_lines`` gives the copy,
+    even if the job stops before the copy has been moved into the day folder. Returns its content and ``aggregates``.
     """
     folder, live = Folder(lines.sparkSession, root), day_folder(day)
     _finish_switches(folder, day)
     stored_bytes = folder.size(live)
-    files_before, *content = lines.agg(F.count_distinct("line_place.file_path"), *_content()).first()
     _, text_bytes, _ = content
 
     run = fresh_name(f"{COMPACTION}/{live}/run")
     ranges = lines.repartitionByRange(max(1, math.ceil(text_bytes / file_bytes)), "line_place")
     texts = ranges.sortWithinPartitions("line_place").select(_as_written(F.col("line_text")))
     texts.write.text(folder.path(f"{run}/new"))
-    copied = lines.sparkSession.read.text(folder.path(f"{run}/new")).toDF("line_text").agg(*_content()).first()
-    if list(copied) != content or folder.size(live) != stored_bytes:
+    copied = read_files(lines.sparkSession, [folder.path(f"{run}/new")]).agg(*_content(), *aggregates).first()
+    if copied[: len(content)] != tuple(content) or folder.size(live) != stored_bytes:
         raise RuntimeError(f"{live} differs from its compacted copy and stays as it is: {content}, {copied}")
     if folder.exists(live):
         folder.move(live, f"{run}/old")
     _move_in(folder, run, day)
-    return files_before
+    return copied
 
 
 def _as_written(line: Column, starts_file: Column | None = None) -> Column:
@@ -153,7 +176,11 @@ def _as_written(line: Column, starts_file: Column | None = None) -> Column:
 
 def _content() -> list[Column]:
     """What must be equal in a day and its compacted copy: the lines, their bytes and a checksum."""
-    return [F.count("*"), total(F.octet_length("line_text")), F.sum(F.xxhash64("line_text").cast("decimal(28)"))]
+    return [
+        F.count("*").alias("line_count"),
+        total(F.octet_length("line_text")).alias("text_bytes"),
+        F.sum(F.xxhash64("line_text").cast("decimal(28)")).alias("checksum"),
+    ]
 
 
 def _unquoted(path: Column) -> Column:
